@@ -28,33 +28,29 @@ _USUAL_COUNT = r"^[0-9]{1,9}\z"
 
 
 def parse_rating(cell: Column) -> Column:
-    """A struct of a rating's ``value``, its ``error`` and the ``text`` that was read as a number.
+    """A struct of a rating's ``value`` and ``error``, and of the texts on the way to them.
 
-    The text is the trimmed cell with its first comma as a dot, or null for a blank or a
-    placeholder: no rating is null, never 0. The value is rounded half up to one decimal. The
-    error is NOT_A_NUMBER or OUT_OF_RANGE.
+    ``given`` is the trimmed cell, null if blank. ``text`` is that with its first comma as a dot,
+    or null for a placeholder: no rating is null, never 0. The value is rounded half up to one
+    decimal. The error is NOT_A_NUMBER or OUT_OF_RANGE.
     """
+    given = F.when(trim(cell) != "", trim(cell))
 
     def examine(text: Column) -> Column:
-        def refuse(error: str) -> Column:
-            return record(value=None, error=error, text=text)
-
         # A double cannot tell the bounds from their nearest neighbours; there the digits decide.
         nearest = text.try_cast("double")
         above = (nearest > MAX_RATING) | ((nearest == MAX_RATING) & text.rlike(_DIGITS_BEYOND_MAX))
+        is_number, out_of_range = text.rlike(_DECIMAL), text.rlike(_BELOW_ZERO) | above
+        error = F.when(is_number, "OUT_OF_RANGE").otherwise("NOT_A_NUMBER")
         # Rounding 1e-999999999 as a decimal would take a power of ten with that many digits.
         value = F.when(nearest < 0.01, "0").otherwise(text).try_cast("decimal(2,1)")
-        return (
-            F.when(~text.rlike(_DECIMAL), refuse("NOT_A_NUMBER"))
-            .when(text.rlike(_BELOW_ZERO) | above, refuse("OUT_OF_RANGE"))
-            .otherwise(record(value=value, error=None, text=text))
-        )
+        return F.when(
+            ~is_number | out_of_range, record(value=None, error=error, given=given, text=text)
+        ).otherwise(record(value=value, error=None, given=given, text=text))
 
-    trimmed = trim(cell)
-    given = (trimmed != "") & ~is_placeholder(trimmed)
-    dotted = F.when(given, F.regexp_replace(trimmed, "^([^,]*+),", "$1."))
-    usual = record(value=cell.try_cast("decimal(2,1)"), error=None, text=cell)
-    return F.when(cell.rlike(_USUAL_RATING), usual).otherwise(let(dotted, examine))
+    dotted = F.when(~is_placeholder(given), F.regexp_replace(trim(cell), "^([^,]*+),", "$1."))
+    usual = record(value=cell.try_cast("decimal(2,1)"), error=None, given=cell, text=cell)
+    return F.when(cell.isNull() | cell.rlike(_USUAL_RATING), usual).otherwise(let(dotted, examine))
 
 
 def parse_count(cell: Column) -> Column:

@@ -116,16 +116,6 @@ def rated_without_reviews(companies: DataFrame, source: str = CSV_SOURCE) -> Dat
     return unbacked.where(F.col("source") == source).select("id", "name", "rating", "reviews_count")
 
 
-def shared_contact_counts(companies: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` (phone_norm or site_key) that several ``companies`` give."""
-    return (
-        _holders(companies, key)
-        .groupBy(key)
-        .agg(F.expr("count(*) AS companies"))
-        .where("companies > 1")
-    )
-
-
 def shared_contact_parts(companies: DataFrame, key: str) -> DataFrame:
     """The ``ids`` and labelled ``members`` of each shared contact, in parts of bounded size."""
     parts = lists_in_parts(_holders(companies, key), [key], ["ids"], _HOLDER_LISTS)

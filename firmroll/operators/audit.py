@@ -85,15 +85,18 @@ def run_totals(runs: DataFrame) -> DataFrame:
     return runs.groupBy("source").agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def outcomes(screened: DataFrame) -> DataFrame:
+    """``source_file``, ``kind`` and ``code`` of each record's verdict and each journalled fix."""
+    codes = "concat(array(verdict), if(verdict = 'ACCEPTED', fixes.fix_code, array()))"
+    return screened.selectExpr("source_file", f"posexplode_outer({codes}) AS (step, code)").selectExpr(
+        "source_file", "if(step = 0, 'verdict', 'fix') AS kind", "code"
+    )
+
+
 def scorecard(screened: DataFrame, warnings: DataFrame) -> DataFrame:
     """Per file of a screened export, how often each verdict, fix and warning occurred."""
     cases = (
-        screened.selectExpr("source_file", "'verdict' AS kind", "verdict AS code")
-        .union(
-            screened.where("verdict = 'ACCEPTED'").selectExpr(
-                "source_file", "'fix'", "explode(fixes.fix_code)"
-            )
-        )
+        outcomes(screened)
         .union(warnings.selectExpr("source_file", "'warning'", "code"))
         .groupBy("source_file", "kind", "code")
         .agg(F.expr("count(*) AS cases"))

@@ -148,7 +148,7 @@ def _corrections(field: str) -> list[tuple[str, Column, Column]]:
     """The steps that can correct a field: their code and the text before and after."""
     raw, text, final = F.col(f"{field}_raw"), F.col(f"_{field}_text"), F.col(field)
     if field == "rating":
-        given, number = F.when(trim(raw) != "", trim(raw)), F.col("_rating.text")
+        given, number = F.col("_rating.given"), F.col("_rating.text")
         return [
             ("PLACEHOLDER_TO_NULL", F.when(number.isNull(), given), number),
             ("DECIMAL_COMMA_FIXED", F.when(number.isNotNull(), given), number),
@@ -170,27 +170,31 @@ def _corrections(field: str) -> list[tuple[str, Column, Column]]:
     return steps
 
 
-def _mend_texts(fields: Sequence[str]) -> Column:
-    """Per field, its ``repaired`` and then ``collapsed`` text; both null if it was tidy.
+def _mend_texts(untidy: Column) -> Column:
+    """For each cell of an array its ``repaired`` and then ``collapsed`` text; null for null.
 
     All fields go through one array, so the repair appears in the plan once, not once per field.
     """
-    untidy = F.transform(F.array(*fields), lambda cell: F.when(~is_tidy(cell), cell))
-    decoded = F.transform(untidy, lambda cell: record(raw=cell, new=encoding.decode_misread(cell)))
-    repaired = F.transform(decoded, lambda cell: encoding.more_cyrillic(cell["raw"], cell["new"]))
-    return F.transform(repaired, lambda text: record(repaired=text, collapsed=collapse(text)))
+    repaired = F.zip_with(untidy, F.transform(untidy, encoding.decode_misread), encoding.more_cyrillic)
+    mended = F.transform(
+        repaired,
+        lambda text: F.when(text.isNotNull(), record(repaired=text, collapsed=collapse(text))),
+    )
+    return F.when(F.array_max(untidy).isNotNull(), mended)
 
 
 @cache
 def _field_steps(fields: tuple[str, ...]) -> list[dict[str, Column]]:
     """The projections of :func:`clean_fields`; each may read the columns of those before it."""
+    sift: dict[str, Column] = {}
     examine: dict[str, Column] = {}
     unpack: dict[str, Column] = {}
     finish: dict[str, Column] = {}
 
     texts = [field for field in TEXT_FIELDS if field in fields]
     if texts:
-        examine["_mended"] = _mend_texts(texts)
+        sift["_untidy"] = F.array(*(F.when(~is_tidy(cell), cell) for cell in map(F.col, texts)))
+        examine["_mended"] = _mend_texts(F.col("_untidy"))
     for index, field in enumerate(texts):
         mended = F.get("_mended", index)
         collapsed = mended["collapsed"]
@@ -215,7 +219,7 @@ def _field_steps(fields: tuple[str, ...]) -> list[dict[str, Column]]:
             finish[f"{field}_error"] = F.col(f"_{field}.error")
 
     examine.update({f"{field}_raw": F.col(field) for field in fields})
-    return [step for step in (examine, unpack, finish) if step]
+    return [step for step in (sift, examine, unpack, finish) if step]
 
 
 @cache

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from firmroll.operators.skew import lookup
 from firmroll.runtime import materialize
+from firmroll.settings import EDGES_PER_TASK
 
-# A contracted graph of at most this many edges, some tens of megabytes, is finished in one task.
-EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``(a, b)``, one node of its ``component`` as its label.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
@@ -23,7 +21,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     merges = []
     edges = materialize(edges.where("a <> b").select("a", "b"))
-    while edges.count() > edges_per_task:
+    while edges.count() > EDGES_PER_TASK.of(edges.sparkSession):
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 

@@ -34,16 +34,8 @@ _REASON = """
 
 def quarantine_rows(screened: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
     """New ``staging_rejects`` rows for the rejected records, numbered after the ``stored`` ones."""
-    rows = (
-        rejected(screened)
-        .withColumn("raw", F.to_json("raw", {"ignoreNullFields": "false"}))
-        .selectExpr(
-            *POSITION,
-            "id AS external_id",
-            "verdict AS reason_code",
-            f"coalesce({_REASON}, verdict) AS reason",
-            "coalesce(raw, 'null') AS raw",
-        )
+    rows = rejected(screened).selectExpr(
+        *POSITION, "id AS external_id", "verdict AS reason_code", f"{_REASON} AS reason", "raw"
     )
     return _entered(rows, POSITION, stored, now)
 
@@ -58,11 +50,6 @@ def correction_rows(screened: DataFrame, stored: DataFrame, now: datetime) -> Da
     return _entered(rows, [*POSITION, "step"], stored, now)
 
 
-def without_files(journal: DataFrame, files: DataFrame) -> DataFrame:
-    """The journal's rows that belong to none of the files named in ``file_name``."""
-    return journal.join(files.selectExpr("file_name AS source_file"), "source_file", "left_anti")
-
-
 def next_id(stored: DataFrame) -> Column:
     """One more than the greatest ``id`` of a table."""
     return stored.selectExpr("coalesce(max(id), 0) + 1").scalar()

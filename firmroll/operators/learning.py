@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +64,17 @@ def score_pairs(training: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     same, seen = training.selectExpr("count_if(same_company)", "count(*)").first()
     if same in (0, seen):
-        scored = pairs.withColumn("score", F.lit((same + 1) / (seen + 3)))
+        score = F.lit((same + 1) / (seen + 3))
     else:
-        vector = array_to_vector(F.col("features"))
-        examples = training.select(vector.alias("vector"), F.expr("double(same_company) AS label"))
-        model = LogisticRegression(featuresCol="vector", regParam=0.01, tol=1e-4).fit(examples)
-        scored = model.transform(pairs.withColumn("vector", vector)).select(
-            *pairs.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score")
+        examples = training.select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.expr("double(same_company) AS label"),
         )
-    return scored.withColumn("predicted_same", F.col("score") >= 0.5)
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+        # The model is applied as an expression, which keeps scoring inside generated code.
+        terms = (f"features[{at}] * {weight:.8f}D" for at, weight in enumerate(model.coefficients))
+        score = F.expr(f"round(1 / (1 + exp(-({' + '.join(terms)} + {model.intercept:.8f}D))), 6)")
+    return pairs.withColumn("score", score).withColumn("predicted_same", F.expr("score >= 0.5"))
 
 
 def pair_quality(scored: DataFrame) -> DataFrame:
@@ -101,6 +103,8 @@ def predict_categories(training: DataFrame, companies: DataFrame, caution: float
     nor the number of companies has to fit anywhere. A word seen n times, k of them in a category
     with share p of the ``training`` companies, multiplies that category's odds by
     ``1 + k / (caution * p)``: every word starts with ``caution`` sightings spread like the shares.
+    Only categories in which a word is clearly over-represented count, so that a legal form, which
+    tells nothing, does not pair every company with every category.
     """
     sizes = training.groupBy("category").count()
     shares = materialize(sizes.selectExpr("category", "count / sum(count) OVER () AS share"))
@@ -112,6 +116,8 @@ def predict_categories(training: DataFrame, companies: DataFrame, caution: float
         .groupBy("word", "category")
         .count()
         .join(shares, "category")
+        .withColumn("expected", F.expr("share * sum(count) OVER (PARTITION BY word)"))
+        .where("count > expected + 2 * sqrt(expected * (1 - share)) OR count * share >= expected")
         .selectExpr("word", "category", f"bigint({unit} * log1p(count / {caution} / share)) AS weight")
     )
     odds = (

@@ -10,7 +10,7 @@ from firmroll.functions.numbers import percent
 from firmroll.operators import skew
 from firmroll.operators.directory import company_contacts, with_contact_keys, with_entity_key
 from firmroll.operators.graphs import connected_components, follow_pointers
-from firmroll.operators.ordering import PART_SIZE, in_sequence
+from firmroll.operators.ordering import in_parts
 from firmroll.runtime import materialize
 from firmroll.schemas import POSITION, VALUE_FIELDS
 
@@ -19,18 +19,22 @@ _VALUES = f"struct({', '.join(VALUE_FIELDS)})"
 
 def first_per_id(valid: DataFrame) -> DataFrame:
     """Each id's first record, with how many ``copies``, ``files`` and differing ``versions`` it has."""
-    rows = valid.selectExpr("id", *POSITION, f"{_VALUES} AS record")
+    # Each record is counted twice, under its values and under its file, so that one aggregation
+    # finds both kinds of distinct things and an id with many of them is spread over many tasks.
+    things = valid.selectExpr(
+        "id", *POSITION, f"stack(2, {_VALUES}, NULL, NULL, source_file) AS (record, file)"
+    )
     return (
-        rows.groupBy("id")
+        things.groupBy("id", "record", "file")
+        .agg(F.expr("min(struct(source_file, row_no)) AS at"), F.expr("count(*) AS copies"))
+        .groupBy("id")
         .agg(
-            F.expr("min(struct(source_file, row_no, record)) AS first"),
-            F.expr("count(*) AS copies"),
-            F.expr("count(DISTINCT source_file) AS files"),
-            F.expr("count(DISTINCT record) AS versions"),
-        )
-        .selectExpr(
-            "id", "first.record.*", "first.source_file", "first.row_no", "copies", "files", "versions"
+            F.expr("min(nvl2(record, struct(at, record), NULL)) AS first"),
+            F.expr("sum(nvl2(record, copies, 0)) AS copies"),
+            F.expr("count(file) AS files"),
+            F.expr("count(record) AS versions"),
         )
+        .selectExpr("id", "first.record.*", "first.at.*", "copies", "files", "versions")
     )
 
 
@@ -43,8 +47,8 @@ def repeated_entities(named: DataFrame) -> DataFrame:
     )
     oldest = F.expr("min(struct(created_at, id, phone_norm, site_key)) AS kept")
     return (
-        skew.with_group_totals(keyed, ["dedup_key"], ["id"], oldest, F.expr("count(*) AS group_size"))
-        .where("group_size > 1 AND id <> kept.id")
+        skew.in_shared_groups(keyed, ["dedup_key"], ["id"], oldest)
+        .where("id <> kept.id")
         .selectExpr(
             "id",
             "dedup_key",
@@ -85,16 +89,12 @@ def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
             f"{_VALUES} AS record",
         )
     )
-    salted = skew.salt(records, POSITION)
-    by_id = skew.summarize(salted, ["id"]).join(view.selectExpr("id", f"{_VALUES} AS stored"), "id")
-    by_key = (
-        skew.summarize(salted, ["dedup_key"])
-        .join(with_entity_key(view), "dedup_key", "left_semi")
-        .withColumn("known", F.lit(True))
-    )
-    compared = skew.join_back(salted, by_id, ["id"]).withColumn("same", F.expr("record = stored"))
+    hot = skew.HotKeys(records, POSITION, ["id"], ["dedup_key"])
+    stored = view.selectExpr("id", f"{_VALUES} AS stored")
+    known = with_entity_key(view).selectExpr("dedup_key", "true AS known").distinct()
+    compared = hot.join(records, stored, ["id"]).withColumn("same", F.expr("record = stored"))
     return (
-        skew.join_back(compared, by_key, ["dedup_key"])
+        hot.join(compared, known, ["dedup_key"])
         .groupBy("source_file")
         .agg(
             F.expr("count(*) AS records"),
@@ -111,9 +111,8 @@ def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
 def match_by_contacts(valid: DataFrame, companies: DataFrame) -> DataFrame:
     """Match records of unpublished ids to the company that alone holds their phone or site."""
     records = materialize(valid.selectExpr(*POSITION, "id", "phone_norm", "site_key"))
-    matched = salted = skew.salt(records, POSITION)
-    published = skew.summarize(salted, ["id"]).join(companies, "id", "left_semi")
-    matched = skew.join_back(matched, published, ["id"], "left_anti")
+    hot = skew.HotKeys(records, POSITION, ["id"], ["phone_norm"], ["site_key"])
+    matched = hot.join(records, companies.select("id"), ["id"], "left_anti")
     for kind, key in (("phone", "phone_norm"), ("site", "site_key")):
         holders = (
             with_contact_keys(companies)
@@ -123,7 +122,7 @@ def match_by_contacts(valid: DataFrame, companies: DataFrame) -> DataFrame:
                 F.expr(f"if(count(*) = 1, min(id), NULL) AS by_{kind}"),
             )
         )
-        matched = skew.join_back(matched, skew.summarize(salted, [key]).join(holders, key), [key])
+        matched = hot.join(matched, holders, [key])
     status = """
         CASE
             WHEN by_phone <> by_site THEN 'CONFLICT'
@@ -147,8 +146,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     Each company is joined only to the least id of its link, so n holders give n edges, not n².
     """
-    hub = F.expr("if(count(*) > 1, min(id), NULL) AS hub")
-    stars = skew.with_group_totals(materialize(links), ["link"], ["id"], hub)
+    stars = skew.in_shared_groups(materialize(links), ["link"], ["id"], F.expr("min(id) AS hub"))
     return connected_components(stars.selectExpr("id AS a", "hub AS b")).toDF("id", "component")
 
 
@@ -184,13 +182,9 @@ def golden_records(view: DataFrame) -> DataFrame:
         **{field: f"nvl2({field}, struct({freshness}, {field}), NULL)" for field in texts},
     }
     # Large groups are merged in sorted parts; the last step only concatenates their id lists.
-    parts = (
-        in_sequence(members.where("component IS NOT NULL"), ["component", "id"])
-        .groupBy("component", F.expr(f"_sequence div {PART_SIZE} AS part"))
-        .agg(
-            F.expr("sort_array(collect_list(id)) AS ids"),
-            *(F.expr(f"min({bid}) AS {name}") for name, bid in bids.items()),
-        )
+    parts = in_parts(members.where("component IS NOT NULL"), ["component"], ["id"]).agg(
+        F.expr("sort_array(collect_list(id)) AS ids"),
+        *(F.expr(f"min({bid}) AS {name}") for name, bid in bids.items()),
     )
     merged = parts.groupBy("component").agg(
         F.expr("flatten(sort_array(collect_list(struct(part, ids))).ids) AS member_ids"),

@@ -9,16 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from firmroll.runtime import materialize
+from firmroll.settings import LIST_PART_SIZE
 
 Order = Sequence[Column | str]
 
-# The most members that one row of a list in parts holds.
-PART_SIZE = 8192
-
 
 def in_sequence(rows: DataFrame, order: Order) -> DataFrame:
     """Sort by a total ``order``; add each row's ``_slice`` and a rising ``_sequence`` number.
@@ -64,10 +62,10 @@ def with_previous(
 ) -> DataFrame:
     """Add as ``name`` the non-null ``value`` of the row before, within each group of ``keys``."""
     sliced = materialize(in_sequence(rows, [*keys, *order]))
-    ends = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, "_sequence").alias("last"))
-    carried = F.lag("last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    # Only a group that straddles two slices carries a value over: one row per slice at most.
-    borders = ends.select(*keys, "_slice", carried.alias("_carried")).where("_carried IS NOT NULL")
+    last = F.max_by(F.struct(*keys, F.col(value).alias("_carried")), "_sequence").alias("last")
+    following = F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice")
+    # Each slice hands its last row to the next one: one row per shuffle partition.
+    borders = F.broadcast(sliced.groupBy("_slice").agg(last).select("last.*", following))
     inside = F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy("_sequence"))
     return (
         sliced.withColumn(name, inside)
@@ -86,18 +84,23 @@ def top_within(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -
     return rows.withColumn("position", position).where(f"position <= {count}")
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], order: Order) -> GroupedData:
+    """Group by ``keys`` and by a ``part`` number that rises with ``order`` every few thousand rows."""
+    part = F.expr(f"_sequence div {LIST_PART_SIZE.of(rows.sparkSession)} AS part")
+    return in_sequence(rows, [*keys, *order]).groupBy(*keys, part)
+
+
 def lists_in_parts(
     rows: DataFrame, keys: Sequence[str], order: Order, separators: Mapping[str, str]
 ) -> DataFrame:
-    """Join the texts of each group in ``order``, at most ``PART_SIZE`` of them to a row.
+    """Join the texts of each group in ``order``, a bounded number of them to a row.
 
     ``separators`` names the text columns and what goes between their values. The result has the
     ``keys``, a ``part`` number that rises with the order, the ``size`` of the part and the texts.
     """
     members = F.sort_array(F.collect_list(F.struct("_sequence", *separators)))
     return (
-        in_sequence(rows, [*keys, *order])
-        .groupBy(*keys, F.expr(f"_sequence div {PART_SIZE} AS part"))
+        in_parts(rows, keys, order)
         .agg(F.count("*").alias("size"), members.alias("_members"))
         .withColumns(
             {name: F.array_join(f"_members.{name}", glue) for name, glue in separators.items()}

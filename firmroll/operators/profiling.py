@@ -11,7 +11,7 @@ from firmroll.functions.text import normalize
 from firmroll.operators import cleaning
 from firmroll.operators.directory import by_contact, with_contact_keys
 from firmroll.operators.ordering import number_rows, top_within
-from firmroll.operators.skew import with_group_totals
+from firmroll.operators.skew import in_shared_groups
 from firmroll.runtime import materialize
 from firmroll.schemas import RECORD_FIELDS
 
@@ -84,10 +84,9 @@ def spelling_variants(records: DataFrame, city_aliases: DataFrame) -> DataFrame:
     spellings = materialize(
         city_spellings(records, city_aliases).selectExpr("city", "city_raw AS spelling", "records")
     )
-    totals = F.expr("count(*) AS spellings"), F.expr("sum(records) AS total")
     return (
-        with_group_totals(spellings, ["city"], ["spelling"], *totals)
-        .where("spellings > 1")
+        in_shared_groups(spellings, ["city"], ["spelling"], F.expr("sum(records) AS total"))
+        .withColumnRenamed("group_size", "spellings")
         .withColumn("share_pct", percent(F.col("records"), F.col("total")))
         .withColumn("is_canonical", F.expr("spelling = city"))
         .drop("total")

@@ -42,7 +42,7 @@ def screen_page_items(
         raw=F.col("item"),
     )
     claims = _first_claims(cleaned.where("error IS NULL"), POSITION, scope)
-    winners = _settle_entities(claims, None, POSITION, scope)
+    winners = _settle_entities(claims, None, scope)
     others = F.coalesce("error", F.lit("DUPLICATE_ID_IN_SOURCE"))
     return _with_verdicts(cleaned, winners, POSITION, others)
 
@@ -77,7 +77,7 @@ def screen_export(
         .withColumn("error", F.coalesce("error", "known"))
         .drop("known")
     )
-    winners = _settle_entities(claims, published, order, ())
+    winners = _settle_entities(claims, published, ())
     others = F.when(has_id, "DUPLICATE_ID_IN_FILE").otherwise(F.col("error"))
     return _with_verdicts(cleaned, winners, order, others)
 
@@ -146,33 +146,46 @@ def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[st
 
 
 def _settle_entities(
-    claims: DataFrame, published: DataFrame | None, order: Sequence[str], scope: Sequence[str]
+    claims: DataFrame, published: DataFrame | None, scope: Sequence[str]
 ) -> DataFrame:
     """The position, ``verdict`` and ``twin_id`` of each first claim to an id."""
-    keys = [*scope, "dedup_key"]
-    contenders = claims.withColumn("dedup_key", F.expr("if(error IS NULL, dedup_key, NULL)"))
-    contenders = skew.salt(contenders, ["id"])
-
-    entries = contenders.selectExpr(
-        *keys, "_salt", "struct(at, id) AS contender", "string(NULL) AS published_id"
+    claims, keys = materialize(claims), [*scope, "dedup_key"]
+    entries = claims.where("error IS NULL").selectExpr(
+        *keys, "struct(at, id) AS contender", "string(NULL) AS published_id"
     )
     if published is not None:
         owners = published.selectExpr("dedup_key", "id AS published_id")
         entries = entries.unionByName(owners, allowMissingColumns=True)
-    owner = F.expr("if(count(*) > 1, coalesce(max(published_id), min(contender).id), NULL) AS owner")
-    contested = skew.summarize(entries.where("dedup_key IS NOT NULL"), keys, owner).where(
-        "owner IS NOT NULL"
+    contested = (
+        entries.groupBy(*keys)
+        .agg(
+            F.expr("count(*) > 1 AND count(contender) > 0 AS contested"),
+            F.expr("coalesce(max(published_id), min(contender).id) AS owner"),
+        )
+        .where("contested")
     )
-    return skew.join_back(contenders, contested, keys).selectExpr(
-        *(f"at.{column}" for column in order),
-        f"coalesce(error, if(owner <> id, 'DUPLICATE_COMPANY', '{ACCEPTED}')) AS verdict",
-        "if(owner <> id, owner, NULL) AS twin_id",
+    return (
+        skew.lookup(claims, contested, keys, ["id"])
+        .withColumn("twin_id", F.expr("if(error IS NULL AND owner <> id, owner, NULL)"))
+        .selectExpr(
+            "at.*",
+            f"coalesce(error, nvl2(twin_id, 'DUPLICATE_COMPANY', '{ACCEPTED}')) AS verdict",
+            "twin_id",
+        )
     )
 
 
 def _with_verdicts(
     cleaned: DataFrame, winners: DataFrame, order: Sequence[str], others: Column
 ) -> DataFrame:
-    """All records with their verdicts; ``others`` is that of records that won no id."""
-    judged = cleaned.join(winners, list(order), "left")
-    return materialize(judged.withColumn("verdict", F.coalesce("verdict", others)).drop("error"))
+    """All records with their verdicts; ``others`` is that of records that won no id.
+
+    Only a rejected record keeps its ``raw`` form, as JSON.
+    """
+    as_json = "coalesce(to_json(raw, map('ignoreNullFields', 'false')), 'null')"
+    return materialize(
+        cleaned.join(winners, list(order), "left")
+        .withColumn("verdict", F.coalesce("verdict", others))
+        .withColumn("raw", F.expr(f"if(verdict = '{ACCEPTED}', NULL, {as_json})"))
+        .drop("error", "dedup_key")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from firmroll.operators import skew
 from firmroll.operators.ordering import number_rows
 from firmroll.runtime import materialize, run_together
 from firmroll.schemas import RECORD_FIELDS
+from firmroll.settings import SEARCH_BROADCAST_BYTES
 
 DEFAULT_PER_PAGE = 25
 MAX_PER_PAGE = 100
@@ -23,9 +25,6 @@ MAX_PER_PAGE = 100
 # A searched text is found through one of its substrings, of the greatest of these lengths it has.
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
-# The distinct searches are broadcast up to this measured size, and shuffled with a salt beyond it.
-BROADCAST_BYTES = 64 << 20
-
 
 @dataclass(frozen=True)
 class Page:
@@ -37,6 +36,13 @@ class Page:
     per_page: int
     total_pages: int
 
+    def as_json(self) -> str:
+        """The document that a listing client receives."""
+        items = [row.asDict() for row in self.items.take(self.per_page)]
+        figures = {"page": self.page, "perPage": self.per_page, "totalPages": self.total_pages}
+        answer = {"items": items, "total": self.total, **figures}
+        return json.dumps(answer, ensure_ascii=False, separators=(",", ":"), default=float)
+
 
 def listing_order() -> list[Column]:
     """Most reviewed first. The id makes the order total, so that pages never overlap."""
@@ -92,9 +98,7 @@ def facet_values(companies: DataFrame, cities: DataFrame, categories: DataFrame)
     return names.withColumn("position", position).distinct()
 
 
-def answer_requests(
-    requests: DataFrame, view: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Per ``request_id`` the paging figures and the ``items`` of the page it asks for.
 
     The directory is ranked once and each distinct search is matched once, however often and with
@@ -113,7 +117,7 @@ def answer_requests(
     # With blocks of the square root of the directory, neither a block nor their list grows large.
     block = F.expr(f"position div {max(math.isqrt(size), MAX_PER_PAGE)} AS block")
     blocks = materialize(
-        _matches(listing, searches, broadcast_bytes)
+        _matches(listing, searches)
         .groupBy("search", block)
         .agg(F.expr("collect_list(position) AS positions"), F.expr("count(*) AS size"))
     )
@@ -167,7 +171,7 @@ def _anchors(searches: DataFrame) -> DataFrame:
     )
 
 
-def _matches(listing: DataFrame, searches: DataFrame, broadcast_bytes: int) -> DataFrame:
+def _matches(listing: DataFrame, searches: DataFrame) -> DataFrame:
     """Every ``search`` with the ``position`` of every company that matches it.
 
     Names meet texts on equal substrings, and those hits meet the searches on equal filters, so the
@@ -181,7 +185,7 @@ def _matches(listing: DataFrame, searches: DataFrame, broadcast_bytes: int) -> D
     )
 
     def join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-        if size <= broadcast_bytes:
+        if size <= SEARCH_BROADCAST_BYTES.of(listing.sparkSession):
             return rows.join(F.broadcast(table), keys)
         return skew.lookup(rows, table, keys, ["position"], "inner")
 

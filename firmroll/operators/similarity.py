@@ -19,15 +19,11 @@ from firmroll.functions.identity import compact, name_key
 from firmroll.functions.text import jaccard
 from firmroll.operators import skew
 from firmroll.operators.ordering import top_within
-from firmroll.runtime import materialize
+from firmroll.runtime import materialize, run_together
+from firmroll.settings import TILE_ROWS
 
-# A larger group is compared with itself in tiles of about this many rows each way.
-TILE_ROWS = 2000
 
-
-def near_duplicates(
-    companies: DataFrame, threshold: float = 0.8, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def near_duplicates(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The pairs of companies in one city whose ``name|address`` trigrams are that similar.
 
     Companies with equal texts are matched once, as one text, and paired up only in the output.
@@ -39,34 +35,36 @@ def near_duplicates(
         .where("keys[0] IS NOT NULL AND keys[1] <> ''")
         .selectExpr("id", "city_id", "array_join(keys, '|') AS text")
     )
-    texts = members.groupBy("city_id", "text").agg(F.expr("count(*) AS copies"))
-    sets = materialize(_trigram_sets(texts, _rarity(members)))
+    texts = _numbered(members.groupBy("city_id", "text").agg(F.expr("count(*) AS copies")))
+    sets = _trigram_sets(texts, _rarity(texts), "city_id")
 
     entries = _prefixes(sets, threshold, "city_id")
-    candidates = _pairs_within(entries, ["city_id", "gram"], _may_reach(threshold), tile_rows)
-    similar = _verified(candidates, sets, sets, threshold).unionByName(
-        sets.where("copies > 1").selectExpr("struct(*) AS a", "struct(*) AS b", "1D AS similarity")
-    )
-    return _pair_members(similar, members, tile_rows)
+    candidates = _pairs_within(entries, ["city_id", "gram"], _may_reach(threshold))
+    repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
+    similar = _verified(candidates, sets, sets, threshold).union(repeated)
+    return _pair_members(similar, texts, members)
 
 
 def similar_names(
     queries: DataFrame, companies: DataFrame, threshold: float = 0.5, count: int = 10
 ) -> DataFrame:
     """For the name key of each text ``q``, the companies with the most similar name keys."""
-    named = materialize(
-        top_within(
-            _name_terms(companies, "name", "id", "reviews_count"),
-            ["text"],
-            [F.desc("reviews_count"), "id"],
-            count,
-        )
+    # Of the companies that share a name, only the first few can ever be suggested.
+    named = _name_terms(companies, "name", "id", "reviews_count")
+    leaders = top_within(named, ["text"], [F.desc("reviews_count"), "id"], count)
+    bearers = F.expr("collect_list(struct(id, reviews_count)) AS bearers")
+    names, terms = run_together(
+        companies.sparkSession,
+        lambda: _numbered(leaders.groupBy("text").agg(bearers)),
+        lambda: _numbered(_name_terms(queries, "q").distinct()),
     )
-    names = named.where("position = 1").select("text")
-    rarity = materialize(_rarity(names))
-    name_sets = materialize(_trigram_sets(names, rarity))
-    term_sets = materialize(_trigram_sets(_name_terms(queries, "q").distinct(), rarity))
 
+    rarity = materialize(_rarity(names))
+    name_sets, term_sets = run_together(
+        companies.sparkSession,
+        lambda: _trigram_sets(names, rarity),
+        lambda: _trigram_sets(terms, rarity),
+    )
     candidates = (
         _prefixes(term_sets, threshold)
         .alias("a")
@@ -77,8 +75,9 @@ def similar_names(
     )
     matches = (
         _verified(candidates, term_sets, name_sets, threshold)
-        .selectExpr("a.text AS term", "b.text", "similarity")
-        .join(named.drop("position"), "text")
+        .join(terms.selectExpr("set_id AS a_id", "text AS term"), "a_id")
+        .join(names.selectExpr("set_id AS b_id", "bearers"), "b_id")
+        .selectExpr("term", "similarity", "inline(bearers)")
     )
     order = [F.desc("similarity"), F.desc("reviews_count"), "id"]
     return top_within(matches, ["term"], order, count).select("term", "position", "id", "similarity")
@@ -129,7 +128,12 @@ def _name_terms(rows: DataFrame, column: str, *keep: str) -> DataFrame:
     return keyed.where("length(text) >= 3")
 
 
-def _trigrams(texts: DataFrame) -> DataFrame:
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Give every distinct text a ``set_id``, which stands for it in all joins."""
+    return materialize(texts.withColumn("set_id", F.monotonically_increasing_id()))
+
+
+def _trigrams(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per ``trigram`` of each ``text``, with repeats.
 
     Compacted texts have no characters beyond 16 bits, so in UTF-16 a trigram is any six bytes at
@@ -138,7 +142,7 @@ def _trigrams(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("_bytes", F.encode("text", "UTF-16BE"))
         .selectExpr("*", "explode_outer(sequence(1, length(_bytes) - 5, 2)) AS _at")
-        .selectExpr(*texts.columns, "substring(_bytes, _at, 6) AS trigram")
+        .selectExpr(*keep, "substring(_bytes, _at, 6) AS trigram")
     )
 
 
@@ -149,21 +153,20 @@ def _rarity(texts: DataFrame) -> DataFrame:
     characters bounds this table at 69³ rows, however many texts there are.
     """
     gram = "shiftleft(bigint(16 * log2(count)), 48) + bigint(conv(hex(trigram), 16, 10)) AS gram"
-    return _trigrams(texts.select("text")).groupBy("trigram").count().selectExpr("trigram", gram)
+    return _trigrams(texts).groupBy("trigram").count().selectExpr("trigram", gram)
 
 
-def _trigram_sets(texts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Add to distinct rows their ``grams``, rarest first, their bit ``mask`` and a ``set_id``."""
+def _trigram_sets(texts: DataFrame, rarity: DataFrame, *keep: str) -> DataFrame:
+    """Per ``set_id`` its ``grams``, rarest first, and their bit ``mask``."""
     gram = "coalesce(gram, bigint(conv(hex(trigram), 16, 10)))"
-    return (
-        _trigrams(texts)
+    return materialize(
+        _trigrams(texts, "set_id", *keep)
         .join(F.broadcast(rarity), "trigram", "left")
-        .groupBy(*texts.columns)
+        .groupBy("set_id", *keep)
         .agg(
             F.expr(f"sort_array(collect_set({gram})) AS grams"),
             F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64))) AS mask"),
         )
-        .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
@@ -190,15 +193,15 @@ def _may_reach(threshold: float) -> Column:
     )
 
 
-def _pairs_within(entries: DataFrame, keys: list[str], keep: Column, tile_rows: int) -> DataFrame:
+def _pairs_within(entries: DataFrame, keys: list[str], keep: Column) -> DataFrame:
     """``a_id`` and ``b_id`` of the entries with equal ``keys`` that satisfy ``keep``.
 
     A group is dealt into bands of about ``tile_rows``, and every two bands meet in a tile of their
     own, so that many tasks share the work of a large group.
     """
-    sized = skew.with_group_totals(entries, keys, ["set_id"], F.expr("count(*) AS group_size"))
+    tile_rows = TILE_ROWS.of(entries.sparkSession)
     banded = materialize(
-        sized.where("group_size > 1")
+        skew.in_shared_groups(entries, keys, ["set_id"])
         .withColumn("bands", F.expr(f"int(ceil(group_size / {tile_rows}))"))
         .withColumn("band", F.expr("pmod(hash(set_id), bands)"))
     )
@@ -213,36 +216,32 @@ def _pairs_within(entries: DataFrame, keys: list[str], keep: Column, tile_rows:
 
 
 def _verified(candidates: DataFrame, a: DataFrame, b: DataFrame, threshold: float) -> DataFrame:
-    """The sets ``a`` and ``b`` of the candidates whose ``similarity`` reaches the threshold."""
-    return (
-        candidates.distinct()
-        .join(a.selectExpr("set_id AS a_id", "struct(*) AS a").hint("merge"), "a_id")
-        .join(b.selectExpr("set_id AS b_id", "struct(*) AS b").hint("merge"), "b_id")
-        .select("a", "b", jaccard(F.col("a.grams"), F.col("b.grams")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _pair_members(similar: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
-    """Turn pairs of texts into the pairs of their companies, a bounded number per join key."""
-    copies = skew.with_group_totals(members, ["city_id", "text"], ["id"], F.expr("count(*) AS copies"))
-    bands = (
-        copies.groupBy("city_id", "text", F.expr(f"pmod(hash(id), ceil(copies / {tile_rows})) AS band"))
+    """``a_id``, ``b_id`` and ``similarity`` of the candidates that reach the threshold."""
+    pairs = candidates.distinct()
+    for side, sets in (("a", a), ("b", b)):
+        grams = sets.selectExpr(f"set_id AS {side}_id", f"grams AS {side}").hint("merge")
+        pairs = pairs.join(grams, f"{side}_id")
+    similarity = jaccard(F.col("a"), F.col("b")).alias("similarity")
+    return pairs.select("a_id", "b_id", similarity).where(F.col("similarity") >= threshold)
+
+
+def _pair_members(similar: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of texts into the pairs of their companies, in tiles of bounded size."""
+    banded = texts.withColumn("bands", F.expr(f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"))
+    bands = materialize(
+        skew.lookup(members, banded.hint("merge"), ["city_id", "text"], ["id"], "inner")
+        .groupBy("set_id", F.expr("pmod(hash(id), bands) AS band"))
         .agg(F.expr("collect_list(id) AS ids"))
-        .hint("merge")
-    )
-    tiles = similar.selectExpr(
-        "a.city_id", "a.text AS a_text", "b.text AS b_text", "a.copies AS a_copies",
-        "b.copies AS b_copies", "similarity",
     )
+    tiles = similar
     for side in "ab":
-        band = f"explode(sequence(0, ceil({side}_copies / {tile_rows}) - 1)) AS {side}_band"
-        tiles = tiles.selectExpr("*", band)
+        tiles = tiles.join(bands.drop("ids").toDF(f"{side}_id", f"{side}_band"), f"{side}_id")
     for side in "ab":
-        keys = ["city_id", f"{side}_text", f"{side}_band"]
+        keys = [f"{side}_id", f"{side}_band"]
         tiles = tiles.join(bands.toDF(*keys, f"{side}_ids"), keys)
     return (
-        tiles.selectExpr("a_text = b_text AS alike", "similarity", "b_ids", "explode(a_ids) AS a")
+        skew.scatter(tiles, "a_id", "a_band", "b_id", "b_band")
+        .selectExpr("a_id = b_id AS alike", "similarity", "b_ids", "explode(a_ids) AS a")
         .selectExpr("alike", "similarity", "a", "explode(b_ids) AS b")
         .where("NOT alike OR a < b")
         .selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "similarity")

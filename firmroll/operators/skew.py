@@ -4,10 +4,9 @@ A window over a key sends all rows of that key to one task, and a call-centre ph
 id can hold a third of a delivery. Adaptive execution splits such a partition only in a join whose
 two sides come straight from a shuffle, which is not so when one side is an aggregate.
 
-Here every row gets a salt from its unique columns. The per-key aggregate, which is combined
-before its shuffle, also notes which salts occur, and is copied once for each of them. The join on
-key and salt then spreads a hot key over all partitions, while a key with one row still has one
-copy. No hot key needs to be known in advance, and a repeated task computes the same salts.
+So per-key figures are computed by aggregates, which are combined before their shuffle, and joined
+back here. The rows of a hot key are dealt over several salts, and the other side's row for that
+key is copied once per salt. All other keys join as usual.
 """
 
 from __future__ import annotations
@@ -17,41 +16,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
-def salt(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
-    """Add a salt with as many values as there are shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({', '.join(unique)}), {partitions}))"))
 
+class HotKeys:
+    """The hot values of one or more join keys of ``rows``, counted in one narrow pass.
 
-def summarize(salted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with ``aggregates`` and the salts of its rows, for :func:`join_back`."""
-    return salted.groupBy(*keys).agg(*aggregates, F.expr("collect_set(_salt) AS _salts"))
+    ``unique`` names columns that tell rows apart. Salts are drawn from them rather than at random,
+    so that a repeated task sends every row where the lost one did.
+    """
+
+    def __init__(self, rows: DataFrame, unique: Sequence[str], *key_sets: Sequence[str]) -> None:
+        self._spark, self._unique = rows.sparkSession, unique
+        partitions, threshold = SHUFFLE_PARTITIONS.of(self._spark), HOT_KEY_ROWS.of(self._spark)
+        # A key that is not among this many largest has less than an average partition's rows.
+        most = partitions * len(key_sets)
+        largest = (
+            rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, key_sets))}))")
+            .groupBy("pos", "col")
+            .count()
+            .where(f"count > {threshold}")
+            .orderBy(F.desc("count"))
+            .take(most)
+        )
+        self._salts: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in key_sets}
+        for index, fingerprint, count in largest:
+            self._salts[tuple(key_sets[index])][fingerprint] = min(count // threshold + 1, 4 * partitions)
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Join the counted rows, or rows made from them, with a table that has few rows per key."""
+        hot = self._salts[tuple(keys)]
+        if not hot:
+            return rows.join(table, list(keys), how)
+
+        listed = ", ".join(f"(bigint('{key}'), {salts})" for key, salts in hot.items())
+        salts = F.broadcast(self._spark.sql(f"VALUES {listed} AS hot(_key, _salts)"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = side.join(salts, F.expr(f"_key = {_fingerprint(keys)}"), "left")
+            return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+        dealt = salted(rows, f"pmod(hash({', '.join(self._unique)}), coalesce(_salts, 1))")
+        copied = salted(table, "explode_outer(sequence(0, coalesce(_salts, 1) - 1))")
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_back(
-    salted: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], unique: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Give each salted row the columns that ``summary`` has for its key."""
-    copies = summary.withColumn("_salt", F.explode_outer("_salts")).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how)
+    """Join ``rows``, whose keys may be hot, with a table that has few rows per key.
+
+    The keys must have the same types on both sides. ``rows`` is read twice, so materialize it
+    first if it is costly.
+    """
+    return HotKeys(rows, unique, keys).join(rows, table, keys, how)
 
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], unique: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """What a window over ``keys`` would add, null for null keys. ``rows`` is read twice."""
-    salted = salt(rows, unique)
-    return join_back(salted, summarize(salted, keys, *aggregates), keys).drop("_salt")
+    """Add what a window over the non-null ``keys`` would add."""
+    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, unique, "inner")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], unique: Sequence[str], how: str = "left"
+def in_shared_groups(
+    rows: DataFrame, keys: Sequence[str], unique: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a table that has few rows per key.
+    """The rows whose non-null ``keys`` others have too, with ``group_size`` and ``aggregates``."""
+    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size"), *aggregates)
+    return lookup(rows, groups.where("group_size > 1"), keys, unique, "inner")
 
-    ``rows`` is read twice, so materialize it first if it is costly.
-    """
-    salted = salt(rows, unique)
-    wanted = summarize(salted, keys).join(table, list(keys))
-    return join_back(salted, wanted, keys, how).drop("_salt")
+
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are small but cause much work; adaptive execution would merge them."""
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys)
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -64,7 +64,7 @@ def suspicious_records(valid: DataFrame, view: DataFrame) -> DataFrame:
     records = materialize(
         valid.withColumns(own_signs).selectExpr(*POSITION, *keys, "site_key", *own_signs)
     )
-    signed = _against_directory(_against_keys(records, view), records, view)
+    signed = _against_directory(_against_keys(records, view), view)
 
     innocence = " * ".join(f"if({sign}, 1D - {weight}, 1D)" for sign, weight in WEIGHTS.items())
     reasons = ", ".join(f"if({sign}, '{sign}', NULL)" for sign in WEIGHTS)
@@ -80,18 +80,19 @@ def suspicious_records(valid: DataFrame, view: DataFrame) -> DataFrame:
 
 
 def _against_keys(records: DataFrame, view: DataFrame) -> DataFrame:
-    """Add the signs that come from others with the same entity key or contact."""
-    signed = salted = skew.salt(records, POSITION)
-    owners = with_entity_key(view).groupBy("dedup_key").agg(F.expr("true AS key_published"))
-    summaries = {
-        "id": skew.summarize(salted, ["id"]).join(view.selectExpr("id", "true AS published"), "id"),
-        "dedup_key": skew.summarize(salted, ["dedup_key"]).join(owners, "dedup_key"),
+    """Add the signs that come from others with the same id, entity key, contact or file."""
+    tables = {
+        "id": view.selectExpr("id", "true AS published"),
+        "dedup_key": with_entity_key(view).selectExpr("dedup_key", "true AS key_published").distinct(),
     }
     for key, sign in (("phone_norm", "CROWDED_PHONE"), ("site_key", "CROWDED_SITE")):
-        crowded = F.expr(f"count(*) >= {CROWD} AS {sign}")
-        summaries[key] = skew.summarize(salted, [key], crowded).where(sign)
-    for key, summary in summaries.items():
-        signed = skew.join_back(signed, summary, [key])
+        tables[key] = records.groupBy(key).agg(F.expr(f"count(*) >= {CROWD} AS {sign}")).where(sign)
+    tables["source_file"] = records.groupBy("source_file").agg(
+        F.expr("double(avg(rating)) AS file_rating"), F.expr("count(rating) AS file_rated")
+    )
+    hot, signed = skew.HotKeys(records, POSITION, *([key] for key in tables)), records
+    for key, table in tables.items():
+        signed = hot.join(signed, table, [key])
     return signed.withColumns(
         {
             "COPY_OF_PUBLISHED": F.expr("key_published AND published IS NULL"),
@@ -100,7 +101,7 @@ def _against_keys(records: DataFrame, view: DataFrame) -> DataFrame:
     )
 
 
-def _against_directory(signed: DataFrame, records: DataFrame, view: DataFrame) -> DataFrame:
+def _against_directory(signed: DataFrame, view: DataFrame) -> DataFrame:
     """Add the signs that come from what is usual in the directory."""
     usual = view.selectExpr(
         """struct(
@@ -110,9 +111,6 @@ def _against_directory(signed: DataFrame, records: DataFrame, view: DataFrame) -
             stddev(rating) AS rating_spread
         )"""
     ).scalar()
-    files = records.groupBy("source_file").agg(
-        F.expr("double(avg(rating)) AS file_rating"), F.expr("count(rating) AS file_rated")
-    )
     for field in ("city", "category"):
         listed = view.selectExpr(field, f"true AS {field}_listed").distinct()
         signed = signed.join(listed, field, "left")
@@ -120,8 +118,7 @@ def _against_directory(signed: DataFrame, records: DataFrame, view: DataFrame) -
     excess = "file_rating - usual.rating"
     inflated = f"{excess} > 0.2 AND ({excess}) * sqrt(file_rated) > 4 * usual.rating_spread"
     return (
-        signed.join(files, "source_file")
-        .withColumn("usual", usual)
+        signed.withColumn("usual", usual)
         .selectExpr(
             "*",
             "published IS NULL AND length(id) > usual.id_length + 1 AS ID_OUT_OF_RANGE",

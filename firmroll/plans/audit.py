@@ -41,3 +41,53 @@ def fix_details(spark: SparkSession, folder: str) -> DataFrame:
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     """The loads in the order of the run log, with what each read, stored and quarantined."""
     return audit.run_history(open_tables(spark, folder)["load_runs"])
+
+
+# The same results in DuckDB's SQL, as a specification that the tests hold the jobs to.
+
+REJECTS_BY_FILE_SQL = """
+SELECT *, rank() OVER (PARTITION BY source_file ORDER BY row_count DESC, reason_code)::INT AS position
+FROM (SELECT source_file, reason_code, count(*) AS row_count FROM staging_rejects GROUP BY ALL)
+"""
+
+REJECT_REASONS_SQL = """
+SELECT rank() OVER (ORDER BY row_count DESC, reason_code)::INT AS position, *
+FROM (
+    SELECT reason_code, count(*) AS row_count, min(reason) AS sample_reason
+    FROM staging_rejects WHERE ends_with(source_file, '.csv') GROUP BY ALL
+)
+"""
+
+REJECT_DETAILS_SQL = """
+SELECT id AS reject_id, source_file,
+       rank() OVER (PARTITION BY source_file ORDER BY row_no NULLS LAST, id) AS position,
+       row_no, external_id, reason_code, reason
+FROM staging_rejects WHERE ends_with(source_file, '.csv')
+"""
+
+FIXES_BY_CODE_SQL = """
+SELECT rank() OVER (ORDER BY cases DESC, fix_code, field)::INT AS position, *
+FROM (
+    SELECT fix_code, field, count(*) AS cases, min(old_value) AS sample_old,
+           min(new_value) AS sample_new
+    FROM load_fixes GROUP BY ALL
+)
+"""
+
+FIXED_IDS_BY_CODE_SQL = """
+SELECT fix_code, field, count(*) AS cases,
+       string_agg(DISTINCT external_id, ', ' ORDER BY external_id) AS ids
+FROM load_fixes WHERE ends_with(source_file, '.csv') GROUP BY ALL
+"""
+
+FIX_DETAILS_SQL = """
+SELECT id AS fix_id, rank() OVER (ORDER BY fix_code, external_id NULLS LAST, id) AS position,
+       fix_code, external_id, field, old_value, new_value
+FROM load_fixes WHERE ends_with(source_file, '.csv')
+"""
+
+RUN_HISTORY_SQL = """
+SELECT id AS run_id, rank() OVER (ORDER BY id) AS position, source, rows_read, rows_inserted,
+       rows_updated, rows_rejected, notes
+FROM load_runs
+"""

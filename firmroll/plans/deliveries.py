@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.functions.text import normalize
-from firmroll.plans.inputs import archived_pages
+from firmroll.plans.inputs import archived_pages, delivery_of
 from firmroll.runtime import materialize
 from firmroll.schemas import JSON_SOURCE
 from firmroll.sources import csv_files, json_pages
-from firmroll.sources.folders import unpack
 from firmroll.sources.store import Store, open_tables
 
 
@@ -20,9 +19,10 @@ def read_json_pages(spark: SparkSession, folder: str, output: str | None = None)
     The pages are restored to a folder and read from there. Those that are no complete JSON object
     give no records; their names are published as ``unreadable_pages``.
     """
-    delivery = unpack(open_tables(spark, folder)["page_files"])
+    delivery = delivery_of(open_tables(spark, folder), "page_files")
     pages = materialize(json_pages.parse_pages(delivery.files()))
-    unreadable = pages.where("is_page AND NOT readable").select("file_name")
+    names = delivery.names().where(json_pages.is_page(F.col("file_name")))
+    unreadable = names.join(pages.where("readable"), "file_name", "left_anti")
     Store.at(spark, output, "pages").publish({"unreadable_pages": unreadable})
     return json_pages.page_items(pages).drop("item")
 
@@ -47,7 +47,7 @@ def vanished_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """One raw record per record of the CSV files, which are restored to a folder and read there."""
-    return csv_files.read_records(unpack(open_tables(spark, folder)["csv_files"]))
+    return csv_files.read_records(delivery_of(open_tables(spark, folder), "csv_files"))
 
 
 def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:

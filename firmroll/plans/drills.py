@@ -12,10 +12,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.plans.inputs import delivery_of
 from firmroll.plans.loading import load_csv, load_pages, unpack_deliveries
 from firmroll.plans.staging import prepare_store
 from firmroll.schemas import LOADED_TABLES
-from firmroll.sources.folders import unpack
 from firmroll.sources.store import Store, open_tables
 from firmroll.sources.tables import TableFiles
 
@@ -70,7 +70,7 @@ def restart_stopped_load(spark: SparkSession, folder: str, writes_before_stop: i
     """
     tables, store = open_tables(spark, folder), Store.at(spark, None, "restart-drill")
     prepare_store(store, tables)
-    export = unpack(tables["csv_files"])
+    export = delivery_of(tables, "csv_files")
 
     def observe(stage: str) -> DataFrame:
         sizes = store.snapshot().row_counts(LOADED_TABLES)

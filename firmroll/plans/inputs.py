@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from firmroll.operators import cleaning, directory
 from firmroll.schemas import POSITION
 from firmroll.sources import json_pages
+from firmroll.sources.folders import Delivery, unpack
 from firmroll.sources.tables import Tables
 
 
@@ -25,9 +26,19 @@ def valid_feed(tables: Tables) -> DataFrame:
     return cleaning.valid_records(feed(tables), tables["city_aliases"])
 
 
+def archive(tables: Tables, name: str) -> DataFrame:
+    """An archive of whole files, so few and so large rows that all may share one row group."""
+    return tables.spread(name, "file_name", split_bytes=128 << 20)
+
+
 def archived_pages(tables: Tables) -> DataFrame:
     """The files of the page archive, parsed."""
-    return json_pages.parse_pages(tables.spread("page_files", "file_name"))
+    return json_pages.parse_pages(archive(tables, "page_files"))
+
+
+def delivery_of(tables: Tables, name: str) -> Delivery:
+    """The files of an archive, restored to a folder."""
+    return unpack(archive(tables, name))
 
 
 def company_view(tables: Tables) -> DataFrame:
@@ -37,4 +48,4 @@ def company_view(tables: Tables) -> DataFrame:
 
 def published(tables: Tables) -> DataFrame:
     """The ids and entity keys that an export must not repeat."""
-    return directory.identities(tables["companies"], tables["cities"])
+    return directory.identities(tables.spread("companies", "id"), tables["cities"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.operators import search, similarity
+from firmroll.plans.analytics import COMPANIES_FULL_VIEW_SQL
 from firmroll.plans.inputs import company_view
 from firmroll.sources.store import Store, open_tables
 
@@ -39,3 +40,23 @@ def similar_name_search(spark: SparkSession, folder: str) -> DataFrame:
     """For every searched text the ten most similar names, so that misspelt searches find something."""
     tables = open_tables(spark, folder)
     return similarity.similar_names(tables["search_requests"], tables["companies"])
+
+
+# The same results in DuckDB's SQL, as a specification that the tests hold the jobs to.
+
+FACET_VALUES_SQL = f"""
+WITH named AS ({COMPANIES_FULL_VIEW_SQL})
+SELECT facet, name, rank() OVER (PARTITION BY facet ORDER BY name)::INT AS position
+FROM (SELECT 'city' AS facet, city AS name FROM named UNION SELECT 'category', category FROM named)
+WHERE name IS NOT NULL
+"""
+
+LISTING_PAGES_SQL = f"""
+SELECT position, (position + 24) // 25 AS page, (count(*) OVER () + 24) // 25 AS total_pages,
+       id, name, category, city, address, rating, reviews_count, site, phone,
+       regexp_replace(site, '^https?://', '') AS site_label
+FROM (
+    SELECT *, rank() OVER (ORDER BY reviews_count DESC, name, id) AS position
+    FROM ({COMPANIES_FULL_VIEW_SQL})
+)
+"""

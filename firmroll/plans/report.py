@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.operators import analytics, audit
+from firmroll.plans.analytics import (
+    COMPARE_SOURCES_SQL,
+    DIRECTORY_TOTALS_SQL,
+    RATED_WITHOUT_REVIEWS_SQL,
+    SHARED_PHONES_SQL,
+    SHARED_SITES_SQL,
+)
+from firmroll.plans.audit import FIXED_IDS_BY_CODE_SQL, REJECT_REASONS_SQL
 from firmroll.runtime import run_together
 from firmroll.sources.store import Snapshot, Store, open_tables
 from firmroll.sources.tables import Tables
@@ -47,6 +55,11 @@ def quality_report(spark: SparkSession, folder: str, output: str | None = None)
     return write_report(open_tables(spark, folder), Store.at(spark, output, "report"))["findings"]
 
 
+def report_store(directory: Store) -> Store:
+    """Where the report on a store is kept: a store of its own, in the folder ``report``."""
+    return Store(directory.spark, f"{directory.root}/report")
+
+
 def write_report(state: Tables, report: Store) -> Snapshot:
     """Replace the report in its store by one on ``state``.
 
@@ -174,3 +187,33 @@ def _chapter(section: Section, rows: DataFrame, path: str) -> str:
     table = map(line, [rows.columns, ["---"] * len(rows.columns), *top[:_ROWS_SHOWN]])
     extent = f"The first {_ROWS_SHOWN} rows" if len(top) > _ROWS_SHOWN else "All rows"
     return "\n".join([f"## {section.title}", "", *table, "", f"{extent} of `{path}`."])
+
+
+# The findings in DuckDB's SQL, as a specification that the tests hold the report to.
+QUALITY_REPORT_SQL = f"""
+WITH sections(section, item, metrics, figures) AS (
+    SELECT 'totals', 'all', ['companies', 'from_json', 'from_csv', 'cities', 'categories'],
+           [companies, from_json, from_csv, cities, categories]::DECIMAL(22, 3)[]
+    FROM ({DIRECTORY_TOTALS_SQL})
+    UNION ALL
+    SELECT 'sources', source, ['companies', 'mean_rating', 'median_rating', 'mean_reviews'],
+           [companies, mean_rating, median_rating, mean_reviews]
+    FROM ({COMPARE_SOURCES_SQL})
+    UNION ALL
+    SELECT 'runs', source, ['rows_read', 'rows_inserted', 'rows_rejected'],
+           [sum(rows_read), sum(rows_inserted), sum(rows_rejected)]::DECIMAL(22, 3)[]
+    FROM load_runs GROUP BY source
+    UNION ALL
+    SELECT 'shared_sites', site_key, ['companies'], [companies] FROM ({SHARED_SITES_SQL})
+    UNION ALL
+    SELECT 'shared_phones', phone_norm, ['companies'], [companies] FROM ({SHARED_PHONES_SQL})
+    UNION ALL
+    SELECT 'rated_without_reviews', id, ['rating'], [rating] FROM ({RATED_WITHOUT_REVIEWS_SQL})
+    UNION ALL
+    SELECT 'rejects', reason_code, ['row_count'], [row_count] FROM ({REJECT_REASONS_SQL})
+    UNION ALL
+    SELECT 'fixes', fix_code || '/' || field, ['cases'], [cases] FROM ({FIXED_IDS_BY_CODE_SQL})
+)
+SELECT section, item, unnest(metrics) AS metric, unnest(figures)::DECIMAL(22, 3) AS value
+FROM sections
+"""

@@ -68,9 +68,9 @@ def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
 
 
 def stage_upsert(change: Transaction, records: DataFrame) -> DataFrame:
-    """Insert or replace companies by id. Returns the new companies table."""
-    incoming = stage_dimensions(change, records)
-    return change.replace("companies", publishing.upsert(change["companies"], incoming))
+    """Insert or replace companies by id, one record each. Returns those companies as stored."""
+    rows = publishing.with_origin(stage_dimensions(change, records), change["companies"])
+    return change.replace_matching("companies", records.select("id"), rows)
 
 
 def stage_journal(
@@ -85,7 +85,7 @@ def stage_journal(
     rows = _JOURNAL_ROWS[name](screened, change[name], now)
     if files is None:
         return change.append(name, rows)
-    return change.exchange(name, partial(journals.without_files, files=files), rows)
+    return change.replace_matching(name, files.selectExpr("file_name AS source_file"), rows)
 
 
 def stage_journals(

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from firmroll.runtime import materialize
 from firmroll.schemas import RECORD_FIELDS
-from firmroll.sources.filesystem import Location
+from firmroll.settings import WHOLE_FILE_BYTES
 from firmroll.sources.folders import Delivery
 
-# Files up to this size are cut by one task each, without a shuffle; larger ones by many tasks.
-WHOLE_FILE_BYTES = 32 << 20
-
 _QUOTED = '(?:"(?>[^"]*)")*+'
 _CELL = rf"{_QUOTED}(?>[^,\n]*)"
 _RECORD = rf'((?>[^"\n]*)|{_CELL}(?:,{_CELL})*+)\n'
@@ -31,15 +28,15 @@ _ENDS_OPEN = f"^(?:{_CLOSED_CELL})*+{_OPEN_CELL}"
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def read_records(delivery: Delivery, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_records(delivery: Delivery) -> DataFrame:
     """One row per record of a folder's files: ``source_file``, ``row_no`` from 2, nine fields.
 
     Each field takes the cell under the header of its name, wherever that stands. It is null if
     the column is absent, the record too short or the cell empty. Nothing is trimmed.
     """
-    records = _cut_whole_files(delivery.files().where(F.col("length") <= whole_file_bytes))
-    if _has_large_file(delivery, whole_file_bytes):
-        records = records.unionByName(_cut_large_files(delivery, whole_file_bytes))
+    records = _cut_whole_files(_small_files(delivery))
+    if _has_large_file(delivery):
+        records = records.unionByName(_cut_large_files(delivery))
     cells = records.where("row_no > 1").withColumn("cells", _split_cells(F.col("record")))
     picked = cells.selectExpr(
         "file_name AS source_file",
@@ -53,11 +50,11 @@ def read_records(delivery: Delivery, whole_file_bytes: int = WHOLE_FILE_BYTES) -
     return picked.withColumns(filled)
 
 
-def read_headers(delivery: Delivery, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_headers(delivery: Delivery) -> DataFrame:
     """The ``file_name`` and ``header`` of every file in a folder."""
-    found = headers(delivery.files().where(F.col("length") <= whole_file_bytes))
-    if _has_large_file(delivery, whole_file_bytes):
-        first_blocks = _lines(delivery, whole_file_bytes).where("block = 0")
+    found = headers(_small_files(delivery))
+    if _has_large_file(delivery):
+        first_blocks = _lines(delivery).where("block = 0")
         first_records = _join_lines(first_blocks).where("row_no = 1")
         found = found.union(first_records.select("file_name", _header(F.col("record"))))
     return (
@@ -136,24 +133,27 @@ def _cut_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _has_large_file(delivery: Delivery, whole_file_bytes: int) -> bool:
-    if Location(delivery.spark, delivery.folder).size() <= whole_file_bytes:
-        return False
-    return delivery.files().where(F.col("length") > whole_file_bytes).count() > 0
+def _small_files(delivery: Delivery) -> DataFrame:
+    return delivery.files().where(F.col("length") <= WHOLE_FILE_BYTES.of(delivery.spark))
+
+
+def _has_large_file(delivery: Delivery) -> bool:
+    limit = WHOLE_FILE_BYTES.of(delivery.spark)
+    return delivery.size > limit and delivery.files().where(F.col("length") > limit).count() > 0
 
 
-def _cut_large_files(delivery: Delivery, whole_file_bytes: int) -> DataFrame:
+def _cut_large_files(delivery: Delivery) -> DataFrame:
     """The same columns as :func:`_cut_whole_files`, for files that many tasks read."""
-    records = materialize(_join_lines(_lines(delivery, whole_file_bytes)))
+    records = materialize(_join_lines(_lines(delivery)))
     layout = _layout(_header(F.col("record")))
     layouts = records.where("row_no = 1").select("file_name", layout.alias("layout"))
     return records.join(layouts, "file_name")
 
 
-def _lines(delivery: Delivery, whole_file_bytes: int) -> DataFrame:
+def _lines(delivery: Delivery) -> DataFrame:
     """The lines of large files, each with the ``block`` of its file and a rising ``line`` number."""
     scan = delivery.spark.read.text(delivery.folder, lineSep="\n")
-    return scan.where(F.col("_metadata.file_size") > whole_file_bytes).select(
+    return scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(delivery.spark)).select(
         delivery.file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.make_valid_utf8("value").alias("text"),

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM instead of two per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("  ", scan._jdf.inputFiles()).split()
 
 
 class Location:

@@ -6,15 +6,18 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.runtime import new_folder
-from firmroll.sources.filesystem import Location
+from firmroll.sources.filesystem import Location, input_files
+
+_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -28,14 +31,22 @@ class Delivery:
     folder: str
     escaped: bool = False
 
+    @cached_property
+    def size(self) -> int:
+        """The bytes of all files together."""
+        return Location(self.spark, self.folder).size()
+
     def files(self) -> DataFrame:
         """One row per file that is not empty: ``file_name``, ``length`` in bytes, ``body``."""
-        body = F.make_valid_utf8(F.col("content").cast("string"))
-        return self._scan().select(self.file_name().alias("file_name"), "length", body.alias("body"))
+        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+        files = self._scan.select(self.file_name().alias("file_name"), "length", body)
+        # Spark reckons 4 MB for opening a file, and would give a task just 32 pages of 15 kB.
+        tasks = max(self.spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
+        return files.coalesce(tasks)
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._scan().inputFiles()]
+        names = [unquote(uri.rpartition("/")[2]) for uri in input_files(self._scan)]
         if self.escaped:
             names = [unquote(name) for name in names]
         return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
@@ -45,6 +56,7 @@ class Delivery:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return F.url_decode(name) if self.escaped else name
 
+    @cached_property
     def _scan(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.folder)
 
@@ -60,17 +72,15 @@ def unpack(archive: DataFrame) -> Delivery:
     target.make_folder()
     uri = target.uri
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(files: Iterator[Row]) -> None:
         # Arrow calls s3 what Hadoop calls s3a.
         filesystem, folder = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-                draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body.as_buffer())
-                filesystem.move(draft, f"{folder}/{safe}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    archive.select("file_name", "body").mapInArrow(write_files, "files long").count()
+        for name, body in files:
+            safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft, compression=None) as stream:
+                stream.write(body)
+            filesystem.move(draft, f"{folder}/{safe}")
+
+    archive.selectExpr("file_name", "binary(body)").foreachPartition(write_files)
     return Delivery(spark, uri, escaped=True)

@@ -6,18 +6,28 @@ Members are declared as VARIANT rather than as text, because their JSON type mat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from firmroll.functions.binding import let
 from firmroll.schemas import RECORD_FIELDS
 
 PAGE_NAME = r"^page_[0-9]+\.json\z"
 PAGE_SCHEMA = "struct<total: variant, items: variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NESTED_FIELD = rf'"(?:{"|".join(RECORD_FIELDS)})"\s*:\s*[\[{{]'
+
+_TOTALS = (
+    "count_if(is_page) AS pages",
+    "count_if(NOT is_page) AS ignored_files",
+    "count_if(is_page AND NOT readable) AS unreadable_pages",
+    "coalesce(sum(array_size(items)), 0) AS rows_read",
+    "min_by(declared_total, nvl2(declared_total, file_name, NULL)) AS declared_total",
+)
 
 
 def is_page(file_name: Column) -> Column:
@@ -44,14 +54,18 @@ def parse_pages(files: DataFrame) -> DataFrame:
     readable = F.col("complete").isNotNull() & F.col("page").isNotNull()
     total = F.col("page.total")
     numeric = F.schema_of_variant(total).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    return parsed.withColumns(
+    pages = parsed.withColumns(
         {
             "is_page": page,
             "readable": readable,
             "declared_total": F.when(readable & numeric, total.try_cast("bigint")),
             "items": F.when(readable, F.col("page.items").try_cast("array<variant>")),
         }
-    ).drop("body", "page", "complete")
+    )
+    # VARIANT sorts the members of an object. The rare page with a field that is no plain value is
+    # also parsed as text, so that the field can be quoted in its own order.
+    texts = F.when(F.col("body").rlike(_NESTED_FIELD), F.from_json("body", "items array<string>"))
+    return pages.withColumn("item_texts", F.when(readable, texts["items"])).drop("body", "page", "complete")
 
 
 def page_items(
@@ -62,13 +76,20 @@ def page_items(
     Its columns are ``source_file``, ``row_no`` from 1, the page's columns in ``keep``, the item
     itself as ``item``, and its ``fields`` as text.
     """
-    items = pages.select(
-        F.col("file_name").alias("source_file"),
-        *keep,
-        F.posexplode_outer("items").alias("row_no", "item"),
+    items = (
+        pages.selectExpr(
+            "file_name", *keep, "posexplode_outer(arrays_zip(items, coalesce(item_texts, array())))"
+        )
+        .where("pos IS NOT NULL")
+        .selectExpr(
+            "file_name AS source_file",
+            "pos + 1 AS row_no",
+            *keep,
+            "col.items AS item",
+            "col.`1` AS item_text",
+        )
     )
-    numbered = items.where("row_no IS NOT NULL").withColumn("row_no", F.col("row_no") + 1)
-    return _with_fields(numbered, fields)
+    return _with_fields(items, fields)
 
 
 def records_from_json(rows: DataFrame, column: str) -> DataFrame:
@@ -77,22 +98,22 @@ def records_from_json(rows: DataFrame, column: str) -> DataFrame:
     envelope = F.try_parse_json(F.concat(F.lit('{"item":'), column, F.lit(',"complete":true}')))
     complete = F.try_variant_get("_envelope", "$.complete", "boolean")
     item = F.when(complete, F.try_variant_get("_envelope", "$.item", "variant"))
-    return _with_fields(rows.withColumn("_envelope", envelope).withColumn("item", item)).drop(
-        "_envelope", "item"
-    )
+    items = rows.withColumn("_envelope", envelope).withColumns({"item": item, "item_text": F.col(column)})
+    return _with_fields(items, RECORD_FIELDS).drop("_envelope", "item")
 
 
 def reconcile_totals(pages: DataFrame) -> DataFrame:
     """One row that sets the total declared by the first page against the items read."""
-    totals = pages.selectExpr(
-        "count_if(is_page) AS pages",
-        "count_if(NOT is_page) AS ignored_files",
-        "count_if(is_page AND NOT readable) AS unreadable_pages",
-        "coalesce(sum(array_size(items)), 0) AS rows_read",
-        "min_by(declared_total, file_name) FILTER (WHERE declared_total IS NOT NULL)"
-        " AS declared_total",
-    )
-    return totals.withColumn("matches", F.col("declared_total") == F.col("rows_read"))
+    return pages.selectExpr(*_TOTALS).selectExpr("*", "declared_total = rows_read AS matches")
+
+
+def observe_totals(pages: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int | None]]]:
+    """The pages, and a function that gives their totals once a job has read them.
+
+    This reconciles a delivery during its load, without parsing it a second time.
+    """
+    observation = Observation()
+    return pages.observe(observation, *map(F.expr, _TOTALS)), lambda: observation.get
 
 
 def _let_last_member_win(rows: DataFrame) -> None:
@@ -100,26 +121,35 @@ def _let_last_member_win(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _with_fields(items: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def _with_fields(items: DataFrame, fields: Sequence[str]) -> DataFrame:
     cells = (f"_cells[{index}] AS {field}" for index, field in enumerate(fields))
-    return items.withColumn("_cells", _cells(*fields)).selectExpr(*items.columns, *cells)
+    with_cells = items.withColumn("_cells", _cells(*fields))
+    return with_cells.selectExpr("* EXCEPT (_cells, item_text)", *cells)
 
 
 @cache
 def _cells(*fields: str) -> Column:
-    members = (F.try_variant_get("item", f"$.{field}", "variant") for field in fields)
-    return F.transform(F.array(*members), _as_text)
+    paths = [f"$.{field}" for field in fields]
+    members = (F.try_variant_get("item", path, "variant") for path in paths)
+    return F.zip_with(F.array(*members), F.lit(paths), _as_text)
 
 
-def _as_text(member: Column) -> Column:
+def _as_text(member: Column, path: Column) -> Column:
     """Strings as they are, numbers in plain decimal form, anything else as compact JSON.
 
-    The cast does all of this except for numbers that were written with an exponent.
+    The cast does all of this except for nested objects and for numbers written with an exponent.
     """
-    text = member.cast("string")
-    exponent_form = (text.endswith(".0") | text.contains("E")) & (
-        F.schema_of_variant(member) == "DOUBLE"
-    )
-    # No double has a significant digit beyond this many decimals.
-    positional = F.format_string("%.340f", member.cast("double") + 0.0)
-    return F.when(exponent_form, F.regexp_replace(positional, r"\.?0*\z", "")).otherwise(text)
+
+    def mend(text: Column) -> Column:
+        kind = F.schema_of_variant(member)
+        nested = F.col("item_text").isNotNull() & kind.rlike("^(?:OBJECT|ARRAY)")
+        has_exponent = (text.endswith(".0") | text.contains("E")) & (kind == "DOUBLE")
+        # No double has a significant digit beyond this many decimals.
+        positional = F.format_string("%.340f", member.cast("double") + 0.0)
+        return (
+            F.when(nested, F.call_function("get_json_object", F.col("item_text"), path))
+            .when(has_exponent, F.regexp_replace(positional, r"\.?0*\z", ""))
+            .otherwise(text)
+        )
+
+    return let(member.cast("string"), mend)

@@ -14,13 +14,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.runtime import new_folder, run_together
+from firmroll.settings import FOLDERS_PER_TABLE
 from firmroll.sources.filesystem import Location
 from firmroll.sources.tables import TableFiles, Tables
 
@@ -106,25 +107,15 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be. Returns them as read back."""
-        added = self.store.write(name, rows)
         earlier = self.files[name].paths if name in self else ()
-        self.files[name] = TableFiles(added.schema, earlier + added.paths)
-        return added.read(self.spark)
+        return self._assemble(name, earlier, self.store.write(name, rows))
 
-    def exchange(
-        self, name: str, keep: Callable[[DataFrame], DataFrame], rows: DataFrame
-    ) -> DataFrame:
-        """Reduce the table to what ``keep`` leaves of it and add ``rows``. Returns those."""
-        stored = self[name]
-        if not self.files[name].paths:
-            return self.append(name, rows)
+    def replace_matching(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but first drop the rows that agree with a row of ``keys``."""
         kept, added = run_together(
-            self.spark,
-            lambda: self.store.write(name, keep(stored)),
-            lambda: self.store.write(name, rows),
+            self.spark, lambda: self._without(name, keys), lambda: self.store.write(name, rows)
         )
-        self.files[name] = TableFiles(added.schema, kept.paths + added.paths)
-        return added.read(self.spark)
+        return self._assemble(name, kept, added)
 
     def adopt(self, tables: Tables, name: str) -> None:
         """Copy one of ``tables`` by referring to its files, which the store never changes."""
@@ -153,6 +144,36 @@ class Transaction(Snapshot):
         log.info("published version %d of %s", self.version, self.store.root)
         return Snapshot(self.spark, self.files, self.version, self.notes)
 
+    def _without(self, name: str, keys: DataFrame) -> tuple[str, ...]:
+        """The table's folders once the rows matching ``keys`` are gone.
+
+        A folder that this store wrote and that holds no such row is kept as it is, so reloading
+        one source does not rewrite what the others brought.
+        """
+        table = self.files[name]
+        spared = [path for path in table.paths if path.startswith(f"{self.store.root}/tables/")]
+        if spared:
+            folder = "split_part(_metadata.file_path, '/', -2) AS folder"
+            matches = self[name].selectExpr(*keys.columns, folder).join(keys, keys.columns, "semi")
+            touched = {row.folder for row in matches.select("folder").distinct().collect()}
+            spared = [path for path in spared if path.rpartition("/")[2] not in touched]
+        stale = TableFiles(table.schema, tuple(path for path in table.paths if path not in spared))
+        if stale.paths:
+            rest = stale.read(self.spark).join(keys, keys.columns, "anti")
+            spared += self.store.write(name, rest).paths
+        return tuple(spared)
+
+    def _assemble(self, name: str, kept: tuple[str, ...], added: TableFiles) -> DataFrame:
+        """Let the table consist of ``kept`` and ``added``, merging small folders if there are many."""
+        if len(kept) >= FOLDERS_PER_TABLE.of(self.spark):
+            half = len(kept) // 2 + 1
+            by_size = sorted(kept, key=lambda path: Location(self.spark, path).size())
+            small = TableFiles(added.schema, tuple(by_size[:half]))
+            merged = self.store.write(name, small.read(self.spark).hint("rebalance"))
+            kept = (*by_size[half:], *merged.paths)
+        self.files[name] = TableFiles(added.schema, kept + added.paths)
+        return added.read(self.spark)
+
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``: a store's newest state, or plain ``<name>.parquet`` files."""

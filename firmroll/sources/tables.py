@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 from firmroll.schemas import TABLES
 from firmroll.sources.filesystem import Location
 
-# Spark's default least size of a scan task. Less than this per core leaves cores idle.
-_BYTES_PER_SPLIT = 4 << 20
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -69,13 +66,13 @@ class Tables:
         counts = (self[n].selectExpr(f"'{n}' AS table_name", "count(*) AS row_count") for n in names)
         return reduce(DataFrame.union, counts)
 
-    def spread(self, name: str, *key: str) -> DataFrame:
+    def spread(self, name: str, *key: str, split_bytes: int = 4 << 20) -> DataFrame:
         """The table for work that is costly per row, on all cores however small it is.
 
-        A table too small to be split by its scan is shuffled by its unique ``key``; any larger
-        one is returned as it is.
+        A table with less than ``split_bytes`` per core gives its scan too few tasks, and is
+        shuffled by its unique ``key``. Any larger one is returned as it is.
         """
         cores = self.spark.sparkContext.defaultParallelism
         size = sum(Location(self.spark, path).size() for path in self.files[name].paths)
         rows = self[name]
-        return rows.repartition(cores, *key) if size < cores * _BYTES_PER_SPLIT else rows
+        return rows.repartition(cores, *key) if size < cores * split_bytes else rows
