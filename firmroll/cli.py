@@ -8,10 +8,13 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from firmroll import catalog
 from firmroll.operators import search
 from firmroll.plans import loading, report, staging
 from firmroll.plans.inputs import company_view
+from firmroll.plans.views import create_views
 from firmroll.session import build_session
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, open_tables
@@ -110,7 +113,17 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} publishes no tables; use --save to keep its result")
     options = {"output": arguments.output} if arguments.output else {}
-    result = job(build_session(), arguments.folder, **options)
+    _deliver(job(build_session(), arguments.folder, **options), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables and the view companies_full."""
+    tables = open_tables(build_session(), arguments.folder)
+    create_views(tables)
+    _deliver(tables.spark.sql(arguments.query), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
     else:
@@ -139,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": "the folder in which Parquet files arrive",
         "job": "the name of a job",
         "folder": "a store, or a folder of <table>.parquet",
+        "query": "the text of a SELECT statement",
     }
 
     def command(name: str, action: Callable, *needs: str) -> argparse.ArgumentParser:
@@ -168,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", _jobs)
     running = command("run", _run, "job", "folder")
     running.add_argument("--output", help="the store for the tables that the job publishes")
-    running.add_argument("--save", help="a new folder for the whole result")
-    running.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
-    running.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for querying in (running, command("sql", _sql, "folder", "query")):
+        querying.add_argument("--save", help="a new folder for the whole result")
+        querying.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+        querying.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -1,4 +1,4 @@
-"""Naming intermediate values inside one column expression."""
+"""Computing an intermediate value once, although Catalyst likes to copy expressions."""
 
 from __future__ import annotations
 
@@ -17,6 +17,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the expressions that it mentions, and
+    every inner join adds such a filter for nulls. Nothing is pushed below a generator, and so
+    there can be only one such column per ``select``.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def record(**members: Column | str | int | None) -> Column:
     """A struct of the given columns and literal values."""
     return F.struct(*(F.lit(value).alias(name) for name, value in members.items()))

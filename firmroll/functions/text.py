@@ -65,5 +65,5 @@ def ngrams(text: Column, length: int) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """Shared elements of two sets divided by the elements in either; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+    shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)

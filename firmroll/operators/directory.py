@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions import contacts, identity
+from firmroll.functions.binding import once
 from firmroll.schemas import RECORD_FIELDS
 
 AUDIT_COLUMNS = ("source", "source_file", "created_at", "updated_at")
@@ -39,10 +40,9 @@ def with_contact_keys(companies: DataFrame) -> DataFrame:
 
 def with_entity_key(named: DataFrame) -> DataFrame:
     """Add ``name_key`` and ``dedup_key`` to companies that have their city's name."""
-    # Passing the key through a generator keeps joins from computing it again for a null test.
-    keyed = named.withColumn("name_key", F.explode_outer(F.array(identity.name_key(F.col("name")))))
+    keyed = named.withColumn("name_key", once(identity.name_key(F.col("name"))))
     key = identity.entity_key(F.col("name_key"), F.col("city"), F.col("address"))
-    return keyed.withColumn("dedup_key", F.explode_outer(F.array(key)))
+    return keyed.withColumn("dedup_key", once(key))
 
 
 def identities(companies: DataFrame, cities: DataFrame) -> DataFrame:

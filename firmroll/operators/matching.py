@@ -14,7 +14,16 @@ from firmroll.operators.ordering import in_parts
 from firmroll.runtime import materialize
 from firmroll.schemas import POSITION, VALUE_FIELDS
 
+
+def _fields_where(condition: str) -> str:
+    names = (f"if({condition.format(field)}, '{field}', NULL)" for field in VALUE_FIELDS)
+    return f"array_compact(array({', '.join(names)}))"
+
+
+# Two structs of values are compared under the names record (incoming) and stored.
 _VALUES = f"struct({', '.join(VALUE_FIELDS)})"
+_CHANGED_FIELDS = _fields_where("NOT (record.{0} <=> stored.{0})")
+_ERASED_FIELDS = _fields_where("record.{0} IS NULL AND stored.{0} IS NOT NULL")
 
 
 def first_per_id(valid: DataFrame) -> DataFrame:
@@ -62,22 +71,36 @@ def repeated_entities(named: DataFrame) -> DataFrame:
 
 def field_differences(valid: DataFrame, view: DataFrame) -> DataFrame:
     """For each record of a published id, the fields that it would change and would erase."""
-
-    def listed(condition: str) -> str:
-        names = (f"if({condition.format(field)}, '{field}', NULL)" for field in VALUE_FIELDS)
-        return f"array_compact(array({', '.join(names)}))"
-
     records = materialize(valid.selectExpr(*POSITION, "id", f"{_VALUES} AS record"))
     stored = view.selectExpr("id", f"{_VALUES} AS stored")
     return skew.lookup(records, stored, ["id"], POSITION, "inner").selectExpr(
         *POSITION,
         "id",
-        f"{listed('NOT (record.{0} <=> stored.{0})')} AS changed_fields",
-        f"{listed('record.{0} IS NULL AND stored.{0} IS NOT NULL')} AS erased_fields",
+        f"{_CHANGED_FIELDS} AS changed_fields",
+        f"{_ERASED_FIELDS} AS erased_fields",
         "record = stored AS identical",
     )
 
 
+def replacement_effects(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per id what putting ``incoming`` in place of ``current`` does: REMOVED, ADDED, CHANGED, SAME."""
+    effect = """
+        CASE
+            WHEN record IS NULL THEN 'REMOVED'
+            WHEN stored IS NULL THEN 'ADDED'
+            WHEN record = stored THEN 'SAME'
+            ELSE 'CHANGED'
+        END
+    """
+    stored = current.selectExpr("id", f"{_VALUES} AS stored")
+    return stored.join(incoming.selectExpr("id", f"{_VALUES} AS record"), "id", "full").selectExpr(
+        "id",
+        "coalesce(record.name, stored.name) AS name",
+        f"{effect} AS effect",
+        f"if(record <> stored, {_CHANGED_FIELDS}, array()) AS changed_fields",
+    )
+
+
 def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
     """Per file, its records that are invalid, unchanged, changed, renumbered or unseen."""
     records = materialize(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmroll.functions.binding import once
 from firmroll.functions.identity import is_company_id
 from firmroll.functions.numbers import percent
 from firmroll.functions.text import normalize
@@ -147,7 +148,7 @@ def id_ranges(records: DataFrame, companies: DataFrame) -> DataFrame:
     digits = F.regexp_extract("id", r"^c_([0-9]{6,18})\z", 1)
     numbers = (
         delivered.union(companies.selectExpr("id", "true"))
-        .select(F.explode(F.array(digits)).alias("digits"), "stored")
+        .select(once(digits).alias("digits"), "stored")
         .where("digits <> ''")
         .groupBy(F.expr("bigint(digits) AS number"))
         .agg(F.expr("bool_or(stored) AS published"), F.expr("bool_or(NOT stored) AS delivered"))

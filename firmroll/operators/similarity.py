@@ -1,25 +1,16 @@
-"""Fuzzy matching without comparing everything with everything. All results are exact.
-
-Trigram joins use three filters that never lose a pair. Prefix filter (Bayardo, Ma and Srikant,
-2007): with trigrams ordered from rare to common, similar sets share one of their first few, so
-common trigrams are never joined on. Positional filter (Xiao et al., 2008): the trigrams from the
-shared one on must be enough to reach the threshold. Bitmap filter (Sandes, Teodoro and Melo,
-2020): sets hashed into 64 bits differ in no more bits than elements, which discards nearly all
-remaining candidates before their trigrams are fetched.
-"""
+"""Fuzzy matching of companies, searched names and city spellings. All results are exact."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.functions.binding import once
 from firmroll.functions.identity import compact, name_key
-from firmroll.functions.text import jaccard
 from firmroll.operators import skew
 from firmroll.operators.ordering import top_within
-from firmroll.runtime import materialize, run_together
+from firmroll.operators.trigram_join import similar_pairs
+from firmroll.runtime import materialize
 from firmroll.settings import TILE_ROWS
 
 
@@ -31,18 +22,14 @@ def near_duplicates(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
     keys = F.array(name_key(F.col("name")), compact(F.col("address")))
     members = materialize(
         companies.where("city_id IS NOT NULL")
-        .select("id", "city_id", F.explode(F.array(keys)).alias("keys"))
+        .select("id", "city_id", once(keys).alias("keys"))
         .where("keys[0] IS NOT NULL AND keys[1] <> ''")
         .selectExpr("id", "city_id", "array_join(keys, '|') AS text")
     )
     texts = _numbered(members.groupBy("city_id", "text").agg(F.expr("count(*) AS copies")))
-    sets = _trigram_sets(texts, _rarity(texts), "city_id")
-
-    entries = _prefixes(sets, threshold, "city_id")
-    candidates = _pairs_within(entries, ["city_id", "gram"], _may_reach(threshold))
+    in_city = texts.selectExpr("set_id", "text", "city_id AS block", "true AS is_a", "true AS is_b")
     repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    similar = _verified(candidates, sets, sets, threshold).union(repeated)
-    return _pair_members(similar, texts, members)
+    return _pair_members(similar_pairs(in_city, threshold).union(repeated), texts, members)
 
 
 def similar_names(
@@ -52,31 +39,15 @@ def similar_names(
     # Of the companies that share a name, only the first few can ever be suggested.
     named = _name_terms(companies, "name", "id", "reviews_count")
     leaders = top_within(named, ["text"], [F.desc("reviews_count"), "id"], count)
-    bearers = F.expr("collect_list(struct(id, reviews_count)) AS bearers")
-    names, terms = run_together(
-        companies.sparkSession,
-        lambda: _numbered(leaders.groupBy("text").agg(bearers)),
-        lambda: _numbered(_name_terms(queries, "q").distinct()),
-    )
-
-    rarity = materialize(_rarity(names))
-    name_sets, term_sets = run_together(
-        companies.sparkSession,
-        lambda: _trigram_sets(names, rarity),
-        lambda: _trigram_sets(terms, rarity),
-    )
-    candidates = (
-        _prefixes(term_sets, threshold)
-        .alias("a")
-        .hint("shuffle_hash")
-        .join(_prefixes(name_sets, threshold).alias("b"), "gram")
-        .where(_may_reach(threshold))
-        .selectExpr("a.set_id AS a_id", "b.set_id AS b_id")
+    names = leaders.groupBy("text").agg(F.expr("collect_list(struct(id, reviews_count)) AS bearers"))
+    terms = _name_terms(queries, "q").distinct()
+    texts = _numbered(names.unionByName(terms, allowMissingColumns=True)).selectExpr(
+        "*", "0 AS block", "bearers IS NULL AS is_a", "bearers IS NOT NULL AS is_b"
     )
     matches = (
-        _verified(candidates, term_sets, name_sets, threshold)
-        .join(terms.selectExpr("set_id AS a_id", "text AS term"), "a_id")
-        .join(names.selectExpr("set_id AS b_id", "bearers"), "b_id")
+        similar_pairs(texts, threshold)
+        .join(texts.selectExpr("set_id AS b_id", "bearers").hint("merge"), "b_id")
+        .join(texts.where("is_a").selectExpr("set_id AS a_id", "text AS term"), "a_id")
         .selectExpr("term", "similarity", "inline(bearers)")
     )
     order = [F.desc("similarity"), F.desc("reviews_count"), "id"]
@@ -124,7 +95,7 @@ def nearest_aliases(spellings: DataFrame, city_aliases: DataFrame, errors: int =
 
 def _name_terms(rows: DataFrame, column: str, *keep: str) -> DataFrame:
     """The name key of ``column`` as ``text``, where it is long enough to have a trigram."""
-    keyed = rows.select(F.explode(F.array(name_key(F.col(column)))).alias("text"), *keep)
+    keyed = rows.select(once(name_key(F.col(column))).alias("text"), *keep)
     return keyed.where("length(text) >= 3")
 
 
@@ -133,98 +104,6 @@ def _numbered(texts: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _trigrams(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``trigram`` of each ``text``, with repeats.
-
-    Compacted texts have no characters beyond 16 bits, so in UTF-16 a trigram is any six bytes at
-    an even offset, and can be cut without walking through the text before it.
-    """
-    return (
-        texts.withColumn("_bytes", F.encode("text", "UTF-16BE"))
-        .selectExpr("*", "explode_outer(sequence(1, length(_bytes) - 5, 2)) AS _at")
-        .selectExpr(*keep, "substring(_bytes, _at, 6) AS trigram")
-    )
-
-
-def _rarity(texts: DataFrame) -> DataFrame:
-    """Per ``trigram`` a number ``gram`` that identifies it and sorts rare trigrams first.
-
-    The low 48 bits are the trigram, the high ones the logarithm of its count. An alphabet of 69
-    characters bounds this table at 69³ rows, however many texts there are.
-    """
-    gram = "shiftleft(bigint(16 * log2(count)), 48) + bigint(conv(hex(trigram), 16, 10)) AS gram"
-    return _trigrams(texts).groupBy("trigram").count().selectExpr("trigram", gram)
-
-
-def _trigram_sets(texts: DataFrame, rarity: DataFrame, *keep: str) -> DataFrame:
-    """Per ``set_id`` its ``grams``, rarest first, and their bit ``mask``."""
-    gram = "coalesce(gram, bigint(conv(hex(trigram), 16, 10)))"
-    return materialize(
-        _trigrams(texts, "set_id", *keep)
-        .join(F.broadcast(rarity), "trigram", "left")
-        .groupBy("set_id", *keep)
-        .agg(
-            F.expr(f"sort_array(collect_set({gram})) AS grams"),
-            F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64))) AS mask"),
-        )
-    )
-
-
-def _prefixes(sets: DataFrame, threshold: float, *keep: str) -> DataFrame:
-    """One narrow row per prefix trigram; ``rest`` counts the set's trigrams from that one on."""
-    share = Fraction(str(threshold))
-    spare = f"int(size(grams) * {share.denominator - share.numerator} div {share.denominator})"
-    return sets.selectExpr(
-        *keep,
-        "set_id",
-        "mask",
-        "size(grams) AS size",
-        f"posexplode_outer(slice(grams, 1, {spare} + 1)) AS (rank, gram)",
-    ).selectExpr(*keep, "gram", "set_id", "mask", "size", "size - rank AS rest")
-
-
-def _may_reach(threshold: float) -> Column:
-    """Whether prefix rows ``a`` and ``b`` pass the positional and the bitmap filter."""
-    share = Fraction(str(threshold))
-    most_shared = "least(a.rest, b.rest, (a.size + b.size - bit_count(a.mask ^ b.mask)) div 2)"
-    return F.expr(
-        f"{most_shared} * {share.numerator + share.denominator}"
-        f" >= (a.size + b.size) * {share.numerator}"
-    )
-
-
-def _pairs_within(entries: DataFrame, keys: list[str], keep: Column) -> DataFrame:
-    """``a_id`` and ``b_id`` of the entries with equal ``keys`` that satisfy ``keep``.
-
-    A group is dealt into bands of about ``tile_rows``, and every two bands meet in a tile of their
-    own, so that many tasks share the work of a large group.
-    """
-    tile_rows = TILE_ROWS.of(entries.sparkSession)
-    banded = materialize(
-        skew.in_shared_groups(entries, keys, ["set_id"])
-        .withColumn("bands", F.expr(f"int(ceil(group_size / {tile_rows}))"))
-        .withColumn("band", F.expr("pmod(hash(set_id), bands)"))
-    )
-    rows = banded.selectExpr("*", "band AS row", "explode(sequence(band, bands - 1)) AS column")
-    columns = banded.selectExpr("*", "band AS column", "explode(sequence(0, band)) AS row")
-    return (
-        rows.alias("a")
-        .join(columns.alias("b").hint("shuffle_hash"), [*keys, "row", "column"])
-        .where(F.expr("row < column OR a.set_id < b.set_id") & keep)
-        .selectExpr("least(a.set_id, b.set_id) AS a_id", "greatest(a.set_id, b.set_id) AS b_id")
-    )
-
-
-def _verified(candidates: DataFrame, a: DataFrame, b: DataFrame, threshold: float) -> DataFrame:
-    """``a_id``, ``b_id`` and ``similarity`` of the candidates that reach the threshold."""
-    pairs = candidates.distinct()
-    for side, sets in (("a", a), ("b", b)):
-        grams = sets.selectExpr(f"set_id AS {side}_id", f"grams AS {side}").hint("merge")
-        pairs = pairs.join(grams, f"{side}_id")
-    similarity = jaccard(F.col("a"), F.col("b")).alias("similarity")
-    return pairs.select("a_id", "b_id", similarity).where(F.col("similarity") >= threshold)
-
-
 def _pair_members(similar: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of texts into the pairs of their companies, in tiles of bounded size."""
     banded = texts.withColumn("bands", F.expr(f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"))

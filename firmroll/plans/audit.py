@@ -1,10 +1,10 @@
-"""What the journals say about earlier loads."""
+"""What the journals say about earlier loads, and whether the stored tables are sound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmroll.operators import audit
+from firmroll.operators import audit, integrity
 from firmroll.sources.store import open_tables
 
 
@@ -43,6 +43,14 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.run_history(open_tables(spark, folder)["load_runs"])
 
 
+def check_directory_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows break each constraint of the directory, with a sample id."""
+    tables = open_tables(spark, folder)
+    return integrity.directory_violations(
+        tables["companies"], tables["cities"], tables["categories"], tables["load_runs"]
+    )
+
+
 # The same results in DuckDB's SQL, as a specification that the tests hold the jobs to.
 
 REJECTS_BY_FILE_SQL = """

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.functions.binding import once
 from firmroll.functions.text import normalize
-from firmroll.plans.inputs import archived_pages, delivery_of
+from firmroll.operators.integrity import page_faults
+from firmroll.plans.inputs import archive, archived_pages, delivery_of
 from firmroll.runtime import materialize
 from firmroll.schemas import JSON_SOURCE
 from firmroll.sources import csv_files, json_pages
@@ -32,11 +34,16 @@ def reconcile_page_totals(spark: SparkSession, folder: str) -> DataFrame:
     return json_pages.reconcile_totals(archived_pages(open_tables(spark, folder)))
 
 
+def check_page_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the totals do not add up: the missing, repeated, unreadable, mislabelled, short pages."""
+    return page_faults(archived_pages(open_tables(spark, folder)))
+
+
 def vanished_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The companies from JSON pages that no present page carries; a load never deletes them."""
     tables = open_tables(spark, folder)
     items = json_pages.page_items(archived_pages(tables), fields=["id"])
-    sighted = items.select(F.explode(F.array(normalize(F.col("id")))).alias("id")).distinct()
+    sighted = items.select(once(normalize(F.col("id"))).alias("id")).distinct()
     return (
         tables["companies"]
         .where(F.col("source") == JSON_SOURCE)
@@ -53,3 +60,8 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's header, and how it differs from the expected one."""
     return csv_files.check_headers(csv_files.headers(open_tables(spark, folder)["csv_files"]))
+
+
+def describe_csv_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV file's byte order mark, line ends and ragged records, which the reader forgives."""
+    return csv_files.describe_formats(archive(open_tables(spark, folder), "csv_files"))

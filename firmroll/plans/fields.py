@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.functions import contacts, encoding
+from firmroll.functions.binding import once
 from firmroll.operators import cleaning
 from firmroll.operators.directory import with_entity_key
 from firmroll.plans.inputs import cleaned_feed, feed
@@ -38,7 +39,7 @@ def repair_mojibake(spark: SparkSession, folder: str) -> DataFrame:
     )
     old = F.col("old_value")
     return (
-        cells.withColumn("decoded", F.explode(F.array(encoding.decode_misread(old))))
+        cells.withColumn("decoded", once(encoding.decode_misread(old)))
         .withColumn("new_value", encoding.more_cyrillic(old, F.col("decoded")))
         .where("decoded IS NOT NULL AND new_value <> old_value")
         .drop("decoded")

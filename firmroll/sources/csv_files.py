@@ -83,6 +83,41 @@ def check_headers(found: DataFrame) -> DataFrame:
     )
 
 
+def describe_formats(files: DataFrame) -> DataFrame:
+    """Per whole file its byte order mark, its line ends, and its records by shape.
+
+    Short and long records are those with fewer or more cells than the header; a blank line is
+    neither. Line ends are CRLF, LF, MIXED or, if no record ends with one, null.
+    """
+    record, body = F.col("record"), F.col("body")
+    marked = files.withColumns(
+        {"byte_order_mark": body.startswith(_BYTE_ORDER_MARK), "ended": body.endswith("\n")}
+    )
+    blank = record.isin("", "\r")
+    surplus = F.when(~blank, F.size(_split_cells(record)) - F.col("columns"))
+    own_end = F.col("ended") | (F.col("index") < F.col("last"))
+    crlf = F.when(own_end, record.endswith("\r"))
+    line_ends = (
+        F.when(F.min(crlf) != F.max(crlf), "MIXED").when(F.min(crlf), "CRLF").when(~F.min(crlf), "LF")
+    )
+    below_header = F.col("index") > 0
+    return (
+        _with_records(marked)
+        .withColumn("columns", F.size(_split_cells(F.col("first_record"))))
+        .withColumn("last", F.size("records") - 1)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .groupBy("file_name", "byte_order_mark")
+        .agg(
+            line_ends.alias("line_ends"),
+            F.count_if(below_header).alias("records"),
+            F.count_if(below_header & blank).alias("blank_lines"),
+            F.count_if(surplus < 0).alias("short_records"),
+            F.count_if(surplus > 0).alias("long_records"),
+            F.count_if(below_header & record.contains("\n")).alias("multiline_records"),
+        )
+    )
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
@@ -91,10 +126,16 @@ def _terminated(files: DataFrame) -> DataFrame:
     """Each body as ``text`` without byte order mark and with a line end after every record."""
     text = F.col("text")
     ended = F.when((text == "") | text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\r\n")))
-    unmarked = files.select("file_name", _without_mark(F.col("body")).alias("text"))
+    unmarked = files.withColumn("text", _without_mark(F.col("body")))
     return unmarked.withColumn("text", ended)
 
 
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add each file's ``records``, header included, and its ``first_record``."""
+    cut = _terminated(files).withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 1))
+    return cut.withColumn("first_record", F.get("records", 0))
+
+
 def _split_cells(record: Column) -> Column:
     """The cells of a record with their quotes still on; a final carriage return is dropped."""
     line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -124,9 +165,7 @@ def _cut_whole_files(files: DataFrame) -> DataFrame:
     """``file_name``, ``layout``, ``row_no`` and ``record`` for files that are one row each."""
     layout = _layout(_header(F.col("first_record")))
     return (
-        _terminated(files)
-        .select("file_name", F.regexp_extract_all("text", F.lit(_RECORD), 1).alias("records"))
-        .withColumn("first_record", F.get("records", 0))
+        _with_records(files)
         .withColumn("layout", layout)
         .select("file_name", "layout", F.posexplode_outer("records").alias("index", "record"))
         .select("file_name", "layout", (F.col("index") + 1).alias("row_no"), "record")

@@ -17,9 +17,8 @@ class Location:
     """A file or folder named by a Hadoop path or URI."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -37,7 +36,7 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches the glob ``pattern``, if any."""
-        found = self._fs.globStatus(self._hadoop.Path(self._path, pattern))
+        found = self._fs.globStatus(self._new_path(self._path, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def make_folder(self) -> None:
@@ -54,7 +53,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make this file appear with its whole content. Raises if it exists already."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

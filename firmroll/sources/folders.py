@@ -11,7 +11,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.runtime import new_folder
@@ -72,15 +72,18 @@ def unpack(archive: DataFrame) -> Delivery:
     target.make_folder()
     uri = target.uri
 
-    def write_files(files: Iterator[Row]) -> None:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Arrow calls s3 what Hadoop calls s3a.
         filesystem, folder = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
-        for name, body in files:
-            safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(draft, compression=None) as stream:
-                stream.write(body)
-            filesystem.move(draft, f"{folder}/{safe}")
-
-    archive.selectExpr("file_name", "binary(body)").foreachPartition(write_files)
+        for batch in batches:
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+                safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+                draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(body.as_buffer())
+                filesystem.move(draft, f"{folder}/{safe}")
+            yield batch.select(["file_name"])
+
+    written = archive.select("file_name", "body").mapInArrow(write_files, "file_name string")
+    written.write.format("noop").mode("append").save()
     return Delivery(spark, uri, escaped=True)

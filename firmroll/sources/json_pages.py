@@ -1,4 +1,4 @@
-"""Paged JSON answers of the form ``{"total": n, "items": [record, ...]}``.
+"""Paged JSON answers of the form ``{page, per_page, total, items: [record, ...]}``.
 
 Members are declared as VARIANT rather than as text, because their JSON type matters: the number
 12.0 is a good review count and the string "12.0" is not.
@@ -12,11 +12,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from firmroll.functions.binding import let
+from firmroll.functions.binding import let, once
 from firmroll.schemas import RECORD_FIELDS
 
 PAGE_NAME = r"^page_[0-9]+\.json\z"
-PAGE_SCHEMA = "struct<total: variant, items: variant>"
+PAGE_SCHEMA = "struct<page: variant, per_page: variant, total: variant, items: variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NESTED_FIELD = rf'"(?:{"|".join(RECORD_FIELDS)})"\s*:\s*[\[{{]'
@@ -36,36 +36,38 @@ def is_page(file_name: Column) -> Column:
 
 
 def parse_pages(files: DataFrame) -> DataFrame:
-    """Add ``is_page``, ``readable``, ``declared_total`` and ``items`` to rows of whole files.
+    """Replace the ``body`` of whole files by ``is_page``, ``readable`` and ``items``.
 
-    A page is readable if its body is one complete JSON object. Spark's parser ignores whatever
-    follows the first value, so the body is parsed inside an envelope whose last member is reached
-    only if nothing else follows.
+    A page is readable if its body is one complete JSON object. The numbers that it states about
+    itself become ``declared_page``, ``declared_per_page`` and ``declared_total``.
     """
     _let_last_member_win(files)
-    page = is_page(F.col("file_name"))
+    page, body = is_page(F.col("file_name")), F.col("body")
     envelope = F.from_json(
-        F.when(page, F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))),
-        f"page {PAGE_SCHEMA}, complete boolean",
+        F.when(page, _enveloped(body)),
+        f"content {PAGE_SCHEMA}, complete boolean, _corrupt_record string",
         _STRICT_JSON,
     )
-    # A generator keeps Catalyst from repeating the parse for every member and filter.
-    parsed = files.select("*", F.inline_outer(F.array(envelope)))
-    readable = F.col("complete").isNotNull() & F.col("page").isNotNull()
-    total = F.col("page.total")
-    numeric = F.schema_of_variant(total).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    pages = parsed.withColumns(
-        {
-            "is_page": page,
-            "readable": readable,
-            "declared_total": F.when(readable & numeric, total.try_cast("bigint")),
-            "items": F.when(readable, F.col("page.items").try_cast("array<variant>")),
-        }
+    readable = F.expr(
+        "parsed.complete IS NOT NULL AND parsed.content IS NOT NULL AND parsed._corrupt_record IS NULL"
     )
+
+    def declared(member: str) -> Column:
+        value = F.col(f"parsed.content.{member}")
+        numeric = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+        return F.when(readable & numeric, value.try_cast("bigint"))
+
     # VARIANT sorts the members of an object. The rare page with a field that is no plain value is
     # also parsed as text, so that the field can be quoted in its own order.
-    texts = F.when(F.col("body").rlike(_NESTED_FIELD), F.from_json("body", "items array<string>"))
-    return pages.withColumn("item_texts", F.when(readable, texts["items"])).drop("body", "page", "complete")
+    as_text = F.when(readable & body.rlike(_NESTED_FIELD), F.from_json(body, "items array<string>"))
+    columns = {
+        "is_page": page,
+        "readable": readable,
+        **{f"declared_{member}": declared(member) for member in ("page", "per_page", "total")},
+        "items": F.when(readable, F.col("parsed.content.items").try_cast("array<variant>")),
+        "item_texts": as_text["items"],
+    }
+    return files.withColumn("parsed", once(envelope)).withColumns(columns).drop("body", "parsed")
 
 
 def page_items(
@@ -95,9 +97,9 @@ def page_items(
 def records_from_json(rows: DataFrame, column: str) -> DataFrame:
     """Add the nine fields of the JSON object in ``column``; any other text gives nine nulls."""
     _let_last_member_win(rows)
-    envelope = F.try_parse_json(F.concat(F.lit('{"item":'), column, F.lit(',"complete":true}')))
+    envelope = F.try_parse_json(_enveloped(F.col(column)))
     complete = F.try_variant_get("_envelope", "$.complete", "boolean")
-    item = F.when(complete, F.try_variant_get("_envelope", "$.item", "variant"))
+    item = F.when(complete, F.try_variant_get("_envelope", "$.content", "variant"))
     items = rows.withColumn("_envelope", envelope).withColumns({"item": item, "item_text": F.col(column)})
     return _with_fields(items, RECORD_FIELDS).drop("_envelope", "item")
 
@@ -116,6 +118,14 @@ def observe_totals(pages: DataFrame) -> tuple[DataFrame, Callable[[], dict[str,
     return pages.observe(observation, *map(F.expr, _TOTALS)), lambda: observation.get
 
 
+def _enveloped(text: Column) -> Column:
+    """JSON in which ``complete`` is reached only if nothing follows the first value of ``text``.
+
+    Spark's parsers stop after one value and would take a text with trailing junk for sound.
+    """
+    return F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+
+
 def _let_last_member_win(rows: DataFrame) -> None:
     """Accept objects that repeat a member, as JSON does. Spark offers this only per session."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class Tables:
     def __init__(self, spark: SparkSession, files: Mapping[str, TableFiles]) -> None:
         self.spark = spark
         self.files = dict(files)
+        self._read = cache(lambda table: table.read(spark))
 
     @staticmethod
     def in_folder(spark: SparkSession, folder: str) -> Tables:
@@ -50,7 +51,7 @@ class Tables:
         return name in self.files
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.files[name].read(self.spark)
+        return self._read(self.files[name])
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None if this state has none of that name."""

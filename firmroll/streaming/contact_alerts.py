@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from firmroll.operators import cleaning
+from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import by_contact, company_contacts
 from firmroll.operators.ordering import top_within
 from firmroll.sources.store import Store, Transaction
@@ -50,8 +50,7 @@ def _apply(change: Transaction, records: DataFrame) -> None:
 
     # A company has held its contact all along: its time is null, which sorts first.
     holders = (
-        _holders(change)
-        .join(quiet, _CONTACT)
+        skew.lookup(_holders(change), quiet, _CONTACT, ["id"], "inner")
         .groupBy(*_CONTACT, "first_seen", "id")
         .agg(F.expr("if(count(seen_at) = count(*), min(seen_at), NULL) AS since"))
     )

@@ -1,5 +1,6 @@
 """One function per job with an exact result. Each yields that job's rows from a ``Dataset``."""
 
+import csv
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -137,6 +138,74 @@ def reconcile_page_totals(data):
     yield len(pages), len(files) - len(pages), pages.count(None), len(data.items), *verdict
 
 
+def check_page_sequence(data):
+    pages = [file for file in data["page_files"] if r.is_page(file["file_name"])]
+    numbered = sorted((int(f["file_name"][5:-5]), f["file_name"], f["body"]) for f in pages)
+    before = None
+    for number, name, body in numbered:
+        if number > (before or 0) + 1:
+            yield "MISSING", (before or 0) + 1, number - 1, None
+        page = r.json_object(body)
+        says = {k: int(v) for k, v in (page or {}).items() if type(v) in (int, Decimal)}
+        items = r.page_items({"file_name": name, "body": body})
+        faults = {
+            "REPEATED": number == before,
+            "UNREADABLE": page is None,
+            "MISLABELLED": says.get("page", number) != number,
+            "SHORT": len(items) < says.get("per_page", 0) and number < numbered[-1][0],
+        }
+        yield from ((fault, number, number, name) for fault in faults if faults[fault])
+        before = number
+
+
+def describe_csv_formats(data):
+    for file in data["csv_files"]:
+        body = file["body"].removeprefix(chr(0xFEFF))
+        lines = re.findall(".*\n|.+", body)
+        reader = csv.reader(lines)
+        records = [(cells, re.search("\r?\n", lines[reader.line_num - 1])) for cells in reader]
+        ends = {"CRLF" if end[0] == "\r\n" else "LF" for _, end in records if end}
+        header, *rest = [cells for cells, _ in records] or [[]]
+        surplus = [len(cells) - max(len(header), 1) for cells in rest if cells]
+        yield (
+            *(file["file_name"], body != file["body"]),
+            "MIXED" if len(ends) == 2 else next(iter(ends), None),
+            *(len(rest), rest.count([]), sum(n < 0 for n in surplus), sum(n > 0 for n in surplus)),
+            sum("\n" in "".join(cells) for cells in rest),
+        )
+
+
+def check_directory_integrity(data):
+    def repeated(table, column):
+        counts = Counter(row[column] for row in data[table])
+        return lambda row: counts[row[column]] > 1
+
+    rules = {
+        "companies": {
+            "ID_FORMAT": lambda c: not r.GOOD_ID.fullmatch(c["id"]),
+            "ID_UNIQUE": repeated("companies", "id"),
+            "NAME_PRESENT": lambda c: not c["name"].strip(" "),
+            "RATING_RANGE": lambda c: not 0 <= (c["rating"] or 0) <= 5,
+            "REVIEWS_RANGE": lambda c: c["reviews_count"] < 0,
+            "CITY_KNOWN": lambda c: c["city_id"] is not None and c["city"] is None,
+            "CATEGORY_KNOWN": lambda c: c["category_id"] is not None and c["category"] is None,
+            "AUDIT_ORDER": lambda c: c["updated_at"] < c["created_at"],
+        },
+        "load_runs": {
+            "FINISHED": lambda run: not run["finished_at"] or run["finished_at"] < run["started_at"],
+            "COUNTS_ADD_UP": lambda run: run["rows_read"]
+            != sum(pick(run, "rows_inserted", "rows_updated", "rows_rejected")),
+        },
+    }
+    for table in ("cities", "categories"):
+        rules[table] = {"ID_UNIQUE": repeated(table, "id"), "NAME_UNIQUE": repeated(table, "name")}
+    for table, checks in rules.items():
+        rows = data.view if table == "companies" else data[table]
+        for rule, breaks in checks.items():
+            ids = [row["id"] for row in rows if breaks(row)]
+            yield table, rule, len(rows), len(ids), str(min(ids)) if ids else None
+
+
 def check_csv_headers(data):
     for file in data["csv_files"]:
         header = next(iter(r.csv_cells(file["body"])), [])
@@ -230,6 +299,19 @@ def load_csv_export(data):
     return _stored(Directory(data).load_csv(), "change")
 
 
+def preview_csv_load(data):
+    before, after = (
+        {i: company for i, company in state.companies.items() if company["source"] == "review_csv"}
+        for state in (Directory(data), Directory(data).load_csv())
+    )
+    for i, company in (before | after).items():
+        if i in before and i in after:
+            changed = [field for field in VALUES if before[i][field] != after[i][field]]
+            yield i, company["name"], "CHANGED" if changed else "SAME", changed
+        else:
+            yield i, company["name"], "ADDED" if i in after else "REMOVED", []
+
+
 def load_all_sources(data):
     return _stored(Directory(data).load_pages().load_csv())
 

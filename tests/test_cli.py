@@ -27,6 +27,8 @@ def test_from_deliveries_to_answers(spark, tmp_path, capsys):
     assert (answer["total"], answer["items"][0]["id"]) == (1, "c_000003")
 
     assert "Кафе" in run("run", "top_categories", store)
+    query = "SELECT dedup_key FROM companies JOIN companies_full USING (id) WHERE city = 'Москва'"
+    assert "сфера|москва|" in run("sql", store, query)
     run("run", "companies_full_view", store, "--save", tmp_path / "view")
     assert spark.read.parquet(str(tmp_path / "view")).count() == 2
 

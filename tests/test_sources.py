@@ -5,10 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmroll.schemas import POSITION, RECORD_FIELDS
 from firmroll.settings import WHOLE_FILE_BYTES
-from firmroll.sources import csv_files
+from firmroll.sources import csv_files, json_pages
 from firmroll.sources.folders import Delivery, unpack
 from tests.awkward import BOM, CSV_BODIES
 from tests.brute_force import records as brute_force
@@ -58,6 +59,23 @@ def test_a_huge_cell_and_an_unclosed_quote_break_nothing(spark, tmp_path):
     assert_same_rows(records.selectExpr("id", "length(name)"), [("c_1", 200_000), ("c_2", 9), ("c_3", 4)])
 
 
+def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
+    # A made-up page, corrupted on purpose at every position in several ways.
+    sound = '{"total": 2, "x": {"y": [1]}, "items": [{"id": "c_1", "rating": 4.5}, {"site": null}]}'
+    bodies = {
+        sound[:at] + inserted + sound[at + dropped :]
+        for at in range(len(sound) + 1)
+        for dropped in (0, 1, len(sound))
+        for inserted in ("", *'{}[],:"0.-\\', "\n")
+    }
+    files = [{"file_name": f"page_{n}.json", "body": body} for n, body in enumerate(sorted(bodies))]
+    pages = json_pages.parse_pages(frame(spark, "page_files", files).withColumn("text", F.col("body")))
+    verdicts = [(body, brute_force.json_object(body) is not None) for body in bodies]
+    assert_same_rows(pages.select("text", "readable"), verdicts)
+    items = [item for file in files for item in brute_force.page_items(file)]
+    assert_same_rows(json_pages.page_items(pages).drop("item"), items)
+
+
 def test_an_archive_survives_the_trip_through_a_folder_whatever_its_names(spark):
     bodies = {**CSV_BODIES, "../up.csv": "x", "a/b*?{c}.csv": "y", "%2E+.gz": "z", "..": "dots"}
     archive = frame(spark, "csv_files", [{"file_name": n, "body": b} for n, b in bodies.items()])
