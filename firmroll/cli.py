@@ -27,13 +27,12 @@ from firmroll.streaming import (
     runner,
 )
 
-# Each stream with the table whose rows arrive in its inbox.
 STREAMS = {
-    "page-upserts": (page_upserts.follow, "page_files"),
-    "export-load": (export_load.follow, "export_rows"),
-    "hourly-quality": (hourly_quality.follow, "export_rows"),
-    "contact-alerts": (contact_alerts.follow, "export_rows"),
-    "city-ratings": (city_ratings.follow, "export_rows"),
+    "page-upserts": page_upserts.follow,
+    "export-load": export_load.follow,
+    "hourly-quality": hourly_quality.follow,
+    "contact-alerts": contact_alerts.follow,
+    "city-ratings": city_ratings.follow,
 }
 
 
@@ -89,16 +88,25 @@ def _search(arguments: argparse.Namespace) -> None:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    """Apply what has arrived in an inbox of Parquet files since the stream last ran."""
+    """Apply what has arrived in a folder since the stream last ran."""
     store = _prepared(arguments.store)
-    follow, table = STREAMS[arguments.stream]
-    writer = follow(store, runner.arrivals(store.spark, arguments.inbox, table))
+    if arguments.stream == "page-upserts":
+        arrivals = Delivery(store.spark, arguments.inbox).arrivals()
+    else:
+        arrivals = runner.feed_arrivals(store.spark, arguments.inbox)
+    writer = STREAMS[arguments.stream](store, arrivals)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
         runner.catch_up(writer)
 
 
+def _leftovers(arguments: argparse.Namespace) -> None:
+    """List the table folders that the newest versions do not need. Nothing is deleted."""
+    for folder in Store(build_session(), arguments.store).leftovers(arguments.keep):
+        print(folder)
+
+
 def _jobs(arguments: argparse.Namespace) -> None:
     """List the jobs that the run command knows."""
     for name, job in sorted(catalog.jobs().items()):
@@ -149,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         "store": "the folder of the store",
         "pages": "a folder of page_<number>.json files",
         "export": "a CSV file, or a folder that holds only the export's files",
-        "inbox": "the folder in which Parquet files arrive",
+        "inbox": "the folder in which JSON pages, or Parquet files of feed records, arrive",
         "job": "the name of a job",
         "folder": "a store, or a folder of <table>.parquet",
         "query": "the text of a SELECT statement",
@@ -179,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("stream", choices=STREAMS)
     streaming.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
 
+    listing = command("leftovers", _leftovers, "store")
+    listing.add_argument("--keep", type=int, default=2, help="how many versions to spare")
+
     command("jobs", _jobs)
     running = command("run", _run, "job", "folder")
     running.add_argument("--output", help="the store for the tables that the job publishes")

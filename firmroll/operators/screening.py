@@ -9,6 +9,7 @@ records by position, which is unique. No id or key, however common, gathers in o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from firmroll.functions.contacts import phone_warning
 from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import by_contact, company_contacts, with_contact_keys
 from firmroll.operators.ordering import with_previous
-from firmroll.runtime import materialize
+from firmroll.runtime import materialize, run_together
 from firmroll.schemas import POSITION, RECORD_FIELDS
 
 ACCEPTED = "ACCEPTED"
@@ -62,12 +63,12 @@ def screen_export(
     rejected, and so do ``seen_ids`` from earlier parts of the same export. ``order`` names the
     unique, non-null columns that say which record is earlier; those in ``keep`` pass through.
     """
-    cleaned = _hold(
-        cleaning.clean_records(records, city_aliases),
-        [*order, *keep],
-        error=F.col("first_error"),
-        raw=cleaning.raw_record(),
-    )
+
+    def clean() -> DataFrame:
+        rows = cleaning.clean_records(records, city_aliases)
+        return _hold(rows, [*order, *keep], error=F.col("first_error"), raw=cleaning.raw_record())
+
+    cleaned, published = run_together(records.sparkSession, clean, partial(materialize, published))
     has_id = F.expr("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
     claims = _first_claims(cleaned.where(has_id), order, ())
     if seen_ids is not None:

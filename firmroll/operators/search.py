@@ -22,6 +22,9 @@ from firmroll.settings import SEARCH_BROADCAST_BYTES
 DEFAULT_PER_PAGE = 25
 MAX_PER_PAGE = 100
 
+# Up to this offset every task can send its own top rows; deeper pages need the matches sorted.
+_SHALLOW_OFFSET = 300
+
 # A searched text is found through one of its substrings, of the greatest of these lengths it has.
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
@@ -44,9 +47,13 @@ class Page:
         return json.dumps(answer, ensure_ascii=False, separators=(",", ":"), default=float)
 
 
-def listing_order() -> list[Column]:
-    """Most reviewed first. The id makes the order total, so that pages never overlap."""
-    return [F.desc("reviews_count"), F.col("name"), F.col("id")]
+def listing_order(collation: str | None = None) -> list[Column]:
+    """Most reviewed first, then by name: in code point order, or by a collation such as "ru".
+
+    The id makes the order total, so that pages never overlap.
+    """
+    name = F.collate("name", collation) if collation else F.col("name")
+    return [F.desc("reviews_count"), name, F.col("id")]
 
 
 def search(
@@ -56,6 +63,7 @@ def search(
     category: str | None = None,
     page: int = 1,
     per_page: int = DEFAULT_PER_PAGE,
+    collation: str | None = None,
 ) -> Page:
     """Answer one request: a literal text in the name, in any case, and exact filters.
 
@@ -67,12 +75,19 @@ def search(
     for column, wanted in (("city", city), ("category", category)):
         if wanted:
             matches = matches.where(F.col(column) == wanted)
-    ranked, total = number_rows(matches, listing_order())
+    total = matches.count()
     per_page = min(max(per_page, 1), MAX_PER_PAGE)
     total_pages = max(-(-total // per_page), 1)
     page = min(max(page, 1), total_pages)
-    shown = ranked.where(F.col("position").between((page - 1) * per_page + 1, page * per_page))
-    return Page(shown.orderBy("position").drop("position"), total, page, per_page, total_pages)
+
+    order, skipped = listing_order(collation), (page - 1) * per_page
+    if skipped <= _SHALLOW_OFFSET:
+        items = matches.orderBy(*order).offset(skipped).limit(per_page)
+    else:
+        ranked, _ = number_rows(matches, order)
+        shown = ranked.where(F.col("position").between(skipped + 1, skipped + per_page))
+        items = shown.orderBy("position").drop("position")
+    return Page(items, total, page, per_page, total_pages)
 
 
 def listing_pages(view: DataFrame, per_page: int = DEFAULT_PER_PAGE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmroll.operators import cleaning, directory
+from firmroll.runtime import new_folder
 from firmroll.schemas import POSITION
 from firmroll.sources import json_pages
 from firmroll.sources.folders import Delivery, unpack
@@ -37,8 +38,8 @@ def archived_pages(tables: Tables) -> DataFrame:
 
 
 def delivery_of(tables: Tables, name: str) -> Delivery:
-    """The files of an archive, restored to a folder."""
-    return unpack(archive(tables, name))
+    """The files of an archive, restored to a new place in the shared folder."""
+    return unpack(archive(tables, name), new_folder(tables.spark, name))
 
 
 def company_view(tables: Tables) -> DataFrame:

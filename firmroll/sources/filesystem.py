@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def input_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of two per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("  ", scan._jdf.inputFiles()).split()
+    return _texts(scan.sparkSession._jvm, scan._jdf.inputFiles())
 
 
 class Location:
     """A file or folder named by a Hadoop path or URI."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -34,10 +34,13 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches the glob ``pattern``, if any."""
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match the glob ``pattern``."""
         found = self._fs.globStatus(self._new_path(self._path, pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return _texts(self._jvm, paths)
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -62,3 +65,9 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             self._fs.delete(draft, False)
             raise FileExistsError(self.uri)
+
+
+def _texts(jvm, array) -> list[str]:
+    """The elements of a Java array as text."""
+    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

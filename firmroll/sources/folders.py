@@ -14,10 +14,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.runtime import new_folder
 from firmroll.sources.filesystem import Location, input_files
 
+# By default a file stream ignores files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BYTES_PER_TASK = 32 << 20
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -37,12 +40,15 @@ class Delivery:
         return Location(self.spark, self.folder).size()
 
     def files(self) -> DataFrame:
-        """One row per file that is not empty: ``file_name``, ``length`` in bytes, ``body``."""
-        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
-        files = self._scan.select(self.file_name().alias("file_name"), "length", body)
+        """One row per file that is not empty: ``file_name``, ``body``, ``length``, ``saved_at``."""
         # Spark reckons 4 MB for opening a file, and would give a task just 32 pages of 15 kB.
         tasks = max(self.spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
-        return files.coalesce(tasks)
+        return self._decoded(self._scan).coalesce(tasks)
+
+    def arrivals(self) -> DataFrame:
+        """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return self._decoded(reader.options(**ANY_FILE_AGE).load(self.folder))
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
@@ -56,32 +62,40 @@ class Delivery:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return F.url_decode(name) if self.escaped else name
 
+    def _decoded(self, scan: DataFrame) -> DataFrame:
+        return scan.select(
+            self.file_name().alias("file_name"),
+            F.expr("make_valid_utf8(string(content)) AS body"),
+            "length",
+            F.col("modificationTime").alias("saved_at"),
+        )
+
     @cached_property
     def _scan(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.folder)
 
 
-def unpack(archive: DataFrame) -> Delivery:
-    """Lay an archive table of ``file_name`` and ``body`` out as files in a new shared folder.
+def unpack(archive: DataFrame, folder: str) -> Delivery:
+    """Lay an archive table of ``file_name`` and ``body`` out as files in ``folder``.
 
     The executors write the files. Names are percent-encoded, so that none can leave the folder or
     be hidden from Spark, and each file appears whole, so that a repeated task does no harm.
     """
     spark = archive.sparkSession
-    target = Location(spark, new_folder(spark, "delivery"))
+    target = Location(spark, folder)
     target.make_folder()
     uri = target.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Arrow calls s3 what Hadoop calls s3a.
-        filesystem, folder = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
+        filesystem, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-                draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+                draft = f"{path}/_draft-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())
-                filesystem.move(draft, f"{folder}/{safe}")
+                filesystem.move(draft, f"{path}/{safe}")
             yield batch.select(["file_name"])
 
     written = archive.select("file_name", "body").mapInArrow(write_files, "file_name string")

@@ -15,8 +15,8 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,18 +59,35 @@ class Store:
         """The store at ``root`` or, without one, a new store in the shared folder."""
         return Store(spark, root or new_folder(spark, purpose))
 
-    def snapshot(self) -> Snapshot:
-        """The newest published state. Later commits do not change what it reads."""
-        newest = Location(self.spark, f"{self.root}/versions").last_name("[0-9]*.json")
-        if newest is None:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published state, by default the newest. Later commits do not change what it reads."""
+        wanted = "[0-9]*" if version is None else f"{version:012d}"
+        found = Location(self.spark, self.root).find(f"versions/{wanted}.json")
+        if not found and version:
+            raise LookupError(f"{self.root} has no version {version}")
+        if not found:
             return Snapshot(self.spark, {}, 0, {})
-        manifest = json.loads(Location(self.spark, f"{self.root}/versions/{newest}").read_text())
+        manifest = json.loads(Location(self.spark, found[-1]).read_text())
+
+        def located(path: str) -> str:
+            return path if urlsplit(path).scheme else f"{self.root}/{path}"
+
         files = {
-            name: TableFiles(table["schema"], tuple(table["paths"]))
+            name: TableFiles(table["schema"], tuple(map(located, table["paths"])))
             for name, table in manifest["tables"].items()
         }
         return Snapshot(self.spark, files, manifest["version"], manifest["notes"])
 
+    def leftovers(self, keep: int = 2) -> list[str]:
+        """The table folders that none of the newest ``keep`` versions names.
+
+        They may be deleted while no job writes to the store and no other store was seeded from it.
+        """
+        newest = self.snapshot().version
+        kept = (self.snapshot(version) for version in range(newest, max(newest - keep, 0), -1))
+        named = {path for state in kept for table in state.files.values() for path in table.paths}
+        return [path for path in Location(self.spark, self.root).find("tables/*/*") if path not in named]
+
     def begin(self) -> Transaction:
         """Start changing the newest state."""
         return Transaction(self)
@@ -131,11 +148,13 @@ class Transaction(Snapshot):
 
     def commit(self) -> Snapshot:
         """Publish everything that was written, and return the new state."""
-        manifest = {
-            "version": self.version,
-            "tables": {name: asdict(files) for name, files in sorted(self.files.items())},
-            "notes": self.notes,
+        # The store's own folders are named relative to its root, so that it can be moved.
+        root = f"{self.store.root}/"
+        tables = {
+            name: {"schema": table.schema, "paths": [path.removeprefix(root) for path in table.paths]}
+            for name, table in sorted(self.files.items())
         }
+        manifest = {"version": self.version, "tables": tables, "notes": self.notes}
         target = Location(self.spark, f"{self.store.root}/versions/{self.version:012d}.json")
         try:
             target.create_text(json.dumps(manifest, indent=2))
@@ -150,8 +169,8 @@ class Transaction(Snapshot):
         A folder that this store wrote and that holds no such row is kept as it is, so reloading
         one source does not rewrite what the others brought.
         """
-        table = self.files[name]
-        spared = [path for path in table.paths if path.startswith(f"{self.store.root}/tables/")]
+        table, own = self.files[name], f"{self.store.root}/tables/{name}/"
+        spared = [path for path in table.paths if path.startswith(own)]
         if spared:
             folder = "split_part(_metadata.file_path, '/', -2) AS folder"
             matches = self[name].selectExpr(*keys.columns, folder).join(keys, keys.columns, "semi")

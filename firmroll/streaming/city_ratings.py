@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmroll.operators import analytics, cleaning, publishing
 from firmroll.operators.directory import with_name
 from firmroll.schemas import POSITION
-from firmroll.sources.store import Store, Transaction
-from firmroll.streaming.runner import into_store, replay
+from firmroll.sources.store import Store, Transaction, open_tables
+from firmroll.streaming.runner import into_store, replay_feed
 
 # Every version that was current at some time. A published company's has no version, the oldest.
 VERSIONS = "rating_versions"
@@ -32,7 +32,7 @@ def follow(store: Store, records: DataFrame) -> DataStreamWriter:
 
 def stream_city_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The figures per city after the feeds have arrived as a stream."""
-    return replay(spark, folder, "export_rows", follow)[FIGURES]
+    return replay_feed(open_tables(spark, folder), follow)[FIGURES]
 
 
 def _apply(change: Transaction, records: DataFrame) -> None:

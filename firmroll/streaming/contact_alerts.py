@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import by_contact, company_contacts
 from firmroll.operators.ordering import top_within
-from firmroll.sources.store import Store, Transaction
+from firmroll.sources.store import Store, Transaction, open_tables
 from firmroll.sources.tables import Tables
-from firmroll.streaming.runner import into_store, replay
+from firmroll.streaming.runner import into_store, replay_feed
 
 # Both tables only grow. A holder is a row of its own, so a call centre's are spread like any rows.
 SIGHTINGS = "contact_sightings"
@@ -33,7 +33,7 @@ def alerts_with_holders(state: Tables) -> DataFrame:
 
 def stream_shared_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts on shared contacts after the feeds have arrived as a stream."""
-    return alerts_with_holders(replay(spark, folder, "export_rows", follow))
+    return alerts_with_holders(replay_feed(open_tables(spark, folder), follow))
 
 
 def _holders(state: Tables) -> DataFrame:

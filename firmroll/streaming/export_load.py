@@ -15,8 +15,8 @@ from firmroll.operators import screening
 from firmroll.plans import inputs, staging
 from firmroll.runtime import run_together
 from firmroll.schemas import FEED_SOURCE, POSITION
-from firmroll.sources.store import Store, Transaction
-from firmroll.streaming.runner import into_store, replay
+from firmroll.sources.store import Store, Transaction, open_tables
+from firmroll.streaming.runner import into_store, replay_feed
 
 VERDICTS = "feed_verdicts"
 
@@ -31,7 +31,7 @@ def follow(store: Store, records: DataFrame) -> DataStreamWriter:
 
 def stream_export_load(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every feed record after the feeds have arrived as a stream."""
-    return replay(spark, folder, "export_rows", follow)[VERDICTS]
+    return replay_feed(open_tables(spark, folder), follow)[VERDICTS]
 
 
 def _apply(change: Transaction, records: DataFrame) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.operators import cleaning
-from firmroll.sources.store import Store
-from firmroll.streaming.runner import into_store, replay
+from firmroll.sources.store import Store, open_tables
+from firmroll.streaming.runner import into_store, replay_feed
 
 COUNTS = "hourly_quality"
 LATE_AFTER_HOURS = 24
@@ -43,4 +43,4 @@ def follow(store: Store, records: DataFrame) -> DataStreamWriter:
 
 def stream_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly counts after the feeds have arrived as a stream."""
-    return replay(spark, folder, "export_rows", follow)[COUNTS]
+    return replay_feed(open_tables(spark, folder), follow)[COUNTS]

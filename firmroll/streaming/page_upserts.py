@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +11,49 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.operators import publishing, screening
 from firmroll.plans import staging
-from firmroll.plans.inputs import company_view
-from firmroll.runtime import materialize, run_together
+from firmroll.plans.inputs import archive, company_view
+from firmroll.runtime import materialize, new_folder, run_together
 from firmroll.schemas import JSON_SOURCE, VALUE_FIELDS
 from firmroll.sources import json_pages
-from firmroll.sources.store import Store, Transaction
-from firmroll.streaming.runner import into_store, replay
+from firmroll.sources.folders import unpack
+from firmroll.sources.store import Store, Transaction, open_tables
+from firmroll.streaming.runner import catch_up, into_store, periods
 
 # Which page each company's values were taken from. It only grows; the greatest version counts.
 VERSIONS = "page_versions"
 
 
-def follow(store: Store, page_files: DataFrame) -> DataStreamWriter:
-    """Upsert the items of arriving pages, each page screened alone; the latest fetched one wins."""
-    return into_store(page_files, store, "page_upserts", _apply)
+def follow(store: Store, files: DataFrame, fetch_log: DataFrame | None = None) -> DataStreamWriter:
+    """Upsert the items of arriving pages, each page screened alone; the latest fetched one wins.
+
+    A page counts as fetched when its file was saved, unless a ``fetch_log`` of ``file_name`` and
+    ``fetched_at`` knows better, as it does for files that were copied here later.
+    """
+    return into_store(files, store, "page_upserts", partial(_apply, fetch_log))
 
 
 def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    """The directory after the archived pages have arrived as a stream."""
-    state = replay(spark, folder, "page_files", follow)
-    return company_view(state).drop("created_at", "updated_at")
+    """The directory after the archived pages have arrived, file by file, in a watched folder.
+
+    The stream works on a new copy of the directory and is stopped and resumed between periods.
+    """
+    tables, store = open_tables(spark, folder), Store.at(spark, None, "replay")
+    staging.prepare_store(store, tables)
+    inbox, fetch_log = new_folder(spark, "inbox"), tables["page_files"].drop("body")
+    for period in periods(fetch_log, "fetched_at"):
+        delivery = unpack(archive(tables, "page_files").where(period), inbox)
+        catch_up(follow(store, delivery.arrivals(), fetch_log))
+    return company_view(store.snapshot()).drop("created_at", "updated_at")
 
 
-def _apply(change: Transaction, files: DataFrame) -> None:
+def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -> None:
     now = datetime.now(UTC)
+    files = files.coalesce(change.spark.sparkContext.defaultParallelism)
+    if fetch_log is None:
+        files = files.withColumn("fetched_at", F.col("saved_at"))
+    else:
+        logged = files.join(fetch_log, "file_name", "left")
+        files = logged.withColumn("fetched_at", F.coalesce("fetched_at", "saved_at"))
     items = json_pages.page_items(json_pages.parse_pages(files), keep=["fetched_at"])
     page = ["fetched_at", "source_file"]
     screened = screening.screen_page_items(items, change["city_aliases"], scope=page)
@@ -47,7 +67,8 @@ def _apply(change: Transaction, files: DataFrame) -> None:
             lambda: staging.stage_upsert(change, staging.stamped(newest, JSON_SOURCE, now)),
         )
 
-    names = files.select("file_name").where(json_pages.is_page(F.col("file_name")))
-    run_together(
-        change.spark, stage_companies, lambda: staging.stage_journals(change, screened, now, names)
-    )
+    def stage_journals() -> None:
+        names = materialize(files.select("file_name").where(json_pages.is_page(F.col("file_name"))))
+        staging.stage_journals(change, screened, now, names)
+
+    run_together(change.spark, stage_companies, stage_journals)

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import pairwise
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from firmroll.plans.inputs import feed
 from firmroll.plans.staging import prepare_store
 from firmroll.runtime import new_folder
-from firmroll.schemas import POSITION, TABLES
-from firmroll.sources.store import Snapshot, Store, Transaction, open_tables
-
-# The tables that arrive over time, each with its time of arrival and its unique columns.
-ARRIVALS = {"export_rows": ("received_at", POSITION), "page_files": ("fetched_at", ("file_name",))}
+from firmroll.schemas import TABLES
+from firmroll.sources.folders import ANY_FILE_AGE
+from firmroll.sources.store import Snapshot, Store, Transaction
+from firmroll.sources.tables import Tables
 
+# What every stream offers: given a store and the arriving rows, a writer that is ready to start.
 Follower = Callable[[Store, DataFrame], DataStreamWriter]
 
 
-def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows of the Parquet files that keep appearing in ``inbox``, with the schema of ``table``."""
-    return spark.readStream.schema(TABLES[table]).parquet(inbox)
+def feed_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
+    """The feed records in the Parquet files that keep appearing in ``inbox``."""
+    return spark.readStream.schema(TABLES["export_rows"]).options(**ANY_FILE_AGE).parquet(inbox)
 
 
 def into_store(
@@ -54,24 +56,24 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    spark: SparkSession, folder: str, table: str, follow: Follower, batches: int = 3
-) -> Snapshot:
-    """Let an archived ``table`` arrive again in about equal ``batches``; return the final state.
+def periods(rows: DataFrame, clock: str, count: int = 3) -> list[Column]:
+    """Conditions that cut ``rows`` into consecutive periods of about equally many rows."""
+    time = F.unix_micros(clock)
+    shares = [index / count for index in range(1, count)]
+    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
+    return [(time > since) & (time <= until) for since, until in pairwise([-inf, *cuts, inf])]
+
+
+def replay_feed(tables: Tables, follow: Follower) -> Snapshot:
+    """Let the archived feed records arrive again, period by period; return the final state.
 
-    The stream works on a new copy of the directory. It is stopped after each batch and resumed
+    The stream works on a new copy of the directory. It is stopped after each period and resumed
     from its checkpoint, just as a scheduler would run it.
     """
-    tables, store = open_tables(spark, folder), Store.at(spark, None, "replay")
+    spark = tables.spark
+    store, inbox = Store.at(spark, None, "replay"), new_folder(spark, "inbox")
     prepare_store(store, tables)
-    inbox = new_folder(spark, "inbox")
-
-    clock, unique = ARRIVALS[table]
-    arrived = F.unix_micros(clock)
-    shares = [index / batches for index in range(1, batches)]
-    cuts = tables[table].select(arrived.alias("at")).approxQuantile("at", shares, 0.01)
-    rows = tables.spread(table, *unique)
-    for since, until in pairwise([float("-inf"), *cuts, float("inf")]):
-        rows.where((arrived > since) & (arrived <= until)).write.mode("append").parquet(inbox)
-        catch_up(follow(store, arrivals(spark, inbox, table)))
+    for period in periods(tables["export_rows"], "received_at"):
+        feed(tables).where(period).write.mode("append").parquet(inbox)
+        catch_up(follow(store, feed_arrivals(spark, inbox)))
     return store.snapshot()

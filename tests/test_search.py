@@ -4,11 +4,12 @@ import json
 
 import pytest
 
+from firmroll.operators.directory import full_view
 from firmroll.operators.search import search
 from firmroll.plans.inputs import company_view
 from firmroll.plans.listing import answer_search_requests
 from firmroll.sources.store import open_tables
-from tests.helpers import at, company, write_tables
+from tests.helpers import at, company, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,13 @@ def test_text_is_literal_and_paging_is_clamped(view, conditions, figures):
     assert (found.total, found.page, found.per_page, found.total_pages, found.items.count()) == figures
 
 
+def test_names_sort_by_code_point_unless_a_collation_is_asked_for(spark):
+    rows = [company(number, name=name) for number, name in enumerate(["як", "ёж", "аист"])]
+    view = full_view(*(frame(spark, *t) for t in [("companies", rows), ("cities", []), ("cities", [])]))
+    for collation, names in ((None, ["аист", "як", "ёж"]), ("ru", ["аист", "ёж", "як"])):
+        assert [row.name for row in search(view, collation=collation).items.collect()] == names
+
+
 def test_logged_requests_get_the_answers_of_single_ones(spark, folder, view, tmp_path):
     answer_search_requests(spark, folder, str(tmp_path))
     answers = sorted(open_tables(spark, str(tmp_path))["answers"].collect())

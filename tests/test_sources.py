@@ -76,9 +76,9 @@ def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
     assert_same_rows(json_pages.page_items(pages).drop("item"), items)
 
 
-def test_an_archive_survives_the_trip_through_a_folder_whatever_its_names(spark):
+def test_an_archive_survives_the_trip_through_a_folder_whatever_its_names(spark, tmp_path):
     bodies = {**CSV_BODIES, "../up.csv": "x", "a/b*?{c}.csv": "y", "%2E+.gz": "z", "..": "dots"}
     archive = frame(spark, "csv_files", [{"file_name": n, "body": b} for n, b in bodies.items()])
-    delivery = unpack(archive)
+    delivery = unpack(archive, str(tmp_path / "a folder"))
     assert_same_rows(delivery.names(), [[name] for name in bodies])
-    assert_same_rows(delivery.files().drop("length"), [file for file in bodies.items() if file[1]])
+    assert_same_rows(delivery.files().select("file_name", "body"), [file for file in bodies.items() if file[1]])

@@ -1,5 +1,7 @@
 """Readers of a store see whole versions and nothing else."""
 
+import shutil
+
 import pytest
 
 from firmroll.settings import FOLDERS_PER_TABLE
@@ -56,3 +58,16 @@ def test_many_appends_are_merged_without_losing_a_row(spark, store, configure):
         assert len(change.commit().files["a"].paths) <= 3
     assert store.snapshot().version == 11
     assert ids(store.snapshot()["a"]) == list(range(11))
+
+
+def test_leftovers_are_the_folders_of_old_versions_and_of_writes_never_committed(spark, store):
+    old, _, _ = (store.publish({"a": spark.range(size)}) for size in (1, 2, 3))
+    abandoned = store.write("a", spark.range(9))
+    assert store.leftovers(keep=2) == sorted(old.files["a"].paths + abandoned.paths)
+    assert ids(store.snapshot(version=1)["a"]) == [0]
+
+
+def test_a_copy_of_a_store_stands_on_its_own(spark, store, tmp_path):
+    store.publish({"a": spark.range(2)})
+    copy = open_tables(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy"))
+    assert ids(copy["a"]) == [0, 1] and "/copy/" in copy.files["a"].paths[0]

@@ -1,5 +1,6 @@
 """Streams under conditions that a replay in arrival order does not bring about."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmroll.plans.staging import prepare_store
+from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, Transaction, open_tables
 from firmroll.streaming import (
     city_ratings,
@@ -18,22 +20,22 @@ from firmroll.streaming import (
     page_upserts,
     runner,
 )
-from tests.helpers import arrow_table, assert_same_rows, at, company, feed, page, record, write_tables
+from tests.helpers import arrow_table, assert_same_rows, at, company, feed, page, record, write_files, write_tables
 
 
 @pytest.fixture
 def stream(spark, tmp_path):
     """Start a stream on given tables; returns a function that delivers rows and catches up."""
 
-    def start(follow, table="export_rows", **tables):
+    def start(follow, **tables):
         store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "inbox"
         prepare_store(store, open_tables(spark, write_tables(tmp_path / "seed", **tables)))
         Path(inbox).mkdir()
 
         def deliver(rows):
             if rows:
-                pq.write_table(arrow_table(table, rows), inbox / f"{uuid4().hex}.parquet")
-            runner.catch_up(follow(store, runner.arrivals(spark, str(inbox), table)))
+                pq.write_table(arrow_table("export_rows", rows), inbox / f"{uuid4().hex}.parquet")
+            runner.catch_up(follow(store, runner.feed_arrivals(spark, str(inbox))))
             return store.snapshot()
 
         return deliver
@@ -83,10 +85,16 @@ def test_a_repeated_batch_writes_no_record_twice_and_earlier_claims_hold(stream,
     )
 
 
-def test_an_older_page_that_arrives_later_overwrites_nothing(stream):
-    deliver = stream(page_upserts.follow, "page_files", companies=[company(1, source="unknown")])
-    deliver([page("page_1.json", [record(1, name="Новое")], hours=5)])
-    state = deliver([page("page_2.json", [record(1, name="Старое"), record(2, name="Ещё"), {}], hours=4)])
+def test_an_older_page_that_arrives_later_overwrites_nothing(spark, tmp_path):
+    store, seed = Store(spark, str(tmp_path / "store")), [company(1, source="unknown")]
+    prepare_store(store, open_tables(spark, write_tables(tmp_path / "seed", companies=seed)))
+    newer = page("page_1.json", [record(1, name="Новое")], hours=900)
+    older = page("page_2.json", [record(1, name="Старое"), record(2, name="Ещё"), {}], hours=0)
+    for file in (newer, older):
+        inbox = write_files(tmp_path / "inbox", {file["file_name"]: file["body"]})
+        os.utime(Path(inbox, file["file_name"]), (0, file["fetched_at"].timestamp()))
+        runner.catch_up(page_upserts.follow(store, Delivery(spark, inbox).arrivals()))
+    state = store.snapshot()
     assert_same_rows(
         state["companies"].select("name", "source", "source_file"),
         [("Новое", "unknown", "page_1.json"), ("Ещё", "json_pages", "page_2.json")],
