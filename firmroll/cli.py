@@ -48,7 +48,7 @@ def _init(arguments: argparse.Namespace) -> None:
     """Create the tables that a store lacks and show the sizes of all."""
     store = Store(build_session(), arguments.store)
     seed = open_tables(store.spark, arguments.seed) if arguments.seed else None
-    state = staging.prepare_store(store, seed)
+    state = staging.prepare_store(store, seed, share_files=False)
     state.row_counts(state.files).show(len(state.files), truncate=False)
 
 
@@ -76,7 +76,9 @@ def _report(arguments: argparse.Namespace) -> None:
     """Write the quality report and print the path of its document."""
     store = Store(build_session(), arguments.store)
     state = open_tables(store.spark, store.root)
-    output = Store(store.spark, arguments.output) if arguments.output else report.report_store(store)
+    output = (
+        Store(store.spark, arguments.output) if arguments.output else report.report_store(store)
+    )
     print(report.write_report(state, output).notes[report.DOCUMENT])
 
 

@@ -30,7 +30,9 @@ def rank_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
 
 def top_categories(companies: DataFrame, categories: DataFrame, count: int = 5) -> DataFrame:
     """The largest categories with their share of all companies that have a category."""
-    sizes = _per_category(companies, categories).withColumn("total", F.expr("sum(companies) OVER ()"))
+    sizes = _per_category(companies, categories).withColumn(
+        "total", F.expr("sum(companies) OVER ()")
+    )
     share = percent(F.col("companies"), F.col("total"))
     return (
         rank_summary(sizes, F.desc("companies"), "category")
@@ -96,7 +98,9 @@ def compare_sources(companies: DataFrame, baseline: str = JSON_SOURCE) -> DataFr
         of_baseline = F.max(F.when(F.col("source") == baseline, F.col(column)))
         return F.col(column) - of_baseline.over(Window.partitionBy())
 
-    return figures.withColumns({"rating_gap": gap("mean_rating"), "reviews_gap": gap("mean_reviews")})
+    return figures.withColumns(
+        {"rating_gap": gap("mean_rating"), "reviews_gap": gap("mean_reviews")}
+    )
 
 
 def directory_totals(companies: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
@@ -179,8 +183,10 @@ def best_rated(
     )
 
 
-def review_quantiles(companies: DataFrame, cities: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median and upper quantiles of review counts per source and city, from mergeable sketches."""
+def review_quantiles(
+    companies: DataFrame, cities: DataFrame, rank_error: float = 0.001
+) -> DataFrame:
+    """The median and upper quantiles of review counts per source and city, from sketches."""
     quantiles = F.percentile_approx("reviews_count", [0.5, 0.9, 0.99], round(1 / rank_error))
     return (
         with_name(companies, cities, "city", "inner")
@@ -214,7 +220,8 @@ def _rating_sums(histogram: DataFrame, key: str) -> DataFrame:
 
 
 def _mean_rating(precision: int, scale: int) -> Column:
-    return rounded_ratio(F.col("tenths"), F.col("rated") * 10, precision, scale).alias("mean_rating")
+    mean = rounded_ratio(F.col("tenths"), F.col("rated") * 10, precision, scale)
+    return mean.alias("mean_rating")
 
 
 def _holders(companies: DataFrame, key: str) -> DataFrame:

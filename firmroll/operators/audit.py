@@ -88,9 +88,8 @@ def run_totals(runs: DataFrame) -> DataFrame:
 def outcomes(screened: DataFrame) -> DataFrame:
     """``source_file``, ``kind`` and ``code`` of each record's verdict and each journalled fix."""
     codes = "concat(array(verdict), if(verdict = 'ACCEPTED', fixes.fix_code, array()))"
-    return screened.selectExpr("source_file", f"posexplode_outer({codes}) AS (step, code)").selectExpr(
-        "source_file", "if(step = 0, 'verdict', 'fix') AS kind", "code"
-    )
+    steps = screened.selectExpr("source_file", f"posexplode_outer({codes}) AS (step, code)")
+    return steps.selectExpr("source_file", "if(step = 0, 'verdict', 'fix') AS kind", "code")
 
 
 def scorecard(screened: DataFrame, warnings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ expressions do not depend on the data, so each is built once per process.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,17 +98,14 @@ def fixes(*fields: str) -> Column:
     def changed(before: Column, after: Column) -> Column:
         return before.isNotNull() & ~before.eqNullSafe(after)
 
-    steps = [(field, *step) for field in fields or FIXED_FIELDS for step in _corrections(field)]
+    fields = fields or FIXED_FIELDS
     entries = [
         F.when(changed(old, new), record(field=field, fix_code=code, old_value=old, new_value=new))
-        for field, code, old, new in steps
+        for field in fields
+        for code, old, new in _corrections(field)
     ]
-    untouched = F.lit(True)
-    for field in fields or FIXED_FIELDS:
-        final = F.col("_rating.text" if field == "rating" else field)
-        untouched &= F.col(f"{field}_raw").eqNullSafe(final)
-    if "city" in (fields or FIXED_FIELDS):
-        untouched &= F.col("city_raw").eqNullSafe(F.col("_city_text"))
+    # Most records need no fix, which a few comparisons in generated code can tell.
+    untouched = reduce(and_, map(_untouched, fields))
     return F.when(untouched, F.array()).otherwise(F.array_compact(F.array(*entries)))
 
 
@@ -144,6 +142,12 @@ def raw_record() -> Column:
     return record(**{field: F.col(f"{field}_raw") for field in RECORD_FIELDS})
 
 
+def _untouched(field: str) -> Column:
+    """Whether a cell came through cleaning as it was, not even changed and changed back."""
+    outcomes = {"rating": ["_rating.text"], "city": ["_city_text", "city"]}.get(field, [field])
+    return F.expr(" AND ".join(f"{field}_raw <=> {outcome}" for outcome in outcomes))
+
+
 def _corrections(field: str) -> list[tuple[str, Column, Column]]:
     """The steps that can correct a field: their code and the text before and after."""
     raw, text, final = F.col(f"{field}_raw"), F.col(f"_{field}_text"), F.col(field)
@@ -175,7 +179,9 @@ def _mend_texts(untidy: Column) -> Column:
 
     All fields go through one array, so the repair appears in the plan once, not once per field.
     """
-    repaired = F.zip_with(untidy, F.transform(untidy, encoding.decode_misread), encoding.more_cyrillic)
+    repaired = F.zip_with(
+        untidy, F.transform(untidy, encoding.decode_misread), encoding.more_cyrillic
+    )
     mended = F.transform(
         repaired,
         lambda text: F.when(text.isNotNull(), record(repaired=text, collapsed=collapse(text))),
@@ -185,7 +191,11 @@ def _mend_texts(untidy: Column) -> Column:
 
 @cache
 def _field_steps(fields: tuple[str, ...]) -> list[dict[str, Column]]:
-    """The projections of :func:`clean_fields`; each may read the columns of those before it."""
+    """The projections of :func:`clean_fields`; each may read the columns of those before it.
+
+    ``sift`` picks out the untidy texts, ``examine`` mends them and parses the numbers, ``unpack``
+    gives every field its normalized text, and ``finish`` applies the field's own rule.
+    """
     sift: dict[str, Column] = {}
     examine: dict[str, Column] = {}
     unpack: dict[str, Column] = {}

@@ -12,7 +12,7 @@ from firmroll.operators.ordering import in_sequence
 from firmroll.operators.screening import accepted, rejected
 from firmroll.schemas import POSITION
 
-# A duplicate's reason must name its twin before any other id: chains of duplicates are read from it.
+# A duplicate's reason must name its twin before any other id, since chains are read from it.
 _REASON = """
     CASE verdict
         WHEN 'EMPTY_ROW' THEN 'every cell is empty'

@@ -21,7 +21,9 @@ def pair_features(pairs: DataFrame, companies: DataFrame) -> DataFrame:
     """
     compared = "name, address, city_id, category_id, rating, reviews_count, phone_norm, site_key"
     for side in ("left", "right"):
-        table = with_contact_keys(companies).selectExpr(f"id AS {side}_id", f"struct({compared}) AS {side}")
+        table = with_contact_keys(companies).selectExpr(
+            f"id AS {side}_id", f"struct({compared}) AS {side}"
+        )
         pairs = skew.lookup(pairs, table, [f"{side}_id"], ["review_id"], "inner")
 
     def overlap(field: str, tokens) -> Column:
@@ -96,7 +98,9 @@ def pair_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def predict_categories(training: DataFrame, companies: DataFrame, caution: float = 4.0) -> DataFrame:
+def predict_categories(
+    training: DataFrame, companies: DataFrame, caution: float = 4.0
+) -> DataFrame:
     """Per company ``id`` a ``predicted_category`` and its ``confidence``, by naive Bayes on names.
 
     The model is a table of counts per word, built and applied by joins, so neither the vocabulary
@@ -118,16 +122,19 @@ def predict_categories(training: DataFrame, companies: DataFrame, caution: float
         .join(shares, "category")
         .withColumn("expected", F.expr("share * sum(count) OVER (PARTITION BY word)"))
         .where("count > expected + 2 * sqrt(expected * (1 - share)) OR count * share >= expected")
-        .selectExpr("word", "category", f"bigint({unit} * log1p(count / {caution} / share)) AS weight")
+        .selectExpr(
+            "word", "category", f"bigint({unit} * log1p(count / {caution} / share)) AS weight"
+        )
     )
     odds = (
         skew.lookup(_name_words(companies, "id"), evidence, ["word"], ["id"], "inner")
         .groupBy("id", "category")
         .agg(F.expr(f"sum(weight) / {unit} AS weight"))
         .join(shares, "category")
+        .withColumn("cost", F.expr("-weight - ln(share)"))
         .groupBy("id")
         .agg(
-            F.expr("sort_array(collect_list(struct(-weight - ln(share) AS cost, category))) AS ranked"),
+            F.expr("sort_array(collect_list(struct(cost, category))) AS ranked"),
             F.expr(f"1 - sum(bigint({unit} * share)) / {unit} AS unsupported"),
         )
     )
@@ -154,4 +161,6 @@ def category_quality(predicted: DataFrame) -> DataFrame:
 
 
 def _name_words(companies: DataFrame, keep: str) -> DataFrame:
-    return companies.select(keep, F.explode_outer(F.array_distinct(words(F.col("name")))).alias("word"))
+    return companies.select(
+        keep, F.explode_outer(F.array_distinct(words(F.col("name")))).alias("word")
+    )

@@ -27,7 +27,7 @@ _ERASED_FIELDS = _fields_where("record.{0} IS NULL AND stored.{0} IS NOT NULL")
 
 
 def first_per_id(valid: DataFrame) -> DataFrame:
-    """Each id's first record, with how many ``copies``, ``files`` and differing ``versions`` it has."""
+    """Each id's first record, with its numbers of ``copies``, ``files`` and ``versions``."""
     # Each record is counted twice, under its values and under its file, so that one aggregation
     # finds both kinds of distinct things and an id with many of them is spread over many tasks.
     things = valid.selectExpr(
@@ -83,7 +83,7 @@ def field_differences(valid: DataFrame, view: DataFrame) -> DataFrame:
 
 
 def replacement_effects(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per id what putting ``incoming`` in place of ``current`` does: REMOVED, ADDED, CHANGED, SAME."""
+    """Whether replacing ``current`` by ``incoming`` removes, adds, changes or keeps each id."""
     effect = """
         CASE
             WHEN record IS NULL THEN 'REMOVED'
@@ -127,7 +127,9 @@ def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
             F.expr("count_if(valid AND same IS NULL AND known) AS renumbered"),
             F.expr("count_if(valid AND same IS NULL AND known IS NULL) AS unseen"),
         )
-        .withColumn("overlap_pct", percent(F.expr("unchanged + changed"), F.expr("records - invalid")))
+        .withColumn(
+            "overlap_pct", percent(F.expr("unchanged + changed"), F.expr("records - invalid"))
+        )
     )
 
 
@@ -191,7 +193,9 @@ def golden_records(view: DataFrame) -> DataFrame:
     """
     links = (
         with_contact_keys(with_entity_key(view))
-        .selectExpr("id", "stack(2, dedup_key, concat(name_key, '#', phone_norm, '#', city)) AS link")
+        .selectExpr(
+            "id", "stack(2, dedup_key, concat(name_key, '#', phone_norm, '#', city)) AS link"
+        )
         .where("link IS NOT NULL")
     )
     members = view.join(linked_groups(links), "id", "left")
@@ -231,7 +235,8 @@ def resolve_duplicate_chains(rejects: DataFrame, companies: DataFrame) -> DataFr
     walks = follow_pointers(pointers.where("published IS NULL")).union(
         pointers.where("published").selectExpr("node", "node", "0")
     )
-    return skew.lookup(walks, published.withColumnRenamed("id", "end"), ["end"], ["node"]).selectExpr(
+    ends = skew.lookup(walks, published.withColumnRenamed("id", "end"), ["end"], ["node"])
+    return ends.selectExpr(
         "node AS external_id",
         "if(`end` IS NULL, 'CYCLE', if(published, 'PUBLISHED', 'GONE')) AS status",
         "`end` AS final_id",

@@ -85,7 +85,7 @@ def top_within(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -
 
 
 def in_parts(rows: DataFrame, keys: Sequence[str], order: Order) -> GroupedData:
-    """Group by ``keys`` and by a ``part`` number that rises with ``order`` every few thousand rows."""
+    """Group by ``keys`` and a ``part`` number that rises with ``order`` every so many rows."""
     part = F.expr(f"_sequence div {LIST_PART_SIZE.of(rows.sparkSession)} AS part")
     return in_sequence(rows, [*keys, *order]).groupBy(*keys, part)
 

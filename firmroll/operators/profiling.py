@@ -21,21 +21,41 @@ _REGISTER_BITS = 14
 
 
 def field_profiles(records: DataFrame, count: int = 20) -> DataFrame:
-    """The most frequent raw values of each field, with its nulls, distinct values and length."""
+    """The most frequent raw values of each field, with its nulls, distinct values and length.
+
+    A tally of how many values occur how often tells which frequencies can still make the list,
+    so the many values that occur once or twice are never sorted.
+    """
     cells = records.unpivot([], list(RECORD_FIELDS), "field", "value")
     values = materialize(cells.groupBy("field", "value").agg(F.expr("count(*) AS records")))
-    shapes = values.groupBy("field").agg(
-        F.expr("sum(if(value IS NULL, records, 0)) AS nulls"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
+    field = Window.partitionBy("field")
+    leading = (
+        values.groupBy("field", "records")
+        .agg(
+            F.expr("count(value) AS size"),
+            F.expr("count_if(value IS NULL) * records AS nulls"),
+            F.expr("max(length(value)) AS length"),
+        )
+        .select(
+            "field",
+            "records",
+            F.sum("nulls").over(field).alias("nulls"),
+            F.sum("size").over(field).alias("distinct_values"),
+            F.max("length").over(field).alias("max_length"),
+            (F.sum("size").over(field.orderBy(F.desc("records"))) - F.col("size")).alias("ahead"),
+        )
+        .where(F.col("ahead") < count)
     )
-    frequent = top_within(
-        values.where("value IS NOT NULL"), ["field"], [F.desc("records"), "value"], count
+    # At most one frequency per place on a list is left, and one for the nulls.
+    candidates = values.where("value IS NOT NULL").join(F.broadcast(leading), ["field", "records"])
+    return top_within(candidates, ["field"], [F.desc("records"), "value"], count).selectExpr(
+        "field", "position", "value", "records", "nulls", "distinct_values", "max_length"
     )
-    return frequent.select("field", "position", "value", "records").join(shapes, "field")
 
 
-def constraint_violations(records: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
+def constraint_violations(
+    records: DataFrame, cities: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Per file and constraint of the directory, the raw records that would break it."""
     rows = records
     for field, dimension in (("city", cities), ("category", categories)):
@@ -75,13 +95,13 @@ def constraint_violations(records: DataFrame, cities: DataFrame, categories: Dat
 
 
 def city_spellings(records: DataFrame, city_aliases: DataFrame) -> DataFrame:
-    """Each distinct raw city cell (``city_raw``) with its ``records`` and what cleaning makes of it."""
+    """Each distinct ``city_raw`` with its number of ``records``, cleaned once for all of them."""
     cells = records.groupBy("city").agg(F.expr("count(*) AS records"))
     return cleaning.clean_cities(cells.withColumn("category", F.expr("string(NULL)")), city_aliases)
 
 
 def spelling_variants(records: DataFrame, city_aliases: DataFrame) -> DataFrame:
-    """The raw spellings of every city that has several, each with its share of the city's records."""
+    """The raw spellings of every city that has several, with their shares of its records."""
     spellings = materialize(
         city_spellings(records, city_aliases).selectExpr("city", "city_raw AS spelling", "records")
     )

@@ -35,7 +35,9 @@ def screen_page_items(
     """
     rules = cleaning.rules()
     checks = {"BAD_ID": rules["MISSING_ID"] | rules["BAD_ID"]}
-    checks.update({code: rules[code] for code in ("MISSING_NAME", "BAD_RATING", "BAD_REVIEWS_COUNT")})
+    checks.update(
+        {code: rules[code] for code in ("MISSING_NAME", "BAD_RATING", "BAD_REVIEWS_COUNT")}
+    )
     cleaned = _hold(
         cleaning.clean_records(items, city_aliases),
         [*POSITION, *scope],
@@ -102,7 +104,8 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
     passed = with_contact_keys(
         screened.where(f"verdict IN ('{ACCEPTED}', 'ALREADY_IN_DB', 'DUPLICATE_COMPANY')")
     )
-    faulty_phone = F.when(phone_warning(F.col("phone"), F.col("phone_norm")).isNotNull(), F.col("phone"))
+    phone = F.col("phone")
+    faulty_phone = F.when(phone_warning(phone, F.col("phone_norm")).isNotNull(), phone)
     faults = (
         passed.withColumn("faulty_phone", faulty_phone)
         .selectExpr(
@@ -133,11 +136,9 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
 
 def _hold(cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column) -> DataFrame:
     """Materialize what verdicts and journals need, so that every record is cleaned once."""
-    return materialize(
-        cleaned.withColumns({"error": error, "raw": raw, "fixes": cleaning.fixes()}).selectExpr(
-            *dict.fromkeys(keep), *RECORD_FIELDS, "dedup_key", "refused_site", "error", "raw", "fixes"
-        )
-    )
+    added = {"error": error, "raw": raw, "fixes": cleaning.fixes()}
+    columns = dict.fromkeys([*keep, *RECORD_FIELDS, "dedup_key", "refused_site", *added])
+    return materialize(cleaned.withColumns(added).selectExpr(*columns))
 
 
 def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:

@@ -142,10 +142,10 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
         _with_paging(skew.lookup(wishes, found, ["text", "city", "category"], ["request_id"]))
     )
     page_key = ["search", "page", "per_page"]
-    contents = _page_contents(paged.where("total > 0").select(*page_key).distinct(), blocks, listing)
-    return skew.lookup(paged, contents, page_key, ["request_id"]).selectExpr(
-        "request_id", "total", "page", "per_page", "total_pages", "coalesce(items, array()) AS items"
-    )
+    wanted = paged.where("total > 0").select(*page_key).distinct()
+    answered = skew.lookup(paged, _page_contents(wanted, blocks, listing), page_key, ["request_id"])
+    figures = ("total", "page", "per_page", "total_pages")
+    return answered.selectExpr("request_id", *figures, "coalesce(items, array()) AS items")
 
 
 def answer_as_json() -> Column:
@@ -172,9 +172,10 @@ def _anchors(searches: DataFrame) -> DataFrame:
     length = "CASE {} ELSE 0 END".format(
         " ".join(f"WHEN length(text) >= {n} THEN {n}" for n in reversed(_ANCHOR_LENGTHS))
     )
+    filter_in_use = F.expr("struct(city <> '' AS city, category <> '' AS category)")
     options = (
         searches.groupBy("text")
-        .agg(F.expr("collect_set(struct(city <> '' AS city, category <> '' AS category)) AS filters"))
+        .agg(F.collect_set(filter_in_use).alias("filters"))
         .selectExpr("*", f"{length} AS length")
         .selectExpr("*", "explode(sequence(1, length(text) - length + 1)) AS start")
         .selectExpr("text", "filters", "substring(text, start, length) AS anchor")
@@ -182,7 +183,10 @@ def _anchors(searches: DataFrame) -> DataFrame:
     return (
         skew.with_group_totals(options, ["anchor"], ["text"], F.expr("count(*) AS rivals"))
         .groupBy("text")
-        .agg(F.expr("min(struct(rivals, anchor)).anchor AS anchor"), F.expr("first(filters) AS filters"))
+        .agg(
+            F.expr("min(struct(rivals, anchor)).anchor AS anchor"),
+            F.expr("first(filters) AS filters"),
+        )
     )
 
 
@@ -238,7 +242,11 @@ def _page_contents(pages: DataFrame, blocks: DataFrame, listing: DataFrame) -> D
     needed = (
         blocks.select("search", "block", "size", (so_far - F.col("size")).alias("before"))
         .withColumn("stretch", stretches("before", "size"))
-        .join(pages.withColumn("stretch", stretches("first", "per_page")), ["search", "stretch"], "semi")
+        .join(
+            pages.withColumn("stretch", stretches("first", "per_page")),
+            ["search", "stretch"],
+            "semi",
+        )
         .select("search", "block", "before")
         .distinct()
     )

@@ -26,7 +26,11 @@ def near_duplicates(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where("keys[0] IS NOT NULL AND keys[1] <> ''")
         .selectExpr("id", "city_id", "array_join(keys, '|') AS text")
     )
-    texts = _numbered(members.groupBy("city_id", "text").agg(F.expr("count(*) AS copies")))
+    texts = _numbered(
+        members.groupBy("city_id", "text").agg(
+            F.expr("count(*) AS copies"), F.expr("min(id) AS first_id")
+        )
+    )
     in_city = texts.selectExpr("set_id", "text", "city_id AS block", "true AS is_a", "true AS is_b")
     repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
     return _pair_members(similar_pairs(in_city, threshold).union(repeated), texts, members)
@@ -39,7 +43,9 @@ def similar_names(
     # Of the companies that share a name, only the first few can ever be suggested.
     named = _name_terms(companies, "name", "id", "reviews_count")
     leaders = top_within(named, ["text"], [F.desc("reviews_count"), "id"], count)
-    names = leaders.groupBy("text").agg(F.expr("collect_list(struct(id, reviews_count)) AS bearers"))
+    names = leaders.groupBy("text").agg(
+        F.expr("collect_list(struct(id, reviews_count)) AS bearers")
+    )
     terms = _name_terms(queries, "q").distinct()
     texts = _numbered(names.unionByName(terms, allowMissingColumns=True)).selectExpr(
         "*", "0 AS block", "bearers IS NULL AS is_a", "bearers IS NOT NULL AS is_b"
@@ -51,7 +57,9 @@ def similar_names(
         .selectExpr("term", "similarity", "inline(bearers)")
     )
     order = [F.desc("similarity"), F.desc("reviews_count"), "id"]
-    return top_within(matches, ["term"], order, count).select("term", "position", "id", "similarity")
+    return top_within(matches, ["term"], order, count).select(
+        "term", "position", "id", "similarity"
+    )
 
 
 def nearest_aliases(spellings: DataFrame, city_aliases: DataFrame, errors: int = 2) -> DataFrame:
@@ -74,7 +82,9 @@ def nearest_aliases(spellings: DataFrame, city_aliases: DataFrame, errors: int =
         .selectExpr("*", cut.format(errors + 1))
         .selectExpr("*", f"{nearby} AS shift")
         .where("start + shift >= 0")
-        .withColumn("text", F.expr("substring(city_key, int(start) + shift + 1, int(stop - start))"))
+        .withColumn(
+            "text", F.expr("substring(city_key, int(start) + shift + 1, int(stop - start))")
+        )
         .drop("start", "stop")
     )
     nearest = (
@@ -106,12 +116,15 @@ def _numbered(texts: DataFrame) -> DataFrame:
 
 def _pair_members(similar: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of texts into the pairs of their companies, in tiles of bounded size."""
-    banded = texts.withColumn("bands", F.expr(f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"))
+    band_count = f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"
+    repeated = texts.where("copies > 1").hint("merge")
     bands = materialize(
-        skew.lookup(members, banded.hint("merge"), ["city_id", "text"], ["id"], "inner")
-        .groupBy("set_id", F.expr("pmod(hash(id), bands) AS band"))
+        skew.lookup(members, repeated, ["city_id", "text"], ["id"], "inner")
+        .groupBy("set_id", F.expr(f"pmod(hash(id), {band_count}) AS band"))
         .agg(F.expr("collect_list(id) AS ids"))
+        .union(texts.where("copies = 1").selectExpr("set_id", "0L", "array(first_id)"))
     )
+    # Tiles are laid out on narrow rows first, and only then fetch their two lists of ids.
     tiles = similar
     for side in "ab":
         tiles = tiles.join(bands.drop("ids").toDF(f"{side}_id", f"{side}_band"), f"{side}_id")

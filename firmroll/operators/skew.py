@@ -41,7 +41,9 @@ class HotKeys:
         )
         self._salts: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in key_sets}
         for index, fingerprint, count in largest:
-            self._salts[tuple(key_sets[index])][fingerprint] = min(count // threshold + 1, 4 * partitions)
+            # Several salts per partition even out the luck of hashing.
+            salts = min(count // threshold + 1, 4 * partitions)
+            self._salts[tuple(key_sets[index])][fingerprint] = salts
 
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"

@@ -38,18 +38,20 @@ WEIGHTS = {
 }
 
 # Words that people type to fill a form.
-FILLER_WORDS = ("test", "demo", "dummy", "sample", "asdf", "qwerty", "тест", "демо", "пример", "фыва")
+FILLER_WORDS = "test demo dummy sample asdf qwerty тест демо пример фыва".split()
 
+# So many records with one contact are a crowd, and no real name, address or site is longer.
 CROWD = 20
 LONGEST_VALUE = 300
 
-_FILLER_NAME = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(FILLER_WORDS)})(?!\p{{L}})|^\P{{L}}*\z|(\p{{L}})\1{{4}}"
+_FILLER_WORD = rf"(?<!\p{{L}})(?:{'|'.join(FILLER_WORDS)})(?!\p{{L}})"
+_FILLER_NAME = rf"(?iu){_FILLER_WORD}|^\P{{L}}*\z|(\p{{L}})\1{{4}}"
 _STAND_IN_ID = r"^c_(?:([0-9])\1*+|1234567?8?9?)\z"
 _PATTERN_PHONE = r"([0-9])\1{5}|1234567|7654321"
 
 
 def suspicious_records(valid: DataFrame, view: DataFrame) -> DataFrame:
-    """All valid records, by falling ``score`` from 0 to 1, with their ``position`` and ``reasons``."""
+    """All valid records with a ``score`` from 0 to 1, its ``reasons`` and their ``position``."""
     phone = F.col("phone_norm")
     own_signs = {
         "STAND_IN_ID": F.col("id").rlike(_STAND_IN_ID),
@@ -81,10 +83,8 @@ def suspicious_records(valid: DataFrame, view: DataFrame) -> DataFrame:
 
 def _against_keys(records: DataFrame, view: DataFrame) -> DataFrame:
     """Add the signs that come from others with the same id, entity key, contact or file."""
-    tables = {
-        "id": view.selectExpr("id", "true AS published"),
-        "dedup_key": with_entity_key(view).selectExpr("dedup_key", "true AS key_published").distinct(),
-    }
+    entities = with_entity_key(view).selectExpr("dedup_key", "true AS key_published").distinct()
+    tables = {"id": view.selectExpr("id", "true AS published"), "dedup_key": entities}
     for key, sign in (("phone_norm", "CROWDED_PHONE"), ("site_key", "CROWDED_SITE")):
         tables[key] = records.groupBy(key).agg(F.expr(f"count(*) >= {CROWD} AS {sign}")).where(sign)
     tables["source_file"] = records.groupBy("source_file").agg(

@@ -107,7 +107,9 @@ def _buckets(sets: DataFrame, share: Fraction) -> DataFrame:
                 F.expr("count(*) > 1 AS shared"),
             )
             .where("shared AND a_rows > 0 AND b_rows > 0")
-            .selectExpr("bucket", "a_rows", "b_rows", f"{splits_left} > 0 AND {worth_splitting} AS split")
+            .selectExpr(
+                "bucket", "a_rows", "b_rows", f"{splits_left} > 0 AND {worth_splitting} AS split"
+            )
         )
         sized = materialize(
             skew.lookup(entries, sizes, ["bucket"], ["set.set_id"], "inner").withColumn(
@@ -118,7 +120,9 @@ def _buckets(sets: DataFrame, share: Fraction) -> DataFrame:
         crowded = sized.where("split")
         if crowded.count() == 0:
             break
-    return reduce(DataFrame.union, settled).selectExpr("bucket", "a_rows", "b_rows", "set.*", "slack")
+    return reduce(DataFrame.union, settled).selectExpr(
+        "bucket", "a_rows", "b_rows", "set.*", "slack"
+    )
 
 
 def _candidates(buckets: DataFrame, share: Fraction) -> DataFrame:

@@ -112,7 +112,9 @@ LEFT JOIN categories k ON k.id = c.category_id
 """
 
 TOP_CATEGORIES_SQL = """
-WITH named AS (SELECT k.name AS category FROM companies c JOIN categories k ON k.id = c.category_id),
+WITH named AS (
+    SELECT k.name AS category FROM companies c JOIN categories k ON k.id = c.category_id
+),
 sizes AS (
     SELECT category, count(*) AS companies, (SELECT count(*) FROM named) AS total
     FROM named GROUP BY category

@@ -54,7 +54,8 @@ def check_directory_integrity(spark: SparkSession, folder: str) -> DataFrame:
 # The same results in DuckDB's SQL, as a specification that the tests hold the jobs to.
 
 REJECTS_BY_FILE_SQL = """
-SELECT *, rank() OVER (PARTITION BY source_file ORDER BY row_count DESC, reason_code)::INT AS position
+SELECT *,
+       rank() OVER (PARTITION BY source_file ORDER BY row_count DESC, reason_code)::INT AS position
 FROM (SELECT source_file, reason_code, count(*) AS row_count FROM staging_rejects GROUP BY ALL)
 """
 

@@ -47,23 +47,23 @@ def rerun_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = open_tables(spark, folder), Store.at(spark, None, "rerun-drill")
     prepare_store(store, tables, copied=["city_aliases"])
     pages, export = unpack_deliveries(tables)
+    logged = ("source", "rows_read", "rows_inserted", "rows_updated", "rows_rejected")
     sizes = {"companies": "companies", "rejects": "staging_rejects", "fixes": "load_fixes"}
 
     runs = []
     for number, (load, delivery) in enumerate([(load_pages, pages), (load_csv, export)] * 2, 1):
         state = load(store, delivery).state
         entry = state["load_runs"].where(F.col("id") == number)
-        runs.append(
-            entry.select(
-                F.lit(number).alias("run_no"),
-                *("source", "rows_read", "rows_inserted", "rows_updated", "rows_rejected"),
-                *(state[t].selectExpr("count(*)").scalar().alias(name) for name, t in sizes.items()),
-            )
-        )
+        counts = {
+            name: state[table].selectExpr("count(*)").scalar() for name, table in sizes.items()
+        }
+        runs.append(entry.select(F.lit(number).alias("run_no"), *logged).withColumns(counts))
     return reduce(DataFrame.union, runs)
 
 
-def restart_stopped_load(spark: SparkSession, folder: str, writes_before_stop: int = 3) -> DataFrame:
+def restart_stopped_load(
+    spark: SparkSession, folder: str, writes_before_stop: int = 3
+) -> DataFrame:
     """Stop a CSV load midway and start it again, to show that readers never see half a load.
 
     One row per table with the number of rows that a reader finds AFTER_STOP and AFTER_RESTART.

@@ -62,7 +62,9 @@ def canonicalize_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The city under its canonical name; unknown cities stay, and addresses are dropped."""
     tables = open_tables(spark, folder)
     cleaned = cleaning.clean_cities(feed(tables), tables["city_aliases"])
-    return cleaned.select(*POSITION, "city", F.col("city_status").alias("status"), _fix_codes("city"))
+    return cleaned.select(
+        *POSITION, "city", F.col("city_status").alias("status"), _fix_codes("city")
+    )
 
 
 def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,9 @@ def clean_sites(spark: SparkSession, folder: str) -> DataFrame:
 def check_phones(spark: SparkSession, folder: str) -> DataFrame:
     """The phone with its digits, and a warning if it is faulty; no number is ever dropped."""
     phone = F.col("phone")
-    cleaned = _cleaned(spark, folder, "phone").withColumn("phone_norm", contacts.phone_digits(phone))
+    cleaned = _cleaned(spark, folder, "phone").withColumn(
+        "phone_norm", contacts.phone_digits(phone)
+    )
     warning = contacts.phone_warning(phone, F.col("phone_norm")).alias("warning")
     return cleaned.select(*POSITION, phone, "phone_norm", warning, _fix_codes("phone"))
 

@@ -11,7 +11,9 @@ from firmroll.plans.inputs import company_view
 from firmroll.sources.store import Store, open_tables
 
 
-def answer_search_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def answer_search_requests(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The total, the clamped paging figures and the listed ids for every request of the log.
 
     The table ``answers`` is published with these and with each whole ``answer`` as JSON.
@@ -22,7 +24,8 @@ def answer_search_requests(spark: SparkSession, folder: str, output: str | None
         .withColumns({"company_ids": F.col("items.id"), "answer": search.answer_as_json()})
         .drop("items")
     )
-    return Store.at(spark, output, "answers").publish({"answers": answers})["answers"].drop("answer")
+    state = Store.at(spark, output, "answers").publish({"answers": answers})
+    return state["answers"].drop("answer")
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +40,7 @@ def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_name_search(spark: SparkSession, folder: str) -> DataFrame:
-    """For every searched text the ten most similar names, so that misspelt searches find something."""
+    """The ten most similar names for every searched text, so that a typing error finds some."""
     tables = open_tables(spark, folder)
     return similarity.similar_names(tables["search_requests"], tables["companies"])
 

@@ -51,7 +51,7 @@ class Section:
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the quality report; return its findings as ``section``, ``item``, ``metric``, ``value``."""
+    """Publish the quality report, and return its findings by section, item and metric."""
     return write_report(open_tables(spark, folder), Store.at(spark, output, "report"))["findings"]
 
 

@@ -23,18 +23,18 @@ _VERDICT_COLUMNS = (*POSITION, "id", "verdict", "twin_id")
 
 
 def screen_page_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The verdict on every item of the JSON pages. Rejected ones go to ``staging_rejects``."""
+    """The verdict on every item of the JSON pages. Rejected ones are quarantined."""
     tables = open_tables(spark, folder)
-    screened = _screen_pages(tables)
-    _publish_journal(Store.at(spark, output, "screening"), "staging_rejects", screened, _pages(tables))
+    screened, store = _screen_pages(tables), Store.at(spark, output, "screening")
+    _publish_journal(store, "staging_rejects", screened, _pages(tables))
     return screened.select(*_VERDICT_COLUMNS)
 
 
 def screen_export_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The verdict on every feed record against the directory. Rejected ones go to ``staging_rejects``."""
+    """The verdict on every feed record, given the directory. Rejected ones are quarantined."""
     tables = open_tables(spark, folder)
-    screened = _screen_feed(tables)
-    _publish_journal(Store.at(spark, output, "screening"), "staging_rejects", screened, _feeds(tables))
+    screened, store = _screen_feed(tables), Store.at(spark, output, "screening")
+    _publish_journal(store, "staging_rejects", screened, _feeds(tables))
     return screened.select(*_VERDICT_COLUMNS)
 
 
@@ -70,7 +70,9 @@ def extend_dimensions(spark: SparkSession, folder: str, output: str | None = Non
     before = staging.prepare_store(store, tables)
     change = store.begin()
     placed = staging.stage_dimensions(change, screening.accepted(_screen_feed(tables)))
-    change.replace("accepted_records", placed.select(*POSITION, *RECORD_FIELDS, "city_id", "category_id"))
+    change.replace(
+        "accepted_records", placed.select(*POSITION, *RECORD_FIELDS, "city_id", "category_id")
+    )
     after = change.commit()
 
     def listed(field: str, table: str) -> DataFrame:
@@ -92,7 +94,7 @@ def extend_dimensions(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def replace_file_journals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace the journal rows of the JSON pages by today's findings; count rows before and after."""
+    """Replace the JSON pages' journal rows by today's findings; count rows before and after."""
     tables, store = open_tables(spark, folder), Store.at(spark, output, "journals")
     before = staging.prepare_store(store, tables)
     change = store.begin()
@@ -115,7 +117,9 @@ def replace_file_journals(spark: SparkSession, folder: str, output: str | None =
     )
 
 
-def release_from_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def release_from_quarantine(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The quarantined records that today's directory would accept, with shifted columns put back.
 
     Publishes them as ``released`` and the rest of the quarantine as ``staging_rejects``.

@@ -18,22 +18,32 @@ from firmroll.sources.tables import TableFiles, Tables
 
 STORE_TABLES = (*LOADED_TABLES, "city_aliases")
 
-_JOURNAL_ROWS = {"staging_rejects": journals.quarantine_rows, "load_fixes": journals.correction_rows}
+_JOURNAL_ROWS = {
+    "staging_rejects": journals.quarantine_rows,
+    "load_fixes": journals.correction_rows,
+}
 
 
 def prepare_store(
-    store: Store, seed: Tables | None = None, copied: Sequence[str] = STORE_TABLES
+    store: Store,
+    seed: Tables | None = None,
+    copied: Sequence[str] = STORE_TABLES,
+    share_files: bool = True,
 ) -> Snapshot:
     """Create the directory's tables that the store lacks, and leave the others as they are.
 
     A missing table starts as a copy from ``seed`` if it is among ``copied`` and exists there.
-    Otherwise it starts empty, except that the city aliases start with the large cities.
+    Otherwise it starts empty, except that the city aliases start with the large cities. With
+    ``share_files`` a copy costs nothing, but the seed's files must then stay as they are.
     """
     change = store.begin()
     missing = [name for name in STORE_TABLES if name not in change]
     for name in missing:
-        if seed is not None and name in copied and seed.exists(name):
+        seeded = seed is not None and name in copied and seed.exists(name)
+        if seeded and share_files:
             change.adopt(seed, name)
+        elif seeded:
+            change.replace(name, seed[name])
         elif name == "city_aliases":
             change.replace(name, starter_aliases(store.spark))
         else:
@@ -43,7 +53,9 @@ def prepare_store(
 
 def starter_aliases(spark: SparkSession) -> DataFrame:
     """The ``city_aliases`` of a store that was given none."""
-    spellings = [(text, city) for city, others in STARTER_CITIES.items() for text in (city, *others)]
+    spellings = [
+        (text, city) for city, others in STARTER_CITIES.items() for text in (city, *others)
+    ]
     rows = spark.createDataFrame(spellings, "spelling string, city_name string").coalesce(1)
     return rows.select(city_key(F.col("spelling")).alias("alias_key"), "city_name")
 

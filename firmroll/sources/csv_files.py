@@ -98,7 +98,9 @@ def describe_formats(files: DataFrame) -> DataFrame:
     own_end = F.col("ended") | (F.col("index") < F.col("last"))
     crlf = F.when(own_end, record.endswith("\r"))
     line_ends = (
-        F.when(F.min(crlf) != F.max(crlf), "MIXED").when(F.min(crlf), "CRLF").when(~F.min(crlf), "LF")
+        F.when(F.min(crlf) != F.max(crlf), "MIXED")
+        .when(F.min(crlf), "CRLF")
+        .when(~F.min(crlf), "LF")
     )
     below_header = F.col("index") > 0
     return (
@@ -125,7 +127,9 @@ def _without_mark(text: Column) -> Column:
 def _terminated(files: DataFrame) -> DataFrame:
     """Each body as ``text`` without byte order mark and with a line end after every record."""
     text = F.col("text")
-    ended = F.when((text == "") | text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\r\n")))
+    ended = F.when((text == "") | text.endswith("\n"), text).otherwise(
+        F.concat(text, F.lit("\r\n"))
+    )
     unmarked = files.withColumn("text", _without_mark(F.col("body")))
     return unmarked.withColumn("text", ended)
 
@@ -154,7 +158,9 @@ def _header(record: Column) -> Column:
 
 def _layout(header: Column) -> Column:
     """For each of the nine fields the index of the last cell of its name, or null."""
-    places = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("at")))
+    places = F.transform(
+        header, lambda name, index: F.struct(name.alias("name"), index.alias("at"))
+    )
     return F.transform(
         F.lit(list(RECORD_FIELDS)),
         lambda field: F.array_max(F.filter(places, lambda place: place["name"] == field)["at"]),
@@ -190,7 +196,7 @@ def _cut_large_files(delivery: Delivery) -> DataFrame:
 
 
 def _lines(delivery: Delivery) -> DataFrame:
-    """The lines of large files, each with the ``block`` of its file and a rising ``line`` number."""
+    """The lines of large files, in order, each with the ``block`` of its file that it began in."""
     scan = delivery.spark.read.text(delivery.folder, lineSep="\n")
     return scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(delivery.spark)).select(
         delivery.file_name().alias("file_name"),
@@ -244,7 +250,9 @@ def _accumulate_state(steps: DataFrame, order: Window) -> DataFrame:
     flipped, settled = F.col("flipped"), F.col("settled")
     return (
         steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-        .withColumn("settled", F.last(F.when(outside == inside, outside != flipped), True).over(order))
+        .withColumn(
+            "settled", F.last(F.when(outside == inside, outside != flipped), True).over(order)
+        )
         .withColumns(
             {
                 "if_outside": F.coalesce(settled, F.lit(False)) != flipped,

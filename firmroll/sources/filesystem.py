@@ -69,5 +69,6 @@ class Location:
 
 def _texts(jvm, array) -> list[str]:
     """The elements of a Java array as text."""
-    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    elements = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+    joined = elements.mkString("\0")
     return joined.split("\0") if joined else []

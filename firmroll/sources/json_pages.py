@@ -48,9 +48,8 @@ def parse_pages(files: DataFrame) -> DataFrame:
         f"content {PAGE_SCHEMA}, complete boolean, _corrupt_record string",
         _STRICT_JSON,
     )
-    readable = F.expr(
-        "parsed.complete IS NOT NULL AND parsed.content IS NOT NULL AND parsed._corrupt_record IS NULL"
-    )
+    intact = F.col("parsed._corrupt_record").isNull() & F.col("parsed.complete").isNotNull()
+    readable = intact & F.col("parsed.content").isNotNull()
 
     def declared(member: str) -> Column:
         value = F.col(f"parsed.content.{member}")
@@ -100,7 +99,9 @@ def records_from_json(rows: DataFrame, column: str) -> DataFrame:
     envelope = F.try_parse_json(_enveloped(F.col(column)))
     complete = F.try_variant_get("_envelope", "$.complete", "boolean")
     item = F.when(complete, F.try_variant_get("_envelope", "$.content", "variant"))
-    items = rows.withColumn("_envelope", envelope).withColumns({"item": item, "item_text": F.col(column)})
+    items = rows.withColumn("_envelope", envelope).withColumns(
+        {"item": item, "item_text": F.col(column)}
+    )
     return _with_fields(items, RECORD_FIELDS).drop("_envelope", "item")
 
 

@@ -86,7 +86,7 @@ class Store:
         newest = self.snapshot().version
         kept = (self.snapshot(version) for version in range(newest, max(newest - keep, 0), -1))
         named = {path for state in kept for table in state.files.values() for path in table.paths}
-        return [path for path in Location(self.spark, self.root).find("tables/*/*") if path not in named]
+        return sorted(set(Location(self.spark, self.root).find("tables/*/*")) - named)
 
     def begin(self) -> Transaction:
         """Start changing the newest state."""
@@ -109,13 +109,15 @@ class Store:
 class Transaction(Snapshot):
     """The next version of a store, invisible to others until :meth:`commit`.
 
-    It reads its own writes. Different tables may be written from different threads.
+    It reads its own writes, while ``base`` remains the state that it began with. Different tables
+    may be written from different threads.
     """
 
     def __init__(self, store: Store) -> None:
         base = store.snapshot()
         super().__init__(store.spark, base.files, base.version + 1, base.notes)
         self.store = store
+        self.base = base
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back from their files."""
@@ -151,7 +153,10 @@ class Transaction(Snapshot):
         # The store's own folders are named relative to its root, so that it can be moved.
         root = f"{self.store.root}/"
         tables = {
-            name: {"schema": table.schema, "paths": [path.removeprefix(root) for path in table.paths]}
+            name: {
+                "schema": table.schema,
+                "paths": [path.removeprefix(root) for path in table.paths],
+            }
             for name, table in sorted(self.files.items())
         }
         manifest = {"version": self.version, "tables": tables, "notes": self.notes}
@@ -183,7 +188,7 @@ class Transaction(Snapshot):
         return tuple(spared)
 
     def _assemble(self, name: str, kept: tuple[str, ...], added: TableFiles) -> DataFrame:
-        """Let the table consist of ``kept`` and ``added``, merging small folders if there are many."""
+        """Make the table of ``kept`` and ``added``, merging small folders if there are many."""
         if len(kept) >= FOLDERS_PER_TABLE.of(self.spark):
             half = len(kept) // 2 + 1
             by_size = sorted(kept, key=lambda path: Location(self.spark, path).size())

@@ -64,7 +64,9 @@ class Tables:
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per named table: ``table_name`` and ``row_count``."""
-        counts = (self[n].selectExpr(f"'{n}' AS table_name", "count(*) AS row_count") for n in names)
+        counts = (
+            self[n].selectExpr(f"'{n}' AS table_name", "count(*) AS row_count") for n in names
+        )
         return reduce(DataFrame.union, counts)
 
     def spread(self, name: str, *key: str, split_bytes: int = 4 << 20) -> DataFrame:

@@ -48,7 +48,9 @@ def _apply(change: Transaction, records: DataFrame) -> None:
         bars = _bars(earlier, +1)
 
     current = change.append(VERSIONS, publishing.not_superseded(newest, earlier))
-    replaced = publishing.latest_per_id(earlier.join(current, "id", "left_semi"), ["version"], *_RATED)
+    replaced = publishing.latest_per_id(
+        earlier.join(current, "id", "left_semi"), ["version"], *_RATED
+    )
     histogram = (
         bars.union(_bars(current, +1))
         .union(_bars(replaced, -1))

@@ -38,13 +38,19 @@ def stream_shared_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _holders(state: Tables) -> DataFrame:
     """The contacts of companies and of records seen, the latter with the time ``seen_at``."""
-    return state[SIGHTINGS].unionByName(company_contacts(state["companies"]), allowMissingColumns=True)
+    return state[SIGHTINGS].unionByName(
+        company_contacts(state["companies"]), allowMissingColumns=True
+    )
 
 
 def _apply(change: Transaction, records: DataFrame) -> None:
     given = by_contact(cleaning.valid_records(records, change["city_aliases"]), "id", "received_at")
     sightings = given.groupBy(*_CONTACT, "id").agg(F.expr("min(received_at) AS seen_at"))
-    quiet = change.append(SIGHTINGS, sightings).groupBy(*_CONTACT).agg(F.expr("min(seen_at) AS first_seen"))
+    quiet = (
+        change.append(SIGHTINGS, sightings)
+        .groupBy(*_CONTACT)
+        .agg(F.expr("min(seen_at) AS first_seen"))
+    )
     if ALERTS in change:
         quiet = quiet.join(change[ALERTS], _CONTACT, "left_anti")
 

@@ -59,7 +59,9 @@ def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -
     screened = screening.screen_page_items(items, change["city_aliases"], scope=page)
 
     def stage_companies() -> None:
-        newest = publishing.latest_per_id(screening.accepted(screened), page, "source_file", *VALUE_FIELDS)
+        newest = publishing.latest_per_id(
+            screening.accepted(screened), page, "source_file", *VALUE_FIELDS
+        )
         newest = materialize(publishing.not_superseded(newest, change.get(VERSIONS)))
         run_together(
             change.spark,

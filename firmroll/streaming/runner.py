@@ -1,4 +1,4 @@
-"""Applying each micro-batch of a stream to a store exactly once, and replaying tables as streams."""
+"""Applying each batch of a stream to a store exactly once, and replaying archives as streams."""
 
 from __future__ import annotations
 

@@ -138,18 +138,21 @@ def _page_files():
     def raw(name, body):
         return {"file_name": name, "fetched_at": at(0), "body": body}
 
-    numbers = (
-        '{"total": 7.9, "items": [{"id": "c_730001", "name": 12.0, "rating": 45e-1, "phone": 7e10,'
-        ' "reviews_count": 1.20E2, "address": 1.5e-7}, {"id": 730002, "name": "12.0", "rating": 4.50,'
-        ' "reviews_count": "12.0", "site": 100.0, "city": 1e21, "address": "1.0E3"},'
-        ' {"id": "c_730003", "name": "первое", "name": "\\u0432торое\\n", "rating": true}]}'
-    )
+    numbers = r"""{"total": 7.9, "items": [
+        {"id": "c_730001", "name": 12.0, "rating": 45e-1, "phone": 7e10, "reviews_count": 1.20E2,
+         "address": 1.5e-7},
+        {"id": 730002, "name": "12.0", "rating": 4.50, "reviews_count": "12.0", "site": 100.0,
+         "city": 1e21, "address": "1.0E3"},
+        {"id": "c_730003", "name": "первое", "name": "\u0432торое\n", "rating": true}
+    ]}"""
     nested = record(730004, category=["a", {"b": 1}], address={"street": "Мира", "house": 1})
     return [
         raw("page_0.json", '{"total": "9", "items": null}'),
         raw("page_00.json", numbers),
         page("page_9001.json", [nested, None, 5, '{"id": "c_730005"}', [record(730006)], {}]),
-        page("page_9002.json", [record(730010, rating=7), record(730010), record(730010)], hours=900),
+        page(
+            "page_9002.json", [record(730010, rating=7), record(730010), record(730010)], hours=900
+        ),
         page("page_90010.json", [record(730010, name="Раньше"), record(730011, name="раньше")]),
         page("page_9003.json", [record(730011), record(700005, category="Ёжиков"), record(700001)]),
         raw("page_9004.json", ""),
@@ -178,7 +181,9 @@ CSV_BODIES = {
         f',3,,{PHONE}\r\n\r\n,,\r\n"","",""\r\nc_740002,Слэш\\,"""",,,"4,5",,,,лишняя\r\n'
         "c_700005,Снова здесь\r\nc_730010,Уже на страницах\r\n\r\n"
     ),
-    "_reordered.csv": 'name,Site,"id",name\nПервое,x,c_740003,Второе\nКороткая,x,c_740004\n \nИ, ,c_740005,"\r"',
+    "_reordered.csv": (
+        'name,Site,"id",name\nПервое,x,c_740003,Второе\nКороткая,x,c_740004\n \nИ, ,c_740005,"\r"'
+    ),
     ".stray:quote[1].CSV": 'id,name,city\nc_740006,Экран 15" и пр,Уфа\nc_740007,ООО "Б",Уфа',
 }
 
@@ -191,7 +196,9 @@ def _staging_rejects():
 
     def pointer(number, start, target):
         reason = f"как c_12345, то есть c_{target}, а не c_700001"
-        return reject(number, {}, reason_code="DUPLICATE_COMPANY", external_id=f"c_{start}", reason=reason)
+        return reject(
+            number, {}, reason_code="DUPLICATE_COMPANY", external_id=f"c_{start}", reason=reason
+        )
 
     shifted = {"category": " ёжиков", "city": "ул. Мира, д. 9"}
     arrows = [(750000 + n, 750001 + n) for n in range(20)] + [(750020, 700001), (700002, 750000)]
@@ -223,13 +230,16 @@ def _load_fixes():
 
 
 def _search_requests():
-    texts = ["%", "_a\\", "😀", "b 😀", "ВЕСЁЛЫЙ", "веселый молочник", f"{NBSP}о ", "", "близнец", "нигде"]
-    numbers = ["0", "-3", "2.9", "1e1", " 2 ", "", "last", "2,5", "9" * 30, "1e999", "Infinity", ".9"]
+    texts = f"%|_a\\|😀|b 😀|ВЕСЁЛЫЙ|веселый молочник|{NBSP}о ||близнец|нигде".split("|")
+    numbers = f"0|-3|2.9|1e1| 2 ||last|2,5|{'9' * 30}|1e999|Infinity|.9".split("|")
     wishes = [{"q": text} for text in texts]
     wishes += [{"page": text, "per_page": "7"} for text in numbers]
     wishes += [{"q": "о", "page": "2", "per_page": text} for text in numbers]
     wishes += [{"city": "Ёжиков"}, {"city": "ёжиков"}, {"city": " "}, {"category": "Кафе «Ёж»"}]
-    wishes += [{"q": "близ", "city": "Ёжиков", "category": "Кафе «Ёж»"}, {"city": "", "category": ""}]
+    wishes += [
+        {"q": "близ", "city": "Ёжиков", "category": "Кафе «Ёж»"},
+        {"city": "", "category": ""},
+    ]
     requests = [{"request_id": 9000 + n, "requested_at": at(0), **w} for n, w in enumerate(wishes)]
     return requests + requests[:3]
 
@@ -248,7 +258,9 @@ def write_sample_with_awkward_rows(folder):
             {"alias_key": "ю", "city_name": "Юг"},
         ],
         "page_files": _page_files(),
-        "csv_files": [{"file_name": n, "received_at": at(0), "body": b} for n, b in CSV_BODIES.items()],
+        "csv_files": [
+            {"file_name": n, "received_at": at(0), "body": b} for n, b in CSV_BODIES.items()
+        ],
         "staging_rejects": _staging_rejects(),
         "load_fixes": _load_fixes(),
         "search_requests": _search_requests(),

@@ -26,7 +26,11 @@ class Dataset:
         cities = {row["id"]: row["name"] for row in self["cities"]}
         categories = {row["id"]: row["name"] for row in self["categories"]}
         return [
-            {**row, "city": cities.get(row["city_id"]), "category": categories.get(row["category_id"])}
+            {
+                **row,
+                "city": cities.get(row["city_id"]),
+                "category": categories.get(row["category_id"]),
+            }
             for row in self["companies"]
         ]
 

@@ -75,7 +75,9 @@ def clean_company_records(data):
 
 
 def validate_records(data):
-    return [(*position(row), row["errors"], next(iter(row["errors"]), None)) for row in data.cleaned]
+    return [
+        (*position(row), row["errors"], next(iter(row["errors"]), None)) for row in data.cleaned
+    ]
 
 
 def repair_mojibake(data):
@@ -88,17 +90,20 @@ def repair_mojibake(data):
 def normalize_text(data):
     fields = ("id", "name", "category", "address")
     for row in data.cleaned:
-        made = Counter(codes(row, *fields))
-        yield *position(row), *pick(row, *fields), made["MOJIBAKE_FIXED"], made["WHITESPACE_TRIMMED"]
+        made = pick(Counter(codes(row, *fields)), "MOJIBAKE_FIXED", "WHITESPACE_TRIMMED")
+        yield *position(row), *pick(row, *fields), *made
 
 
 def canonicalize_cities(data):
-    return [(*position(row), row["city"], row["status"], codes(row, "city")) for row in data.cleaned]
+    return [
+        (*position(row), row["city"], row["status"], codes(row, "city")) for row in data.cleaned
+    ]
 
 
 def parse_ratings(data):
     for row in data.cleaned:
-        yield *position(row), row["rating"], next(iter(codes(row, "rating")), None), row["rating_error"]
+        fix_code = next(iter(codes(row, "rating")), None)
+        yield *position(row), row["rating"], fix_code, row["rating_error"]
 
 
 def parse_review_counts(data):
@@ -192,7 +197,7 @@ def check_directory_integrity(data):
             "AUDIT_ORDER": lambda c: c["updated_at"] < c["created_at"],
         },
         "load_runs": {
-            "FINISHED": lambda run: not run["finished_at"] or run["finished_at"] < run["started_at"],
+            "FINISHED": lambda x: not x["finished_at"] or x["finished_at"] < x["started_at"],
             "COUNTS_ADD_UP": lambda run: run["rows_read"]
             != sum(pick(run, "rows_inserted", "rows_updated", "rows_rejected")),
         },
@@ -248,7 +253,8 @@ def contact_warnings(data):
                 yield *position(row), "BAD_PHONE", row["id"], row["phone"], None
         for kind, value in r.contacts(row) if row["verdict"] == "ACCEPTED" else []:
             if (kind, value) in holder:
-                yield *position(row), f"SHARED_{kind.upper()}", row["id"], value, holder[kind, value]
+                code = f"SHARED_{kind.upper()}"
+                yield *position(row), code, row["id"], value, holder[kind, value]
             holder[kind, value] = row["id"]
 
 
@@ -319,8 +325,8 @@ def load_all_sources(data):
 def rerun_all_loads(data):
     directory = Directory(data, empty=True)
     for number, load in enumerate([directory.load_pages, directory.load_csv] * 2, 1):
-        sizes = load().sizes()
-        yield number, *directory.runs[-1], *pick(sizes, "companies", "staging_rejects", "load_fixes")
+        sizes = pick(load().sizes(), "companies", "staging_rejects", "load_fixes")
+        yield number, *directory.runs[-1], *sizes
 
 
 def restart_stopped_load(data):
@@ -376,7 +382,8 @@ def export_overlap(data):
     for file, rows in grouped(data.cleaned, "source_file").items():
         n = Counter(map(kind, rows))
         share = percent(n["unchanged"] + n["changed"], len(rows) - n["invalid"])
-        yield file, len(rows), *pick(n, "invalid", "unchanged", "changed", "renumbered", "unseen"), share
+        counts = pick(n, "invalid", "unchanged", "changed", "renumbered", "unseen")
+        yield file, len(rows), *counts, share
 
 
 def match_by_contacts(data):

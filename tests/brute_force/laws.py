@@ -14,9 +14,14 @@ CUT_OFF = datetime(2025, 7, 1, tzinfo=UTC)
 
 def approx_distinct_counts(rows, data):
     periods = {**grouped(data.cleaned, lambda row: f"{row['received_at']:%F}"), "all": data.cleaned}
-    assert sorted(row[:2] for row in rows) == sorted((p, len(group)) for p, group in periods.items())
+    assert (
+        sorted(row[:2] for row in rows) == sorted((p, len(group)) for p, group in periods.items())
+    )
     for period, _, *estimates in rows:
-        keys = [(x["id"], x["key"], r.digits(x["phone"]), r.site_key(x["site"])) for x in periods[period]]
+        keys = [
+            (x["id"], x["key"], r.digits(x["phone"]), r.site_key(x["site"]))
+            for x in periods[period]
+        ]
         for column, estimate in enumerate(estimates):
             exact = len({key[column] for key in keys} - {None})
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
@@ -55,7 +60,11 @@ def extend_dimensions(rows, data):
         assert sorted(name for name, *_ in own) == sorted({*given, *uses})
         assert len({number for _, number, *_ in own}) == len(own)
         for name, number, is_new, records in own:
-            assert (number, is_new, records) == (given.get(name, number), name not in given, uses[name])
+            assert (number, is_new, records) == (
+                given.get(name, number),
+                name not in given,
+                uses[name],
+            )
 
 
 def learn_duplicate_matcher(rows, data):
@@ -70,8 +79,12 @@ def learn_duplicate_matcher(rows, data):
 
 
 def predict_categories(rows, data):
-    taught = {c["id"]: c["category"] for c in data.view if c["category"] and c["created_at"] < CUT_OFF}
-    wanted = [pick(company, "id", "category") for company in data.view if company["id"] not in taught]
+    taught = {
+        c["id"]: c["category"] for c in data.view if c["category"] and c["created_at"] < CUT_OFF
+    }
+    wanted = [
+        pick(company, "id", "category") for company in data.view if company["id"] not in taught
+    ]
     assert sorted(row[:2] for row in rows) == sorted(wanted)
     categories = set(taught.values())
     for *_, category, confidence in rows:

@@ -9,7 +9,9 @@ from fractions import Fraction
 
 FIELDS = ("id", "name", "category", "city", "address", "rating", "reviews_count", "site", "phone")
 VALUES = FIELDS[1:]
-SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f\x85")
+SPACES = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f\x85"
+)
 SPACES += chr(0xFEFF)
 NO_VALUE = {"n/a", "na", "нет", "нет данных", "нет сайта", "none", "null", "undefined", "-", "—"}
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -144,12 +146,13 @@ def clean(raw, aliases):
 
     row["rating"], row["rating_error"] = rating_of(row["rating"])
     row["reviews_count"], row["count_error"] = count_of(row["reviews_count"])
+    category_is_city = row["category"] and city_key(row["category"]) in aliases
     broken = {
         "EMPTY_ROW": not any((raw[field] or "").strip(SPACES) for field in FIELDS),
         "MISSING_ID": row["id"] is None,
         "BAD_ID": row["id"] and not GOOD_ID.fullmatch(row["id"]),
         "MISSING_NAME": row["name"] is None,
-        "COLUMN_SHIFT": not row["city"] and row["category"] and city_key(row["category"]) in aliases,
+        "COLUMN_SHIFT": category_is_city and row["city"] is None,
         "BAD_RATING": row["rating_error"],
         "BAD_REVIEWS_COUNT": row["count_error"],
     }

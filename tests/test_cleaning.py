@@ -18,7 +18,14 @@ from tests.brute_force import records as brute_force
 from tests.helpers import assert_same_rows, feed, frame, misread, record
 
 NBSP = chr(0xA0)
-SOUND_TEXTS = ["Ростов-на-Дону", "Рекламное агентство", "АО «Сфера»", "IT-интегратор", "Moscow", "В°"]
+SOUND_TEXTS = [
+    "Ростов-на-Дону",
+    "Рекламное агентство",
+    "АО «Сфера»",
+    "IT-интегратор",
+    "Moscow",
+    "В°",
+]
 
 # Field, cell, cleaned value, fix codes, first error.
 EXAMPLES = [
@@ -54,7 +61,10 @@ EXAMPLES = [
     ("reviews_count", "42", 42, [], None),
     ("reviews_count", None, 0, [], None),
     ("reviews_count", "-0", 0, [], None),
-    *(("reviews_count", t, None, [], "BAD_REVIEWS_COUNT") for t in ("45.5", "-10", "N/A", "2147483648")),
+    *(
+        ("reviews_count", t, None, [], "BAD_REVIEWS_COUNT")
+        for t in ("45.5", "-10", "N/A", "2147483648")
+    ),
     ("site", "http://a-b-1.example", "http://a-b-1.example", [], None),
     ("site", "HTP://a.example", "http://a.example", ["SITE_SCHEME_FIXED"], None),
     ("site", "htps://", None, ["SITE_SCHEME_FIXED", "PLACEHOLDER_TO_NULL"], None),
@@ -90,7 +100,9 @@ def cleaned_examples(clean):
 def test_example(cleaned_examples, index):
     field, _, value, codes, error = EXAMPLES[index]
     row = cleaned_examples[index]
-    assert (row[field], [fix.fix_code for fix in row.fixes], row.first_error) == (value, codes, error)
+    assert (
+        (row[field], [fix.fix_code for fix in row.fixes], row.first_error) == (value, codes, error)
+    )
 
 
 def test_entity_key_ignores_style_but_not_place(clean):
@@ -127,7 +139,8 @@ def generated_cells(count):
         *" \t\n-—.,+eE05917ёЁРСВ»°µИя/?😀",
         *(NBSP, chr(0xFEFF), chr(0xFFFD), chr(0x2009), chr(0x180E), "\x98", "\x85", "\x00"),
         *("c_", "000001", "ооо", "ИП ", "htp://", "HTPS://", "https://", "a.ru", "ул.", "д. 1"),
-        *("офис", "мск", "Уфа", "нет", "N/A", misread("Ёж"), misread("Р"), misread("«"), misread("€")),
+        *("офис", "мск", "Уфа", "нет", "N/A"),
+        *map(misread, ("Ёж", "Р", "«", "€")),
     ]
     pick = random.Random(7)
     return ["".join(pick.choices(fragments, k=pick.choice([1, 2, 2, 3, 5]))) for _ in range(count)]

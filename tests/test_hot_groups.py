@@ -45,7 +45,9 @@ def test_numbers_and_predecessors_continue_across_the_slices_of_a_group(rows):
     keyed, group = rows.dropna(), Window.partitionBy("key").orderBy("value", "id")
     numbered = ordering.number_within(keyed, ["key"], ["value", "id"])
     chained = ordering.with_previous(keyed, ["key"], ["value", "id"], "id", "previous")
-    assert_same_rows(numbered.select("id", "position"), keyed.select("id", F.row_number().over(group)))
+    assert_same_rows(
+        numbered.select("id", "position"), keyed.select("id", F.row_number().over(group))
+    )
     assert_same_rows(chained.select("id", "previous"), keyed.select("id", F.lag("id").over(group)))
     assert largest_partition(chained.where("previous IS NULL OR previous >= 0")) < ROWS / 3
 
@@ -72,6 +74,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, configure):
 def test_long_chains_end_and_long_circles_do_not(spark):
     chain = [(node, node + 1) for node in range(130)]
     into_circle = [(node, node + 1) for node in range(1000, 1300)] + [(1300, 1100)]
-    walks = graphs.follow_pointers(spark.createDataFrame(chain + into_circle, "node long, target long"))
+    walks = graphs.follow_pointers(
+        spark.createDataFrame(chain + into_circle, "node long, target long")
+    )
     ended = [(node, 130, 130 - node) for node, _ in chain]
     assert_same_rows(walks, ended + [(node, None, None) for node, _ in into_circle])

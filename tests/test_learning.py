@@ -14,13 +14,18 @@ def sample(name):
 
 
 def test_matcher_is_accurate_and_ignores_sides_row_order_and_later_verdicts(spark, tmp_path):
-    scores = learn_duplicate_matcher(spark, sample_folder("sf0.01"), str(tmp_path / "out")).collect()
+    scores = learn_duplicate_matcher(
+        spark, sample_folder("sf0.01"), str(tmp_path / "out")
+    ).collect()
     verdicts = {review["review_id"]: review["same_company"] for review in sample("pair_reviews")}
     judged = [(row.predicted_same, verdicts[row.review_id]) for row in scores]
-    hits, errors = judged.count((True, True)), judged.count((True, False)) + judged.count((False, True))
+    hits = judged.count((True, True))
+    errors = judged.count((True, False)) + judged.count((False, True))
     f1 = 2 * hits / (2 * hits + errors)
     assert f1 >= 0.9
-    assert open_tables(spark, tmp_path / "out")["pair_scores_quality"].first().f1 == pytest.approx(f1)
+    assert (
+        open_tables(spark, tmp_path / "out")["pair_scores_quality"].first().f1 == pytest.approx(f1)
+    )
 
     swapped = [
         {**review, "left_id": review["right_id"], "right_id": review["left_id"]}
@@ -34,12 +39,15 @@ def test_matcher_is_accurate_and_ignores_sides_row_order_and_later_verdicts(spar
 
 def test_categories_are_accurate_and_ignore_case_and_the_answers(spark, tmp_path):
     predicted = predict_categories(spark, sample_folder("sf0.01"), str(tmp_path / "out")).collect()
-    right = [row.predicted_category == row.known_category for row in predicted if row.known_category]
+    right = [
+        row.predicted_category == row.known_category for row in predicted if row.known_category
+    ]
     reported = open_tables(spark, tmp_path / "out")["predicted_categories_quality"].first()
     assert reported.accuracy == pytest.approx(sum(right) / len(right)) and reported.accuracy >= 0.45
 
     shouted = [
-        {**row, "name": row["name"].upper()} | ({"category_id": 1} if row["created_at"] >= CUT_OFF else {})
+        {**row, "name": row["name"].upper()}
+        | ({"category_id": 1} if row["created_at"] >= CUT_OFF else {})
         for row in reversed(sample("companies"))
     ]
     altered = write_tables(tmp_path / "in", companies=shouted, categories=sample("categories"))
@@ -65,10 +73,14 @@ def test_planted_records_rank_above_ordinary_ones_and_say_why(spark, tmp_path):
         tmp_path,
         companies=[company(n, address=f"д. {n}", rating=f"{3 + n % 2}.5") for n in range(1, 60)],
         export_rows=feed([*map(ordinary, range(1000, 1030)), *plants.values()])
-        + feed([ordinary(n, rating="5", site="https://x.example") for n in range(3000, 3030)], "b.csv"),
+        + feed(
+            [ordinary(n, rating="5", site="https://x.example") for n in range(3000, 3030)], "b.csv"
+        ),
     )
     ranked = sorted(score_suspicious_records(spark, folder).collect())
     reasons = {row.id: " ".join(row.reasons) for row in ranked}
     assert [reasons[plant["id"]] for plant in plants.values()] == list(plants)
     assert reasons["c_003000"] == "INFLATED_FILE CROWDED_SITE"
-    assert [(row.id, row.score) for row in ranked[-30:]] == [(f"c_00{n}", 0) for n in range(1000, 1030)]
+    assert [(row.id, row.score) for row in ranked[-30:]] == [
+        (f"c_00{n}", 0) for n in range(1000, 1030)
+    ]

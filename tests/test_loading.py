@@ -39,14 +39,22 @@ EXPORT = {
 @pytest.fixture(scope="module")
 def seed(spark, tmp_path_factory):
     def earlier(files, **columns):
-        return [{"id": n, "source_file": f, "created_at": at(-1), **columns} for n, f in enumerate(files)]
+        return [
+            {"id": n, "source_file": f, "created_at": at(-1), **columns}
+            for n, f in enumerate(files)
+        ]
 
     folder = write_tables(
         tmp_path_factory.mktemp("seed"),
-        companies=[company(1, source="unknown", site="https://old.example"), company(2, source="review_csv")],
+        companies=[
+            company(1, source="unknown", site="https://old.example"),
+            company(2, source="review_csv"),
+        ],
         cities=[{"id": 7, "name": "Тула"}],
         city_aliases=[{"alias_key": "мск", "city_name": "Москва"}],
-        staging_rejects=earlier(["page_2.json", "emptied.csv", "notes.txt"], reason_code="OLD", reason=""),
+        staging_rejects=earlier(
+            ["page_2.json", "emptied.csv", "notes.txt"], reason_code="OLD", reason=""
+        ),
         load_fixes=earlier(["page_1.json", "other.csv"], field="id", fix_code="OLD"),
     )
     return open_tables(spark, folder)
@@ -74,7 +82,9 @@ def store(spark, seed, tmp_path):
 def test_an_update_takes_all_values_but_keeps_its_origin(loads):
     updated = company_view(loads[0].state).where("id = 'c_000001'")
     assert_same_rows(
-        updated.select("name", "city", "reviews_count", "site", "source", "created_at", "updated_at"),
+        updated.select(
+            "name", "city", "reviews_count", "site", "source", "created_at", "updated_at"
+        ),
         [("Новое имя", "Москва", 12, None, "unknown", at(-9000), loads[0].started_at)],
     )
 
@@ -122,13 +132,13 @@ def test_a_quarantined_item_keeps_members_that_the_directory_ignores(loads):
 
 def test_runs_are_logged_with_findings_that_did_not_block_them(loads):
     pages, export = loads
+    runs = export.state["load_runs"].where("started_at < finished_at")
     assert_same_rows(
-        export.state["load_runs"].where("started_at < finished_at").drop("started_at", "finished_at"),
-        [
-            (1, "json_pages", 3, 1, 1, 1, "declared total: 4; unreadable pages: 1"),
-            (2, "review_csv", 3, 1, 0, 2, "ids already published: 1; odd headers: 2; contact warnings: 1"),
-        ],
+        runs.drop("started_at", "finished_at"),
+        [(1, "json_pages", 3, 1, 1, 1, pages.notes), (2, "review_csv", 3, 1, 0, 2, export.notes)],
     )
+    assert pages.notes == "declared total: 4; unreadable pages: 1"
+    assert export.notes == "ids already published: 1; odd headers: 2; contact warnings: 1"
     assert (pages.rejects, export.fixes) == ({"BAD_RATING": 1}, {"DECIMAL_COMMA_FIXED": 1})
 
 
@@ -150,7 +160,9 @@ def test_preparing_again_changes_nothing(store):
 
 
 def test_pages_without_any_item_make_a_run_that_read_nothing(spark, store, tmp_path):
-    result = loading.load_pages(store, Delivery(spark, write_files(tmp_path / "in", {"page_2.json": ""})))
+    result = loading.load_pages(
+        store, Delivery(spark, write_files(tmp_path / "in", {"page_2.json": ""}))
+    )
     assert (result.read, result.notes) == (0, "declared total: None; unreadable pages: 1")
     assert result.state["staging_rejects"].count() == 2
 

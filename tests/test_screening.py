@@ -45,7 +45,9 @@ def verdicts(screened):
 
 def test_in_pages_only_a_valid_item_claims_its_id(spark):
     pages = json_pages.parse_pages(frame(spark, "page_files", [page("page_1.json", RECORDS)]))
-    screened = screening.screen_page_items(json_pages.page_items(pages), frame(spark, "city_aliases", []))
+    screened = screening.screen_page_items(
+        json_pages.page_items(pages), frame(spark, "city_aliases", [])
+    )
     assert verdicts(screened) == [
         "BAD_RATING",
         "ACCEPTED",

@@ -46,12 +46,16 @@ def view(spark, folder):
 )
 def test_text_is_literal_and_paging_is_clamped(view, conditions, figures):
     found = search(view, **conditions)
-    assert (found.total, found.page, found.per_page, found.total_pages, found.items.count()) == figures
+    assert (
+        (found.total, found.page, found.per_page, found.total_pages, found.items.count()) == figures
+    )
 
 
 def test_names_sort_by_code_point_unless_a_collation_is_asked_for(spark):
     rows = [company(number, name=name) for number, name in enumerate(["як", "ёж", "аист"])]
-    view = full_view(*(frame(spark, *t) for t in [("companies", rows), ("cities", []), ("cities", [])]))
+    view = full_view(
+        *(frame(spark, *t) for t in [("companies", rows), ("cities", []), ("cities", [])])
+    )
     for collation, names in ((None, ["аист", "як", "ёж"]), ("ru", ["аист", "ёж", "як"])):
         assert [row.name for row in search(view, collation=collation).items.collect()] == names
 

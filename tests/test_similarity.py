@@ -37,7 +37,9 @@ def test_trigram_joins_find_what_comparing_all_pairs_finds(spark, configure, tmp
     pairs = list(brute_force.near_duplicate_companies(data))
     assert sum(similar == 0.8 for *_, similar in pairs) > 20
     assert_same_rows(similarity.near_duplicates(companies), pairs)
-    assert_same_rows(similarity.similar_names(queries, companies), brute_force.similar_name_search(data))
+    assert_same_rows(
+        similarity.similar_names(queries, companies), brute_force.similar_name_search(data)
+    )
 
 
 def test_the_nearest_alias_is_the_one_that_comparing_all_finds(spark):

@@ -48,7 +48,9 @@ def test_records_and_headers_do_not_depend_on_how_files_are_split(
         for row in brute_force.csv_records({"file_name": name, "body": body})
     ]
     assert_same_rows(csv_files.read_records(delivery), expected)
-    first_records = [(name, (brute_force.csv_cells(body) or [[]])[0]) for name, body in FILES.items()]
+    first_records = [
+        (name, (brute_force.csv_cells(body) or [[]])[0]) for name, body in FILES.items()
+    ]
     assert_same_rows(csv_files.read_headers(delivery), first_records)
 
 
@@ -56,7 +58,9 @@ def test_a_huge_cell_and_an_unclosed_quote_break_nothing(spark, tmp_path):
     huge = '"' + 'a"",\n' * 50_000 + '"'
     body = f'id,name\nc_1,{huge}{"," * 20_000}\nc_2,"unclosed\nc_3,fine\n'
     records = csv_files.read_records(Delivery(spark, write_files(tmp_path, {"a.csv": body})))
-    assert_same_rows(records.selectExpr("id", "length(name)"), [("c_1", 200_000), ("c_2", 9), ("c_3", 4)])
+    assert_same_rows(
+        records.selectExpr("id", "length(name)"), [("c_1", 200_000), ("c_2", 9), ("c_3", 4)]
+    )
 
 
 def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
@@ -69,7 +73,9 @@ def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
         for inserted in ("", *'{}[],:"0.-\\', "\n")
     }
     files = [{"file_name": f"page_{n}.json", "body": body} for n, body in enumerate(sorted(bodies))]
-    pages = json_pages.parse_pages(frame(spark, "page_files", files).withColumn("text", F.col("body")))
+    pages = json_pages.parse_pages(
+        frame(spark, "page_files", files).withColumn("text", F.col("body"))
+    )
     verdicts = [(body, brute_force.json_object(body) is not None) for body in bodies]
     assert_same_rows(pages.select("text", "readable"), verdicts)
     items = [item for file in files for item in brute_force.page_items(file)]
@@ -81,4 +87,6 @@ def test_an_archive_survives_the_trip_through_a_folder_whatever_its_names(spark,
     archive = frame(spark, "csv_files", [{"file_name": n, "body": b} for n, b in bodies.items()])
     delivery = unpack(archive, str(tmp_path / "a folder"))
     assert_same_rows(delivery.names(), [[name] for name in bodies])
-    assert_same_rows(delivery.files().select("file_name", "body"), [file for file in bodies.items() if file[1]])
+    assert_same_rows(
+        delivery.files().select("file_name", "body"), [file for file in bodies.items() if file[1]]
+    )

@@ -20,7 +20,17 @@ from firmroll.streaming import (
     page_upserts,
     runner,
 )
-from tests.helpers import arrow_table, assert_same_rows, at, company, feed, page, record, write_files, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    company,
+    feed,
+    page,
+    record,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -73,7 +83,9 @@ def test_a_batch_that_crashed_is_counted_once(stream, crash, published):
 
 def test_a_repeated_batch_writes_no_record_twice_and_earlier_claims_hold(stream, crash):
     deliver = stream(export_load.follow)
-    rows = feed([record(1, name=" Альфа"), record(2, rating="9"), record(2), record(3, name="альфа")])
+    rows = feed(
+        [record(1, name=" Альфа"), record(2, rating="9"), record(2), record(3, name="альфа")]
+    )
     crash(deliver, rows[:2], published=True)
     deliver([])
     state = deliver(rows[2:])
