@@ -7,7 +7,6 @@ of each and says where the rest lies.
 
 from __future__ import annotations
 
-import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -176,10 +175,8 @@ def _findings(section: Section, rows: DataFrame) -> DataFrame:
 def _chapter(section: Section, rows: DataFrame, path: str) -> str:
     """A section's top rows as Markdown."""
 
-    def line(cells) -> str:
-        texts = ("" if cell is None else str(cell).replace("|", r"\|") for cell in cells)
-        shown = (textwrap.shorten(text, _CHARACTERS_SHOWN, placeholder=" …") for text in texts)
-        return f"| {' | '.join(shown)} |"
+    def line(cells: Sequence[object]) -> str:
+        return f"| {' | '.join(map(_displayed, cells))} |"
 
     top = rows.orderBy(*map(F.expr, section.order)).take(_ROWS_SHOWN + 1)
     if not top:
@@ -189,6 +186,16 @@ def _chapter(section: Section, rows: DataFrame, path: str) -> str:
     return "\n".join([f"## {section.title}", "", *table, "", f"{extent} of `{path}`."])
 
 
+def _displayed(cell: object) -> str:
+    """A value for a table cell. Odd white space is quoted, since it may be the very finding."""
+    text = "" if cell is None else str(cell)
+    if text != " ".join(text.split()) or not text.isprintable():
+        text = repr(text)
+    if len(text) > _CHARACTERS_SHOWN:
+        text = f"{text[:_CHARACTERS_SHOWN]} …"
+    return text.replace("|", r"\|").replace("<", "&lt;")
+
+
 # The findings in DuckDB's SQL, as a specification that the tests hold the report to.
 QUALITY_REPORT_SQL = f"""
 WITH sections(section, item, metrics, figures) AS (

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmroll.runtime import new_folder, run_together
 from firmroll.settings import FOLDERS_PER_TABLE
@@ -129,10 +129,10 @@ class Transaction(Snapshot):
         earlier = self.files[name].paths if name in self else ()
         return self._assemble(name, earlier, self.store.write(name, rows))
 
-    def replace_matching(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Like :meth:`append`, but first drop the rows that agree with a row of ``keys``."""
+    def replace_matching(self, name: str, old: Column | DataFrame, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but first drop the ``old`` rows, given as a condition or as keys."""
         kept, added = run_together(
-            self.spark, lambda: self._without(name, keys), lambda: self.store.write(name, rows)
+            self.spark, lambda: self._without(name, old), lambda: self.store.write(name, rows)
         )
         return self._assemble(name, kept, added)
 
@@ -168,23 +168,27 @@ class Transaction(Snapshot):
         log.info("published version %d of %s", self.version, self.store.root)
         return Snapshot(self.spark, self.files, self.version, self.notes)
 
-    def _without(self, name: str, keys: DataFrame) -> tuple[str, ...]:
-        """The table's folders once the rows matching ``keys`` are gone.
+    def _without(self, name: str, old: Column | DataFrame) -> tuple[str, ...]:
+        """The table's folders once the ``old`` rows are gone.
 
         A folder that this store wrote and that holds no such row is kept as it is, so reloading
         one source does not rewrite what the others brought.
         """
+
+        def select(rows: DataFrame, is_old: bool) -> DataFrame:
+            if isinstance(old, Column):
+                return rows.where(old if is_old else ~old.eqNullSafe(True))
+            return rows.join(old, old.columns, "semi" if is_old else "anti")
+
         table, own = self.files[name], f"{self.store.root}/tables/{name}/"
         spared = [path for path in table.paths if path.startswith(own)]
         if spared:
-            folder = "split_part(_metadata.file_path, '/', -2) AS folder"
-            matches = self[name].selectExpr(*keys.columns, folder).join(keys, keys.columns, "semi")
-            touched = {row.folder for row in matches.select("folder").distinct().collect()}
-            spared = [path for path in spared if path.rpartition("/")[2] not in touched]
+            located = self[name].selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _in")
+            touched = {row[0] for row in select(located, True).select("_in").distinct().collect()}
+            spared = [path for path in spared if path.removeprefix(own) not in touched]
         stale = TableFiles(table.schema, tuple(path for path in table.paths if path not in spared))
         if stale.paths:
-            rest = stale.read(self.spark).join(keys, keys.columns, "anti")
-            spared += self.store.write(name, rest).paths
+            spared += self.store.write(name, select(stale.read(self.spark), False)).paths
         return tuple(spared)
 
     def _assemble(self, name: str, kept: tuple[str, ...], added: TableFiles) -> DataFrame:
