@@ -37,6 +37,10 @@ def read_records(delivery: Delivery) -> DataFrame:
     records = _cut_whole_files(_small_files(delivery))
     if _has_large_file(delivery):
         records = records.unionByName(_cut_large_files(delivery))
+    cores = delivery.spark.sparkContext.defaultParallelism
+    if delivery.size < cores * WHOLE_FILE_BYTES.of(delivery.spark):
+        # In a delivery this small, one whole file can be more than a core's share.
+        records = records.repartition(cores, "file_name", "row_no")
     cells = records.where("row_no > 1").withColumn("cells", _split_cells(F.col("record")))
     picked = cells.selectExpr(
         "file_name AS source_file",

@@ -19,6 +19,7 @@ from firmroll.sources.filesystem import Location, input_files
 # By default a file stream ignores files that are a week older than the newest that it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_SMALL_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 32 << 20
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -41,9 +42,13 @@ class Delivery:
 
     def files(self) -> DataFrame:
         """One row per file that is not empty: ``file_name``, ``body``, ``length``, ``saved_at``."""
-        # Spark reckons 4 MB for opening a file, and would give a task just 32 pages of 15 kB.
+        files = self._decoded(self._scan)
+        if self.size >= len(self._uris) * _SMALL_FILE_BYTES:
+            return files
+        # Spark reckons 4 MB for opening a file, so a scan task gets just 32 small files, and the
+        # largest ones together. Dealing them out anew costs far less than cleaning them unevenly.
         tasks = max(self.spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
-        return self._decoded(self._scan).coalesce(tasks)
+        return files.repartition(tasks, "file_name")
 
     def arrivals(self) -> DataFrame:
         """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
@@ -52,7 +57,7 @@ class Delivery:
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
-        names = [unquote(uri.rpartition("/")[2]) for uri in input_files(self._scan)]
+        names = [unquote(uri.rpartition("/")[2]) for uri in self._uris]
         if self.escaped:
             names = [unquote(name) for name in names]
         return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
@@ -70,6 +75,10 @@ class Delivery:
             F.col("modificationTime").alias("saved_at"),
         )
 
+    @cached_property
+    def _uris(self) -> list[str]:
+        return input_files(self._scan)
+
     @cached_property
     def _scan(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.folder)

@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmroll.runtime import new_folder, run_together
 from firmroll.settings import FOLDERS_PER_TABLE
-from firmroll.sources.filesystem import Location
-from firmroll.sources.tables import TableFiles, Tables
+from firmroll.sources.filesystem import Location, input_files
+from firmroll.sources.tables import TableFiles, Tables, in_files
 
 log = logging.getLogger(__name__)
 
+# The most replaced files that a manifest lists for one table.
+_MOST_REPLACED = 20_000
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job published to the store after this transaction began."""
@@ -73,7 +76,9 @@ class Store:
             return path if urlsplit(path).scheme else f"{self.root}/{path}"
 
         files = {
-            name: TableFiles(table["schema"], tuple(map(located, table["paths"])))
+            name: TableFiles(
+                table["schema"], tuple(map(located, table["paths"])), tuple(table["replaced"])
+            )
             for name, table in manifest["tables"].items()
         }
         return Snapshot(self.spark, files, manifest["version"], manifest["notes"])
@@ -126,8 +131,8 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be. Returns them as read back."""
-        earlier = self.files[name].paths if name in self else ()
-        return self._assemble(name, earlier, self.store.write(name, rows))
+        added = self.store.write(name, rows)
+        return self._assemble(name, self.files.get(name, TableFiles(added.schema)), added)
 
     def replace_matching(self, name: str, old: Column | DataFrame, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but first drop the ``old`` rows, given as a condition or as keys."""
@@ -140,7 +145,7 @@ class Transaction(Snapshot):
         """Copy one of ``tables`` by referring to its files, which the store never changes."""
         files = tables.files[name]
         paths = tuple(Location(self.spark, path).uri for path in files.paths)
-        self.files[name] = TableFiles(files.schema, paths)
+        self.files[name] = TableFiles(files.schema, paths, files.replaced)
 
     def attach(self, name: str, text: str) -> None:
         """Store a document; ``notes[name]`` tells where this version's copy lies."""
@@ -156,6 +161,7 @@ class Transaction(Snapshot):
             name: {
                 "schema": table.schema,
                 "paths": [path.removeprefix(root) for path in table.paths],
+                "replaced": table.replaced,
             }
             for name, table in sorted(self.files.items())
         }
@@ -168,11 +174,11 @@ class Transaction(Snapshot):
         log.info("published version %d of %s", self.version, self.store.root)
         return Snapshot(self.spark, self.files, self.version, self.notes)
 
-    def _without(self, name: str, old: Column | DataFrame) -> tuple[str, ...]:
-        """The table's folders once the ``old`` rows are gone.
+    def _without(self, name: str, old: Column | DataFrame) -> TableFiles:
+        """The table's files once the ``old`` rows are gone.
 
-        A folder that this store wrote and that holds no such row is kept as it is, so reloading
-        one source does not rewrite what the others brought.
+        Only the files that hold such rows are rewritten, so a small update of a large table stays
+        small. Once half of the files would be replaced ones, the table is written afresh.
         """
 
         def select(rows: DataFrame, is_old: bool) -> DataFrame:
@@ -180,26 +186,28 @@ class Transaction(Snapshot):
                 return rows.where(old if is_old else ~old.eqNullSafe(True))
             return rows.join(old, old.columns, "semi" if is_old else "anti")
 
-        table, own = self.files[name], f"{self.store.root}/tables/{name}/"
-        spared = [path for path in table.paths if path.startswith(own)]
-        if spared:
-            located = self[name].selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _in")
-            touched = {row[0] for row in select(located, True).select("_in").distinct().collect()}
-            spared = [path for path in spared if path.removeprefix(own) not in touched]
-        stale = TableFiles(table.schema, tuple(path for path in table.paths if path not in spared))
-        if stale.paths:
-            spared += self.store.write(name, select(stale.read(self.spark), False)).paths
-        return tuple(spared)
-
-    def _assemble(self, name: str, kept: tuple[str, ...], added: TableFiles) -> DataFrame:
+        table, rows = self.files[name], self[name]
+        spare = min((len(input_files(rows)) - 1) // 2, _MOST_REPLACED) - len(table.replaced)
+        if spare > 0:
+            located = select(rows.selectExpr("*", "_metadata.file_name AS _file"), True)
+            touched = tuple(row[0] for row in located.select("_file").distinct().take(spare + 1))
+            if not touched:
+                return table
+            if len(touched) <= spare:
+                rest = self.store.write(name, select(rows.where(in_files(touched)), False))
+                return TableFiles(table.schema, table.paths + rest.paths, table.replaced + touched)
+        return self.store.write(name, select(rows, False)) if table.paths else table
+
+    def _assemble(self, name: str, kept: TableFiles, added: TableFiles) -> DataFrame:
         """Make the table of ``kept`` and ``added``, merging small folders if there are many."""
-        if len(kept) >= FOLDERS_PER_TABLE.of(self.spark):
-            half = len(kept) // 2 + 1
-            by_size = sorted(kept, key=lambda path: Location(self.spark, path).size())
-            small = TableFiles(added.schema, tuple(by_size[:half]))
+        paths = kept.paths
+        if len(paths) >= FOLDERS_PER_TABLE.of(self.spark):
+            half = len(paths) // 2 + 1
+            by_size = sorted(paths, key=lambda path: Location(self.spark, path).size())
+            small = TableFiles(added.schema, tuple(by_size[:half]), kept.replaced)
             merged = self.store.write(name, small.read(self.spark).hint("rebalance"))
-            kept = (*by_size[half:], *merged.paths)
-        self.files[name] = TableFiles(added.schema, kept + added.paths)
+            paths = (*by_size[half:], *merged.paths)
+        self.files[name] = TableFiles(added.schema, paths + added.paths, kept.replaced)
         return added.read(self.spark)
 
 

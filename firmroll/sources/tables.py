@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,17 +14,28 @@ from firmroll.schemas import TABLES
 from firmroll.sources.filesystem import Location
 
 
+def in_files(names: Iterable[str]) -> Column:
+    """Whether a scanned row is from one of these files. Spark decides that without opening them."""
+    listed = ", ".join("'{}'".format(name.replace("'", r"\'")) for name in names)
+    return F.expr(f"_metadata.file_name IN ({listed})")
+
+
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's schema, as DDL, and the Parquet files or folders that hold its rows."""
+    """A table's schema, as DDL, and the Parquet files or folders that hold its rows.
+
+    ``replaced`` names the files in those folders whose rows no longer count.
+    """
 
     schema: str
     paths: tuple[str, ...] = ()
+    replaced: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; without any path, no rows but the right columns."""
         if self.paths:
-            return spark.read.schema(self.schema).parquet(*self.paths)
+            rows = spark.read.schema(self.schema).parquet(*self.paths)
+            return rows.where(~in_files(self.replaced)) if self.replaced else rows
         columns = StructType.fromDDL(self.schema)
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
         return spark.range(0).select(nulls).limit(0)

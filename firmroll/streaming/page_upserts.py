@@ -48,7 +48,7 @@ def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -> None:
     now = datetime.now(UTC)
-    files = files.coalesce(change.spark.sparkContext.defaultParallelism)
+    files = files.repartition(change.spark.sparkContext.defaultParallelism, "file_name")
     if fetch_log is None:
         files = files.withColumn("fetched_at", F.col("saved_at"))
     else:

@@ -2,10 +2,13 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmroll.settings import FOLDERS_PER_TABLE
 from firmroll.sources.store import ConcurrentCommit, Store, open_tables
+from tests.helpers import arrow_table
 
 
 @pytest.fixture
@@ -40,14 +43,20 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert ids(store.snapshot()["a"]) == [0, 1]
 
 
-def test_replacing_rows_rewrites_only_the_folders_that_hold_them(spark, store):
+def test_replacing_rows_rewrites_only_their_files_until_half_are_replaced(spark, store, configure):
+    configure({FOLDERS_PER_TABLE: 3})
+    [original] = store.publish({"a": spark.range(80, numPartitions=8)}).files["a"].paths
+    change = store.begin()
+    change.replace_matching("a", spark.range(11, 15), spark.range(100, 101))
+    change.replace_matching("a", F.col("id") < 0, spark.range(101, 102))
+    state = change.commit()
+    assert original in state.files["a"].paths and len(state.files["a"].replaced) == 1
+    assert ids(store.snapshot()["a"]) == [*range(11), *range(15, 80), 100, 101]
+
     change = store.begin()
-    change.append("a", spark.range(0, 3))
-    change.append("a", spark.range(10, 13))
-    untouched, touched = change.files["a"].paths
-    change.replace_matching("a", spark.range(11, 20), spark.range(30, 31))
-    assert ids(change["a"]) == [0, 1, 2, 10, 30]
-    assert untouched in change.files["a"].paths and touched not in change.files["a"].paths
+    change.replace_matching("a", F.col("id") > 15, spark.range(200, 201))
+    assert original not in change.files["a"].paths and not change.files["a"].replaced
+    assert ids(change["a"]) == [*range(11), 15, 200]
 
 
 def test_many_appends_are_merged_without_losing_a_row(spark, store, configure):
@@ -71,3 +80,16 @@ def test_a_copy_of_a_store_stands_on_its_own(spark, store, tmp_path):
     store.publish({"a": spark.range(2)})
     copy = open_tables(spark, shutil.copytree(tmp_path / "a store", tmp_path / "copy"))
     assert ids(copy["a"]) == [0, 1] and "/copy/" in copy.files["a"].paths[0]
+
+
+def test_rows_are_replaced_in_shared_files_of_any_name_which_stay_intact(spark, store, tmp_path):
+    seed = tmp_path / "seed" / "cities.parquet"
+    seed.mkdir(parents=True)
+    for number, name in enumerate(["it's 100%+.parquet", "b.parquet", "c.parquet"]):
+        pq.write_table(arrow_table("cities", [{"id": number}, {"id": 10 + number}]), seed / name)
+    tables, change = open_tables(spark, seed.parent), store.begin()
+    change.adopt(tables, "cities")
+    change.replace_matching("cities", F.col("id") == 0, tables["cities"].limit(0))
+    assert len(change.files["cities"].replaced) == 1
+    assert ids(change.commit()["cities"]) == [1, 2, 10, 11, 12]
+    assert ids(open_tables(spark, seed.parent)["cities"]) == [0, 1, 2, 10, 11, 12]
