@@ -120,8 +120,8 @@ def predict_categories(
         .groupBy("word", "category")
         .count()
         .join(shares, "category")
-        .withColumn("expected", F.expr("share * sum(count) OVER (PARTITION BY word)"))
-        .where("count > expected + 2 * sqrt(expected * (1 - share)) OR count * share >= expected")
+        .withColumn("seen", F.expr("sum(count) OVER (PARTITION BY word)"))
+        .where("count = seen OR count > seen * share + 2 * sqrt(seen * share * (1 - share))")
         .selectExpr(
             "word", "category", f"bigint({unit} * log1p(count / {caution} / share)) AS weight"
         )

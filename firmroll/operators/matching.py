@@ -112,12 +112,12 @@ def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
             f"{_VALUES} AS record",
         )
     )
-    hot = skew.HotKeys(records, POSITION, ["id"], ["dedup_key"])
+    counts = skew.KeyCounts(records, POSITION, ["id"], ["dedup_key"])
     stored = view.selectExpr("id", f"{_VALUES} AS stored")
     known = with_entity_key(view).selectExpr("dedup_key", "true AS known").distinct()
-    compared = hot.join(records, stored, ["id"]).withColumn("same", F.expr("record = stored"))
+    compared = counts.join(records, stored, ["id"]).withColumn("same", F.expr("record = stored"))
     return (
-        hot.join(compared, known, ["dedup_key"])
+        counts.join(compared, known, ["dedup_key"])
         .groupBy("source_file")
         .agg(
             F.expr("count(*) AS records"),
@@ -136,8 +136,8 @@ def overlap_by_file(cleaned: DataFrame, view: DataFrame) -> DataFrame:
 def match_by_contacts(valid: DataFrame, companies: DataFrame) -> DataFrame:
     """Match records of unpublished ids to the company that alone holds their phone or site."""
     records = materialize(valid.selectExpr(*POSITION, "id", "phone_norm", "site_key"))
-    hot = skew.HotKeys(records, POSITION, ["id"], ["phone_norm"], ["site_key"])
-    matched = hot.join(records, companies.select("id"), ["id"], "left_anti")
+    counts = skew.KeyCounts(records, POSITION, ["id"], ["phone_norm"], ["site_key"])
+    matched = counts.join(records, companies.select("id"), ["id"], "left_anti")
     for kind, key in (("phone", "phone_norm"), ("site", "site_key")):
         holders = (
             with_contact_keys(companies)
@@ -147,7 +147,7 @@ def match_by_contacts(valid: DataFrame, companies: DataFrame) -> DataFrame:
                 F.expr(f"if(count(*) = 1, min(id), NULL) AS by_{kind}"),
             )
         )
-        matched = hot.join(matched, holders, [key])
+        matched = counts.join(matched, holders, [key])
     status = """
         CASE
             WHEN by_phone <> by_site THEN 'CONFLICT'

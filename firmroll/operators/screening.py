@@ -9,14 +9,13 @@ records by position, which is unique. No id or key, however common, gathers in o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import phone_warning
 from firmroll.operators import cleaning, skew
-from firmroll.operators.directory import by_contact, company_contacts, with_contact_keys
+from firmroll.operators.directory import by_contact, company_contacts, identities, with_contact_keys
 from firmroll.operators.ordering import with_previous
 from firmroll.runtime import materialize, run_together
 from firmroll.schemas import POSITION, RECORD_FIELDS
@@ -44,8 +43,12 @@ def screen_page_items(
         error=cleaning.first_broken(checks),
         raw=F.col("item"),
     )
-    claims = _first_claims(cleaned.where("error IS NULL"), POSITION, scope)
-    winners = _settle_entities(claims, None, scope)
+    claims, counts = run_together(
+        items.sparkSession,
+        lambda: materialize(_first_claims(cleaned.where("error IS NULL"), POSITION, scope)),
+        lambda: skew.KeyCounts(cleaned, ["id"], [*scope, "dedup_key"]),
+    )
+    winners = _settle_entities(claims, counts, None, scope)
     others = F.coalesce("error", F.lit("DUPLICATE_ID_IN_SOURCE"))
     return _with_verdicts(cleaned, winners, POSITION, others)
 
@@ -53,34 +56,39 @@ def screen_page_items(
 def screen_export(
     records: DataFrame,
     city_aliases: DataFrame,
-    published: DataFrame,
+    companies: DataFrame,
+    cities: DataFrame,
     order: Sequence[str] = POSITION,
     seen_ids: DataFrame | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the records of a CSV export and give each its ``verdict`` and ``twin_id``.
 
-    An export only adds companies, so a record must repeat neither the ``id`` nor the ``dedup_key``
-    of a ``published`` one. Any record with a well-formed id claims it, even if it is then
+    An export only adds companies, so a record must repeat neither the id nor the entity key of one
+    of the published ``companies``. Any record with a well-formed id claims it, even if it is then
     rejected, and so do ``seen_ids`` from earlier parts of the same export. ``order`` names the
     unique, non-null columns that say which record is earlier; those in ``keep`` pass through.
     """
+    cleaned = _hold(
+        cleaning.clean_records(records, city_aliases),
+        [*order, *keep],
+        error=F.col("first_error"),
+        raw=cleaning.raw_record(),
+    )
+    counts = skew.KeyCounts(cleaned, ["id"], ["dedup_key"])
 
-    def clean() -> DataFrame:
-        rows = cleaning.clean_records(records, city_aliases)
-        return _hold(rows, [*order, *keep], error=F.col("first_error"), raw=cleaning.raw_record())
-
-    cleaned, published = run_together(records.sparkSession, clean, partial(materialize, published))
     has_id = F.expr("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
     claims = _first_claims(cleaned.where(has_id), order, ())
     if seen_ids is not None:
-        claims = claims.join(seen_ids, "id", "left_anti")
-    claims = (
-        claims.join(published.selectExpr("id", "'ALREADY_IN_DB' AS known"), "id", "left")
-        .withColumn("error", F.coalesce("error", "known"))
-        .drop("known")
+        claims = claims.join(counts.narrow(seen_ids, ["id"]), "id", "left_anti")
+    taken_ids = counts.narrow(companies, ["id"]).selectExpr("id", "'ALREADY_IN_DB' AS taken")
+    claims = materialize(
+        claims.join(taken_ids, "id", "left")
+        .withColumn("error", F.coalesce("error", "taken"))
+        .drop("taken")
     )
-    winners = _settle_entities(claims, published, ())
+    taken_keys = identities(companies, cities)
+    winners = _settle_entities(claims, counts, counts.narrow(taken_keys, ["dedup_key"]), ())
     others = F.when(has_id, "DUPLICATE_ID_IN_FILE").otherwise(F.col("error"))
     return _with_verdicts(cleaned, winners, order, others)
 
@@ -148,10 +156,10 @@ def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[st
 
 
 def _settle_entities(
-    claims: DataFrame, published: DataFrame | None, scope: Sequence[str]
+    claims: DataFrame, counts: skew.KeyCounts, published: DataFrame | None, scope: Sequence[str]
 ) -> DataFrame:
     """The position, ``verdict`` and ``twin_id`` of each first claim to an id."""
-    claims, keys = materialize(claims), [*scope, "dedup_key"]
+    keys = [*scope, "dedup_key"]
     entries = claims.where("error IS NULL").selectExpr(
         *keys, "struct(at, id) AS contender", "string(NULL) AS published_id"
     )
@@ -167,7 +175,7 @@ def _settle_entities(
         .where("contested")
     )
     return (
-        skew.lookup(claims, contested, keys, ["id"])
+        counts.join(claims, contested, keys)
         .withColumn("twin_id", F.expr("if(error IS NULL AND owner <> id, owner, NULL)"))
         .selectExpr(
             "at.*",

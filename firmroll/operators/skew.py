@@ -16,35 +16,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from firmroll.settings import FEW_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 
-class HotKeys:
-    """The hot values of one or more join keys of ``rows``, counted in one narrow pass.
+class KeyCounts:
+    """What one narrow pass over ``rows`` tells about joining them on any of some ``key_sets``.
 
     ``unique`` names columns that tell rows apart. Salts are drawn from them rather than at random,
     so that a repeated task sends every row where the lost one did.
     """
 
     def __init__(self, rows: DataFrame, unique: Sequence[str], *key_sets: Sequence[str]) -> None:
-        self._spark, self._unique = rows.sparkSession, unique
+        self._spark, self._rows, self._unique = rows.sparkSession, rows, unique
         partitions, threshold = SHUFFLE_PARTITIONS.of(self._spark), HOT_KEY_ROWS.of(self._spark)
         # A key that is not among this many largest has less than an average partition's rows.
         most = partitions * len(key_sets)
+        # The constant after the keys is a key that every row has, and so counts the rows.
+        fingerprints = ", ".join([*map(_fingerprint, key_sets), "0L"])
         largest = (
-            rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, key_sets))}))")
+            rows.selectExpr(f"posexplode(array({fingerprints}))")
             .groupBy("pos", "col")
             .count()
-            .where(f"count > {threshold}")
-            .orderBy(F.desc("count"))
-            .take(most)
+            .where(f"count > {threshold} OR pos = {len(key_sets)}")
+            .orderBy(F.desc("count"), F.desc("pos"))
+            .take(most + 1)
         )
+        self._total = largest.pop(0)["count"] if largest else 0
         self._salts: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in key_sets}
         for index, fingerprint, count in largest:
             # Several salts per partition even out the luck of hashing.
             salts = min(count // threshold + 1, 4 * partitions)
             self._salts[tuple(key_sets[index])][fingerprint] = salts
 
+    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``table`` with at least its rows whose ``keys`` occur among the counted rows.
+
+        If those are few, the others are dropped right in the scan. A small delivery then never
+        makes the directory, or a stream's history, pass through a shuffle.
+        """
+        if self._total > FEW_ROWS.of(self._spark):
+            return table
+        wanted = F.broadcast(self._rows.selectExpr(f"{_fingerprint(keys)} AS _key"))
+        return table.join(wanted, F.expr(f"_key = {_fingerprint(keys)}"), "semi")
+
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
     ) -> DataFrame:
@@ -73,7 +87,7 @@ def lookup(
     The keys must have the same types on both sides. ``rows`` is read twice, so materialize it
     first if it is costly.
     """
-    return HotKeys(rows, unique, keys).join(rows, table, keys, how)
+    return KeyCounts(rows, unique, keys).join(rows, table, keys, how)
 
 
 def with_group_totals(
@@ -91,6 +105,14 @@ def in_shared_groups(
     return lookup(rows, groups.where("group_size > 1"), keys, unique, "inner")
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join that Spark usually broadcasts, so counting would be wasted.
+
+    Should it be too large for that, the fresh shuffle lets adaptive execution split a hot key.
+    """
+    return aggregate.hint("rebalance")
+
+
 def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small but cause much work; adaptive execution would merge them."""
     return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys)

@@ -90,9 +90,9 @@ def _against_keys(records: DataFrame, view: DataFrame) -> DataFrame:
     tables["source_file"] = records.groupBy("source_file").agg(
         F.expr("double(avg(rating)) AS file_rating"), F.expr("count(rating) AS file_rated")
     )
-    hot, signed = skew.HotKeys(records, POSITION, *([key] for key in tables)), records
+    counts, signed = skew.KeyCounts(records, POSITION, *([key] for key in tables)), records
     for key, table in tables.items():
-        signed = hot.join(signed, table, [key])
+        signed = counts.join(signed, table, [key])
     return signed.withColumns(
         {
             "COPY_OF_PUBLISHED": F.expr("key_published AND published IS NULL"),

@@ -45,13 +45,13 @@ def rerun_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     One row per load, with its entry in the run log and the sizes of the tables right after it.
     """
     tables, store = open_tables(spark, folder), Store.at(spark, None, "rerun-drill")
-    prepare_store(store, tables, copied=["city_aliases"])
     pages, export = unpack_deliveries(tables)
     logged = ("source", "rows_read", "rows_inserted", "rows_updated", "rows_rejected")
     sizes = {"companies": "companies", "rejects": "staging_rejects", "fixes": "load_fixes"}
 
     runs = []
     for number, (load, delivery) in enumerate([(load_pages, pages), (load_csv, export)] * 2, 1):
+        prepare_store(store, tables, copied=["city_aliases"])
         state = load(store, delivery).state
         entry = state["load_runs"].where(F.col("id") == number)
         counts = {
@@ -78,6 +78,7 @@ def restart_stopped_load(
 
     with suppress(LoadStopped):
         load_csv(StoppingStore(store, writes_before_stop), export)
+        raise ValueError(f"the load ended in fewer than {writes_before_stop} writes")
     after_stop = observe("AFTER_STOP")
     load_csv(store, export)
     return after_stop.union(observe("AFTER_RESTART"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
-from firmroll.operators import cleaning, directory
+from firmroll.operators import cleaning, directory, screening
 from firmroll.runtime import new_folder
 from firmroll.schemas import POSITION
 from firmroll.sources import json_pages
@@ -47,6 +49,7 @@ def company_view(tables: Tables) -> DataFrame:
     return directory.full_view(tables["companies"], tables["cities"], tables["categories"])
 
 
-def published(tables: Tables) -> DataFrame:
-    """The ids and entity keys that an export must not repeat."""
-    return directory.identities(tables.spread("companies", "id"), tables["cities"])
+def screened(tables: Tables, records: DataFrame, **options: Any) -> DataFrame:
+    """``records`` screened as one export against all companies of ``tables``."""
+    companies, aliases = tables.spread("companies", "id"), tables["city_aliases"]
+    return screening.screen_export(records, aliases, companies, tables["cities"], **options)

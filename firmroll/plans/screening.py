@@ -127,13 +127,8 @@ def release_from_quarantine(
     tables = open_tables(spark, folder)
     quarantine, aliases = tables["staging_rejects"], tables["city_aliases"]
     records = json_pages.records_from_json(quarantine.selectExpr("id AS reject_id", "raw"), "raw")
-    screened = screening.screen_export(
-        cleaning.undo_column_shift(records.drop("raw"), aliases),
-        aliases,
-        inputs.published(tables),
-        order=["reject_id"],
-        keep=["unshifted"],
-    )
+    restored = cleaning.undo_column_shift(records.drop("raw"), aliases)
+    screened = inputs.screened(tables, restored, order=["reject_id"], keep=["unshifted"])
     released = screening.accepted(screened).select("reject_id", *RECORD_FIELDS, "unshifted")
     remaining = quarantine.join(released.selectExpr("reject_id AS id"), "id", "left_anti")
     store = Store.at(spark, output, "quarantine")
@@ -146,9 +141,7 @@ def _screen_pages(tables: Tables) -> DataFrame:
 
 
 def _screen_feed(tables: Tables) -> DataFrame:
-    return screening.screen_export(
-        inputs.feed(tables), tables["city_aliases"], inputs.published(tables)
-    )
+    return inputs.screened(tables, inputs.feed(tables))
 
 
 def _pages(tables: Tables) -> DataFrame:

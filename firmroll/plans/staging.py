@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.cities import STARTER_CITIES, city_key
 from firmroll.operators import journals, publishing
+from firmroll.operators.skew import KeyCounts
 from firmroll.runtime import run_together
 from firmroll.schemas import DIMENSIONS, LOADED_TABLES, TABLES
 from firmroll.sources.store import Snapshot, Store, Transaction
@@ -79,9 +80,12 @@ def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
     return publishing.enforce_constraints(records)
 
 
-def stage_upsert(change: Transaction, records: DataFrame) -> DataFrame:
+def stage_upsert(change: Transaction, records: DataFrame, take_over: bool = False) -> DataFrame:
     """Insert or replace companies by id, one record each. Returns those companies as stored."""
-    rows = publishing.with_origin(stage_dimensions(change, records), change["companies"])
+    incoming, counts = run_together(
+        change.spark, lambda: stage_dimensions(change, records), lambda: KeyCounts(records, ["id"])
+    )
+    rows = publishing.with_origin(incoming, counts.narrow(change["companies"], ["id"]), take_over)
     return change.replace_matching("companies", records.select("id"), rows)
 
 

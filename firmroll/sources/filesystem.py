@@ -12,6 +12,11 @@ def input_files(scan: DataFrame) -> list[str]:
     return _texts(scan.sparkSession._jvm, scan._jdf.inputFiles())
 
 
+def count_files(scan: DataFrame) -> int:
+    """The number of files that a scan lists."""
+    return len(scan._jdf.inputFiles())
+
+
 class Location:
     """A file or folder named by a Hadoop path or URI."""
 

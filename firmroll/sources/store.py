@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmroll.runtime import new_folder, run_together
 from firmroll.settings import FOLDERS_PER_TABLE
-from firmroll.sources.filesystem import Location, input_files
+from firmroll.sources.filesystem import Location, count_files
 from firmroll.sources.tables import TableFiles, Tables, in_files
 
 log = logging.getLogger(__name__)
@@ -187,7 +187,7 @@ class Transaction(Snapshot):
             return rows.join(old, old.columns, "semi" if is_old else "anti")
 
         table, rows = self.files[name], self[name]
-        spare = min((len(input_files(rows)) - 1) // 2, _MOST_REPLACED) - len(table.replaced)
+        spare = min((count_files(rows) - 1) // 2, _MOST_REPLACED) - len(table.replaced)
         if spare > 0:
             located = select(rows.selectExpr("*", "_metadata.file_name AS _file"), True)
             touched = tuple(row[0] for row in located.select("_file").distinct().take(spare + 1))

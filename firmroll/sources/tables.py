@@ -64,10 +64,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(self.files[name])
 
-    def get(self, name: str) -> DataFrame | None:
-        """The table, or None if this state has none of that name."""
-        return self[name] if name in self else None
-
     def exists(self, name: str) -> bool:
         """Whether this state has the table and its files are there."""
         paths = self.files[name].paths if name in self else None

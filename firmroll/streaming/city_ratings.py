@@ -17,7 +17,7 @@ from firmroll.schemas import POSITION
 from firmroll.sources.store import Store, Transaction, open_tables
 from firmroll.streaming.runner import into_store, replay_feed
 
-# Every version that was current at some time. A published company's has no version, the oldest.
+# Each batch's latest version per id; the greatest counts. A published company's is null, the least.
 VERSIONS = "rating_versions"
 HISTOGRAM = "rating_histogram"
 FIGURES = "city_figures"
@@ -45,15 +45,24 @@ def _apply(change: Transaction, records: DataFrame) -> None:
         unversioned = F.lit(None).cast(newest.schema["version"].dataType).alias("version")
         published = with_name(change["companies"], change["cities"], "city")
         earlier = change.replace(VERSIONS, published.select("id", unversioned, *_RATED))
-        bars = _bars(earlier, +1)
-
-    current = change.append(VERSIONS, publishing.not_superseded(newest, earlier))
-    replaced = publishing.latest_per_id(
-        earlier.join(current, "id", "left_semi"), ["version"], *_RATED
+        bars = _bars(earlier.withColumn("sign", F.lit(1)))
+
+    # Read back from their files, the arrivals have a known size, and are broadcast while small.
+    arrived = change.append(VERSIONS, newest)
+    rivals = earlier.join(arrived, "id", "left_semi").withColumn("was_known", F.lit(True))
+    version = f"struct(version, {', '.join(_RATED)})"
+    moves = (
+        rivals.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.expr(f"max({version}) FILTER (WHERE was_known) AS before"),
+            F.expr(f"max({version}) AS after"),
+        )
+        .selectExpr("stack(2, -1, before, 1, after) AS (sign, counted)")
+        .select("sign", "counted.*")
     )
     histogram = (
-        bars.union(_bars(current, +1))
-        .union(_bars(replaced, -1))
+        bars.union(_bars(moves))
         .groupBy("city", "rating")
         .agg(F.expr("sum(companies) AS companies"), F.expr("sum(reviews) AS reviews"))
         .where("companies > 0")
@@ -62,9 +71,9 @@ def _apply(change: Transaction, records: DataFrame) -> None:
     change.replace(FIGURES, figures.drop("unrounded"))
 
 
-def _bars(versions: DataFrame, sign: int) -> DataFrame:
-    """What each version adds to the histogram or, with a negative sign, takes from it."""
+def _bars(versions: DataFrame) -> DataFrame:
+    """What each version adds to the histogram or, with a negative ``sign``, takes from it."""
     counted = analytics.well_reviewed(versions).where("city IS NOT NULL")
     return counted.selectExpr(
-        "city", "rating", f"{sign}L AS companies", f"{sign}L * reviews_count AS reviews"
+        "city", "rating", "bigint(sign) AS companies", "bigint(sign) * reviews_count AS reviews"
     )

@@ -56,7 +56,8 @@ def _apply(change: Transaction, records: DataFrame) -> None:
 
     # A company has held its contact all along: its time is null, which sorts first.
     holders = (
-        skew.lookup(_holders(change), quiet, _CONTACT, ["id"], "inner")
+        _holders(change)
+        .join(skew.splittable(quiet), _CONTACT)
         .groupBy(*_CONTACT, "first_seen", "id")
         .agg(F.expr("if(count(seen_at) = count(*), min(seen_at), NULL) AS since"))
     )

@@ -38,13 +38,7 @@ def _apply(change: Transaction, records: DataFrame) -> None:
     now, seen_ids = datetime.now(UTC), None
     if VERDICTS in change:
         seen_ids = change[VERDICTS].where(f"verdict NOT IN {_CLAIMED_NOTHING}").select("id")
-    screened = screening.screen_export(
-        records,
-        change["city_aliases"],
-        inputs.published(change),
-        order=["received_at", *POSITION],
-        seen_ids=seen_ids,
-    )
+    screened = inputs.screened(change, records, order=["received_at", *POSITION], seen_ids=seen_ids)
 
     def stage_companies() -> None:
         accepted = staging.stamped(screening.accepted(screened), FEED_SOURCE, now)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.operators import publishing, screening
+from firmroll.operators.skew import KeyCounts
 from firmroll.plans import staging
 from firmroll.plans.inputs import archive, company_view
 from firmroll.runtime import materialize, new_folder, run_together
-from firmroll.schemas import JSON_SOURCE, VALUE_FIELDS
+from firmroll.schemas import JSON_SOURCE, POSITION, VALUE_FIELDS
 from firmroll.sources import json_pages
 from firmroll.sources.folders import unpack
 from firmroll.sources.store import Store, Transaction, open_tables
@@ -59,10 +60,12 @@ def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -
     screened = screening.screen_page_items(items, change["city_aliases"], scope=page)
 
     def stage_companies() -> None:
-        newest = publishing.latest_per_id(
-            screening.accepted(screened), page, "source_file", *VALUE_FIELDS
-        )
-        newest = materialize(publishing.not_superseded(newest, change.get(VERSIONS)))
+        accepted = screening.accepted(screened)
+        newest = publishing.latest_per_id(accepted, page, "source_file", *VALUE_FIELDS)
+        if VERSIONS in change:
+            applied = KeyCounts(accepted, POSITION).narrow(change[VERSIONS], ["id"])
+            newest = publishing.not_superseded(newest, applied)
+        newest = materialize(newest)
         run_together(
             change.spark,
             lambda: change.append(VERSIONS, newest.select("id", "version")),

@@ -18,13 +18,13 @@ def test_from_deliveries_to_answers(spark, tmp_path, capsys):
     store = tmp_path / "store"
     items = [record(1, name="ООО «Сфера»", city="Moscow", category="Кафе", rating=4.5)]
     pages = write_files(
-        tmp_path / "in", {"page_001.json": json.dumps({"total": 1, "items": items})}
+        tmp_path / "in", {"page_7.json": json.dumps({"total": 1, "items": items})}
     )
     write_files(
-        pages, {"review.csv": "id,name,city\nc_000002,Сфера,мск\nc_000003,Атмосфера,питер\n"}
+        pages, {"export.csv": "id,name,city\nc_000002,Сфера,мск\nc_000003,Атмосфера,питер\n"}
     )
 
-    document = run("load-all", store, pages, f"{pages}/review.csv").strip().removeprefix("file:")
+    document = run("load-all", store, pages, f"{pages}/export.csv").strip().removeprefix("file:")
     assert "DUPLICATE_COMPANY" in Path(document).read_text()
 
     answer = json.loads(run("search", store, "-q", "СФЕРА", "--city", "Санкт-Петербург"))

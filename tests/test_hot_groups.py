@@ -8,7 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmroll.operators import graphs, ordering, skew
-from firmroll.settings import EDGES_PER_TASK, HOT_KEY_ROWS, LIST_PART_SIZE, SHUFFLE_PARTITIONS
+from firmroll.settings import (
+    EDGES_PER_TASK,
+    FEW_ROWS,
+    HOT_KEY_ROWS,
+    LIST_PART_SIZE,
+    SHUFFLE_PARTITIONS,
+)
 from tests.helpers import assert_same_rows
 
 ROWS = 6000
@@ -79,3 +85,9 @@ def test_long_chains_end_and_long_circles_do_not(spark):
     )
     ended = [(node, 130, 130 - node) for node, _ in chain]
     assert_same_rows(walks, ended + [(node, None, None) for node, _ in into_circle])
+
+
+def test_few_rows_narrow_a_table_down_and_many_leave_it_alone(spark, rows, configure):
+    configure({FEW_ROWS: 10})
+    assert skew.KeyCounts(spark.range(10), ["id"]).narrow(rows, ["id"]).count() == 10
+    assert skew.KeyCounts(spark.range(11), ["id"]).narrow(rows, ["id"]) is rows

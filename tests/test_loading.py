@@ -153,6 +153,12 @@ def test_the_report_quotes_its_tables_and_replaces_the_one_before(spark, loads,
     assert latest["reject_list"].count() == 2 and latest["run_list"].count() == 2
 
 
+def test_pages_can_take_a_company_over_from_another_source(store, deliveries):
+    companies = loading.load_pages(store, deliveries[0], take_over=True).state["companies"]
+    updated = companies.where("id = 'c_000001'").select("source", "created_at")
+    assert_same_rows(updated, [("json_pages", at(-9000))])
+
+
 def test_preparing_again_changes_nothing(store):
     before = store.snapshot()
     after = prepare_store(store)

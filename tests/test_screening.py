@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from firmroll.operators import directory, journals, screening
+from firmroll.operators import journals, screening
 from firmroll.sources import json_pages
 from tests.helpers import at, company, feed, frame, page, record
 
@@ -33,9 +33,8 @@ def companies(spark):
 
 @pytest.fixture(scope="module")
 def export(spark, companies):
-    published = directory.identities(companies, frame(spark, "cities", []))
     records, aliases = frame(spark, "export_rows", feed(RECORDS)), frame(spark, "city_aliases", [])
-    return screening.screen_export(records, aliases, published)
+    return screening.screen_export(records, aliases, companies, frame(spark, "cities", []))
 
 
 def verdicts(screened):
