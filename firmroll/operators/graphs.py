@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import KeyCounts, lookup
 from firmroll.runtime import materialize
 from firmroll.settings import EDGES_PER_TASK
 
@@ -44,19 +44,21 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     will: a longer chain would contain one that is just long enough.
     """
     walks = materialize(pointers.selectExpr("node", "target AS end", "1L AS hops", "false AS done"))
-    under_way = walks.count()
-    while under_way:
+    under_way_before = None
+    while True:
+        under_way = walks.where("NOT done")
+        counts = KeyCounts(under_way, ["node"], ["end"])
+        if counts.total in (0, under_way_before):
+            break
         onward = walks.selectExpr("node AS end", "struct(end, hops, done) AS onward")
-        extended = lookup(walks.where("NOT done"), onward, ["end"], ["node"]).selectExpr(
+        extended = counts.join(under_way, onward, ["end"]).selectExpr(
             "node",
             "coalesce(onward.end, end) AS end",
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.done, true) AS done",
         )
         walks = materialize(walks.where("done").unionByName(extended))
-        before, under_way = under_way, walks.where("NOT done").count()
-        if under_way == before:
-            break
+        under_way_before = counts.total
     return walks.selectExpr("node", "if(done, end, NULL) AS end", "if(done, hops, NULL) AS hops")
 
 

@@ -124,12 +124,15 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
     )
 
-    # A published holder has no position, and so sorts before every record.
-    held = company_contacts(companies).groupBy("kind", "contact").agg(F.max("id").alias("id"))
+    contact = ["kind", "contact"]
     given = by_contact(accepted(passed), *POSITION, "id")
-    holders = given.unionByName(held, allowMissingColumns=True)
+    held = skew.KeyCounts(given, POSITION).narrow(company_contacts(companies), contact)
+    # A published holder has no position, and so sorts before every record.
+    holders = given.unionByName(
+        held.groupBy(*contact).agg(F.max("id").alias("id")), allowMissingColumns=True
+    )
     shared = (
-        with_previous(holders, ["kind", "contact"], POSITION, "id", "holder_id")
+        with_previous(holders, contact, POSITION, "id", "holder_id")
         .where("holder_id IS NOT NULL")
         .selectExpr(
             *POSITION,

@@ -41,7 +41,7 @@ class KeyCounts:
             .orderBy(F.desc("count"), F.desc("pos"))
             .take(most + 1)
         )
-        self._total = largest.pop(0)["count"] if largest else 0
+        self.total = largest.pop(0)["count"] if largest else 0
         self._salts: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in key_sets}
         for index, fingerprint, count in largest:
             # Several salts per partition even out the luck of hashing.
@@ -54,7 +54,7 @@ class KeyCounts:
         If those are few, the others are dropped right in the scan. A small delivery then never
         makes the directory, or a stream's history, pass through a shuffle.
         """
-        if self._total > FEW_ROWS.of(self._spark):
+        if self.total > FEW_ROWS.of(self._spark):
             return table
         wanted = F.broadcast(self._rows.selectExpr(f"{_fingerprint(keys)} AS _key"))
         return table.join(wanted, F.expr(f"_key = {_fingerprint(keys)}"), "semi")

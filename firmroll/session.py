@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream would otherwise keep the intermediate results of every batch for ever.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Every re-planning describes the plan anew, and the plans of cleaning are long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

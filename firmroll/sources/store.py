@@ -106,7 +106,8 @@ class Store:
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows of a table to a new folder, which no reader sees until a commit names it."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # The manifest, not a marker file, tells that a folder is complete.
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         columns = (f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
         return TableFiles(", ".join(columns), (path,))
 
