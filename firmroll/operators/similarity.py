@@ -9,7 +9,7 @@ from firmroll.functions.binding import once
 from firmroll.functions.identity import compact, name_key
 from firmroll.operators import skew
 from firmroll.operators.ordering import top_within
-from firmroll.operators.trigram_join import similar_pairs
+from firmroll.operators.trigram_join import similar_to_sought, similar_within
 from firmroll.runtime import materialize
 from firmroll.settings import TILE_ROWS
 
@@ -31,9 +31,9 @@ def near_duplicates(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
             F.expr("count(*) AS copies"), F.expr("min(id) AS first_id")
         )
     )
-    in_city = texts.selectExpr("set_id", "text", "city_id AS block", "true AS is_a", "true AS is_b")
+    similar = similar_within(texts.withColumnRenamed("city_id", "block"), threshold)
     repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    return _pair_members(similar_pairs(in_city, threshold).union(repeated), texts, members)
+    return _pair_members(similar.union(repeated), texts, members)
 
 
 def similar_names(
@@ -48,12 +48,12 @@ def similar_names(
     )
     terms = _name_terms(queries, "q").distinct()
     texts = _numbered(names.unionByName(terms, allowMissingColumns=True)).selectExpr(
-        "*", "0 AS block", "bearers IS NULL AS is_a", "bearers IS NOT NULL AS is_b"
+        "*", "0 AS block", "bearers IS NULL AS sought"
     )
     matches = (
-        similar_pairs(texts, threshold)
+        similar_to_sought(texts, threshold)
         .join(texts.selectExpr("set_id AS b_id", "bearers").hint("merge"), "b_id")
-        .join(texts.where("is_a").selectExpr("set_id AS a_id", "text AS term"), "a_id")
+        .join(texts.where("sought").selectExpr("set_id AS a_id", "text AS term"), "a_id")
         .selectExpr("term", "similarity", "inline(bearers)")
     )
     order = [F.desc("similarity"), F.desc("reviews_count"), "id"]

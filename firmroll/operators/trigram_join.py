@@ -29,16 +29,36 @@ from firmroll.settings import TILE_ROWS
 _SPLITS = 3
 
 
-def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """``a_id``, ``b_id`` and ``similarity`` of the pairs of texts that reach the threshold.
+def similar_within(texts: DataFrame, threshold: float) -> DataFrame:
+    """``a_id``, ``b_id`` and ``similarity`` of each pair of texts that reaches the threshold.
 
     ``texts`` is read twice. It has a unique ``set_id``, a compacted ``text`` of at least three
-    characters, a ``block`` that both texts of a pair must have in common, and the flags ``is_a``
-    and ``is_b`` for the sides that a text may take. Two texts that may take both pair up once.
+    characters, and a ``block`` that both texts of a pair must have in common.
     """
+    # Let a be the smaller set. Its partner being no smaller, it can spare far fewer trigrams.
+    return _join(
+        texts.withColumn("sought", F.lit(False)),
+        threshold,
+        is_a=_enough("at_most", "2 * size", threshold),
+        is_b="true",
+        in_order="a.size < b.size OR a.size = b.size AND a.set_id < b.set_id",
+    )
+
+
+def similar_to_sought(texts: DataFrame, threshold: float) -> DataFrame:
+    """Like :func:`similar_within`, but only pairs of a ``sought`` text a and another text b."""
+    return _join(texts, threshold, is_a="sought", is_b="NOT sought", in_order="true")
+
+
+def _enough(shared: str, both_sizes: str, threshold: float) -> str:
+    """The condition, in whole numbers, that so many shared trigrams reach the threshold."""
     share = Fraction(str(threshold))
+    return f"({shared}) * {(1 + share).numerator} >= ({both_sizes}) * {share.numerator}"
+
+
+def _join(texts: DataFrame, threshold: float, is_a: str, is_b: str, in_order: str) -> DataFrame:
     sets = _trigram_sets(texts)
-    pairs = _candidates(_buckets(sets, share), share).distinct()
+    pairs = _candidates(_buckets(sets, threshold, is_a, is_b), threshold, in_order).distinct()
     for side in "ab":
         grams = sets.selectExpr(f"set_id AS {side}_id", f"grams AS {side}").hint("merge")
         pairs = pairs.join(grams, f"{side}_id")
@@ -48,7 +68,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 def _trigram_sets(texts: DataFrame) -> DataFrame:
     """Each text's ``grams`` as numbers that sort rare ones first, and their bit ``mask``."""
-    kept = ("set_id", "block", "is_a", "is_b")
+    kept = ("set_id", "block", "sought")
     # Compacted texts have no character beyond 16 bits, so in UTF-16 a trigram is any six bytes at
     # an even offset, and is cut without walking through the text before it.
     trigrams = (
@@ -70,89 +90,83 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(sets: DataFrame, share: Fraction) -> DataFrame:
-    """One narrow row per set and ``bucket`` in which it may meet a partner.
+def _buckets(sets: DataFrame, threshold: float, is_a: str, is_b: str) -> DataFrame:
+    """One narrow row per set and ``bucket`` in which it may meet a partner, and on which side.
 
-    ``slack`` counts the trigrams that a partner may still lack, and ``ahead`` lists the trigrams
-    that can come next. Entering a bucket by the n-th of them uses up n - 1 of the slack. Zeros
-    stand for "no further trigram", so that very small sets stay together when a bucket is split.
+    ``slack`` counts the trigrams that a partner may still lack, ``at_most`` those that it may
+    still share, and ``ahead`` lists the trigrams that can come next. Entering a bucket by the n-th
+    of them means that the partner lacks n - 1 more. Zeros stand for "no further trigram", so that
+    very small sets stay together when a bucket is split.
     """
-    slack = f"int(size(grams) * {(1 - share).numerator} div {(1 - share).denominator})"
-    ahead = f"slice(concat(grams, array_repeat(0L, {_SPLITS})), 1, {slack} + 1 + {_SPLITS})"
+    spare = 1 - Fraction(str(threshold))
+    slack = f"int(size(grams) * {spare.numerator} div {spare.denominator})"
     crowded = sets.selectExpr(
-        "struct(set_id, is_a, is_b, mask, size(grams) AS size) AS set",
+        "* EXCEPT (block, grams)",
         "block AS bucket",
+        "size(grams) AS size",
+        "size(grams) AS at_most",
         f"{slack} AS slack",
-        f"{ahead} AS ahead",
+        f"slice(concat(grams, array_repeat(0L, {_SPLITS})), 1, {slack} + 1 + {_SPLITS}) AS ahead",
     )
-    # Shuffling one more row costs about as much as comparing it with a quarter of a tile.
-    worth_splitting = f"a_rows * double(b_rows) > choices * {TILE_ROWS.of(sets.sparkSession)} / 4"
+    # Shuffling one more row costs about as much as comparing it with an eighth of a tile.
+    worth_splitting = f"a_rows * double(b_rows) > choices * {TILE_ROWS.of(sets.sparkSession)} / 8"
 
     settled = []
     for splits_left in range(_SPLITS, -1, -1):
-        entries = crowded.selectExpr(
-            "*", "posexplode_outer(slice(ahead, 1, slack + 1)) AS (skipped, gram)"
-        ).selectExpr(
-            "set",
-            "xxhash64(bucket, gram) AS bucket",
-            "slack - skipped AS slack",
-            "slice(ahead, skipped + 2, size(ahead)) AS ahead",
+        entries = (
+            crowded.selectExpr("*", "posexplode_outer(slice(ahead, 1, slack + 1)) AS (lost, gram)")
+            .selectExpr(
+                *("set_id", "sought", "mask", "size"),
+                "xxhash64(bucket, gram) AS bucket",
+                "at_most - lost AS at_most",
+                "slack - lost AS slack",
+                "slice(ahead, lost + 2, size(ahead)) AS ahead",
+            )
+            .selectExpr("*", f"{is_a} AS is_a", f"{is_b} AS is_b")
         )
         sizes = (
             entries.groupBy("bucket")
             .agg(
-                F.expr("count_if(set.is_a) AS a_rows"),
-                F.expr("count_if(set.is_b) AS b_rows"),
+                F.expr("count_if(is_a) AS a_rows"),
+                F.expr("count_if(is_b) AS b_rows"),
                 F.expr("sum(slack + 1) AS choices"),
                 F.expr("count(*) > 1 AS shared"),
             )
             .where("shared AND a_rows > 0 AND b_rows > 0")
-            .selectExpr(
-                "bucket", "a_rows", "b_rows", f"{splits_left} > 0 AND {worth_splitting} AS split"
-            )
-        )
-        sized = materialize(
-            skew.lookup(entries, sizes, ["bucket"], ["set.set_id"], "inner").withColumn(
-                "ahead", F.expr("if(split, ahead, NULL)")
-            )
+            .withColumn("split", F.expr(worth_splitting if splits_left else "false"))
+            .drop("choices", "shared")
         )
+        sized = skew.lookup(entries, sizes, ["bucket"], ["set_id"], "inner")
+        sized = materialize(sized.withColumn("ahead", F.expr("if(split, ahead, NULL)")))
         settled.append(sized.where("NOT split"))
         crowded = sized.where("split")
         if crowded.count() == 0:
             break
-    return reduce(DataFrame.union, settled).selectExpr(
-        "bucket", "a_rows", "b_rows", "set.*", "slack"
-    )
+    return reduce(DataFrame.union, settled)
 
 
-def _candidates(buckets: DataFrame, share: Fraction) -> DataFrame:
+def _candidates(buckets: DataFrame, threshold: float, in_order: str) -> DataFrame:
     """``a_id`` and ``b_id`` of the sets that meet in a bucket and may still be similar enough.
 
     Both sides of a bucket are dealt into bands, and every two bands meet in a tile of their own,
     so that many tasks share a bucket that could not be split.
     """
-    tile_rows = TILE_ROWS.of(buckets.sparkSession)
+    tile, tile_rows = ["bucket", "a_band", "b_band"], TILE_ROWS.of(buckets.sparkSession)
 
     def tiled(side: str, other: str) -> DataFrame:
-        needed = f"ceil(size * {share.numerator} / {share.denominator})"
         rows = buckets.where(f"is_{side}").selectExpr(
-            "bucket",
+            *("bucket", "set_id", "mask", "size", "at_most"),
             f"pmod(hash(set_id), ceil({side}_rows / {tile_rows})) AS {side}_band",
             f"explode(sequence(0, ceil({other}_rows / {tile_rows}) - 1)) AS {other}_band",
-            "set_id",
-            "mask",
-            "size",
-            f"{needed} + slack AS at_most",
-            f"is_{other} AS either_side",
         )
         return skew.scatter(rows, *tile).alias(side)
 
-    tile = ["bucket", "a_band", "b_band"]
-    shared = "least(a.at_most, b.at_most, (a.size + b.size - bit_count(a.mask ^ b.mask)) div 2)"
+    sizes = "a.size + b.size"
     return (
         tiled("a", "b")
-        .join(tiled("b", "a").hint("shuffle_hash"), tile)
-        .where(f"{shared} * {(1 + share).numerator} >= (a.size + b.size) * {share.numerator}")
-        .where("a.set_id < b.set_id OR NOT (a.either_side AND b.either_side)")
+        .join(tiled("b", "a").hint("merge"), tile)
+        .where(_enough(f"{sizes} - bit_count(a.mask ^ b.mask)", f"2 * ({sizes})", threshold))
+        .where(_enough("least(a.at_most, b.at_most)", sizes, threshold))
+        .where(in_order)
         .selectExpr("a.set_id AS a_id", "b.set_id AS b_id")
     )

@@ -18,7 +18,8 @@ def dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     """The published companies that repeat an older one by name, city and address."""
     tables = open_tables(spark, folder)
-    return matching.repeated_entities(with_name(tables["companies"], tables["cities"], "city"))
+    companies = tables.spread("companies", "id")
+    return matching.repeated_entities(with_name(companies, tables["cities"], "city"))
 
 
 def diff_against_directory(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ class Tables:
         )
         return reduce(DataFrame.union, counts)
 
-    def spread(self, name: str, *key: str, split_bytes: int = 4 << 20) -> DataFrame:
+    def spread(self, name: str, *key: str, split_bytes: int = 2 << 20) -> DataFrame:
         """The table for work that is costly per row, on all cores however small it is.
 
         A table with less than ``split_bytes`` per core gives its scan too few tasks, and is
