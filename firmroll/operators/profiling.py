@@ -19,6 +19,8 @@ from firmroll.schemas import RECORD_FIELDS
 # A HyperLogLog sketch of 2**14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def field_profiles(records: DataFrame, count: int = 20) -> DataFrame:
     """The most frequent raw values of each field, with its nulls, distinct values and length.
@@ -221,10 +223,16 @@ def frequent_contacts(records: DataFrame, share: float = 0.002) -> DataFrame:
     tracked, reported = round(4 * 3.5 / share), round(2 / share)
     return (
         by_contact(cleaned)
-        .groupBy("kind")
+        # Sketches are merged in two steps, so that no task receives one from every other task.
+        .groupBy("kind", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS neighbours"))
         .agg(
             F.expr("count(*) AS total"),
-            F.expr(f"approx_top_k(contact, {reported}, {tracked}) AS leaders"),
+            F.expr(f"approx_top_k_accumulate(contact, {tracked}) AS sketch"),
+        )
+        .groupBy("kind")
+        .agg(
+            F.expr("sum(total) AS total"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported}) AS leaders"),
         )
         .selectExpr("kind", "total", "inline(leaders) AS (contact, records)")
         .where(F.col("records") >= F.col("total") * share * 0.75)

@@ -39,7 +39,12 @@ def into_store(
 
     def handle(batch: DataFrame, number: int) -> None:
         change = store.begin()
-        if number > int(change.notes.get(progress, -1)):
+        applied = int(change.notes.get(progress, -1))
+        if number < applied:
+            raise RuntimeError(
+                f"the store holds batch {applied} of {name}; its checkpoint is older"
+            )
+        if number > applied:
             apply(change, batch)
             change.notes[progress] = number
             change.commit()
