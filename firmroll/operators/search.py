@@ -172,12 +172,14 @@ def _anchors(searches: DataFrame) -> DataFrame:
     length = "CASE {} ELSE 0 END".format(
         " ".join(f"WHEN length(text) >= {n} THEN {n}" for n in reversed(_ANCHOR_LENGTHS))
     )
+    # Any substring finds every match, so a few dozen are enough to choose from in a long text.
+    step = "int(length(text) div 32) + 1"
     filter_in_use = F.expr("struct(city <> '' AS city, category <> '' AS category)")
     options = (
         searches.groupBy("text")
         .agg(F.collect_set(filter_in_use).alias("filters"))
         .selectExpr("*", f"{length} AS length")
-        .selectExpr("*", "explode(sequence(1, length(text) - length + 1)) AS start")
+        .selectExpr("*", f"explode(sequence(1, length(text) - length + 1, {step})) AS start")
         .selectExpr("text", "filters", "substring(text, start, length) AS anchor")
     )
     return (

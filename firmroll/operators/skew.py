@@ -29,24 +29,26 @@ class KeyCounts:
     def __init__(self, rows: DataFrame, unique: Sequence[str], *key_sets: Sequence[str]) -> None:
         self._spark, self._rows, self._unique = rows.sparkSession, rows, unique
         partitions, threshold = SHUFFLE_PARTITIONS.of(self._spark), HOT_KEY_ROWS.of(self._spark)
-        # A key that is not among this many largest has less than an average partition's rows.
-        most = partitions * len(key_sets)
-        # The constant after the keys is a key that every row has, and so counts the rows.
-        fingerprints = ", ".join([*map(_fingerprint, key_sets), "0L"])
+        # Every row counts towards the total, the constant first entry. Key sizes only choose the
+        # number of salts, never a result, so a hundred sightings of a hot key are evidence enough.
+        stride = max(threshold // 100, 1)
+        sighted = f"pmod({_fingerprint(unique)}, {stride}) = 0"
+        entries = ", ".join(["0L", *map(_fingerprint, key_sets)])
         largest = (
-            rows.selectExpr(f"posexplode(array({fingerprints}))")
+            rows.selectExpr(f"posexplode_outer(if({sighted}, array({entries}), array(0L)))")
             .groupBy("pos", "col")
             .count()
-            .where(f"count > {threshold} OR pos = {len(key_sets)}")
-            .orderBy(F.desc("count"), F.desc("pos"))
-            .take(most + 1)
+            .where(f"pos = 0 OR count * {stride} > {threshold}")
+            .orderBy(F.desc("count"), "pos")
+            # A key that is not among this many largest has less than an average partition's rows.
+            .take(1 + partitions * len(key_sets))
         )
         self.total = largest.pop(0)["count"] if largest else 0
         self._salts: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in key_sets}
-        for index, fingerprint, count in largest:
+        for entry, fingerprint, count in largest:
             # Several salts per partition even out the luck of hashing.
-            salts = min(count // threshold + 1, 4 * partitions)
-            self._salts[tuple(key_sets[index])][fingerprint] = salts
+            salts = min(count * stride // threshold + 1, 4 * partitions)
+            self._salts[tuple(key_sets[entry - 1])][fingerprint] = salts
 
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``table`` with at least its rows whose ``keys`` occur among the counted rows.

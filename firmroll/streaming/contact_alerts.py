@@ -46,20 +46,18 @@ def _holders(state: Tables) -> DataFrame:
 def _apply(change: Transaction, records: DataFrame) -> None:
     given = by_contact(cleaning.valid_records(records, change["city_aliases"]), "id", "received_at")
     sightings = given.groupBy(*_CONTACT, "id").agg(F.expr("min(received_at) AS seen_at"))
-    quiet = (
-        change.append(SIGHTINGS, sightings)
-        .groupBy(*_CONTACT)
-        .agg(F.expr("min(seen_at) AS first_seen"))
-    )
-    if ALERTS in change:
-        quiet = quiet.join(change[ALERTS], _CONTACT, "left_anti")
+    arrived = change.append(SIGHTINGS, sightings)
+    counts = skew.KeyCounts(arrived, ["id"])
 
     # A company has held its contact all along: its time is null, which sorts first.
     holders = (
-        _holders(change)
-        .join(skew.splittable(quiet), _CONTACT)
-        .groupBy(*_CONTACT, "first_seen", "id")
+        counts.narrow(_holders(change), _CONTACT)
+        .groupBy(*_CONTACT, "id")
         .agg(F.expr("if(count(seen_at) = count(*), min(seen_at), NULL) AS since"))
     )
     second = top_within(holders, _CONTACT, ["since", "id"], 2).where("position = 2")
-    change.append(ALERTS, second.selectExpr(*_CONTACT, "greatest(since, first_seen) AS alerted_at"))
+    first_seen = arrived.groupBy(*_CONTACT).agg(F.expr("min(seen_at) AS first_seen"))
+    shared = second.join(first_seen, _CONTACT)
+    if ALERTS in change:
+        shared = shared.join(counts.narrow(change[ALERTS], _CONTACT), _CONTACT, "left_anti")
+    change.append(ALERTS, shared.selectExpr(*_CONTACT, "greatest(since, first_seen) AS alerted_at"))

@@ -17,26 +17,27 @@ from firmroll.settings import (
 )
 from tests.helpers import assert_same_rows
 
-ROWS = 6000
+ROWS = 24_000
 
 
 @pytest.fixture
 def rows(spark, like_a_cluster, configure):
     """A third of the rows under one key, a sixth under none, the rest in small groups."""
-    configure({SHUFFLE_PARTITIONS: 12, HOT_KEY_ROWS: 40, LIST_PART_SIZE: 100})
+    configure({SHUFFLE_PARTITIONS: 12, HOT_KEY_ROWS: 200, LIST_PART_SIZE: 100})
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 > 1 THEN string(id % 997) END AS key"
     return spark.range(ROWS).selectExpr("id", key, "hash(id) AS value")
 
 
 def largest_partition(frame):
-    return max(Counter(row[0] for row in frame.select(F.spark_partition_id()).collect()).values())
+    located = frame.select(F.spark_partition_id(), "*").collect()
+    return max(Counter(row[0] for row in located).values())
 
 
 def test_a_lookup_spreads_hot_and_null_keys(rows):
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
     plain, salted = rows.join(totals, "key", "left"), skew.lookup(rows, totals, ["key"], ["id"])
     assert_same_rows(salted, plain.collect())
-    assert largest_partition(plain.where("total IS NULL OR total <> value + 0.5")) > ROWS / 3
+    assert largest_partition(plain) > ROWS / 3
     assert largest_partition(salted) < ROWS / 6
 
 
@@ -55,7 +56,7 @@ def test_numbers_and_predecessors_continue_across_the_slices_of_a_group(rows):
         numbered.select("id", "position"), keyed.select("id", F.row_number().over(group))
     )
     assert_same_rows(chained.select("id", "previous"), keyed.select("id", F.lag("id").over(group)))
-    assert largest_partition(chained.where("previous IS NULL OR previous >= 0")) < ROWS / 3
+    assert largest_partition(chained) < ROWS / 3
 
 
 def test_a_long_list_is_built_in_bounded_parts_and_stays_whole(rows):
