@@ -16,6 +16,7 @@ from firmroll.plans import loading, report, staging
 from firmroll.plans.inputs import company_view
 from firmroll.plans.views import create_views
 from firmroll.session import build_session
+from firmroll.settings import SHUFFLE_PARTITIONS
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, open_tables
 from firmroll.streaming import (
@@ -92,6 +93,8 @@ def _search(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Apply what has arrived in a folder since the stream last ran."""
     store = _prepared(arguments.store)
+    if arguments.stream == "hourly-quality":
+        store.spark.conf.set(SHUFFLE_PARTITIONS.key, hourly_quality.STATE_PARTITIONS)
     if arguments.stream == "page-upserts":
         arrivals = Delivery(store.spark, arguments.inbox).arrivals()
     else:

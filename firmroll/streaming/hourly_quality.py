@@ -12,6 +12,7 @@ from firmroll.streaming.runner import into_store, replay_feed
 
 COUNTS = "hourly_quality"
 LATE_AFTER_HOURS = 24
+STATE_PARTITIONS = 4
 
 
 def hourly_counts(records: DataFrame, city_aliases: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def follow(store: Store, records: DataFrame) -> DataStreamWriter:
     """Keep the table of hourly counts up to date.
 
     There is no watermark, because it would drop the very records that are to be counted as late.
-    The state is at most eight rows per hour, whatever the number of records.
+    The state is at most eight rows per hour, whatever the number of records. Spark keeps a state
+    file per shuffle partition, so start the stream in a session that has ``STATE_PARTITIONS``.
     """
     counts = hourly_counts(records, store.snapshot()["city_aliases"])
     writer = into_store(counts, store, COUNTS, lambda change, rows: change.replace(COUNTS, rows))
