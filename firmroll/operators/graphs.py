@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.operators.skew import KeyCounts, lookup
+from firmroll.operators.skew import KeyCounts
 from firmroll.runtime import materialize
-from firmroll.settings import EDGES_PER_TASK
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``(a, b)``, one node of its ``component`` as its label.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into the neighbour with the least hash, which shrinks any
-    graph by a constant factor per pass, long chains and large stars included.
+    analysis", 2020) until no edge is left: every node merges into the neighbour with the least
+    hash, which shrinks any graph by a constant factor. Each hash serves two passes, because the
+    second finishes every star that the first has re-centred on its least node.
+
+    Both sides of every join come straight from a shuffle, so adaptive execution splits a hub.
     """
     merges = []
     edges = materialize(edges.where("a <> b").select("a", "b"))
-    while edges.count() > EDGES_PER_TASK.of(edges.sparkSession):
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+    while not edges.isEmpty():
+        merges.append(materialize(_choose_leaders(edges, seed=len(merges) // 2)))
         edges = materialize(_contract(edges, merges[-1]))
+    if not merges:
+        return edges.selectExpr("a AS node", "b AS component")
 
-    labels = _finish(edges)
+    labels = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
-        of_leader = labels.withColumnRenamed("node", "leader")
-        labels = materialize(
-            lookup(leaders, of_leader, ["leader"], ["node"]).selectExpr(
-                "node", "coalesce(component, leader) AS component"
-            )
-        )
-    return labels
+        labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+    return materialize(labels)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -73,26 +71,5 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     for moved, other in ("ab", "ba"):
         of_end = leaders.withColumnRenamed("node", moved)
-        edges = lookup(edges, of_end, [moved], ["a", "b"]).selectExpr(f"leader AS {moved}", other)
+        edges = edges.join(of_end, moved).selectExpr(f"leader AS {moved}", other)
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the components of a graph whose size has been checked."""
-
-    def label(batches):
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        ends = pa.concat_arrays([*table["a"].chunks, *table["b"].chunks]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return materialize(edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}"))

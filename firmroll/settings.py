@@ -30,9 +30,6 @@ HOT_KEY_ROWS = Limit("spark.firmroll.hotKeyRows", 10_000)
 # Up to this many rows broadcast their keys, at 8 bytes each, to spare a large table its shuffle.
 FEW_ROWS = Limit("spark.firmroll.fewRows", 500_000)
 
-# A contracted graph of at most this many edges, some tens of megabytes, is finished in one task.
-EDGES_PER_TASK = Limit("spark.firmroll.edgesPerTask", 1_000_000)
-
 # A larger group of candidates is compared with itself in tiles of about this many rows each way.
 TILE_ROWS = Limit("spark.firmroll.tileRows", 2_000)
 

@@ -8,13 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmroll.operators import graphs, ordering, skew
-from firmroll.settings import (
-    EDGES_PER_TASK,
-    FEW_ROWS,
-    HOT_KEY_ROWS,
-    LIST_PART_SIZE,
-    SHUFFLE_PARTITIONS,
-)
+from firmroll.settings import FEW_ROWS, HOT_KEY_ROWS, LIST_PART_SIZE, SHUFFLE_PARTITIONS
 from tests.helpers import assert_same_rows
 
 ROWS = 24_000
@@ -67,8 +61,7 @@ def test_a_long_list_is_built_in_bounded_parts_and_stays_whole(rows):
     assert whole.text == " ".join(map(str, range(0, ROWS, 3)))
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark, configure):
-    configure({EDGES_PER_TASK: 300, HOT_KEY_ROWS: 100})
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(3).sample(range(2000), 2000)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(5001, 6000))]
     edges += [(node, node + 1) for node in range(7000, 7100, 2)] + [(7001, 7000), (7000, 7000)]
