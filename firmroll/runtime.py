@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from firmroll.sources.filesystem import Location
+
+_spooled: ContextVar[list[Location] | None] = ContextVar("spooled", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,6 +46,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: far smaller, and readers skip unused columns.
+
+    The files stay in the shared folder, unless this is called within :func:`scratch_space`.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spool")
+    rows.write.parquet(folder)
+    if (made := _spooled.get()) is not None:
+        made.append(Location(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove, on leaving, the folders that :func:`spool` has made within this block."""
+    made: list[Location] = []
+    outer = _spooled.set(made)
+    try:
+        yield
+    finally:
+        _spooled.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within this block, and then put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

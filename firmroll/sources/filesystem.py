@@ -51,6 +51,10 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only for scratch folders of this run."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The whole of this small UTF-8 file."""
         stream = self._fs.open(self._path)
