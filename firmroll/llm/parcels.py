@@ -1,0 +1,75 @@
+"""Shuffling billions of small numeric records as a few compressed rows.
+
+As a Spark row, a word trigram costs some 30 bytes of shuffle. A parcel holds all records that one
+task has for one other, column by column and byte by byte, at about five bytes each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from firmroll.llm.words import run_starts
+
+SCHEMA = "target int, parcel binary"
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long numeric columns as one value."""
+    encoder = zstandard.ZstdCompressor(level=1)
+    types = "".join(column.dtype.char for column in columns).encode()
+    stream = encoder.compressobj(sum(column.nbytes for column in columns))
+    pieces = [types, b":"]
+    for column in columns:
+        # A block per byte position lets each have its own entropy code.
+        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
+            pieces.append(stream.compress(plane.tobytes()))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*pieces, stream.flush()])
+
+
+def unpack(parcel: bytes) -> list[np.ndarray]:
+    """The columns that were packed."""
+    names, _, body = parcel.partition(b":")
+    types = [np.dtype(name) for name in names.decode()]
+    ends = np.cumsum([kind.itemsize for kind in types])
+    planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(ends[-1], -1)
+    return [
+        np.stack(planes[end - kind.itemsize : end], axis=1).view(kind).ravel()
+        for kind, end in zip(types, ends)
+    ]
+
+
+def address(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One parcel per target, with the records for it in their given order."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    starts = run_starts(targets[order])
+    groups = np.split(order, starts)[1:]
+    parcels = [pack(*(column[group] for column in columns)) for group in groups]
+    return pa.record_batch(
+        {
+            "target": pa.array(targets[order[starts]], pa.int32()),
+            "parcel": pa.array(parcels, pa.binary()),
+        }
+    )
+
+
+def deliver(parcels: DataFrame, targets: int) -> DataFrame:
+    """Shuffle parcels so that each of the ``targets`` has a partition to itself."""
+    return parcels.repartitionById(targets, "target")
+
+
+def each(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of one parcel after the other."""
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            yield unpack(parcel.as_py())
+
+
+def together(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns of all parcels end to end; no columns if there is no parcel."""
+    return [np.concatenate(pieces) for pieces in zip(*each(batches))]
