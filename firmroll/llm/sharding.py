@@ -34,7 +34,7 @@ def shard_documents(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there.
 
-    ``links`` has the ids of linked documents as ``a`` and ``b``; by default, equal texts are linked.
+    ``links`` has ids of linked documents as ``a`` and ``b``; by default, equal texts are linked.
     Links that repeat, loop or name a null or unknown id are ignored. ``size`` is the text's UTF-8
     bytes plus one for a separator. A shard exceeds the mean size by at most ``slack`` times that
     mean or by one document, so a group larger than a shard is split. Slots count from 0 without
@@ -122,37 +122,37 @@ def _wishes(placed: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
         .groupBy("doc_id", "shard")
         .agg(F.sum("votes").alias("votes"), F.max("size").alias("size"))
     )
-    luck = f"xxhash64(doc_id, shard, {round_number})"
+    # Between any two shards, traffic runs one way in even rounds and the other way in odd ones, so
+    # that two neighbours never swap places. Of equally good shards, one that is open is chosen.
+    is_open = f"(here.shard < to.shard) = ((here.shard + to.shard + {round_number}) % 2 = 0)"
+    luck = f"xxhash64(doc_id, to.shard, {round_number})"
+    merit = f"to -> struct(to.votes, {is_open} AS is_open, {luck} AS luck, to.shard)"
     return (
         tallies.groupBy("doc_id")
         .agg(
             F.expr("max(struct(size, shard, votes)) FILTER (WHERE size IS NOT NULL) AS here"),
-            F.expr(f"max(struct(votes, {luck} AS luck, shard)) AS best"),
+            F.expr("collect_list(struct(shard, votes)) AS options"),
             F.expr("sum(votes) AS degree"),
         )
         .where("here IS NOT NULL")
+        .withColumn("best", F.expr(f"array_max(transform(options, {merit}))"))
         .selectExpr(
             "doc_id",
             "here.size",
             "here.shard",
             "best.shard AS target",
-            "best.votes - here.votes AS gain",
+            "if(best.is_open, best.votes - here.votes, 0) AS gain",
             "degree - here.votes AS cut",
         )
     )
 
 
 def _lot(shards: int, round_number: int) -> Column:
-    """The lot in which a document applies to move, or null. Low lots gain the most per byte.
-
-    Between any two shards, traffic runs one way in even rounds and the other way in odd ones, so
-    that two neighbours never swap places.
-    """
+    """The lot in which a document applies to move, or null. Low lots gain the most per byte."""
     lots = max(_LOTS_PER_CLASS_ON_ALL_ROUTES // shards**2, 1)
-    has_way = f"(shard < target) = ((shard + target + {round_number}) % 2 = 0)"
     cost_class = f"least(greatest(int(log2(size / gain)) + 4, 0), {_COST_CLASSES - 1})"
     lot = f"{cost_class} * {lots} + pmod(xxhash64(doc_id, {round_number}), {lots})"
-    return F.expr(f"if(gain > 0 AND {has_way}, {lot}, NULL)")
+    return F.expr(f"if(gain > 0, {lot}, NULL)")
 
 
 def _quotas(lots: Iterable[Row], loads: Sequence[int], capacity: float) -> dict[tuple, int]:
