@@ -37,8 +37,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").isEmpty():
         return rows
-    others = [_quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    chosen = F.max_by(F.struct("*"), F.struct(text, F.xxhash64(*others)))
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    chosen = F.max_by(F.struct("*"), F.struct(text, F.xxhash64(*map(_quoted, plain))))
     return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
 
 

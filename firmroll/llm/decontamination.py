@@ -88,8 +88,8 @@ def find_contamination(
 
     work = scatter(shared.join(items.drop("seeds"), "item"), "doc_id", "item")
     tiled = materialize(work.mapInArrow(tile_pairs, from_arrow_schema(_TILED)))
-    about = materialize(items.join(named, "item").select("item", "item_id", F.size("tokens").alias("size")))
-    return tiled.join(about, "item").selectExpr(
+    about = items.join(named, "item").selectExpr("item", "item_id", "size(tokens) AS size")
+    return tiled.join(materialize(about), "item").selectExpr(
         "doc_id", "item_id", "covered", "covered / size AS coverage", "tiles"
     )
 
@@ -115,17 +115,19 @@ def _tokenize_items(named: DataFrame, coverage: float, min_match: int, least: in
     """Per ``item`` that can match: its ``tokens``, its ``seeds`` and the words ``needed``."""
     longs = pa.list_(pa.int64())
 
+    def needed(words: int) -> int:
+        return max(math.ceil(round(coverage * words, 9)), min(words, least), 1)
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             items = Words.folded(batch["text"]).per_text()
-            sizes = list(map(len, items))
             seeds = [window_hashes(tokens, min_match).view(np.int64) for tokens in items]
             yield pa.record_batch(
                 {
                     "item": batch["item"],
                     "tokens": pa.array([tokens.view(np.int64) for tokens in items], longs),
                     "seeds": pa.array(seeds, longs),
-                    "needed": [max(math.ceil(round(coverage * n, 9)), min(n, least), 1) for n in sizes],
+                    "needed": [needed(len(tokens)) for tokens in items],
                 }
             )
 

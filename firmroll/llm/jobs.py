@@ -77,10 +77,11 @@ def list_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's credentials, and count those that look live or are mere examples."""
     documents = read_documents(spark, folder)
     base_kinds = [detector.kind for detector in secret_scan.BASE_DETECTORS]
-    findings = secret_scan.scan_secrets(documents).withColumn("base", F.col("kind").isin(base_kinds))
+    findings = secret_scan.scan_secrets(documents)
     verdicts = ("live", "shared", "example", "placeholder")
     tallies = {f"n_{verdict}": F.col("verdict") == verdict for verdict in verdicts}
-    reported = findings.where("base OR sensitive")
+    reported = findings.withColumn("base", F.col("kind").isin(base_kinds))
+    reported = reported.where("base OR sensitive")
     return _span_report(documents, reported, base_kinds, ["start", "rank"], **tallies)
 
 

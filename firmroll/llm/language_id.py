@@ -40,7 +40,7 @@ _SPREAD = f"sqrt(1 / n_symbols + 1 / {_STEADY_LENGTH})"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For the sorted ``hashes`` of strings: their ``shares`` as n-grams, ``backoffs`` as contexts."""
+    """Sorted ``hashes`` of strings, their ``shares`` as n-grams and ``backoffs`` as contexts."""
 
     hashes: np.ndarray
     shares: np.ndarray
@@ -76,7 +76,7 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``models`` by language, their ``usual`` cross-entropies and the ``tolerance`` for more."""
+    """The ``models`` by language, their ``usual`` cross-entropies and a ``tolerance`` for more."""
 
     order: int
     models: Mapping[str, CharacterModel]

@@ -14,7 +14,6 @@ is compared in tiles. No bucket is capped.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -280,7 +279,8 @@ def _spanning_forest(
     group = np.arange(len(tile))
     sets = None
     for this in range(1, len(tile)):
-        wanted = (bands[:this] & bands[this] != 0) & (within_slice | (slices[:this] != slices[this]))
+        meet_here = within_slice | (slices[:this] != slices[this])
+        wanted = meet_here & (bands[:this] & bands[this] != 0)
         estimates = method.estimate(signatures[this], signatures[:this])
         likely = np.flatnonzero(wanted & (estimates >= least_estimate))
         for other in likely[np.argsort(-estimates[likely])]:

@@ -46,7 +46,8 @@ class Tokenizer:
     @staticmethod
     def load(path: str | None = None) -> Tokenizer:
         """Read a rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
-        return Tokenizer(Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").read_bytes())
+        path = path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+        return Tokenizer(Path(path).read_bytes())
 
     def encoder(self) -> Callable[[str], list[int]]:
         """A function from a text to its tokens, followed by the first unused id as end of text.
@@ -100,7 +101,7 @@ def pack_documents(
 def pack_lengths(
     lengths: DataFrame, costs: Mapping[int, float] = COSTS, pieces_per_group: int = 4096
 ) -> DataFrame:
-    """:func:`pack_documents` for distinct ``doc_id`` whose positive ``length`` in tokens is known."""
+    """:func:`pack_documents` for distinct ``doc_id`` with a positive ``length`` in tokens."""
     costs, longest = dict(costs), max(costs)
     pieces = spool(
         lengths.selectExpr(
@@ -166,7 +167,7 @@ def assemble_sequences(documents: DataFrame, packing: DataFrame, tokenizer: Toke
     ``segments`` has the ``offset`` and ``doc_id`` of each piece, for attention masks.
     """
 
-    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in in_slices(batches):
             tokens = pa.array(map(encode, batch["text"].to_pylist()), pa.list_(pa.int32()))
@@ -174,11 +175,11 @@ def assemble_sequences(documents: DataFrame, packing: DataFrame, tokenizer: Toke
 
     piece = F.struct("sequence_id", "capacity", "offset", "token_start", "n_tokens")
     plans = packing.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
-    encoded = texts_of(documents).mapInArrow(cut_pieces, "doc_id long, tokens array<int>")
-    sliced = "p -> struct(p AS piece, slice(tokens, int(p.token_start + 1), int(p.n_tokens)) AS part)"
+    encoded = texts_of(documents).mapInArrow(tokenize, "doc_id long, tokens array<int>")
+    part = "slice(tokens, int(piece.token_start + 1), int(piece.n_tokens))"
     return (
         encoded.join(plans, "doc_id")
-        .selectExpr("doc_id", f"inline(transform(pieces, {sliced}))")
+        .selectExpr("doc_id", f"inline(transform(pieces, piece -> struct(piece, {part} AS part)))")
         .groupBy("piece.sequence_id", "piece.capacity")
         .agg(F.expr("sort_array(collect_list(struct(piece.offset, doc_id, part))) AS parts"))
         .selectExpr(

@@ -48,7 +48,7 @@ class Detection:
 def find_personal_data(
     documents: DataFrame, threshold: float = 0.5, kinds: Sequence[Kind] = KINDS
 ) -> Detection:
-    """The spans of personal data: ``doc_id``, ``kind``, ``start``, ``end``, ``base``, ``probability``.
+    """Spans with ``doc_id``, ``kind``, ``start``, ``end``, ``base`` and their ``probability``.
 
     E-mail addresses, IP addresses, card numbers and international phone numbers that pass their
     validation are ``base`` spans and always reported. Any other candidate is added if some labeler
@@ -79,8 +79,9 @@ def find_personal_data(
     accepted = voted.withColumn("probability", 1 / (1 + F.exp(-margin))).where(
         f"base OR array_contains(votes, 1) AND probability > {threshold}"
     )
-    outer_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("base"), "kind")
-    reach = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
+    outer_first = ("start", F.desc("end"), F.desc("base"), "kind")
+    in_text = Window.partitionBy("doc_id").orderBy(*outer_first)
+    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
         accepted.withColumn("reach", reach)
         .where("base OR reach IS NULL OR end > reach")
@@ -138,14 +139,15 @@ def _with_votes(candidates: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Replace the text of each candidate by the labelers' ``votes`` and by ``features``."""
     valid = _by_kind(kinds, lambda kind: F.expr(kind.valid or "boolean(NULL)"))
     votes = _by_kind(kinds, lambda kind: F.array(*(labeler.vote() for labeler in kind.labelers)))
+    surface = [F.col(field).rlike(pattern) for field, pattern in _SURFACE_FEATURES]
     features = F.concat(
-        F.array(F.lit(True), *(F.col(field).rlike(pattern) for field, pattern in _SURFACE_FEATURES)),
+        F.array(F.lit(True), *surface),
         F.transform("votes", lambda vote: vote > 0),
         F.transform("votes", lambda vote: vote < 0),
     )
     return (
         candidates.withColumn("valid", valid)
-        .withColumn("validity", F.expr("CASE valid WHEN true THEN 'passed' WHEN false THEN 'failed' END"))
+        .withColumn("validity", F.expr("nvl2(valid, if(valid, 'passed', 'failed'), NULL)"))
         .withColumn("votes", votes)
         .withColumns({"features": features.cast("array<int>"), "base": F.expr("valid <=> true")})
         .select("doc_id", "kind", "start", "end", "validity", "base", "votes", "features")

@@ -25,11 +25,12 @@ INSTITUTIONS = """
     association bank city college commons company corporation department foundation group hotel
     institute licence license museum public reserved school software states street university"""
 STREET_TYPES = "avenue boulevard calle court drive lane place plaza road rue square street way"
-MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton protonmail web yahoo yandex"
-ROLE_MAILBOXES = "abuse admin contact info no-reply noreply office postmaster sales support webmaster"
-TITLES = "dr frau herr madame miss monsieur mr mrs ms prof señor señora"
-GREETINGS = "ask call contact dear from hello hi meet regards signed thanks the"
-PERSON_CUES = f"{TITLES} ask call contact dear hello hi name patient regards signed thanks"
+MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web yahoo yandex"
+ROLE_MAILBOXES = "abuse admin contact info no-reply noreply postmaster sales support webmaster"
+PERSON_CUES = """
+    ask call contact dear dr frau hello herr hi madame miss monsieur mr mrs ms name patient prof
+    regards señor señora signed thanks"""
+WORDS_BEFORE_NAMES = f"{PERSON_CUES} from meet the"
 MAIL_CUES = "contact correo courriel e-mail email mail mailto reach write"
 NETWORK_CUES = "address client connected host ip logged login user visitor"
 CARD_CUES = "amex card carte credit debit karte mastercard paid payment tarjeta visa"
@@ -43,9 +44,9 @@ UNITS = "bytes dollars eur euros kg km ms times usd"
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 # Every second digit from the right counts as the digit sum of its double.
+_DOUBLED = "translate(digit, '0123456789', '0246813579')"
 _LUHN = f"""aggregate(
-    transform(split(reverse({_DIGITS}), ''),
-              (digit, at) -> int(if(at % 2 = 0, digit, translate(digit, '0123456789', '0246813579')))),
+    transform(split(reverse({_DIGITS}), ''), (digit, at) -> int(if(at % 2 = 0, digit, {_DOUBLED}))),
     0, (total, digit) -> total + digit) % 10 = 0"""
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -104,7 +105,8 @@ BASE_KINDS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         (
             Labeler("top_domain", "value", r"\.[A-Za-z]{2,}\z", r"\.([0-9]+|png|jpg|js)\z"),
-            Labeler("mailbox", "value", f"@{_any_of(MAIL_PROVIDERS)}", rf"\A{_any_of(ROLE_MAILBOXES)}@"),
+            Labeler("provider", "value", f"@{_any_of(MAIL_PROVIDERS)}"),
+            Labeler("role_mailbox", "value", no=rf"\A{_any_of(ROLE_MAILBOXES)}@"),
             *_context(MAIL_CUES),
         ),
         clue="at_sign",
@@ -136,7 +138,7 @@ BASE_KINDS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         (
             _VALIDATOR,
-            Labeler("country_code", "value", r"\A\+(1|7|3[1-4]|39|4[1349]|52|61|91)[ (-]", r"\A\+0"),
+            Labeler("country_code", "value", r"\A\+(1|7|3[1-49]|4[1349]|52|91)\D", r"\A\+0"),
             Labeler("decimal_number", "value", no=r"\A\+[0-9]++\.[0-9]++\z"),
             *_context(PHONE_CUES),
         ),
@@ -148,18 +150,25 @@ KINDS = (
     *BASE_KINDS,
     Kind(
         "local_phone",
-        r"[(0-9](?<![0-9(.+-].)(?:(?<=\()[0-9]{2,4}\) ?|[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"[(0-9](?<![0-9(.+-].)(?:(?<=\()[0-9]{2,4}\) ?|[0-9]{2}[ .-])"
+        r"[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         (Labeler("area_code", "value", r"\A(\(|[2-9][0-9]{2}-[0-9]{3}-)"), *_context(PHONE_CUES)),
     ),
     Kind(
         "national_id",
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        (Labeler("issued_range", "value", r"\A[0-8]", r"\A(000|666|9)|-00-|-0000"), *_context(ID_CUES)),
+        (
+            Labeler("issued_range", "value", r"\A[0-8]", r"\A(000|666|9)|-00-|-0000"),
+            *_context(ID_CUES),
+        ),
     ),
     Kind(
         "birth_date",
         r"[0-9](?<![0-9./-].)(?:[0-9]{3}-[01][0-9]-[0-3][0-9]|[0-9]?[./][0-9]{1,2}[./][0-9]{4})\b",
-        (Labeler("lifetime", "value", no=r"\b(?!19|20)[0-9]{4}"), *_context(BIRTH_CUES, EVENT_CUES)),
+        (
+            Labeler("lifetime", "value", no=r"\b(?!19|20)[0-9]{4}"),
+            *_context(BIRTH_CUES, EVENT_CUES),
+        ),
     ),
     Kind(
         "address",
@@ -168,12 +177,14 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?= \p{{Lu}})(?<!{_any_of(f'{TITLES} {GREETINGS}')})"
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}{1,20}+(?= \p{Lu})"
+        f"(?<!{_any_of(WORDS_BEFORE_NAMES)})"
         r"(?: \p{Lu}\p{Ll}{1,20}+){1,2}",
         (
             Labeler("given_name", "value", rf"\A{_any_of(GIVEN_NAMES)}"),
             Labeler("surname", "value", f" {_any_of(SURNAMES)}"),
-            Labeler("institution", "value", no=_any_of(f"{INSTITUTIONS} {STREET_TYPES}"), trust=0.95),
+            Labeler("institution", "value", no=_any_of(INSTITUTIONS), trust=0.95),
+            Labeler("street", "value", no=_any_of(STREET_TYPES), trust=0.95),
             *_context(PERSON_CUES, reach=4),
         ),
         clue=None,

@@ -2,9 +2,9 @@
 
 Cutoffs tuned on one language can wipe out another. Here all rules tighten together along a ladder
 of levels, and each stratum gets its level by "Learn then Test" (Angelopoulos et al., 2021): a level
-is certified if an exact binomial test on the stratum's labelled good documents shows that it rejects
-few enough of them. The levels are nested, so testing them in sequence costs no confidence; the
-strata share it by Bonferroni's correction.
+is certified if an exact binomial test on the stratum's labelled good documents shows that it
+rejects few enough of them. The levels are nested, so testing them in sequence costs no confidence;
+the strata share it by Bonferroni's correction.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _BISECTIONS = 24
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``measure`` whose cutoff moves evenly from ``lenient`` at level 1 to ``strict`` at the top."""
+    """A ``measure`` whose cutoff moves evenly from ``lenient`` to ``strict`` as levels rise."""
 
     name: str
     measure: str
@@ -185,7 +185,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: Column) -> Column:
 
 
 def upper_bound(successes: Column, trials: Column, error: float) -> Column:
-    """The Clopper-Pearson bound: the chance at which so few successes have probability ``error``."""
+    """Clopper-Pearson: the chance at which so few successes have a probability of ``error``."""
 
     def lower(bound: Column, step: Column) -> Column:
         tried = bound - F.pow(F.lit(0.5), step)

@@ -17,7 +17,7 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = "if(reach IS NULL OR start > reach, struct(coalesce(reach, 0) AS start, start AS end), NULL)"
+    gap = "if(start <= reach, NULL, struct(coalesce(reach, 0) AS start, start AS end))"
     cuts = (
         spans.withColumn("reach", reach)
         .groupBy("doc_id")
@@ -36,4 +36,5 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     text = F.col("documents.text")
     masked = F.when(F.col("cuts.rest").isNull(), text).otherwise(let(F.split(text, ""), rebuilt))
     joined = one_row_per_id(documents).alias("documents").join(cuts, "doc_id", "left")
-    return joined.select(F.struct("documents.*").withField("text", masked).alias("row")).select("row.*")
+    row = F.struct("documents.*").withField("text", masked)
+    return joined.select(row.alias("row")).select("row.*")

@@ -13,7 +13,7 @@ _BASE = 0x1F3D5B79A2C4E681
 
 
 class Tile(NamedTuple):
-    """``length`` equal tokens, from ``item_start`` in one sequence and ``doc_start`` in the other."""
+    """``length`` equal tokens, from ``item_start`` in the item and ``doc_start`` in the text."""
 
     item_start: int
     doc_start: int
@@ -35,7 +35,7 @@ def greedy_tiles(item: Sequence[int], document: Mapping[int, int], min_match: in
         heapq.heapify(queue)
         while queue:
             negated, at, to = heapq.heappop(queue)
-            free = [at + step in free_item and to + step in free_document for step in range(-negated)]
+            free = [at + by in free_item and to + by in free_document for by in range(-negated)]
             if all(free):
                 tiles.append(Tile(at, to, len(free)))
                 for step in range(len(free)):

@@ -6,7 +6,7 @@ With g for a context's backoff weight and a for an n-gram's discounted share,
 
     P(w | u v) = g(u v) * (a(u v w) / g(u v) + P(w | v))
 
-The shard of ``v w`` knows the bracket, and also g(v w), which is the first factor for the word after
+The shard of ``v w`` knows the bracket, and also g(v w), the first factor for the word after
 ``w``. So a text's log-probability is a sum of terms that each need a single shard. Only tables with
 one entry per word id, which are 24 MB together, go to every task.
 """
@@ -142,7 +142,7 @@ def score(texts: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
 
 
 def _key(*ids: np.ndarray) -> np.ndarray:
-    return reduce(lambda key, next_ids: key << ID_BITS | next_ids, ids[1:], ids[0].astype(np.uint64))
+    return reduce(lambda key, last: key << ID_BITS | last, ids[1:], ids[0].astype(np.uint64))
 
 
 def _ids(keys: np.ndarray) -> list[np.ndarray]:
@@ -223,7 +223,8 @@ def _entries_by_ending(counts: DataFrame, shards: int) -> DataFrame:
 
     The value is a(u v w) / g(u v), or g(v w) where ``u`` is NOTHING.
     """
-    discounts = estimate_discounts(counts.selectExpr(*(f"sum(seen[{n}])" for n in range(4))).first())
+    overall = counts.selectExpr(*(f"sum(seen[{n}])" for n in range(4))).first()
+    discounts = estimate_discounts(overall)
 
     def discount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for u, v, w, seen in parcels.each(batches):

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from firmroll.llm import warc_format
 from firmroll.llm.corpus import one_row_per_id, with_totals
 from firmroll.llm.words import in_slices
+from firmroll.operators.skew import splittable
 from firmroll.runtime import materialize
 from firmroll.sources.filesystem import Location
 
@@ -50,7 +51,7 @@ _COMPRESSION_LEVEL = 3
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder: those of its manifest, or else all ``.warc.zst``."""
+    """The ``path`` of each archive in a folder: by its manifest, or else every ``.warc.zst``."""
     if Location(spark, f"{folder}/{_MANIFEST}").exists():
         return spark.read.parquet(f"{folder}/{_MANIFEST}").select("path")
     reader = spark.read.format("binaryFile")
@@ -111,7 +112,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         records.where(is_revisit)
         .drop(*contents)
         .withColumn("stated", F.expr("headers['warc-payload-digest']"))
-        .join(originals.dropDuplicates(["refers_to"]).hint("rebalance"), ["refers_to", "stated"], "left")
+        .join(splittable(originals.dropDuplicates(["refers_to"])), ["refers_to", "stated"], "left")
         .withColumn("error", F.expr("if(payload_bytes IS NULL, 'DANGLING_REVISIT', NULL)"))
     )
     return records.where(~is_revisit).unionByName(revisits.drop("stated"))

@@ -89,7 +89,8 @@ def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     is_http = headers.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     # These records state the digest of a payload that they hold in part or not at all.
-    partial = headers["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*headers}
+    in_part = "warc-truncated" in headers or "warc-segment-number" in headers
+    partial = in_part or headers["warc-type"] == "revisit"
     if not partial and not _has_digest(payload, headers.get("warc-payload-digest", "")):
         raise Damage("BAD_PAYLOAD_DIGEST")
     return headers, payload
@@ -123,7 +124,8 @@ def _has_digest(data: bytes, stated: str) -> bool:
     if algorithm not in ("MD5", "SHA1", "SHA256", "SHA512"):
         return True
     digest = hashlib.new(algorithm.lower(), data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+    spellings = base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()
+    return value.rstrip("=") in spellings
 
 
 def _take(archive: BinaryIO, size: int) -> bytes:
