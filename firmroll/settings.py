@@ -1,6 +1,6 @@
 """The sizes at which operators change strategy. Each is a Spark setting with a sound default.
 
-They bound what one task or one broadcast has to hold and never change a result.
+They bound what one task or one broadcast has to hold. None but the last changes a result.
 """
 
 from __future__ import annotations
@@ -42,5 +42,11 @@ SEARCH_BROADCAST_BYTES = Limit("spark.firmroll.searchBroadcastBytes", 64 << 20)
 # A CSV file up to this size is cut by one task, without a shuffle; a larger one by many tasks.
 WHOLE_FILE_BYTES = Limit("spark.firmroll.wholeFileBytes", 32 << 20)
 
+# A batch of a stream takes files up to this size, so that a backlog is worked off in steps.
+BATCH_BYTES = Limit("spark.firmroll.batchBytes", 16 << 30)
+
 # A stream appends to its tables for ever; at this many folders the smaller half is merged.
 FOLDERS_PER_TABLE = Limit("spark.firmroll.foldersPerTable", 32)
+
+# A quote that is not closed within this many lines of a CSV file, of any size, is a stray one.
+LINES_PER_RECORD = Limit("spark.firmroll.linesPerRecord", 100_000)

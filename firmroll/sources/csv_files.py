@@ -4,6 +4,10 @@ Spark's CSV source cannot serve here: it drops blank lines, which are findings,
 records, and it applies one header to all files. Files are therefore cut into records and cells
 with two patterns. A quote opens a quoted section only at the start of a cell, so a stray quote
 inside a name spoils nothing after it.
+
+A record runs over several lines only if its quoted section ends properly, before a comma or a line
+end, within a bounded number of lines. Otherwise the opening quote is an ordinary character and the
+line is a record of its own, so an unclosed quote never swallows the records after it.
 """
 
 from __future__ import annotations
@@ -13,17 +17,17 @@ from pyspark.sql import functions as F
 
 from firmroll.runtime import materialize
 from firmroll.schemas import RECORD_FIELDS
-from firmroll.settings import WHOLE_FILE_BYTES
+from firmroll.settings import LINES_PER_RECORD, WHOLE_FILE_BYTES
 from firmroll.sources.folders import Delivery
 
 _QUOTED = '(?:"(?>[^"]*)")*+'
 _CELL = rf"{_QUOTED}(?>[^,\n]*)"
-_RECORD = rf'((?>[^"\n]*)|{_CELL}(?:,{_CELL})*+)\n'
 
-# A line leaves a quoted section open, having begun outside or inside one.
-_CLOSED_CELL = rf'{_QUOTED}(?!")(?>[^,]*),'
-_OPEN_CELL = rf'{_QUOTED}"(?>[^"]*)\z'
-_ENDS_OPEN = f"^(?:{_CLOSED_CELL})*+{_OPEN_CELL}"
+# What a whole line can do to a quoted section. Small and large files are cut by these same rules.
+_IN_QUOTES = r'(?>[^"\n]*)(?:""(?>[^"\n]*))*+'
+_OPENS = rf'(?:(?:"{_IN_QUOTES}"|(?!"))(?>[^,\n]*),)*+"{_IN_QUOTES}'
+_CONTINUES = rf'{_IN_QUOTES}(?:",{_OPENS})?+'
+_CLOSES = rf'{_IN_QUOTES}"(?:,(?>[^\n]*)|\r)?+'
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
@@ -70,7 +74,7 @@ def read_headers(delivery: Delivery) -> DataFrame:
 
 def headers(files: DataFrame) -> DataFrame:
     """The ``file_name`` and ``header`` (the cells of the first record) of whole files."""
-    first_record = F.regexp_extract("text", _RECORD, 1)
+    first_record = F.regexp_extract("text", _record_pattern(files), 1)
     header = F.when(F.col("text") != "", _header(first_record)).otherwise(F.array())
     return _terminated(files).select("file_name", header.alias("header"))
 
@@ -124,6 +128,24 @@ def describe_formats(files: DataFrame) -> DataFrame:
     )
 
 
+def write_per_source_file(records: DataFrame, folder: str) -> None:
+    """Write records as CSV in their order, with a folder ``feed=<name>`` for each ``source_file``.
+
+    A name that is no safe folder name is simplified and gets its hash appended.
+    """
+    name = F.col("source_file")
+    safe = F.left(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), F.lit(100))
+    hashed = F.concat_ws("-", safe, F.hex(F.xxhash64(name)))
+    named = records.withColumn("feed", F.when(safe == name, name).otherwise(hashed))
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    named.orderBy("feed", "row_no").write.partitionBy("feed").csv(folder, header=True, **verbatim)
+
+
+def _record_pattern(files: DataFrame) -> str:
+    between = LINES_PER_RECORD.of(files.sparkSession) - 2
+    return rf"({_OPENS}\n(?:{_CONTINUES}\n){{0,{between}}}+(?!{_CONTINUES}\n){_CLOSES}|[^\n]*+)\n"
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
@@ -140,7 +162,8 @@ def _terminated(files: DataFrame) -> DataFrame:
 
 def _with_records(files: DataFrame) -> DataFrame:
     """Add each file's ``records``, header included, and its ``first_record``."""
-    cut = _terminated(files).withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 1))
+    records = F.regexp_extract_all("text", F.lit(_record_pattern(files)), 1)
+    cut = _terminated(files).withColumn("records", records)
     return cut.withColumn("first_record", F.get("records", 0))
 
 
@@ -216,14 +239,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     keeps that state, flips it, or settles it whatever it was. Such effects add up over a block,
     which lets every block learn its starting state from one summary row per earlier block.
     """
-    text = F.col("text")
-    from_outside, from_inside = text.rlike(_ENDS_OPEN), F.concat(F.lit('"'), text).rlike(_ENDS_OPEN)
     in_block = Window.partitionBy("file_name", "block").orderBy("line")
     in_file = Window.partitionBy("file_name").orderBy("block")
-
-    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
-    marked = numbered.withColumns({"if_outside": from_outside, "if_inside": from_inside})
-    marked = _accumulate_state(marked, in_block)
+    marked = materialize(_accumulate_state(_quote_effects(lines), in_block))
     blocks = marked.groupBy("file_name", "block").agg(
         F.max_by("if_outside", "line").alias("if_outside"),
         F.max_by("if_inside", "line").alias("if_inside"),
@@ -248,6 +266,42 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _quote_effects(lines: DataFrame) -> DataFrame:
+    """Number each ``line`` in its file, and tell whether it ends inside quotes.
+
+    ``if_inside`` is the answer if it began inside them, ``if_outside`` if not. A line opens a
+    section only if the next *stop*, a line that would not continue it, closes it soon enough. The
+    next stop lies in the same block or is the first of a later one.
+    """
+
+    def whole(pattern: str) -> Column:
+        return F.col("text").rlike(rf"\A{pattern}\z")
+
+    def next_stop(stop: str, *place: str) -> Column:
+        backwards = Window.partitionBy(*place[:-1]).orderBy(F.desc(place[-1]))
+        renumbered = F.col(stop).withField("line", F.expr(f"{stop}.line + shift"))
+        return F.min(renumbered).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    stop = F.when(~whole(_CONTINUES), F.struct("line", whole(_CLOSES).alias("closes")))
+    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("stop", stop)
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = (
+        numbered.groupBy("file_name", "block")
+        .agg(*map(F.expr, ("count(*) AS lines", "max(line) AS last", "min(stop) AS first_stop")))
+        .withColumn("shift", lines_so_far - F.col("last"))
+        .withColumn("later_stop", next_stop("first_stop", "file_name", "block"))
+    )
+    closed = F.expr(f"next.closes AND next.line - line < {LINES_PER_RECORD.of(lines.sparkSession)}")
+    return (
+        numbered.join(blocks, ["file_name", "block"])
+        .withColumn("next", next_stop("stop", "file_name", "block", "line"))
+        .withColumns({"next": F.coalesce("next", "later_stop"), "line": F.expr("line + shift")})
+        .withColumn("if_outside", closed.eqNullSafe(True) & whole(_OPENS))
+        .selectExpr("file_name", "block", "line", "text", "if_outside", "stop IS NULL AS if_inside")
+    )
+
+
 def _accumulate_state(steps: DataFrame, order: Window) -> DataFrame:
     """Turn each step's own ``if_outside`` and ``if_inside`` into those of all steps up to it."""
     outside, inside = F.col("if_outside"), F.col("if_inside")
