@@ -1,11 +1,13 @@
 """Paged JSON answers of the form ``{page, per_page, total, items: [record, ...]}``.
 
-Members are declared as VARIANT rather than as text, because their JSON type matters: the number
-12.0 is a good review count and the string "12.0" is not.
+Spark's JSON parser forgets two things that matter here. It reads the number 12.0 like the string
+"12.0", of which only the first is a good review count, and it takes long numbers through a double.
+So a page's numbers are first turned into marked strings, which reach the fields digit for digit.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cache
 
@@ -13,13 +15,29 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmroll.functions.binding import let, once
+from firmroll.functions.numbers import plain_decimal
 from firmroll.schemas import RECORD_FIELDS
 
 PAGE_NAME = r"^page_[0-9]+\.json\z"
-PAGE_SCHEMA = "struct<page: variant, per_page: variant, total: variant, items: variant>"
+_DECLARED = ("page", "per_page", "total")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NESTED_FIELD = rf'"(?:{"|".join(RECORD_FIELDS)})"\s*:\s*[\[{{]'
+# No delivery can guess this, so it stands only where this module has put it.
+_MARK = f"_{uuid.uuid4().hex[:12]}"
+
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NAME_AND_STRING = rf'"{_STRING_BODY}"\s*+:(?:\s*+"{_STRING_BODY}")?+'
+# The next number, or the next string in an array, which could otherwise pass for an item.
+_NEXT_LOOSE_VALUE = (
+    rf'\G((?:[^"0-9-]++|{_NAME_AND_STRING})*+)(?:({_NUMBER})(?=\s*+[,}}\]])|"({_STRING_BODY})")'
+)
+_PLAIN_NUMBER = r"^(?:0|-?[1-9][0-9]*+)(?:\.[0-9]*[1-9])?\z"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 _TOTALS = (
     "count_if(is_page) AS pages",
@@ -41,32 +59,28 @@ def parse_pages(files: DataFrame) -> DataFrame:
     A page is readable if its body is one complete JSON object. The numbers that it states about
     itself become ``declared_page``, ``declared_per_page`` and ``declared_total``.
     """
-    _let_last_member_win(files)
-    page, body = is_page(F.col("file_name")), F.col("body")
-    envelope = F.from_json(
-        F.when(page, _enveloped(body)),
-        f"content {PAGE_SCHEMA}, complete boolean, _corrupt_record string",
-        _STRICT_JSON,
+    stated = ", ".join(f"{member}: string" for member in _DECLARED)
+
+    def parse(text: Column) -> Column:
+        # The second attempt is for a page whose items are no array: it has none, but is readable.
+        with_items = _whole_object(text, f"{stated}, items: array<string>")
+        no_items = F.lit(None).cast("array<string>")
+        return F.coalesce(with_items, _whole_object(text, stated).withField("items", no_items))
+
+    def whole_number(member: Column) -> Column:
+        digits = F.regexp_replace(_as_text(member), r"\.[0-9]*+\z", "")
+        return F.when(member.startswith(_MARK), digits.try_cast("bigint"))
+
+    page = is_page(F.col("file_name"))
+    members = F.array(*(f"parsed.{member}" for member in _DECLARED))
+    declared = {f"declared_{name}": F.get("numbers", at) for at, name in enumerate(_DECLARED)}
+    return (
+        files.withColumn("parsed", once(F.when(page, let(_marked(F.col("body")), parse))))
+        .withColumn("numbers", F.transform(members, whole_number))
+        .withColumns({"is_page": page, "readable": F.col("parsed").isNotNull(), **declared})
+        .withColumn("items", F.col("parsed.items"))
+        .drop("body", "parsed", "numbers")
     )
-    intact = F.col("parsed._corrupt_record").isNull() & F.col("parsed.complete").isNotNull()
-    readable = intact & F.col("parsed.content").isNotNull()
-
-    def declared(member: str) -> Column:
-        value = F.col(f"parsed.content.{member}")
-        numeric = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-        return F.when(readable & numeric, value.try_cast("bigint"))
-
-    # VARIANT sorts the members of an object. The rare page with a field that is no plain value is
-    # also parsed as text, so that the field can be quoted in its own order.
-    as_text = F.when(readable & body.rlike(_NESTED_FIELD), F.from_json(body, "items array<string>"))
-    columns = {
-        "is_page": page,
-        "readable": readable,
-        **{f"declared_{member}": declared(member) for member in ("page", "per_page", "total")},
-        "items": F.when(readable, F.col("parsed.content.items").try_cast("array<variant>")),
-        "item_texts": as_text["items"],
-    }
-    return files.withColumn("parsed", once(envelope)).withColumns(columns).drop("body", "parsed")
 
 
 def page_items(
@@ -75,34 +89,23 @@ def page_items(
     """One raw record per item of parsed pages.
 
     Its columns are ``source_file``, ``row_no`` from 1, the page's columns in ``keep``, the item
-    itself as ``item``, and its ``fields`` as text.
+    itself as JSON in ``item``, and its ``fields`` as text.
     """
     items = (
-        pages.selectExpr(
-            "file_name", *keep, "posexplode_outer(arrays_zip(items, coalesce(item_texts, array())))"
-        )
+        pages.selectExpr("file_name", *keep, "posexplode_outer(items)")
         .where("pos IS NOT NULL")
-        .selectExpr(
-            "file_name AS source_file",
-            "pos + 1 AS row_no",
-            *keep,
-            "col.items AS item",
-            "col.`1` AS item_text",
-        )
+        .selectExpr("file_name AS source_file", "pos + 1 AS row_no", *keep, "col AS item")
     )
-    return _with_fields(items, fields)
+    item = F.col("item")
+    schema = f"struct<{_strings(fields)}>"
+    members = F.from_json(F.when(item.startswith("{"), item), schema, _STRICT_JSON)
+    return _with_fields(items, members, fields).withColumn("item", _as_json(item))
 
 
 def records_from_json(rows: DataFrame, column: str) -> DataFrame:
     """Add the nine fields of the JSON object in ``column``; any other text gives nine nulls."""
-    _let_last_member_win(rows)
-    envelope = F.try_parse_json(_enveloped(F.col(column)))
-    complete = F.try_variant_get("_envelope", "$.complete", "boolean")
-    item = F.when(complete, F.try_variant_get("_envelope", "$.content", "variant"))
-    items = rows.withColumn("_envelope", envelope).withColumns(
-        {"item": item, "item_text": F.col(column)}
-    )
-    return _with_fields(items, RECORD_FIELDS).drop("_envelope", "item")
+    members = _whole_object(_marked(F.col(column)), _strings(RECORD_FIELDS))
+    return _with_fields(rows, members, RECORD_FIELDS)
 
 
 def reconcile_totals(pages: DataFrame) -> DataFrame:
@@ -119,48 +122,63 @@ def observe_totals(pages: DataFrame) -> tuple[DataFrame, Callable[[], dict[str,
     return pages.observe(observation, *map(F.expr, _TOTALS)), lambda: observation.get
 
 
-def _enveloped(text: Column) -> Column:
-    """JSON in which ``complete`` is reached only if nothing follows the first value of ``text``.
+def _marked(text: Column) -> Column:
+    """JSON with each number as the string ``<mark>12|`` and each listed string as ``<mark>|a``."""
+    return F.regexp_replace(text, _NEXT_LOOSE_VALUE, f'$1"{_MARK}$2|$3"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"{_MARK}([^|]++)\|"|{_MARK}\|', "$1")
+
 
-    Spark's parsers stop after one value and would take a text with trailing junk for sound.
+def _strings(fields: Sequence[str]) -> str:
+    return ", ".join(f"{field}: string" for field in fields)
+
+
+def _whole_object(text: Column, members: str) -> Column:
+    """The ``members`` of the object that the whole of ``text`` is, or null if it is none.
+
+    Spark's parser stops after one value and would overlook what follows. So the text becomes the
+    first of two elements of a list, and the second must turn out to be the one put there.
     """
-    return F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} array<struct<{members}, {_MARK}: boolean>>, _corrupt_record string"
 
+    def content(parsed: Column) -> Column:
+        pair = parsed[_MARK]
+        intact = parsed["_corrupt_record"].isNull() & F.get(pair, 1)[_MARK]
+        return F.when(intact, F.get(pair, 0).dropFields(_MARK))
 
-def _let_last_member_win(rows: DataFrame) -> None:
-    """Accept objects that repeat a member, as JSON does. Spark offers this only per session."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return let(F.from_json(envelope, schema, _STRICT_JSON), content)
 
 
-def _with_fields(items: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _with_fields(rows: DataFrame, members: Column, fields: Sequence[str]) -> DataFrame:
     cells = (f"_cells[{index}] AS {field}" for index, field in enumerate(fields))
-    with_cells = items.withColumn("_cells", _cells(*fields))
-    return with_cells.selectExpr("* EXCEPT (_cells, item_text)", *cells)
+    with_cells = rows.withColumn("_members", once(members)).withColumn("_cells", _cells(*fields))
+    return with_cells.selectExpr("* EXCEPT (_cells, _members)", *cells)
 
 
 @cache
 def _cells(*fields: str) -> Column:
-    paths = [f"$.{field}" for field in fields]
-    members = (F.try_variant_get("item", path, "variant") for path in paths)
-    return F.zip_with(F.array(*members), F.lit(paths), _as_text)
+    return F.transform(F.array(*(f"_members.{field}" for field in fields)), _as_text)
 
 
-def _as_text(member: Column, path: Column) -> Column:
-    """Strings as they are, numbers in plain decimal form, anything else as compact JSON.
+def _as_text(member: Column) -> Column:
+    """Strings as they are, numbers in plain decimal form, anything else as compact JSON."""
+
+    def plain(number: Column) -> Column:
+        return F.when(number.rlike(_PLAIN_NUMBER), number).otherwise(plain_decimal(number))
+
+    number = F.rtrim(F.substr(member, F.lit(len(_MARK) + 1)), F.lit("|"))
+    return (
+        F.when(~member.contains(_MARK), member)
+        .when(member.startswith(_MARK), let(number, plain))
+        .otherwise(_unmarked(member))
+    )
 
-    The cast does all of this except for nested objects and for numbers written with an exponent.
-    """
 
-    def mend(text: Column) -> Column:
-        kind = F.schema_of_variant(member)
-        nested = F.col("item_text").isNotNull() & kind.rlike("^(?:OBJECT|ARRAY)")
-        has_exponent = (text.endswith(".0") | text.contains("E")) & (kind == "DOUBLE")
-        # No double has a significant digit beyond this many decimals.
-        positional = F.format_string("%.340f", member.cast("double") + 0.0)
-        return (
-            F.when(nested, F.call_function("get_json_object", F.col("item_text"), path))
-            .when(has_exponent, F.regexp_replace(positional, r"\.?0*\z", ""))
-            .otherwise(text)
-        )
-
-    return let(member.cast("string"), mend)
+def _as_json(item: Column) -> Column:
+    """An item as it was delivered. One that is a bare string or number has lost its quotes."""
+    quoted = F.btrim(F.to_json(F.array(item)), F.lit("[]"))
+    text = F.when(item.startswith(_MARK), quoted).otherwise(F.coalesce(item, F.lit("null")))
+    return _unmarked(text)

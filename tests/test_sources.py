@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmroll.schemas import POSITION, RECORD_FIELDS
-from firmroll.settings import WHOLE_FILE_BYTES
+from firmroll.settings import LINES_PER_RECORD, WHOLE_FILE_BYTES
 from firmroll.sources import csv_files, json_pages
 from firmroll.sources.folders import Delivery, unpack
 from tests.awkward import BOM, CSV_BODIES
@@ -34,9 +34,10 @@ FILES = {
     "one long cell.csv": 'id,name\nc_1,"' + "line, \n" * 900 + '"\nc_2,Экран 15" и\nc_3,last',
     **{f"{number}.csv": body for number, body in enumerate(CSV_BODIES.values())},
 }
+BOTH_PATHS = pytest.mark.parametrize("whole_file_bytes", [1 << 20, 10], ids=["whole", "in blocks"])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 10], ids=["whole", "in blocks"])
+@BOTH_PATHS
 def test_records_and_headers_do_not_depend_on_how_files_are_split(
     spark, configure, tmp_path, whole_file_bytes
 ):
@@ -54,15 +55,45 @@ def test_records_and_headers_do_not_depend_on_how_files_are_split(
     assert_same_rows(csv_files.read_headers(delivery), first_records)
 
 
-def test_a_huge_cell_and_an_unclosed_quote_break_nothing(spark, tmp_path):
+@BOTH_PATHS
+def test_a_huge_cell_and_an_unclosed_quote_break_nothing(
+    spark, configure, tmp_path, whole_file_bytes
+):
+    configure({WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 50_000})
     huge = '"' + 'a"",\n' * 50_000 + '"'
-    body = f'id,name\nc_1,{huge}{"," * 20_000}\nc_2,"unclosed\nc_3,fine\n'
-    records = csv_files.read_records(Delivery(spark, write_files(tmp_path, {"a.csv": body})))
+    body = f'id,name\nc_1,{huge}{"," * 20_000}\nc_2,"unclosed\nc_3,"fine"\nc_4,"again\n'
+    files = write_files(tmp_path, {"a.csv": body + "c_5,rest\n" * 20_000})
     assert_same_rows(
-        records.selectExpr("id", "length(name)"), [("c_1", 200_000), ("c_2", 9), ("c_3", 4)]
+        csv_files.read_records(Delivery(spark, files)).selectExpr("id", "length(name)"),
+        [("c_1", 200_000), ("c_2", 9), ("c_3", 4), ("c_4", 6), *[("c_5", 4)] * 20_000],
     )
 
 
+def test_broken_quoting_gives_the_same_bounded_records_at_any_file_size(spark, configure, tmp_path):
+    # Made-up files with quotes in all the wrong places.
+    pick, pieces = random.Random(0), ['"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "a", "a\n"]
+    files = {f"{n}.csv": "id,name\n" + "".join(pick.choices(pieces, k=600)) for n in range(6)}
+    files["limit.csv"] = 'id\n"1\n2\n3\n4"\n"1\n2\n3\n4\n5"\n'
+    folder, results = write_files(tmp_path, files), []
+    configure({LINES_PER_RECORD: 4, "spark.sql.files.maxPartitionBytes": 100})
+    for whole_file_bytes in (1 << 20, 1):
+        configure({WHOLE_FILE_BYTES: whole_file_bytes})
+        results.append(sorted(csv_files.read_records(Delivery(spark, folder)).collect()))
+    assert_same_rows(*results)
+    limited = [row.id for row in results[0] if row.source_file == "limit.csv"]
+    assert limited == ["1\n2\n3\n4", '"1', "2", "3", "4", '5"']
+
+
+def test_a_page_of_any_size_gives_all_its_items_and_leaves_the_session_alone(spark):
+    item = """'{"id": 1, "name": "' || repeat('x', 10000) || '"},'"""
+    body = f"""'{{"items": [' || repeat({item}, int(14000 + id)) || '{{}}]}}' AS body"""
+    settings = spark.conf.getAll
+    files = spark.range(1).selectExpr("'page_1.json' AS file_name", body)
+    items = json_pages.page_items(json_pages.parse_pages(files))
+    assert_same_rows(items.selectExpr("count(*)", "sum(length(name))"), [(14_001, 140_000_000)])
+    assert spark.conf.getAll == settings
+
+
 def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
     # A made-up page, corrupted on purpose at every position in several ways.
     sound = '{"total": 2, "x": {"y": [1]}, "items": [{"id": "c_1", "rating": 4.5}, {"site": null}]}'
