@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of two per file."""
-    return _texts(scan.sparkSession._jvm, scan._jdf.inputFiles())
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan lists. The list stays in the JVM that has made it."""
+    spark = scan.sparkSession
+    uris = _sequence(spark._jvm, scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 def count_files(scan: DataFrame) -> int:
@@ -51,6 +54,11 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder."""
+        if not self._fs.rename(self._path, self._new_path(self._path.getParent(), name)):
+            raise OSError(f"cannot rename {self.uri} to {name}")
+
     def remove(self) -> None:
         """Delete this folder with all that it holds. Only for scratch folders of this run."""
         self._fs.delete(self._path, True)
@@ -76,8 +84,11 @@ class Location:
             raise FileExistsError(self.uri)
 
 
+def _sequence(jvm, array):
+    return getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def _texts(jvm, array) -> list[str]:
     """The elements of a Java array as text."""
-    elements = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
-    joined = elements.mkString("\0")
+    joined = _sequence(jvm, array).mkString("\0")
     return joined.split("\0") if joined else []

@@ -7,23 +7,29 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.sources.filesystem import Location, input_files
-
-# By default a file stream ignores files that are a week older than the newest that it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+from firmroll.settings import BATCH_BYTES
+from firmroll.sources.filesystem import Location, count_files, listed_files
 
 _SMALL_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 32 << 20
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def stream_options(spark: SparkSession) -> dict[str, str | int]:
+    """How a watched folder is read: in batches of bounded size, and however old a file is.
+
+    By default a file stream ignores files that are a week older than the newest that it has seen.
+    """
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": BATCH_BYTES.of(spark)}
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A folder of delivered UTF-8 files.
@@ -43,7 +49,7 @@ class Delivery:
     def files(self) -> DataFrame:
         """One row per file that is not empty: ``file_name``, ``body``, ``length``, ``saved_at``."""
         files = self._decoded(self._scan)
-        if self.size >= len(self._uris) * _SMALL_FILE_BYTES:
+        if self.size >= count_files(self._scan) * _SMALL_FILE_BYTES:
             return files
         # Spark reckons 4 MB for opening a file, so a scan task gets just 32 small files, and the
         # largest ones together. Dealing them out anew costs far less than cleaning them unevenly.
@@ -53,18 +59,19 @@ class Delivery:
     def arrivals(self) -> DataFrame:
         """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._decoded(reader.options(**ANY_FILE_AGE).load(self.folder))
+        return self._decoded(reader.options(**stream_options(self.spark)).load(self.folder))
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._uris]
-        if self.escaped:
-            names = [unquote(name) for name in names]
-        return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+        name = self._unquoted(F.substring_index("uri", "/", -1))
+        return listed_files(self._scan).select(name.alias("file_name"))
 
     def file_name(self) -> Column:
         """In a scan of this folder, the name of the file that a row comes from."""
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return self._unquoted(F.col("_metadata.file_name"))
+
+    def _unquoted(self, in_uri: Column) -> Column:
+        name = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
         return F.url_decode(name) if self.escaped else name
 
     def _decoded(self, scan: DataFrame) -> DataFrame:
@@ -75,10 +82,6 @@ class Delivery:
             F.col("modificationTime").alias("saved_at"),
         )
 
-    @cached_property
-    def _uris(self) -> list[str]:
-        return input_files(self._scan)
-
     @cached_property
     def _scan(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.folder)

@@ -69,6 +69,10 @@ class Tables:
         paths = self.files[name].paths if name in self else None
         return paths is not None and all(Location(self.spark, path).exists() for path in paths)
 
+    def size(self, name: str) -> int:
+        """The bytes of the table's files."""
+        return sum(Location(self.spark, path).size() for path in self.files[name].paths)
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per named table: ``table_name`` and ``row_count``."""
         counts = (
@@ -83,6 +87,5 @@ class Tables:
         shuffled by its unique ``key``. Any larger one is returned as it is.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        size = sum(Location(self.spark, path).size() for path in self.files[name].paths)
         rows = self[name]
-        return rows.repartition(cores, *key) if size < cores * split_bytes else rows
+        return rows.repartition(cores, *key) if self.size(name) < cores * split_bytes else rows

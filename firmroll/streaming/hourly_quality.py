@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.operators import cleaning
+from firmroll.settings import SHUFFLE_PARTITIONS
 from firmroll.sources.store import Store, open_tables
 from firmroll.streaming.runner import into_store, replay_feed
 
@@ -31,12 +32,22 @@ def hourly_counts(records: DataFrame, city_aliases: DataFrame) -> DataFrame:
     )
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of this one, but with ``STATE_PARTITIONS`` shuffle partitions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith("spark.firmroll."):
+            session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS.key, STATE_PARTITIONS)
+    return session
+
+
 def follow(store: Store, records: DataFrame) -> DataStreamWriter:
     """Keep the table of hourly counts up to date.
 
     There is no watermark, because it would drop the very records that are to be counted as late.
     The state is at most eight rows per hour, whatever the number of records. Spark keeps a state
-    file per shuffle partition, so start the stream in a session that has ``STATE_PARTITIONS``.
+    file per shuffle partition, so start the stream in a :func:`small_state_session`.
     """
     counts = hourly_counts(records, store.snapshot()["city_aliases"])
     writer = into_store(counts, store, COUNTS, lambda change, rows: change.replace(COUNTS, rows))
@@ -45,4 +56,4 @@ def follow(store: Store, records: DataFrame) -> DataStreamWriter:
 
 def stream_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly counts after the feeds have arrived as a stream."""
-    return replay_feed(open_tables(spark, folder), follow)[COUNTS]
+    return replay_feed(open_tables(small_state_session(spark), folder), follow)[COUNTS]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from itertools import pairwise
 from math import inf
@@ -12,19 +13,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.plans.inputs import feed
 from firmroll.plans.staging import prepare_store
-from firmroll.runtime import new_folder
+from firmroll.runtime import new_folder, scratch_space
 from firmroll.schemas import TABLES
-from firmroll.sources.folders import ANY_FILE_AGE
+from firmroll.settings import BATCH_BYTES
+from firmroll.sources.folders import stream_options
 from firmroll.sources.store import Snapshot, Store, Transaction
 from firmroll.sources.tables import Tables
 
 # What every stream offers: given a store and the arriving rows, a writer that is ready to start.
 Follower = Callable[[Store, DataFrame], DataStreamWriter]
 
+_LEAST_PERIODS = 3
 
-def feed_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
+
+def feed_arrivals(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
     """The feed records in the Parquet files that keep appearing in ``inbox``."""
-    return spark.readStream.schema(TABLES["export_rows"]).options(**ANY_FILE_AGE).parquet(inbox)
+    reader = spark.readStream.schema(TABLES["export_rows"])
+    return reader.options(**{**stream_options(spark), **options}).parquet(inbox)
 
 
 def into_store(
@@ -45,7 +50,8 @@ def into_store(
                 f"the store holds batch {applied} of {name}; its checkpoint is older"
             )
         if number > applied:
-            apply(change, batch)
+            with scratch_space():
+                apply(change, batch)
             change.notes[progress] = number
             change.commit()
         else:
@@ -61,7 +67,7 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def periods(rows: DataFrame, clock: str, count: int = 3) -> list[Column]:
+def periods(rows: DataFrame, clock: str, count: int = _LEAST_PERIODS) -> list[Column]:
     """Conditions that cut ``rows`` into consecutive periods of about equally many rows."""
     time = F.unix_micros(clock)
     shares = [index / count for index in range(1, count)]
@@ -73,12 +79,14 @@ def replay_feed(tables: Tables, follow: Follower) -> Snapshot:
     """Let the archived feed records arrive again, period by period; return the final state.
 
     The stream works on a new copy of the directory. It is stopped after each period and resumed
-    from its checkpoint, just as a scheduler would run it.
+    from its checkpoint, just as a scheduler would run it. A period's files are not in the order of
+    arrival, so each period is one batch, and a larger archive is cut into more of them.
     """
     spark = tables.spark
     store, inbox = Store.at(spark, None, "replay"), new_folder(spark, "inbox")
     prepare_store(store, tables)
-    for period in periods(tables["export_rows"], "received_at"):
+    count = _LEAST_PERIODS + tables.size("export_rows") // BATCH_BYTES.of(spark)
+    for period in periods(tables["export_rows"], "received_at", count):
         feed(tables).where(period).write.mode("append").parquet(inbox)
-        catch_up(follow(store, feed_arrivals(spark, inbox)))
+        catch_up(follow(store, feed_arrivals(spark, inbox, maxBytesPerTrigger=sys.maxsize)))
     return store.snapshot()
