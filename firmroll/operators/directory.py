@@ -15,6 +15,9 @@ from firmroll.schemas import RECORD_FIELDS
 
 AUDIT_COLUMNS = ("source", "source_file", "created_at", "updated_at")
 
+# The forms in which companies are matched. Loads store them, so that none derives them again.
+MATCH_KEYS = ("dedup_key", "phone_norm", "site_key")
+
 
 def with_name(rows: DataFrame, dimension: DataFrame, field: str, how: str = "left") -> DataFrame:
     """Add ``field`` (city or category) as the dimension's name for ``<field>_id``."""
@@ -22,14 +25,20 @@ def with_name(rows: DataFrame, dimension: DataFrame, field: str, how: str = "lef
     return rows.join(names, f"{field}_id", how)
 
 
+def with_names(companies: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the names of each company's ``category`` and ``city``."""
+    return with_name(with_name(companies, categories, "category"), cities, "city")
+
+
 def full_view(companies: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
     """Every company with the names of its category and city in place of their ids."""
-    named = with_name(with_name(companies, categories, "category"), cities, "city")
-    return named.selectExpr(*RECORD_FIELDS, *AUDIT_COLUMNS)
+    return with_names(companies, cities, categories).selectExpr(*RECORD_FIELDS, *AUDIT_COLUMNS)
 
 
 def with_contact_keys(companies: DataFrame) -> DataFrame:
-    """Add ``phone_norm`` and ``site_key``, the forms in which contacts are matched."""
+    """Add ``phone_norm`` and ``site_key``, in which contacts are matched, unless stored."""
+    if has_match_keys(companies):
+        return companies
     return companies.withColumns(
         {
             "phone_norm": contacts.phone_digits(F.col("phone")),
@@ -45,9 +54,17 @@ def with_entity_key(named: DataFrame) -> DataFrame:
     return keyed.withColumn("dedup_key", once(key))
 
 
-def identities(companies: DataFrame, cities: DataFrame) -> DataFrame:
-    """The ``id`` and ``dedup_key`` of each company: what incoming records must not repeat."""
-    return with_entity_key(with_name(companies, cities, "city")).select("id", "dedup_key")
+def has_match_keys(companies: DataFrame) -> bool:
+    """Whether these companies carry their ``MATCH_KEYS``."""
+    return set(MATCH_KEYS) <= set(companies.columns)
+
+
+def with_match_keys(companies: DataFrame, cities: DataFrame) -> DataFrame:
+    """The companies with their ``MATCH_KEYS``: as stored, or else derived from their values."""
+    if has_match_keys(companies):
+        return companies
+    keyed = with_contact_keys(with_entity_key(with_name(companies, cities, "city")))
+    return keyed.select(*companies.columns, *MATCH_KEYS)
 
 
 def by_contact(rows: DataFrame, *keep: str) -> DataFrame:

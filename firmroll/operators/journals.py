@@ -9,33 +9,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.operators.ordering import in_sequence
-from firmroll.operators.screening import accepted, rejected
+from firmroll.operators.screening import ACCEPTED, accepted, rejected
+from firmroll.operators.skew import splittable
 from firmroll.schemas import POSITION
 
-# A duplicate's reason must name its twin before any other id, since chains are read from it.
-_REASON = """
-    CASE verdict
-        WHEN 'EMPTY_ROW' THEN 'every cell is empty'
-        WHEN 'MISSING_ID' THEN 'the id is missing'
-        WHEN 'BAD_ID' THEN 'id "' || coalesce(id, '') || '" is not c_ and six or more digits'
-        WHEN 'MISSING_NAME' THEN 'the name is missing'
-        WHEN 'COLUMN_SHIFT' THEN 'columns seem shifted: category "' || category || '" is a city'
-        WHEN 'BAD_RATING'
-            THEN 'rating "' || get_json_object(raw, '$.rating') || '" is no number from 0 to 5'
-        WHEN 'BAD_REVIEWS_COUNT'
-            THEN 'review count "' || get_json_object(raw, '$.reviews_count')
-                || '" is no whole number from 0 to 2147483647'
-        WHEN 'ALREADY_IN_DB' THEN 'id ' || id || ' is already published'
-        WHEN 'DUPLICATE_COMPANY' THEN 'same name, city and address as ' || twin_id
-        ELSE 'id ' || id || ' came earlier in this delivery'
+_BAD_NUMBER = "verdict IN ('BAD_RATING', 'BAD_REVIEWS_COUNT')"
+_CAUSE = f"if({_BAD_NUMBER}, number_error, verdict)"
+_VALUE = f"""
+    CASE
+        WHEN {_BAD_NUMBER} THEN bad_number
+        WHEN verdict = 'COLUMN_SHIFT' THEN category
+        WHEN verdict = 'DUPLICATE_COMPANY' THEN twin_id
+        WHEN verdict <> 'MISSING_NAME' THEN id
     END
 """
 
+# A sentence per cause, with %s for the offending value. A duplicate's must name its twin before any
+# other id, since chains are read from it.
+_REASONS = {
+    "EMPTY_ROW": "every cell is empty",
+    "MISSING_ID": "the id is missing",
+    "BAD_ID": 'id "%s" is not c_ and six or more digits',
+    "MISSING_NAME": "the name is missing",
+    "COLUMN_SHIFT": 'columns seem shifted: category "%s" is a city',
+    "NOT_A_NUMBER": 'rating "%s" is not a number',
+    "OUT_OF_RANGE": 'rating "%s" is out of the range from 0 to 5',
+    "NOT_AN_INTEGER": 'review count "%s" is not an integer',
+    "NEGATIVE": 'review count "%s" is negative',
+    "TOO_LARGE": 'review count "%s" is too large; the limit is 2147483647',
+    "ALREADY_IN_DB": "id %s is already published",
+    "DUPLICATE_ID_IN_FILE": "id %s came earlier in this export",
+    "DUPLICATE_ID_IN_SOURCE": "id %s came earlier in these pages",
+    "DUPLICATE_COMPANY": "same name, city and address as %s",
+}
+
+
+def explained(screened: DataFrame) -> DataFrame:
+    """The rejected records with the precise ``cause``, the offending ``value`` and a ``reason``."""
+    cases = " ".join(f"WHEN '{cause}' THEN '{text}'" for cause, text in _REASONS.items())
+    return (
+        rejected(screened)
+        .withColumns({"cause": F.expr(_CAUSE), "value": F.expr(_VALUE)})
+        .withColumn("reason", F.expr(f"replace(CASE cause {cases} END, '%s', coalesce(value, ''))"))
+    )
+
+
+def repair_list(screened: DataFrame) -> DataFrame:
+    """:func:`explained`, with the ``first_file`` and ``first_row_no`` of what a record repeats."""
+    firsts = (
+        screened.where("verdict NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
+        .groupBy(F.col("id").alias("value"))
+        .agg(F.expr(f"min(struct({', '.join(POSITION)}, verdict)) AS first"))
+    )
+    repeats = (
+        "verdict = 'DUPLICATE_ID_IN_FILE'"
+        f" OR verdict = 'DUPLICATE_COMPANY' AND first.verdict = '{ACCEPTED}'"
+    )
+    located = explained(screened).join(splittable(firsts), "value", "left")
+    return located.withColumn("first", F.expr(f"if({repeats}, first, NULL)")).selectExpr(
+        *POSITION,
+        "id",
+        "verdict AS reason_code",
+        "cause",
+        "value",
+        "first.source_file AS first_file",
+        "first.row_no AS first_row_no",
+        "reason",
+        "raw",
+    )
+
 
 def quarantine_rows(screened: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
     """New ``staging_rejects`` rows for the rejected records, numbered after the ``stored`` ones."""
-    rows = rejected(screened).selectExpr(
-        *POSITION, "id AS external_id", "verdict AS reason_code", f"{_REASON} AS reason", "raw"
+    rows = explained(screened).selectExpr(
+        *POSITION, "id AS external_id", "verdict AS reason_code", "reason", "raw"
     )
     return _entered(rows, POSITION, stored, now)
 

@@ -4,20 +4,25 @@
 minimum per id. Among those that remain, the first to bear an entity key is always accepted, so it
 is a minimum per key. Both minima are combined before their shuffles, and verdicts return to the
 records by position, which is unique. No id or key, however common, gathers in one task.
+
+The cleaned records are written once, as Parquet. Verdicts are decided on a few of their columns,
+and only the duplicates are joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import phone_warning
+from firmroll.functions.whitespace import trim
 from firmroll.operators import cleaning, skew
-from firmroll.operators.directory import by_contact, company_contacts, identities, with_contact_keys
+from firmroll.operators.directory import MATCH_KEYS, by_contact, company_contacts, with_match_keys
 from firmroll.operators.ordering import with_previous
-from firmroll.runtime import materialize, run_together
+from firmroll.runtime import materialize, run_together, spool
 from firmroll.schemas import POSITION, RECORD_FIELDS
 
 ACCEPTED = "ACCEPTED"
@@ -43,14 +48,15 @@ def screen_page_items(
         error=cleaning.first_broken(checks),
         raw=F.col("item"),
     )
+    claimants = cleaned.where("error IS NULL")
     claims, counts = run_together(
         items.sparkSession,
-        lambda: materialize(_first_claims(cleaned.where("error IS NULL"), POSITION, scope)),
+        lambda: materialize(_first_claims(claimants, POSITION, scope)),
         lambda: skew.KeyCounts(cleaned, ["id"], [*scope, "dedup_key"]),
     )
-    winners = _settle_entities(claims, counts, None, scope)
-    others = F.coalesce("error", F.lit("DUPLICATE_ID_IN_SOURCE"))
-    return _with_verdicts(cleaned, winners, POSITION, others)
+    twins = _repeated_entities(claims, counts, None, scope)
+    repeats = _repeated_ids(claimants, claims, POSITION, "DUPLICATE_ID_IN_SOURCE")
+    return _with_verdicts(cleaned, POSITION, twins, repeats)
 
 
 def screen_export(
@@ -75,22 +81,25 @@ def screen_export(
         error=F.col("first_error"),
         raw=cleaning.raw_record(),
     )
-    counts = skew.KeyCounts(cleaned, ["id"], ["dedup_key"])
-
-    has_id = F.expr("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
-    claims = _first_claims(cleaned.where(has_id), order, ())
+    claimants = cleaned.where("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
+    claims, counts = run_together(
+        records.sparkSession,
+        lambda: materialize(_first_claims(claimants, order, ())),
+        lambda: skew.KeyCounts(cleaned, ["id"], ["dedup_key"]),
+    )
     if seen_ids is not None:
-        claims = claims.join(counts.narrow(seen_ids, ["id"]), "id", "left_anti")
-    taken_ids = counts.narrow(companies, ["id"]).selectExpr("id", "'ALREADY_IN_DB' AS taken")
-    claims = materialize(
-        claims.join(taken_ids, "id", "left")
-        .withColumn("error", F.coalesce("error", "taken"))
-        .drop("taken")
+        claims = materialize(claims.join(counts.narrow(seen_ids, ["id"]), "id", "left_anti"))
+    taken_ids = counts.narrow(companies.select("id"), ["id"])
+    taken = claims.where("error IS NULL").join(taken_ids, "id", "semi")
+    taken_keys = counts.narrow(with_match_keys(companies, cities), ["dedup_key"])
+    screened = _with_verdicts(
+        cleaned,
+        order,
+        _repeated_entities(claims.join(taken_ids, "id", "anti"), counts, taken_keys, ()),
+        _repeated_ids(claimants, claims, order, "DUPLICATE_ID_IN_FILE"),
+        taken.selectExpr("at.*", "'ALREADY_IN_DB' AS verdict"),
     )
-    taken_keys = identities(companies, cities)
-    winners = _settle_entities(claims, counts, counts.narrow(taken_keys, ["dedup_key"]), ())
-    others = F.when(has_id, "DUPLICATE_ID_IN_FILE").otherwise(F.col("error"))
-    return _with_verdicts(cleaned, winners, order, others)
+    return screened.withColumn("raw", F.to_json("raw", {"ignoreNullFields": "false"}))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -109,9 +118,7 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
     Faults are reported for every record that passed validation, shared contacts for accepted ones.
     The holder is the latest earlier accepted record with the contact, else the greatest company id.
     """
-    passed = with_contact_keys(
-        screened.where(f"verdict IN ('{ACCEPTED}', 'ALREADY_IN_DB', 'DUPLICATE_COMPANY')")
-    )
+    passed = screened.where(f"verdict IN ('{ACCEPTED}', 'ALREADY_IN_DB', 'DUPLICATE_COMPANY')")
     phone = F.col("phone")
     faulty_phone = F.when(phone_warning(phone, F.col("phone_norm")).isNotNull(), phone)
     faults = (
@@ -146,10 +153,17 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _hold(cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column) -> DataFrame:
-    """Materialize what verdicts and journals need, so that every record is cleaned once."""
-    added = {"error": error, "raw": raw, "fixes": cleaning.fixes()}
-    columns = dict.fromkeys([*keep, *RECORD_FIELDS, "dedup_key", "refused_site", *added])
-    return materialize(cleaned.withColumns(added).selectExpr(*columns))
+    """Store what verdicts, journals and companies need, so that every record is cleaned once."""
+    bad_cell = "nvl2(rating_error, rating_raw, nvl2(reviews_count_error, reviews_count_raw, NULL))"
+    added = {
+        "error": error,
+        "number_error": F.coalesce("rating_error", "reviews_count_error"),
+        "bad_number": trim(F.expr(bad_cell)),
+        "raw": raw,
+        "fixes": cleaning.fixes(),
+    }
+    columns = dict.fromkeys([*keep, *RECORD_FIELDS, *MATCH_KEYS, "refused_site", *added])
+    return spool(cleaned.withColumns(added).selectExpr(*columns))
 
 
 def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:
@@ -158,10 +172,18 @@ def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[st
     return claimants.groupBy(*scope, "id").agg(first).selectExpr(*scope, "id", "first.*")
 
 
-def _settle_entities(
+def _repeated_ids(
+    claimants: DataFrame, claims: DataFrame, order: Sequence[str], verdict: str
+) -> DataFrame:
+    """The position and ``verdict`` of each record that claimed an id in vain."""
+    losers = claimants.join(claims.select("at.*"), list(order), "anti")
+    return losers.select(*order, F.lit(verdict).alias("verdict"))
+
+
+def _repeated_entities(
     claims: DataFrame, counts: skew.KeyCounts, published: DataFrame | None, scope: Sequence[str]
 ) -> DataFrame:
-    """The position, ``verdict`` and ``twin_id`` of each first claim to an id."""
+    """The position, ``verdict`` and ``twin_id`` of each claim whose entity has an owner."""
     keys = [*scope, "dedup_key"]
     entries = claims.where("error IS NULL").selectExpr(
         *keys, "struct(at, id) AS contender", "string(NULL) AS published_id"
@@ -178,27 +200,15 @@ def _settle_entities(
         .where("contested")
     )
     return (
-        counts.join(claims, contested, keys)
-        .withColumn("twin_id", F.expr("if(error IS NULL AND owner <> id, owner, NULL)"))
-        .selectExpr(
-            "at.*",
-            f"coalesce(error, nvl2(twin_id, 'DUPLICATE_COMPANY', '{ACCEPTED}')) AS verdict",
-            "twin_id",
-        )
+        counts.join(claims, contested, keys, "inner")
+        .where("error IS NULL AND owner <> id")
+        .selectExpr("at.*", "'DUPLICATE_COMPANY' AS verdict", "owner AS twin_id")
     )
 
 
-def _with_verdicts(
-    cleaned: DataFrame, winners: DataFrame, order: Sequence[str], others: Column
-) -> DataFrame:
-    """All records with their verdicts; ``others`` is that of records that won no id.
-
-    Only a rejected record keeps its ``raw`` form, as JSON.
-    """
-    as_json = "coalesce(to_json(raw, map('ignoreNullFields', 'false')), 'null')"
-    return materialize(
-        cleaned.join(winners, list(order), "left")
-        .withColumn("verdict", F.coalesce("verdict", others))
-        .withColumn("raw", F.expr(f"if(verdict = '{ACCEPTED}', NULL, {as_json})"))
-        .drop("error", "dedup_key")
-    )
+def _with_verdicts(cleaned: DataFrame, order: Sequence[str], *duplicates: DataFrame) -> DataFrame:
+    """All records with their verdicts: that among the ``duplicates``, else their own error."""
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), duplicates)
+    judged = cleaned.join(spool(found.hint("rebalance")), list(order), "left")
+    verdict = F.coalesce("verdict", "error", F.lit(ACCEPTED))
+    return judged.withColumn("verdict", verdict).drop("error")

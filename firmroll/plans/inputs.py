@@ -49,7 +49,13 @@ def company_view(tables: Tables) -> DataFrame:
     return directory.full_view(tables["companies"], tables["cities"], tables["categories"])
 
 
+def companies_to_match(tables: Tables) -> DataFrame:
+    """The companies as stored, dealt to all cores if their match keys have yet to be derived."""
+    stored = tables["companies"]
+    return stored if directory.has_match_keys(stored) else tables.spread("companies", "id")
+
+
 def screened(tables: Tables, records: DataFrame, **options: Any) -> DataFrame:
     """``records`` screened as one export against all companies of ``tables``."""
-    companies, aliases = tables.spread("companies", "id"), tables["city_aliases"]
+    companies, aliases = companies_to_match(tables), tables["city_aliases"]
     return screening.screen_export(records, aliases, companies, tables["cities"], **options)

@@ -14,11 +14,7 @@ def create_views(tables: Tables) -> None:
     """
     views = {name: tables[name] for name in tables.files if tables.exists(name)}
     if {"companies", "cities", "categories"} <= views.keys():
-        keyed = directory.with_entity_key(
-            directory.with_name(views["companies"], views["cities"], "city")
-        )
-        columns = [*views["companies"].columns, "phone_norm", "site_key", "dedup_key"]
-        views["companies"] = directory.with_contact_keys(keyed).select(columns)
+        views["companies"] = directory.with_match_keys(views["companies"], views["cities"])
         views["companies_full"] = company_view(tables)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
