@@ -6,7 +6,7 @@ Both work on a store of their own and leave the tables that they read untouched.
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +49,8 @@ def rerun_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     logged = ("source", "rows_read", "rows_inserted", "rows_updated", "rows_rejected")
     sizes = {"companies": "companies", "rejects": "staging_rejects", "fixes": "load_fixes"}
 
-    runs = []
-    for number, (load, delivery) in enumerate([(load_pages, pages), (load_csv, export)] * 2, 1):
+    runs, loads = [], [(load_pages, pages), (partial(load_csv, allow_empty=True), export)]
+    for number, (load, delivery) in enumerate(loads * 2, 1):
         prepare_store(store, tables, copied=["city_aliases"])
         state = load(store, delivery).state
         entry = state["load_runs"].where(F.col("id") == number)
@@ -77,8 +77,8 @@ def restart_stopped_load(
         return sizes.select(F.lit(stage).alias("stage"), "table_name", "row_count")
 
     with suppress(LoadStopped):
-        load_csv(StoppingStore(store, writes_before_stop), export)
+        load_csv(StoppingStore(store, writes_before_stop), export, allow_empty=True)
         raise ValueError(f"the load ended in fewer than {writes_before_stop} writes")
     after_stop = observe("AFTER_STOP")
-    load_csv(store, export)
+    load_csv(store, export, allow_empty=True)
     return after_stop.union(observe("AFTER_RESTART"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.functions.cities import STARTER_CITIES, city_key
-from firmroll.operators import journals, publishing
+from firmroll.operators import directory, journals, publishing
 from firmroll.operators.skew import KeyCounts
 from firmroll.runtime import run_together
 from firmroll.schemas import DIMENSIONS, LOADED_TABLES, TABLES
@@ -68,6 +68,13 @@ def stamped(records: DataFrame, source: str, now: datetime) -> DataFrame:
     )
 
 
+def stage_match_keys(change: Transaction) -> None:
+    """Store the match keys with all companies, if the table lacks them, changing nothing else."""
+    if not directory.has_match_keys(change["companies"]):
+        companies = change.spread("companies", "id")
+        change.replace("companies", directory.with_match_keys(companies, change["cities"]))
+
+
 def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
     """Store the records' new cities and categories; return the records with their ids, checked."""
 

@@ -27,6 +27,9 @@ DIMENSIONS = {"city": "cities", "category": "categories"}
 # The tables that a load changes. They are published together or not at all.
 LOADED_TABLES = ("companies", "cities", "categories", "staging_rejects", "load_fixes", "load_runs")
 
+# The order in which a table is written. A load then finds the rows that it replaces in few files.
+SORT_KEYS = {"companies": ("source", "id")}
+
 TABLES = {
     "companies": (
         "id string, name string, category_id bigint, city_id bigint, address string, "

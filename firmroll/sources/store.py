@@ -21,6 +21,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmroll.runtime import new_folder, run_together
+from firmroll.schemas import SORT_KEYS
 from firmroll.settings import FOLDERS_PER_TABLE
 from firmroll.sources.filesystem import Location, count_files
 from firmroll.sources.tables import TableFiles, Tables, in_files
@@ -106,6 +107,8 @@ class Store:
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows of a table to a new folder, which no reader sees until a commit names it."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        if name in SORT_KEYS:
+            rows = rows.orderBy(*SORT_KEYS[name])
         # The manifest, not a marker file, tells that a folder is complete.
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         columns = (f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
@@ -142,17 +145,20 @@ class Transaction(Snapshot):
         )
         return self._assemble(name, kept, added)
 
+    def delete_matching(self, name: str, old: Column | DataFrame) -> None:
+        """Drop the ``old`` rows of a table, given as a condition or as keys."""
+        self.files[name] = self._without(name, old)
+
     def adopt(self, tables: Tables, name: str) -> None:
         """Copy one of ``tables`` by referring to its files, which the store never changes."""
         files = tables.files[name]
         paths = tuple(Location(self.spark, path).uri for path in files.paths)
         self.files[name] = TableFiles(files.schema, paths, files.replaced)
 
-    def attach(self, name: str, text: str) -> None:
-        """Store a document; ``notes[name]`` tells where this version's copy lies."""
-        path = f"{self.store.root}/documents/{self.version:08d}-{uuid.uuid4().hex}/{name}"
-        Location(self.spark, path).create_text(text)
-        self.notes[name] = path
+    def document_folder(self, name: str) -> str:
+        """A new folder for files that people read; ``notes[name]`` names this version's."""
+        self.notes[name] = f"{self.store.root}/documents/{self.version:08d}-{uuid.uuid4().hex}"
+        return self.notes[name]
 
     def commit(self) -> Snapshot:
         """Publish everything that was written, and return the new state."""

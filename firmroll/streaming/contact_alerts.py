@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import by_contact, company_contacts
 from firmroll.operators.ordering import top_within
+from firmroll.plans.staging import stage_match_keys
 from firmroll.sources.store import Store, Transaction, open_tables
 from firmroll.sources.tables import Tables
 from firmroll.streaming.runner import into_store, replay_feed
@@ -44,6 +45,7 @@ def _holders(state: Tables) -> DataFrame:
 
 
 def _apply(change: Transaction, records: DataFrame) -> None:
+    stage_match_keys(change)
     given = by_contact(cleaning.valid_records(records, change["city_aliases"]), "id", "received_at")
     sightings = given.groupBy(*_CONTACT, "id").agg(F.expr("min(received_at) AS seen_at"))
     arrived = change.append(SIGHTINGS, sightings)

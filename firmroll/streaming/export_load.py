@@ -35,6 +35,7 @@ def stream_export_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _apply(change: Transaction, records: DataFrame) -> None:
+    staging.stage_match_keys(change)
     now, seen_ids = datetime.now(UTC), None
     if VERDICTS in change:
         seen_ids = change[VERDICTS].where(f"verdict NOT IN {_CLAIMED_NOTHING}").select("id")

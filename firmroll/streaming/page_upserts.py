@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.operators import publishing, screening
+from firmroll.operators.directory import MATCH_KEYS
 from firmroll.operators.skew import KeyCounts
 from firmroll.plans import staging
 from firmroll.plans.inputs import archive, company_view
@@ -60,8 +61,9 @@ def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -
     screened = screening.screen_page_items(items, change["city_aliases"], scope=page)
 
     def stage_companies() -> None:
+        staging.stage_match_keys(change)
         accepted = screening.accepted(screened)
-        newest = publishing.latest_per_id(accepted, page, "source_file", *VALUE_FIELDS)
+        newest = publishing.latest_per_id(accepted, page, "source_file", *VALUE_FIELDS, *MATCH_KEYS)
         if VERSIONS in change:
             applied = KeyCounts(accepted, POSITION).narrow(change[VERSIONS], ["id"])
             newest = publishing.not_superseded(newest, applied)

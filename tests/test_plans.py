@@ -5,7 +5,9 @@ import re
 import pytest
 
 from firmroll import catalog
-from firmroll.operators import cleaning
+from firmroll.operators import cleaning, directory
+from firmroll.plans.inputs import companies_to_match
+from firmroll.plans.loading import store_match_keys
 from firmroll.sources.store import open_tables
 from tests.helpers import sample_folder
 
@@ -51,3 +53,14 @@ def test_the_best_of_a_group_are_picked_before_the_shuffle(plan):
 @pytest.mark.parametrize("job", ["listing_pages", "fix_details", "shared_phones", "dedup_by_id"])
 def test_no_step_gathers_the_table_in_one_partition(plan, job):
     assert "SinglePartition" not in plan(job)
+
+
+def test_stored_match_keys_are_read_and_not_derived_again(spark, plan, tmp_path):
+    store_match_keys(spark, sample_folder("sf0.001"), str(tmp_path))
+    state = open_tables(spark, tmp_path)
+    companies = companies_to_match(state)
+    entities = plan(directory.with_match_keys(companies, state["cities"]).select("id", "dedup_key"))
+    contacts = plan(directory.company_contacts(companies))
+    assert not re.search("regexp|lower|Exchange", entities + contacts)
+    assert columns_read(entities) == [{"id", "dedup_key"}]
+    assert columns_read(contacts) == [{"id", "phone_norm", "site_key"}]
