@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.operators import audit, cleaning, screening
+from firmroll.operators import audit, cleaning, directory, journals, screening
 from firmroll.plans import inputs, staging
+from firmroll.runtime import run_together, scratch_space
 from firmroll.schemas import DIMENSIONS, POSITION, RECORD_FIELDS
-from firmroll.sources import json_pages
+from firmroll.sources import csv_files, json_pages
 from firmroll.sources.store import Store, open_tables
 from firmroll.sources.tables import Tables
 
@@ -38,6 +39,27 @@ def screen_export_rows(spark: SparkSession, folder: str, output: str | None = No
     return screened.select(*_VERDICT_COLUMNS)
 
 
+@scratch_space()
+def explain_rejections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """For every rejected feed record: the cause, the offending value, and what it repeats.
+
+    The records are quarantined with the same reasons. Each supplier's list is also written as CSV,
+    with the raw cells, below the folder that the store's note ``repair_lists`` names.
+    """
+    tables, change = open_tables(spark, folder), Store.at(spark, output, "screening").begin()
+    screened, now = _screen_feed(tables), datetime.now(UTC)
+    repairs, _ = run_together(
+        spark,
+        lambda: change.replace("repairs", journals.repair_list(screened)),
+        lambda: staging.stage_journal(change, "staging_rejects", screened, now, _feeds(tables)),
+    )
+    cells = F.json_tuple("raw", *RECORD_FIELDS).alias(*(f"raw_{field}" for field in RECORD_FIELDS))
+    listed = repairs.select("*", cells).drop("raw")
+    csv_files.write_per_source_file(listed, change.document_folder("repair_lists"))
+    change.commit()
+    return repairs.drop("raw")
+
+
 def correction_journal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every correction made to an accepted feed record, as entered in ``load_fixes``."""
     tables = open_tables(spark, folder)
@@ -117,22 +139,35 @@ def replace_file_journals(spark: SparkSession, folder: str, output: str | None =
     )
 
 
+@scratch_space()
 def release_from_quarantine(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The quarantined records that today's directory would accept, with shifted columns put back.
 
-    Publishes them as ``released`` and the rest of the quarantine as ``staging_rejects``.
+    They move from the store's ``staging_rejects`` to ``released``, where those of earlier runs
+    stay and hold their ids and entity keys like published companies. Returns all of ``released``.
     """
-    tables = open_tables(spark, folder)
-    quarantine, aliases = tables["staging_rejects"], tables["city_aliases"]
+    tables, store = open_tables(spark, folder), Store.at(spark, output, "quarantine")
+    staging.prepare_store(store, tables)
+    change = store.begin()
+    quarantine = change["staging_rejects"]
+    aliases, cities = tables["city_aliases"], tables["cities"]
     records = json_pages.records_from_json(quarantine.selectExpr("id AS reject_id", "raw"), "raw")
     restored = cleaning.undo_column_shift(records.drop("raw"), aliases)
-    screened = inputs.screened(tables, restored, order=["reject_id"], keep=["unshifted"])
-    released = screening.accepted(screened).select("reject_id", *RECORD_FIELDS, "unshifted")
-    remaining = quarantine.join(released.selectExpr("reject_id AS id"), "id", "left_anti")
-    store = Store.at(spark, output, "quarantine")
-    return store.publish({"released": released, "staging_rejects": remaining})["released"]
+
+    keys = ["id", *directory.MATCH_KEYS]
+    known = directory.with_match_keys(inputs.companies_to_match(tables), cities).select(keys)
+    if "released" in change:
+        known = known.union(change["released"].select(keys))
+    screened = screening.screen_export(
+        restored, aliases, known, cities, order=["reject_id"], keep=["unshifted"]
+    )
+    columns = ["reject_id", *RECORD_FIELDS, "unshifted"]
+    accepted = screening.accepted(screened).select(*columns, *directory.MATCH_KEYS)
+    released = change.append("released", accepted)
+    change.delete_matching("staging_rejects", released.selectExpr("reject_id AS id"))
+    return change.commit()["released"].select(columns)
 
 
 def _screen_pages(tables: Tables) -> DataFrame:
