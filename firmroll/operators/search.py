@@ -27,6 +27,11 @@ _SHALLOW_OFFSET = 300
 
 # A searched text is found through one of its substrings, of the greatest of these lengths it has.
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
+# Anchors too many to broadcast still sift the substrings first, as at most this many hashes.
+_ANCHOR_HASHES = 1 << 23
+
+_CONDITIONS = ["text", "city", "category"]
+_FIGURES = ("total", "page", "per_page", "total_pages")
 
 
 @dataclass(frozen=True)
@@ -61,13 +66,14 @@ def search(
     q: str | None = None,
     city: str | None = None,
     category: str | None = None,
-    page: int = 1,
-    per_page: int = DEFAULT_PER_PAGE,
+    page: int | str | None = None,
+    per_page: int | str | None = None,
     collation: str | None = None,
 ) -> Page:
     """Answer one request: a literal text in the name, in any case, and exact filters.
 
-    Empty conditions are skipped, and a page beyond the end shows the last one.
+    Empty conditions are skipped. The paging parameters may be any text that a client has sent;
+    they are truncated and clamped, so a page beyond the end shows the last one.
     """
     matches = view.select(*RECORD_FIELDS)
     if q:
@@ -75,10 +81,9 @@ def search(
     for column, wanted in (("city", city), ("category", category)):
         if wanted:
             matches = matches.where(F.col(column) == wanted)
-    total = matches.count()
-    per_page = min(max(per_page, 1), MAX_PER_PAGE)
-    total_pages = max(-(-total // per_page), 1)
-    page = min(max(page, 1), total_pages)
+    sent = {"page": F.lit(page).cast("string"), "per_page": F.lit(per_page).cast("string")}
+    counted = matches.selectExpr("count(*) AS total").withColumns(sent)
+    total, page, per_page, total_pages = _with_paging(counted).select(*_FIGURES).first()
 
     order, skipped = listing_order(collation), (page - 1) * per_page
     if skipped <= _SHALLOW_OFFSET:
@@ -117,35 +122,31 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Per ``request_id`` the paging figures and the ``items`` of the page it asks for.
 
     The directory is ranked once and each distinct search is matched once, however often and with
-    whatever pages it was requested. A search's matches are kept in blocks of ranks, so counting
-    needs no sort, and only the blocks that hold a requested page are ever opened.
+    whatever pages it was requested. Matches are only counted, per block of ranks. The counts tell
+    which blocks hold a requested page, and only in those are the matches themselves looked up.
     """
     wishes = requests.distinct().withColumn("text", F.lower(trim(F.col("q"))))
-    wishes = wishes.fillna("", ["text", "city", "category"])
-    distinct = wishes.select("text", "city", "category").distinct()
-    (listing, size), searches = run_together(
+    wishes = wishes.fillna("", _CONDITIONS)
+    distinct = wishes.select(_CONDITIONS).distinct()
+    (listing, size), searches, anchors = run_together(
         view.sparkSession,
         lambda: number_rows(view.select(*RECORD_FIELDS), listing_order()),
         lambda: materialize(distinct.withColumn("search", F.monotonically_increasing_id())),
+        lambda: materialize(_anchors(wishes.where("text <> ''"))),
     )
 
     # With blocks of the square root of the directory, neither a block nor their list grows large.
-    block = F.expr(f"position div {max(math.isqrt(size), MAX_PER_PAGE)} AS block")
-    blocks = materialize(
-        _matches(listing, searches)
-        .groupBy("search", block)
-        .agg(F.expr("collect_list(position) AS positions"), F.expr("count(*) AS size"))
-    )
+    block = F.expr(f"position div {max(math.isqrt(size), MAX_PER_PAGE)}")
+    blocks = materialize(_count_matches(listing.withColumn("block", block), searches, anchors))
     totals = blocks.groupBy("search").agg(F.expr("sum(size) AS total"))
-    found = searches.join(totals, "search", "left").fillna(0, ["total"])
-    paged = materialize(
-        _with_paging(skew.lookup(wishes, found, ["text", "city", "category"], ["request_id"]))
-    )
+    found = skew.splittable(searches.join(totals, "search", "left").fillna(0, ["total"]))
+    paged = _with_paging(wishes.join(found, _CONDITIONS))
+    paged = materialize(paged.select("request_id", "search", *_FIGURES))
     page_key = ["search", "page", "per_page"]
     wanted = paged.where("total > 0").select(*page_key).distinct()
-    answered = skew.lookup(paged, _page_contents(wanted, blocks, listing), page_key, ["request_id"])
-    figures = ("total", "page", "per_page", "total_pages")
-    return answered.selectExpr("request_id", *figures, "coalesce(items, array()) AS items")
+    contents = skew.splittable(_page_contents(wanted, blocks, searches, listing))
+    answered = paged.join(contents, page_key, "left")
+    return answered.selectExpr("request_id", *_FIGURES, "coalesce(items, array()) AS items")
 
 
 def answer_as_json() -> Column:
@@ -160,7 +161,6 @@ def _with_paging(requests: DataFrame) -> DataFrame:
         requests.withColumn("per_page", per_page.cast("int"))
         .withColumn("total_pages", F.expr("greatest((total + per_page - 1) div per_page, 1)"))
         .withColumn("page", paging_number(F.col("page"), 1, F.col("total_pages")))
-        .select("request_id", "search", "total", "page", "per_page", "total_pages")
     )
 
 
@@ -169,7 +169,7 @@ def _anchors(searches: DataFrame) -> DataFrame:
 
     The anchor is the substring that the fewest other texts have, which keeps false leads few.
     """
-    length = "CASE {} ELSE 0 END".format(
+    length = "CASE {} END".format(
         " ".join(f"WHEN length(text) >= {n} THEN {n}" for n in reversed(_ANCHOR_LENGTHS))
     )
     # Any substring finds every match, so a few dozen are enough to choose from in a long text.
@@ -182,8 +182,9 @@ def _anchors(searches: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(1, length(text) - length + 1, {step})) AS start")
         .selectExpr("text", "filters", "substring(text, start, length) AS anchor")
     )
+    rivals = options.groupBy("anchor").agg(F.expr("count(*) AS rivals"))
     return (
-        skew.with_group_totals(options, ["anchor"], ["text"], F.expr("count(*) AS rivals"))
+        options.join(skew.splittable(rivals), "anchor")
         .groupBy("text")
         .agg(
             F.expr("min(struct(rivals, anchor)).anchor AS anchor"),
@@ -192,43 +193,53 @@ def _anchors(searches: DataFrame) -> DataFrame:
     )
 
 
-def _matches(listing: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every ``search`` with the ``position`` of every company that matches it.
+def _count_matches(listing: DataFrame, searches: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per ``search`` and ``block``: the ``size`` of its matches, and their ``least`` and ``most``.
 
     Names meet texts on equal substrings, and those hits meet the searches on equal filters, so the
-    work grows with the matches and not with companies times requests.
+    work never grows with companies times requests. Hits are summed where they arise. Searches
+    without a text need no names at all, only the counts per city and category.
     """
     row_bytes = "octet_length(text) + octet_length(city) + octet_length(category) + 64"
-    size, anchors = run_together(
-        listing.sparkSession,
-        lambda: searches.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0],
-        lambda: materialize(_anchors(searches)),
-    )
-
-    def join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-        if size <= SEARCH_BROADCAST_BYTES.of(listing.sparkSession):
-            return rows.join(F.broadcast(table), keys)
-        return skew.lookup(rows, table, keys, ["position"], "inner")
-
-    substrings = F.concat(F.array(F.lit("")), *(ngrams(F.col("name"), n) for n in _ANCHOR_LENGTHS))
-    offers = listing.selectExpr("position", "lower(name) AS name", "city", "category").withColumn(
+    size = searches.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    substrings = F.concat(*(ngrams(F.col("name"), n) for n in _ANCHOR_LENGTHS))
+    offers = listing.withColumn("name", F.lower("name")).withColumn(
         "anchor", F.explode_outer(substrings)
     )
-    hits = (
-        join(offers, anchors, ["anchor"])
+    if size <= SEARCH_BROADCAST_BYTES.of(listing.sparkSession):
+        anchors, searches = F.broadcast(anchors), F.broadcast(searches)
+    else:
+        hashed = F.pmod(F.hash("anchor"), F.lit(_ANCHOR_HASHES))
+        hashes = F.broadcast(anchors.select(hashed.alias("hash")).distinct())
+        offers = offers.join(hashes, hashed == F.col("hash"), "semi")
+
+    place = ("block", "city", "category")
+    one_match = ("1L AS size", "position AS least", "position AS most")
+    by_name = (
+        offers.join(anchors, "anchor")
         .where("contains(name, text)")
-        .selectExpr("position", "text", "city", "category", "explode(filters) AS filter")
-        .selectExpr(
-            "position",
-            "text",
-            "if(filter.city, nullif(city, ''), '') AS city",
-            "if(filter.category, nullif(category, ''), '') AS category",
-        )
+        .selectExpr(*place, *one_match, "text", "filters")
+    )
+    any_filters = F.expr("array((false, false), (false, true), (true, false), (true, true))")
+    by_place = (
+        listing.groupBy(*place)
+        .agg(F.count("*"), F.min("position"), F.max("position"))
+        .select("*", F.lit(""), any_filters.cast(by_name.schema["filters"].dataType))
+    )
+    return (
+        by_name.union(by_place)
+        .withColumn("filter", F.explode("filters"))
+        .withColumn("city", F.expr("if(filter.city, nullif(city, ''), '')"))
+        .withColumn("category", F.expr("if(filter.category, nullif(category, ''), '')"))
+        .join(searches, _CONDITIONS)
+        .groupBy("search", "block")
+        .agg(*map(F.expr, ("sum(size) AS size", "min(least) AS least", "max(most) AS most")))
     )
-    return join(hits, searches, ["text", "city", "category"]).select("search", "position")
 
 
-def _page_contents(pages: DataFrame, blocks: DataFrame, listing: DataFrame) -> DataFrame:
+def _page_contents(
+    pages: DataFrame, blocks: DataFrame, searches: DataFrame, listing: DataFrame
+) -> DataFrame:
     """The ``items`` of each distinct ``search``, ``page`` and ``per_page``.
 
     A match's ``index`` counts the matches before it. Pages and blocks are both ranges of indexes,
@@ -242,27 +253,33 @@ def _page_contents(pages: DataFrame, blocks: DataFrame, listing: DataFrame) -> D
     pages = pages.withColumn("first", F.expr("(page - 1) * per_page"))
     so_far = F.sum("size").over(Window.partitionBy("search").orderBy("block"))
     needed = (
-        blocks.select("search", "block", "size", (so_far - F.col("size")).alias("before"))
+        blocks.withColumn("before", so_far - F.col("size"))
         .withColumn("stretch", stretches("before", "size"))
         .join(
             pages.withColumn("stretch", stretches("first", "per_page")),
             ["search", "stretch"],
             "semi",
         )
-        .select("search", "block", "before")
+        .drop("stretch")
         .distinct()
     )
+    # One or two matches are known by their bounds. Any more lie somewhere between those.
+    candidates = "explode(if(size = 2, array(least, most), sequence(least, most))) AS position"
+    items = listing.selectExpr(
+        "position", "lower(name) AS lowered", f"struct({', '.join(RECORD_FIELDS)}) AS item"
+    )
+    earlier = F.row_number().over(Window.partitionBy("search", "block").orderBy("position")) - 1
     indexed = (
-        blocks.hint("merge")
-        .join(needed, ["search", "block"])
-        .selectExpr("search", "before", "posexplode(sort_array(positions)) AS (offset, position)")
-        .selectExpr("search", "before + offset AS index", "position")
+        needed.join(searches, "search")
+        .selectExpr("*", candidates)
+        .join(items, "position")
+        .where("city IN ('', item.city) AND category IN ('', item.category)")
+        .where("contains(lowered, text)")
+        .select("search", (F.col("before") + earlier).alias("index"), "item")
     )
     slots = pages.withColumn("index", F.expr("explode(sequence(first, first + per_page - 1))"))
-    item = f"struct({', '.join(RECORD_FIELDS)}) AS item"
     return (
         slots.join(indexed.hint("merge"), ["search", "index"])
-        .join(listing, "position")
         .groupBy("search", "page", "per_page")
-        .agg(F.expr(f"sort_array(collect_list(struct(index, {item}))).item AS items"))
+        .agg(F.expr("sort_array(collect_list(struct(index, item))).item AS items"))
     )

@@ -41,6 +41,8 @@ def view(spark, folder):
         ({"q": "%"}, (1, 1, 25, 1, 1)),
         ({"q": "'; drop", "page": -1, "per_page": 0}, (1, 1, 1, 1, 1)),
         ({"city": "тула", "page": 3}, (0, 1, 25, 1, 0)),
+        ({"page": "2.99999999999999999999", "per_page": " 1e1"}, (452, 2, 10, 46, 10)),
+        ({"page": "abc", "per_page": ""}, (452, 1, 1, 452, 1)),
         ({"page": 5, "per_page": 10**9}, (452, 5, 100, 5, 52)),
     ],
 )
