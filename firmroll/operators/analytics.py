@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import phone_warning
 from firmroll.functions.numbers import percent, rounded_ratio
-from firmroll.operators.directory import company_contacts, full_view, with_contact_keys, with_name
-from firmroll.operators.ordering import lists_in_parts, top_within, whole_lists
+from firmroll.operators.directory import (
+    by_contact,
+    company_contacts,
+    full_view,
+    with_contact_keys,
+    with_entity_key,
+    with_name,
+)
+from firmroll.operators.ordering import lists_in_parts, numbered_parts, top_within, whole_lists
+from firmroll.operators.skew import in_shared_groups, splittable, with_group_totals
+from firmroll.runtime import materialize
 from firmroll.schemas import CSV_SOURCE, JSON_SOURCE
 
 # Fewer reviews say little about a company, and fewer companies little about a city.
@@ -123,20 +132,44 @@ def rated_without_reviews(companies: DataFrame, source: str = CSV_SOURCE) -> Dat
 def shared_contact_parts(companies: DataFrame, key: str) -> DataFrame:
     """The ``ids`` and labelled ``members`` of each shared contact, in parts of bounded size."""
     parts = lists_in_parts(_holders(companies, key), [key], ["ids"], _HOLDER_LISTS)
-    contact = Window.partitionBy(key)
-    return parts.select(
-        key,
-        F.sum("size").over(contact).alias("companies"),
-        F.row_number().over(contact.orderBy("part")).alias("part"),
-        *_HOLDER_LISTS,
-    ).where("companies > 1")
+    numbered = numbered_parts(parts, [key])
+    return numbered.selectExpr(key, "total AS companies", "part", *_HOLDER_LISTS)
 
 
 def shared_contacts(companies: DataFrame, key: str) -> DataFrame:
     """One row per shared contact with the complete lists of its companies, in id order."""
     parts = lists_in_parts(_holders(companies, key), [key], ["ids"], _HOLDER_LISTS)
-    lists = whole_lists(parts, [key], _HOLDER_LISTS)
-    return lists.where("size > 1").withColumnRenamed("size", "companies")
+    return whole_lists(parts, [key], _HOLDER_LISTS).withColumnRenamed("size", "companies")
+
+
+def classify_shared_contacts(view: DataFrame) -> DataFrame:
+    """Each holder of a shared contact, with how varied the holders are and the ``verdict`` on it.
+
+    They are the SAME_COMPANY if all have one entity key, BRANCHES if all have one name, and
+    otherwise UNRELATED. A missing key equals no other.
+    """
+    contact, traits = ["kind", "contact"], ("dedup_key", "name_key", "city", "category")
+    holders = materialize(
+        by_contact(with_contact_keys(with_entity_key(view)), "id", "name", *traits)
+    )
+    shared = materialize(in_shared_groups(holders, contact, ["id"]))
+    variety = (
+        "count(DISTINCT dedup_key) + count_if(dedup_key IS NULL) AS entities",
+        "count(DISTINCT name_key) + count_if(name_key IS NULL) AS names",
+        "count(DISTINCT city) AS cities",
+        "count(DISTINCT category) AS categories",
+    )
+    return with_group_totals(shared, contact, ["id"], *map(F.expr, variety)).selectExpr(
+        *contact,
+        "id",
+        "name",
+        "group_size AS holders",
+        "entities",
+        "names",
+        "cities",
+        "categories",
+        "if(entities = 1, 'SAME_COMPANY', if(names = 1, 'BRANCHES', 'UNRELATED')) AS verdict",
+    )
 
 
 def outreach_contacts(companies: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
@@ -225,8 +258,8 @@ def _mean_rating(precision: int, scale: int) -> Column:
 
 
 def _holders(companies: DataFrame, key: str) -> DataFrame:
-    return (
-        with_contact_keys(companies)
-        .where(f"{key} IS NOT NULL")
-        .selectExpr(key, "id AS ids", "id || ' (' || name || ')' AS members")
-    )
+    """The companies whose contact others give too. Counting first spares the rest their sort."""
+    keyed = with_contact_keys(companies).where(f"{key} IS NOT NULL")
+    shared = splittable(keyed.groupBy(key).count().where("count > 1"))
+    holders = keyed.join(shared, key, "semi")
+    return holders.selectExpr(key, "id AS ids", "id || ' (' || name || ')' AS members")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.numbers import percent
 from firmroll.operators.analytics import rank_summary
-from firmroll.operators.ordering import lists_in_parts, number_rows, number_within, whole_lists
+from firmroll.operators.ordering import (
+    lists_in_parts,
+    number_rows,
+    number_within,
+    numbered_parts,
+    whole_lists,
+)
 
 _ID_LIST = {"ids": ", "}
 
@@ -52,15 +58,14 @@ def fixes_by_code(fixes: DataFrame) -> DataFrame:
 
 def fixed_id_parts(fixes: DataFrame) -> DataFrame:
     """The distinct ``ids`` that each code and field affected, in parts of bounded size."""
-    affected = fixes.selectExpr("fix_code", "field", "external_id AS ids").where("ids IS NOT NULL")
-    return lists_in_parts(affected.distinct(), ["fix_code", "field"], ["ids"], _ID_LIST)
+    return numbered_parts(_affected_ids(fixes), ["fix_code", "field"]).drop("total")
 
 
 def fixed_ids_by_code(fixes: DataFrame) -> DataFrame:
     """Corrections per code and field, with the complete list of the companies affected."""
     kind = ["fix_code", "field"]
     counts = fixes.groupBy(*kind).agg(F.expr("count(*) AS cases"))
-    lists = whole_lists(fixed_id_parts(fixes), kind, _ID_LIST).hint("merge")
+    lists = whole_lists(_affected_ids(fixes), kind, _ID_LIST).hint("merge")
     return counts.join(lists, kind, "left").select(*kind, "cases", "ids")
 
 
@@ -108,3 +113,8 @@ def scorecard(screened: DataFrame, warnings: DataFrame) -> DataFrame:
             "position": F.row_number().over(in_kind),
         }
     )
+
+
+def _affected_ids(fixes: DataFrame) -> DataFrame:
+    affected = fixes.selectExpr("fix_code", "field", "external_id AS ids").where("ids IS NOT NULL")
+    return lists_in_parts(affected.distinct(), ["fix_code", "field"], ["ids"], _ID_LIST)

@@ -109,6 +109,22 @@ def lists_in_parts(
     )
 
 
+def numbered_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the parts of :func:`lists_in_parts` from 1, and add the ``total`` size of each group.
+
+    Only the parts' sizes meet in a window, so no task holds the texts of a whole group.
+    """
+    parts, group = materialize(parts), Window.partitionBy(*keys)
+    numbers = parts.select(
+        *keys,
+        "part",
+        F.sum("size").over(group).alias("total"),
+        F.row_number().over(group.orderBy("part")).alias("number"),
+    )
+    numbered = parts.join(numbers, [*keys, "part"])
+    return numbered.withColumn("part", F.col("number")).drop("number")
+
+
 def whole_lists(parts: DataFrame, keys: Sequence[str], separators: Mapping[str, str]) -> DataFrame:
     """Concatenate the finished parts of :func:`lists_in_parts` into one row per group.
 

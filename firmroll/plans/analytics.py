@@ -45,6 +45,21 @@ def shared_phones(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.shared_contacts(open_tables(spark, folder)["companies"], "phone_norm")
 
 
+def shared_site_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of ``shared_sites`` in numbered parts, so that a list can have any length."""
+    return analytics.shared_contact_parts(open_tables(spark, folder)["companies"], "site_key")
+
+
+def shared_phone_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of ``shared_phones`` in numbered parts, so that a list can have any length."""
+    return analytics.shared_contact_parts(open_tables(spark, folder)["companies"], "phone_norm")
+
+
+def classify_shared_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every shared phone and site, whether it is one company's, a chain's or strangers'."""
+    return analytics.classify_shared_contacts(company_view(open_tables(spark, folder)))
+
+
 def directory_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the numbers of companies, of companies per source, of cities and categories."""
     tables = open_tables(spark, folder)

@@ -33,6 +33,11 @@ def fixed_ids_by_code(spark: SparkSession, folder: str) -> DataFrame:
     return audit.fixed_ids_by_code(audit.of_csv_files(open_tables(spark, folder)["load_fixes"]))
 
 
+def fixed_id_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of ``fixed_ids_by_code`` in numbered parts, so that a list can have any length."""
+    return audit.fixed_id_parts(audit.of_csv_files(open_tables(spark, folder)["load_fixes"]))
+
+
 def fix_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every correction to a CSV record, with the value before and after."""
     return audit.fix_details(audit.of_csv_files(open_tables(spark, folder)["load_fixes"]))
