@@ -16,7 +16,6 @@ from firmroll.plans import loading, report, staging
 from firmroll.plans.inputs import company_view
 from firmroll.plans.views import create_views
 from firmroll.session import build_session
-from firmroll.settings import SHUFFLE_PARTITIONS
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, open_tables
 from firmroll.streaming import (
@@ -42,7 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("firmroll").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except loading.EmptyDelivery as refusal:
+        raise SystemExit(f"load refused: {refusal}") from refusal
 
 
 def _init(arguments: argparse.Namespace) -> None:
@@ -56,21 +58,23 @@ def _init(arguments: argparse.Namespace) -> None:
 def _load_json(arguments: argparse.Namespace) -> None:
     """Upsert a folder of page_<number>.json files."""
     store = _prepared(arguments.store)
-    _print_load(loading.load_pages(store, Delivery(store.spark, arguments.pages)))
+    pages = Delivery(store.spark, arguments.pages)
+    _print_load(loading.load_pages(store, pages, change_feed=arguments.change_feed))
 
 
 def _load_csv(arguments: argparse.Namespace) -> None:
     """Replace the companies of the CSV source by an export."""
     store = _prepared(arguments.store)
-    _print_load(loading.load_csv(store, Delivery(store.spark, arguments.export)))
+    export = Delivery(store.spark, arguments.export)
+    _print_load(loading.load_csv(store, export, arguments.allow_empty, arguments.change_feed))
 
 
 def _load_all(arguments: argparse.Namespace) -> None:
     """Load the pages, then the export, and write the quality report."""
     store = Store(build_session(), arguments.store)
     pages, export = Delivery(store.spark, arguments.pages), Delivery(store.spark, arguments.export)
-    loading.load_all(store, pages, export)
-    print(report.report_store(store).snapshot().notes[report.DOCUMENT])
+    loading.load_all(store, pages, export, allow_empty=arguments.allow_empty)
+    print(report.document_path(report.report_store(store).snapshot()))
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -80,7 +84,7 @@ def _report(arguments: argparse.Namespace) -> None:
     output = (
         Store(store.spark, arguments.output) if arguments.output else report.report_store(store)
     )
-    print(report.write_report(state, output).notes[report.DOCUMENT])
+    print(report.document_path(report.write_report(state, output)))
 
 
 def _search(arguments: argparse.Namespace) -> None:
@@ -94,7 +98,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Apply what has arrived in a folder since the stream last ran."""
     store = _prepared(arguments.store)
     if arguments.stream == "hourly-quality":
-        store.spark.conf.set(SHUFFLE_PARTITIONS.key, hourly_quality.STATE_PARTITIONS)
+        store = Store(hourly_quality.small_state_session(store.spark), store.root)
     if arguments.stream == "page-upserts":
         arrivals = Delivery(store.spark, arguments.inbox).arrivals()
     else:
@@ -150,7 +154,7 @@ def _prepared(root: str) -> Store:
 
 
 def _print_load(load: loading.LoadResult) -> None:
-    figures = ("source", "read", "inserted", "updated", "rejected", "rejects", "fixes", "notes")
+    figures = "source read inserted updated deleted rejected rejects fixes notes".split()
     summary = {name: getattr(load, name) for name in figures}
     print(json.dumps({**summary, "companies": load.state["companies"].count()}, indent=2))
 
@@ -176,17 +180,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init, "store").add_argument("--seed", help="a folder of tables to start from")
-    command("load-json", _load_json, "store", "pages")
-    command("load-csv", _load_csv, "store", "export")
-    command("load-all", _load_all, "store", "pages", "export")
+    of_pages = command("load-json", _load_json, "store", "pages")
+    of_export = command("load-csv", _load_csv, "store", "export")
+    for load in (of_pages, of_export):
+        purpose = "from now on, publish what each load changes as company_changes"
+        load.add_argument("--change-feed", action="store_true", help=purpose)
+    for load in (of_export, command("load-all", _load_all, "store", "pages", "export")):
+        purpose = "let an export without records delete all companies of its source"
+        load.add_argument("--allow-empty", action="store_true", help=purpose)
     command("report", _report, "store").add_argument("--output", help="default: STORE/report")
 
     searching = command("search", _search, "store")
     searching.add_argument("-q", help="text to find in names")
     searching.add_argument("--city")
     searching.add_argument("--category")
-    searching.add_argument("--page", type=int, default=1)
-    searching.add_argument("--per-page", type=int, default=search.DEFAULT_PER_PAGE)
+    searching.add_argument("--page", help="truncated and clamped; anything but a number means 1")
+    searching.add_argument("--per-page", help=f"likewise; default {search.DEFAULT_PER_PAGE}")
 
     streaming = command("stream", _stream, "store", "inbox")
     streaming.add_argument("stream", choices=STREAMS)

@@ -1,14 +1,14 @@
-"""The data-quality report: a set of tables, and a document that quotes them.
+"""The data-quality report: a set of tables, and a document that prints them.
 
 The report is computed from the stored directory and its journals, not from what a load remembers,
-so that every finding can be traced to rows. The tables are complete; the document shows the top
-of each and says where the rest lies.
+so that every finding can be traced to rows. The document is complete: its first page holds the
+summaries, and links every longer list, in parts, with its number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +22,32 @@ from firmroll.plans.analytics import (
     SHARED_PHONES_SQL,
     SHARED_SITES_SQL,
 )
-from firmroll.plans.audit import FIXED_IDS_BY_CODE_SQL, REJECT_REASONS_SQL
-from firmroll.runtime import run_together
+from firmroll.plans.audit import (
+    FIX_DETAILS_SQL,
+    FIXED_IDS_BY_CODE_SQL,
+    REJECT_DETAILS_SQL,
+    REJECT_REASONS_SQL,
+    RUN_HISTORY_SQL,
+)
+from firmroll.runtime import run_together, scratch_space, spool
+from firmroll.sources import markdown
+from firmroll.sources.filesystem import Location
 from firmroll.sources.store import Snapshot, Store, open_tables
 from firmroll.sources.tables import Tables
 
 DOCUMENT = "report.md"
 
-_ROWS_SHOWN = 15
-_CHARACTERS_SHOWN = 160
+_FOLDER_NOTE = "document"
 
 
 @dataclass(frozen=True)
 class Section:
     """One table of the report.
 
-    ``order`` holds the SQL expressions by which the document picks its top rows. A section with
-    ``metrics`` also contributes those columns to the findings, under the name that ``item`` gives.
+    ``order`` holds the SQL expressions by which the document sorts it, and ``shown`` its printed
+    columns, if not all. A section with ``metrics`` also contributes those columns to the findings,
+    under the name that ``item`` gives. A ``summary`` has a row per source or code at most, and is
+    printed on the document's first page.
     """
 
     name: str
@@ -47,6 +56,8 @@ class Section:
     order: Sequence[str]
     item: str = "'all'"
     metrics: Sequence[str] = ()
+    summary: bool = False
+    shown: Sequence[str] = ()
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -54,27 +65,50 @@ def quality_report(spark: SparkSession, folder: str, output: str | None = None)
     return write_report(open_tables(spark, folder), Store.at(spark, output, "report"))["findings"]
 
 
+def publish_report_document(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Publish the findings as one uncut Markdown document, and return the lines of its lists.
+
+    Unlike the quality report, it gives every shared contact a single line with all its holders.
+    """
+    sections = _document_sections(open_tables(spark, folder))
+    change = Store.at(spark, output, "document").begin()
+    place = change.document_folder(_FOLDER_NOTE)
+
+    @scratch_space()
+    def write(section: Section) -> str:
+        rows = section.build() if section.summary else spool(section.build())
+        return _chapter(section, rows, place, markdown.plain_cell)
+
+    _write_document(spark, place, write, sections)
+    change.commit()
+    return markdown.read_tables(spark, place, [one.name for one in sections if not one.summary])
+
+
+def document_path(report: Snapshot) -> str:
+    """The first page of the document that was published with this state."""
+    return f"{report.notes[_FOLDER_NOTE]}/{DOCUMENT}"
+
+
 def report_store(directory: Store) -> Store:
     """Where the report on a store is kept: a store of its own, in the folder ``report``."""
     return Store(directory.spark, f"{directory.root}/report")
 
 
 def write_report(state: Tables, report: Store) -> Snapshot:
-    """Replace the report in its store by one on ``state``.
-
-    The path of the Markdown document is in the result's ``notes``, under ``DOCUMENT``.
-    """
+    """Replace the report in its store by one on ``state``; see also :func:`document_path`."""
     change = report.begin()
+    place = change.document_folder(_FOLDER_NOTE)
 
     def write(section: Section) -> str:
         rows = change.replace(section.name, section.build())
-        return _chapter(section, rows, change.files[section.name].paths[0])
+        return _chapter(section, rows, place, markdown.revealing_cell)
 
     sections = _sections(state)
-    chapters = run_together(state.spark, *(partial(write, section) for section in sections))
+    _write_document(state.spark, place, write, sections)
     findings = (_findings(section, change[section.name]) for section in sections if section.metrics)
     change.replace("findings", reduce(DataFrame.union, findings))
-    change.attach(DOCUMENT, "\n\n".join(["# Data quality of the directory", *chapters]) + "\n")
     return change.commit()
 
 
@@ -89,6 +123,7 @@ def _sections(state: Tables) -> list[Section]:
             partial(analytics.directory_totals, companies, state["cities"], state["categories"]),
             order=["companies"],
             metrics=["companies", "from_json", "from_csv", "cities", "categories"],
+            summary=True,
         ),
         Section(
             "sources",
@@ -97,6 +132,7 @@ def _sections(state: Tables) -> list[Section]:
             order=["-companies", "source"],
             item="source",
             metrics=["companies", "mean_rating", "median_rating", "mean_reviews"],
+            summary=True,
         ),
         Section(
             "runs",
@@ -105,13 +141,14 @@ def _sections(state: Tables) -> list[Section]:
             order=["source"],
             item="source",
             metrics=["rows_read", "rows_inserted", "rows_rejected"],
+            summary=True,
         ),
         Section("run_list", "The latest loads", partial(audit.run_history, runs), ["-position"]),
         Section(
             "shared_sites",
             "Sites that several companies give",
             partial(analytics.shared_contact_parts, companies, "site_key"),
-            order=["part", "-companies", "site_key"],
+            order=["-companies", "site_key", "part"],
             item="if(part = 1, site_key, NULL)",
             metrics=["companies"],
         ),
@@ -119,7 +156,7 @@ def _sections(state: Tables) -> list[Section]:
             "shared_phones",
             "Phones that several companies give",
             partial(analytics.shared_contact_parts, companies, "phone_norm"),
-            order=["part", "-companies", "phone_norm"],
+            order=["-companies", "phone_norm", "part"],
             item="if(part = 1, phone_norm, NULL)",
             metrics=["companies"],
         ),
@@ -138,6 +175,7 @@ def _sections(state: Tables) -> list[Section]:
             order=["position"],
             item="reason_code",
             metrics=["row_count"],
+            summary=True,
         ),
         Section(
             "reject_list",
@@ -152,6 +190,7 @@ def _sections(state: Tables) -> list[Section]:
             order=["position"],
             item="fix_code || '/' || field",
             metrics=["cases"],
+            summary=True,
         ),
         Section(
             "fixed_ids",
@@ -163,6 +202,37 @@ def _sections(state: Tables) -> list[Section]:
     ]
 
 
+def _document_sections(state: Tables) -> list[Section]:
+    """The report's sections that the plain document prints, with whole lists in place of parts."""
+    report = {section.name: replace(section, summary=False) for section in _sections(state)}
+    contacts = partial(analytics.shared_contacts, state["companies"])
+    fixed_ids = partial(audit.fixed_ids_by_code, audit.of_csv_files(state["load_fixes"]))
+
+    def listed(section: str, name: str, shown: str, *first: str) -> Section:
+        return replace(report[section], name=name, shown=shown.split(), order=[*first, "position"])
+
+    def shared(section: str, key: str) -> Section:
+        return replace(report[section], build=partial(contacts, key), order=["-companies", key])
+
+    rejects = "source_file row_no external_id reason_code reason"
+    by_cases = ["-cases", "fix_code", "field"]
+    return [
+        replace(report["totals"], summary=True),
+        replace(report["sources"], summary=True),
+        replace(
+            listed("run_list", "run_history", "source rows_read rows_inserted rows_rejected"),
+            title="The loads",
+        ),
+        shared("shared_sites", "site_key"),
+        shared("shared_phones", "phone_norm"),
+        report["rated_without_reviews"],
+        listed("rejects", "reject_reasons", "reason_code row_count sample_reason"),
+        listed("reject_list", "reject_details", rejects, "source_file"),
+        replace(report["fixed_ids"], name="fixed_ids_by_code", build=fixed_ids, order=by_cases),
+        listed("fix_list", "fix_details", "external_id field old_value new_value"),
+    ]
+
+
 def _findings(section: Section, rows: DataFrame) -> DataFrame:
     figures = ", ".join(f"'{name}', CAST({name} AS DECIMAL(22, 3))" for name in section.metrics)
     return rows.selectExpr(
@@ -172,28 +242,21 @@ def _findings(section: Section, rows: DataFrame) -> DataFrame:
     ).where("item IS NOT NULL")
 
 
-def _chapter(section: Section, rows: DataFrame, path: str) -> str:
-    """A section's top rows as Markdown."""
-
-    def line(cells: Sequence[object]) -> str:
-        return f"| {' | '.join(map(_displayed, cells))} |"
+def _write_document(
+    spark: SparkSession, folder: str, write: Callable[[Section], str], sections: Sequence[Section]
+) -> None:
+    chapters = run_together(spark, *(partial(write, section) for section in sections))
+    text = "\n\n".join(["# Data quality of the directory", *chapters])
+    Location(spark, f"{folder}/{DOCUMENT}").create_text(f"{text}\n")
 
-    top = rows.orderBy(*map(F.expr, section.order)).take(_ROWS_SHOWN + 1)
-    if not top:
-        return f"## {section.title}\n\nNone."
-    table = map(line, [rows.columns, ["---"] * len(rows.columns), *top[:_ROWS_SHOWN]])
-    extent = f"The first {_ROWS_SHOWN} rows" if len(top) > _ROWS_SHOWN else "All rows"
-    return "\n".join([f"## {section.title}", "", *table, "", f"{extent} of `{path}`."])
 
-
-def _displayed(cell: object) -> str:
-    """A value for a table cell. Odd white space is quoted, since it may be the very finding."""
-    text = "" if cell is None else str(cell)
-    if text != " ".join(text.split()) or not text.isprintable():
-        text = repr(text)
-    if len(text) > _CHARACTERS_SHOWN:
-        text = f"{text[:_CHARACTERS_SHOWN]} …"
-    return text.replace("|", r"\|").replace("<", "&lt;")
+def _chapter(section: Section, rows: DataFrame, folder: str, cell: markdown.CellFormat) -> str:
+    """A section's text on the first page. A long one is written beside it and linked."""
+    order = list(map(F.expr, section.order))
+    if section.summary:
+        return f"## {section.title}\n\n{markdown.small_table(rows, order, cell)}"
+    parts = markdown.write_table(rows, order, folder, section.name, section.shown, cell)
+    return f"## {section.title}\n\n{parts.described()}"
 
 
 # The findings in DuckDB's SQL, as a specification that the tests hold the report to.
@@ -224,3 +287,50 @@ WITH sections(section, item, metrics, figures) AS (
 SELECT section, item, unnest(metrics) AS metric, unnest(figures)::DECIMAL(22, 3) AS value
 FROM sections
 """
+
+
+def _lines_sql(section: str, query: str, order: str, cells: str) -> str:
+    shown = (
+        rf"coalesce(replace(translate({cell}::VARCHAR, chr(13) || chr(10), '  '), '|', '\|'), '—')"
+        for cell in cells.split()
+    )
+    return f"""
+    SELECT '{section}' AS section, row_number() OVER (ORDER BY {order}) AS position,
+           '| ' || concat_ws(' | ', {", ".join(shown)}) || ' |' AS line
+    FROM ({query}) AS listed
+    """
+
+
+_DOCUMENT_TABLES = {
+    "run_history": (
+        RUN_HISTORY_SQL,
+        "listed.position",
+        "source rows_read rows_inserted rows_rejected",
+    ),
+    "reject_reasons": (
+        REJECT_REASONS_SQL,
+        "listed.position",
+        "reason_code row_count sample_reason",
+    ),
+    "reject_details": (
+        REJECT_DETAILS_SQL,
+        "source_file, listed.position",
+        "source_file row_no external_id reason_code reason",
+    ),
+    "fix_details": (FIX_DETAILS_SQL, "listed.position", "external_id field old_value new_value"),
+    "shared_sites": (SHARED_SITES_SQL, "-companies, site_key", "site_key companies ids members"),
+    "shared_phones": (
+        SHARED_PHONES_SQL,
+        "-companies, phone_norm",
+        "phone_norm companies ids members",
+    ),
+    "fixed_ids_by_code": (
+        FIXED_IDS_BY_CODE_SQL,
+        "-cases, fix_code, field",
+        "fix_code field cases ids",
+    ),
+    "rated_without_reviews": (RATED_WITHOUT_REVIEWS_SQL, "id", "id name rating reviews_count"),
+}
+PUBLISH_REPORT_DOCUMENT_SQL = "UNION ALL".join(
+    _lines_sql(section, *table) for section, table in _DOCUMENT_TABLES.items()
+)

@@ -30,6 +30,10 @@ def test_from_deliveries_to_answers(spark, tmp_path, capsys):
     answer = json.loads(run("search", store, "-q", "СФЕРА", "--city", "Санкт-Петербург"))
     assert (answer["total"], answer["items"][0]["id"]) == (1, "c_000003")
 
+    assert json.loads(run("search", store, "--page", "2.5", "--per-page", "abc"))["page"] == 2
+    with pytest.raises(SystemExit, match="load refused"):
+        run("load-csv", store, write_files(tmp_path / "nothing", {}))
+
     assert "Кафе" in run("run", "top_categories", store)
     query = "SELECT dedup_key FROM companies JOIN companies_full USING (id) WHERE city = 'Москва'"
     assert "сфера|москва|" in run("sql", store, query)

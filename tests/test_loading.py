@@ -7,11 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from firmroll.operators.directory import MATCH_KEYS, with_match_keys
 from firmroll.operators.publishing import enforce_constraints
 from firmroll.plans import loading, report
 from firmroll.plans.drills import LoadStopped, StoppingStore
 from firmroll.plans.inputs import company_view
 from firmroll.plans.staging import prepare_store
+from firmroll.settings import SHUFFLE_PARTITIONS
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, open_tables
 from tests.helpers import assert_same_rows, at, company, record, write_files, write_tables
@@ -96,6 +98,47 @@ def test_an_export_replaces_only_its_own_source(loads):
     )
 
 
+def test_every_company_carries_the_keys_of_its_present_values(loads):
+    for load in loads:
+        companies = load.state["companies"]
+        derived = with_match_keys(companies.drop(*MATCH_KEYS), load.state["cities"])
+        assert_same_rows(companies, derived)
+
+
+@pytest.mark.parametrize("files", [{}, {"export.csv": "id,name\n"}], ids=["no file", "no record"])
+def test_an_empty_export_wipes_its_source_only_if_allowed(spark, store, tmp_path, files):
+    empty, before = Delivery(spark, write_files(tmp_path / "in", files)), store.snapshot()
+    with pytest.raises(loading.EmptyDelivery, match="to replace 1 companies"):
+        loading.load_csv(store, empty)
+    assert store.snapshot().files == before.files
+    wiped = loading.load_csv(store, empty, allow_empty=True)
+    assert (wiped.deleted, wiped.state["companies"].count()) == (1, 1)
+
+
+def test_once_begun_the_change_feed_follows_every_load(store, deliveries):
+    loading.load_csv(store, deliveries[1], change_feed=True)
+    changes = loading.load_csv(store, deliveries[1]).state[loading.CHANGES]
+    first = [(1, "c_000002", "REMOVED"), (1, "c_000003", "ADDED"), (1, "c_000005", "ADDED")]
+    second = [(2, "c_000003", "RELOADED"), (2, "c_000005", "RELOADED")]
+    assert_same_rows(changes.select("run_id", "id", "change"), first + second)
+
+
+def test_a_small_delivery_leaves_most_files_of_the_directory_alone(spark, configure, tmp_path):
+    configure({SHUFFLE_PARTITIONS: 10, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    shuffled = [company(number * 37 % 500) for number in range(500)]
+    seed = write_tables(tmp_path / "seed", companies=shuffled)
+    store = Store(spark, str(tmp_path / "store"))
+    loading.store_match_keys(spark, seed, store.root)
+    before = store.snapshot()
+    loading.store_match_keys(spark, seed, store.root)
+    assert store.snapshot().version == before.version
+
+    page = {"page_1.json": json.dumps({"items": [record(number) for number in range(200, 225)]})}
+    after = loading.load_pages(store, Delivery(spark, write_files(tmp_path / "in", page))).state
+    assert len(before["companies"].inputFiles()) == 10 and after["companies"].count() == 500
+    assert len(after.files["companies"].replaced) in (1, 2)
+
+
 def test_dimensions_grow_and_keep_their_ids(loads):
     assert_same_rows(loads[1].state["cities"], [(7, "Тула"), (8, "Москва")])
     assert_same_rows(loads[1].state["categories"], [(1, "Кафе")])
@@ -138,7 +181,9 @@ def test_runs_are_logged_with_findings_that_did_not_block_them(loads):
         [(1, "json_pages", 3, 1, 1, 1, pages.notes), (2, "review_csv", 3, 1, 0, 2, export.notes)],
     )
     assert pages.notes == "declared total: 4; unreadable pages: 1"
-    assert export.notes == "ids already published: 1; odd headers: 2; contact warnings: 1"
+    assert export.deleted == 1 and export.notes == (
+        "companies deleted: 1; ids already published: 1; odd headers: 2; contact warnings: 1"
+    )
     assert (pages.rejects, export.fixes) == ({"BAD_RATING": 1}, {"DECIMAL_COMMA_FIXED": 1})
 
 
@@ -147,9 +192,12 @@ def test_the_report_quotes_its_tables_and_replaces_the_one_before(spark, loads,
     report.write_report(loads[0].state, output)
     report.write_report(loads[1].state, output)
     latest = output.snapshot()
-    document = Path(latest.notes[report.DOCUMENT].removeprefix("file:")).read_text()
-    assert "| 3 | 1 | 1 | 2 | 1 |" in document
-    assert "id c_000003 is already published" in document
+    document = Path(report.document_path(latest).removeprefix("file:"))
+    assert "| 3 | 1 | 1 | 2 | 1 |" in document.read_text()
+    assert "2 rows: [part 1](reject_list/part-000001.md)." in document.read_text()
+    rejects, fixes = (document.parent / n / "part-000001.md" for n in ("reject_list", "fix_list"))
+    assert "id c_000003 is already published" in rejects.read_text()
+    assert '| "Новое  имя" | Новое имя |' in fixes.read_text()
     assert latest["reject_list"].count() == 2 and latest["run_list"].count() == 2
 
 
@@ -173,10 +221,10 @@ def test_pages_without_any_item_make_a_run_that_read_nothing(spark, store, tmp_p
     assert result.state["staging_rejects"].count() == 2
 
 
-@pytest.mark.parametrize("writes", [1, 11], ids=["after its first write", "after its last write"])
+@pytest.mark.parametrize("writes", [1, 12], ids=["after its first write", "after its last write"])
 def test_a_stopped_load_leaves_no_trace(store, deliveries, writes):
     before = store.snapshot()
-    with pytest.raises(LoadStopped, match="odd_headers" if writes == 1 else "load_runs"):
+    with pytest.raises(LoadStopped, match="odd_headers|companies" if writes == 1 else "load_runs"):
         loading.load_csv(StoppingStore(store, writes), deliveries[1])
     assert store.snapshot().files == before.files
 
