@@ -49,6 +49,7 @@ def page_faults(pages: DataFrame) -> DataFrame:
     MISSING is a run of numbers, from 1 on, that no file name bears. REPEATED is a later file name
     with the same number. UNREADABLE is no complete JSON object. MISLABELLED calls itself another
     page. SHORT has fewer items than its own page size although it is not the last page.
+    NUMBER_TOO_LARGE bears a number beyond 64 bits, which has no place in the sequence.
     """
     number = F.expr("try_cast(regexp_extract(file_name, '[0-9]+', 0) AS bigint) AS number")
     numbered = materialize(
@@ -59,7 +60,9 @@ def page_faults(pages: DataFrame) -> DataFrame:
             "declared_page",
             F.expr("coalesce(array_size(items), 0) < declared_per_page AS unfilled"),
         )
-    ).where("number IS NOT NULL")
+    )
+    unplaced = numbered.where("number IS NULL")
+    numbered = numbered.where("number IS NOT NULL")
     findings = """stack(
         5,
         'MISSING', number - 1 > coalesce(before, 0), coalesce(before, 0), number - 1, NULL,
@@ -74,6 +77,7 @@ def page_faults(pages: DataFrame) -> DataFrame:
         .selectExpr(findings)
         .where("found")
         .selectExpr("finding", "after + 1 AS first_page", "last_page", "file AS file_name")
+        .union(unplaced.selectExpr("'NUMBER_TOO_LARGE'", "number", "number", "file_name"))
     )
 
 

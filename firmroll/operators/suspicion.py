@@ -40,8 +40,11 @@ WEIGHTS = {
 # Words that people type to fill a form.
 FILLER_WORDS = "test demo dummy sample asdf qwerty тест демо пример фыва".split()
 
-# So many records with one contact are a crowd, and no real name, address or site is longer.
-CROWD = 20
+# A contact is crowded if this share of all records gives it, and at least so many.
+CROWD_SHARE = 0.002
+LEAST_CROWD = 20
+
+# No real name, address or site is longer.
 LONGEST_VALUE = 300
 
 _FILLER_WORD = rf"(?<!\p{{L}})(?:{'|'.join(FILLER_WORDS)})(?!\p{{L}})"
@@ -85,8 +88,9 @@ def _against_keys(records: DataFrame, view: DataFrame) -> DataFrame:
     """Add the signs that come from others with the same id, entity key, contact or file."""
     entities = with_entity_key(view).selectExpr("dedup_key", "true AS key_published").distinct()
     tables = {"id": view.selectExpr("id", "true AS published"), "dedup_key": entities}
+    crowd = max(CROWD_SHARE * records.count(), LEAST_CROWD)
     for key, sign in (("phone_norm", "CROWDED_PHONE"), ("site_key", "CROWDED_SITE")):
-        tables[key] = records.groupBy(key).agg(F.expr(f"count(*) >= {CROWD} AS {sign}")).where(sign)
+        tables[key] = records.groupBy(key).agg(F.expr(f"count(*) >= {crowd} AS {sign}")).where(sign)
     tables["source_file"] = records.groupBy("source_file").agg(
         F.expr("double(avg(rating)) AS file_rating"), F.expr("count(rating) AS file_rated")
     )
