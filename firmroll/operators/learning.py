@@ -15,16 +15,18 @@ from firmroll.runtime import materialize
 
 
 def pair_features(pairs: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add ``features`` to the reviewed pairs whose ``left_id`` and ``right_id`` are both published.
+    """Add ``features`` to the distinct rows whose ``left_id`` and ``right_id`` are both published.
 
-    Every feature is symmetric, so it does not matter which company stands on which side.
+    Every feature is symmetric, so it does not matter which company stands on which side. The first
+    is how alike the names are.
     """
+    unique = pairs.columns
     compared = "name, address, city_id, category_id, rating, reviews_count, phone_norm, site_key"
     for side in ("left", "right"):
         table = with_contact_keys(companies).selectExpr(
             f"id AS {side}_id", f"struct({compared}) AS {side}"
         )
-        pairs = skew.lookup(pairs, table, [f"{side}_id"], ["review_id"], "inner")
+        pairs = skew.lookup(pairs, table, [f"{side}_id"], unique, "inner")
 
     def overlap(field: str, tokens) -> Column:
         return jaccard(tokens(F.col(f"left.{field}")), tokens(F.col(f"right.{field}")))

@@ -191,14 +191,7 @@ def golden_records(view: DataFrame) -> DataFrame:
     The oldest member gives the id, the most reviewed one the rating, and for every other field
     the most recently updated member that has a value gives it.
     """
-    links = (
-        with_contact_keys(with_entity_key(view))
-        .selectExpr(
-            "id", "stack(2, dedup_key, concat(name_key, '#', phone_norm, '#', city)) AS link"
-        )
-        .where("link IS NOT NULL")
-    )
-    members = view.join(linked_groups(links), "id", "left")
+    members = _with_duplicate_group(view)
     alone = members.where("component IS NULL").selectExpr("id", *VALUE_FIELDS, "array(id)")
 
     freshness = "-unix_micros(updated_at), id"
@@ -221,6 +214,16 @@ def golden_records(view: DataFrame) -> DataFrame:
     return merged.selectExpr("oldest.id", *values, "member_ids").union(alone)
 
 
+def golden_members(view: DataFrame) -> DataFrame:
+    """A row per company with the ``golden_id`` of its record in :func:`golden_records`."""
+    members = _with_duplicate_group(view).select("id", "created_at", "component")
+    grouped = materialize(members.where("component IS NOT NULL"))
+    totals = F.expr("min(struct(created_at, id)).id AS golden_id"), F.expr("count(*) AS members")
+    merged = skew.with_group_totals(grouped, ["component"], ["id"], *totals)
+    alone = members.where("component IS NULL").selectExpr("id", "id", "1L")
+    return merged.select("id", "golden_id", "members").union(alone)
+
+
 def resolve_duplicate_chains(rejects: DataFrame, companies: DataFrame) -> DataFrame:
     """Follow each id quarantined as a duplicate to the company that it finally stands for."""
     published = companies.selectExpr("id", "true AS published")
@@ -242,3 +245,15 @@ def resolve_duplicate_chains(rejects: DataFrame, companies: DataFrame) -> DataFr
         "`end` AS final_id",
         "int(hops) AS hops",
     )
+
+
+def _with_duplicate_group(view: DataFrame) -> DataFrame:
+    """Add the ``component`` of those linked by entity key, or by name, city and phone."""
+    links = (
+        with_contact_keys(with_entity_key(view))
+        .selectExpr(
+            "id", "stack(2, dedup_key, concat(name_key, '#', phone_norm, '#', city)) AS link"
+        )
+        .where("link IS NOT NULL")
+    )
+    return view.join(linked_groups(links), "id", "left")

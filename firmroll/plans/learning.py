@@ -10,11 +10,12 @@ import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.operators import learning
-from firmroll.operators.directory import with_name
+from firmroll.operators import learning, resolution
+from firmroll.operators.directory import with_match_keys, with_name
+from firmroll.plans.inputs import companies_to_match
 from firmroll.runtime import materialize
 from firmroll.sources.store import Store, open_tables
 
@@ -29,7 +30,7 @@ def learn_duplicate_matcher(
     """Score the pairs queued after the cut-off or still undecided, from the earlier verdicts."""
     tables = open_tables(spark, folder)
     pairs = materialize(learning.pair_features(tables["pair_reviews"], tables["companies"]))
-    decided = (F.col("queued_at") < F.lit(cut_off)) & F.col("same_company").isNotNull()
+    decided = _decided_before(cut_off)
     scored = learning.score_pairs(pairs.where(decided), pairs.where(~decided)).select(
         "review_id", "left_id", "right_id", "score", "predicted_same", "same_company"
     )
@@ -37,6 +38,23 @@ def learn_duplicate_matcher(
     return _publish(store, "pair_scores", scored, learning.pair_quality).drop("same_company")
 
 
+def resolve_entities(
+    spark: SparkSession, folder: str, output: str | None = None, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """Give every company the id of its business, by a matcher learned from the earlier verdicts."""
+    tables = open_tables(spark, folder)
+    companies = materialize(with_match_keys(companies_to_match(tables), tables["cities"]))
+    reviews, decided = tables["pair_reviews"], _decided_before(cut_off)
+
+    def measure(entities: DataFrame) -> DataFrame:
+        labels = entities.select("id", "entity_id")
+        judged = resolution.with_both_sides(reviews.where(~decided), labels)
+        return learning.pair_quality(judged.withColumn("predicted_same", F.expr("left = right")))
+
+    entities = resolution.resolve_entities(companies, reviews.where(decided))
+    return _publish(Store.at(spark, output, "entities"), "entities", entities, measure)
+
+
 def predict_categories(
     spark: SparkSession, folder: str, output: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
@@ -50,6 +68,10 @@ def predict_categories(
     return _publish(store, "predicted_categories", predicted, learning.category_quality)
 
 
+def _decided_before(cut_off: datetime) -> Column:
+    return (F.col("queued_at") < F.lit(cut_off)) & F.col("same_company").isNotNull()
+
+
 def _publish(
     store: Store, name: str, predictions: DataFrame, measure: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

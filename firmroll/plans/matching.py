@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmroll.operators import matching, similarity
-from firmroll.operators.directory import with_name
+from firmroll.operators import matching, resolution, similarity
+from firmroll.operators.directory import MATCH_KEYS, with_name
 from firmroll.plans.inputs import cleaned_feed, company_view, valid_feed
-from firmroll.sources.store import open_tables
+from firmroll.plans.staging import prepare_store
+from firmroll.runtime import materialize, run_together
+from firmroll.sources.store import Store, open_tables
 
 
 def dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +52,33 @@ def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     return matching.golden_records(company_view(open_tables(spark, folder)))
 
 
+def golden_record_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company with the id of its golden record, so that a group can have any size."""
+    return matching.golden_members(company_view(open_tables(spark, folder)))
+
+
+def apply_review_verdicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Retire the duplicates that people have confirmed from a copy of the directory.
+
+    They are added whole to ``retired_companies``, with the id that each ``redirects_to``. Groups
+    whose verdicts contradict each other stay, and are published as ``disputed_groups``.
+    """
+    tables, store = open_tables(spark, folder), Store.at(spark, output, "directory")
+    prepare_store(store, tables)
+    change = store.begin()
+    companies = change["companies"]
+    groups = materialize(resolution.reviewed_groups(tables["pair_reviews"], companies))
+    retired = groups.where("status = 'RETIRED'").selectExpr("id", "group_id AS redirects_to")
+    run_together(
+        spark,
+        lambda: change.append("retired_companies", companies.join(retired, "id").drop(*MATCH_KEYS)),
+        lambda: change.delete_matching("companies", retired.select("id")),
+        lambda: change.replace("disputed_groups", groups.where("status = 'DISPUTED'")),
+    )
+    change.commit()
+    return groups
+
+
 def resolve_duplicate_chains(spark: SparkSession, folder: str) -> DataFrame:
     """For every id quarantined as a duplicate, the company that it finally stands for."""
     tables = open_tables(spark, folder)

@@ -3,7 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from firmroll.plans.learning import CUT_OFF, learn_duplicate_matcher, predict_categories
+from firmroll.plans.learning import (
+    CUT_OFF,
+    learn_duplicate_matcher,
+    predict_categories,
+    resolve_entities,
+)
 from firmroll.plans.profiling import score_suspicious_records
 from firmroll.sources.store import open_tables
 from tests.helpers import assert_same_rows, company, feed, record, sample_folder, write_tables
@@ -37,6 +42,25 @@ def test_matcher_is_accurate_and_ignores_sides_row_order_and_later_verdicts(spar
     assert again == {row.review_id: row.score for row in scores}
 
 
+def test_entities_agree_with_verdicts_held_back_which_have_no_influence(spark, tmp_path):
+    entities = resolve_entities(spark, sample_folder("sf0.01"), str(tmp_path / "out")).collect()
+    entity_of, reviews = {row.id: row.entity_id for row in entities}, sample("pair_reviews")
+    judged = [
+        (entity_of[review["left_id"]] == entity_of[review["right_id"]], review["same_company"])
+        for review in reviews
+        if review["queued_at"] >= CUT_OFF and {review["left_id"], review["right_id"]} < {*entity_of}
+    ]
+    hits = judged.count((True, True))
+    f1 = 2 * hits / (2 * hits + judged.count((True, False)) + judged.count((False, True)))
+    reported = open_tables(spark, tmp_path / "out")["entities_quality"].first()
+    assert f1 >= 0.85 and reported.f1 == pytest.approx(f1)
+
+    earlier = [review for review in reviews if review["queued_at"] < CUT_OFF]
+    tables = {"companies": sample("companies")[::-1], "cities": sample("cities")}
+    altered = write_tables(tmp_path / "in", pair_reviews=earlier, **tables)
+    assert_same_rows(resolve_entities(spark, altered), entities)
+
+
 def test_categories_are_accurate_and_ignore_case_and_the_answers(spark, tmp_path):
     predicted = predict_categories(spark, sample_folder("sf0.01"), str(tmp_path / "out")).collect()
     right = [
