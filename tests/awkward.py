@@ -145,6 +145,11 @@ def _page_files():
          "city": 1e21, "address": "1.0E3"},
         {"id": "c_730003", "name": "первое", "name": "\u0432торое\n", "rating": true}
     ]}"""
+    exact_numbers = """{"items": [
+        {"id": 12345678901234567891e0, "name": 1234567890123456789012345678901234567891,
+         "city": 1e400, "address": -0.00120E+1, "rating": 0e9, "phone": -0.0, "site": -25E-3},
+        "\\"", {"name": "a \\" : 1, \\\\", "city": ["b", 2]}
+    ]}"""
     nested = record(730004, category=["a", {"b": 1}], address={"street": "Мира", "house": 1})
     return [
         raw("page_0.json", '{"total": "9", "items": null}'),
@@ -165,6 +170,12 @@ def _page_files():
         raw("page_9011.json", "null"),
         raw("page_9012.json", " {} \n"),
         raw("page_9013.json", '{"total": NaN, "items": [{}]}'),
+        raw("page_9017.json", '{"items": [{"id": "c_730025", "name": "x"}]},"x":1'),
+        raw("page_9018.json", '{"items": [{"id": "c_730026"}]},"complete":true} junk'),
+        raw("page_9019.json", '{"items": [{"id": "c_730027"}]},{}],"x":[1'),
+        raw("page_9020.json", exact_numbers),
+        raw("page_9021.json", '{"items": {"id": 1}, "page": 3}'),
+        page(f"page_{'9' * 25}.json", [record(730033)]),
         page("page_9014.json\n", [record(730030)]),
         page("../page_9015.json", [record(730031)]),
         page("_page_9016.json", [record(730032)]),
@@ -212,6 +223,7 @@ def _staging_rejects():
         reject(5, '{"id": "c_760005", "name": "Хвост"} и ещё'),
         reject(6, "[]", source_file="upper.CSV"),
         reject(7, ""),
+        reject(8, '{"id": "c_760008", "name": "Хвост"},"x":1'),
         *(pointer(100 + number, *arrow) for number, arrow in enumerate(arrows)),
     ]
 
@@ -232,6 +244,7 @@ def _load_fixes():
 def _search_requests():
     texts = f"%|_a\\|😀|b 😀|ВЕСЁЛЫЙ|веселый молочник|{NBSP}о ||близнец|нигде".split("|")
     numbers = f"0|-3|2.9|1e1| 2 ||last|2,5|{'9' * 30}|1e999|Infinity|.9".split("|")
+    numbers += ["2.99999999999999999999", "+299999999999999999999e-20", "1e99999", "5e-99999"]
     wishes = [{"q": text} for text in texts]
     wishes += [{"page": text, "per_page": "7"} for text in numbers]
     wishes += [{"q": "о", "page": "2", "per_page": text} for text in numbers]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
 from statistics import mean, median
 
 from tests.brute_force import records as r
@@ -146,7 +146,9 @@ def reconcile_page_totals(data):
 def check_page_sequence(data):
     pages = [file for file in data["page_files"] if r.is_page(file["file_name"])]
     numbered = sorted((int(f["file_name"][5:-5]), f["file_name"], f["body"]) for f in pages)
-    before = None
+    too_large = [name for number, name, _ in numbered if number >= 2**63]
+    yield from (("NUMBER_TOO_LARGE", None, None, name) for name in too_large)
+    numbered, before = [page for page in numbered if page[1] not in too_large], None
     for number, name, body in numbered:
         if number > (before or 0) + 1:
             yield "MISSING", (before or 0) + 1, number - 1, None
@@ -596,3 +598,84 @@ def stream_city_ratings(data):
             ratings = [Fraction(row["rating"]) for row in rows]
             middles = half_up(mean(ratings), 2), half_up(median(ratings), 2)
             yield city, len(rows), *middles, sum(row["reviews_count"] for row in rows)
+
+
+def golden_record_members(data):
+    for golden_id, *_, member_ids in golden_records(data):
+        yield from ((member, golden_id, len(member_ids)) for member in member_ids)
+
+
+def store_match_keys(data):
+    for c in data.view:
+        yield c["id"], r.entity_key(c), r.digits(c["phone"]), r.site_key(c["site"]), c["updated_at"]
+
+
+def classify_shared_contacts(data):
+    held = [(contact, company) for company in data.view for contact in r.contacts(company)]
+    for contact, pairs in grouped(held, 0).items():
+        group = [company for _, company in pairs]
+        entities = len({r.entity_key(c) or (c["id"],) for c in group})
+        names = len({r.name_key(c["name"]) or (c["id"],) for c in group})
+        places = [len({c[field] for c in group} - {None}) for field in ("city", "category")]
+        verdict = "SAME_COMPANY" if entities == 1 else "BRANCHES" if names == 1 else "UNRELATED"
+        for c in group if len(group) > 1 else []:
+            yield *contact, c["id"], c["name"], len(group), entities, names, *places, verdict
+
+
+def company_history(data):
+    seen = {(c["id"], c["updated_at"]): c for c in data.view}
+    for row in sorted(data.valid, key=position):
+        seen[row["id"], row["exported_at"] or row["received_at"]] = row
+    for company_id, moments in grouped(sorted(seen), 0).items():
+        runs = groupby(moments, lambda moment: pick(seen[moment], *VALUES))
+        starts = [next(run) for _, run in runs]
+        for version, (start, end) in enumerate(pairwise([*starts, (None, None)]), 1):
+            yield company_id, version, *pick(seen[start], *VALUES, "source_file"), start[1], end[1]
+
+
+def apply_review_verdicts(data):
+    verdicts = defaultdict(list)
+    for review in data["pair_reviews"]:
+        pair = frozenset(pick(review, "left_id", "right_id"))
+        if len(pair & data.by_id.keys()) == 2:
+            verdicts[review["same_company"]].append(pair)
+    for group in components(data.view, lambda c: [p for p in verdicts[True] if c["id"] in p]):
+        ids = {company["id"] for company in group}
+        kept = min(group, key=lambda company: company["created_at"])["id"]
+        disputed = any(pair <= ids for pair in verdicts[False])
+        for member in ids if len(ids) > 1 else []:
+            status = "DISPUTED" if disputed else "KEPT" if member == kept else "RETIRED"
+            yield member, kept, len(ids), status
+
+
+def publish_change_feed(data):
+    directory, fields = Directory(data), (*VALUES, "source")
+    for name, load in (("json_pages", directory.load_pages), ("review_csv", directory.load_csv)):
+        before = {key: pick(company, *fields) for key, company in directory.companies.items()}
+        after = {key: pick(company, *fields) for key, company in load().companies.items()}
+        for key in before | after:
+            old, new = before.get(key), after.get(key)
+            if not old or not new:
+                yield name, key, "ADDED" if new else "REMOVED", [], *(new or old)
+            elif old != new:
+                yield name, key, "CHANGED", [f for f, a, b in zip(fields, old, new) if a != b], *new
+            elif old[-1] == name == "review_csv":
+                yield name, key, "RELOADED", [], *new
+
+
+def explain_rejections(data):
+    first_of_id = {row["id"]: position(row) for row in reversed(data.screened)}
+    accepted_at = {row["id"]: position(row) for row in r.accepted(data.screened)}
+    numbers = {"BAD_RATING": ("rating", "rating"), "BAD_REVIEWS_COUNT": ("count", "reviews_count")}
+    shown = dict.fromkeys(["BAD_ID", "DUPLICATE_ID_IN_FILE", "ALREADY_IN_DB"], "id")
+    shown.update(COLUMN_SHIFT="category", DUPLICATE_COMPANY="twin_id")
+    for row in data.screened:
+        code = cause = row["verdict"]
+        value = row.get(shown.get(code))
+        if code in numbers:
+            error, field = numbers[code]
+            cause, value = row[f"{error}_error"], row["raw"][field].strip(r.SPACES)
+        earlier = {"DUPLICATE_ID_IN_FILE": first_of_id, "DUPLICATE_COMPANY": accepted_at}
+        first = earlier.get(code, {}).get(value, (None, None))
+        if code != "ACCEPTED":
+            yield *position(row), row["id"], code, cause, value, *first

@@ -6,6 +6,7 @@ Each takes the job's rows as tuples and the ``Dataset``, and asserts what must h
 from collections import Counter
 from datetime import UTC, datetime
 
+from tests.brute_force import jobs
 from tests.brute_force import records as r
 from tests.brute_force.jobs import grouped, pick
 
@@ -99,3 +100,17 @@ def score_suspicious_records(rows, data):
     ranked = sorted(rows, key=lambda row: (-row[5], row[1:3]))
     assert [row[0] for row in ranked] == list(range(1, len(rows) + 1))
     assert all(0 <= score < 1 and bool(score) == bool(reasons) for *_, score, reasons in rows)
+
+
+def explain_rejections(rows, data):
+    assert sorted(row[:-1] for row in rows) == sorted(jobs.explain_rejections(data))
+    assert all(reason and (value or "") in reason for *_, value, _, _, reason in rows)
+    assert all(len({row[4] for row in same}) == 1 for same in grouped(rows, -1).values())
+
+
+def resolve_entities(rows, data):
+    assert sorted(row[0] for row in rows) == sorted(data.by_id)
+    for entity_id, members in grouped(rows, 1).items():
+        assert entity_id == min(members)[0] and {row[2] for row in members} == {len(members)}
+    for key, same in grouped(rows, lambda row: r.entity_key(data.by_id[row[0]])).items():
+        assert key is None or len({row[1] for row in same}) == 1

@@ -15,6 +15,17 @@ SPECIFICATIONS = {
     if name.endswith("_SQL") and not name.startswith("_")
 }
 
+# For a job that gives lists in parts, the job that gives them whole.
+CONTACT_PARTS = {"shared_site_parts": "shared_sites", "shared_phone_parts": "shared_phones"}
+
+
+def in_order_of_parts(rows):
+    """Per pair of leading columns, the columns after ``part``, which must count from 1."""
+    for key, parts in jobs.grouped(sorted(rows), lambda row: row[:2]).items():
+        numbers, *columns = list(zip(*parts))[2:]
+        assert numbers == tuple(range(1, len(parts) + 1))
+        yield key, *columns
+
 
 class Expectations:
     """What the jobs must return for the tables of one folder."""
@@ -32,6 +43,14 @@ class Expectations:
         if job == "publish_standard_analytics":
             counts = dict(rows_of(result))
             assert len(counts) == 8 and counts == {n: len(self.specified(n)) for n in counts}
+        elif job in CONTACT_PARTS:
+            parts = in_order_of_parts(rows_of(result))
+            whole = [(*key, ", ".join(ids), "; ".join(members)) for key, ids, members in parts]
+            assert_same_rows(whole, self.specified(CONTACT_PARTS[job]))
+        elif job == "fixed_id_parts":
+            whole = [(*key, ", ".join(ids)) for key, _, ids in in_order_of_parts(rows_of(result))]
+            lists = self.specified("fixed_ids_by_code")
+            assert_same_rows(whole, [(code, field, ids) for code, field, _, ids in lists if ids])
         elif job in SPECIFICATIONS:
             assert_same_rows(result, self.specified(job))
         elif hasattr(laws, job):
