@@ -1,4 +1,4 @@
-"""Character models equal the textbook ones, tell languages apart and reject what they don't know."""
+"""Character models equal the textbook ones, tell languages apart and reject unknown ones."""
 
 import pytest
 

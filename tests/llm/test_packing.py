@@ -46,7 +46,8 @@ def test_groups_pack_tightly_and_beat_any_single_length(spark):
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
-    texts = [prose(seed, seed * 3, "ru") for seed in range(30)] + ["<|endoftext|>", " " * 5000, None]
+    texts = [prose(seed, seed * 3, "ru") for seed in range(30)]
+    texts += ["<|endoftext|>", " " * 5000, None]
     tokenizer, corpus = packing.Tokenizer.load(), documents(spark, texts)
     pieces = packing.pack_documents(corpus, tokenizer, {32: 40, 64: 70, 128: 150}, 20).cache()
     sequences = packing.assemble_sequences(corpus, pieces, tokenizer).collect()

@@ -58,7 +58,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_good_documents_allow(spark):
     for stratum, (good_share, bad_share, count) in shares.items():
         for quality, share in ((1, good_share), (0, bad_share)):
             ids = range(len(rows), len(rows) + 2 * count)
-            rows += numbered([with_symbols(n, share) for n in ids], ids[0], lang=stratum, ok=quality)
+            texts = [with_symbols(doc_id, share) for doc_id in ids]
+            rows += numbered(texts, ids[0], lang=stratum, ok=quality)
             labels += [(doc_id, quality) for doc_id in ids[::2]]
     labelled = spark.createDataFrame(labels, "doc_id long, quality int")
     screening = quality_rules.screen_by_rules(documents(spark, rows), labelled)

@@ -15,7 +15,7 @@ def test_base_spans_equal_their_definition_on_random_texts(spark):
     pieces = "token PassWd api_key toKen = : ' \" AKIA Q7ZP3MX 9f3c1ab0 0 é 😀 .".split()
     texts = ["".join(pick.choices([*pieces, " ", "token="], k=40)) for _ in range(500)]
     found = scan_secrets(documents(spark, texts)).select("doc_id", "kind", "start", "end")
-    expected = [(n, *span) for n, text in enumerate(texts) for span in brute_force.secret_spans(text)]
+    expected = [(n, *s) for n, text in enumerate(texts) for s in brute_force.secret_spans(text)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert {span[1] for span in expected} == {"assign", "access", "hex"}
 
@@ -64,7 +64,7 @@ def test_further_kinds_are_found(spark):
 
 
 def test_overlapping_nested_and_touching_spans_become_one_mask(spark):
-    spans = [(0, 0, 1), (0, 2, 6), (0, 3, 4), (0, 5, 7), (0, 7, 8), (0, 7, 8), (0, 9, 10), (1, 1, 2)]
-    spans = spark.createDataFrame(spans, "doc_id long, start int, end int")
+    of_first = [(0, 0, 1), (0, 2, 6), (0, 3, 4), (0, 5, 7), (0, 7, 8), (0, 7, 8), (0, 9, 10)]
+    spans = spark.createDataFrame([*of_first, (1, 1, 2)], "doc_id long, start int, end int")
     masked = by_id(mask_spans(documents(spark, ["0😀234567é9", "😀😀😀", None]), spans, "_"))
     assert [masked[doc_id].text for doc_id in range(3)] == ["_😀_é_", "😀_😀", None]

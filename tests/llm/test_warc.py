@@ -107,7 +107,8 @@ def test_damage_is_named_and_costs_no_other_record(spark, tmp_path):
     files = {name: start + sound + part + sound for name, part in damaged.items()}
     expected = {name: [None, name.split()[0], None] for name in damaged}
     files.update(cut=start + sound + sound[:-9], lost=sound, broken=start[:-5], empty=b"")
-    expected.update(cut=[None, "TRUNCATED"], lost=["BAD_FRAME"], broken=["BAD_DICTIONARY"], empty=[])
+    expected.update(cut=[None, "TRUNCATED"], lost=["BAD_FRAME"])
+    expected.update(broken=["BAD_DICTIONARY"], empty=[])
     found = read(spark, tmp_path, files, most_record_bytes=100_000)
     assert {name: [row.error for row in rows] for name, rows in found.items()} == expected
 
