@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.llm import trigram_model
@@ -18,18 +18,18 @@ def classify_by_perplexity(
     documents: DataFrame,
     trusted: DataFrame,
     quantile: float = 0.99,
-    held_out_share: float = 0.2,
-    least_held_out: int = 20,
-    passes: int = 3,
+    least_trusted: int = 20,
+    passes: int = 2,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``role``, ``n_words``, ``perplexity`` and the verdict.
+    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
-    ``trusted`` lists the ``doc_id`` of good documents. A Kneser-Ney trigram model is trained on
-    them (``role`` is ``training``), but for a ``held_out_share`` of their texts (``held_out``).
-    The ``threshold`` of a language is the ``quantile`` of its held-out perplexities, so that this
-    share of good text is ``kept`` whatever the share of junk. A language with fewer than
-    ``least_held_out`` such documents gets the highest threshold of all, and if none is held out,
-    the threshold is null and rejects nothing.
+    ``trusted`` lists the ``doc_id`` of good documents. All texts fall into two halves by their
+    hash, and each half is scored by a Kneser-Ney trigram model of the trusted texts in the other.
+    So no text, nor a copy of it, meets a model that has seen it, and all scores are comparable.
+    The ``threshold`` of a language is the ``quantile`` of its trusted documents' perplexities, so
+    that this share of good text is ``kept`` whatever the share of junk. A language with fewer than
+    ``least_trusted`` of them gets the highest threshold of all, and if nothing is trusted, the
+    threshold is null and rejects nothing. ``passes`` only bounds the scratch space.
 
     A null ``lang`` is a language of its own. Ties with the threshold are kept. A text that is null
     or has no word has no perplexity and is not kept. Rows without an id, repeated rows, other
@@ -37,34 +37,35 @@ def classify_by_perplexity(
     """
     texts = texts_of(documents, lang="lang")
     trusted = materialize(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
-    # Copies of a text fall on the same side, so that none is scored by a model that has seen it.
-    held_out = F.pmod(F.xxhash64("text"), F.lit(1000)) < 1000 * held_out_share
     nearby = KeyCounts(trusted, ["doc_id"]).narrow(texts, ["doc_id"])
-    with scratch_space():
-        training = spool(nearby.where(~held_out).join(trusted, "doc_id", "semi"))
-        model = trigram_model.train(training)
 
-    roles = texts.select("doc_id", "lang", held_out.alias("held_out")).join(
-        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"
-    )
+    def score_half(in_half: Column) -> DataFrame:
+        with scratch_space():
+            training = spool(nearby.where(~in_half).join(trusted, "doc_id", "semi"))
+            model = trigram_model.train(training)
+            return trigram_model.score(texts.where(in_half), model, passes)
+
+    in_first_half = F.xxhash64("text") < 0
     scored = materialize(
-        roles.join(trigram_model.score(texts, model, passes), "doc_id").selectExpr(
+        score_half(in_first_half)
+        .union(score_half(~in_first_half))
+        .join(texts.select("doc_id", "lang"), "doc_id")
+        .selectExpr(
             "doc_id",
             "struct(lang) AS language",
-            "if(trusted, if(held_out, 'held_out', 'training'), 'candidate') AS role",
             "n_words",
             "if(n_words > 0, -log_probability / (n_words + 1), NULL) AS nats",
         )
     )
-    limits = materialize(_quantiles(scored.where("role = 'held_out' AND n_words > 0"), quantile))
+    examples = scored.where("n_words > 0").join(trusted, "doc_id", "semi")
+    limits = materialize(_quantiles(examples, quantile))
     highest = F.lit(limits.agg(F.max("limit")).first()[0]).cast("double")
     return (
-        scored.join(limits.where(F.col("documents") >= least_held_out), "language", "left")
+        scored.join(limits.where(F.col("documents") >= least_trusted), "language", "left")
         .withColumn("limit", F.coalesce("limit", highest))
         .selectExpr(
             "doc_id",
             "language.lang",
-            "role",
             "n_words",
             "exp(nats) AS perplexity",
             "exp(limit) AS threshold",

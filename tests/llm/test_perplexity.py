@@ -52,8 +52,12 @@ def test_each_language_keeps_its_good_text_and_loses_its_junk(spark):
     assert len({row.threshold for row in judged if row.doc_id < 2000}) == 2
     for lang in ("en", None):
         own = [row for row in judged if row.lang == lang and row.doc_id < 2000]
-        assert 0.9 <= np.mean([row.kept for row in own if row.role == "held_out"]) <= 0.95
-        assert np.mean([row.kept for row in own if row.role == "candidate"]) >= 0.8
+        known, new = ([row for row in own if bool(row.doc_id % 7) == seen] for seen in (1, 0))
+        assert 0.9 <= np.mean([row.kept for row in known]) <= 0.92
+        assert np.mean([row.kept for row in new]) >= 0.8
+        # Being trusted gives a text no advantage.
+        typical = [np.median([row.perplexity for row in rows]) for rows in (known, new)]
+        assert typical[0] == pytest.approx(typical[1], rel=0.15)
 
 
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1))))
