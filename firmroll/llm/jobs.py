@@ -70,7 +70,10 @@ def score_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by rules whose cutoffs are certified per language on the labels."""
     labels = read_table(spark, folder, "labels")
-    return quality_rules.screen_by_rules(read_documents(spark, folder), labels).verdicts
+    verdicts = quality_rules.screen_by_rules(read_documents(spark, folder), labels).verdicts
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    grounds = ("broken_rules", "stratum", "level", "risk_bound")
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", *grounds)
 
 
 def list_secrets(spark: SparkSession, folder: str) -> DataFrame:
