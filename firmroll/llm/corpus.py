@@ -71,6 +71,8 @@ def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFra
     Rows with equal counts stay or go together. The cutoff comes from the distinct counts, of which
     n occurrences can make no more than the square root of 2n.
     """
+    if counts.groupBy(*keys).agg(F.count("*").alias("rows")).where(F.col("rows") > limit).isEmpty():
+        return counts
     counts = counts.withColumn("group", F.struct(F.lit(0).alias("all"), *keys))
     so_far = F.sum("rows").over(Window.partitionBy("group").orderBy(F.desc("count")))
     admitted = (

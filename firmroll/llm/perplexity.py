@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.llm import trigram_model
@@ -10,7 +10,7 @@ from firmroll.llm.corpus import texts_of
 from firmroll.operators.skew import KeyCounts
 from firmroll.runtime import materialize, scratch_space, spool
 
-# Quantiles are read from a histogram of the log-perplexity, which is exact to a tenth of a percent.
+# Perplexities are rounded up by at most 0.1%, so that their quantiles come from a small histogram.
 _STEPS_PER_NAT = 1000
 
 
@@ -76,14 +76,8 @@ def classify_by_perplexity(
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Per ``language``: the number of ``documents``, and that quantile of ``nats`` as ``limit``."""
-    step = (F.ceil(F.col("nats") * _STEPS_PER_NAT) / _STEPS_PER_NAT).alias("limit")
-    language = Window.partitionBy("language")
-    return (
-        scored.groupBy("language", step)
-        .count()
-        .withColumn("documents", F.sum("count").over(language))
-        .withColumn("within", F.sum("count").over(language.orderBy("limit")))
-        .where(f"within >= least({quantile} * (documents + 1), documents)")
-        .groupBy("language", "documents")
-        .agg(F.min("limit").alias("limit"))
+    step = f"ceil(nats * {_STEPS_PER_NAT}) / {_STEPS_PER_NAT}"
+    limit = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {step})"
+    return scored.groupBy("language").agg(
+        F.expr(limit).alias("limit"), F.count("*").alias("documents")
     )
