@@ -62,8 +62,13 @@ def find_contamination(
     items = materialize(_tokenize_items(named, coverage, min_match, least_words))
     seeds = spool(_item_seeds(items, min_match))
     hits = spool(_document_seeds(texts_of(documents), _bloom_filter(seeds), min_match))
-    telling = seeds.where("telling").select("seed", "item")
-    pairs = materialize(hits.join(telling, "seed").select("doc_id", "item").distinct())
+    pairs = materialize(
+        hits.join(seeds.where("telling"), "seed")
+        .groupBy("doc_id", "item", "least_hits")
+        .count()
+        .where("count >= least_hits")
+        .select("doc_id", "item")
+    )
     shared = materialize(
         pairs.join(seeds, "item")
         .join(hits, ["doc_id", "seed"])
@@ -140,7 +145,8 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
 
     A phrase from a question template would pair every document that has it with every item. So an
     item's commonest seeds are not used to find pairs, as long as they cover fewer words together
-    than are needed. A document that covers enough must then share one of the others as well.
+    than are needed. A document that covers enough must make up the rest by ``least_hits`` hits on
+    the others, which also rules out the many pairs that share a phrase by chance.
     """
     seeds = items.selectExpr("item", "needed", "posexplode(seeds) AS (item_start, seed)")
     first_covering = f"greatest(word - {min_match - 1}, 1)"
@@ -148,13 +154,15 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
         f"transform(sequence(1, size(seeds) + {min_match - 1}),"
         f" word -> array_max(slice(seeds, {first_covering}, word - {first_covering} + 1).uses))"
     )
+    rest = "(needed - array_position(words, cutoff) + 1)"
     return (
         with_totals(seeds, ["seed"], "count(*) AS uses")
         .groupBy("item", "needed")
         .agg(F.expr("sort_array(collect_list(struct(item_start, seed, uses))) AS seeds"))
-        .selectExpr("*", f"get(sort_array({commonest_per_word}, false), int(needed - 1)) AS cutoff")
-        .selectExpr("item", "cutoff", "inline(seeds)")
-        .groupBy("item", "seed")
+        .selectExpr("*", f"sort_array({commonest_per_word}, false) AS words")
+        .selectExpr("*", "get(words, int(needed - 1)) AS cutoff")
+        .selectExpr("item", "cutoff", f"ceil({rest} / {min_match}) AS least_hits", "inline(seeds)")
+        .groupBy("item", "least_hits", "seed")
         .agg(F.min("item_start").alias("item_start"), F.expr("any(uses <= cutoff) AS telling"))
     )
 
