@@ -197,7 +197,7 @@ def test_the_report_quotes_its_tables_and_replaces_the_one_before(spark, loads,
     assert "2 rows: [part 1](reject_list/part-000001.md)." in document.read_text()
     rejects, fixes = (document.parent / n / "part-000001.md" for n in ("reject_list", "fix_list"))
     assert "id c_000003 is already published" in rejects.read_text()
-    assert '| "Новое  имя" | Новое имя |' in fixes.read_text()
+    assert "| rating | 4,0 | 4.0 |" in fixes.read_text()
     assert latest["reject_list"].count() == 2 and latest["run_list"].count() == 2
 
 

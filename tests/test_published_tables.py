@@ -132,6 +132,12 @@ def test_a_long_table_is_printed_whole_in_parts_with_headings(spark, like_a_clus
     assert_same_rows(markdown.read_tables(spark, str(tmp_path), ["long"]), expected)
 
 
+def test_the_quality_report_makes_odd_white_space_visible(spark):
+    shown = {"a b": "a b", "a  b": '"a  b"', " a": '" a"', "a\tb": r'"a\tb"', "<b>|": r"&lt;b>\|"}
+    cells = spark.range(1).select(*(markdown.revealing_cell(F.lit(text)) for text in shown))
+    assert list(cells.first()) == list(shown.values())
+
+
 def test_frequent_contacts_stand_out_among_more_than_the_sketch_tracks(spark):
     phone = "CASE WHEN id % 100 = 0 THEN 1 WHEN id % 400 = 1 THEN 2 WHEN id % 2000 = 2 THEN 3 END"
     records = spark.range(80_000).selectExpr(
