@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from firmroll import runtime
 from firmroll.plans.staging import prepare_store
-from firmroll.runtime import shared_folder
 from firmroll.settings import BATCH_BYTES, SHUFFLE_PARTITIONS
-from firmroll.sources.filesystem import Location
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, Transaction, open_tables
 from firmroll.streaming import (
@@ -142,16 +141,17 @@ def test_an_alert_is_written_once_when_a_second_id_appears(stream):
 
 
 def test_a_backlog_is_worked_off_in_batches_that_leave_no_scratch_tables(
-    spark, stream, configure, tmp_path
+    stream, configure, monkeypatch, tmp_path
 ):
     configure({BATCH_BYTES: 1})
     deliver, rows = stream(export_load.follow, companies=[company(9)]), feed(map(record, (1, 2)))
     pq.write_table(arrow_table("export_rows", rows[:1]), tmp_path / "inbox" / "earlier.parquet")
-    scratch = Location(spark, f"{shared_folder(spark)}/firmroll")
-    before, state = scratch.find("spool-*"), deliver(rows[1:])
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(runtime, "new_folder", lambda *_: str(scratch / uuid4().hex))
+    state = deliver(rows[1:])
     assert state.notes["last batch of export_load"] == 1
     assert_same_rows(state["companies"].select("dedup_key"), [[f"фирма{n}||"] for n in (1, 2, 9)])
-    assert scratch.find("spool-*") == before
+    assert not any(scratch.iterdir())
 
 
 def test_the_hourly_stream_gets_few_state_partitions_and_the_other_settings(spark, configure):
