@@ -136,12 +136,6 @@ def errors() -> Column:
     return F.array_compact(F.array(*(F.when(broken, code) for code, broken in rules().items())))
 
 
-@cache
-def raw_record() -> Column:
-    """The nine cells of a cleaned record as they were delivered, as one struct."""
-    return record(**{field: F.col(f"{field}_raw") for field in RECORD_FIELDS})
-
-
 def _untouched(field: str) -> Column:
     """Whether a cell came through cleaning as it was, not even changed and changed back."""
     outcomes = {"rating": ["_rating.text"], "city": ["_city_text", "city"]}.get(field, [field])

@@ -28,6 +28,16 @@ from firmroll.schemas import POSITION, RECORD_FIELDS
 ACCEPTED = "ACCEPTED"
 
 
+def _cells(of_text: str, of_number: str) -> str:
+    forms = {name: of_text if name in cleaning.TEXT_FIELDS else of_number for name in RECORD_FIELDS}
+    return f"struct({', '.join(f'{form.format(name)} AS {name}' for name, form in forms.items())})"
+
+
+# Most texts come through cleaning as they were, so a raw one is stored only where it differs.
+_ALTERED_CELLS = _cells("nullif({0}_raw, {0})", "{0}_raw")
+_RAW_CELLS = _cells("coalesce(raw.{0}, {0})", "raw.{0}")
+
+
 def screen_page_items(
     items: DataFrame, city_aliases: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -79,7 +89,7 @@ def screen_export(
         cleaning.clean_records(records, city_aliases),
         [*order, *keep],
         error=F.col("first_error"),
-        raw=cleaning.raw_record(),
+        raw=F.expr(_ALTERED_CELLS),
     )
     claimants = cleaned.where("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
     claims, counts = run_together(
@@ -99,7 +109,7 @@ def screen_export(
         _repeated_ids(claimants, claims, order, "DUPLICATE_ID_IN_FILE"),
         taken.selectExpr("at.*", "'ALREADY_IN_DB' AS verdict"),
     )
-    return screened.withColumn("raw", F.to_json("raw", {"ignoreNullFields": "false"}))
+    return screened.withColumn("raw", F.to_json(F.expr(_RAW_CELLS), {"ignoreNullFields": "false"}))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -209,6 +219,6 @@ def _repeated_entities(
 def _with_verdicts(cleaned: DataFrame, order: Sequence[str], *duplicates: DataFrame) -> DataFrame:
     """All records with their verdicts: that among the ``duplicates``, else their own error."""
     found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), duplicates)
-    judged = cleaned.join(spool(found.hint("rebalance")), list(order), "left")
+    judged = cleaned.join(spool(found), list(order), "left")
     verdict = F.coalesce("verdict", "error", F.lit(ACCEPTED))
     return judged.withColumn("verdict", verdict).drop("error")

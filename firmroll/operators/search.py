@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,16 +129,19 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     wishes = requests.distinct().withColumn("text", F.lower(trim(F.col("q"))))
     wishes = wishes.fillna("", _CONDITIONS)
     distinct = wishes.select(_CONDITIONS).distinct()
-    (listing, size), searches, anchors = run_together(
+    row_bytes = "octet_length(text) + octet_length(city) + octet_length(category) + 64"
+    (listing, size), searches, anchors, search_bytes = run_together(
         view.sparkSession,
         lambda: number_rows(view.select(*RECORD_FIELDS), listing_order()),
         lambda: materialize(distinct.withColumn("search", F.monotonically_increasing_id())),
         lambda: materialize(_anchors(wishes.where("text <> ''"))),
+        lambda: distinct.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0],
     )
 
     # With blocks of the square root of the directory, neither a block nor their list grows large.
     block = F.expr(f"position div {max(math.isqrt(size), MAX_PER_PAGE)}")
-    blocks = materialize(_count_matches(listing.withColumn("block", block), searches, anchors))
+    few = search_bytes <= SEARCH_BROADCAST_BYTES.of(view.sparkSession)
+    blocks = materialize(_count_matches(listing.withColumn("block", block), searches, anchors, few))
     totals = blocks.groupBy("search").agg(F.expr("sum(size) AS total"))
     found = skew.splittable(searches.join(totals, "search", "left").fillna(0, ["total"]))
     paged = _with_paging(wishes.join(found, _CONDITIONS))
@@ -156,12 +160,19 @@ def answer_as_json() -> Column:
 
 
 def _with_paging(requests: DataFrame) -> DataFrame:
+    for name, figure in _paging_figures().items():
+        requests = requests.withColumn(name, figure)
+    return requests
+
+
+@cache
+def _paging_figures() -> dict[str, Column]:
     per_page = paging_number(F.col("per_page"), DEFAULT_PER_PAGE, F.lit(MAX_PER_PAGE))
-    return (
-        requests.withColumn("per_page", per_page.cast("int"))
-        .withColumn("total_pages", F.expr("greatest((total + per_page - 1) div per_page, 1)"))
-        .withColumn("page", paging_number(F.col("page"), 1, F.col("total_pages")))
-    )
+    return {
+        "per_page": per_page.cast("int"),
+        "total_pages": F.expr("greatest((total + per_page - 1) div per_page, 1)"),
+        "page": paging_number(F.col("page"), 1, F.col("total_pages")),
+    }
 
 
 def _anchors(searches: DataFrame) -> DataFrame:
@@ -193,20 +204,20 @@ def _anchors(searches: DataFrame) -> DataFrame:
     )
 
 
-def _count_matches(listing: DataFrame, searches: DataFrame, anchors: DataFrame) -> DataFrame:
+def _count_matches(
+    listing: DataFrame, searches: DataFrame, anchors: DataFrame, few_searches: bool
+) -> DataFrame:
     """Per ``search`` and ``block``: the ``size`` of its matches, and their ``least`` and ``most``.
 
     Names meet texts on equal substrings, and those hits meet the searches on equal filters, so the
     work never grows with companies times requests. Hits are summed where they arise. Searches
     without a text need no names at all, only the counts per city and category.
     """
-    row_bytes = "octet_length(text) + octet_length(city) + octet_length(category) + 64"
-    size = searches.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     substrings = F.concat(*(ngrams(F.col("name"), n) for n in _ANCHOR_LENGTHS))
     offers = listing.withColumn("name", F.lower("name")).withColumn(
         "anchor", F.explode_outer(substrings)
     )
-    if size <= SEARCH_BROADCAST_BYTES.of(listing.sparkSession):
+    if few_searches:
         anchors, searches = F.broadcast(anchors), F.broadcast(searches)
     else:
         hashed = F.pmod(F.hash("anchor"), F.lit(_ANCHOR_HASHES))

@@ -14,7 +14,8 @@ from firmroll.operators import directory, journals, publishing
 from firmroll.operators.skew import KeyCounts
 from firmroll.runtime import run_together
 from firmroll.schemas import DIMENSIONS, LOADED_TABLES, TABLES
-from firmroll.sources.store import Snapshot, Store, Transaction
+from firmroll.settings import FEW_ROWS
+from firmroll.sources.store import Snapshot, Store, Transaction, in_stored_order
 from firmroll.sources.tables import TableFiles, Tables
 
 STORE_TABLES = (*LOADED_TABLES, "city_aliases")
@@ -75,6 +76,16 @@ def stage_match_keys(change: Transaction) -> None:
         change.replace("companies", directory.with_match_keys(companies, change["cities"]))
 
 
+def stage_removal(change: Transaction, source: str) -> None:
+    """Delete the companies of a source. Missing match keys are added in the same pass."""
+    of_source = F.col("source").eqNullSafe(source)
+    if directory.has_match_keys(change["companies"]):
+        change.delete_matching("companies", of_source)
+    else:
+        others = change.spread("companies", "id").where(~of_source)
+        change.replace("companies", directory.with_match_keys(others, change["cities"]))
+
+
 def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
     """Store the records' new cities and categories; return the records with their ids, checked."""
 
@@ -89,11 +100,24 @@ def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
 
 def stage_upsert(change: Transaction, records: DataFrame, take_over: bool = False) -> DataFrame:
     """Insert or replace companies by id, one record each. Returns those companies as stored."""
-    incoming, counts = run_together(
-        change.spark, lambda: stage_dimensions(change, records), lambda: KeyCounts(records, ["id"])
+    companies = change["companies"]
+
+    def write_new() -> TableFiles:
+        steps = partial(stage_dimensions, change, records), partial(KeyCounts, records, ["id"])
+        incoming, counts = run_together(change.spark, *steps)
+        rows = publishing.with_origin(incoming, counts.narrow(companies, ["id"]), take_over)
+        return write_companies(change, rows, counts.total)
+
+    added, _ = run_together(
+        change.spark, write_new, lambda: change.delete_matching("companies", records.select("id"))
     )
-    rows = publishing.with_origin(incoming, counts.narrow(change["companies"], ["id"]), take_over)
-    return change.replace_matching("companies", records.select("id"), rows)
+    return change.add_files("companies", added)
+
+
+def write_companies(change: Transaction, rows: DataFrame, count: int) -> TableFiles:
+    """Write ``count`` new companies. A few stay unsorted until their files are next rewritten."""
+    many = count > FEW_ROWS.of(change.spark)
+    return change.store.write("companies", in_stored_order("companies", rows) if many else rows)
 
 
 def stage_journal(

@@ -59,28 +59,9 @@ def parse_pages(files: DataFrame) -> DataFrame:
     A page is readable if its body is one complete JSON object. The numbers that it states about
     itself become ``declared_page``, ``declared_per_page`` and ``declared_total``.
     """
-    stated = ", ".join(f"{member}: string" for member in _DECLARED)
-
-    def parse(text: Column) -> Column:
-        # The second attempt is for a page whose items are no array: it has none, but is readable.
-        with_items = _whole_object(text, f"{stated}, items: array<string>")
-        no_items = F.lit(None).cast("array<string>")
-        return F.coalesce(with_items, _whole_object(text, stated).withField("items", no_items))
-
-    def whole_number(member: Column) -> Column:
-        digits = F.regexp_replace(_as_text(member), r"\.[0-9]*+\z", "")
-        return F.when(member.startswith(_MARK), digits.try_cast("bigint"))
-
-    page = is_page(F.col("file_name"))
-    members = F.array(*(f"parsed.{member}" for member in _DECLARED))
-    declared = {f"declared_{name}": F.get("numbers", at) for at, name in enumerate(_DECLARED)}
-    return (
-        files.withColumn("parsed", once(F.when(page, let(_marked(F.col("body")), parse))))
-        .withColumn("numbers", F.transform(members, whole_number))
-        .withColumns({"is_page": page, "readable": F.col("parsed").isNotNull(), **declared})
-        .withColumn("items", F.col("parsed.items"))
-        .drop("body", "parsed", "numbers")
-    )
+    for step in _parsing_steps():
+        files = files.withColumns(step)
+    return files.drop("body", "parsed", "numbers")
 
 
 def page_items(
@@ -122,6 +103,32 @@ def observe_totals(pages: DataFrame) -> tuple[DataFrame, Callable[[], dict[str,
     return pages.observe(observation, *map(F.expr, _TOTALS)), lambda: observation.get
 
 
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The projections of :func:`parse_pages`; each may read the columns of those before it."""
+    stated = ", ".join(f"{member}: string" for member in _DECLARED)
+
+    def parse(text: Column) -> Column:
+        # The second attempt is for a page whose items are no array: it has none, but is readable.
+        with_items = _whole_object(text, f"{stated}, items: array<string>")
+        no_items = F.lit(None).cast("array<string>")
+        return F.coalesce(with_items, _whole_object(text, stated).withField("items", no_items))
+
+    def whole_number(member: Column) -> Column:
+        digits = F.regexp_replace(_as_text(member), r"\.[0-9]*+\z", "")
+        return F.when(member.startswith(_MARK), digits.try_cast("bigint"))
+
+    page = is_page(F.col("file_name"))
+    members = F.array(*(f"parsed.{member}" for member in _DECLARED))
+    declared = {f"declared_{name}": F.get("numbers", at) for at, name in enumerate(_DECLARED)}
+    readable = F.col("parsed").isNotNull()
+    return [
+        {"parsed": once(F.when(page, let(_marked(F.col("body")), parse)))},
+        {"numbers": F.transform(members, whole_number)},
+        {"is_page": page, "readable": readable, **declared, "items": F.col("parsed.items")},
+    ]
+
+
 def _marked(text: Column) -> Column:
     """JSON with each number as the string ``<mark>12|`` and each listed string as ``<mark>|a``."""
     return F.regexp_replace(text, _NEXT_LOOSE_VALUE, f'$1"{_MARK}$2|$3"')

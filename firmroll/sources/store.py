@@ -107,8 +107,6 @@ class Store:
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows of a table to a new folder, which no reader sees until a commit names it."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        if name in SORT_KEYS:
-            rows = rows.orderBy(*SORT_KEYS[name])
         # The manifest, not a marker file, tells that a folder is complete.
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         columns = (f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
@@ -130,12 +128,15 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back from their files."""
-        self.files[name] = self.store.write(name, rows)
+        self.files[name] = self.store.write(name, in_stored_order(name, rows))
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be. Returns them as read back."""
-        added = self.store.write(name, rows)
+        return self.add_files(name, self.store.write(name, rows))
+
+    def add_files(self, name: str, added: TableFiles) -> DataFrame:
+        """:meth:`append` for rows that the store has written already."""
         return self._assemble(name, self.files.get(name, TableFiles(added.schema)), added)
 
     def replace_matching(self, name: str, old: Column | DataFrame, rows: DataFrame) -> DataFrame:
@@ -193,6 +194,9 @@ class Transaction(Snapshot):
                 return rows.where(old if is_old else ~old.eqNullSafe(True))
             return rows.join(old, old.columns, "semi" if is_old else "anti")
 
+        def rewrite(rows: DataFrame) -> TableFiles:
+            return self.store.write(name, in_stored_order(name, select(rows, False)))
+
         table, rows = self.files[name], self[name]
         spare = min((count_files(rows) - 1) // 2, _MOST_REPLACED) - len(table.replaced)
         if spare > 0:
@@ -201,9 +205,9 @@ class Transaction(Snapshot):
             if not touched:
                 return table
             if len(touched) <= spare:
-                rest = self.store.write(name, select(rows.where(in_files(touched)), False))
+                rest = rewrite(rows.where(in_files(touched)))
                 return TableFiles(table.schema, table.paths + rest.paths, table.replaced + touched)
-        return self.store.write(name, select(rows, False)) if table.paths else table
+        return rewrite(rows) if table.paths else table
 
     def _assemble(self, name: str, kept: TableFiles, added: TableFiles) -> DataFrame:
         """Make the table of ``kept`` and ``added``, merging small folders if there are many."""
@@ -212,12 +216,18 @@ class Transaction(Snapshot):
             half = len(paths) // 2 + 1
             by_size = sorted(paths, key=lambda path: Location(self.spark, path).size())
             small = TableFiles(added.schema, tuple(by_size[:half]), kept.replaced)
-            merged = self.store.write(name, small.read(self.spark).hint("rebalance"))
+            rows = in_stored_order(name, small.read(self.spark).hint("rebalance"))
+            merged = self.store.write(name, rows)
             paths = (*by_size[half:], *merged.paths)
         self.files[name] = TableFiles(added.schema, paths + added.paths, kept.replaced)
         return added.read(self.spark)
 
 
+def in_stored_order(name: str, rows: DataFrame) -> DataFrame:
+    """Rows in their table's order, if it has one. For appends, the caller decides on this."""
+    return rows.orderBy(*SORT_KEYS[name]) if name in SORT_KEYS else rows
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``: a store's newest state, or plain ``<name>.parquet`` files."""
     folder = str(folder)

@@ -43,8 +43,8 @@ def _apply(change: Transaction, records: DataFrame) -> None:
 
     def stage_companies() -> None:
         accepted = staging.stamped(screening.accepted(screened), FEED_SOURCE, now)
-        incoming = staging.stage_dimensions(change, accepted)
-        change.append("companies", incoming.selectExpr(*change["companies"].columns))
+        incoming = staging.stage_dimensions(change, accepted).select(change["companies"].columns)
+        change.add_files("companies", staging.write_companies(change, incoming, accepted.count()))
 
     run_together(
         change.spark,
