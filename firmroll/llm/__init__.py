@@ -4,7 +4,8 @@ Nothing else in the library imports this package. Its operators share these rule
 
 - An id names one document. Rows without an id are left out, and of rows that repeat an id, the one
   with the greatest text stands for it.
-- A null text counts as an empty one. Texts are always processed whole.
+- A null text counts as an empty one, and a broken UTF-8 sequence as a replacement character. Texts
+  are always processed whole.
 - Only the columns that an operator names are read, so other columns may be called anything.
 - An empty table gives an empty result with the usual columns.
 - Ties are broken by ids or by hashes of content, so a repeated task gives the same result.

@@ -47,7 +47,7 @@ def texts_of(documents: DataFrame, **columns: str) -> DataFrame:
     return one_row_per_id(
         documents.select(
             F.col("doc_id").cast("long"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+            F.expr("make_valid_utf8(coalesce(string(text), '')) AS text"),
             *(_quoted(source).cast("string").alias(name) for name, source in columns.items()),
         )
     )

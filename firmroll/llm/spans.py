@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +27,17 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
         .alias("cuts")
     )
 
-    def rebuilt(characters: Column) -> Column:
+    def rebuilt(encoded: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, start + 1, end - start))
+            piece = F.substring(encoded, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         kept = F.transform("cuts.gaps", lambda gap: between(gap["start"], gap["end"]))
-        return F.concat_ws(mask, kept, between(F.col("cuts.rest"), F.size(characters)))
+        return F.concat_ws(mask, kept, between(F.col("cuts.rest"), F.length(text)))
 
-    # Substrings of UTF-8 are found by counting from the start; slices of characters are not.
+    # A substring of UTF-8 is found by counting from the start, one of UTF-32 at once.
     text = F.col("documents.text")
-    masked = F.when(F.col("cuts.rest").isNull(), text).otherwise(let(F.split(text, ""), rebuilt))
+    masked = F.when(F.isnull("cuts.rest"), text).otherwise(let(F.encode(text, "UTF-32"), rebuilt))
     joined = one_row_per_id(documents).alias("documents").join(cuts, "doc_id", "left")
     row = F.struct("documents.*").withField("text", masked)
     return joined.select(row.alias("row")).select("row.*")

@@ -138,7 +138,7 @@ def write_archives(
     target.make_folder()
     uri = target.uri
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    pages = pages.selectExpr("page_id", "url", "coalesce(html, '') AS text")
+    pages = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS text")
     pages = one_row_per_id(pages, "page_id")
     digests = materialize(
         pages.where(F.octet_length("text") >= revisit_from_bytes).selectExpr(
@@ -187,7 +187,7 @@ def _describe(frame: warc_format.Frame, payloads: bool) -> dict:
 
 
 def _record(page: dict, date: str) -> bytes:
-    payload, name = page["text"].encode(), f"{PAGE_URN}{page['page_id']}"
+    payload, name = page["text"], f"{PAGE_URN}{page['page_id']}"
     http_head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}\r\n\r\n"

@@ -66,5 +66,12 @@ def test_further_kinds_are_found(spark):
 def test_overlapping_nested_and_touching_spans_become_one_mask(spark):
     of_first = [(0, 0, 1), (0, 2, 6), (0, 3, 4), (0, 5, 7), (0, 7, 8), (0, 7, 8), (0, 9, 10)]
     spans = spark.createDataFrame([*of_first, (1, 1, 2)], "doc_id long, start int, end int")
-    masked = by_id(mask_spans(documents(spark, ["0😀234567é9", "😀😀😀", None]), spans, "_"))
-    assert [masked[doc_id].text for doc_id in range(3)] == ["_😀_é_", "😀_😀", None]
+    masked = by_id(mask_spans(documents(spark, ["0😀234567é9", "😀😀\ufeff", None]), spans, "_"))
+    assert [masked[doc_id].text for doc_id in range(3)] == ["_😀_é_", "😀_\ufeff", None]
+
+
+def test_broken_utf8_does_not_stop_a_scan(spark):
+    # A text corrupted on purpose.
+    text = f"string(X'FF') || ' token={RANDOM_PART}' AS text"
+    corpus = spark.range(1).selectExpr("id AS doc_id", "'a' AS source", text)
+    assert mask_secrets(corpus, scan_secrets(corpus)).first().text == "\ufffd [SECRET]"
