@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from firmroll.llm.corpus import texts_of, with_totals
 from firmroll.llm.words import Words, in_slices, run_starts, scramble, window_hashes
 from firmroll.operators.graphs import connected_components
-from firmroll.operators.skew import scatter
 from firmroll.runtime import materialize, spool
+from firmroll.settings import SHUFFLE_PARTITIONS
 
 # The bands through which a document belongs to a neighbourhood are the bits of one long.
 _MOST_BANDS = 63
@@ -166,10 +166,7 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
     hopeful = with_totals(hopeful, ["leader"], "min(struct(oddness, doc_id)).doc_id AS pivot")
     hopeful = materialize(hopeful.withColumn("open", F.expr("doc_id = pivot")))
     to_pivot = materialize(_compare(hopeful, candidates, method))
-    settled = to_pivot.selectExpr("leader", "explode(array(a, b)) AS doc_id", "true AS settled")
-    unsettled = hopeful.join(settled.distinct(), ["leader", "doc_id"], "left").withColumn(
-        "open", F.expr("settled IS NULL")
-    )
+    unsettled = _open_unless_connected(hopeful, to_pivot)
     roomy = members.where(F.col("load") <= method.tile).withColumn("open", F.lit(True))
     rest = materialize(roomy.unionByName(unsettled, allowMissingColumns=True))
     return _compare(rest, candidates, method).unionByName(to_pivot)
@@ -225,6 +222,24 @@ def _hopeful(crowded: DataFrame, candidates: DataFrame, method: MinHash) -> Data
     )
 
 
+def _open_unless_connected(members: DataFrame, to_pivot: DataFrame) -> DataFrame:
+    """Mark as ``open`` the members that are not yet known to be connected with their ``pivot``.
+
+    A crowd has many overlapping neighbourhoods, and what one has found counts in all. A document's
+    *anchor* is the pivot of the largest one in which it was linked.
+    """
+    linked = to_pivot.selectExpr("leader", "explode(array(a, b)) AS doc_id")
+    anchors = (
+        members.join(linked, ["leader", "doc_id"], "semi")
+        .groupBy("doc_id")
+        .agg(F.expr("max(struct(load, pivot)).pivot AS anchor"))
+    )
+    anchored = materialize(members.join(anchors, "doc_id", "left"))
+    of_pivot = "max(if(doc_id = pivot, anchor, NULL)) AS pivot_anchor"
+    connected = F.expr("anchor IN (pivot, pivot_anchor)").eqNullSafe(True)
+    return with_totals(anchored, ["leader"], of_pivot).withColumn("open", ~connected)
+
+
 def _tiles(members: DataFrame, tile: int) -> DataFrame:
     """Copy members into tiles, so that each ``open`` one meets every other in just one tile."""
     sliced = with_totals(
@@ -265,8 +280,10 @@ def _compare(members: DataFrame, candidates: DataFrame, method: MinHash) -> Data
                 edges = []
         yield pa.RecordBatch.from_pylist(edges, schema)
 
-    tiles = scatter(_tiles(members, method.tile).join(candidates, "doc_id"), *_TILE)
-    ordered = tiles.sortWithinPartitions(*_TILE, "doc_id")
+    # Ranges are cut by the number of rows, whereas hashing can deal a task several full tiles.
+    tasks = SHUFFLE_PARTITIONS.of(members.sparkSession)
+    tiles = _tiles(members, method.tile).join(candidates, "doc_id")
+    ordered = tiles.repartitionByRange(tasks, *_TILE).sortWithinPartitions(*_TILE, "doc_id")
     return ordered.mapInArrow(compare_tiles, "leader long, a long, b long")
 
 
