@@ -9,6 +9,7 @@ the strata share it by Bonferroni's correction.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,6 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEVELS = 40
 
-_TERMS_PER_BLOCK = 4096
 _BISECTIONS = 24
 
 
@@ -167,21 +167,20 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: Column) -> Column:
-    """P(X <= successes), summed term by term in logarithms, so that no large sample underflows."""
+    """P(X <= successes), as the sum of the binomial terms themselves.
 
-    def add_term(state: Column, count: Column) -> Column:
-        term = state["term"] + F.log((trials - count + 1) / count * chance / (1 - chance))
-        total = F.greatest(state["total"], term) + F.log1p(F.exp(-F.abs(state["total"] - term)))
-        return F.struct(term.alias("term"), total.alias("total"))
+    Terms more than twelve standard deviations out are too small for a double to notice in the sum,
+    so the work grows only with the square root of the trials.
+    """
+    mean = F.floor(trials * chance)
+    reach = F.ceil(12 * F.sqrt(mean)) + 50
+    first = F.greatest(F.least(successes, mean) - reach, F.lit(0))
 
-    def add_block(state: Column, first: Column) -> Column:
-        counts = F.sequence(first, F.least(first + _TERMS_PER_BLOCK - 1, successes))
-        return F.aggregate(F.filter(counts, lambda count: count > 0), state, add_term)
+    def add_term(total: Column, count: Column) -> Column:
+        ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
+        return total + F.exp(ways + count * F.log(chance) + (trials - count) * F.log1p(-chance))
 
-    none = trials * F.log1p(-chance)
-    blocks = F.sequence(F.lit(0), successes, F.lit(_TERMS_PER_BLOCK))
-    start = F.struct(none.alias("term"), none.alias("total"))
-    return F.aggregate(blocks, start, add_block, lambda state: F.exp(state["total"]))
+    return F.aggregate(F.sequence(first, F.least(successes, mean + reach)), F.lit(0.0), add_term)
 
 
 def upper_bound(successes: Column, trials: Column, error: float) -> Column:
@@ -194,6 +193,17 @@ def upper_bound(successes: Column, trials: Column, error: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(1.0), lower)
 
 
+def _log_factorial(count: Column) -> Column:
+    """Beyond what a long holds, Stirling's series is right to twelve decimals."""
+
+    def series(n: Column) -> Column:
+        correction = 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+        return n * F.log(n) - n + F.log(math.tau * n) / 2 + correction
+
+    exact = F.log(F.factorial(count.cast("int")))
+    return F.when(count <= 20, exact).otherwise(let(count.cast("double"), series))
+
+
 def _characters_in(character_class: str) -> Column:
     return F.length(F.concat_ws("", F.regexp_extract_all("text", F.lit(f"{character_class}+"), 0)))
 
