@@ -8,6 +8,8 @@ empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from firmroll.llm.near_duplicates import near_duplicate_groups
 from firmroll.llm.packing import Tokenizer, pack_documents
 from firmroll.llm.secret_scan import MASK, mask_secrets, scan_secrets
 from firmroll.runtime import new_folder, scratch_space
+from firmroll.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _filter(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = listed.select("doc_id").alias("listed")
     return one_row_per_id(docs).alias("docs").join(ids, F.expr("docs.doc_id = listed.doc_id"), how)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder, arguments.output)
