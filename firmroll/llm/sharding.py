@@ -1,6 +1,6 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, WSDM 2013).
 
-Linked documents start evenly spread. In each round a join tells every one of them which shard most
+Linked documents start evenly spread. In each sweep a join tells every one of them which shard most
 of its neighbours are in, and it applies to move there. The applications are summed into lots, and
 quotas admit the most gainful lots that leave no shard above its capacity. Documents without links
 cost nothing wherever they lie, so they are poured in last and level the shards.
@@ -30,7 +30,7 @@ def shard_documents(
     links: DataFrame | None = None,
     shards: int = 8,
     slack: float = 0.01,
-    rounds: int = 10,
+    sweeps: int = 10,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there.
 
@@ -59,7 +59,7 @@ def shard_documents(
 
     capacity = (1 + slack) * (linked_size + unlinked_size) / shards
     start = materialize(_pour(linked, [linked_size / shards] * shards))
-    placed, loads = _propagate(start, arcs, shards, capacity, rounds)
+    placed, loads = _propagate(start, arcs, shards, capacity, sweeps)
     placed = materialize(placed.unionByName(_pour(unlinked, _levelling(loads, unlinked_size))))
     slots = _with_preceding(placed, ["shard"], F.lit(1)).selectExpr(
         "doc_id", "shard", "preceding AS slot"
@@ -83,13 +83,15 @@ def _total_size(items: DataFrame) -> int:
 
 
 def _propagate(
-    placed: DataFrame, arcs: DataFrame, shards: int, capacity: float, rounds: int
+    placed: DataFrame, arcs: DataFrame, shards: int, capacity: float, sweeps: int
 ) -> tuple[DataFrame, list[int]]:
-    """The placement with the fewest cut links that the rounds reach, and its size per shard."""
-    best, idle_rounds = None, 0
-    for round_number in range(rounds + 1):
-        wishes = _wishes(placed, arcs, round_number)
-        wishes = materialize(wishes.withColumn("lot", _lot(shards, round_number)))
+    """The placement with the fewest cut links that the sweeps reach, and its size per shard."""
+    best, idle_sweeps = None, 0
+    for sweep in range(sweeps + 1):
+        wishes = _wishes(placed, arcs, sweep)
+        # Steps without gain could go back and forth for ever, so the last two sweeps take none.
+        applies = F.col("gain") >= (1 if sweep >= sweeps - 2 else 0)
+        wishes = materialize(wishes.withColumn("lot", F.when(applies, _lot(shards, sweep))))
         lots = (
             wishes.groupBy("shard", "target", "lot")
             .agg(F.sum("size").alias("size"), F.sum("cut").alias("cut"))
@@ -103,8 +105,8 @@ def _propagate(
             best = cut, wishes.select("doc_id", "size", "shard"), loads
 
         quotas = _quotas((lot for lot in lots if lot.lot is not None), loads, capacity)
-        idle_rounds = 0 if quotas else idle_rounds + 1
-        if cut == 0 or idle_rounds == 2:
+        idle_sweeps = 0 if quotas else idle_sweeps + 1
+        if cut == 0 or idle_sweeps == 2:
             break
         table = ",".join(str(quotas.get(divmod(route, shards), -1)) for route in range(shards**2))
         admitted = f"lot <= array({table})[shard * {shards} + target]"
@@ -112,7 +114,7 @@ def _propagate(
     return best[1:]
 
 
-def _wishes(placed: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
+def _wishes(placed: DataFrame, arcs: DataFrame, sweep: int) -> DataFrame:
     """Per document: the ``target`` shard of most neighbours, its ``gain`` and its ``cut`` links."""
     of_neighbours = placed.selectExpr("doc_id AS neighbour", "shard")
     votes = arcs.join(of_neighbours, "neighbour").selectExpr("doc_id", "shard", "1L AS votes")
@@ -122,10 +124,12 @@ def _wishes(placed: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
         .groupBy("doc_id", "shard")
         .agg(F.sum("votes").alias("votes"), F.max("size").alias("size"))
     )
-    # Between any two shards, traffic runs one way in even rounds and the other way in odd ones, so
-    # that two neighbours never swap places. Of equally good shards, one that is open is chosen.
-    is_open = f"(here.shard < to.shard) = ((here.shard + to.shard + {round_number}) % 2 = 0)"
-    luck = f"xxhash64(doc_id, to.shard, {round_number})"
+    # Between any two shards, traffic runs one way in even sweeps and the other way in odd ones, so
+    # that two neighbours never swap places. Of equally good shards an open one is chosen, even over
+    # the present one: such a step gains nothing itself, but lets an evenly split group unite.
+    direction = f"if((here.shard + to.shard + {sweep}) % 2 = 0, 1, -1)"
+    is_open = f"sign(to.shard - here.shard) = {direction}"
+    luck = f"xxhash64(doc_id, to.shard, {sweep})"
     merit = f"to -> struct(to.votes, {is_open} AS is_open, {luck} AS luck, to.shard)"
     return (
         tallies.groupBy("doc_id")
@@ -141,18 +145,18 @@ def _wishes(placed: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
             "here.size",
             "here.shard",
             "best.shard AS target",
-            "if(best.is_open, best.votes - here.votes, 0) AS gain",
+            "if(best.is_open, best.votes - here.votes, NULL) AS gain",
             "degree - here.votes AS cut",
         )
     )
 
 
-def _lot(shards: int, round_number: int) -> Column:
-    """The lot in which a document applies to move, or null. Low lots gain the most per byte."""
+def _lot(shards: int, sweep: int) -> Column:
+    """The lot in which a document applies to move. Low lots gain the most per byte."""
     lots = max(_LOTS_PER_CLASS_ON_ALL_ROUTES // shards**2, 1)
-    cost_class = f"least(greatest(int(log2(size / gain)) + 4, 0), {_COST_CLASSES - 1})"
-    lot = f"{cost_class} * {lots} + pmod(xxhash64(doc_id, {round_number}), {lots})"
-    return F.expr(f"if(gain > 0, {lot}, NULL)")
+    by_cost = "if(gain > 0, greatest(int(log2(size / gain)) + 4, 0), NULL)"
+    cost_class = f"least({by_cost}, {_COST_CLASSES - 1})"
+    return F.expr(f"{cost_class} * {lots} + pmod(xxhash64(doc_id, {sweep}), {lots})")
 
 
 def _quotas(lots: Iterable[Row], loads: Sequence[int], capacity: float) -> dict[tuple, int]:

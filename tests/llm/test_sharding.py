@@ -23,14 +23,14 @@ def test_communities_gather_although_every_shard_is_full(spark):
     odd_links = [(1, None), (1, 1), (1, 99_999), links[0]]
     graph = spark.createDataFrame(links + odd_links, "a long, b long")
 
-    def cut_share(rounds):
-        placed = by_id(shard_documents(documents(spark, texts), graph, 4, 0.03, rounds))
+    def cut_share(sweeps):
+        placed = by_id(shard_documents(documents(spark, texts), graph, 4, 0.03, sweeps))
         sizes = sizes_of(placed)
         assert len(placed) == 1200 and max(sizes.values()) <= 1.03 * sizes.total() / 4
         return sum(placed[a].shard != placed[b].shard for a, b in links) / len(links)
 
-    assert cut_share(rounds=0) > 0.6
-    assert cut_share(rounds=6) < 0.1
+    assert cut_share(sweeps=0) > 0.6
+    assert cut_share(sweeps=6) < 0.1
 
 
 def test_copies_share_a_shard_unless_they_outgrow_it(spark):
