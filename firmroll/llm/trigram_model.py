@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ WORD_IDS = 1 << ID_BITS
 NOTHING, START, END = range(3)
 _FIRST_WORD_ID = 3
 
-_TRIGRAMS_PER_SHARD = 1 << 20
+_MOST_AND_LEAST_PER_SHARD = (1 << 20, 1 << 13)
 _LOOKUPS_PER_TASK = 16 << 20
 _RECORDS_PER_SENDING = 1 << 20
 _LOAD_STRIDE = 32
@@ -82,6 +83,11 @@ class WordTables:
     backoff: np.ndarray
     bigram_discounts: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Travel to the tasks compressed, since most ids have no word and rare words look alike."""
+        parcel = parcels.pack(self.probability, self.total, self.backoff)
+        return _unpack_tables, (parcel, self.bigram_discounts)
+
     def after(self, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """P(w | v), given how many different words were seen before each ``v w``."""
         share = (counts - self.bigram_discounts[np.minimum(counts, 3)]) / self.total[v]
@@ -110,7 +116,8 @@ def train(texts: DataFrame, frequent_words: int = 1 << 18) -> TrigramModel:
     with with_settings(spark, _FREE_SHUFFLES_AT_ONCE):
         with scratch_space():
             vocabulary, word_count = _vocabulary(texts, frequent_words)
-            shards = max(SHUFFLE_PARTITIONS.of(spark), word_count // _TRIGRAMS_PER_SHARD)
+            fewest, most = (word_count // size + 1 for size in _MOST_AND_LEAST_PER_SHARD)
+            shards = min(max(SHUFFLE_PARTITIONS.of(spark), fewest), most)
             counts = spool(_counts_by_context(texts, vocabulary, shards))
             entries = materialize(_entries_by_ending(counts, shards))
         with scratch_space():
@@ -141,6 +148,10 @@ def score(texts: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
     )
 
 
+def _unpack_tables(parcel: bytes, bigram_discounts: np.ndarray) -> WordTables:
+    return WordTables(*parcels.unpack(parcel), bigram_discounts)
+
+
 def _key(*ids: np.ndarray) -> np.ndarray:
     return reduce(lambda key, last: key << ID_BITS | last, ids[1:], ids[0].astype(np.uint64))
 
@@ -266,8 +277,8 @@ def _word_tables(entries: DataFrame) -> WordTables:
             columns = [column.astype(np.int64) for column in (words, *sums)]
             yield pa.record_batch(columns, names=["word", *tallies])
 
-    partial = entries.mapInArrow(tally_words, ", ".join(f"{n} long" for n in ["word", *tallies]))
-    words = spool(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in tallies)))
+    parts = entries.mapInArrow(tally_words, ", ".join(f"{n} long" for n in ["word", *tallies]))
+    words = spool(parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in tallies)))
     overall = words.selectExpr(
         f"array({', '.join(f'count_if(leaders = {n})' for n in (1, 2, 3, 4))}) AS unigrams_seen",
         f"array({', '.join(f'sum(seen_{n})' for n in (1, 2, 3, 4))}) AS bigrams_seen",
@@ -329,14 +340,14 @@ def _partial_scores(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -
             wanted = np.flatnonzero(copies[shard])
             yield [column[wanted] for column in (shard, doc_ids, u, v, w)]
 
+    # A task asks one copy of each shard and gets one answer from it, so the number of parcels
+    # stays in proportion to the corpus however many copies there are.
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, doc_ids, u, v, w in _in_sendings(wanted_trigrams(batches)):
-            salt = _shard(doc_ids.view(np.uint64), 1 << 30) % copies[shard]
-            yield parcels.address(first_task[shard] + salt, doc_ids, u, v, w)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, costs, lookups in _in_sendings(_look_up(batches, words)):
-            yield parcels.address(_shard(~doc_ids.view(np.uint64), tasks), doc_ids, costs, lookups)
+        asker = TaskContext.get().partitionId()
+        task_of = first_task + (asker + np.arange(shards)) % np.maximum(copies, 1)
+        for shard, *questions in _in_sendings(wanted_trigrams(batches)):
+            sent = parcels.address(task_of[shard], *questions)
+            yield sent.append_column("reply_to", pa.repeat(np.int32(asker % tasks), len(sent)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for answers in _in_sendings(parcels.each(batches)):
@@ -345,21 +356,21 @@ def _partial_scores(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -
     plan = {"shard": np.repeat(np.arange(shards), copies), "target": np.arange(tasks, dtype="i4")}
     plan = F.broadcast(texts.sparkSession.createDataFrame(pa.table(plan)))
     entries = model.entries.withColumnRenamed("target", "shard").join(plan, "shard").drop("shard")
-    questions = texts.mapInArrow(ask, parcels.SCHEMA).withColumn("asks", F.lit(True))
-    both = questions.unionByName(entries.withColumn("asks", F.lit(False)))
-    joined = parcels.deliver(both, tasks).sortWithinPartitions("asks")
-    answers = parcels.deliver(joined.mapInArrow(answer, parcels.SCHEMA), tasks)
+    questions = texts.mapInArrow(ask, f"{parcels.SCHEMA}, reply_to int")
+    both = questions.unionByName(entries, allowMissingColumns=True)
+    joined = parcels.deliver(both, tasks).sortWithinPartitions("reply_to")
+    answers = parcels.deliver(joined.mapInArrow(partial(_answer, words), parcels.SCHEMA), tasks)
     return answers.mapInArrow(add_up, "doc_id long, cost long, lookups long")
 
 
-def _look_up(batches: Iterator[pa.RecordBatch], words: WordTables) -> Iterator[list[np.ndarray]]:
+def _answer(words: WordTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold a shard, which comes first if there is one, and stream the questions past it."""
     trigrams = bigrams = pd.Index([], np.uint64)
     # The last value of each table is what a key that is not found, at index -1, gets.
     ratios, counts, backoffs = np.zeros(1), np.zeros(1, np.int64), np.ones(1)
     for batch in batches:
-        for asks, columns in zip(batch["asks"].to_pylist(), parcels.each([batch])):
-            if not asks:
+        for reply_to, columns in zip(batch["reply_to"], parcels.each([batch])):
+            if not reply_to.is_valid:
                 v, w, u, values = columns
                 starts, seen = _bigrams(v, w, u)
                 trigrams, bigrams = pd.Index(_key(v, w, u)), pd.Index(_key(v[starts], w[starts]))
@@ -371,4 +382,6 @@ def _look_up(batches: Iterator[pa.RecordBatch], words: WordTables) -> Iterator[l
             bracket = np.where(u == NOTHING, 1, ratios[trigram] + words.after(v, w, counts[bigram]))
             costs = np.rint(np.log(bracket * backoffs[bigram]) / -_NATS_PER_UNIT).astype(np.int64)
             starts = run_starts(doc_ids)
-            yield [doc_ids[starts], np.add.reduceat(costs, starts), np.diff(starts, append=len(u))]
+            sums = np.add.reduceat(costs, starts), np.diff(starts, append=len(u))
+            answer = parcels.pack(doc_ids[starts], *sums)
+            yield pa.record_batch({"target": [reply_to], "parcel": [answer]})

@@ -16,7 +16,9 @@ def trigrams(text):
     return list(zip(words, words[1:], words[2:]))
 
 
-def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, like_a_cluster):
+def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, monkeypatch):
+    # Even this little text is spread over several shards.
+    monkeypatch.setattr(trigram_model, "_MOST_AND_LEAST_PER_SHARD", (1500, 1))
     training = [prose(seed % 150, 40 + seed % 7) for seed in range(180)] + ["", "a", *["b c d"] * 4]
     # One word pair is so hot that its shard is spread over several tasks.
     texts = [prose(seed, 30) for seed in range(140, 160)] + ["", "a", "unseen words"]
