@@ -46,22 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder. It stays, unless taken within :func:`scratch_space`."""
+    folder = new_folder(spark, "spool")
+    if (made := _spooled.get()) is not None:
+        made.append(Location(spark, folder))
+    return folder
+
+
+def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: far smaller, and readers skip unused columns.
 
-    The files stay in the shared folder, unless this is called within :func:`scratch_space`.
+    The files go to a new ``folder``, by default a :func:`scratch_folder`.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    if (made := _spooled.get()) is not None:
-        made.append(Location(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_space() -> Iterator[None]:
-    """Remove, on leaving, the folders that :func:`spool` has made within this block."""
+    """Remove, on leaving, the scratch folders that were made within this block."""
     made: list[Location] = []
     outer = _spooled.set(made)
     try:
