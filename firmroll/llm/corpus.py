@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from firmroll.operators.skew import splittable
+from firmroll.runtime import spool, with_settings
 from firmroll.sources.filesystem import Location
 
 _LEAST_BYTES_PER_CORE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,6 +56,18 @@ def texts_of(documents: DataFrame, **columns: str) -> DataFrame:
     )
 
 
+def spool_scan(rows: DataFrame) -> DataFrame:
+    """Run a pass that hands all texts to Python, and keep its result as a scratch table.
+
+    A batch exists several times over, in the JVM and in Python. Unless the session has chosen a
+    size, the pass takes far smaller ones than Spark's default.
+    """
+    spark = rows.sparkSession
+    size = spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    with with_settings(spark, {_BATCH_BYTES_SETTING: size}):
+        return spool(rows)
+
+
 def with_totals(
     rows: DataFrame, keys: Sequence[str], *aggregates: str, having: str = "true"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmroll.llm.corpus import texts_of, with_totals
+from firmroll.llm.corpus import spool_scan, texts_of, with_totals
 from firmroll.llm.tiling import Tile, greedy_tiles
 from firmroll.llm.words import Words, in_slices, window_hashes
 from firmroll.operators.skew import scatter
@@ -61,7 +61,7 @@ def find_contamination(
     )
     items = materialize(_tokenize_items(named, coverage, min_match, least_words))
     seeds = spool(_item_seeds(items, min_match))
-    hits = spool(_document_seeds(texts_of(documents), _bloom_filter(seeds), min_match))
+    hits = spool_scan(_document_seeds(texts_of(documents), _bloom_filter(seeds), min_match))
     pairs = materialize(
         hits.join(seeds.where("telling"), "seed")
         .groupBy("doc_id", "item", "least_hits")

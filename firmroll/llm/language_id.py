@@ -19,10 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import most_frequent, texts_of
+from firmroll.llm.corpus import most_frequent, spool_scan, texts_of
 from firmroll.llm.kneser_ney import counts_of_counts, discounted_shares, estimate_discounts
 from firmroll.llm.words import GOLDEN, in_slices, run_starts, scramble
-from firmroll.runtime import scratch_space, spool
+from firmroll.runtime import scratch_space
 
 UNDETERMINED = "und"
 
@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 _ALPHABET_SIZE = 140_000
 _PADDING = "^"
 _CHARACTERS_PER_STEP = 1 << 20
+_GRAMS_HELD = 1 << 18
 _HELD_OUT_EVERY = 10
 _LEAST_HELD_OUT = 10
 # A cross-entropy scatters like a mean over its characters, but topics and styles differ too: no
@@ -101,13 +102,13 @@ def train_identifier(
     texts = texts_of(documents, lang="lang").where("lang IS NOT NULL")
     texts = texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {_HELD_OUT_EVERY}) = 0"))
     with scratch_space():
-        counts = spool(_count_grams(texts, order))
+        counts = spool_scan(_count_grams(texts, order))
         languages = counts.select("lang").distinct().count()
         if languages > most_languages:
             raise ValueError(f"{languages} values of lang are more than {most_languages} languages")
         limit = most_grams // max(languages, 1)
         trial = LanguageIdentifier(order, _estimate(counts.where("NOT held_out"), order, limit))
-        scored = spool(_best_languages(texts.where("held_out"), trial).dropna())
+        scored = spool_scan(_best_languages(texts.where("held_out"), trial).dropna())
         usual, tolerance = _calibrate(scored, false_rejection)
         all_counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
         return LanguageIdentifier(order, _estimate(all_counts, order, limit), usual, tolerance)
@@ -130,7 +131,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     excess = (F.col("cross_entropy") - usual[F.col("lang_pred")]) / F.expr(_SPREAD)
     accepted = F.coalesce(excess <= identifier.tolerance, F.col("cross_entropy").isNotNull())
     best = _best_languages(texts_of(documents), identifier)
-    return best.withColumn("accepted", accepted).drop("n_symbols")
+    return spool_scan(best.withColumn("accepted", accepted).drop("n_symbols"))
 
 
 def log_probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -177,29 +178,37 @@ def _grams(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, n
 
 def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     """The ``count`` of each ``gram`` per ``lang``, apart for texts that are ``held_out``."""
+    keys = ["lang", "held_out"]
 
-    def count_group(group: pa.RecordBatch) -> Iterator[pa.Table]:
-        for part in in_slices([group], 4 * _CHARACTERS_PER_STEP):
-            for _, grams, index in _grams(_symbols(part["text"], order)[0], order):
-                real = grams[:, -1] != ord(_PADDING)
-                strings = grams[real].view(f"<U{order}").ravel()
-                yield pa.table({"gram": strings, "count": np.bincount(index)[real]})
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in in_slices(batches, 4 * _CHARACTERS_PER_STEP):
+            for rows in batch.select(keys).to_pandas().groupby(keys).indices.values():
+                for _, grams, index in _grams(_symbols(batch["text"].take(rows), order)[0], order):
+                    real = grams[:, -1] != ord(_PADDING)
+                    strings = grams[real].view(f"<U{order}").ravel()
+                    group = {key: pa.repeat(batch[key][rows[0]], len(strings)) for key in keys}
+                    yield pa.table({**group, "gram": strings, "count": np.bincount(index)[real]})
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(parts).group_by([*keys, "gram"], use_threads=False)
+        return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.select(["lang", "held_out"]).to_pandas()
-            for (lang, held_out), rows in keys.groupby(["lang", "held_out"]).indices.items():
-                if parts := list(count_group(batch.take(rows))):
-                    grouped = pa.concat_tables(parts).group_by("gram", use_threads=False)
-                    for sums in grouped.aggregate([("count", "sum")]).to_batches():
-                        sums = sums.append_column("lang", pa.repeat(lang, len(sums)))
-                        yield sums.append_column("held_out", pa.repeat(bool(held_out), len(sums)))
+        held = []
+        for part in count_slices(batches):
+            held.append(part)
+            if sum(map(len, held)) > 2 * _GRAMS_HELD:
+                held = [summed(held)]
+                if len(held[0]) > _GRAMS_HELD:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from summed(held).to_batches()
 
     return (
-        texts.select("lang", "held_out", "text")
-        .mapInArrow(count_batches, "gram string, count_sum long, lang string, held_out boolean")
-        .groupBy("lang", "held_out", "gram")
-        .agg(F.sum("count_sum").alias("count"))
+        texts.select(*keys, "text")
+        .mapInArrow(count_batches, "lang string, held_out boolean, gram string, count long")
+        .groupBy(*keys, "gram")
+        .agg(F.sum("count").alias("count"))
     )
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import texts_of, with_totals
+from firmroll.llm.corpus import spool_scan, texts_of, with_totals
 from firmroll.llm.words import Words, in_slices, run_starts, scramble, window_hashes
 from firmroll.operators.graphs import connected_components
 from firmroll.runtime import materialize, spool
@@ -99,7 +99,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
     everywhere in :mod:`firmroll.llm`.
     """
     texts = texts_of(documents)
-    sketches = spool(sketch(texts, method))
+    sketches = spool_scan(sketch(texts, method))
     originals = spool(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")

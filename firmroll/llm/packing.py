@@ -22,10 +22,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import texts_of
+from firmroll.llm.corpus import spool_scan, texts_of
 from firmroll.llm.words import in_slices
 from firmroll.operators.skew import scatter
-from firmroll.runtime import spool
 
 # The cost of training on one sequence, in tokens: a fixed overhead, its length, and attention,
 # which grows with the square of the length.
@@ -103,7 +102,7 @@ def pack_lengths(
 ) -> DataFrame:
     """:func:`pack_documents` for distinct ``doc_id`` with a positive ``length`` in tokens."""
     costs, longest = dict(costs), max(costs)
-    pieces = spool(
+    pieces = spool_scan(
         lengths.selectExpr(
             "doc_id",
             f"posexplode_outer(sequence(0L, length - 1, {longest})) AS (piece, token_start)",

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmroll.llm.corpus import texts_of
+from firmroll.llm.corpus import spool_scan, texts_of
 from firmroll.llm.spans import mask_spans
 from firmroll.llm.words import in_slices
 from firmroll.operators.skew import splittable
-from firmroll.runtime import spool
 
 MASK = "[SECRET]"
 
@@ -109,7 +108,7 @@ def scan_secrets(
     everywhere in :mod:`firmroll.llm`.
     """
     texts = texts_of(documents, owner=owner, repository=repository)
-    candidates = spool(texts.mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES)))
+    candidates = spool_scan(texts.mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES)))
     spread = (
         candidates.select("fingerprint", "owner", "repository")
         .distinct()
