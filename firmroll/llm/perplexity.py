@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmroll.llm import trigram_model
 from firmroll.llm.corpus import texts_of
 from firmroll.operators.skew import KeyCounts
-from firmroll.runtime import materialize, scratch_space, spool
+from firmroll.runtime import materialize, scratch_space
 
 # Perplexities are rounded up by at most 0.1%, so that their quantiles come from a small histogram.
 _STEPS_PER_NAT = 1000
@@ -41,8 +41,7 @@ def classify_by_perplexity(
 
     def score_half(in_half: Column) -> DataFrame:
         with scratch_space():
-            training = spool(nearby.where(~in_half).join(trusted, "doc_id", "semi"))
-            model = trigram_model.train(training)
+            model = trigram_model.train(nearby.where(~in_half).join(trusted, "doc_id", "semi"))
             return trigram_model.score(texts.where(in_half), model, passes)
 
     in_first_half = F.xxhash64("text") < 0

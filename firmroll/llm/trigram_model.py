@@ -28,7 +28,7 @@ from firmroll.llm import parcels
 from firmroll.llm.corpus import most_frequent
 from firmroll.llm.kneser_ney import counts_of_counts, discounted_shares, estimate_discounts
 from firmroll.llm.words import Words, in_slices, run_starts, scramble
-from firmroll.runtime import materialize, scratch_space, spool, with_settings
+from firmroll.runtime import materialize, scratch_folder, scratch_space, spool, with_settings
 from firmroll.settings import SHUFFLE_PARTITIONS
 
 # Three word ids fit into one long.
@@ -112,14 +112,16 @@ def train(texts: DataFrame, frequent_words: int = 1 << 18) -> TrigramModel:
     if frequent_words > WORD_IDS // 2:
         raise ValueError(f"at most {WORD_IDS // 2} words can have an id of their own")
     spark = texts.sparkSession
-    texts = texts.select("doc_id", "text")
+    # The model outlives the scratch tables from which it is made.
+    folder = scratch_folder(spark)
     with with_settings(spark, _FREE_SHUFFLES_AT_ONCE):
         with scratch_space():
+            texts = spool(texts.select("doc_id", "text"))
             vocabulary, word_count = _vocabulary(texts, frequent_words)
             fewest, most = (word_count // size + 1 for size in _MOST_AND_LEAST_PER_SHARD)
             shards = min(max(SHUFFLE_PARTITIONS.of(spark), fewest), most)
             counts = spool(_counts_by_context(texts, vocabulary, shards))
-            entries = materialize(_entries_by_ending(counts, shards))
+            entries = spool(_entries_by_ending(counts, shards), folder)
         with scratch_space():
             return TrigramModel(vocabulary, _word_tables(entries), entries, shards)
 
