@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmroll.llm.corpus import texts_of, with_totals
+from firmroll.operators.ordering import number_within
 from firmroll.runtime import materialize, spool
 from firmroll.settings import SHUFFLE_PARTITIONS
 
@@ -61,9 +62,8 @@ def shard_documents(
     start = materialize(_pour(linked, [linked_size / shards] * shards))
     placed, loads = _propagate(start, arcs, shards, capacity, sweeps)
     placed = materialize(placed.unionByName(_pour(unlinked, _levelling(loads, unlinked_size))))
-    slots = _with_preceding(placed, ["shard"], F.lit(1)).selectExpr(
-        "doc_id", "shard", "preceding AS slot"
-    )
+    numbered = number_within(placed, ["shard"], [F.xxhash64("doc_id"), "doc_id"])
+    slots = numbered.selectExpr("doc_id", "shard", "position - 1 AS slot")
     return items.drop("content").join(slots, "doc_id")
 
 
@@ -193,24 +193,23 @@ def _pour(items: DataFrame, shares: Sequence[float]) -> DataFrame:
     ends = F.lit([float(end) for end in accumulate(shares)])
     passed = F.size(F.filter(ends, lambda end: end <= F.expr("preceding + size / 2")))
     shard = F.least(passed, F.lit(len(shares) - 1)).alias("shard")
-    return _with_preceding(items, [], F.col("size")).select("doc_id", "size", shard)
+    return _with_preceding_size(items).select("doc_id", "size", shard)
 
 
-def _with_preceding(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Add the ``preceding`` weight within each group of ``keys``, in the order of hashed ids.
+def _with_preceding_size(items: DataFrame) -> DataFrame:
+    """Add the size of all ``preceding`` items, in the order of hashed ids.
 
     The hashes are cut into even stretches, a few per partition. Only the totals of the stretches
     meet in one window.
     """
-    bits = (4 * SHUFFLE_PARTITIONS.of(rows.sparkSession)).bit_length()
-    order = F.xxhash64("doc_id")
-    rows = rows.withColumn("stretch", F.shiftright(order, 64 - bits))
-    across = Window.partitionBy(*keys).orderBy("stretch")
+    bits = (4 * SHUFFLE_PARTITIONS.of(items.sparkSession)).bit_length()
+    order, size = F.xxhash64(F.lit("pour"), "doc_id"), F.col("size")
+    items = items.withColumn("stretch", F.shiftright(order, 64 - bits))
     offsets = (
-        rows.groupBy(*keys, "stretch")
-        .agg(F.sum(weight).alias("total"))
-        .select(*keys, "stretch", (F.sum("total").over(across) - F.col("total")).alias("offset"))
+        items.groupBy("stretch")
+        .agg(F.sum(size).alias("size"))
+        .select("stretch", (F.sum(size).over(Window.orderBy("stretch")) - size).alias("offset"))
     )
-    inside = Window.partitionBy(*keys, "stretch").orderBy(order, "doc_id")
-    preceding = F.col("offset") + F.sum(weight).over(inside) - weight
-    return rows.join(offsets, [*keys, "stretch"]).withColumn("preceding", preceding)
+    inside = Window.partitionBy("stretch").orderBy(order, "doc_id")
+    preceding = F.col("offset") + F.sum(size).over(inside) - size
+    return items.join(offsets, "stretch").withColumn("preceding", preceding)
