@@ -1,7 +1,7 @@
 """Reading and writing web archives that are compressed with Zstandard and a shared dictionary.
 
-Tasks stream the files, so memory holds one record at a time however large an archive is. Executors
-open them through Arrow, which reaches mounted folders, HDFS, S3 and GCS.
+A large archive is read by many tasks. Each streams one split of it, so memory holds one batch of
+records at a time. Executors open files through Arrow, which reaches mounts, HDFS, S3 and GCS.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ RECORD_SCHEMA = pa.schema(
 )
 PAGE_URN = "urn:x-page:"
 
+_SPLIT_SCHEMA = pa.schema({"path": pa.string(), "cut": pa.int64()})
 _MANIFEST = "manifest.parquet"
 _BATCH_BYTES = 4 << 20
 _DICTIONARY_BYTES = 32 << 10
@@ -59,7 +60,10 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(
-    archives: DataFrame, payloads: bool = True, most_record_bytes: int = 1 << 30
+    archives: DataFrame,
+    payloads: bool = True,
+    most_record_bytes: int = 1 << 30,
+    split_bytes: int = 128 << 20,
 ) -> DataFrame:
     """One row per record of the files named by ``path``, with its ``offset`` and ``length`` there.
 
@@ -68,25 +72,33 @@ def read_archives(
     ``payloads``) with ``payload_bytes`` and ``payload_digest``. Checksums, mandatory headers,
     lengths and digests are verified. Nothing is skipped silently: a damaged stretch, or a record
     above ``most_record_bytes``, gives a row with an ``error`` code, and reading goes on at the
-    next frame. Empty files and null paths give no rows; a repeated path is read once.
+    next frame. A task reads about ``split_bytes`` of a file, which never changes the rows. Empty
+    files and null paths give no rows; a repeated path is read once.
     """
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            filesystem, name = _locate(path)
-            with io.BufferedReader(filesystem.open_input_file(name), _BATCH_BYTES) as archive:
-                rows, size = [], 0
-                for frame in warc_format.read_frames(archive, most_record_bytes):
+            with _open(path) as file:
+                cuts = range(0, file.seek(0, io.SEEK_END), split_bytes)
+            yield pa.record_batch({"path": [path] * len(cuts), "cut": cuts}, _SPLIT_SCHEMA)
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            path, rows, size = split["path"], [], 0
+            with _open(path) as file:
+                archive = warc_format.Archive(file, most_record_bytes)
+                for frame in archive.read_split(split["cut"], split_bytes):
                     rows.append({"path": path, **_describe(frame, payloads)})
                     size += len(frame.content or path)
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
                         rows, size = [], 0
-                yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+            yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
-    paths = materialize(archives.select("path").dropna().distinct())
-    one_per_task = paths.repartitionByRange(max(paths.count(), 1), "path")
-    return one_per_task.mapInArrow(read_files, from_arrow_schema(RECORD_SCHEMA)).selectExpr(
+    paths = archives.select("path").dropna().distinct()
+    splits = materialize(paths.mapInArrow(cut_files, from_arrow_schema(_SPLIT_SCHEMA)))
+    one_per_task = splits.repartitionByRange(max(splits.count(), 1), "path", "cut")
+    return one_per_task.mapInArrow(read_splits, from_arrow_schema(RECORD_SCHEMA)).selectExpr(
         "*",
         "headers['warc-record-id'] AS record_id",
         "headers['warc-type'] AS record_type",
@@ -169,6 +181,11 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, "/:@"))
 
 
+def _open(uri: str) -> io.BufferedReader:
+    filesystem, name = _locate(uri)
+    return io.BufferedReader(filesystem.open_input_file(name), _BATCH_BYTES)
+
+
 def _describe(frame: warc_format.Frame, payloads: bool) -> dict:
     place = {"offset": frame.offset, "length": frame.length}
     if frame.error:

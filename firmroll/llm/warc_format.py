@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -27,6 +29,7 @@ _HEADER_LINE = re.compile(r"([!-9;-~]+):(.*)")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _BLANK_LINE = b"\r\n\r\n"
 _LONGEST_FRAME_HEADER = 18
+_LARGEST_BLOCK = 128 << 10
 _MOST_DICTIONARY_BYTES = 32 << 20
 _SEARCH_BYTES = 1 << 16
 
@@ -96,26 +99,74 @@ def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     return headers, payload
 
 
-def read_frames(archive: BinaryIO, most_bytes: int) -> Iterator[Frame]:
-    """Decode a seekable archive frame by frame. After damage, go on at the next frame."""
-    decoder = zstandard.ZstdDecompressor()
-    offset = 0
-    while magic := archive.read(4):
-        try:
-            if magic == FRAME_MAGIC:
-                frame = _whole_frame(archive, offset, most_bytes)
-                yield Frame(offset, len(frame), _decode(decoder, frame, most_bytes))
-            elif magic == DICTIONARY_FRAME_MAGIC:
-                decoder = _load_dictionary(archive)
-            elif _SKIPPABLE_MAGIC.fullmatch(magic):
-                _skippable_content(archive, most_bytes)
+class Archive:
+    """A seekable archive, of which several tasks can each read one split."""
+
+    def __init__(self, file: BinaryIO, most_record_bytes: int) -> None:
+        self._file, self._most_bytes = file, most_record_bytes
+        self._size = file.seek(0, io.SEEK_END)
+        self._decoder = zstandard.ZstdDecompressor()
+        file.seek(0)
+        # A damaged dictionary is reported once, by the first split.
+        with suppress(Damage):
+            if file.read(4) == DICTIONARY_FRAME_MAGIC:
+                self._decoder = _load_dictionary(file)
+
+    def read_split(self, cut: int, split_bytes: int) -> Iterator[Frame]:
+        """The frames of the split at ``cut``, a multiple of ``split_bytes``.
+
+        A split runs from its first sure frame to that of a later one, and is empty if it has none.
+        Neighbours find their border by the same search, so every frame is read just once.
+        """
+        start = self._sure_frame(cut, split_bytes) if cut else 0
+        if start is None:
+            return
+        later_cuts = range(cut + split_bytes, self._size, split_bytes)
+        borders = (self._sure_frame(later, split_bytes) for later in later_cuts)
+        yield from self._frames(start, next(filter(None, borders), self._size))
+
+    def _sure_frame(self, cut: int, split_bytes: int) -> int | None:
+        """The first offset in a split from which records follow each other beyond one block.
+
+        A payload may itself be an archive, stored as it is. But the headers of the blocks that
+        hold it interrupt its frames, and they never reach the end of the file.
+        """
+        until = min(cut + split_bytes, self._size)
+        start = _next_frame(self._file, cut, until)
+        while start < until:
+            for frame in self._frames(start, self._size):
+                if frame.error or not frame.content.startswith(b"WARC/"):
+                    start = _next_frame(self._file, frame.offset + frame.length, until)
+                    break
+                if frame.offset - start > _LARGEST_BLOCK:
+                    return start
             else:
-                raise Damage("BAD_FRAME")
-        except (Damage, zstandard.ZstdError) as damage:
-            _seek_next_frame(archive, offset + 1)
-            error = damage.args[0] if isinstance(damage, Damage) else "BAD_FRAME"
-            yield Frame(offset, archive.tell() - offset, error=error)
-        offset = archive.tell()
+                return start
+        return None
+
+    def _frames(self, offset: int, end: int) -> Iterator[Frame]:
+        """Decode frame by frame. After damage, go on at the next frame."""
+        file, decoder = self._file, self._decoder
+        file.seek(offset)
+        while offset < end:
+            magic = file.read(4)
+            try:
+                if magic == FRAME_MAGIC:
+                    frame = _whole_frame(file, offset, self._most_bytes)
+                    yield Frame(offset, len(frame), _decode(decoder, frame, self._most_bytes))
+                elif magic == DICTIONARY_FRAME_MAGIC:
+                    decoder = _load_dictionary(file)
+                elif _SKIPPABLE_MAGIC.fullmatch(magic):
+                    _skippable_content(file, self._most_bytes)
+                else:
+                    raise Damage("BAD_FRAME")
+            except (Damage, zstandard.ZstdError) as damage:
+                file.seek(_next_frame(file, offset + 1, end))
+                error = damage.args[0] if isinstance(damage, Damage) else "BAD_FRAME"
+                yield Frame(offset, file.tell() - offset, error=error)
+            offset = file.tell()
+        if offset > end:
+            raise ValueError(f"a frame hides records at byte {end}; read the archive as one split")
 
 
 def _has_digest(data: bytes, stated: str) -> bool:
@@ -175,13 +226,10 @@ def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes, most_bytes: int)
     return decoder.decompress(frame, max_output_size=most_bytes)
 
 
-def _seek_next_frame(archive: BinaryIO, position: int) -> None:
-    """Go to the next magic number of a frame, or to the end."""
-    while True:
+def _next_frame(archive: BinaryIO, start: int, end: int) -> int:
+    """The offset of the next magic number of a frame, or ``end`` if none begins before that."""
+    for position in range(start, end, _SEARCH_BYTES - len(FRAME_MAGIC)):
         archive.seek(position)
-        chunk = archive.read(_SEARCH_BYTES)
-        if (found := chunk.find(FRAME_MAGIC)) >= 0:
-            archive.seek(position + found)
-        if found >= 0 or len(chunk) < _SEARCH_BYTES:
-            return
-        position += len(chunk) - len(FRAME_MAGIC)
+        if (found := archive.read(_SEARCH_BYTES).find(FRAME_MAGIC)) >= 0:
+            return min(position + found, end)
+    return end

@@ -1,12 +1,13 @@
 """Archives survive a round trip, follow the format, and give up only their damaged records."""
 
+import io
 import random
 from pathlib import Path
 
 import pytest
 import zstandard
 
-from firmroll.llm import warc
+from firmroll.llm import warc, warc_format
 from tests.llm.corpora import prose
 
 DICTIONARY = zstandard.train_dictionary(2048, [prose(n).encode() for n in range(200)], k=64, d=8)
@@ -113,6 +114,42 @@ def test_damage_is_named_and_costs_no_other_record(spark, tmp_path):
     assert {name: [row.error for row in rows] for name, rows in found.items()} == expected
 
 
+def awkward_archives():
+    """Made-up archives with what could mislead a task that starts in the middle of a file."""
+    pick, start = random.Random(0), skippable(0x184D2A5D, frame(DICTIONARY.as_bytes(), None))
+    other = zstandard.train_dictionary(1024, [prose(n).encode() for n in range(99)], k=64, d=8)
+
+    def frames(count, dictionary=DICTIONARY):
+        blocks = (pick.randbytes(pick.randrange(9000)) for _ in range(count))
+        return b"".join(frame(record(block), dictionary) for block in blocks)
+
+    return {
+        "sound": start + frames(150),
+        "nested": start + frames(40) + frame(record(frames(90, None))) + frames(40),
+        "damaged": start + frames(60)[:-7] + frames(60) + b"junk" * 40_000 + frames(60)[:-7],
+        "joined": start + frames(60) + skippable(0x184D2A5D, other.as_bytes()) + frames(60, other),
+        "twice": (start + frames(50)) * 2,
+    }
+
+
+@pytest.mark.parametrize("split_bytes", [4_099, 70_000, 300_000])
+def test_splits_share_out_the_frames_of_the_whole_file(split_bytes):
+    for name, content in awkward_archives().items():
+        archive = warc_format.Archive(io.BytesIO(content), 1 << 30)
+        cuts = range(0, len(content), split_bytes)
+        splits = [list(archive.read_split(cut, split_bytes)) for cut in cuts]
+        assert sum(splits, []) == list(archive.read_split(0, len(content))), name
+        if name == "sound":
+            assert max(sum(one.length for one in split) for split in splits) < split_bytes + 10_000
+
+
+def test_many_tasks_read_the_same_rows_as_one(spark, tmp_path):
+    files = awkward_archives()
+    whole = read(spark, tmp_path, files)
+    assert [len(whole[name]) for name in ("sound", "nested", "joined")] == [150, 81, 120]
+    assert read(spark, tmp_path, files, split_bytes=200_000) == whole
+
+
 @pytest.mark.parametrize(("least", "revisits"), [(0, 2), (3, 1), (4, 0)])
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path, least, revisits):
     rows = [(n, None, html) for n, html in enumerate(["", None, "abc", "abc"])]
