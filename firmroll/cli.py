@@ -101,9 +101,13 @@ def _stream(arguments: argparse.Namespace) -> None:
         store = Store(hourly_quality.small_state_session(store.spark), store.root)
     if arguments.stream == "page-upserts":
         arrivals = Delivery(store.spark, arguments.inbox).arrivals()
+        if not arguments.every:
+            page_upserts.work_off(store, arrivals)
+            return
+        writer = page_upserts.follow(store, arrivals, merge_every=arguments.merge_every)
     else:
         arrivals = runner.feed_arrivals(store.spark, arguments.inbox)
-    writer = STREAMS[arguments.stream](store, arrivals)
+        writer = STREAMS[arguments.stream](store, arrivals)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -200,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, "store", "inbox")
     streaming.add_argument("stream", choices=STREAMS)
     streaming.add_argument("--every", help='keep running, with a batch every e.g. "5 minutes"')
+    purpose = "for page-upserts with --every: update the companies once in so many batches"
+    streaming.add_argument("--merge-every", type=int, default=1, help=purpose)
 
     listing = command("leftovers", _leftovers, "store")
     listing.add_argument("--keep", type=int, default=2, help="how many versions to spare")

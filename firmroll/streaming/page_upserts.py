@@ -1,4 +1,9 @@
-"""Keeping the directory current while JSON pages keep arriving, late ones included."""
+"""Keeping the directory current while JSON pages keep arriving, late ones included.
+
+The ids of a batch may lie in every file of the directory, and then an upsert rewrites all of it.
+So a batch only appends its accepted items to a table of pending ones, at a cost that depends on the
+batch alone, and one merge applies the items of several batches.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +19,8 @@ from firmroll.operators.directory import MATCH_KEYS
 from firmroll.operators.skew import KeyCounts
 from firmroll.plans import staging
 from firmroll.plans.inputs import archive, company_view
-from firmroll.runtime import materialize, new_folder, run_together
-from firmroll.schemas import JSON_SOURCE, POSITION, VALUE_FIELDS
+from firmroll.runtime import materialize, new_folder, run_together, scratch_space
+from firmroll.schemas import JSON_SOURCE, VALUE_FIELDS
 from firmroll.sources import json_pages
 from firmroll.sources.folders import unpack
 from firmroll.sources.store import Store, Transaction, open_tables
@@ -23,15 +28,34 @@ from firmroll.streaming.runner import catch_up, into_store, periods
 
 # Which page each company's values were taken from. It only grows; the greatest version counts.
 VERSIONS = "page_versions"
+# The accepted items that wait for the next merge. A store has this table only while some do.
+PENDING = "pending_items"
+
+_PENDING_BATCHES = "pending batches of page_upserts"
+_BACKLOG_BATCHES_PER_MERGE = 16
+_PAGE = ("fetched_at", "source_file")
 
 
-def follow(store: Store, files: DataFrame, fetch_log: DataFrame | None = None) -> DataStreamWriter:
+def follow(
+    store: Store, files: DataFrame, fetch_log: DataFrame | None = None, merge_every: int = 1
+) -> DataStreamWriter:
     """Upsert the items of arriving pages, each page screened alone; the latest fetched one wins.
 
     A page counts as fetched when its file was saved, unless a ``fetch_log`` of ``file_name`` and
-    ``fetched_at`` knows better, as it does for files that were copied here later.
+    ``fetched_at`` knows better, as it does for files that were copied here later. The journals are
+    current after every batch, and the companies after ``merge_every`` batches.
     """
-    return into_store(files, store, "page_upserts", partial(_apply, fetch_log))
+    return into_store(files, store, "page_upserts", partial(_apply, fetch_log, merge_every))
+
+
+def work_off(store: Store, files: DataFrame, fetch_log: DataFrame | None = None) -> None:
+    """Apply all pages that have arrived, with few merges, and leave no item pending."""
+    catch_up(follow(store, files, fetch_log, _BACKLOG_BATCHES_PER_MERGE))
+    change = store.begin()
+    if PENDING in change:
+        with scratch_space():
+            _merge(change)
+        change.commit()
 
 
 def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,12 +68,13 @@ def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
     inbox, fetch_log = new_folder(spark, "inbox"), tables["page_files"].drop("body")
     for period in periods(fetch_log, "fetched_at"):
         delivery = unpack(archive(tables, "page_files").where(period), inbox)
-        catch_up(follow(store, delivery.arrivals(), fetch_log))
+        work_off(store, delivery.arrivals(), fetch_log)
     return company_view(store.snapshot()).drop("created_at", "updated_at")
 
 
-def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -> None:
-    now = datetime.now(UTC)
+def _apply(
+    fetch_log: DataFrame | None, merge_every: int, change: Transaction, files: DataFrame
+) -> None:
     files = files.repartition(change.spark.sparkContext.defaultParallelism, "file_name")
     if fetch_log is None:
         files = files.withColumn("fetched_at", F.col("saved_at"))
@@ -57,25 +82,34 @@ def _apply(fetch_log: DataFrame | None, change: Transaction, files: DataFrame) -
         logged = files.join(fetch_log, "file_name", "left")
         files = logged.withColumn("fetched_at", F.coalesce("fetched_at", "saved_at"))
     items = json_pages.page_items(json_pages.parse_pages(files), keep=["fetched_at"])
-    page = ["fetched_at", "source_file"]
-    screened = screening.screen_page_items(items, change["city_aliases"], scope=page)
+    screened = screening.screen_page_items(items, change["city_aliases"], scope=_PAGE)
 
-    def stage_companies() -> None:
-        staging.stage_match_keys(change)
+    def stage_items() -> None:
         accepted = screening.accepted(screened)
-        newest = publishing.latest_per_id(accepted, page, "source_file", *VALUE_FIELDS, *MATCH_KEYS)
-        if VERSIONS in change:
-            applied = KeyCounts(accepted, POSITION).narrow(change[VERSIONS], ["id"])
-            newest = publishing.not_superseded(newest, applied)
-        newest = materialize(newest)
-        run_together(
-            change.spark,
-            lambda: change.append(VERSIONS, newest.select("id", "version")),
-            lambda: staging.stage_upsert(change, staging.stamped(newest, JSON_SOURCE, now)),
-        )
+        change.append(PENDING, accepted.select(*_PAGE, "id", *VALUE_FIELDS, *MATCH_KEYS))
+        change.notes[_PENDING_BATCHES] = change.notes.get(_PENDING_BATCHES, 0) + 1
+        if change.notes[_PENDING_BATCHES] >= merge_every:
+            _merge(change)
 
     def stage_journals() -> None:
         names = materialize(files.select("file_name").where(json_pages.is_page(F.col("file_name"))))
-        staging.stage_journals(change, screened, now, names)
-
-    run_together(change.spark, stage_companies, stage_journals)
+        staging.stage_journals(change, screened, datetime.now(UTC), names)
+
+    run_together(change.spark, stage_items, stage_journals)
+
+
+def _merge(change: Transaction) -> None:
+    """Upsert the newest pending item of each id, unless a later page has been applied already."""
+    staging.stage_match_keys(change)
+    pending = change[PENDING]
+    newest = publishing.latest_per_id(pending, _PAGE, "source_file", *VALUE_FIELDS, *MATCH_KEYS)
+    if VERSIONS in change:
+        applied = KeyCounts(pending, [*_PAGE, "id"]).narrow(change[VERSIONS], ["id"])
+        newest = publishing.not_superseded(newest, applied)
+    newest = materialize(staging.stamped(newest, JSON_SOURCE, datetime.now(UTC)))
+    run_together(
+        change.spark,
+        lambda: change.append(VERSIONS, newest.select("id", "version")),
+        lambda: staging.stage_upsert(change, newest),
+    )
+    del change.files[PENDING], change.notes[_PENDING_BATCHES]

@@ -116,6 +116,35 @@ def test_an_older_page_that_arrives_later_overwrites_nothing(spark, tmp_path):
     assert_same_rows(state["staging_rejects"].select("source_file", "row_no"), [("page_2.json", 3)])
 
 
+def test_pending_pages_leave_the_directory_alone_until_one_merge_applies_them(
+    spark, configure, tmp_path
+):
+    configure({BATCH_BYTES: 1})
+    store, seed = Store(spark, str(tmp_path / "store")), [company(1, source="unknown")]
+    tables = open_tables(spark, write_tables(tmp_path / "seed", companies=seed))
+    before = prepare_store(store, tables)
+    for file in (
+        page("page_1.json", [record(1, name="Новое")], hours=900),
+        page("page_2.json", [record(1, name="Старое"), record(2, name="Ещё"), {}], hours=0),
+    ):
+        inbox = write_files(tmp_path / "inbox", {file["file_name"]: file["body"]})
+        os.utime(Path(inbox, file["file_name"]), (0, file["fetched_at"].timestamp()))
+    arrivals = Delivery(spark, inbox).arrivals()
+
+    runner.catch_up(page_upserts.follow(store, arrivals, merge_every=3))
+    waiting = store.snapshot()
+    assert waiting.notes["last batch of page_upserts"] == 1
+    assert waiting.files["companies"] == before.files["companies"]
+    assert (waiting[page_upserts.PENDING].count(), waiting["staging_rejects"].count()) == (3, 1)
+
+    page_upserts.work_off(store, arrivals)
+    merged = store.snapshot()
+    assert merged.version == waiting.version + 1 and page_upserts.PENDING not in merged
+    assert_same_rows(
+        merged["companies"].select("name", "source"), [("Новое", "unknown"), ("Ещё", "json_pages")]
+    )
+
+
 def test_a_city_leaves_the_figures_when_a_company_moves_away_and_old_news_change_nothing(stream):
     residents = [company(n, city_id=1, rating=f"4.{n}", reviews_count=10) for n in (1, 2, 3)]
     deliver = stream(city_ratings.follow, companies=residents, cities=[{"id": 1, "name": "Тула"}])
