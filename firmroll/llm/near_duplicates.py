@@ -8,26 +8,30 @@
    on the full shingle sets. It emits a spanning forest, never the pairs.
 5. Connected components turn the forests into groups.
 
-A neighbourhood too large for one task is thinned in two steps that lose no link, and what is left
-is compared in tiles. No bucket is capped.
+A neighbourhood too large for one task is a *crowd*, and is thinned in three steps that lose no
+link. Members with too many shingles of their own leave. Those linked with a typical member, the
+*pivot*, need not meet each other. And those far from the pivot need not meet those near it, so they
+form a crowd of their own. What is left is compared in tiles. No bucket is capped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.llm.corpus import spool_scan, texts_of, with_totals
 from firmroll.llm.words import Words, in_slices, run_starts, scramble, window_hashes
 from firmroll.operators.graphs import connected_components
+from firmroll.operators.skew import splittable
 from firmroll.runtime import materialize, spool
 from firmroll.settings import SHUFFLE_PARTITIONS
 
@@ -36,7 +40,12 @@ _MOST_BANDS = 63
 # In a tile, a text counts as one more document for every so many shingles.
 _SHINGLES_PER_DOCUMENT = 8192
 _SHINGLES_PER_STEP = 256
+# Measuring a crowd costs one row of its tiles, which pays only if it has more rows than this.
+_ROWS_WORTH_SPLITTING = 4
+# A split leaves at least this share of a crowd behind, which keeps the rounds logarithmic.
+_LEAST_SHARE_SETTLED = 1 / 8
 _TILE = ("leader", "low_slice", "high_slice")
+_MEMBER = ("leader", "doc_id", "bands", "weight", "open")
 
 
 @dataclass(frozen=True)
@@ -157,19 +166,21 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
     candidates = originals.select("doc_id", "signature").join(members, "doc_id", "semi")
     candidates = spool(texts.join(candidates, "doc_id"))
     crowded = members.where(F.col("load") > method.tile)
-    if crowded.isEmpty():
-        return _compare(members.withColumn("open", F.lit(True)), candidates, method)
-
-    # A crowd is mostly variants of one text. Those linked with its most typical member need not
-    # be compared with each other, which leaves few rows of the square.
-    hopeful = materialize(_hopeful(crowded, candidates, method))
-    hopeful = with_totals(hopeful, ["leader"], "min(struct(oddness, doc_id)).doc_id AS pivot")
-    hopeful = materialize(hopeful.withColumn("open", F.expr("doc_id = pivot")))
-    to_pivot = materialize(_compare(hopeful, candidates, method))
-    unsettled = _open_unless_connected(hopeful, to_pivot)
     roomy = members.where(F.col("load") <= method.tile).withColumn("open", F.lit(True))
-    rest = materialize(roomy.unionByName(unsettled, allowMissingColumns=True))
-    return _compare(rest, candidates, method).unionByName(to_pivot)
+    if crowded.isEmpty():
+        return _compare(roomy, candidates, method)
+
+    crowds = materialize(_hopeful(crowded, candidates, method))
+    edges, rest = [], roomy.select(*_MEMBER)
+    while not crowds.isEmpty():
+        # A crowd is mostly variants of one text. Those linked with its most typical member need
+        # not be compared with each other, which leaves few rows of the square.
+        pivoted = with_totals(crowds, ["leader"], "min(struct(oddness, doc_id)).doc_id AS pivot")
+        pivoted = materialize(pivoted.withColumn("open", F.expr("doc_id = pivot")))
+        edges.append(materialize(_compare(pivoted, candidates, method)))
+        near, far = _split_crowds(_open_unless_connected(pivoted, edges[-1]), candidates, method)
+        rest, crowds = rest.union(near.select(*_MEMBER)), far.select(crowds.columns)
+    return reduce(DataFrame.union, edges, _compare(materialize(rest), candidates, method))
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
@@ -240,10 +251,48 @@ def _open_unless_connected(members: DataFrame, to_pivot: DataFrame) -> DataFrame
     return with_totals(anchored, ["leader"], of_pivot).withColumn("open", ~connected)
 
 
+def _split_crowds(
+    members: DataFrame, candidates: DataFrame, method: MinHash
+) -> tuple[DataFrame, DataFrame]:
+    """The members near their ``pivot``, and under a new ``leader`` those far from it.
+
+    Jaccard distance obeys the triangle inequality, so two members whose distances from the pivot
+    differ by more than a link can span are not linked. Each crowd is cut where that spares the most
+    pairs, and the members within one such span beyond the cut are in both parts.
+    """
+    members = materialize(with_totals(members, ["leader"], "sum(if(open, weight, 0)) AS open_load"))
+    heavy = members.where(F.col("open_load") > _ROWS_WORTH_SPLITTING * method.tile)
+    if heavy.isEmpty():
+        return members, heavy
+
+    span = 100 - method.percent
+    around_pivot = heavy.withColumn("open", F.expr("doc_id = pivot"))
+    distances = _map_tiles(around_pivot, candidates, method.tile, partial(_distances, method))
+    distances = distances.toDF("leader", "doc_id", "distance")
+    measured = materialize(members.join(distances, ["leader", "doc_id"], "left"))
+    # These windows see one row per whole percent.
+    crowd = Window.partitionBy("leader")
+    inner = crowd.orderBy("distance")
+    outer = inner.rangeBetween(span + 1, Window.unboundedFollowing)
+    loads = {"inner_load": inner, "outer_load": outer, "load": crowd}
+    cuts = (
+        measured.dropna(subset="distance")
+        .groupBy("leader", "distance")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({name: F.sum("weight").over(window) for name, window in loads.items()})
+        .where(f"inner_load >= {_LEAST_SHARE_SETTLED} * load AND outer_load > {method.tile}")
+        .groupBy("leader")
+        .agg(F.expr("max(struct(double(inner_load) * outer_load, distance)).distance AS cut"))
+    )
+    placed = materialize(measured.join(splittable(cuts), "leader", "left"))
+    far = placed.where("distance > cut").withColumn("leader", F.xxhash64("leader"))
+    return placed.where(f"cut IS NULL OR distance <= cut + {span}"), far
+
+
 def _tiles(members: DataFrame, tile: int) -> DataFrame:
     """Copy members into tiles, so that each ``open`` one meets every other in just one tile."""
     sliced = with_totals(
-        members.select("leader", "doc_id", "bands", "weight", "open"),
+        members.select(*_MEMBER),
         ["leader"],
         f"ceil(sum(if(open, weight, 0)) / {tile}) AS open_slices",
         f"ceil(sum(if(open, 0, weight)) / {tile}) AS closed_slices",
@@ -266,29 +315,51 @@ def _tiles(members: DataFrame, tile: int) -> DataFrame:
 
 def _compare(members: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
     """Spanning forests ``(leader, a, b)`` of the links that have an ``open`` member at an end."""
-    least_estimate = method.least_estimate()
+    forest = partial(_spanning_forest, method, method.least_estimate())
+    return _map_tiles(members, candidates, method.tile, forest)
+
+
+def _map_tiles(
+    members: DataFrame,
+    candidates: DataFrame,
+    size: int,
+    work: Callable[[list[dict], bool], list[tuple[int, int]]],
+) -> DataFrame:
+    """``(leader, a, b)`` for each pair that ``work`` makes of a tile, of one slice or of two."""
     schema = pa.schema([(name, pa.int64()) for name in ("leader", "a", "b")])
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in in_slices(batches) for row in batch.to_pylist())
-        edges = []
+        found = []
         for (leader, low, high), tile in groupby(rows, lambda row: [row[key] for key in _TILE]):
-            forest = _spanning_forest(list(tile), low == high, method, least_estimate)
-            edges += [{"leader": leader, "a": a, "b": b} for a, b in forest]
-            if len(edges) > 10_000:
-                yield pa.RecordBatch.from_pylist(edges, schema)
-                edges = []
-        yield pa.RecordBatch.from_pylist(edges, schema)
+            found += [{"leader": leader, "a": a, "b": b} for a, b in work(list(tile), low == high)]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found = []
+        yield pa.RecordBatch.from_pylist(found, schema)
 
     # Ranges are cut by the number of rows, whereas hashing can deal a task several full tiles.
     tasks = SHUFFLE_PARTITIONS.of(members.sparkSession)
-    tiles = _tiles(members, method.tile).join(candidates, "doc_id")
+    tiles = _tiles(members, size).join(candidates, "doc_id")
     ordered = tiles.repartitionByRange(tasks, *_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    return ordered.mapInArrow(compare_tiles, "leader long, a long, b long")
+    return ordered.mapInArrow(work_tiles, "leader long, a long, b long")
+
+
+def _distances(method: MinHash, tile: list[dict], within_slice: bool) -> list[tuple[int, int]]:
+    """Each document's Jaccard distance from the pivot in slice 0, in percent and rounded down."""
+    sets = list(method.shingle_sets(pa.array([row["text"] for row in tile])))
+    pivot = next(shingles for row, shingles in zip(tile, sets) if row["slice"] == 0)
+    distances = []
+    for row, shingles in zip(tile, sets):
+        if within_slice or row["slice"] != 0:
+            both = len(np.intersect1d(pivot, shingles, assume_unique=True))
+            either = len(pivot) + len(shingles) - both
+            distances.append((row["doc_id"], 100 * (either - both) // either))
+    return distances
 
 
 def _spanning_forest(
-    tile: list[dict], within_slice: bool, method: MinHash, least_estimate: float
+    method: MinHash, least_estimate: float, tile: list[dict], within_slice: bool
 ) -> list[tuple[int, int]]:
     """An edge from each linked document of a tile to the first document of its group there."""
     bands, slices = (np.array([row[name] for row in tile]) for name in ("bands", "slice"))
