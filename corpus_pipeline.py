@@ -19,7 +19,7 @@ from firmroll.llm.language_id import identify_languages, train_identifier
 from firmroll.llm.near_duplicates import near_duplicate_groups
 from firmroll.llm.packing import Tokenizer, pack_documents
 from firmroll.llm.secret_scan import MASK, mask_secrets, scan_secrets
-from firmroll.runtime import new_folder, scratch_space
+from firmroll.runtime import new_folder, scratch_space, spool
 from firmroll.session import build_session
 
 
@@ -28,18 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document needs no label of its own to stay. Null texts and those without a letter go.
     """
-    accepted = identify_languages(docs, train_identifier(docs)).where("accepted")
-    return _filter(docs, accepted, "semi")
+    return _without(docs, identify_languages(docs, train_identifier(docs)).where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group of 80% similar texts. Null and empty texts stay."""
-    return _filter(docs, near_duplicate_groups(docs).where("NOT kept"), "anti")
+    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of an item of ``benchmark``. Null and empty texts stay."""
-    return _filter(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")), "anti")
+    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,9 +81,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def _filter(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = listed.select("doc_id").alias("listed")
-    return one_row_per_id(docs).alias("docs").join(ids, F.expr("docs.doc_id = listed.doc_id"), how)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents that are not ``dropped``.
+
+    The ids are stored first, so that Spark knows their true size. Below its broadcast threshold no
+    text is shuffled; beyond it, this is an ordinary join.
+    """
+    ids = spool(dropped.select("doc_id")).alias("dropped")
+    same_id = F.expr("docs.doc_id = dropped.doc_id")
+    return one_row_per_id(docs).alias("docs").join(ids, same_id, "anti")
 
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.binding import let
 from firmroll.llm.corpus import one_row_per_id
+from firmroll.runtime import spool
 
 
 def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
@@ -20,12 +21,12 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = "if(start <= reach, NULL, struct(coalesce(reach, 0) AS start, start AS end))"
-    cuts = (
+    # Once stored, the cuts have a known size, and few of them are joined without shuffling a text.
+    cuts = spool(
         spans.withColumn("reach", reach)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.expr(gap))).alias("gaps"), F.max("end").alias("rest"))
-        .alias("cuts")
-    )
+    ).alias("cuts")
 
     def rebuilt(encoded: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
