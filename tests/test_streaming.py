@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmroll import runtime
+from firmroll import cli, runtime
 from firmroll.plans.staging import prepare_store
 from firmroll.settings import BATCH_BYTES, SHUFFLE_PARTITIONS
 from firmroll.sources.folders import Delivery
@@ -145,6 +145,14 @@ def test_pending_pages_leave_the_directory_alone_until_one_merge_applies_them(
     )
 
 
+def test_the_stream_command_leaves_no_page_pending(spark, tmp_path):
+    store, file = Store(spark, str(tmp_path / "store")), page("page_1.json", [record(1)], hours=0)
+    inbox = write_files(tmp_path / "inbox", {file["file_name"]: file["body"]})
+    cli.main(["stream", str(tmp_path / "store"), inbox, "page-upserts"])
+    assert page_upserts.PENDING not in store.snapshot()
+    assert_same_rows(store.snapshot()["companies"].select("id"), [["c_000001"]])
+
+
 def test_a_city_leaves_the_figures_when_a_company_moves_away_and_old_news_change_nothing(stream):
     residents = [company(n, city_id=1, rating=f"4.{n}", reviews_count=10) for n in (1, 2, 3)]
     deliver = stream(city_ratings.follow, companies=residents, cities=[{"id": 1, "name": "Тула"}])
