@@ -7,18 +7,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.functions.binding import let
 from firmroll.functions.identity import compact, name_key, words
-from firmroll.functions.text import jaccard, ngrams
+from firmroll.functions.text import fold, jaccard, ngrams
 from firmroll.operators import skew
 from firmroll.operators.directory import with_contact_keys
 from firmroll.runtime import materialize
 
+# The words of an address that name its street: all but abbreviations and kinds of street or room.
+_STREET_WORD = (
+    "улица|проспект|переулок|набережная|бульвар|площадь|шоссе|проезд|корпус|строение|офис"
+    "|([а-яa-z]{4,})"
+)
 
-def pair_features(pairs: DataFrame, companies: DataFrame) -> DataFrame:
+
+def pair_features(pairs: DataFrame, companies: DataFrame, streets: bool = False) -> DataFrame:
     """Add ``features`` to the distinct rows whose ``left_id`` and ``right_id`` are both published.
 
     Every feature is symmetric, so it does not matter which company stands on which side. The first
-    is how alike the names are.
+    is how alike the names are. With ``streets``, being in different streets is a signal too, and
+    such addresses are not alike at all, whatever their house numbers.
     """
     unique = pairs.columns
     compared = "name, address, city_id, category_id, rating, reviews_count, phone_norm, site_key"
@@ -48,6 +56,10 @@ def pair_features(pairs: DataFrame, companies: DataFrame) -> DataFrame:
         "rating_gap": F.expr("least(abs(left.rating - right.rating), 1)"),
         "same_reviews": F.expr("left.reviews_count = right.reviews_count"),
     }
+    if streets:
+        signals["other_street"] = _in_other_streets(F.col("left.address"), F.col("right.address"))
+        for name in ("address_likeness", "same_door"):
+            signals[name] = F.when(~signals["other_street"], signals[name])
     # Branches share a name and tenants an address; it takes two signals together to tell.
     together = ("address_likeness", "same_door", "same_phone", "no_address")
     features = ", ".join([*signals, *(f"name_likeness * {signal}" for signal in together)])
@@ -162,6 +174,26 @@ def category_quality(predicted: DataFrame) -> DataFrame:
     )
 
 
+def _in_other_streets(left: Column, right: Column) -> Column:
+    """Whether both addresses name a street, and no word of them agrees up to a typing error."""
+
+    def street_words(address: Column) -> Column:
+        return F.array_remove(F.regexp_extract_all(fold(address), F.lit(_STREET_WORD), 1), "")
+
+    def agree(one: Column, other: Column) -> Column:
+        swapped = F.exists(
+            F.sequence(F.lit(1), F.length(one) - 1),
+            lambda at: F.overlay(one, F.reverse(F.substring(one, at, 2)), at) == other,
+        )
+        return let(F.levenshtein(one, other), lambda n: (n <= 1) | ((n == 2) & swapped))
+
+    def differ(both: Column) -> Column:
+        shared = F.exists(both[0], lambda one: F.exists(both[1], lambda other: agree(one, other)))
+        return F.forall(both, lambda side: F.array_size(side) > 0) & ~shared
+
+    return let(F.array(street_words(left), street_words(right)), differ)
+
+
 def _name_words(companies: DataFrame, keep: str) -> DataFrame:
     return companies.select(
         keep, F.explode_outer(F.array_distinct(words(F.col("name")))).alias("word")

@@ -6,64 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.binding import once
-from firmroll.functions.identity import LEGAL_FORMS, words
+from firmroll.functions.identity import LEGAL_FORMS, name_key, words
+from firmroll.functions.text import empty_to_null
 from firmroll.operators import learning, skew
 from firmroll.operators.graphs import connected_components
-from firmroll.operators.ordering import number_rows
+from firmroll.operators.similarity import similar_members
 from firmroll.runtime import materialize
 
-# Each listing is compared with this many successors in each of the orders below.
-WINDOW = 3
-
 # A single wrong link merges two whole businesses, so a pair needs more than even odds.
 LEAST_SCORE = 0.6
+# Reviews hardly show pairs that have nothing in common, so the matcher is not asked about them.
 LEAST_NAME_LIKENESS = 0.3
 
-# What two listings must share to be compared, and the order that puts duplicates side by side among
-# those that do. A typing error spoils a name's beginning or its end, so names are read both ways.
-_ORDERS = (
-    ("string(city_id)", "forwards, door, dialled"),
-    ("string(city_id)", "reverse(forwards), door, dialled"),
-    ("concat(city_id, ':', door)", "forwards, dialled"),
-    ("sorted_words", "door, dialled"),
-    ("dialled", "city_id, sorted_words, door"),
-    ("site_key", "city_id, sorted_words, door"),
-)
+# All that the matcher sees of a listing.
+_COMPARED = "name address city_id category_id rating reviews_count phone_norm site_key".split()
 
 
 def candidate_pairs(companies: DataFrame) -> DataFrame:
-    """The ``left_id`` and ``right_id`` worth comparing, by multi-pass sorted neighbourhoods.
+    """``left_id`` and ``right_id`` of all listings with alike names and something else in common.
 
-    The work is the same for every listing, however large its city or common its name, and no group
-    is cut off (Hernandez and Stolfo, "The merge/purge problem for large databases", 1995).
+    That is a city, a phone, a site or the words of the name. The join on the names is exact, so no
+    pair is lost however large its city or common its name. Of copies that their entity key links
+    and that the matcher cannot tell apart, the first stands for all.
     """
-    name = F.array_except(words(F.col("name")), F.lit(list(LEGAL_FORMS)))
-    numbers = F.regexp_extract_all("address", F.lit("[0-9]+"), 0)
-
-    def joined(pieces: Column, glue: str) -> Column:
-        return F.nullif(F.array_join(pieces, glue), F.lit(""))
-
-    keys = {
-        "forwards": joined(name, ""),
-        "sorted_words": joined(F.sort_array(name), ""),
-        "door": joined(numbers, "/"),
-        "dialled": F.expr("right(phone_norm, 10)"),
-    }
-    orders = ", ".join(
-        f"'{number}:' || {shared}, concat_ws(' ', {order})"
-        for number, (shared, order) in enumerate(_ORDERS)
+    listings = (
+        companies.where("dedup_key IS NOT NULL")
+        .groupBy("dedup_key", *_COMPARED)
+        .agg(F.min("id").alias("id"))
+        .withColumn("text", once(name_key(F.col("name"))))
+        .where("length(text) >= 2")
     )
-    entries = companies.withColumns(keys).selectExpr(
-        "id", f"stack({len(_ORDERS)}, {orders}) AS (shared, place)"
+    name = F.array_except(words(F.col("name")), F.lit(list(LEGAL_FORMS)))
+    shared = F.array(
+        F.expr("string(city_id)"),
+        F.expr("right(phone_norm, 10)"),
+        F.col("site_key"),
+        empty_to_null(F.array_join(F.sort_array(name), "")),
     )
-    ranked, _ = number_rows(entries.where("shared IS NOT NULL"), ["shared", "place", "id"])
-    reach = f"explode(sequence(position + 1, position + {WINDOW})) AS position"
-    return (
-        ranked.selectExpr("id AS other", "shared", reach)
-        .join(ranked, ["position", "shared"])
-        .selectExpr("least(id, other) AS left_id", "greatest(id, other) AS right_id")
-        .distinct()
+    members = materialize(
+        listings.select("id", "text", F.posexplode(shared).alias("kind", "shared"))
+        .where("shared IS NOT NULL")
+        .selectExpr("id", "text", "xxhash64(kind, shared) AS block")
     )
+    pairs = similar_members(members, "block", LEAST_NAME_LIKENESS, width=2)
+    return skew.scatter(pairs.select("left_id", "right_id"), "left_id", "right_id").distinct()
 
 
 def resolve_entities(companies: DataFrame, training: DataFrame) -> DataFrame:
@@ -72,11 +58,10 @@ def resolve_entities(companies: DataFrame, training: DataFrame) -> DataFrame:
     ``companies`` carry their match keys, and ``training`` holds decided reviews. Equal entity keys
     always link, and candidate pairs do if the matcher that is learned from the reviews says so.
     """
-    examples = materialize(learning.pair_features(training, companies))
-    pairs = learning.pair_features(materialize(candidate_pairs(companies)), companies)
-    # Reviews hardly show pairs that have nothing in common, so the matcher is not asked about them.
+    # All branches of a chain meet here, and many share a house number: only the street parts them.
+    examples = materialize(learning.pair_features(training, companies, streets=True))
+    pairs = learning.pair_features(materialize(candidate_pairs(companies)), companies, streets=True)
     alike = pairs.withColumn("features", once(F.col("features")))
-    alike = alike.where(F.get("features", 0) >= LEAST_NAME_LIKENESS)
     matched = learning.score_pairs(examples, alike).where(F.col("score") >= LEAST_SCORE)
     keyed = companies.select("id", "dedup_key").where("dedup_key IS NOT NULL")
     repeats = skew.in_shared_groups(keyed, ["dedup_key"], ["id"], F.expr("min(id) AS first"))

@@ -26,14 +26,23 @@ def near_duplicates(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where("keys[0] IS NOT NULL AND keys[1] <> ''")
         .selectExpr("id", "city_id", "array_join(keys, '|') AS text")
     )
+    return similar_members(members, "city_id", threshold)
+
+
+def similar_members(members: DataFrame, block: str, threshold: float, width: int = 3) -> DataFrame:
+    """``left_id``, ``right_id`` and ``similarity`` of all pairs in a ``block`` with similar texts.
+
+    ``members`` is read twice. It has one row per ``id`` and block, with a compacted ``text`` of at
+    least ``width`` characters, the length of the n-grams that are compared.
+    """
     texts = _numbered(
-        members.groupBy("city_id", "text").agg(
+        members.groupBy(block, "text").agg(
             F.expr("count(*) AS copies"), F.expr("min(id) AS first_id")
         )
     )
-    similar = similar_within(texts.withColumnRenamed("city_id", "block"), threshold)
+    similar = similar_within(texts.withColumnRenamed(block, "block"), threshold, width)
     repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    return _pair_members(similar.union(repeated), texts, members)
+    return _pair_members(similar.union(repeated), texts, members, block)
 
 
 def similar_names(
@@ -114,12 +123,14 @@ def _numbered(texts: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _pair_members(similar: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+def _pair_members(
+    similar: DataFrame, texts: DataFrame, members: DataFrame, block: str
+) -> DataFrame:
     """Turn pairs of texts into the pairs of their companies, in tiles of bounded size."""
     band_count = f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"
     repeated = texts.where("copies > 1").hint("merge")
     bands = materialize(
-        skew.lookup(members, repeated, ["city_id", "text"], ["id"], "inner")
+        skew.lookup(members, repeated, [block, "text"], ["id"], "inner")
         .groupBy("set_id", F.expr(f"pmod(hash(id), {band_count}) AS band"))
         .agg(F.expr("collect_list(id) AS ids"))
         .union(texts.where("copies = 1").selectExpr("set_id", "0L", "array(first_id)"))

@@ -29,11 +29,12 @@ from firmroll.settings import TILE_ROWS
 _SPLITS = 3
 
 
-def similar_within(texts: DataFrame, threshold: float) -> DataFrame:
+def similar_within(texts: DataFrame, threshold: float, width: int = 3) -> DataFrame:
     """``a_id``, ``b_id`` and ``similarity`` of each pair of texts that reaches the threshold.
 
-    ``texts`` is read twice. It has a unique ``set_id``, a compacted ``text`` of at least three
-    characters, and a ``block`` that both texts of a pair must have in common.
+    ``texts`` is read twice. It has a unique ``set_id``, a compacted ``text`` of at least ``width``
+    characters, and a ``block`` that both texts of a pair must have in common. With a ``width`` of
+    two, bigrams take the place of trigrams.
     """
     # Let a be the smaller set. Its partner being no smaller, it can spare far fewer trigrams.
     return _join(
@@ -42,6 +43,7 @@ def similar_within(texts: DataFrame, threshold: float) -> DataFrame:
         is_a=_enough("at_most", "2 * size", threshold),
         is_b="true",
         in_order="a.size < b.size OR a.size = b.size AND a.set_id < b.set_id",
+        width=width,
     )
 
 
@@ -56,8 +58,10 @@ def _enough(shared: str, both_sizes: str, threshold: float) -> str:
     return f"({shared}) * {(1 + share).numerator} >= ({both_sizes}) * {share.numerator}"
 
 
-def _join(texts: DataFrame, threshold: float, is_a: str, is_b: str, in_order: str) -> DataFrame:
-    sets = _trigram_sets(texts)
+def _join(
+    texts: DataFrame, threshold: float, is_a: str, is_b: str, in_order: str, width: int = 3
+) -> DataFrame:
+    sets = _trigram_sets(texts, width)
     pairs = _candidates(_buckets(sets, threshold, is_a, is_b), threshold, in_order).distinct()
     for side in "ab":
         grams = sets.selectExpr(f"set_id AS {side}_id", f"grams AS {side}").hint("merge")
@@ -66,15 +70,15 @@ def _join(texts: DataFrame, threshold: float, is_a: str, is_b: str, in_order: st
     return pairs.select("a_id", "b_id", similarity).where(F.col("similarity") >= threshold)
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
+def _trigram_sets(texts: DataFrame, width: int) -> DataFrame:
     """Each text's ``grams`` as numbers that sort rare ones first, and their bit ``mask``."""
     kept = ("set_id", "block", "sought")
     # Compacted texts have no character beyond 16 bits, so in UTF-16 a trigram is any six bytes at
     # an even offset, and is cut without walking through the text before it.
     trigrams = (
         texts.withColumn("bytes", F.encode("text", "UTF-16BE"))
-        .selectExpr("*", "explode_outer(sequence(1, length(bytes) - 5, 2)) AS at")
-        .selectExpr(*kept, "substring(bytes, at, 6) AS trigram")
+        .selectExpr("*", f"explode_outer(sequence(1, length(bytes) - {2 * width - 1}, 2)) AS at")
+        .selectExpr(*kept, f"substring(bytes, at, {2 * width}) AS trigram")
     )
     # The low 48 bits are the trigram, the high ones the logarithm of its count. An alphabet of 69
     # characters bounds this table at 69³ rows, however many texts there are.
