@@ -1,389 +1,236 @@
-"""A word trigram model with interpolated modified Kneser-Ney smoothing, sharded over the cluster.
+"""A word trigram model with interpolated modified Kneser-Ney smoothing, kept in a Spark table.
 
-The model grows with its training text and is never gathered anywhere. It is sharded by the last two
-words of each trigram, as in Brants et al., "Large language models in machine translation" (2007).
-With g for a context's backoff weight and a for an n-gram's discounted share,
+Words and n-grams are known by 64-bit hashes, so the model, vocabulary included, grows with its
+training text. With g for a context's backoff weight, P(w | u v) is the product of
 
-    P(w | u v) = g(u v) * (a(u v w) / g(u v) + P(w | v))
+    P(unseen),  P(w) / P(unseen),  g(v),  P(w | v) / (g(v) P(w)),
+    g(u v)  and  P(w | u v) / (g(u v) P(w | v))
 
-The shard of ``v w`` knows the bracket, and also g(v w), the first factor for the word after
-``w``. So a text's log-probability is a sum of terms that each need a single shard. Only tables with
-one entry per word id, which are 24 MB together, go to every task.
+Each factor but the first depends on a single n-gram, and is 1 unless that was seen. So a text's
+log-probability is that of as many unseen words, plus a gain for each n-gram in it that the model
+knows. A bounded number of frequent n-grams goes to every task, and all others are found by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm import parcels
-from firmroll.llm.corpus import most_frequent
-from firmroll.llm.kneser_ney import counts_of_counts, discounted_shares, estimate_discounts
-from firmroll.llm.words import Words, in_slices, run_starts, scramble
+from firmroll.llm.corpus import spool_scan
+from firmroll.llm.kneser_ney import estimate_discounts
+from firmroll.llm.words import Words, in_slices, scramble
 from firmroll.runtime import materialize, scratch_folder, scratch_space, spool, with_settings
-from firmroll.settings import SHUFFLE_PARTITIONS
-
-# Three word ids fit into one long.
-ID_BITS = 21
-WORD_IDS = 1 << ID_BITS
-# The ids that no word has. NOTHING in first place marks an entry about the two words after it.
-NOTHING, START, END = range(3)
-_FIRST_WORD_ID = 3
-
-_MOST_AND_LEAST_PER_SHARD = (1 << 20, 1 << 13)
-_LOOKUPS_PER_TASK = 16 << 20
-_RECORDS_PER_SENDING = 1 << 20
-_LOAD_STRIDE = 32
-# Log-probabilities are summed as whole multiples of this, so that no sum depends on its order.
-_NATS_PER_UNIT = 2.0**-16
-_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the ``frequent`` words, by rank. All others share the further ids by hash."""
-
-    frequent: np.ndarray
-
-    def trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        """The columns ``doc_id, u, v, w``. Each text begins with ``NOTHING, START, START``."""
-        ranks = pd.Index(self.frequent)
-        shared_ids = WORD_IDS - _FIRST_WORD_ID - len(ranks)
-        for batch in in_slices(batches):
-            words = Words.between_spaces(batch["text"])
-            ids = ranks.get_indexer(words.hashes)
-            rare = np.flatnonzero(ids < 0)
-            ids[rare] = len(ranks) + words.hashes[rare] % shared_ids
-            lengths = words.counts + 4
-            starts = np.cumsum(lengths) - lengths
-            padded = np.full(lengths.sum(), START, np.uint32)
-            padded[starts], padded[starts + lengths - 1] = NOTHING, END
-            shift = np.repeat(3 + 4 * np.arange(len(batch)), words.counts)
-            padded[np.arange(len(ids)) + shift] = ids + _FIRST_WORD_ID
-            u, v, w = padded[:-2], padded[1:-1], padded[2:]
-            inside = (u != END) & (v != END)
-            doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths - 2)
-            yield [doc_ids, u[inside], v[inside], w[inside]]
 
+# A word that was never seen is one of this many, or of one more than were seen if that is more.
+LEAST_ALPHABET = 1 << 21
 
-@dataclass(frozen=True)
-class WordTables:
-    """Per word id: its ``probability``, and the ``total`` and ``backoff`` of bigrams after it."""
-
-    probability: np.ndarray
-    total: np.ndarray
-    backoff: np.ndarray
-    bigram_discounts: np.ndarray
-
-    def __reduce__(self) -> tuple:
-        """Travel to the tasks compressed, since most ids have no word and rare words look alike."""
-        parcel = parcels.pack(self.probability, self.total, self.backoff)
-        return _unpack_tables, (parcel, self.bigram_discounts)
-
-    def after(self, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(w | v), given how many different words were seen before each ``v w``."""
-        share = (counts - self.bigram_discounts[np.minimum(counts, 3)]) / self.total[v]
-        return share + self.backoff[v] * self.probability[w]
+_START, _END = scramble(np.array([1, 2], np.uint64))
+# Log-probabilities are summed as whole multiples of this, so that no sum depends on its order.
+_NATS_PER_UNIT = 2.0**-16
+_SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. ``entries`` has one parcel for each of the ``shards`` that is not empty."""
+    """A trained model, in which each unknown word of the ``alphabet`` has probability ``unseen``.
+
+    ``entries`` has the ``order``, ``key`` and ``gain`` of every n-gram, and the ``probability`` of
+    single words. ``frequent`` repeats the gains of the commonest of each order, by key.
+    """
 
-    vocabulary: Vocabulary
-    words: WordTables
     entries: DataFrame
-    shards: int
+    frequent: Sequence[pd.Series]
+    alphabet: int
+    unseen: float
 
 
-def train(texts: DataFrame, frequent_words: int = 1 << 18) -> TrigramModel:
-    """Estimate a model from all of ``doc_id`` and a non-null ``text``. No trigram is pruned.
+def train(texts: DataFrame, frequent_grams: int = 1 << 18) -> TrigramModel:
+    """Estimate a model from all of a non-null ``text``. No word or trigram is pruned or merged.
 
-    Up to ``frequent_words`` words get an id of their own. Without any text the model is uniform.
+    Up to ``frequent_grams`` n-grams of each order are held by every task, which spares them the
+    join and never changes a result. Without any text the model is uniform.
     """
-    if frequent_words > WORD_IDS // 2:
-        raise ValueError(f"at most {WORD_IDS // 2} words can have an id of their own")
     spark = texts.sparkSession
     # The model outlives the scratch tables from which it is made.
     folder = scratch_folder(spark)
-    with with_settings(spark, _FREE_SHUFFLES_AT_ONCE):
-        with scratch_space():
-            texts = spool(texts.select("doc_id", "text"))
-            vocabulary, word_count = _vocabulary(texts, frequent_words)
-            fewest, most = (word_count // size + 1 for size in _MOST_AND_LEAST_PER_SHARD)
-            shards = min(max(SHUFFLE_PARTITIONS.of(spark), fewest), most)
-            counts = spool(_counts_by_context(texts, vocabulary, shards))
-            entries = spool(_entries_by_ending(counts, shards), folder)
-        with scratch_space():
-            return TrigramModel(vocabulary, _word_tables(entries), entries, shards)
+    with with_settings(spark, _SPARE_DISK), scratch_space():
+        trigrams = _discounted(spool_scan(_count_trigrams(texts)))
+        bigrams = _discounted(spool(_shortened(trigrams, "uvw")))
+        words = _discounted(spool(_shortened(bigrams, "vw")))
+        sums = words.selectExpr("count_if(count > 0)", "sum(count)", "double(sum(discount))")
+        known, total, spare = sums.first()
+        alphabet, total, spare = max(LEAST_ALPHABET, known + 1), total or 1, spare or 1.0
+        below = {"context_total": total, "context_spare": spare, "lower": 1 / alphabet}
+        words = spool(_estimated(words.withColumns({k: F.lit(v) for k, v in below.items()})))
+        bigrams = spool(_estimated(_with_order_below(bigrams, "vw", words), "vw"))
+        trigrams = _estimated(_with_order_below(trigrams, "uvw", bigrams), "uvw")
+        stored = ("key", "gain", "greatest(count, total) AS uses")
+        orders = (
+            words.selectExpr("1 AS order", *stored, "probability"),
+            bigrams.selectExpr("2", *stored, "NULL"),
+            trigrams.selectExpr("3", *stored, "NULL"),
+        )
+        entries = spool(reduce(DataFrame.union, orders), folder)
+    frequent = [_frequent_gains(entries, order, frequent_grams) for order in (1, 2, 3)]
+    return TrigramModel(entries, frequent, alphabet, spare / total / alphabet)
 
 
 def score(texts: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
     """Per ``doc_id``: ``n_words`` and the ``log_probability`` of those words and the text's end.
 
-    Each of the ``passes`` reads the texts and joins them with its part of the shards. More passes
+    Each of the ``passes`` reads the texts and joins them with its part of the model. More passes
     need less scratch space for the shuffle and never change the result.
     """
     texts = texts.select("doc_id", "text")
-    with with_settings(texts.sparkSession, _FREE_SHUFFLES_AT_ONCE):
-        copies = _copies_per_shard(texts, model)
-        turn = np.arange(model.shards) % passes
-        parts = [
-            materialize(_partial_scores(texts, model, np.where(turn == number, copies, 0)))
-            for number in range(min(passes, model.shards))
-        ]
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("doc_id")
-        .agg(
-            (F.sum("lookups") - 2).alias("n_words"),
-            (F.sum("cost") * -_NATS_PER_UNIT).alias("log_probability"),
-        )
-    )
+    with with_settings(texts.sparkSession, _SPARE_DISK), scratch_space():
+        parts = [_held_gains(texts, model.frequent)]
+        parts += [_joined_gains(texts, model, number, passes) for number in range(passes)]
+        sums = reduce(DataFrame.union, map(spool_scan, parts)).groupBy("doc_id")
+        as_unseen = (F.sum("n_words") + 1) * math.log(model.unseen)
+        log_probability = (as_unseen + F.sum("gain") * _NATS_PER_UNIT).alias("log_probability")
+        return materialize(sums.agg(F.sum("n_words").alias("n_words"), log_probability))
+
 
+def _key(words: Sequence[str]) -> Column:
+    """The hash of the n-gram in these columns, as :func:`_keys` computes it within a task."""
 
-def _unpack_tables(parcel: bytes, bigram_discounts: np.ndarray) -> WordTables:
-    return WordTables(*parcels.unpack(parcel), bigram_discounts)
+    def extended(key: Column, word: Column) -> Column:
+        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(word)
 
+    return reduce(extended, map(F.col, words))
 
-def _key(*ids: np.ndarray) -> np.ndarray:
-    return reduce(lambda key, last: key << ID_BITS | last, ids[1:], ids[0].astype(np.uint64))
 
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts, each between two starts and an end, and the words per text."""
+    words = Words.between_spaces(texts)
+    padded = np.full(len(words.hashes) + 3 * len(texts), _START)
+    padded[np.cumsum(words.counts + 3) - 1] = _END
+    shift = np.repeat(2 + 3 * np.arange(len(texts)), words.counts)
+    padded[np.arange(len(shift)) + shift] = words.hashes
+    return padded, words.counts
 
-def _ids(keys: np.ndarray) -> list[np.ndarray]:
-    return [(keys >> ID_BITS * place & WORD_IDS - 1).astype(np.uint32) for place in (2, 1, 0)]
 
+def _keys(padded: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the keys of the n-grams that count for the texts, and their numbers."""
+    starts = np.cumsum(counts + 3) - counts - 3
+    keys = np.zeros_like(padded)
+    # A text's second start is no prediction, but ends the two contexts of its first word.
+    for skipped in ([0], [0], [0, 1]):
+        keys = np.roll(keys << 1 | keys >> 63, 1) ^ padded
+        counted = np.delete(keys, np.add.outer(starts, skipped).ravel())
+        yield counted.view(np.int64), counts + 3 - len(skipped)
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((scramble(keys) >> 32) * shards >> 32).astype(np.int32)
 
+def _count_trigrams(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``u, v, w``. None is a context, so ``total`` and ``spare`` are null."""
 
-def _sum_by(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys in order, and the sums of the values for each."""
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)]
+    def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            padded, _ = _padded(batch["text"])
+            u, v, w = padded[:-2], padded[1:-1], padded[2:]
+            inside = (u != _END) & (v != _END)
+            yield pa.record_batch([x[inside].view(np.int64) for x in (u, v, w)], names=[*"uvw"])
 
+    seen = texts.select("text").mapInArrow(trigrams, "u long, v long, w long")
+    as_context = "bigint(NULL) AS total", "double(NULL) AS spare"
+    return seen.groupBy(*"uvw").count().selectExpr("*", *as_context)
 
-def _in_sendings(pieces: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """Join pieces of columns until there are enough records to be worth a round of parcels."""
-    held, size = [], 0
-    for columns in pieces:
-        held.append(columns)
-        size += len(columns[0])
-        if size >= _RECORDS_PER_SENDING:
-            yield [np.concatenate(column) for column in zip(*held)]
-            held, size = [], 0
-    if held:
-        yield [np.concatenate(column) for column in zip(*held)]
 
+def _discounted(grams: DataFrame) -> DataFrame:
+    """Add each ``discount``, as a decimal so that its sums do not depend on their order."""
+    seen = grams.selectExpr(*(f"count_if(count = {times})" for times in (1, 2, 3, 4))).first()
+    discounts = ", ".join(f"{discount:.7f}BD" for discount in estimate_discounts(seen))
+    return grams.withColumn("discount", F.expr(f"array({discounts})[int(least(count, 3))]"))
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    """The most frequent words, and how many words the texts have in all."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = ([Words.between_spaces(batch["text"]).hashes] for batch in in_slices(batches))
-        for (hashes,) in _in_sendings(words):
-            distinct, counts = np.unique(hashes.view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": distinct, "count": counts})
+def _shortened(grams: DataFrame, words: Sequence[str]) -> DataFrame:
+    """The n-grams of the order below, in the columns ``words[1:]``.
 
-    seen = texts.mapInArrow(count_words, "word long, count long")
-    counts = spool(seen.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = most_frequent(counts, [], size).toArrow()
-    ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    return Vocabulary(ranked.to_numpy().view(np.uint64)), counts.agg(F.sum("count")).first()[0] or 0
+    The ``count`` of each is how many different words were seen before it. As a context, it has the
+    ``total`` count of what followed it, and the sum of those discounts to ``spare``.
+    """
+    seen = grams.where("count > 0")
+    endings = seen.selectExpr(*words[1:], "1L AS count", "NULL AS total", "NULL AS spare")
+    contexts = seen.selectExpr(*words[:-1], "0L", "count", "discount")
+    sums = "sum(count) AS count", "sum(total) AS total", "double(sum(spare)) AS spare"
+    return endings.union(contexts).groupBy(*words[1:]).agg(*map(F.expr, sums))
 
 
-def _counts_by_context(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """Parcels of ``u, v, w, count``, each with all trigrams of its contexts ``u v``.
+def _with_order_below(grams: DataFrame, words: Sequence[str], below: DataFrame) -> DataFrame:
+    """Add the sums of each n-gram's context, and the ``lower`` probability of its ending.
 
-    Trigrams are summed by their own hash first. Even the commonest context then brings its shard
-    no more than one record per word id.
+    Both sides of each join come straight from a shuffle, so adaptive execution splits a hot key.
     """
+    contexts = below.where("total IS NOT NULL").selectExpr(
+        "key AS context", "total AS context_total", "spare AS context_spare"
+    )
+    endings = below.selectExpr("key AS ending", "probability AS lower")
+    in_context = grams.join(contexts.hint("merge"), _key(words[:-1]) == F.col("context"))
+    return in_context.join(endings.hint("merge"), _key(words[1:]) == F.col("ending"))
+
+
+def _estimated(grams: DataFrame, words: Sequence[str] = "w") -> DataFrame:
+    """Each n-gram's ``key``, the ``probability`` of its last word, and its ``gain`` in units."""
+    own, inherited = "(count - double(discount))", "(context_spare * lower)"
+    nats = f"log1p({own} / {inherited}) + coalesce(ln(spare / total), 0)"
+    return grams.withColumn("key", _key(words)).selectExpr(
+        *("key", "count", "total", "spare"),
+        f"({own} + {inherited}) / context_total AS probability",
+        f"int(rint(({nats}) / {_NATS_PER_UNIT}D)) AS gain",
+    )
 
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = ([_key(u, v, w)[u != NOTHING]] for _, u, v, w in vocabulary.trigrams(batches))
-        for (keys,) in _in_sendings(seen):
-            keys, counts = np.unique(keys, return_counts=True)
-            yield parcels.address(_shard(keys, shards), *_ids(keys), counts)
 
-    def sum_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := parcels.together(batches):
-            keys, counts = _sum_by(_key(*received[:3]), received[3])
-            yield parcels.address(_shard(keys >> ID_BITS, shards), *_ids(keys), counts)
+def _frequent_gains(entries: DataFrame, order: int, limit: int) -> pd.Series:
+    """The gains of up to ``limit`` most used n-grams. Equally used ones stay or go together."""
+    entries = entries.where(F.col("order") == order)
+    histogram = sorted(entries.groupBy("uses").count().collect(), reverse=True)
+    uses, sizes = np.array(histogram, np.int64).reshape(-1, 2).T
+    too_rare = uses[np.cumsum(sizes) > limit].max(initial=0)
+    held = entries.where(f"uses > {too_rare}").select("key", "gain").toArrow()
+    return pd.Series(held["gain"].to_numpy(), held["key"].to_numpy())
 
-    def gather_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := parcels.together(batches):
-            keys, counts = _sum_by(_key(*received[:3]), received[3])
-            parcel = parcels.pack(*_ids(keys), counts)
-            yield pa.record_batch({"parcel": [parcel], "seen": [counts_of_counts(counts)]})
 
-    counted = parcels.deliver(texts.mapInArrow(count_trigrams, parcels.SCHEMA), shards)
-    summed = parcels.deliver(counted.mapInArrow(sum_trigrams, parcels.SCHEMA), shards)
-    return summed.mapInArrow(gather_contexts, "parcel binary, seen array<long>")
+def _held_gains(texts: DataFrame, frequent: Sequence[pd.Series]) -> DataFrame:
+    """Per document, the ``gain`` of its frequent n-grams, and ``n_words``."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last value is what a key that is not found, at index -1, gets.
+        tables = [(held.index, np.append(held.to_numpy(np.int64), 0)) for held in frequent]
+        for batch in in_slices(batches):
+            padded, counts = _padded(batch["text"])
+            gain = sum(
+                np.add.reduceat(gains[index.get_indexer(keys)], np.cumsum(sizes) - sizes)
+                for (index, gains), (keys, sizes) in zip(tables, _keys(padded, counts))
+            )
+            yield pa.record_batch({"doc_id": batch["doc_id"], "gain": gain, "n_words": counts})
 
-def _entries_by_ending(counts: DataFrame, shards: int) -> DataFrame:
-    """One parcel of sorted ``v, w, u, value`` per shard.
+    return texts.mapInArrow(add_up, "doc_id long, gain long, n_words long")
 
-    The value is a(u v w) / g(u v), or g(v w) where ``u`` is NOTHING.
-    """
-    overall = counts.selectExpr(*(f"sum(seen[{n}])" for n in range(4))).first()
-    discounts = estimate_discounts(overall)
-
-    def discount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for u, v, w, seen in parcels.each(batches):
-            starts = run_starts(_key(u, v))
-            shares, backoffs = discounted_shares(seen, starts, discounts)
-            ratios = shares / np.repeat(backoffs, np.diff(starts, append=len(seen)))
-            of_contexts = u[starts], v[starts], np.full_like(u[starts], NOTHING), backoffs
-            v, w, u, values = map(np.concatenate, zip((v, w, u, ratios), of_contexts))
-            yield parcels.address(_shard(_key(v, w), shards), v, w, u, values.astype(np.float32))
-
-    def sort_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := parcels.together(batches):
-            keys, values = _sum_by(_key(*received[:3]), received[3])
-            yield parcels.address(_shard(keys >> ID_BITS, shards), *_ids(keys), values)
-
-    discounted = parcels.deliver(counts.mapInArrow(discount, parcels.SCHEMA), shards)
-    return discounted.mapInArrow(sort_entries, parcels.SCHEMA)
-
-
-def _bigrams(v: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each ``v w`` starts among sorted entries, and how many words were seen before it."""
-    starts = run_starts(_key(v, w))
-    return starts, np.diff(starts, append=len(u)) - (u[starts] == NOTHING)
-
-
-def _word_tables(entries: DataFrame) -> WordTables:
-    """The two lower orders, from continuation counts: in how many contexts something was seen."""
-    tallies = ["leaders", "total", "followers", "seen_1", "seen_2", "seen_3", "seen_4"]
-
-    def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for v, w, u, _ in parcels.each(batches):
-            starts, counts = _bigrams(v, w, u)
-            starts, counts = starts[counts > 0], counts[counts > 0]
-            words, index = np.unique(np.concatenate([v[starts], w[starts]]), return_inverse=True)
-            first, second = np.split(index, 2)
-            weights = [counts, None, *(counts == times for times in (1, 2, 3, 4))]
-            sums = [np.bincount(second, None, len(words))]
-            sums += [np.bincount(first, weight, len(words)) for weight in weights]
-            columns = [column.astype(np.int64) for column in (words, *sums)]
-            yield pa.record_batch(columns, names=["word", *tallies])
-
-    parts = entries.mapInArrow(tally_words, ", ".join(f"{n} long" for n in ["word", *tallies]))
-    words = spool(parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in tallies)))
-    overall = words.selectExpr(
-        f"array({', '.join(f'count_if(leaders = {n})' for n in (1, 2, 3, 4))}) AS unigrams_seen",
-        f"array({', '.join(f'sum(seen_{n})' for n in (1, 2, 3, 4))}) AS bigrams_seen",
-    ).first()
-    _, once, twice, more = discounts = estimate_discounts(overall.bigrams_seen)
-    given_up = f"{once}D * seen_1 + {twice}D * seen_2 + {more}D * (followers - seen_1 - seen_2)"
-    # At most one row per word id.
-    rows = words.selectExpr(
-        "int(word)",
-        "int(leaders)",
-        "float(greatest(total, 1)) AS total",
-        f"float(coalesce(try_divide({given_up}, total), 1)) AS backoff",
-    ).toArrow()
-
-    def by_id(name: str, default: int) -> np.ndarray:
-        values = rows[name].to_numpy()
-        table = np.full(WORD_IDS, default, values.dtype)
-        table[rows["word"].to_numpy()] = values
-        return table
-
-    shares, backoff = np.zeros(WORD_IDS), 1
-    if len(rows):
-        unigram_discounts = estimate_discounts(overall.unigrams_seen)
-        leaders = by_id("leaders", 0).astype(np.int64)
-        shares, backoff = discounted_shares(leaders, np.array([0]), unigram_discounts)
-    probability = (shares + backoff / WORD_IDS).astype(np.float32)
-    return WordTables(probability, by_id("total", 1), by_id("backoff", 1), discounts)
-
-
-def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
-    """Over how many tasks to spread the lookups of each shard, since word pairs can be hot.
-
-    The load is estimated from every few documents. It shapes the plan and never a result.
-    """
-    vocabulary, shards = model.vocabulary, model.shards
-
-    def count_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(shards, np.int64)
-        for _, _, v, w in vocabulary.trigrams(batches):
-            load += np.bincount(_shard(_key(v, w), shards), minlength=shards)
-        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
-
-    sighted = texts.where(f"pmod(xxhash64(doc_id), {_LOAD_STRIDE}) = 0")
-    counted = sighted.mapInArrow(count_lookups, "shard long, load long")
-    rows = counted.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
-    loads = np.ones(shards)
-    loads[rows["shard"].to_numpy()] = rows["load"].to_numpy() * _LOAD_STRIDE
-    return np.maximum(np.rint(loads / min(loads.mean(), _LOOKUPS_PER_TASK)), 1).astype(np.int32)
-
-
-def _partial_scores(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame:
-    """Per document, the ``cost`` and number of its ``lookups`` in the shards that have copies."""
-    vocabulary, words, shards = model.vocabulary, model.words, model.shards
-    first_task, tasks = np.cumsum(copies) - copies, int(copies.sum())
-
-    def wanted_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for doc_ids, u, v, w in vocabulary.trigrams(batches):
-            shard = _shard(_key(v, w), shards)
-            wanted = np.flatnonzero(copies[shard])
-            yield [column[wanted] for column in (shard, doc_ids, u, v, w)]
-
-    # A task asks one copy of each shard and gets one answer from it, so the number of parcels
-    # stays in proportion to the corpus however many copies there are.
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asker = TaskContext.get().partitionId()
-        task_of = first_task + (asker + np.arange(shards)) % np.maximum(copies, 1)
-        for shard, *questions in _in_sendings(wanted_trigrams(batches)):
-            sent = parcels.address(task_of[shard], *questions)
-            yield sent.append_column("reply_to", pa.repeat(np.int32(asker % tasks), len(sent)))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for answers in _in_sendings(parcels.each(batches)):
-            yield pa.record_batch(_sum_by(*answers), names=["doc_id", "cost", "lookups"])
-
-    plan = {"shard": np.repeat(np.arange(shards), copies), "target": np.arange(tasks, dtype="i4")}
-    plan = F.broadcast(texts.sparkSession.createDataFrame(pa.table(plan)))
-    entries = model.entries.withColumnRenamed("target", "shard").join(plan, "shard").drop("shard")
-    questions = texts.mapInArrow(ask, f"{parcels.SCHEMA}, reply_to int")
-    both = questions.unionByName(entries, allowMissingColumns=True)
-    joined = parcels.deliver(both, tasks).sortWithinPartitions("reply_to")
-    answers = parcels.deliver(joined.mapInArrow(partial(_answer, words), parcels.SCHEMA), tasks)
-    return answers.mapInArrow(add_up, "doc_id long, cost long, lookups long")
-
-
-def _answer(words: WordTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold a shard, which comes first if there is one, and stream the questions past it."""
-    trigrams = bigrams = pd.Index([], np.uint64)
-    # The last value of each table is what a key that is not found, at index -1, gets.
-    ratios, counts, backoffs = np.zeros(1), np.zeros(1, np.int64), np.ones(1)
-    for batch in batches:
-        for reply_to, columns in zip(batch["reply_to"], parcels.each([batch])):
-            if not reply_to.is_valid:
-                v, w, u, values = columns
-                starts, seen = _bigrams(v, w, u)
-                trigrams, bigrams = pd.Index(_key(v, w, u)), pd.Index(_key(v[starts], w[starts]))
-                ratios, counts = np.append(values, 0), np.append(seen, 0)
-                backoffs = np.append(np.where(u[starts] == NOTHING, values[starts], 1), 1)
-                continue
-            doc_ids, u, v, w = columns
-            bigram, trigram = bigrams.get_indexer(_key(v, w)), trigrams.get_indexer(_key(v, w, u))
-            bracket = np.where(u == NOTHING, 1, ratios[trigram] + words.after(v, w, counts[bigram]))
-            costs = np.rint(np.log(bracket * backoffs[bigram]) / -_NATS_PER_UNIT).astype(np.int64)
-            starts = run_starts(doc_ids)
-            sums = np.add.reduceat(costs, starts), np.diff(starts, append=len(u))
-            answer = parcels.pack(doc_ids[starts], *sums)
-            yield pa.record_batch({"target": [reply_to], "parcel": [answer]})
+def _joined_gains(texts: DataFrame, model: TrigramModel, number: int, passes: int) -> DataFrame:
+    """Per document, the ``gain`` of those other n-grams that fall to this pass."""
+    frequent = [held.index for held in model.frequent]
+
+    def wanted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            for index, (keys, sizes) in zip(frequent, _keys(*_padded(batch["text"]))):
+                wanted = np.flatnonzero(keys % passes == number)
+                wanted = wanted[index.get_indexer(keys[wanted]) < 0]
+                doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+                yield pa.record_batch({"doc_id": doc_ids[wanted], "key": keys[wanted]})
+
+    entries = model.entries.where(f"pmod(key, {passes}) = {number}").hint("merge")
+    # Most hot keys are frequent ones and never get here. Adaptive execution splits any other.
+    found = texts.mapInArrow(wanted_keys, "doc_id long, key long").join(entries, "key")
+    return found.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.lit(0).alias("n_words"))

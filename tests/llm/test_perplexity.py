@@ -16,15 +16,18 @@ def trigrams(text):
     return list(zip(words, words[1:], words[2:]))
 
 
-def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, monkeypatch):
-    # Even this little text is spread over several shards.
-    monkeypatch.setattr(trigram_model, "_MOST_AND_LEAST_PER_SHARD", (1500, 1))
+def total_word_probability(model):
+    words, total = model.entries.selectExpr("count(probability)", "sum(probability)").first()
+    return total + (model.alphabet - words) * model.unseen
+
+
+def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, like_a_cluster):
     training = [prose(seed % 150, 40 + seed % 7) for seed in range(180)] + ["", "a", *["b c d"] * 4]
-    # One word pair is so hot that its shard is spread over several tasks.
+    # One word pair is far hotter than all others.
     texts = [prose(seed, 30) for seed in range(140, 160)] + ["", "a", "unseen words"]
     texts += ["hot " * 60] * 150
     grams = [gram for text in training for gram in trigrams(text)]
-    textbook = brute_force.KneserNey(grams, trigram_model.WORD_IDS)
+    textbook = brute_force.KneserNey(grams, trigram_model.LEAST_ALPHABET)
     expected = {text: textbook.log_probability(trigrams(text)) for text in set(texts)}
 
     model = trigram_model.train(documents(spark, training))
@@ -32,13 +35,31 @@ def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, mo
     for doc_id, text in enumerate(texts):
         assert scores[doc_id].log_probability == pytest.approx(expected[text], abs=1e-3)
     assert by_id(trigram_model.score(documents(spark, texts), model, passes=1)) == scores
-    assert model.words.probability.sum(dtype=float) == pytest.approx(1)
+    assert total_word_probability(model) == pytest.approx(1)
+    mostly_joined = trigram_model.train(documents(spark, training), frequent_grams=50)
+    assert by_id(trigram_model.score(documents(spark, texts), mostly_joined, passes=3)) == scores
+
+
+def test_rare_words_keep_their_own_counts_and_unseen_words_stay_unseen(spark):
+    training = [" ".join(f"rare{n}x{at}" for at in range(100)) for n in range(300)]
+    texts = [f"junk{n}" for n in range(1000)] + [f"rare{n}x7 rare{n}x8" for n in range(300)]
+    textbook = brute_force.KneserNey([gram for t in training for gram in trigrams(t)], 1 << 21)
+    model = trigram_model.train(documents(spark, training), 2)
+    scores = by_id(trigram_model.score(documents(spark, texts), model, 1))
+    found = [scores[doc_id].log_probability for doc_id in range(len(texts))]
+    assert found == pytest.approx([textbook.log_probability(trigrams(t)) for t in texts], abs=1e-3)
+
+
+def test_the_alphabet_grows_with_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(trigram_model, "LEAST_ALPHABET", 2)
+    model = trigram_model.train(documents(spark, ["a b c d a b"]))
+    assert model.alphabet == 6 and total_word_probability(model) == pytest.approx(1)
 
 
 def test_words_beyond_the_vocabulary_are_still_learned(spark):
-    model = trigram_model.train(documents(spark, ["a a a b b rare words"]), frequent_words=2)
+    model = trigram_model.train(documents(spark, ["a a a b b rare words"]), frequent_grams=2)
     scores = by_id(trigram_model.score(documents(spark, ["rare words", "other text"]), model, 1))
-    assert len(model.vocabulary.frequent) == 2
+    assert len(model.frequent[0]) == 2
     assert scores[0].log_probability > scores[1].log_probability + 10
 
 
