@@ -2,10 +2,8 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from firmroll.llm import parcels, trigram_model
+from firmroll.llm import trigram_model
 from firmroll.llm.perplexity import classify_by_perplexity
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose
@@ -83,13 +81,15 @@ def test_each_language_keeps_its_good_text_and_loses_its_junk(spark):
         assert typical[0] == pytest.approx(typical[1], rel=0.15)
 
 
-@given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1))))
-def test_parcels_bring_every_record_to_its_target_in_order(records):
-    targets, values = np.array(records, np.int64).reshape(-1, 2).T
-    sent = parcels.address(targets, values, targets.astype(np.float32))
-    received = [
-        (target, value, copy)
-        for target, columns in zip(sent["target"].to_pylist(), parcels.each([sent]))
-        for value, copy in zip(*columns)
-    ]
-    assert received == [(to, value, to) for to, value in sorted(records, key=lambda pair: pair[0])]
+def test_tasks_hand_spark_plain_numbers_that_it_can_spill_and_split(spark, monkeypatch):
+    texts, types = documents(spark, ["a b c", "a b d"]), set()
+    map_in_arrow = type(texts).mapInArrow
+
+    def recording(*arguments):
+        rows = map_in_arrow(*arguments)
+        types.update(kind for _, kind in rows.dtypes)
+        return rows
+
+    monkeypatch.setattr(type(texts), "mapInArrow", recording)
+    assert trigram_model.score(texts, trigram_model.train(texts), 1).count() == 2
+    assert types == {"bigint"}
