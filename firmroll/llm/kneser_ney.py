@@ -14,27 +14,11 @@ import numpy as np
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
-def counts_of_counts(counts: np.ndarray) -> list[int]:
-    """How many n-grams were seen once, twice, three and four times."""
-    return [int(np.count_nonzero(counts == times)) for times in (1, 2, 3, 4)]
-
-
 def estimate_discounts(seen: Sequence[int]) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and more, from :func:`counts_of_counts`."""
+    """The discounts for counts of 0, 1, 2 and more, from how many n-grams occur 1 to 4 times."""
     if all(seen):
         scale = seen[0] / (seen[0] + 2 * seen[1])
         found = [count - (count + 1) * scale * seen[count] / seen[count - 1] for count in (1, 2, 3)]
         if min(found) > 0:
             return np.array([0.0, *found])
     return np.array(_FALLBACK_DISCOUNTS)
-
-
-def discounted_shares(
-    counts: np.ndarray, context_starts: np.ndarray, discounts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's own share and each context's backoff weight, for counts sorted by context."""
-    given_up = discounts[np.minimum(counts, 3)]
-    totals = np.add.reduceat(counts, context_starts)
-    sizes = np.diff(context_starts, append=len(counts))
-    backoffs = np.add.reduceat(given_up, context_starts) / totals
-    return (counts - given_up) / np.repeat(totals, sizes), backoffs

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.llm.corpus import most_frequent, spool_scan, texts_of
-from firmroll.llm.kneser_ney import counts_of_counts, discounted_shares, estimate_discounts
-from firmroll.llm.words import GOLDEN, in_slices, run_starts, scramble
-from firmroll.runtime import scratch_space
+from firmroll.llm.kneser_ney import estimate_discounts
+from firmroll.llm.words import GOLDEN, in_slices, scramble
+from firmroll.operators.skew import splittable
+from firmroll.runtime import scratch_space, spool
 
 UNDETERMINED = "und"
 
@@ -48,19 +50,15 @@ class CharacterModel:
     backoffs: np.ndarray
 
     @staticmethod
-    def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """A model from the counts of distinct n-grams, which are rows of code points."""
+    def from_shares(orders: Sequence[tuple[np.ndarray, np.ndarray]]) -> CharacterModel:
+        """A model from each order's n-grams, as rows of code points, and their discounted shares.
+
+        All that the shares leave of a context is its backoff weight, pruned shares included.
+        """
         entries = []
-        while grams.shape[1]:
-            contexts = _hash_rows(grams[:, :-1])
-            order = np.argsort(contexts)
-            grams, counts, contexts = grams[order], counts[order], contexts[order]
-            starts, discounts = run_starts(contexts), estimate_discounts(counts_of_counts(counts))
-            weights = discounted_shares(counts, starts, discounts)
-            entries.append((_hash_rows(grams), contexts[starts], *weights))
-            # A shorter n-gram counts once for each character that was seen before it.
-            _, first, counts = np.unique(_hash_rows(grams[:, 1:]), True, return_counts=True)
-            grams = grams[first, 1:]
+        for grams, shares in orders:
+            contexts, index = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
+            entries.append((_hash_rows(grams), contexts, shares, 1 - np.bincount(index, shares)))
         hashes = np.unique(np.concatenate([part for entry in entries for part in entry[:2]]))
         model = CharacterModel(hashes, np.zeros(len(hashes), "f4"), np.ones(len(hashes), "f4"))
         for gram_hashes, context_hashes, shares, backoffs in entries:
@@ -94,10 +92,13 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every document that has a ``lang`` and a letter.
 
-    Every task holds the models, so together they keep no more than ``most_grams`` n-grams: in each
-    language the most frequent. A tenth of the texts is first held out to find the tolerance at
-    which a share of ``false_rejection`` of genuine texts is rejected. A language of which no text
-    was held out rejects nothing, and so do all if fewer than ten were.
+    The models are estimated from all counts. Every task holds them, so together they then keep no
+    more than ``most_grams`` n-grams of an order: in each language the most frequent. The
+    probability of the others goes to the order below, and single characters are all kept.
+
+    A tenth of the texts is first held out to find the tolerance at which a share of
+    ``false_rejection`` of genuine texts is rejected. A language of which no text was held out
+    rejects nothing, and so do all if fewer than ten were.
     """
     texts = texts_of(documents, lang="lang").where("lang IS NOT NULL")
     texts = texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {_HELD_OUT_EVERY}) = 0"))
@@ -213,13 +214,39 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _estimate(counts: DataFrame, order: int, limit: int) -> dict[str, CharacterModel]:
-    table = most_frequent(counts, ["lang"], limit).select("lang", "gram", "count").toArrow()
-    models = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == lang).sort_by("gram")
-        grams = np.frombuffer("".join(own["gram"].to_pylist()).encode("utf-32-le"), "<u4")
-        models[lang] = CharacterModel.estimate(grams.reshape(-1, order), own["count"].to_numpy())
-    return models
+    """Each language's model of all ``counts``, then pruned to ``limit`` n-grams of each order."""
+    grams, keys = spool(_all_orders(counts, order)), ["lang", "width"]
+    tallies = (F.expr(f"count_if(weight = {times})") for times in (1, 2, 3, 4))
+    seen = {row[:2]: row[2:] for row in grams.groupBy(*keys).agg(*tallies).collect()}
+    totals = splittable(grams.groupBy("lang", "context").agg(F.sum("weight").alias("total")))
+    kept = most_frequent(grams.where("width > 1"), keys, limit)
+    kept = kept.unionByName(grams.where("width = 1"))
+    table = kept.join(totals, ["lang", "context"]).drop("context", "count").toArrow()
+
+    def shares(lang: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+        own = table.filter((pc.field("lang") == lang) & (pc.field("width") == width))
+        own = own.sort_by("gram")
+        points = np.frombuffer("".join(own["gram"].to_pylist()).encode("utf-32-le"), "<u4")
+        weights = own["weight"].to_numpy()
+        given_up = estimate_discounts(seen[lang, width])[np.minimum(weights, 3)]
+        return points.reshape(-1, width), (weights - given_up) / own["total"].to_numpy()
+
+    return {
+        lang: CharacterModel.from_shares([shares(lang, width) for width in range(1, order + 1)])
+        for lang in sorted({lang for lang, _ in seen})
+    }
+
+
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """Each ``gram`` of any ``width``, with its ``context``, ``count`` and Kneser-Ney ``weight``."""
+    orders = [counts.selectExpr("lang", "gram", "count", "count AS weight")]
+    for _ in range(order - 1):
+        # A shorter n-gram weighs one for each character that was seen before it.
+        endings = orders[-1].groupBy("lang", F.expr("substring(gram, 2) AS gram"))
+        orders.append(endings.agg(F.sum("count").alias("count"), F.count("*").alias("weight")))
+    return reduce(DataFrame.union, orders).selectExpr(
+        "*", "length(gram) AS width", "left(gram, length(gram) - 1) AS context"
+    )
 
 
 def _best_languages(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -1,5 +1,8 @@
 """Character models equal the textbook ones, tell languages apart and reject unknown ones."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from firmroll.llm import language_id
@@ -60,6 +63,30 @@ def test_few_texts_suffice_to_reject_a_foreign_script_and_models_keep_their_boun
     assert all(len(model.hashes) < 900 for model in small.models.values())
 
 
+@pytest.mark.parametrize("most_grams", [0, 60])
+def test_pruning_follows_the_estimate_and_loses_no_probability(spark, most_grams):
+    texts = [prose(seed, 10, "fr") for seed in range(30)] + ["ζ"]
+    counts = Counter(gram for text in texts for gram in grams(text))
+    textbook = brute_force.KneserNey(counts.elements(), 140_000)
+    frequent = {gram[-1] for gram in counts}
+    for width in (2, 3, 4):
+        ranked = Counter(gram[-width:] for gram in counts.elements()).most_common()
+        frequent |= {gram for gram, count in ranked if count > ranked[most_grams][1]}
+
+    def probability(gram):
+        if not gram:
+            return 1 / 140_000
+        (after, discounts), context = textbook.orders[len(gram)], gram[:-1]
+        own = {context + last: n - discounts[min(n, 3)] for last, n in after[context].items()}
+        kept, total = {key: own[key] for key in frequent & {*own}}, sum(after[context].values())
+        return (kept.get(gram, 0) + (total - sum(kept.values())) * probability(gram[1:])) / total
+
+    pruned = train_identifier(documents(spark, numbered(texts, lang="fr")), most_grams=most_grams)
+    asked = np.array([[*map(ord, gram)] for gram in counts], np.uint32)
+    (found,) = language_id.log_probabilities([pruned.models["fr"]], asked)
+    assert np.exp(found) == pytest.approx([*map(probability, counts)], rel=1e-5)
+
+
 def test_ties_go_to_the_first_name_and_without_labels_nothing_is_identified(spark):
     twins = documents(spark, numbered(["same"], lang="yy") + numbered(["same"], 1, lang="xx"))
     tied = identify_languages(twins, train_identifier(twins)).first()
