@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from firmroll import catalog
 from firmroll.operators import search
-from firmroll.plans import loading, report, staging
+from firmroll.plans import daily, loading, report, staging
 from firmroll.plans.inputs import company_view
 from firmroll.plans.views import create_views
 from firmroll.session import build_session
-from firmroll.sources.folders import Delivery
+from firmroll.sources.folders import Delivery, dated_deliveries
 from firmroll.sources.store import Store, open_tables
 from firmroll.streaming import (
     city_ratings,
@@ -77,6 +77,13 @@ def _load_all(arguments: argparse.Namespace) -> None:
     print(report.document_path(report.report_store(store).snapshot()))
 
 
+def _load_daily(arguments: argparse.Namespace) -> None:
+    """Upsert, day by day, those dated folders of pages that the store has not taken yet."""
+    store = _prepared(arguments.store)
+    state = daily.load_deliveries(store, dated_deliveries(store.spark, arguments.days))
+    daily.loaded_deliveries(state).orderBy("delivery_date", ascending=False).show()
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Write the quality report and print the path of its document."""
     store = Store(build_session(), arguments.store)
@@ -114,6 +121,11 @@ def _stream(arguments: argparse.Namespace) -> None:
         runner.catch_up(writer)
 
 
+def _rewrite(arguments: argparse.Namespace) -> None:
+    """Write tables afresh, so that they have few folders and buckets that suit their size."""
+    staging.rewrite_tables(Store(build_session(), arguments.store), arguments.tables)
+
+
 def _leftovers(arguments: argparse.Namespace) -> None:
     """List the table folders that the newest versions do not need. Nothing is deleted."""
     for folder in Store(build_session(), arguments.store).leftovers(arguments.keep):
@@ -169,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     positionals = {
         "store": "the folder of the store",
         "pages": "a folder of page_<number>.json files",
+        "days": "a folder with one folder of pages per day, named like 2026-01-31",
         "export": "a CSV file, or a folder that holds only the export's files",
         "inbox": "the folder in which JSON pages, or Parquet files of feed records, arrive",
         "job": "the name of a job",
@@ -192,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     for load in (of_export, command("load-all", _load_all, "store", "pages", "export")):
         purpose = "let an export without records delete all companies of its source"
         load.add_argument("--allow-empty", action="store_true", help=purpose)
+    command("load-daily", _load_daily, "store", "days")
     command("report", _report, "store").add_argument("--output", help="default: STORE/report")
 
     searching = command("search", _search, "store")
@@ -207,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     purpose = "for page-upserts with --every: update the companies once in so many batches"
     streaming.add_argument("--merge-every", type=int, default=1, help=purpose)
 
+    command("rewrite", _rewrite, "store").add_argument("tables", nargs="*", help="default: all")
     listing = command("leftovers", _leftovers, "store")
     listing.add_argument("--keep", type=int, default=2, help="how many versions to spare")
 

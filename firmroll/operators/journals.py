@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.operators.ordering import in_sequence
 from firmroll.operators.screening import ACCEPTED, accepted, rejected
 from firmroll.operators.skew import splittable
 from firmroll.schemas import POSITION
@@ -79,30 +75,16 @@ def repair_list(screened: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(screened: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """New ``staging_rejects`` rows for the rejected records, numbered after the ``stored`` ones."""
-    rows = explained(screened).selectExpr(
-        *POSITION, "id AS external_id", "verdict AS reason_code", "reason", "raw"
-    )
-    return _entered(rows, POSITION, stored, now)
+def quarantine_rows(screened: DataFrame) -> DataFrame:
+    """New ``staging_rejects`` rows for the rejected records, with their ``place`` in the file."""
+    entry = "id AS external_id", "verdict AS reason_code", "reason", "raw"
+    return explained(screened).selectExpr(*POSITION, *entry, "row_no AS place")
 
 
-def correction_rows(screened: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """New ``load_fixes`` rows, one per fix of an accepted record, numbered after the ``stored``."""
-    rows = (
+def correction_rows(screened: DataFrame) -> DataFrame:
+    """New ``load_fixes`` rows, one per fix of an accepted record, with its ``place`` in the file."""
+    return (
         accepted(screened)
         .selectExpr(*POSITION, "id AS external_id", "posexplode(fixes) AS (step, fix)")
-        .selectExpr(*POSITION, "step", "external_id", "fix.*")
+        .selectExpr("source_file", "external_id", "fix.*", "struct(row_no, step) AS place")
     )
-    return _entered(rows, [*POSITION, "step"], stored, now)
-
-
-def next_id(stored: DataFrame) -> Column:
-    """One more than the greatest ``id`` of a table."""
-    return stored.selectExpr("coalesce(max(id), 0) + 1").scalar()
-
-
-def _entered(rows: DataFrame, order: Sequence[str], stored: DataFrame, now: datetime) -> DataFrame:
-    """Stamp new journal rows. Ids rise in ``order`` and, like a sequence's, may have gaps."""
-    stamps = {"id": next_id(stored) + F.col("_sequence"), "created_at": F.lit(now)}
-    return in_sequence(rows, order).withColumns(stamps).selectExpr(*stored.columns)

@@ -5,8 +5,8 @@ minimum per id. Among those that remain, the first to bear an entity key is alwa
 is a minimum per key. Both minima are combined before their shuffles, and verdicts return to the
 records by position, which is unique. No id or key, however common, gathers in one task.
 
-The cleaned records are written once, as Parquet. Verdicts are decided on a few of their columns,
-and only the duplicates are joined back.
+The cleaned records are kept as Parquet. Verdicts are decided on a few of their columns, and the
+duplicates are joined back once, for all the tables that a load goes on to write.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from firmroll.functions.whitespace import trim
 from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import MATCH_KEYS, by_contact, company_contacts, with_match_keys
 from firmroll.operators.ordering import with_previous
-from firmroll.runtime import materialize, run_together, spool
+from firmroll.runtime import gathered, materialize, run_together, spool
 from firmroll.schemas import POSITION, RECORD_FIELDS
 
 ACCEPTED = "ACCEPTED"
@@ -173,7 +173,7 @@ def _hold(cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column) -
         "fixes": cleaning.fixes(),
     }
     columns = dict.fromkeys([*keep, *RECORD_FIELDS, *MATCH_KEYS, "refused_site", *added])
-    return spool(cleaned.withColumns(added).selectExpr(*columns))
+    return gathered(spool(cleaned.withColumns(added).selectExpr(*columns)))
 
 
 def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:
@@ -219,6 +219,6 @@ def _repeated_entities(
 def _with_verdicts(cleaned: DataFrame, order: Sequence[str], *duplicates: DataFrame) -> DataFrame:
     """All records with their verdicts: that among the ``duplicates``, else their own error."""
     found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), duplicates)
-    judged = cleaned.join(spool(found), list(order), "left")
+    judged = cleaned.join(found, list(order), "left")
     verdict = F.coalesce("verdict", "error", F.lit(ACCEPTED))
-    return judged.withColumn("verdict", verdict).drop("error")
+    return gathered(spool(judged.withColumn("verdict", verdict).drop("error")))

@@ -16,7 +16,7 @@ from firmroll.plans.inputs import delivery_of
 from firmroll.plans.loading import load_csv, load_pages, unpack_deliveries
 from firmroll.plans.staging import prepare_store
 from firmroll.schemas import LOADED_TABLES
-from firmroll.sources.store import Store, open_tables
+from firmroll.sources.store import Finish, Store, open_tables
 from firmroll.sources.tables import TableFiles
 
 
@@ -31,9 +31,11 @@ class StoppingStore(Store):
         super().__init__(store.spark, store.root)
         self._writes_left = count(writes - 1, -1)
 
-    def write(self, name: str, rows: DataFrame) -> TableFiles:
+    def write(
+        self, name: str, rows: DataFrame, buckets: int = 0, finish: Finish | None = None
+    ) -> TableFiles:
         """Write like any store, then raise :class:`LoadStopped` once the writes are used up."""
-        files = super().write(name, rows)
+        files = super().write(name, rows, buckets, finish)
         if next(self._writes_left) <= 0:
             raise LoadStopped(f"stopped after writing {name}")
         return files

@@ -166,7 +166,8 @@ def release_from_quarantine(
     columns = ["reject_id", *RECORD_FIELDS, "unshifted"]
     accepted = screening.accepted(screened).select(*columns, *directory.MATCH_KEYS)
     released = change.append("released", accepted)
-    change.delete_matching("staging_rejects", released.selectExpr("reject_id AS id"))
+    leaving = quarantine.join(released.selectExpr("reject_id AS id"), "id", "semi")
+    change.delete_matching("staging_rejects", leaving.select("source_file", "id"))
     return change.commit()["released"].select(columns)
 
 
@@ -191,4 +192,4 @@ def _publish_journal(store: Store, name: str, screened: DataFrame, files: DataFr
     change = store.begin()
     entered = staging.stage_journal(change, name, screened, datetime.now(UTC), files)
     change.commit()
-    return entered
+    return entered.rows

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -11,21 +13,38 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.cities import STARTER_CITIES, city_key
 from firmroll.operators import directory, journals, publishing
-from firmroll.operators.skew import KeyCounts
-from firmroll.runtime import run_together
-from firmroll.schemas import DIMENSIONS, LOADED_TABLES, TABLES
-from firmroll.settings import FEW_ROWS
-from firmroll.sources.store import Snapshot, Store, Transaction, in_stored_order
+from firmroll.runtime import Tally, run_together
+from firmroll.schemas import DIMENSIONS, FIX_CODES, LOADED_TABLES, REJECT_CODES, TABLES
+from firmroll.sources.partitions import LAYOUTS, OWN_PARTITION, SOURCE
+from firmroll.sources.store import Snapshot, Store, Transaction
 from firmroll.sources.tables import TableFiles, Tables
 
 STORE_TABLES = (*LOADED_TABLES, "city_aliases")
 
-_JOURNAL_ROWS = {
-    "staging_rejects": journals.quarantine_rows,
-    "load_fixes": journals.correction_rows,
+# For each journal: what makes its rows, the column that classifies them, and that column's values.
+_JOURNALS = {
+    "staging_rejects": (journals.quarantine_rows, "reason_code", REJECT_CODES),
+    "load_fixes": (journals.correction_rows, "fix_code", FIX_CODES),
 }
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """How many companies were ``inserted`` and ``updated``, and how many updates ``changed`` one."""
+
+    inserted: int
+    updated: int = 0
+    changed: int = 0
+
+
+@dataclass(frozen=True)
+class Entered:
+    """The ``rows`` that a journal has gained, and their ``counts`` by code, most frequent first."""
+
+    rows: DataFrame
+    counts: dict[str, int]
+
+
 def prepare_store(
     store: Store,
     seed: Tables | None = None,
@@ -42,10 +61,10 @@ def prepare_store(
     missing = [name for name in STORE_TABLES if name not in change]
     for name in missing:
         seeded = seed is not None and name in copied and seed.exists(name)
-        if seeded and share_files:
+        if seeded:
             change.adopt(seed, name)
-        elif seeded:
-            change.replace(name, seed[name])
+            if not share_files:
+                change.replace(name, change[name])
         elif name == "city_aliases":
             change.replace(name, starter_aliases(store.spark))
         else:
@@ -53,6 +72,21 @@ def prepare_store(
     return change.commit() if missing else store.snapshot()
 
 
+def rewrite_tables(store: Store, names: Sequence[str] = ()) -> Snapshot:
+    """Write the named tables, by default all, afresh and with the same rows.
+
+    Every append adds folders, and small loads keep the number of buckets while a table grows. Run
+    this now and then: each partition becomes one folder, and the buckets suit the size again.
+    """
+    change = store.begin()
+
+    def rewrite(name: str) -> None:
+        change.replace(name, change[name] if name in LAYOUTS else change[name].hint("rebalance"))
+
+    run_together(store.spark, *(partial(rewrite, name) for name in names or change.files))
+    return change.commit()
+
+
 def starter_aliases(spark: SparkSession) -> DataFrame:
     """The ``city_aliases`` of a store that was given none."""
     spellings = [
@@ -69,6 +103,15 @@ def stamped(records: DataFrame, source: str, now: datetime) -> DataFrame:
     )
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A row of these values, for a log. Whole numbers get 64 bits."""
+    columns = (
+        (F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value)).alias(name)
+        for name, value in values.items()
+    )
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def stage_match_keys(change: Transaction) -> None:
     """Store the match keys with all companies, if the table lacks them, changing nothing else."""
     if not directory.has_match_keys(change["companies"]):
@@ -76,68 +119,142 @@ def stage_match_keys(change: Transaction) -> None:
         change.replace("companies", directory.with_match_keys(companies, change["cities"]))
 
 
-def stage_removal(change: Transaction, source: str) -> None:
-    """Delete the companies of a source. Missing match keys are added in the same pass."""
-    of_source = F.col("source").eqNullSafe(source)
-    if directory.has_match_keys(change["companies"]):
-        change.delete_matching("companies", of_source)
-    else:
-        others = change.spread("companies", "id").where(~of_source)
-        change.replace("companies", directory.with_match_keys(others, change["cities"]))
+def stage_removal(change: Transaction, source: str) -> int:
+    """Delete the companies of a source, and return how many there were.
 
+    Once the table is partitioned and has its match keys, this only leaves the source's folders out
+    of the next manifest. Before that, one pass over the table brings it into that form.
+    """
+    table, of_source = change.files["companies"], F.col("source").eqNullSafe(source)
+    if table.buckets and source in OWN_PARTITION and directory.has_match_keys(change["companies"]):
+        gone = table.partitions(SOURCE, [source])
+        change.files["companies"] = table.without(gone)
+        return change.read(gone).count()
+    others = change.spread("companies", "id").where(~of_source)
+    change.replace("companies", directory.with_match_keys(others, change["cities"]))
+    return change.read(table).where(of_source).count()
 
-def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
-    """Store the records' new cities and categories; return the records with their ids, checked."""
+
+def stage_names(change: Transaction, records: DataFrame) -> DataFrame:
+    """Store the records' new cities and categories; return the records with the ids of theirs."""
 
     def extend(field: str, table: str) -> None:
-        change.append(table, publishing.new_names(change[table], records, field))
+        before, first = change.files[table], next_id(change, table)
+        names = publishing.new_names(change[table], records, field).sortWithinPartitions("name")
+        numbered = names.select((F.monotonically_increasing_id() + first).alias("id"), "name")
+        tally = Tally(last_id="max(id)")
+        change.append(table, numbered, tally.of)
+        if not use_ids(change, table, **tally.figures()):
+            # Most loads bring no new name, and should not add an empty folder each.
+            change.files[table] = before
 
     run_together(change.spark, *(partial(extend, *dimension) for dimension in DIMENSIONS.items()))
     for field, table in DIMENSIONS.items():
         records = publishing.with_dimension_id(records, change[table], field)
-    return publishing.enforce_constraints(records)
+    return records
 
 
-def stage_upsert(change: Transaction, records: DataFrame, take_over: bool = False) -> DataFrame:
-    """Insert or replace companies by id, one record each. Returns those companies as stored."""
-    companies = change["companies"]
+def stage_dimensions(change: Transaction, records: DataFrame) -> DataFrame:
+    """:func:`stage_names` for whole records, which are also held to the directory's constraints."""
+    return publishing.enforce_constraints(stage_names(change, records))
 
-    def write_new() -> TableFiles:
-        steps = partial(stage_dimensions, change, records), partial(KeyCounts, records, ["id"])
-        incoming, counts = run_together(change.spark, *steps)
-        rows = publishing.with_origin(incoming, counts.narrow(companies, ["id"]), take_over)
-        return write_companies(change, rows, counts.total)
 
-    added, _ = run_together(
-        change.spark, write_new, lambda: change.delete_matching("companies", records.select("id"))
-    )
-    return change.add_files("companies", added)
+def stage_insert(change: Transaction, records: DataFrame) -> Upserted:
+    """Add companies whose ids are not published. No stored company is read or written."""
+    incoming = stage_dimensions(change, records).select(change["companies"].columns)
+    tally = Tally(inserted="count(*)")
+    change.append("companies", incoming, tally.of)
+    return Upserted(**tally.figures())
 
 
-def write_companies(change: Transaction, rows: DataFrame, count: int) -> TableFiles:
-    """Write ``count`` new companies. A few stay unsorted until their files are next rewritten."""
-    many = count > FEW_ROWS.of(change.spark)
-    return change.store.write("companies", in_stored_order("companies", rows) if many else rows)
+def stage_upsert(change: Transaction, records: DataFrame, take_over: bool = False) -> Upserted:
+    """Insert or replace companies by id, one record each.
+
+    Only the buckets of these ids are read. They are written anew as their other companies, found by
+    an anti-join, together with the records.
+    """
+    incoming, touched = run_together(
+        change.spark,
+        lambda: stage_dimensions(change, records),
+        lambda: change.touching("companies", records.select("id")),
+    )
+    cities, categories = change.base["cities"], change.base["categories"]
+    replaced = directory.with_names(touched.matching(), cities, categories)
+    kept = touched.others().withColumn("effect", F.lit("KEPT"))
+    rows = kept.union(publishing.with_origin(incoming, replaced, take_over).select(kept.columns))
+    tally = Tally(
+        inserted="count_if(effect = 'INSERTED')",
+        updated="count_if(effect IN ('CHANGED', 'RELOADED'))",
+        changed="count_if(effect = 'CHANGED')",
+    )
+    change.rewrite("companies", touched.files, rows, lambda final: tally.of(final).drop("effect"))
+    return Upserted(**tally.figures())
 
 
 def stage_journal(
     change: Transaction, name: str, screened: DataFrame, now: datetime, files: DataFrame | None
-) -> DataFrame:
+) -> Entered:
     """Enter screened records in one journal, in place of all its earlier rows of ``files``.
 
-    Without that replacement, loading a file again would double its findings. Returns the new rows.
+    Without that replacement, loading a file again would double its findings. Only the buckets of
+    these files are rewritten; without ``files``, the rows are appended.
     """
     if name not in change:
         change.files[name] = TableFiles(TABLES[name])
-    rows = _JOURNAL_ROWS[name](screened, change[name], now)
+    make_rows, code_column, codes = _JOURNALS[name]
     if files is None:
-        return change.append(name, rows)
-    return change.replace_matching(name, files.selectExpr("file_name AS source_file"), rows)
+        old = TableFiles(change.files[name].schema)
+        kept = change.read(old)
+    else:
+        touched = change.touching(name, files.selectExpr("file_name AS source_file"))
+        old, kept = touched.files, touched.others()
+    new = make_rows(screened).withColumn("created_at", F.lit(now))
+
+    first = next_id(change, name)
+    cases = {code: f"count_if(place IS NOT NULL AND {code_column} = '{code}')" for code in codes}
+    tally = Tally(last_id="max(id)", **cases)
+
+    def finish(final: DataFrame) -> DataFrame:
+        ordered = final.sortWithinPartitions("source_file", "place")
+        row_id = F.coalesce("id", F.monotonically_increasing_id() + first)
+        return tally.of(ordered.withColumn("id", row_id)).drop("place")
+
+    written = change.rewrite(name, old, kept.unionByName(new, allowMissingColumns=True), finish)
+    counts = tally.figures()
+    use_ids(change, name, counts.pop("last_id"))
+    occurring = {code: count for code, count in Counter(counts).most_common() if count}
+    return Entered(written.where(F.col("id") >= first), occurring)
 
 
 def stage_journals(
     change: Transaction, screened: DataFrame, now: datetime, files: DataFrame | None
-) -> None:
-    """:func:`stage_journal` for both the quarantine and the correction journal."""
-    steps = (partial(stage_journal, change, name, screened, now, files) for name in _JOURNAL_ROWS)
-    run_together(change.spark, *steps)
+) -> list[Entered]:
+    """:func:`stage_journal` for the quarantine and for the correction journal."""
+    steps = (partial(stage_journal, change, name, screened, now, files) for name in _JOURNALS)
+    return run_together(change.spark, *steps)
+
+
+def next_id(state: Snapshot, name: str) -> int:
+    """The first unused id of a table. Like a sequence's, ids may have gaps and never return.
+
+    The store's notes remember it, so only the first load has to look at the table.
+    """
+    note = f"next id of {name}"
+    if note not in state.notes:
+        greatest = state[name].select("id").orderBy(F.desc("id")).first()
+        state.notes[note] = greatest.id + 1 if greatest else 1
+    return state.notes[note]
+
+
+def note_next_ids(change: Transaction) -> None:
+    """Find :func:`next_id` of all tables that a load numbers, while it is busy with other work."""
+    for name in (*DIMENSIONS.values(), *_JOURNALS, "load_runs"):
+        next_id(change, name)
+
+
+def use_ids(change: Transaction, name: str, last_id: int | None) -> bool:
+    """Note that a table's ids are used up to ``last_id``. Tells whether any of those was new."""
+    if last_id is None or last_id < next_id(change, name):
+        return False
+    change.notes[f"next id of {name}"] = last_id + 1
+    return True

@@ -11,9 +11,11 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from firmroll.sources.filesystem import Location
+from firmroll.settings import ONE_TASK_BYTES
+from firmroll.sources.filesystem import Location, listed_bytes
 
 _spooled: ContextVar[list[Location] | None] = ContextVar("spooled", default=None)
 
@@ -64,6 +66,16 @@ def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def is_tiny(scan: DataFrame) -> bool:
+    """Whether a scan's files are so small that scheduling a shuffle costs more than the work."""
+    return listed_bytes(scan) <= ONE_TASK_BYTES.of(scan.sparkSession)
+
+
+def gathered(scan: DataFrame) -> DataFrame:
+    """A tiny scan as one partition, which Spark groups without a shuffle; any other as it is."""
+    return scan.coalesce(1) if is_tiny(scan) else scan
+
+
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """Remove, on leaving, the scratch folders that were made within this block."""
@@ -93,6 +105,25 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+class Tally:
+    """SQL aggregates that a write computes on the side, so that they cost no job of their own.
+
+    Apply it after the last shuffle. Only there does Spark count a repeated task once.
+    """
+
+    def __init__(self, **aggregates: str) -> None:
+        self._aggregates = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+        self._observation = Observation()
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The same rows, counted when they are written."""
+        return rows.observe(self._observation, *self._aggregates)
+
+    def figures(self) -> dict[str, Any]:
+        """The value of each aggregate. Waits until the rows have been written."""
+        return self._observation.get
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -27,8 +27,28 @@ DIMENSIONS = {"city": "cities", "category": "categories"}
 # The tables that a load changes. They are published together or not at all.
 LOADED_TABLES = ("companies", "cities", "categories", "staging_rejects", "load_fixes", "load_runs")
 
-# The order in which a table is written. A load then finds the rows that it replaces in few files.
-SORT_KEYS = {"companies": ("source", "id")}
+# Why a record can be quarantined, and how a value can be corrected.
+REJECT_CODES = (
+    "EMPTY_ROW",
+    "MISSING_ID",
+    "BAD_ID",
+    "MISSING_NAME",
+    "COLUMN_SHIFT",
+    "BAD_RATING",
+    "BAD_REVIEWS_COUNT",
+    "DUPLICATE_ID_IN_SOURCE",
+    "DUPLICATE_ID_IN_FILE",
+    "ALREADY_IN_DB",
+    "DUPLICATE_COMPANY",
+)
+FIX_CODES = (
+    "MOJIBAKE_FIXED",
+    "WHITESPACE_TRIMMED",
+    "CITY_CANONICALIZED",
+    "DECIMAL_COMMA_FIXED",
+    "SITE_SCHEME_FIXED",
+    "PLACEHOLDER_TO_NULL",
+)
 
 TABLES = {
     "companies": (

@@ -1,6 +1,6 @@
 """The sizes at which operators change strategy. Each is a Spark setting with a sound default.
 
-They bound what one task or one broadcast has to hold. None but the last changes a result.
+They bound what one task or one broadcast has to hold. None changes a result.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ HOT_KEY_ROWS = Limit("spark.firmroll.hotKeyRows", 10_000)
 # Up to this many rows broadcast their keys, at 8 bytes each, to spare a large table its shuffle.
 FEW_ROWS = Limit("spark.firmroll.fewRows", 500_000)
 
+# Files of up to this size together are too small to be worth a shuffle, and one task works on them.
+ONE_TASK_BYTES = Limit("spark.firmroll.oneTaskBytes", 2 << 20)
+
 # A larger group of candidates is compared with itself in tiles of about this many rows each way.
 TILE_ROWS = Limit("spark.firmroll.tileRows", 2_000)
 
@@ -45,8 +48,11 @@ WHOLE_FILE_BYTES = Limit("spark.firmroll.wholeFileBytes", 32 << 20)
 # A batch of a stream takes files up to this size, so that a backlog is worked off in steps.
 BATCH_BYTES = Limit("spark.firmroll.batchBytes", 16 << 30)
 
-# A stream appends to its tables for ever; at this many folders the smaller half is merged.
-FOLDERS_PER_TABLE = Limit("spark.firmroll.foldersPerTable", 32)
+# A partitioned table gets one bucket per this many bytes whenever it is written whole.
+BUCKET_BYTES = Limit("spark.firmroll.bucketBytes", 128 << 20)
+
+# The writer of a table begins a new file after this many rows.
+ROWS_PER_FILE = Limit("spark.firmroll.rowsPerFile", 4_000_000)
 
 # A quote that is not closed within this many lines of a CSV file, of any size, is a stray one.
 LINES_PER_RECORD = Limit("spark.firmroll.linesPerRecord", 100_000)

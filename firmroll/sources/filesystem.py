@@ -20,6 +20,11 @@ def count_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of the files that a scan lists."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 class Location:
     """A file or folder named by a Hadoop path or URI."""
 

@@ -87,29 +87,44 @@ class Delivery:
         return self.spark.read.format("binaryFile").load(self.folder)
 
 
-def unpack(archive: DataFrame, folder: str) -> Delivery:
+def dated_deliveries(spark: SparkSession, inbox: str, escaped: bool = False) -> dict[str, Delivery]:
+    """By date, the deliveries in those folders of ``inbox`` that are named like 2026-01-31."""
+    folders = Location(spark, inbox).find("-".join("[0-9]" * digits for digits in (4, 2, 2)))
+    return {folder.rpartition("/")[2]: Delivery(spark, folder, escaped) for folder in folders}
+
+
+def unpack(archive: DataFrame, folder: str, subfolder: str | None = None) -> Delivery:
     """Lay an archive table of ``file_name`` and ``body`` out as files in ``folder``.
 
     The executors write the files. Names are percent-encoded, so that none can leave the folder or
-    be hidden from Spark, and each file appears whole, so that a repeated task does no harm.
+    be hidden from Spark, and each file appears whole, so that a repeated task does no harm. With
+    ``subfolder``, each file goes one level down, into the folder that this column names.
     """
     spark = archive.sparkSession
     target = Location(spark, folder)
     target.make_folder()
     uri = target.uri
 
+    def safe(name: str) -> str:
+        return re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Arrow calls s3 what Hadoop calls s3a.
-        filesystem, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
+        filesystem, root = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), "/:@"))
         for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                safe = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+            names, places = batch["file_name"].to_pylist(), batch["place"].to_pylist()
+            for name, place, body in zip(names, places, batch["body"]):
+                path = f"{root}/{safe(place)}" if place else root
+                if place:
+                    filesystem.create_dir(path)
                 draft = f"{path}/_draft-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())
-                filesystem.move(draft, f"{path}/{safe}")
+                filesystem.move(draft, f"{path}/{safe(name)}")
             yield batch.select(["file_name"])
 
-    written = archive.select("file_name", "body").mapInArrow(write_files, "file_name string")
+    place = F.col(subfolder).cast("string") if subfolder else F.lit("")
+    files = archive.select("file_name", place.alias("place"), "body")
+    written = files.mapInArrow(write_files, "file_name string")
     written.write.format("noop").mode("append").save()
     return Delivery(spark, uri, escaped=True)

@@ -5,6 +5,9 @@ folder under ``tables/``, and a small manifest under ``versions/`` names the fol
 each table. Readers follow the newest manifest. Writing the next one therefore publishes all
 tables at once, and whatever a stopped job leaves behind is named by no manifest and never seen.
 
+The large tables are partitioned (see :mod:`firmroll.sources.partitions`). To change rows, Spark
+writes their partitions anew, and the next manifest names the new folders in place of the old ones.
+
 A store takes one writer at a time. A second one is refused when it commits, reliably so on file
 systems whose rename does not overwrite, such as HDFS.
 """
@@ -14,22 +17,27 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmroll.runtime import new_folder, run_together
-from firmroll.schemas import SORT_KEYS
-from firmroll.settings import FOLDERS_PER_TABLE
-from firmroll.sources.filesystem import Location, count_files
-from firmroll.sources.tables import TableFiles, Tables, in_files
+from firmroll.settings import FEW_ROWS, ROWS_PER_FILE
+from firmroll.sources.filesystem import Location
+from firmroll.sources.partitions import BUCKET, LAYOUTS, buckets_for
+from firmroll.sources.tables import TableFiles, Tables
 
 log = logging.getLogger(__name__)
 
-# The most replaced files that a manifest lists for one table.
-_MOST_REPLACED = 20_000
+# A step that the writing tasks apply to their rows, after the last shuffle.
+Finish = Callable[[DataFrame], DataFrame]
+
+_FORMAT = 2
+_BYTES_PER_KEY = 32
 
 
 class ConcurrentCommit(RuntimeError):
@@ -72,14 +80,14 @@ class Store:
         if not found:
             return Snapshot(self.spark, {}, 0, {})
         manifest = json.loads(Location(self.spark, found[-1]).read_text())
+        if manifest.get("format") != _FORMAT:
+            raise ValueError(f"{found[-1]} is not a manifest of format {_FORMAT}")
 
         def located(path: str) -> str:
             return path if urlsplit(path).scheme else f"{self.root}/{path}"
 
         files = {
-            name: TableFiles(
-                table["schema"], tuple(map(located, table["paths"])), tuple(table["replaced"])
-            )
+            name: TableFiles(table["schema"], tuple(map(located, table["paths"])), table["buckets"])
             for name, table in manifest["tables"].items()
         }
         return Snapshot(self.spark, files, manifest["version"], manifest["notes"])
@@ -92,11 +100,14 @@ class Store:
         newest = self.snapshot().version
         kept = (self.snapshot(version) for version in range(newest, max(newest - keep, 0), -1))
         named = {path for state in kept for table in state.files.values() for path in table.paths}
-        return sorted(set(Location(self.spark, self.root).find("tables/*/*")) - named)
+        root = Location(self.spark, self.root)
+        folders = {path for depth in range(3) for path in root.find("tables/*/*" + "/*=*" * depth)}
+        parents = {path.rpartition("/")[0] for path in folders}
+        return sorted(folders - parents - named)
 
-    def begin(self) -> Transaction:
-        """Start changing the newest state."""
-        return Transaction(self)
+    def begin(self, arriving_bytes: int = 0) -> Transaction:
+        """Start changing the newest state, with a delivery of about this size if there is one."""
+        return Transaction(self, arriving_bytes)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Write ``tables`` side by side and replace those of the same names in one step."""
@@ -104,57 +115,118 @@ class Store:
         run_together(self.spark, *(partial(change.replace, *table) for table in tables.items()))
         return change.commit()
 
-    def write(self, name: str, rows: DataFrame) -> TableFiles:
-        """Write rows of a table to a new folder, which no reader sees until a commit names it."""
+    def write(
+        self, name: str, rows: DataFrame, buckets: int = 0, finish: Finish | None = None
+    ) -> TableFiles:
+        """Write rows of a table to new folders, which no reader sees until a commit names them.
+
+        With ``buckets``, the table is partitioned. Spark then brings each partition's rows
+        together, and splits a large partition among tasks, so files are neither many nor huge.
+        """
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        # The manifest, not a marker file, tells that a folder is complete.
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-        columns = (f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
-        return TableFiles(", ".join(columns), (path,))
+        parts = LAYOUTS[name].partition_columns(buckets) if buckets else {}
+        if parts:
+            rows = rows.withColumns(parts).hint("rebalance", *parts)
+        if finish:
+            rows = finish(rows)
+        if parts:
+            rows = rows.sortWithinPartitions(*parts, *LAYOUTS[name].order)
+        options = {
+            "maxRecordsPerFile": ROWS_PER_FILE.of(self.spark),
+            # The manifest, not a marker file, tells that a folder is complete.
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        rows.write.options(**options).parquet(path, partitionBy=list(parts) or None)
+        pattern = "/".join(f"{column}=*" for column in parts)
+        folders = Location(self.spark, path).find(pattern) if parts else [path]
+        stored = (column for column in rows.schema if column.name not in parts)
+        schema = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in stored)
+        return TableFiles(schema, tuple(folders), buckets)
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The partitions in which a table can hold some ``keys``: their ``files`` and ``rows``."""
+
+    files: TableFiles
+    rows: DataFrame
+    keys: DataFrame
+
+    def matching(self) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self.rows.join(self.keys, self.keys.columns, "semi").select(self.rows.columns)
+
+    def others(self) -> DataFrame:
+        """The rows that only share a partition with those."""
+        return self.rows.join(self.keys, self.keys.columns, "anti").select(self.rows.columns)
 
 
 class Transaction(Snapshot):
     """The next version of a store, invisible to others until :meth:`commit`.
 
     It reads its own writes, while ``base`` remains the state that it began with. Different tables
-    may be written from different threads.
+    may be written from different threads. Every write returns its rows as read back from the files.
     """
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, arriving_bytes: int = 0) -> None:
         base = store.snapshot()
         super().__init__(store.spark, base.files, base.version + 1, base.notes)
         self.store = store
         self.base = base
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as read back from their files."""
-        self.files[name] = self.store.write(name, in_stored_order(name, rows))
+        self.read = base.read
+        self._arriving_bytes = arriving_bytes
+
+    def replace(self, name: str, rows: DataFrame, finish: Finish | None = None) -> DataFrame:
+        """Make ``rows`` the whole table. A partitioned one gets the buckets that suit its size."""
+        buckets = 0
+        if name in LAYOUTS:
+            buckets = buckets_for(self.spark, self.size(name) + self._arriving_bytes)
+        self.files[name] = self.store.write(name, rows, buckets, finish)
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be. Returns them as read back."""
-        return self.add_files(name, self.store.write(name, rows))
-
-    def add_files(self, name: str, added: TableFiles) -> DataFrame:
-        """:meth:`append` for rows that the store has written already."""
-        return self._assemble(name, self.files.get(name, TableFiles(added.schema)), added)
-
-    def replace_matching(self, name: str, old: Column | DataFrame, rows: DataFrame) -> DataFrame:
-        """Like :meth:`append`, but first drop the ``old`` rows, given as a condition or as keys."""
-        kept, added = run_together(
-            self.spark, lambda: self._without(name, old), lambda: self.store.write(name, rows)
-        )
-        return self._assemble(name, kept, added)
-
-    def delete_matching(self, name: str, old: Column | DataFrame) -> None:
-        """Drop the ``old`` rows of a table, given as a condition or as keys."""
-        self.files[name] = self._without(name, old)
+    def append(self, name: str, rows: DataFrame, finish: Finish | None = None) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be. No earlier file is read or written."""
+        return self.rewrite(name, TableFiles(""), rows, finish)
+
+    def rewrite(
+        self, name: str, old: TableFiles, rows: DataFrame, finish: Finish | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of the ``old`` folders of a table, and leave its others alone."""
+        kept = self.files.get(name, old).without(old)
+        if not kept.paths:
+            return self.replace(name, rows, finish)
+        added = self.store.write(name, rows, kept.buckets, finish)
+        self.files[name] = TableFiles(added.schema, kept.paths + added.paths, kept.buckets)
+        return self.read(added)
+
+    def touching(self, name: str, keys: DataFrame) -> Touched:
+        """The partitions of a table in which rows with these ``keys`` lie or would lie.
+
+        The keys must include the column that the buckets follow from. Nothing of the table is read
+        to find them. A table that is not partitioned is touched as a whole.
+        """
+        files = self.files[name]
+        if files.buckets > 1:
+            length = F.octet_length(F.concat_ws("", *keys.columns))
+            weight = F.sum(F.greatest(length, F.lit(_BYTES_PER_KEY)))
+            # At most one row per bucket.
+            sizes = dict(keys.groupBy(LAYOUTS[name].bucket(files.buckets)).agg(weight).collect())
+            files = files.partitions(BUCKET, set(map(str, sizes)))
+            if sum(sizes.values()) <= FEW_ROWS.of(self.spark) * _BYTES_PER_KEY:
+                keys = F.broadcast(keys)
+        return Touched(files, self.read(files), keys)
+
+    def delete_matching(self, name: str, keys: DataFrame) -> None:
+        """Drop the rows that have one of these ``keys``, by rewriting their partitions."""
+        touched = self.touching(name, keys)
+        if touched.files.paths:
+            self.rewrite(name, touched.files, touched.others())
 
     def adopt(self, tables: Tables, name: str) -> None:
         """Copy one of ``tables`` by referring to its files, which the store never changes."""
         files = tables.files[name]
-        paths = tuple(Location(self.spark, path).uri for path in files.paths)
-        self.files[name] = TableFiles(files.schema, paths, files.replaced)
+        paths = (p if urlsplit(p).scheme else Location(self.spark, p).uri for p in files.paths)
+        self.files[name] = TableFiles(files.schema, tuple(paths), files.buckets)
 
     def document_folder(self, name: str) -> str:
         """A new folder for files that people read; ``notes[name]`` names this version's."""
@@ -169,11 +241,11 @@ class Transaction(Snapshot):
             name: {
                 "schema": table.schema,
                 "paths": [path.removeprefix(root) for path in table.paths],
-                "replaced": table.replaced,
+                "buckets": table.buckets,
             }
             for name, table in sorted(self.files.items())
         }
-        manifest = {"version": self.version, "tables": tables, "notes": self.notes}
+        manifest = dict(format=_FORMAT, version=self.version, tables=tables, notes=self.notes)
         target = Location(self.spark, f"{self.store.root}/versions/{self.version:012d}.json")
         try:
             target.create_text(json.dumps(manifest, indent=2))
@@ -182,51 +254,6 @@ class Transaction(Snapshot):
         log.info("published version %d of %s", self.version, self.store.root)
         return Snapshot(self.spark, self.files, self.version, self.notes)
 
-    def _without(self, name: str, old: Column | DataFrame) -> TableFiles:
-        """The table's files once the ``old`` rows are gone.
-
-        Only the files that hold such rows are rewritten, so a small update of a large table stays
-        small. Once half of the files would be replaced ones, the table is written afresh.
-        """
-
-        def select(rows: DataFrame, is_old: bool) -> DataFrame:
-            if isinstance(old, Column):
-                return rows.where(old if is_old else ~old.eqNullSafe(True))
-            return rows.join(old, old.columns, "semi" if is_old else "anti")
-
-        def rewrite(rows: DataFrame) -> TableFiles:
-            return self.store.write(name, in_stored_order(name, select(rows, False)))
-
-        table, rows = self.files[name], self[name]
-        spare = min((count_files(rows) - 1) // 2, _MOST_REPLACED) - len(table.replaced)
-        if spare > 0:
-            located = select(rows.selectExpr("*", "_metadata.file_name AS _file"), True)
-            touched = tuple(row[0] for row in located.select("_file").distinct().take(spare + 1))
-            if not touched:
-                return table
-            if len(touched) <= spare:
-                rest = rewrite(rows.where(in_files(touched)))
-                return TableFiles(table.schema, table.paths + rest.paths, table.replaced + touched)
-        return rewrite(rows) if table.paths else table
-
-    def _assemble(self, name: str, kept: TableFiles, added: TableFiles) -> DataFrame:
-        """Make the table of ``kept`` and ``added``, merging small folders if there are many."""
-        paths = kept.paths
-        if len(paths) >= FOLDERS_PER_TABLE.of(self.spark):
-            half = len(paths) // 2 + 1
-            by_size = sorted(paths, key=lambda path: Location(self.spark, path).size())
-            small = TableFiles(added.schema, tuple(by_size[:half]), kept.replaced)
-            rows = in_stored_order(name, small.read(self.spark).hint("rebalance"))
-            merged = self.store.write(name, rows)
-            paths = (*by_size[half:], *merged.paths)
-        self.files[name] = TableFiles(added.schema, paths + added.paths, kept.replaced)
-        return added.read(self.spark)
-
-
-def in_stored_order(name: str, rows: DataFrame) -> DataFrame:
-    """Rows in their table's order, if it has one. For appends, the caller decides on this."""
-    return rows.orderBy(*SORT_KEYS[name]) if name in SORT_KEYS else rows
-
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``: a store's newest state, or plain ``<name>.parquet`` files."""

@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmroll.schemas import TABLES
-from firmroll.sources.filesystem import Location
-
-
-def in_files(names: Iterable[str]) -> Column:
-    """Whether a scanned row is from one of these files. Spark decides that without opening them."""
-    listed = ", ".join("'{}'".format(name.replace("'", r"\'")) for name in names)
-    return F.expr(f"_metadata.file_name IN ({listed})")
+from firmroll.sources.filesystem import Location, listed_bytes
+from firmroll.sources.partitions import partition_value
 
 
 @dataclass(frozen=True)
 class TableFiles:
     """A table's schema, as DDL, and the Parquet files or folders that hold its rows.
 
-    ``replaced`` names the files in those folders whose rows no longer count.
+    If it has ``buckets``, each path is the folder of a partition; one partition may have several.
     """
 
     schema: str
     paths: tuple[str, ...] = ()
-    replaced: tuple[str, ...] = ()
+    buckets: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; without any path, no rows but the right columns."""
         if self.paths:
-            rows = spark.read.schema(self.schema).parquet(*self.paths)
-            return rows.where(~in_files(self.replaced)) if self.replaced else rows
+            return spark.read.schema(self.schema).parquet(*self.paths)
         columns = StructType.fromDDL(self.schema)
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
         return spark.range(0).select(nulls).limit(0)
 
+    def partitions(self, column: str, values: Container[str]) -> TableFiles:
+        """The folders with one of these partition values; all, if the table is not partitioned."""
+        if not self.buckets:
+            return self
+        chosen = (path for path in self.paths if partition_value(path, column) in values)
+        return replace(self, paths=tuple(chosen))
+
+    def without(self, other: TableFiles) -> TableFiles:
+        """The folders that ``other`` does not have."""
+        gone = set(other.paths)
+        return replace(self, paths=tuple(path for path in self.paths if path not in gone))
+
 
 class Tables:
     """One state of a set of tables. ``tables["companies"]`` gives a DataFrame."""
@@ -47,7 +53,7 @@ class Tables:
     def __init__(self, spark: SparkSession, files: Mapping[str, TableFiles]) -> None:
         self.spark = spark
         self.files = dict(files)
-        self._read = cache(lambda table: table.read(spark))
+        self.read = cache(lambda files: files.read(spark))
 
     @staticmethod
     def in_folder(spark: SparkSession, folder: str) -> Tables:
@@ -62,7 +68,7 @@ class Tables:
         return name in self.files
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.files[name])
+        return self.read(self.files[name])
 
     def exists(self, name: str) -> bool:
         """Whether this state has the table and its files are there."""
@@ -70,8 +76,8 @@ class Tables:
         return paths is not None and all(Location(self.spark, path).exists() for path in paths)
 
     def size(self, name: str) -> int:
-        """The bytes of the table's files."""
-        return sum(Location(self.spark, path).size() for path in self.files[name].paths)
+        """The bytes of the table's files; 0 if there is no such table."""
+        return listed_bytes(self[name]) if name in self and self.files[name].paths else 0
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per named table: ``table_name`` and ``row_count``."""

@@ -40,15 +40,10 @@ def _apply(change: Transaction, records: DataFrame) -> None:
     if VERDICTS in change:
         seen_ids = change[VERDICTS].where(f"verdict NOT IN {_CLAIMED_NOTHING}").select("id")
     screened = inputs.screened(change, records, order=["received_at", *POSITION], seen_ids=seen_ids)
-
-    def stage_companies() -> None:
-        accepted = staging.stamped(screening.accepted(screened), FEED_SOURCE, now)
-        incoming = staging.stage_dimensions(change, accepted).select(change["companies"].columns)
-        change.add_files("companies", staging.write_companies(change, incoming, accepted.count()))
-
+    accepted = staging.stamped(screening.accepted(screened), FEED_SOURCE, now)
     run_together(
         change.spark,
-        stage_companies,
+        lambda: staging.stage_insert(change, accepted),
         lambda: staging.stage_journals(change, screened, now, files=None),
         lambda: change.append(VERDICTS, screened.select(*POSITION, "id", "verdict", "twin_id")),
     )

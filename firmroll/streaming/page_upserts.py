@@ -1,6 +1,6 @@
 """Keeping the directory current while JSON pages keep arriving, late ones included.
 
-The ids of a batch may lie in every file of the directory, and then an upsert rewrites all of it.
+The ids of a batch may lie in every bucket of the directory, and then an upsert rewrites all of it.
 So a batch only appends its accepted items to a table of pending ones, at a cost that depends on the
 batch alone, and one merge applies the items of several batches.
 """

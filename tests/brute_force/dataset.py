@@ -81,9 +81,10 @@ class Directory:
         self.fixes = Counter(row["source_file"] for row in rows("load_fixes"))
         self.runs = list(rows("load_runs"))
 
-    def load_pages(self):
-        files = filter(r.is_page, (file["file_name"] for file in self.data["page_files"]))
-        return self._store("json_pages", files, self.data.screened_items)
+    def load_pages(self, files=None):
+        files = [file for file in files or self.data["page_files"] if r.is_page(file["file_name"])]
+        items = self.data.clean(item for file in files for item in r.page_items(file))
+        return self._store("json_pages", (f["file_name"] for f in files), r.screen_items(items))
 
     def load_csv(self):
         self.companies = {i: c for i, c in self.companies.items() if c["source"] != "review_csv"}

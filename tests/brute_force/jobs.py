@@ -303,6 +303,41 @@ def load_json_pages(data):
     return _stored(Directory(data).load_pages(), "change")
 
 
+def load_daily_deliveries(data):
+    pages = [file for file in data["page_files"] if r.is_page(file["file_name"])]
+    directory = Directory(data)
+    for day, files in sorted(grouped(pages, lambda file: file["fetched_at"].date()).items()):
+        before = dict(directory.companies)
+        _, read, inserted, updated, rejected = directory.load_pages(files).runs[-1]
+        after = directory.companies
+        changed = sum(pick(old, *FIELDS) != pick(after[i], *FIELDS) for i, old in before.items())
+        yield day, len(files), read, inserted, updated, changed, rejected, len(after)
+
+
+def fill_directory_gaps(data):
+    by_key = {r.entity_key(c): c for c in sorted(data.view, key=lambda c: c["id"])}
+    offers, claims = defaultdict(list), defaultdict(set)
+    for row in sorted(data.valid, key=position):
+        company = data.by_id.get(row["id"]) or (row["key"] and by_key.get(row["key"]))
+        for field in ("category", "city", "address", "site", "phone"):
+            if company and company[field] is None and row[field] is not None:
+                offers[company["id"], field].append(row)
+
+    def contact(field, row):
+        key = {"phone": r.digits, "site": r.site_key}.get(field, lambda _: None)(row[field])
+        return None if key is None else (field, key)
+
+    held = {(c["id"], field): [c] for c in data.view for field in ("phone", "site")}
+    for (company_id, field), rows in [*held.items(), *offers.items()]:
+        for key in filter(None, (contact(field, row) for row in rows)):
+            claims[key].add(company_id)
+    for (company_id, field), rows in offers.items():
+        shared = claims[contact(field, rows[0])] - {company_id}
+        agreed = len({row[field] for row in rows}) == 1
+        status = "CONFLICT" if not agreed else "SHARED" if shared else "FILLED"
+        yield company_id, field, status, len(rows), rows[0][field], *position(rows[0])
+
+
 def load_csv_export(data):
     return _stored(Directory(data).load_csv(), "change")
 

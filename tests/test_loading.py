@@ -13,7 +13,6 @@ from firmroll.plans import loading, report
 from firmroll.plans.drills import LoadStopped, StoppingStore
 from firmroll.plans.inputs import company_view
 from firmroll.plans.staging import prepare_store
-from firmroll.settings import SHUFFLE_PARTITIONS
 from firmroll.sources.folders import Delivery
 from firmroll.sources.store import Store, open_tables
 from tests.helpers import assert_same_rows, at, company, record, write_files, write_tables
@@ -123,21 +122,14 @@ def test_once_begun_the_change_feed_follows_every_load(store, deliveries):
     assert_same_rows(changes.select("run_id", "id", "change"), first + second)
 
 
-def test_a_small_delivery_leaves_most_files_of_the_directory_alone(spark, configure, tmp_path):
-    configure({SHUFFLE_PARTITIONS: 10, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    shuffled = [company(number * 37 % 500) for number in range(500)]
-    seed = write_tables(tmp_path / "seed", companies=shuffled)
+def test_storing_the_match_keys_again_changes_nothing(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", companies=[company(1)])
     store = Store(spark, str(tmp_path / "store"))
     loading.store_match_keys(spark, seed, store.root)
     before = store.snapshot()
     loading.store_match_keys(spark, seed, store.root)
     assert store.snapshot().version == before.version
 
-    page = {"page_1.json": json.dumps({"items": [record(number) for number in range(200, 225)]})}
-    after = loading.load_pages(store, Delivery(spark, write_files(tmp_path / "in", page))).state
-    assert len(before["companies"].inputFiles()) == 10 and after["companies"].count() == 500
-    assert len(after.files["companies"].replaced) in (1, 2)
-
 
 def test_dimensions_grow_and_keep_their_ids(loads):
     assert_same_rows(loads[1].state["cities"], [(7, "Тула"), (8, "Москва")])
@@ -221,7 +213,7 @@ def test_pages_without_any_item_make_a_run_that_read_nothing(spark, store, tmp_p
     assert result.state["staging_rejects"].count() == 2
 
 
-@pytest.mark.parametrize("writes", [1, 11], ids=["after its first write", "after its last write"])
+@pytest.mark.parametrize("writes", [1, 9], ids=["after its first write", "after its last write"])
 def test_a_stopped_load_leaves_no_trace(store, deliveries, writes):
     before = store.snapshot()
     with pytest.raises(LoadStopped, match="odd_headers|companies" if writes == 1 else "load_runs"):

@@ -1,15 +1,18 @@
 """Readers of a store see whole versions and nothing else."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from firmroll.settings import FOLDERS_PER_TABLE
+from firmroll.plans.staging import rewrite_tables
+from firmroll.settings import BUCKET_BYTES, ROWS_PER_FILE
 from firmroll.sources.store import ConcurrentCommit, Store, open_tables
 from tests.helpers import arrow_table
 
+JOURNAL = "load_fixes"
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -20,6 +23,23 @@ def ids(table):
     return sorted(row.id for row in table.collect())
 
 
+def entries(spark, start, end, files=12):
+    return spark.range(start, end, numPartitions=4).selectExpr(
+        "id", f"string(id % {files}) AS source_file"
+    )
+
+
+def with_buckets(store, rows, buckets):
+    change = store.begin(arriving_bytes=(buckets - 1) * BUCKET_BYTES.default)
+    change.replace(JOURNAL, rows)
+    return change.commit()
+
+
+def file_sizes(folder):
+    files = Path(folder.removeprefix("file:")).glob("*.parquet")
+    return sorted(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_writes_show_together_and_only_after_the_commit(spark, store):
     first = store.publish({"a": spark.range(2), "b": spark.range(1)})
     change = store.begin()
@@ -43,30 +63,37 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert ids(store.snapshot()["a"]) == [0, 1]
 
 
-def test_replacing_rows_rewrites_only_their_files_until_half_are_replaced(spark, store, configure):
-    configure({FOLDERS_PER_TABLE: 3})
-    [original] = store.publish({"a": spark.range(80, numPartitions=8)}).files["a"].paths
-    change = store.begin()
-    change.replace_matching("a", spark.range(11, 15), spark.range(100, 101))
-    change.replace_matching("a", F.col("id") < 0, spark.range(101, 102))
-    state = change.commit()
-    assert original in state.files["a"].paths and len(state.files["a"].replaced) == 1
-    assert ids(store.snapshot()["a"]) == [*range(11), *range(15, 80), 100, 101]
-
+def test_deleting_rows_rewrites_only_their_bucket(spark, store):
+    before = with_buckets(store, entries(spark, 0, 120), 4).files[JOURNAL]
     change = store.begin()
-    change.replace_matching("a", F.col("id") > 15, spark.range(200, 201))
-    assert original not in change.files["a"].paths and not change.files["a"].replaced
-    assert ids(change["a"]) == [*range(11), 15, 200]
+    change.delete_matching(JOURNAL, entries(spark, 7, 8).select("source_file"))
+    change.delete_matching(JOURNAL, entries(spark, 0, 0).select("source_file"))
+    after = change.commit().files[JOURNAL]
+    assert len(before.paths) == after.buckets == 4 and len(before.without(after).paths) == 1
+    assert ids(store.snapshot()[JOURNAL]) == [n for n in range(120) if n % 12 != 7]
+    assert store.leftovers(keep=1) == list(before.without(after).paths)
 
 
-def test_many_appends_are_merged_without_losing_a_row(spark, store, configure):
-    configure({FOLDERS_PER_TABLE: 3})
-    for number in range(11):
+def test_many_appends_keep_every_row_and_every_earlier_file(spark, store):
+    state = with_buckets(store, entries(spark, 0, 12), 3)
+    for number in range(1, 25):
         change = store.begin()
-        change.append("a", spark.range(number, number + 1, numPartitions=1))
-        assert len(change.commit().files["a"].paths) <= 3
-    assert store.snapshot().version == 11
-    assert ids(store.snapshot()["a"]) == list(range(11))
+        change.append(JOURNAL, entries(spark, 12 * number, 12 * number + 12))
+        change.append("plain", spark.range(number, number + 1, numPartitions=1))
+        assert not state.files[JOURNAL].without(change.files[JOURNAL]).paths
+        state = change.commit()
+    rewritten = rewrite_tables(store)
+    for tables in (state, rewritten):
+        assert (ids(tables[JOURNAL]), ids(tables["plain"])) == ([*range(300)], [*range(1, 25)])
+    assert [len(rewritten[name].inputFiles()) for name in (JOURNAL, "plain")] == [1, 1]
+
+
+def test_a_partition_gets_one_file_until_it_has_too_many_rows(spark, store, configure):
+    configure({ROWS_PER_FILE: 400})
+    rows = entries(spark, 0, 120).union(entries(spark, 120, 1020, files=1))
+    folders = with_buckets(store, rows, 4).files[JOURNAL].paths
+    *small, hot = sorted(map(file_sizes, folders), key=sum)
+    assert [len(sizes) for sizes in small] == [1, 1, 1] and hot[1:] == [400, 400]
 
 
 def test_leftovers_are_the_folders_of_old_versions_and_of_writes_never_committed(spark, store):
@@ -82,14 +109,13 @@ def test_a_copy_of_a_store_stands_on_its_own(spark, store, tmp_path):
     assert ids(copy["a"]) == [0, 1] and "/copy/" in copy.files["a"].paths[0]
 
 
-def test_rows_are_replaced_in_shared_files_of_any_name_which_stay_intact(spark, store, tmp_path):
-    seed = tmp_path / "seed" / "cities.parquet"
-    seed.mkdir(parents=True)
-    for number, name in enumerate(["it's 100%+.parquet", "b.parquet", "c.parquet"]):
-        pq.write_table(arrow_table("cities", [{"id": number}, {"id": 10 + number}]), seed / name)
-    tables, change = open_tables(spark, seed.parent), store.begin()
-    change.adopt(tables, "cities")
-    change.replace_matching("cities", F.col("id") == 0, tables["cities"].limit(0))
-    assert len(change.files["cities"].replaced) == 1
-    assert ids(change.commit()["cities"]) == [1, 2, 10, 11, 12]
-    assert ids(open_tables(spark, seed.parent)["cities"]) == [0, 1, 2, 10, 11, 12]
+def test_a_shared_plain_table_is_partitioned_by_its_first_change_and_stays_intact(
+    spark, store, tmp_path
+):
+    rows = [{"id": number, "source_file": str(number)} for number in range(3)]
+    pq.write_table(arrow_table(JOURNAL, rows), tmp_path / f"{JOURNAL}.parquet")
+    change = store.begin()
+    change.adopt(open_tables(spark, tmp_path), JOURNAL)
+    change.delete_matching(JOURNAL, entries(spark, 0, 1).select("source_file"))
+    assert change.files[JOURNAL].buckets == 1 and ids(change.commit()[JOURNAL]) == [1, 2]
+    assert ids(open_tables(spark, tmp_path)[JOURNAL]) == [0, 1, 2]
