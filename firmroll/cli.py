@@ -66,7 +66,8 @@ def _load_csv(arguments: argparse.Namespace) -> None:
     """Replace the companies of the CSV source by an export."""
     store = _prepared(arguments.store)
     export = Delivery(store.spark, arguments.export)
-    _print_load(loading.load_csv(store, export, arguments.allow_empty, arguments.change_feed))
+    options = arguments.allow_empty, arguments.change_feed, not arguments.strict_spans
+    _print_load(loading.load_csv(store, export, *options))
 
 
 def _load_all(arguments: argparse.Namespace) -> None:
@@ -205,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     for load in (of_export, command("load-all", _load_all, "store", "pages", "export")):
         purpose = "let an export without records delete all companies of its source"
         load.add_argument("--allow-empty", action="store_true", help=purpose)
+    purpose = "join quoted lines only into records with as many cells as the header"
+    of_export.add_argument("--strict-spans", action="store_true", help=purpose)
     command("load-daily", _load_daily, "store", "days")
     command("report", _report, "store").add_argument("--output", help="default: STORE/report")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmroll.functions.binding import once
 from firmroll.functions.text import normalize
 from firmroll.operators.integrity import page_faults
-from firmroll.plans.inputs import archive, archived_pages, delivery_of
+from firmroll.plans.inputs import archived_pages, delivery_of
 from firmroll.runtime import materialize
 from firmroll.schemas import JSON_SOURCE
 from firmroll.sources import csv_files, json_pages
@@ -64,4 +64,9 @@ def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_csv_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's byte order mark, line ends and ragged records, which the reader forgives."""
-    return csv_files.describe_formats(archive(open_tables(spark, folder), "csv_files"))
+    return csv_files.describe_formats(delivery_of(open_tables(spark, folder), "csv_files"))
+
+
+def check_csv_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV records with stray or misplaced quotes, and ragged ones that span several lines."""
+    return csv_files.quote_findings(delivery_of(open_tables(spark, folder), "csv_files"))

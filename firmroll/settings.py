@@ -53,6 +53,3 @@ BUCKET_BYTES = Limit("spark.firmroll.bucketBytes", 128 << 20)
 
 # The writer of a table begins a new file after this many rows.
 ROWS_PER_FILE = Limit("spark.firmroll.rowsPerFile", 4_000_000)
-
-# A quote that is not closed within this many lines of a CSV file, of any size, is a stray one.
-LINES_PER_RECORD = Limit("spark.firmroll.linesPerRecord", 100_000)

@@ -1,58 +1,46 @@
 """CSV exports as raw text records that know their position.
 
 Spark's CSV source cannot serve here: it drops blank lines, which are findings, it numbers no
-records, and it applies one header to all files. Files are therefore cut into records and cells
-with two patterns. A quote opens a quoted section only at the start of a cell, so a stray quote
-inside a name spoils nothing after it.
-
-A record runs over several lines only if its quoted section ends properly, before a comma or a line
-end, within a bounded number of lines. Otherwise the opening quote is an ordinary character and the
-line is a record of its own, so an unclosed quote never swallows the records after it.
+records, and it applies one header to all files. Files are therefore cut into records and cells by
+the rules of :mod:`firmroll.sources.csv_syntax`: a small file by one pattern and without a shuffle,
+a large one by many tasks (:mod:`firmroll.sources.csv_lines`). Both give the same records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.runtime import materialize
+from firmroll.runtime import materialize, spool
 from firmroll.schemas import RECORD_FIELDS
-from firmroll.settings import LINES_PER_RECORD, WHOLE_FILE_BYTES
+from firmroll.settings import WHOLE_FILE_BYTES
+from firmroll.sources import csv_lines
+from firmroll.sources import csv_syntax as syntax
 from firmroll.sources.folders import Delivery
 
-_QUOTED = '(?:"(?>[^"]*)")*+'
-_CELL = rf"{_QUOTED}(?>[^,\n]*)"
-
-# What a whole line can do to a quoted section. Small and large files are cut by these same rules.
-_IN_QUOTES = r'(?>[^"\n]*)(?:""(?>[^"\n]*))*+'
-_OPENS = rf'(?:(?:"{_IN_QUOTES}"|(?!"))(?>[^,\n]*),)*+"{_IN_QUOTES}'
-_CONTINUES = rf'{_IN_QUOTES}(?:",{_OPENS})?+'
-_CLOSES = rf'{_IN_QUOTES}"(?:,(?>[^\n]*)|\r)?+'
-
-_BYTE_ORDER_MARK = chr(0xFEFF)
-
 
-def read_records(delivery: Delivery) -> DataFrame:
+def read_records(delivery: Delivery, ragged_spans: bool = True) -> DataFrame:
     """One row per record of a folder's files: ``source_file``, ``row_no`` from 2, nine fields.
 
     Each field takes the cell under the header of its name, wherever that stands. It is null if
     the column is absent, the record too short or the cell empty. Nothing is trimmed.
+
+    Two stray quotes can happen to make a well-formed cell of all the lines between them. Without
+    ``ragged_spans``, lines are joined only into records that have as many cells as the header.
     """
-    records = _cut_whole_files(_small_files(delivery))
-    if _has_large_file(delivery):
-        records = records.unionByName(_cut_large_files(delivery))
+    records = _records(delivery, ragged_spans).select("file_name", "layout", "row_no", "record")
     cores = delivery.spark.sparkContext.defaultParallelism
     if delivery.size < cores * WHOLE_FILE_BYTES.of(delivery.spark):
         # In a delivery this small, one whole file can be more than a core's share.
         records = records.repartition(cores, "file_name", "row_no")
-    cells = records.where("row_no > 1").withColumn("cells", _split_cells(F.col("record")))
+    cells = records.where("row_no > 1").withColumn("cells", syntax.split_cells(F.col("record")))
     picked = cells.selectExpr(
         "file_name AS source_file",
         "row_no",
         *(f"get(cells, layout[{index}]) AS {field}" for index, field in enumerate(RECORD_FIELDS)),
     )
     filled = {
-        field: F.when(~F.col(field).isin("", '""'), _unquote(F.col(field)))
+        field: F.when(~F.col(field).isin("", '""'), syntax.unquote(F.col(field)))
         for field in RECORD_FIELDS
     }
     return picked.withColumns(filled)
@@ -60,11 +48,14 @@ def read_records(delivery: Delivery) -> DataFrame:
 
 def read_headers(delivery: Delivery) -> DataFrame:
     """The ``file_name`` and ``header`` of every file in a folder."""
-    found = headers(_small_files(delivery))
-    if _has_large_file(delivery):
-        first_blocks = _lines(delivery).where("block = 0")
-        first_records = _join_lines(first_blocks).where("row_no = 1")
-        found = found.union(first_records.select("file_name", _header(F.col("record"))))
+    found = headers(delivery.small_files())
+    if delivery.has_large_file:
+        lines = csv_lines.read_lines(delivery)
+        firsts = materialize(csv_lines.first_lines(lines))
+        if not firsts.where(syntax.fits(F.col("text"), syntax.OPENS)).isEmpty():
+            records = csv_lines.join_lines(spool(lines))
+            firsts = records.where("row_no = 1").withColumnRenamed("record", "text")
+        found = found.union(firsts.select("file_name", _header(F.col("text"))))
     return (
         delivery.names()
         .join(found, "file_name", "left")
@@ -74,8 +65,9 @@ def read_headers(delivery: Delivery) -> DataFrame:
 
 def headers(files: DataFrame) -> DataFrame:
     """The ``file_name`` and ``header`` (the cells of the first record) of whole files."""
-    first_record = F.regexp_extract("text", _record_pattern(files), 1)
-    header = F.when(F.col("text") != "", _header(first_record)).otherwise(F.array())
+    text = F.col("text")
+    first_record = F.call_function("regexp_extract", text, syntax.record_pattern(text))
+    header = F.when(text != "", _header(first_record)).otherwise(F.array())
     return _terminated(files).select("file_name", header.alias("header"))
 
 
@@ -91,33 +83,28 @@ def check_headers(found: DataFrame) -> DataFrame:
     )
 
 
-def describe_formats(files: DataFrame) -> DataFrame:
-    """Per whole file its byte order mark, its line ends, and its records by shape.
+def describe_formats(delivery: Delivery) -> DataFrame:
+    """Per file its byte order mark, its line ends, and its records by shape.
 
     Short and long records are those with fewer or more cells than the header; a blank line is
     neither. Line ends are CRLF, LF, MIXED or, if no record ends with one, null.
     """
-    record, body = F.col("record"), F.col("body")
-    marked = files.withColumns(
-        {"byte_order_mark": body.startswith(_BYTE_ORDER_MARK), "ended": body.endswith("\n")}
-    )
+    record = F.col("record")
     blank = record.isin("", "\r")
-    surplus = F.when(~blank, F.size(_split_cells(record)) - F.col("columns"))
-    own_end = F.col("ended") | (F.col("index") < F.col("last"))
-    crlf = F.when(own_end, record.endswith("\r"))
+    surplus = F.when(~blank, F.size(syntax.split_cells(record)) - F.col("columns"))
+    crlf = F.when(F.col("row_no") <= F.col("ended_rows"), record.endswith("\r"))
     line_ends = (
         F.when(F.min(crlf) != F.max(crlf), "MIXED")
         .when(F.min(crlf), "CRLF")
         .when(~F.min(crlf), "LF")
     )
-    below_header = F.col("index") > 0
+    below_header = F.col("row_no") > 1
     return (
-        _with_records(marked)
-        .withColumn("columns", F.size(_split_cells(F.col("first_record"))))
-        .withColumn("last", F.size("records") - 1)
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .groupBy("file_name", "byte_order_mark")
+        _records(delivery)
+        .unionByName(delivery.names(), allowMissingColumns=True)
+        .groupBy("file_name")
         .agg(
+            (F.count_if("byte_order_mark") > 0).alias("byte_order_mark"),
             line_ends.alias("line_ends"),
             F.count_if(below_header).alias("records"),
             F.count_if(below_header & blank).alias("blank_lines"),
@@ -128,6 +115,28 @@ def describe_formats(files: DataFrame) -> DataFrame:
     )
 
 
+def quote_findings(delivery: Delivery) -> DataFrame:
+    """The records whose quotes deserve a look, with their ``lines`` and ``cells``.
+
+    The ``finding`` is STRAY_QUOTE where an opening quote was read as an ordinary character,
+    LOOSE_QUOTE for any other quote that the format does not allow, and RAGGED_SPAN for a sound
+    record of several lines whose cells are not the header's ``columns``: perhaps two stray quotes.
+    """
+    record = F.col("record")
+    lines = F.length(record) - F.length(F.replace(record, F.lit("\n"))) + 1
+    cells = F.size(syntax.split_cells(record))
+    finding = (
+        F.when(syntax.fits(record, syntax.OPENS), "STRAY_QUOTE")
+        .when(~syntax.fits(record, syntax.SOUND), "LOOSE_QUOTE")
+        .when((lines > 1) & (cells != F.col("columns")), "RAGGED_SPAN")
+    )
+    quoted = _records(delivery).where(record.contains('"'))
+    described = quoted.withColumns({"finding": finding, "lines": lines, "cells": cells})
+    return described.dropna(subset="finding").selectExpr(
+        "file_name AS source_file", "row_no", "finding", "lines", "cells", "columns"
+    )
+
+
 def write_per_source_file(records: DataFrame, folder: str) -> None:
     """Write records as CSV in their order, with a folder ``feed=<name>`` for each ``source_file``.
 
@@ -141,13 +150,52 @@ def write_per_source_file(records: DataFrame, folder: str) -> None:
     named.orderBy("feed", "row_no").write.partitionBy("feed").csv(folder, header=True, **verbatim)
 
 
-def _record_pattern(files: DataFrame) -> str:
-    between = LINES_PER_RECORD.of(files.sparkSession) - 2
-    return rf"({_OPENS}\n(?:{_CONTINUES}\n){{0,{between}}}+(?!{_CONTINUES}\n){_CLOSES}|[^\n]*+)\n"
-
+def _records(delivery: Delivery, ragged_spans: bool = True) -> DataFrame:
+    """Each ``record`` with its ``row_no`` from 1, the header's, and with what holds for its file.
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    That is its ``byte_order_mark``, the header's ``layout`` and number of ``columns``, and
+    ``ended_rows``: how many of the records have a line end.
+    """
+    records = _cut_small_files(delivery.small_files(), ragged_spans)
+    if delivery.has_large_file:
+        records = records.unionByName(_cut_large_files(delivery, ragged_spans))
+    return records
+
+
+def _cut_small_files(files: DataFrame, ragged_spans: bool) -> DataFrame:
+    text, body = F.col("text"), F.col("body")
+    records = F.regexp_extract_all(text, syntax.record_pattern(text, ragged_spans), 1)
+    facts = {
+        "byte_order_mark": body.startswith(syntax.BYTE_ORDER_MARK),
+        "ended_rows": F.size("records") - (~body.endswith("\n")).cast("int"),
+        **_header_facts(F.get("records", 0)),
+    }
+    return (
+        _terminated(files)
+        .withColumn("records", records)
+        .withColumns(facts)
+        .select("file_name", *facts, F.posexplode_outer("records").alias("row_no", "record"))
+        .withColumn("row_no", F.col("row_no") + 1)
+    )
+
+
+def _cut_large_files(delivery: Delivery, ragged_spans: bool) -> DataFrame:
+    lines = spool(csv_lines.read_lines(delivery))
+    records = spool(csv_lines.join_lines(lines, ragged_spans))
+    # The lines lack the three bytes of a byte order mark, and count a last line end in any case.
+    unseen = lines.groupBy("file_name").agg(F.expr("max(file_bytes) - sum(bytes) AS unseen"))
+    facts = {
+        "byte_order_mark": F.expr("unseen > 0"),
+        "ended_rows": F.expr("rows - int(unseen IN (-1, 2))"),
+        **_header_facts(F.col("record")),
+    }
+    files = (
+        records.where("row_no = 1")
+        .join(records.groupBy("file_name").agg(F.max("row_no").alias("rows")), "file_name")
+        .join(unseen, "file_name")
+        .withColumns(facts)
+    )
+    return records.join(spool(files.select("file_name", *facts)), "file_name")
 
 
 def _terminated(files: DataFrame) -> DataFrame:
@@ -156,31 +204,17 @@ def _terminated(files: DataFrame) -> DataFrame:
     ended = F.when((text == "") | text.endswith("\n"), text).otherwise(
         F.concat(text, F.lit("\r\n"))
     )
-    unmarked = files.withColumn("text", _without_mark(F.col("body")))
-    return unmarked.withColumn("text", ended)
-
-
-def _with_records(files: DataFrame) -> DataFrame:
-    """Add each file's ``records``, header included, and its ``first_record``."""
-    records = F.regexp_extract_all("text", F.lit(_record_pattern(files)), 1)
-    cut = _terminated(files).withColumn("records", records)
-    return cut.withColumn("first_record", F.get("records", 0))
-
-
-def _split_cells(record: Column) -> Column:
-    """The cells of a record with their quotes still on; a final carriage return is dropped."""
-    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    body = F.col("body")
+    unmarked = F.when(body.startswith(syntax.BYTE_ORDER_MARK), F.substr(body, F.lit(2)))
+    return files.withColumn("text", unmarked.otherwise(body)).withColumn("text", ended)
 
 
-def _unquote(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inside).otherwise(cell)
+def _header(record: Column) -> Column:
+    return F.transform(syntax.split_cells(record), syntax.unquote)
 
 
-def _header(record: Column) -> Column:
-    return F.transform(_split_cells(record), _unquote)
+def _header_facts(record: Column) -> dict[str, Column]:
+    return {"layout": _layout(_header(record)), "columns": F.size(syntax.split_cells(record))}
 
 
 def _layout(header: Column) -> Column:
@@ -192,130 +226,3 @@ def _layout(header: Column) -> Column:
         F.lit(list(RECORD_FIELDS)),
         lambda field: F.array_max(F.filter(places, lambda place: place["name"] == field)["at"]),
     )
-
-
-def _cut_whole_files(files: DataFrame) -> DataFrame:
-    """``file_name``, ``layout``, ``row_no`` and ``record`` for files that are one row each."""
-    layout = _layout(_header(F.col("first_record")))
-    return (
-        _with_records(files)
-        .withColumn("layout", layout)
-        .select("file_name", "layout", F.posexplode_outer("records").alias("index", "record"))
-        .select("file_name", "layout", (F.col("index") + 1).alias("row_no"), "record")
-    )
-
-
-def _small_files(delivery: Delivery) -> DataFrame:
-    return delivery.files().where(F.col("length") <= WHOLE_FILE_BYTES.of(delivery.spark))
-
-
-def _has_large_file(delivery: Delivery) -> bool:
-    limit = WHOLE_FILE_BYTES.of(delivery.spark)
-    return delivery.size > limit and delivery.files().where(F.col("length") > limit).count() > 0
-
-
-def _cut_large_files(delivery: Delivery) -> DataFrame:
-    """The same columns as :func:`_cut_whole_files`, for files that many tasks read."""
-    records = materialize(_join_lines(_lines(delivery)))
-    layout = _layout(_header(F.col("record")))
-    layouts = records.where("row_no = 1").select("file_name", layout.alias("layout"))
-    return records.join(layouts, "file_name")
-
-
-def _lines(delivery: Delivery) -> DataFrame:
-    """The lines of large files, in order, each with the ``block`` of its file that it began in."""
-    scan = delivery.spark.read.text(delivery.folder, lineSep="\n")
-    return scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(delivery.spark)).select(
-        delivery.file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.make_valid_utf8("value").alias("text"),
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records that ``lines`` make up, joining those that hold quoted line breaks.
-
-    Whether a line ends inside quotes depends on whether it began inside them. So a line either
-    keeps that state, flips it, or settles it whatever it was. Such effects add up over a block,
-    which lets every block learn its starting state from one summary row per earlier block.
-    """
-    in_block = Window.partitionBy("file_name", "block").orderBy("line")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    marked = materialize(_accumulate_state(_quote_effects(lines), in_block))
-    blocks = marked.groupBy("file_name", "block").agg(
-        F.max_by("if_outside", "line").alias("if_outside"),
-        F.max_by("if_inside", "line").alias("if_inside"),
-        F.count_if(~F.col("if_outside")).alias("ends_if_outside"),
-        F.count_if(~F.col("if_inside")).alias("ends_if_inside"),
-    )
-    starts = (
-        _accumulate_state(blocks, in_file)
-        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-        .withColumn("ends", F.expr("if(starts_inside, ends_if_inside, ends_if_outside)"))
-        .withColumn("ended_before", F.sum("ends").over(in_file) - F.col("ends"))
-        .select("file_name", "block", "starts_inside", "ended_before")
-    )
-    ends_record = F.expr("int(NOT if(starts_inside, if_inside, if_outside))")
-    row_no = F.col("ended_before") + F.sum(ends_record).over(in_block) - ends_record + 1
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return (
-        marked.join(starts, ["file_name", "block"])
-        .withColumn("row_no", row_no.cast("int"))
-        .groupBy("file_name", "row_no")
-        .agg(F.array_join(pieces["text"], "\n").alias("record"))
-    )
-
-
-def _quote_effects(lines: DataFrame) -> DataFrame:
-    """Number each ``line`` in its file, and tell whether it ends inside quotes.
-
-    ``if_inside`` is the answer if it began inside them, ``if_outside`` if not. A line opens a
-    section only if the next *stop*, a line that would not continue it, closes it soon enough. The
-    next stop lies in the same block or is the first of a later one.
-    """
-
-    def whole(pattern: str) -> Column:
-        return F.col("text").rlike(rf"\A{pattern}\z")
-
-    def next_stop(stop: str, *place: str) -> Column:
-        backwards = Window.partitionBy(*place[:-1]).orderBy(F.desc(place[-1]))
-        renumbered = F.col(stop).withField("line", F.expr(f"{stop}.line + shift"))
-        return F.min(renumbered).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-
-    stop = F.when(~whole(_CONTINUES), F.struct("line", whole(_CLOSES).alias("closes")))
-    numbered = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("stop", stop)
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        numbered.groupBy("file_name", "block")
-        .agg(*map(F.expr, ("count(*) AS lines", "max(line) AS last", "min(stop) AS first_stop")))
-        .withColumn("shift", lines_so_far - F.col("last"))
-        .withColumn("later_stop", next_stop("first_stop", "file_name", "block"))
-    )
-    closed = F.expr(f"next.closes AND next.line - line < {LINES_PER_RECORD.of(lines.sparkSession)}")
-    return (
-        numbered.join(blocks, ["file_name", "block"])
-        .withColumn("next", next_stop("stop", "file_name", "block", "line"))
-        .withColumns({"next": F.coalesce("next", "later_stop"), "line": F.expr("line + shift")})
-        .withColumn("if_outside", closed.eqNullSafe(True) & whole(_OPENS))
-        .selectExpr("file_name", "block", "line", "text", "if_outside", "stop IS NULL AS if_inside")
-    )
-
-
-def _accumulate_state(steps: DataFrame, order: Window) -> DataFrame:
-    """Turn each step's own ``if_outside`` and ``if_inside`` into those of all steps up to it."""
-    outside, inside = F.col("if_outside"), F.col("if_inside")
-    flipped, settled = F.col("flipped"), F.col("settled")
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-        .withColumn(
-            "settled", F.last(F.when(outside == inside, outside != flipped), True).over(order)
-        )
-        .withColumns(
-            {
-                "if_outside": F.coalesce(settled, F.lit(False)) != flipped,
-                "if_inside": F.coalesce(settled, F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "settled")
-    )

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.settings import BATCH_BYTES
+from firmroll.settings import BATCH_BYTES, WHOLE_FILE_BYTES
 from firmroll.sources.filesystem import Location, count_files, listed_files
 
 _SMALL_FILE_BYTES = 1 << 20
@@ -56,6 +56,16 @@ class Delivery:
         tasks = max(self.spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
         return files.repartition(tasks, "file_name")
 
+    def small_files(self) -> DataFrame:
+        """Those :meth:`files` that one task may hold. The others are not even opened."""
+        return self.files().where(F.col("length") <= WHOLE_FILE_BYTES.of(self.spark))
+
+    @cached_property
+    def has_large_file(self) -> bool:
+        """Whether :meth:`small_files` leaves one out."""
+        limit = WHOLE_FILE_BYTES.of(self.spark)
+        return self.size > limit and self._scan.where(F.col("length") > limit).count() > 0
+
     def arrivals(self) -> DataFrame:
         """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

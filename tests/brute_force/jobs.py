@@ -182,6 +182,19 @@ def describe_csv_formats(data):
         )
 
 
+def check_csv_quotes(data):
+    for file in data["csv_files"]:
+        records = list(r.forgiving_records(file["body"]))
+        for row_no, record in enumerate(records, 1):
+            _, sound, unclosed = r.scan_csv(record)
+            shape = record.count("\n") + 1, r.cell_count(record), r.cell_count(records[0])
+            if unclosed or not sound:
+                finding = "STRAY_QUOTE" if unclosed else "LOOSE_QUOTE"
+                yield file["file_name"], row_no, finding, *shape
+            elif shape[0] > 1 and shape[1] != shape[2]:
+                yield file["file_name"], row_no, "RAGGED_SPAN", *shape
+
+
 def check_directory_integrity(data):
     def repeated(table, column):
         counts = Counter(row[column] for row in data[table])

@@ -259,3 +259,42 @@ def csv_records(file):
         }
         for number, cells in enumerate(rest, 2)
     ]
+
+
+def scan_csv(text):
+    """The cells with their quotes, and whether they are sound, and whether the text ends quoted."""
+    cells, sound, state = [""], True, "start"
+    for character in text:
+        if state == "quoted":
+            state = "closed" if character == '"' else state
+        elif character == ",":
+            cells, state = [*cells, ""], "start"
+            continue
+        elif character == '"' and state != "plain":
+            state = "quoted"
+        else:
+            sound, state = sound and state != "closed" and character != '"', "plain"
+        cells[-1] += character
+    return cells, sound, state == "quoted"
+
+
+def cell_count(record):
+    return len(re.findall(r'(?:"[^"]*")*+[^,]*,', record + ","))
+
+
+def forgiving_records(body, ragged_spans=True):
+    """The text of each record of a file, however broken its quoting is."""
+    text = body.removeprefix(chr(0xFEFF))
+    lines = (text if text.endswith("\n") or not text else text + "\r\n").split("\n")[:-1]
+    start = 0
+    while start < len(lines):
+        record, ends = lines[start], range(start + 1, len(lines) + 1)
+        for joined in ("\n".join(lines[start:end]) for end in ends):
+            cells, sound, unclosed = scan_csv(joined.removesuffix("\r"))
+            if not unclosed:
+                closed = all(re.fullmatch('("[^"]*")+', cell) for cell in cells if "\n" in cell)
+                if closed and (sound and ragged_spans or len(cells) == cell_count(lines[0])):
+                    record = joined
+                break
+        yield record.removesuffix("\r")
+        start += record.count("\n") + 1

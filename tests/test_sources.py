@@ -3,15 +3,17 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmroll.schemas import POSITION, RECORD_FIELDS
-from firmroll.settings import LINES_PER_RECORD, WHOLE_FILE_BYTES
+from firmroll.settings import WHOLE_FILE_BYTES
 from firmroll.sources import csv_files, json_pages
 from firmroll.sources.folders import Delivery, unpack
 from tests.awkward import BOM, CSV_BODIES
+from tests.brute_force import jobs
 from tests.brute_force import records as brute_force
 from tests.helpers import assert_same_rows, frame, write_files
 
@@ -69,19 +71,49 @@ def test_a_huge_cell_and_an_unclosed_quote_break_nothing(
     )
 
 
-def test_broken_quoting_gives_the_same_bounded_records_at_any_file_size(spark, configure, tmp_path):
+@BOTH_PATHS
+def test_the_record_decides_on_a_quote_however_many_lines_it_spans(
+    spark, configure, tmp_path, whole_file_bytes
+):
+    configure({WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 60_000})
+    breaks = "\n" * 150_000
+    # Made-up files. The second has a stray quote, which a later opening quote only seems to close.
+    files = {
+        "long.csv": f'id,name\nc_1,"a{breaks}b"\nc_2,x\n',
+        "stray.csv": 'id,name,city\nc_3,"stray,A\nc_4,x,B\nc_5,",y",C\nc_6,"a\nb",15" TV\n',
+        "unquoted ends.csv": "id,name,city\n" + 'c_7","a","b\n' * 30_000,
+    }
+    records = csv_files.read_records(Delivery(spark, write_files(tmp_path, files)))
+    names = [f"a{breaks}b", "x", '"stray', "x", ",y", "a\nb"]
+    expected = [(f"c_{n}", name) for n, name in enumerate(names, 1)] + [('c_7"', "a")] * 30_000
+    assert_same_rows(records.select("id", "name"), expected)
+
+
+@BOTH_PATHS
+def test_broken_quoting_gives_the_records_and_findings_of_a_plain_reader(
+    spark, configure, tmp_path, whole_file_bytes
+):
+    configure({WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 150})
     # Made-up files with quotes in all the wrong places.
     pick, pieces = random.Random(0), ['"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "a", "a\n"]
-    files = {f"{n}.csv": "id,name\n" + "".join(pick.choices(pieces, k=600)) for n in range(6)}
-    files["limit.csv"] = 'id\n"1\n2\n3\n4"\n"1\n2\n3\n4\n5"\n'
-    folder, results = write_files(tmp_path, files), []
-    configure({LINES_PER_RECORD: 4, "spark.sql.files.maxPartitionBytes": 100})
-    for whole_file_bytes in (1 << 20, 1):
-        configure({WHOLE_FILE_BYTES: whole_file_bytes})
-        results.append(sorted(csv_files.read_records(Delivery(spark, folder)).collect()))
-    assert_same_rows(*results)
-    limited = [row.id for row in results[0] if row.source_file == "limit.csv"]
-    assert limited == ["1\n2\n3\n4", '"1', "2", "3", "4", '5"']
+    files = {f"{n}.csv": f"id{',' * n}\n{''.join(pick.choices(pieces, k=900))}" for n in range(4)}
+    delivery = Delivery(spark, write_files(tmp_path, files))
+
+    def first_cell(record):
+        cell = re.match(r'(?:"[^"]*")*+[^,]*', record)[0]
+        return (cell[1:-1].replace('""', '"') if re.fullmatch('(?s)".*"', cell) else cell) or None
+
+    expected = [
+        (name, row_no, first_cell(record))
+        for name, body in files.items()
+        for row_no, record in list(enumerate(brute_force.forgiving_records(body, False), 1))[1:]
+    ]
+    strictly = csv_files.read_records(delivery, ragged_spans=False)
+    assert_same_rows(strictly.select(*POSITION, "id"), expected)
+    archive = {"csv_files": [{"file_name": name, "body": body} for name, body in files.items()]}
+    findings = list(jobs.check_csv_quotes(archive))
+    assert len({finding[2] for finding in findings}) == 3
+    assert_same_rows(csv_files.quote_findings(delivery), findings)
 
 
 def test_a_page_of_any_size_gives_all_its_items_and_leaves_the_session_alone(spark):
