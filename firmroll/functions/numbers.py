@@ -17,9 +17,12 @@ from firmroll.functions.whitespace import trim
 
 MAX_RATING = 5
 
+# A dozen characters can denote a number of gigabytes. This many zeros are what a task can be asked
+# to hold: as much as a whole small file.
+MOST_ZEROS = 1 << 25
+
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DECIMAL_PARTS = r"([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
-_LARGEST_EXPONENT = 10_000
 _INTEGER = r"^-?[0-9]++\z"
 _BELOW_ZERO = "^-[0.]*+[1-9]"
 _DIGITS_BEYOND_MAX = rf"^\+?[0.]*+{MAX_RATING}[0.]*+[1-9]"
@@ -74,10 +77,10 @@ def parse_count(cell: Column) -> Column:
     return F.when(cell.rlike(_USUAL_COUNT), usual).otherwise(let(trim(cell), examine))
 
 
-def plain_decimal(number: Column) -> Column:
+def plain_decimal(number: Column, most_zeros: int = MOST_ZEROS) -> Column:
     """A decimal number without exponent and needless zeros, made from its digits and so exact.
 
-    One whose exponent would take more than ten thousand zeros stays as it is written.
+    One whose exponent lies beyond ``most_zeros`` stays as it is written, which is just as exact.
     """
     whole, fraction, exponent = (
         F.regexp_extract(number, f"[+-]?{_DECIMAL_PARTS}", part) for part in (1, 2, 3)
@@ -90,7 +93,7 @@ def plain_decimal(number: Column) -> Column:
         bare = F.btrim(F.overlay(digits, F.lit("."), point, F.lit(0)), zero)
         signed = F.concat(F.when(number.startswith("-"), "-").otherwise(""), zero, bare)
         tidy = F.regexp_replace(signed, r"^-(?=0\.\z)|(?<=^|^-)0(?=[0-9])|\.\z", "")
-        return F.when(by.between(-_LARGEST_EXPONENT, _LARGEST_EXPONENT), tidy).otherwise(number)
+        return F.when(by.between(-most_zeros, most_zeros), tidy).otherwise(number)
 
     return let(F.when(exponent == "", 0).otherwise(exponent.try_cast("int")), shifted)
 
@@ -99,7 +102,8 @@ def paging_number(text: Column, default: int, highest: Column) -> Column:
     """A paging parameter as sent, truncated and clamped to 1..highest. Nonsense means 1."""
 
     def truncated(given: Column) -> Column:
-        whole = F.regexp_replace(plain_decimal(given), r"\.[0-9]*+\z", "")
+        # Beyond the range of a double, the cast alone gives zero or infinity.
+        whole = F.regexp_replace(plain_decimal(given, most_zeros=10_000), r"\.[0-9]*+\z", "")
         return F.when(given.rlike(_DECIMAL), whole.try_cast("double"))
 
     number = F.when(text.isNull(), default).otherwise(let(trim(text), truncated))

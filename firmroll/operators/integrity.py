@@ -58,7 +58,7 @@ def page_faults(pages: DataFrame) -> DataFrame:
             number,
             "readable",
             "declared_page",
-            F.expr("coalesce(array_size(items), 0) < declared_per_page AS unfilled"),
+            F.expr("item_count < declared_per_page AS unfilled"),
         )
     )
     unplaced = numbered.where("number IS NULL")

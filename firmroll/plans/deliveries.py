@@ -22,7 +22,7 @@ def read_json_pages(spark: SparkSession, folder: str, output: str | None = None)
     give no records; their names are published as ``unreadable_pages``.
     """
     delivery = delivery_of(open_tables(spark, folder), "page_files")
-    pages = materialize(json_pages.parse_pages(delivery.files()))
+    pages = materialize(json_pages.read_pages(delivery))
     names = delivery.names().where(json_pages.is_page(F.col("file_name")))
     unreadable = names.join(pages.where("readable"), "file_name", "left_anti")
     Store.at(spark, output, "pages").publish({"unreadable_pages": unreadable})
@@ -31,12 +31,17 @@ def read_json_pages(spark: SparkSession, folder: str, output: str | None = None)
 
 def reconcile_page_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row that tells whether the pages hold as many items as they declare."""
-    return json_pages.reconcile_totals(archived_pages(open_tables(spark, folder)))
+    return json_pages.reconcile_totals(archived_pages(open_tables(spark, folder), with_items=False))
+
+
+def count_page_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Page by page, what it declares and how many items it holds: where a total began to drift."""
+    return json_pages.page_summaries(archived_pages(open_tables(spark, folder), with_items=False))
 
 
 def check_page_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Why the totals do not add up: the missing, repeated, unreadable, mislabelled, short pages."""
-    return page_faults(archived_pages(open_tables(spark, folder)))
+    return page_faults(archived_pages(open_tables(spark, folder), with_items=False))
 
 
 def vanished_companies(spark: SparkSession, folder: str) -> DataFrame:

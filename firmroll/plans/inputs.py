@@ -5,14 +5,19 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmroll.operators import cleaning, directory, screening
-from firmroll.runtime import new_folder
+from firmroll.runtime import new_folder, scratch_folder
 from firmroll.schemas import POSITION
+from firmroll.settings import WHOLE_FILE_BYTES
 from firmroll.sources import json_pages
 from firmroll.sources.folders import Delivery, unpack
 from firmroll.sources.tables import Tables
 
+# An archive this many times smaller than a large page is not worth searching for one.
+_USUAL_COMPRESSION = 8
+
 
 def feed(tables: Tables) -> DataFrame:
     """The raw feed records, ready for cleaning."""
@@ -34,9 +39,16 @@ def archive(tables: Tables, name: str) -> DataFrame:
     return tables.spread(name, "file_name", split_bytes=128 << 20)
 
 
-def archived_pages(tables: Tables) -> DataFrame:
-    """The files of the page archive, parsed."""
-    return json_pages.parse_pages(archive(tables, "page_files"))
+def archived_pages(tables: Tables, with_items: bool = True) -> DataFrame:
+    """The files of the page archive, parsed. Large ones are restored, for many tasks to share."""
+    files, limit = archive(tables, "page_files"), WHOLE_FILE_BYTES.of(tables.spark)
+    is_large = F.octet_length("body") > limit
+    large = tables["page_files"].where(is_large)
+    if tables.size("page_files") * _USUAL_COMPRESSION <= limit or large.isEmpty():
+        return json_pages.parse_pages(files)
+    restored = unpack(large, scratch_folder(tables.spark))
+    small = json_pages.parse_pages(files.where(~is_large))
+    return small.unionByName(json_pages.read_pages(restored, with_items), allowMissingColumns=True)
 
 
 def delivery_of(tables: Tables, name: str) -> Delivery:

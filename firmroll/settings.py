@@ -42,9 +42,12 @@ LIST_PART_SIZE = Limit("spark.firmroll.listPartSize", 8_192)
 # The distinct searches of a log are broadcast up to this measured size, and shuffled beyond it.
 SEARCH_BROADCAST_BYTES = Limit("spark.firmroll.searchBroadcastBytes", 64 << 20)
 
-# A CSV file up to this size is cut by one task, without a shuffle; a larger one by many tasks.
+# A CSV file or JSON page up to this size is read by one task; a larger one by many tasks.
 WHOLE_FILE_BYTES = Limit("spark.firmroll.wholeFileBytes", 32 << 20)
 
+# A larger JSON page is scanned in blocks of about this size, and parsed in parts as large.
+PAGE_BLOCK_BYTES = Limit("spark.firmroll.pageBlockBytes", 1 << 20)
+
 # A batch of a stream takes files up to this size, so that a backlog is worked off in steps.
 BATCH_BYTES = Limit("spark.firmroll.batchBytes", 16 << 30)
 

@@ -60,11 +60,15 @@ class Delivery:
         """Those :meth:`files` that one task may hold. The others are not even opened."""
         return self.files().where(F.col("length") <= WHOLE_FILE_BYTES.of(self.spark))
 
+    def large_names(self) -> DataFrame:
+        """The ``file_name`` of each file that :meth:`small_files` leaves out."""
+        large = self._scan.where(F.col("length") > WHOLE_FILE_BYTES.of(self.spark))
+        return large.select(self.file_name().alias("file_name"))
+
     @cached_property
     def has_large_file(self) -> bool:
-        """Whether :meth:`small_files` leaves one out."""
-        limit = WHOLE_FILE_BYTES.of(self.spark)
-        return self.size > limit and self._scan.where(F.col("length") > limit).count() > 0
+        """Whether there are any :meth:`large_names`."""
+        return self.size > WHOLE_FILE_BYTES.of(self.spark) and self.large_names().count() > 0
 
     def arrivals(self) -> DataFrame:
         """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
@@ -73,14 +77,15 @@ class Delivery:
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
-        name = self._unquoted(F.substring_index("uri", "/", -1))
+        name = self.name_of(F.substring_index("uri", "/", -1))
         return listed_files(self._scan).select(name.alias("file_name"))
 
     def file_name(self) -> Column:
         """In a scan of this folder, the name of the file that a row comes from."""
-        return self._unquoted(F.col("_metadata.file_name"))
+        return self.name_of(F.col("_metadata.file_name"))
 
-    def _unquoted(self, in_uri: Column) -> Column:
+    def name_of(self, in_uri: Column) -> Column:
+        """A file's name, from the last segment of its URI."""
         name = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
         return F.url_decode(name) if self.escaped else name
 

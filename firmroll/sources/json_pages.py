@@ -3,20 +3,26 @@
 Spark's JSON parser forgets two things that matter here. It reads the number 12.0 like the string
 "12.0", of which only the first is a good review count, and it takes long numbers through a double.
 So a page's numbers are first turned into marked strings, which reach the fields digit for digit.
+
+A page that is too large for one task is cut into parts (:mod:`firmroll.sources.json_blocks`). Each
+is completed to a small page of its own and goes through the same parser, so the rows are the same.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.binding import let, once
 from firmroll.functions.numbers import plain_decimal
+from firmroll.runtime import Tally, spool
 from firmroll.schemas import RECORD_FIELDS
+from firmroll.sources.folders import Delivery
+from firmroll.sources.json_blocks import cut_pages
 
 PAGE_NAME = r"^page_[0-9]+\.json\z"
 _DECLARED = ("page", "per_page", "total")
@@ -39,13 +45,24 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
-_TOTALS = (
-    "count_if(is_page) AS pages",
-    "count_if(NOT is_page) AS ignored_files",
-    "count_if(is_page AND NOT readable) AS unreadable_pages",
-    "coalesce(sum(array_size(items)), 0) AS rows_read",
-    "min_by(declared_total, nvl2(declared_total, file_name, NULL)) AS declared_total",
+# What completes a part of a page. Of repeated members the last one counts, so those that the part
+# does not state stay absent. The array in which it begins gets a name and a first element.
+_ABSENT, _OPEN_END = f'{{"{_MARK}":false}}', f'{{"{_MARK}":true}}'
+_BEFORE_PART = "{{{}, {}".format(
+    ", ".join(f'"{member}": {_ABSENT}' for member in _DECLARED),
+    f'"items": [{_ABSENT}], "{_MARK}_rest": [null',
 )
+_AFTER_PART = f", {_OPEN_END}]}}"
+
+_FIRST_TOTAL = "min_by(declared_total, if(states_total, file_name, NULL))"
+_TOTALS = {
+    "pages": "count_if(is_page)",
+    "ignored_files": "count_if(NOT is_page)",
+    "unreadable_pages": "count_if(is_page AND NOT readable)",
+    "rows_read": "coalesce(sum(item_count), 0)",
+    "declared_total": _FIRST_TOTAL,
+    "matches": f"if(bool_or(states_total), {_FIRST_TOTAL} <=> sum(item_count), NULL)",
+}
 
 
 def is_page(file_name: Column) -> Column:
@@ -54,16 +71,37 @@ def is_page(file_name: Column) -> Column:
 
 
 def parse_pages(files: DataFrame) -> DataFrame:
-    """Replace the ``body`` of whole files by ``is_page``, ``readable`` and ``items``.
+    """Replace the ``body`` of whole files by ``is_page``, ``readable``, ``item_count``, ``items``.
 
     A page is readable if its body is one complete JSON object. The numbers that it states about
-    itself become ``declared_page``, ``declared_per_page`` and ``declared_total``.
+    itself become ``declared_page``, ``declared_per_page`` and ``declared_total``. One beyond 64
+    bits is null, so ``states_total`` tells whether there is a number for the total at all.
     """
     for step in _parsing_steps():
         files = files.withColumns(step)
     return files.drop("body", "parsed", "numbers")
 
 
+def read_pages(delivery: Delivery, with_items: bool = True) -> DataFrame:
+    """:func:`parse_pages` for a folder, whose pages may have any size.
+
+    The row of a large page has no ``items``. If they are wanted, they follow in further rows that
+    have only ``file_name``, ``items`` and ``items_before``; there, ``is_page`` is null.
+    """
+    pages = parse_pages(delivery.small_files())
+    if not delivery.has_large_file:
+        return pages
+    parts = _parse_parts(cut_pages(delivery).where(is_page(F.col("file_name"))))
+    parts = spool(parts if with_items else parts.drop("items"))
+    placed = spool(_place_parts(parts.drop("items")))
+    large = _large_pages(delivery.large_names(), placed)
+    if with_items:
+        counted = placed.where("is_counted").select("file_name", "part", "items_before")
+        items = parts.select("file_name", "part", "items").join(counted, ["file_name", "part"])
+        large = large.unionByName(items.drop("part"), allowMissingColumns=True)
+    return pages.unionByName(large, allowMissingColumns=True)
+
+
 def page_items(
     pages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = RECORD_FIELDS
 ) -> DataFrame:
@@ -73,9 +111,10 @@ def page_items(
     itself as JSON in ``item``, and its ``fields`` as text.
     """
     items = (
-        pages.selectExpr("file_name", *keep, "posexplode_outer(items)")
+        pages.selectExpr("file_name", "items_before", *keep, "posexplode_outer(items)")
         .where("pos IS NOT NULL")
-        .selectExpr("file_name AS source_file", "pos + 1 AS row_no", *keep, "col AS item")
+        .withColumn("row_no", F.expr("int(items_before + pos + 1)"))
+        .selectExpr("file_name AS source_file", "row_no", *keep, "col AS item")
     )
     item = F.col("item")
     schema = f"struct<{_strings(fields)}>"
@@ -90,43 +129,122 @@ def records_from_json(rows: DataFrame, column: str) -> DataFrame:
 
 
 def reconcile_totals(pages: DataFrame) -> DataFrame:
-    """One row that sets the total declared by the first page against the items read."""
-    return pages.selectExpr(*_TOTALS).selectExpr("*", "declared_total = rows_read AS matches")
+    """One row that sets the total of the first page that states one against the items read.
 
+    A total beyond 64 bits is shown as null, and does not match.
+    """
+    return pages.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in _TOTALS.items()))
 
-def observe_totals(pages: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int | None]]]:
-    """The pages, and a function that gives their totals once a job has read them.
 
-    This reconciles a delivery during its load, without parsing it a second time.
-    """
-    observation = Observation()
-    return pages.observe(observation, *map(F.expr, _TOTALS)), lambda: observation.get
+def totals_tally() -> Tally:
+    """:func:`reconcile_totals` for a load, which then need not parse its pages a second time."""
+    return Tally(**_TOTALS)
+
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """Per page: whether it is readable, what it declares, and how many items it holds."""
+    declared = (f"declared_{member}" for member in _DECLARED)
+    return pages.where("is_page").select("file_name", "readable", *declared, "item_count")
 
 
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
     """The projections of :func:`parse_pages`; each may read the columns of those before it."""
-    stated = ", ".join(f"{member}: string" for member in _DECLARED)
+    page, items = is_page(F.col("file_name")), F.col("parsed.items")
+    counts = {"item_count": F.expr("bigint(coalesce(array_size(parsed.items), 0))")}
+    return [
+        {"parsed": once(F.when(page, _parsed(F.col("body"))))},
+        *_declaration_steps(),
+        {**counts, "items": items, "items_before": F.lit(0).cast("bigint")},
+    ]
 
-    def parse(text: Column) -> Column:
-        # The second attempt is for a page whose items are no array: it has none, but is readable.
-        with_items = _whole_object(text, f"{stated}, items: array<string>")
-        no_items = F.lit(None).cast("array<string>")
-        return F.coalesce(with_items, _whole_object(text, stated).withField("items", no_items))
+
+@cache
+def _declaration_steps() -> list[dict[str, Column]]:
+    """The projections that say what a file is, from its ``parsed`` members."""
 
     def whole_number(member: Column) -> Column:
         digits = F.regexp_replace(_as_text(member), r"\.[0-9]*+\z", "")
         return F.when(member.startswith(_MARK), digits.try_cast("bigint"))
 
-    page = is_page(F.col("file_name"))
     members = F.array(*(f"parsed.{member}" for member in _DECLARED))
-    declared = {f"declared_{name}": F.get("numbers", at) for at, name in enumerate(_DECLARED)}
-    readable = F.col("parsed").isNotNull()
-    return [
-        {"parsed": once(F.when(page, let(_marked(F.col("body")), parse)))},
-        {"numbers": F.transform(members, whole_number)},
-        {"is_page": page, "readable": readable, **declared, "items": F.col("parsed.items")},
-    ]
+    described = {
+        "is_page": is_page(F.col("file_name")),
+        "readable": F.col("parsed").isNotNull(),
+        **{f"declared_{name}": F.get("numbers", at) for at, name in enumerate(_DECLARED)},
+        "states_total": F.col("parsed.total").startswith(_MARK),
+    }
+    return [{"numbers": F.transform(members, whole_number)}, described]
+
+
+def _parsed(body: Column, *arrays: str) -> Column:
+    """The declared members, the ``items`` and other ``arrays`` of a page; null if unreadable."""
+    members = ", ".join([_strings(_DECLARED), *(f"{name}: array<string>" for name in arrays)])
+
+    def parse(text: Column) -> Column:
+        # The second attempt is for a page whose items are no array: it has none, but is readable.
+        with_items = _whole_object(text, f"{members}, items: array<string>")
+        no_items = F.lit(None).cast("array<string>")
+        return F.coalesce(with_items, _whole_object(text, members).withField("items", no_items))
+
+    return let(_marked(body), parse)
+
+
+def _parse_parts(parts: DataFrame) -> DataFrame:
+    """Per part: whether it ``is_sound``, the members that it has ``stated``, and ``size`` items.
+
+    Those are its own ``items`` if it ``begins_items``, and else the rest of the array in which it
+    begins, whatever that is. ``is_open`` tells that their array goes on in the next part.
+    """
+    before, after = F.when(F.col("part") > 0, _BEFORE_PART), F.when(~F.col("is_last"), _AFTER_PART)
+    # A member that is stated as null overrides an earlier one, so it has to differ from none.
+    stated = (f"nullif(coalesce(parsed.{m}, ''), '{_ABSENT}') AS {m}" for m in _DECLARED)
+    return (
+        parts.withColumn("body", F.concat_ws("", before, "text", after))
+        .withColumn("parsed", once(_parsed(F.col("body"), f"{_MARK}_rest")))
+        .withColumn("begins_items", ~F.get("parsed.items", 0).eqNullSafe(_ABSENT))
+        .withColumn("items", F.expr(f"if(begins_items, parsed.items, parsed.{_MARK}_rest)"))
+        .withColumn("is_open", F.try_element_at("items", F.lit(-1)).eqNullSafe(_OPEN_END))
+        .withColumn("size", F.expr("array_size(items) - int(NOT begins_items) - int(is_open)"))
+        .selectExpr(
+            *("file_name", "part", "begins_items", "is_open"),
+            "is_whole AND parsed IS NOT NULL AS is_sound",
+            f"struct({', '.join(stated)}) AS stated",
+            "coalesce(size, 0) AS size",
+            "slice(items, if(begins_items, 1, 2), size) AS items",
+        )
+    )
+
+
+def _place_parts(parts: DataFrame) -> DataFrame:
+    """Add whether each part's array ``is_counted`` as the page's items, and the ``items_before``.
+
+    These run from the last part that begins such a member to the first in which it is closed.
+    """
+    page, part = Window.partitionBy("file_name"), F.col("part")
+    closes = (part >= F.col("first")) & ~F.col("is_open")
+    return (
+        parts.withColumn("readable", F.bool_and("is_sound").over(page))
+        .withColumn("first", F.max(F.when(F.col("begins_items"), part)).over(page))
+        .withColumn("last", F.min(F.when(closes, part)).over(page))
+        .withColumn("is_counted", F.expr("readable AND part BETWEEN first AND last"))
+        .withColumn("size", F.expr("if(is_counted, size, 0)"))
+        .withColumn("items_before", F.sum("size").over(page.orderBy("part")) - F.col("size"))
+    )
+
+
+def _large_pages(names: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_pages` for the large files, summed up from their parts."""
+    last = (f"max_by(stated.{m}, nvl2(stated.{m}, part, NULL)) AS {m}" for m in _DECLARED)
+    readable = (
+        placed.where("readable")
+        .groupBy("file_name")
+        .agg(F.expr(f"struct({', '.join(last)}) AS parsed"), F.expr("sum(size) AS item_count"))
+    )
+    pages = names.join(readable, "file_name", "left").fillna(0, ["item_count"])
+    for step in _declaration_steps():
+        pages = pages.withColumns(step)
+    return pages.drop("parsed", "numbers")
 
 
 def _marked(text: Column) -> Column:

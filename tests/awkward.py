@@ -284,3 +284,14 @@ def write_sample_with_awkward_rows(folder):
         for name in TABLES
     }
     return write_tables(folder, **tables)
+
+
+def damaged_pages():
+    """A made-up page, corrupted on purpose at every position in several ways."""
+    sound = '{"total": 2, "x": {"y": [1]}, "items": [{"id": "c_1", "rating": 4.5}, {"site": null}]}'
+    return {
+        sound[:at] + inserted + sound[at + dropped :]
+        for at in range(len(sound) + 1)
+        for dropped in (0, 1, len(sound))
+        for inserted in ("", *'{}[],:"0.-\\', "\n")
+    }

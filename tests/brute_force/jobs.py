@@ -135,11 +135,24 @@ def read_csv_records(data):
     return [(*position(row), *pick(row, *FIELDS)) for row in data.csv_records]
 
 
+def as_bigint(member):
+    is_number = type(member) in (int, Decimal)
+    return int(member) if is_number and -(2**63) <= int(member) < 2**63 else None
+
+
+def count_page_items(data):
+    for file in data["page_files"]:
+        if r.is_page(file["file_name"]):
+            page = r.json_object(file["body"])
+            declared = (as_bigint((page or {}).get(name)) for name in ("page", "per_page", "total"))
+            yield file["file_name"], page is not None, *declared, len(r.page_items(file))
+
+
 def reconcile_page_totals(data):
     files = sorted(data["page_files"], key=lambda file: file["file_name"])
     pages = [r.json_object(file["body"]) for file in files if r.is_page(file["file_name"])]
     totals = [int(p["total"]) for p in pages if p and type(p.get("total")) in (int, Decimal)]
-    verdict = (totals[0], totals[0] == len(data.items)) if totals else (None, None)
+    verdict = (as_bigint(totals[0]), totals[0] == len(data.items)) if totals else (None, None)
     yield len(pages), len(files) - len(pages), pages.count(None), len(data.items), *verdict
 
 

@@ -12,7 +12,7 @@ from firmroll.schemas import POSITION, RECORD_FIELDS
 from firmroll.settings import WHOLE_FILE_BYTES
 from firmroll.sources import csv_files, json_pages
 from firmroll.sources.folders import Delivery, unpack
-from tests.awkward import BOM, CSV_BODIES
+from tests.awkward import BOM, CSV_BODIES, damaged_pages
 from tests.brute_force import jobs
 from tests.brute_force import records as brute_force
 from tests.helpers import assert_same_rows, frame, write_files
@@ -127,14 +127,7 @@ def test_a_page_of_any_size_gives_all_its_items_and_leaves_the_session_alone(spa
 
 
 def test_a_damaged_page_gives_all_of_its_items_or_none(spark):
-    # A made-up page, corrupted on purpose at every position in several ways.
-    sound = '{"total": 2, "x": {"y": [1]}, "items": [{"id": "c_1", "rating": 4.5}, {"site": null}]}'
-    bodies = {
-        sound[:at] + inserted + sound[at + dropped :]
-        for at in range(len(sound) + 1)
-        for dropped in (0, 1, len(sound))
-        for inserted in ("", *'{}[],:"0.-\\', "\n")
-    }
+    bodies = damaged_pages()
     files = [{"file_name": f"page_{n}.json", "body": body} for n, body in enumerate(sorted(bodies))]
     pages = json_pages.parse_pages(
         frame(spark, "page_files", files).withColumn("text", F.col("body"))
