@@ -1,9 +1,8 @@
-"""The company listing: filters, paging, and answers to a whole log of requests at once."""
+"""The company listing: its order, filters and paging, and the answer to a single request."""
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 from functools import cache
 
@@ -12,13 +11,9 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import site_label
 from firmroll.functions.numbers import paging_number
-from firmroll.functions.text import ngrams
 from firmroll.functions.whitespace import trim
-from firmroll.operators import skew
 from firmroll.operators.ordering import number_rows
-from firmroll.runtime import materialize, run_together
 from firmroll.schemas import RECORD_FIELDS
-from firmroll.settings import SEARCH_BROADCAST_BYTES
 
 DEFAULT_PER_PAGE = 25
 MAX_PER_PAGE = 100
@@ -26,13 +21,10 @@ MAX_PER_PAGE = 100
 # Up to this offset every task can send its own top rows; deeper pages need the matches sorted.
 _SHALLOW_OFFSET = 300
 
-# A searched text is found through one of its substrings, of the greatest of these lengths it has.
-_ANCHOR_LENGTHS = (1, 2, 4, 8)
-# Anchors too many to broadcast still sift the substrings first, as at most this many hashes.
-_ANCHOR_HASHES = 1 << 23
+# No listing has more pages, and a double still holds this number exactly.
+_LAST_PAGE = 1 << 53
 
-_CONDITIONS = ["text", "city", "category"]
-_FIGURES = ("total", "page", "per_page", "total_pages")
+FIGURES = ("total", "page", "per_page", "total_pages")
 
 
 @dataclass(frozen=True)
@@ -84,7 +76,8 @@ def search(
             matches = matches.where(F.col(column) == wanted)
     sent = {"page": F.lit(page).cast("string"), "per_page": F.lit(per_page).cast("string")}
     counted = matches.selectExpr("count(*) AS total").withColumns(sent)
-    total, page, per_page, total_pages = _with_paging(counted).select(*_FIGURES).first()
+    figures = with_paging(with_wished_page(counted)).select(*FIGURES)
+    total, page, per_page, total_pages = figures.first()
 
     order, skipped = listing_order(collation), (page - 1) * per_page
     if skipped <= _SHALLOW_OFFSET:
@@ -119,178 +112,19 @@ def facet_values(companies: DataFrame, cities: DataFrame, categories: DataFrame)
     return names.withColumn("position", position).distinct()
 
 
-def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
-    """Per ``request_id`` the paging figures and the ``items`` of the page it asks for.
-
-    The directory is ranked once and each distinct search is matched once, however often and with
-    whatever pages it was requested. Matches are only counted, per block of ranks. The counts tell
-    which blocks hold a requested page, and only in those are the matches themselves looked up.
-    """
-    wishes = requests.distinct().withColumn("text", F.lower(trim(F.col("q"))))
-    wishes = wishes.fillna("", _CONDITIONS)
-    distinct = wishes.select(_CONDITIONS).distinct()
-    row_bytes = "octet_length(text) + octet_length(city) + octet_length(category) + 64"
-    (listing, size), searches, anchors, search_bytes = run_together(
-        view.sparkSession,
-        lambda: number_rows(view.select(*RECORD_FIELDS), listing_order()),
-        lambda: materialize(distinct.withColumn("search", F.monotonically_increasing_id())),
-        lambda: materialize(_anchors(wishes.where("text <> ''"))),
-        lambda: distinct.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0],
-    )
-
-    # With blocks of the square root of the directory, neither a block nor their list grows large.
-    block = F.expr(f"position div {max(math.isqrt(size), MAX_PER_PAGE)}")
-    few = search_bytes <= SEARCH_BROADCAST_BYTES.of(view.sparkSession)
-    blocks = materialize(_count_matches(listing.withColumn("block", block), searches, anchors, few))
-    totals = blocks.groupBy("search").agg(F.expr("sum(size) AS total"))
-    found = skew.splittable(searches.join(totals, "search", "left").fillna(0, ["total"]))
-    paged = _with_paging(wishes.join(found, _CONDITIONS))
-    paged = materialize(paged.select("request_id", "search", *_FIGURES))
-    page_key = ["search", "page", "per_page"]
-    wanted = paged.where("total > 0").select(*page_key).distinct()
-    contents = skew.splittable(_page_contents(wanted, blocks, searches, listing))
-    answered = paged.join(contents, page_key, "left")
-    return answered.selectExpr("request_id", *_FIGURES, "coalesce(items, array()) AS items")
+def with_wished_page(requests: DataFrame) -> DataFrame:
+    """Read the texts that a client has sent: ``per_page`` clamped, ``page`` as ``wished_page``."""
+    return requests.withColumns(_sent_numbers())
 
 
-def answer_as_json() -> Column:
-    """A row of :func:`answer_requests` as the JSON document that a listing client receives."""
-    answer = F.expr("struct(items, total, page, per_page AS perPage, total_pages AS totalPages)")
-    return F.to_json(answer, {"ignoreNullFields": "false"})
-
-
-def _with_paging(requests: DataFrame) -> DataFrame:
-    for name, figure in _paging_figures().items():
-        requests = requests.withColumn(name, figure)
-    return requests
+def with_paging(wishes: DataFrame) -> DataFrame:
+    """Add ``total_pages`` and the ``page`` that is shown, once the ``total`` of matches is known."""
+    pages = F.expr("greatest((total + per_page - 1) div per_page, 1)")
+    return wishes.withColumns({"total_pages": pages, "page": F.least("wished_page", pages)})
 
 
 @cache
-def _paging_figures() -> dict[str, Column]:
+def _sent_numbers() -> dict[str, Column]:
     per_page = paging_number(F.col("per_page"), DEFAULT_PER_PAGE, F.lit(MAX_PER_PAGE))
-    return {
-        "per_page": per_page.cast("int"),
-        "total_pages": F.expr("greatest((total + per_page - 1) div per_page, 1)"),
-        "page": paging_number(F.col("page"), 1, F.col("total_pages")),
-    }
-
-
-def _anchors(searches: DataFrame) -> DataFrame:
-    """Each searched ``text`` with its ``anchor`` and the ``filters`` that it was combined with.
-
-    The anchor is the substring that the fewest other texts have, which keeps false leads few.
-    """
-    length = "CASE {} END".format(
-        " ".join(f"WHEN length(text) >= {n} THEN {n}" for n in reversed(_ANCHOR_LENGTHS))
-    )
-    # Any substring finds every match, so a few dozen are enough to choose from in a long text.
-    step = "int(length(text) div 32) + 1"
-    filter_in_use = F.expr("struct(city <> '' AS city, category <> '' AS category)")
-    options = (
-        searches.groupBy("text")
-        .agg(F.collect_set(filter_in_use).alias("filters"))
-        .selectExpr("*", f"{length} AS length")
-        .selectExpr("*", f"explode(sequence(1, length(text) - length + 1, {step})) AS start")
-        .selectExpr("text", "filters", "substring(text, start, length) AS anchor")
-    )
-    rivals = options.groupBy("anchor").agg(F.expr("count(*) AS rivals"))
-    return (
-        options.join(skew.splittable(rivals), "anchor")
-        .groupBy("text")
-        .agg(
-            F.expr("min(struct(rivals, anchor)).anchor AS anchor"),
-            F.expr("first(filters) AS filters"),
-        )
-    )
-
-
-def _count_matches(
-    listing: DataFrame, searches: DataFrame, anchors: DataFrame, few_searches: bool
-) -> DataFrame:
-    """Per ``search`` and ``block``: the ``size`` of its matches, and their ``least`` and ``most``.
-
-    Names meet texts on equal substrings, and those hits meet the searches on equal filters, so the
-    work never grows with companies times requests. Hits are summed where they arise. Searches
-    without a text need no names at all, only the counts per city and category.
-    """
-    substrings = F.concat(*(ngrams(F.col("name"), n) for n in _ANCHOR_LENGTHS))
-    offers = listing.withColumn("name", F.lower("name")).withColumn(
-        "anchor", F.explode_outer(substrings)
-    )
-    if few_searches:
-        anchors, searches = F.broadcast(anchors), F.broadcast(searches)
-    else:
-        hashed = F.pmod(F.hash("anchor"), F.lit(_ANCHOR_HASHES))
-        hashes = F.broadcast(anchors.select(hashed.alias("hash")).distinct())
-        offers = offers.join(hashes, hashed == F.col("hash"), "semi")
-
-    place = ("block", "city", "category")
-    one_match = ("1L AS size", "position AS least", "position AS most")
-    by_name = (
-        offers.join(anchors, "anchor")
-        .where("contains(name, text)")
-        .selectExpr(*place, *one_match, "text", "filters")
-    )
-    any_filters = F.expr("array((false, false), (false, true), (true, false), (true, true))")
-    by_place = (
-        listing.groupBy(*place)
-        .agg(F.count("*"), F.min("position"), F.max("position"))
-        .select("*", F.lit(""), any_filters.cast(by_name.schema["filters"].dataType))
-    )
-    return (
-        by_name.union(by_place)
-        .withColumn("filter", F.explode("filters"))
-        .withColumn("city", F.expr("if(filter.city, nullif(city, ''), '')"))
-        .withColumn("category", F.expr("if(filter.category, nullif(category, ''), '')"))
-        .join(searches, _CONDITIONS)
-        .groupBy("search", "block")
-        .agg(*map(F.expr, ("sum(size) AS size", "min(least) AS least", "max(most) AS most")))
-    )
-
-
-def _page_contents(
-    pages: DataFrame, blocks: DataFrame, searches: DataFrame, listing: DataFrame
-) -> DataFrame:
-    """The ``items`` of each distinct ``search``, ``page`` and ``per_page``.
-
-    A match's ``index`` counts the matches before it. Pages and blocks are both ranges of indexes,
-    and find each other through the stretches of ``MAX_PER_PAGE`` indexes that they touch.
-    """
-
-    def stretches(first: str, count: str) -> Column:
-        ends = (f"({index}) div {MAX_PER_PAGE}" for index in (first, f"{first} + {count} - 1"))
-        return F.expr(f"explode(sequence({', '.join(ends)}))")
-
-    pages = pages.withColumn("first", F.expr("(page - 1) * per_page"))
-    so_far = F.sum("size").over(Window.partitionBy("search").orderBy("block"))
-    needed = (
-        blocks.withColumn("before", so_far - F.col("size"))
-        .withColumn("stretch", stretches("before", "size"))
-        .join(
-            pages.withColumn("stretch", stretches("first", "per_page")),
-            ["search", "stretch"],
-            "semi",
-        )
-        .drop("stretch")
-        .distinct()
-    )
-    # One or two matches are known by their bounds. Any more lie somewhere between those.
-    candidates = "explode(if(size = 2, array(least, most), sequence(least, most))) AS position"
-    items = listing.selectExpr(
-        "position", "lower(name) AS lowered", f"struct({', '.join(RECORD_FIELDS)}) AS item"
-    )
-    earlier = F.row_number().over(Window.partitionBy("search", "block").orderBy("position")) - 1
-    indexed = (
-        needed.join(searches, "search")
-        .selectExpr("*", candidates)
-        .join(items, "position")
-        .where("city IN ('', item.city) AND category IN ('', item.category)")
-        .where("contains(lowered, text)")
-        .select("search", (F.col("before") + earlier).alias("index"), "item")
-    )
-    slots = pages.withColumn("index", F.expr("explode(sequence(first, first + per_page - 1))"))
-    return (
-        slots.join(indexed.hint("merge"), ["search", "index"])
-        .groupBy("search", "page", "per_page")
-        .agg(F.expr("sort_array(collect_list(struct(index, item))).item AS items"))
-    )
+    page = paging_number(F.col("page"), 1, F.lit(_LAST_PAGE))
+    return {"per_page": per_page.cast("int"), "wished_page": page}

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.operators import search, similarity
+from firmroll.operators import batch_search, search, similarity
 from firmroll.plans.analytics import COMPANIES_FULL_VIEW_SQL
 from firmroll.plans.inputs import company_view
+from firmroll.runtime import scratch_space
 from firmroll.sources.store import Store, open_tables
 
 
+@scratch_space()
 def answer_search_requests(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -20,8 +22,8 @@ def answer_search_requests(
     """
     tables = open_tables(spark, folder)
     answers = (
-        search.answer_requests(tables["search_requests"], company_view(tables))
-        .withColumns({"company_ids": F.col("items.id"), "answer": search.answer_as_json()})
+        batch_search.answer_requests(tables["search_requests"], company_view(tables))
+        .withColumns({"company_ids": F.col("items.id"), "answer": batch_search.answer_as_json()})
         .drop("items")
     )
     state = Store.at(spark, output, "answers").publish({"answers": answers})

@@ -42,6 +42,9 @@ LIST_PART_SIZE = Limit("spark.firmroll.listPartSize", 8_192)
 # The distinct searches of a log are broadcast up to this measured size, and shuffled beyond it.
 SEARCH_BROADCAST_BYTES = Limit("spark.firmroll.searchBroadcastBytes", 64 << 20)
 
+# The matches of a search are counted in this many ranges of the listing, and so on within a range.
+SEARCH_FAN_OUT = Limit("spark.firmroll.searchFanOut", 256)
+
 # A CSV file or JSON page up to this size is read by one task; a larger one by many tasks.
 WHOLE_FILE_BYTES = Limit("spark.firmroll.wholeFileBytes", 32 << 20)
 

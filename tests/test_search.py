@@ -1,15 +1,20 @@
 """Single searches, and the documents that the answers to a log are published as."""
 
 import json
+import random
 
 import pytest
 
+from firmroll.operators.batch_search import select_ranks
 from firmroll.operators.directory import full_view
 from firmroll.operators.search import search
 from firmroll.plans.inputs import company_view
 from firmroll.plans.listing import answer_search_requests
+from firmroll.settings import SEARCH_BROADCAST_BYTES, SEARCH_FAN_OUT
 from firmroll.sources.store import open_tables
-from tests.helpers import at, company, frame, write_tables
+from tests.brute_force import jobs
+from tests.brute_force.dataset import Dataset
+from tests.helpers import assert_same_rows, at, company, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +75,45 @@ def test_logged_requests_get_the_answers_of_single_ones(spark, folder, view, tmp
     singles = search(view, "сфер", page=5, per_page=97), search(view, "%")
     for answer, single in zip(answers[4:], singles, strict=True):
         assert json.loads(answer.answer) == json.loads(single.as_json())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
+def test_pages_are_found_through_several_levels_of_compiled_code(
+    spark, configure, tmp_path, broadcast_bytes
+):
+    configure({"spark.sql.codegen.fallback": False})
+    configure({SEARCH_FAN_OUT: 9, SEARCH_BROADCAST_BYTES: broadcast_bytes})
+    pick = random.Random(3)
+    companies = [
+        company(n, name="".join(pick.choices("абв", k=6)), city_id=n % 3, category_id=n % 40)
+        for n in range(728)
+    ]
+    choices = {
+        "q": [None, "а", "Аб", "вба", "абвб", "ааабв", "нет"],
+        "city": [None, "Тула", "Орёл"],
+        "category": ["", "", "Кафе"],
+        "page": [None, "2", "7", "30", "1e99"],
+        "per_page": ["1", "7", None, "100"],
+    }
+    requests = [
+        {"request_id": n, **{name: pick.choice(values) for name, values in choices.items()}}
+        for n in range(600)
+    ]
+    places = {"cities": [{"id": 1, "name": "Тула"}], "categories": [{"id": 1, "name": "Кафе"}]}
+    folder = write_tables(tmp_path, companies=companies, search_requests=requests, **places)
+    expected = jobs.answer_search_requests(Dataset(folder))
+    assert_same_rows(answer_search_requests(spark, folder), expected)
+
+
+def test_what_is_stored_for_a_page_grows_with_the_logarithm_of_the_directory(spark, configure):
+    configure({SEARCH_FAN_OUT: 64})
+    wish = "'' AS city", "'' AS category", "7L AS wished_page", "10 AS per_page"
+    wishes = spark.range(1).selectExpr("explode(array('', 'a')) AS text", *wish)
+
+    def stored(size):
+        row = "id + 1 AS position", "'a' AS name", "'x' AS city", "'y' AS category"
+        listing = spark.range(size).selectExpr(*row)
+        return [level.count() for level in select_ranks(wishes, listing, size)]
+
+    # Positions 61 to 70 lie in two nodes of 64, and in one node of each level above.
+    assert (stored(2_000), stored(200_000)) == ([4, 20], [2, 4, 20])
