@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from firmroll import catalog
 from firmroll.operators import search
 from firmroll.plans import daily, loading, report, staging
+from firmroll.plans.export import write_export
 from firmroll.plans.inputs import company_view
 from firmroll.plans.views import create_views
 from firmroll.session import build_session
@@ -95,6 +96,14 @@ def _report(arguments: argparse.Namespace) -> None:
     print(report.document_path(report.write_report(state, output)))
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Write the directory as JSON pages and as CSV files, and print their two folders."""
+    store = Store(build_session(), arguments.store)
+    output = Store(store.spark, arguments.output or f"{store.root}/export")
+    for delivery in write_export(open_tables(store.spark, store.root), output):
+        print(delivery.folder)
+
+
 def _search(arguments: argparse.Namespace) -> None:
     """Print one page of the listing as JSON."""
     view = company_view(open_tables(build_session(), arguments.store))
@@ -210,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     of_export.add_argument("--strict-spans", action="store_true", help=purpose)
     command("load-daily", _load_daily, "store", "days")
     command("report", _report, "store").add_argument("--output", help="default: STORE/report")
+    command("export", _export, "store").add_argument("--output", help="default: STORE/export")
 
     searching = command("search", _search, "store")
     searching.add_argument("-q", help="text to find in names")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.numbers import percent
+from firmroll.operators import cleaning, skew
 from firmroll.operators.analytics import rank_summary
 from firmroll.operators.ordering import (
     lists_in_parts,
@@ -14,6 +15,7 @@ from firmroll.operators.ordering import (
     numbered_parts,
     whole_lists,
 )
+from firmroll.schemas import DIMENSIONS
 
 _ID_LIST = {"ids": ", "}
 
@@ -84,6 +86,38 @@ def run_history(runs: DataFrame) -> DataFrame:
     return numbered.selectExpr("run_id", "position", *listed)
 
 
+def recheck_fixes(fixes: DataFrame, city_aliases: DataFrame, view: DataFrame) -> DataFrame:
+    """Each journalled correction, held against today's rules and the published company.
+
+    The old value is cleaned as the only cell of a record, which gives its ``cleaned_value`` and
+    tells whether the very correction is ``reproduced``. The ``state`` is CURRENT if the company
+    holds that value, DIFFERENT if it holds another, NO_COMPANY, or UNCHECKABLE for a row without an
+    old value or of a field that cleaning does not correct.
+    """
+    fields = cleaning.FIXED_FIELDS
+    by_field = " ".join(f"WHEN '{name}' THEN string({{0}}{name})" for name in fields)
+    journalled = F.struct("field", "fix_code", "old_value", "new_value")
+    entries = fixes.withColumnRenamed("id", "fix_id")
+    cells = {name: F.when(F.col("field") == name, F.col("old_value")) for name in fields}
+    others = [name for name in fields if name not in DIMENSIONS]
+    redone = cleaning.clean_cities(entries.withColumns(cells), city_aliases, others).select(
+        *entries.columns,
+        F.expr(f"CASE field {by_field.format('')} END AS cleaned_value"),
+        F.exists(cleaning.fixes(), lambda fix: fix == journalled).alias("reproduced"),
+    )
+    published = view.select(F.col("id").alias("external_id"), F.struct(*fields).alias("company"))
+    counts = skew.KeyCounts(entries, ["fix_id"], ["external_id"])
+    held = F.expr(f"CASE field {by_field.format('company.')} END")
+    state = (
+        F.when(F.isnull("old_value") | ~F.col("field").isin(*fields), "UNCHECKABLE")
+        .when(F.isnull("company"), "NO_COMPANY")
+        .when(held.eqNullSafe(F.col("cleaned_value")), "CURRENT")
+        .otherwise("DIFFERENT")
+    )
+    shown = "fix_id", "external_id", "field", "fix_code", "cleaned_value", "reproduced"
+    return counts.join(redone, published, ["external_id"]).select(*shown, state.alias("state"))
+
+
 def run_totals(runs: DataFrame) -> DataFrame:
     """Per source, the rows that all its loads together read, inserted, updated and rejected."""
     counts = ("rows_read", "rows_inserted", "rows_updated", "rows_rejected")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import audit, integrity
+from firmroll.plans.inputs import company_view
 from firmroll.sources.store import open_tables
 
 
@@ -43,6 +44,12 @@ def fix_details(spark: SparkSession, folder: str) -> DataFrame:
     return audit.fix_details(audit.of_csv_files(open_tables(spark, folder)["load_fixes"]))
 
 
+def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """For every correction, whether today's rules still make it and its company still holds it."""
+    tables = open_tables(spark, folder)
+    return audit.recheck_fixes(tables["load_fixes"], tables["city_aliases"], company_view(tables))
+
+
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     """The loads in the order of the run log, with what each read, stored and quarantined."""
     return audit.run_history(open_tables(spark, folder)["load_runs"])

@@ -137,6 +137,18 @@ def quote_findings(delivery: Delivery) -> DataFrame:
     )
 
 
+def as_files(numbered: DataFrame, per_file: int) -> DataFrame:
+    """``file_name`` and ``body`` of the CSV files for records with a ``position`` from 1.
+
+    Each has the expected header and CRLF line ends. Line breaks within values stay as they are.
+    """
+    cells = F.concat_ws(",", *(syntax.quote(F.col(field)) for field in RECORD_FIELDS))
+    lines = F.sort_array(F.collect_list(F.struct("position", cells.alias("line"))))["line"]
+    body = F.concat_ws("\r\n", F.lit(",".join(RECORD_FIELDS)), lines, F.lit(""))
+    name = F.expr(f"format_string('companies_%06d.csv', (position - 1) div {per_file} + 1)")
+    return numbered.groupBy(name.alias("file_name")).agg(body.alias("body"))
+
+
 def write_per_source_file(records: DataFrame, folder: str) -> None:
     """Write records as CSV in their order, with a folder ``feed=<name>`` for each ``source_file``.
 

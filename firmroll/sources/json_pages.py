@@ -147,6 +147,21 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return pages.where("is_page").select("file_name", "readable", *declared, "item_count")
 
 
+def as_pages(numbered: DataFrame, total: int, per_page: int) -> DataFrame:
+    """``file_name`` and ``body`` of the pages for ``total`` records with a ``position`` from 1."""
+    item = F.struct(*RECORD_FIELDS).alias("item")
+    items = F.sort_array(F.collect_list(F.struct("position", item)))
+    page = F.expr(f"struct(page, {per_page} AS per_page, {total} AS total, items)")
+    return (
+        numbered.groupBy(F.expr(f"(position - 1) div {per_page} + 1 AS page"))
+        .agg(items["item"].alias("items"))
+        .select(
+            F.format_string("page_%03d.json", "page").alias("file_name"),
+            F.to_json(page, {"ignoreNullFields": "false"}).alias("body"),
+        )
+    )
+
+
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
     """The projections of :func:`parse_pages`; each may read the columns of those before it."""

@@ -2,7 +2,7 @@
 
 import duckdb
 
-from firmroll.plans import analytics, audit, listing, report
+from firmroll.plans import analytics, audit, export, listing, report
 from firmroll.schemas import TABLES
 from tests.brute_force import jobs, laws
 from tests.brute_force.dataset import Dataset
@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, rows_of
 
 SPECIFICATIONS = {
     name.removesuffix("_SQL").lower(): statement
-    for module in (analytics, audit, listing, report)
+    for module in (analytics, audit, export, listing, report)
     for name, statement in vars(module).items()
     if name.endswith("_SQL") and not name.startswith("_")
 }

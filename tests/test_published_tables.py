@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from firmroll.operators import profiling
 from firmroll.operators.directory import with_names
-from firmroll.plans import analytics, deliveries, loading, matching, screening
+from firmroll.plans import analytics, deliveries, export, history, loading, matching, screening
+from firmroll.plans.report import document_path, publish_report_document
 from firmroll.sources import markdown
 from firmroll.sources.store import open_tables
 from tests.brute_force import records as r
@@ -121,6 +122,48 @@ def test_retired_companies_are_kept_whole_and_a_second_run_retires_nobody(run, t
     assert_same_rows(together, open_tables(state.spark, folder)["companies"])
 
 
+def test_an_export_is_read_by_standard_parsers_and_replaces_the_one_before(run, tmp_path):
+    odd = ['a "b", c', "x\ny\r\nz\r", " \t\\n\\ ", '"', "\x00😀", "я" * 30_000]
+    companies = [company(n, name=odd[n % 6], phone=odd[n % 5], rating="4.0") for n in range(120)]
+    run(export.export_directory, write_tables(tmp_path / "more", companies=companies))
+    fewer = write_tables(tmp_path / "fewer", companies=companies[:60])
+    returned, state = run(export.export_directory, fewer)
+    expected = [{field: row.get(field) for field in r.FIELDS} for row in companies[:60]]
+    assert_same_rows([row[2:] for row in returned], expected * 2)
+
+    def files(note):
+        return sorted(Path(state.notes[note].removeprefix("file:")).iterdir())
+
+    assert {file.name: json.loads(file.read_bytes()) for file in files("json_export")} == {
+        "page_001.json": {"page": 1, "per_page": 50, "total": 60, "items": expected[:50]},
+        "page_002.json": {"page": 2, "per_page": 50, "total": 60, "items": expected[50:]},
+    }
+    [body] = (file.read_bytes().decode() for file in files("csv_export"))
+    assert body.startswith(",".join(r.FIELDS) + "\r\n") and body.endswith("\r\n")
+    cells = [["" if value is None else str(value) for value in row.values()] for row in expected]
+    assert r.csv_cells(body)[1:] == cells
+
+
+def test_a_history_replaces_the_one_before(run, tmp_path):
+    for numbers in ([1, 2], [3]):
+        folder = write_tables(tmp_path / str(numbers[0]), companies=list(map(company, numbers)))
+        returned, state = run(history.company_history, folder)
+        assert [row[0] for row in sorted(returned)] == [f"c_00000{n}" for n in numbers]
+        assert_same_rows(state["company_history"], returned)
+
+
+def test_a_second_document_has_its_own_summary_and_lists(run, tmp_path):
+    pages = []
+    for size in (7, 4):
+        companies = [company(n, site="https://shared.example") for n in range(size)]
+        folder = write_tables(tmp_path / str(size), companies=companies)
+        [(section, _, line)], state = run(publish_report_document, folder)
+        pages.append(Path(document_path(state).removeprefix("file:")))
+        assert line.count("(ООО") == size
+        assert f"1 row: [part 1]({section}/part-000001.md)" in pages[-1].read_text()
+    assert "| 7 | 7 | 0 |" in pages[0].read_text() and "| 4 | 4 | 0 |" in pages[1].read_text()
+
+
 def test_a_long_table_is_printed_whole_in_parts_with_headings(spark, like_a_cluster, tmp_path):
     rows = spark.range(3000).selectExpr("id", "if(id > 0, repeat('a|\\n', 100), NULL) AS text")
     parts = markdown.write_table(rows, [F.desc("id")], str(tmp_path), "long")
