@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.llm import (
+    alignment,
     decontamination,
     language_id,
+    line_dedup,
     near_duplicates,
     packing,
     perplexity,
     personal_data,
+    prefix_trie,
     quality_rules,
     secret_scan,
     sharding,
@@ -21,6 +28,8 @@ from firmroll.llm import (
 )
 from firmroll.llm.corpus import read_documents, read_table
 from firmroll.llm.personal_data_kinds import BASE_KINDS
+from firmroll.llm.token_pairs import TokenizerPair
+from firmroll.operators.ordering import lists_in_parts
 from firmroll.runtime import new_folder, spool
 
 
@@ -124,6 +133,64 @@ def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(documents, spans, base_kinds, ["rank", "kind", "start"])
 
 
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each shared line only in its first document; count the lines and digest the rest."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, folder)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def list_shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the trie of the conversations, and list its nodes."""
+    return describe_trie(prefix_trie.build_trie(read_table(spark, folder, "conversations")))
+
+
+def describe_trie(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """The nodes with ``ends_sha256``, a digest of the ids of the conversations that end there.
+
+    The ids are ascending and joined by commas. All tasks write them out, in parts of bounded size.
+    SHA-256 cannot be computed in pieces, so a node's parts then stream through one digest in turn.
+    """
+    node = ["conv_id", "depth"]
+
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def digested(key: tuple[int, int], parts: Iterator[dict]) -> dict:
+            digest = hashlib.sha256(next(parts)["ids"].encode())
+            for part in parts:
+                digest.update(f",{part['ids']}".encode())
+            return {**dict(zip(node, key)), "digest": digest.hexdigest()}
+
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digests = (digested(*group) for group in groupby(rows, itemgetter(*node)))
+        while some := list(islice(digests, 10_000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    shared = trie.nodes.where("n_convs > 1")
+    members = trie.ends.where("NOT single").withColumn("ids", F.col("member").cast("string"))
+    parts = lists_in_parts(members, node, ["member"], {"ids": ","})
+    in_order = parts.repartition(*node).sortWithinPartitions(*node, "part")
+    digests = in_order.mapInArrow(digest_parts, "conv_id long, depth long, digest string")
+    alone = "sha2(if(n_convs = 1 AND n_children = 0, string(conv_id), ''), 256)"
+    return (
+        trie.nodes.where("n_convs = 1")
+        .unionByName(shared.join(digests, node, "left"), allowMissingColumns=True)
+        .selectExpr(*trie.nodes.columns, f"coalesce(digest, {alone}) AS ends_sha256")
+    )
+
+
+def align_tokenizers(
+    spark: SparkSession, folder: str, byte_level: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document; count its links, and digest its groups of tokens."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    pair = TokenizerPair.load(byte_level, piece_model)
+    aligned = alignment.align_corpus(read_documents(spark, folder), pair, condense=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def _span_report(
     documents: DataFrame,
     spans: DataFrame,
@@ -154,3 +221,26 @@ def _span_report(
             *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
         )
     )
+
+
+# The same result in DuckDB's SQL, as a specification that the tests hold the job to.
+
+DEDUP_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -1,10 +1,14 @@
 """The operators' definitions in plain Python, without regard for speed."""
 
+import hashlib
 import math
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -135,3 +139,105 @@ class KneserNey:
 
     def log_probability(self, grams):
         return sum(math.log(self.probability(gram)) for gram in grams)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def without_repeated_lines(texts, least_documents=2, least_length=10):
+    """For ``{id: text}``: the remaining text, and the numbers of all lines and of dropped ones."""
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").translate(ASCII_LOWER)
+
+    lines, holders = {n: (text or "").split("\n") for n, text in texts.items()}, defaultdict(set)
+    for doc_id in lines:
+        for line in lines[doc_id]:
+            holders[key(line)].add(doc_id)
+
+    def result(doc_id):
+        def stays(line):
+            found = holders[key(line)]
+            repeated = len(key(line)) >= least_length and len(found) >= least_documents
+            return not repeated or doc_id == min(found)
+
+        kept = list(filter(stays, lines[doc_id]))
+        return "\n".join(kept), len(lines[doc_id]), len(lines[doc_id]) - len(kept)
+
+    return {doc_id: result(doc_id) for doc_id in texts}
+
+
+def conversations_of(rows):
+    """The turns of each conversation in order, from rows of id, turn, role and text."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: tuple(turn[2:] for turn in sorted(own)) for conv_id, own in turns.items()}
+
+
+def trie_nodes(conversations):
+    """The figures of every node, found by walking the trie of ``{id: turns}``."""
+    nodes = []
+
+    def visit(members, depth, parent, text):
+        branches = defaultdict(list)
+        for member in members:
+            branches[conversations[member][depth : depth + 1]].append(member)
+        ends = ",".join(map(str, sorted(branches.pop((), []))))
+        below = [visit(ids, depth + 1, min(members), turn[1]) for (turn,), ids in branches.items()]
+        leaves = sum(child[0] for child in below) or 1
+        saved = sum(child[1] for child in below) + (len(members) - 1) * len(words_of(text))
+        figures = len(members), len(below), leaves, saved
+        nodes.append((min(members), depth, parent, *figures, sha256(ends)))
+        return leaves, saved
+
+    if conversations:
+        visit(list(conversations), 0, None, "")
+    return nodes
+
+
+class PlainAligner:
+    """Tokenizes whole texts, and compares the bytes of their tokens."""
+
+    def __init__(self, pair):
+        self.a = Tokenizer.from_str(pair.byte_level)
+        self.a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_proto=pair.piece_model)
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in printable]
+        self.byte_of = {chr(byte): byte for byte in printable}
+        self.byte_of.update((chr(code), byte) for code, byte in enumerate(others, 256))
+
+    def align(self, text):
+        """The ids of both sides, and the links as two indexes and whether both tokens end there."""
+        a = self.a.encode(f" {text}", add_special_tokens=False).ids if text else []
+        b = self.b.encode(text or "")
+        a_bytes = [bytes(map(self.byte_of.get, self.a.id_to_token(token))) for token in a]
+        b_bytes = [
+            bytes([int(piece[1:-1], 16)]) if self.b.is_byte(n) else piece.replace("▁", " ").encode()
+            for n, piece in zip(b, map(self.b.id_to_piece, b))
+        ]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
+            return [], [], []
+        owners = ([n for n, token in enumerate(side) for _ in token] for side in (a_bytes, b_bytes))
+        links = set(zip(*owners))
+        return a, b, [(i, j, not {(i + 1, j), (i, j + 1)} & links) for i, j in sorted(links)]
+
+    def figures(self, texts):
+        """For ``{id: text}``: tokens of both sides, groups, links, best links, counts, and text."""
+        aligned = {doc_id: self.align(text) for doc_id, text in texts.items()}
+        pairs = {n: [(a[i], b[j]) for i, j, _ in links] for n, (a, b, links) in aligned.items()}
+        counts = Counter(pair for own in pairs.values() for pair in set(own))
+        highest = {pair[0]: count for pair, count in reversed(counts.most_common())}
+
+        def describe(doc_id, a, b, links):
+            cuts = [(0, 0)] + [(i + 1, j + 1) for i, j, is_cut in links if is_cut]
+            groups = [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(cuts)]
+            text = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+            best = sum(counts[pair] == highest[pair[0]] for pair in pairs[doc_id])
+            count_sum = sum(map(counts.get, pairs[doc_id]))
+            return len(a), len(b), len(groups), len(links), best, count_sum, text
+
+        return {doc_id: describe(doc_id, *found) for doc_id, found in aligned.items()}
