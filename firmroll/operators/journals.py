@@ -82,7 +82,7 @@ def quarantine_rows(screened: DataFrame) -> DataFrame:
 
 
 def correction_rows(screened: DataFrame) -> DataFrame:
-    """New ``load_fixes`` rows, one per fix of an accepted record, with its ``place`` in the file."""
+    """New ``load_fixes`` rows, one per fix of an accepted record, with their ``place``."""
     return (
         accepted(screened)
         .selectExpr(*POSITION, "id AS external_id", "posexplode(fixes) AS (step, fix)")

@@ -118,7 +118,7 @@ def with_wished_page(requests: DataFrame) -> DataFrame:
 
 
 def with_paging(wishes: DataFrame) -> DataFrame:
-    """Add ``total_pages`` and the ``page`` that is shown, once the ``total`` of matches is known."""
+    """Add ``total_pages`` and the ``page`` that is shown, given the ``total`` of matches."""
     pages = F.expr("greatest((total + per_page - 1) div per_page, 1)")
     return wishes.withColumns({"total_pages": pages, "page": F.least("wished_page", pages)})
 

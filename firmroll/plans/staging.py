@@ -30,7 +30,7 @@ _JOURNALS = {
 
 @dataclass(frozen=True)
 class Upserted:
-    """How many companies were ``inserted`` and ``updated``, and how many updates ``changed`` one."""
+    """The companies ``inserted`` and ``updated``, and how many updates ``changed`` a value."""
 
     inserted: int
     updated: int = 0

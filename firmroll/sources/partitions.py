@@ -27,7 +27,7 @@ MOST_BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows with an equal value of the SQL expression ``key`` share a bucket, sorted by ``order``."""
+    """Rows that agree in the SQL expression ``key`` share a bucket, sorted by ``order``."""
 
     key: str
     order: tuple[str, ...]
