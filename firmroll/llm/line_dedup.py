@@ -57,7 +57,8 @@ def drop_repeated_lines(
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
     text = F.when(F.isnull("dropped"), F.col("text")).otherwise(let(lines, reassembled))
-    return texts.join(drops, "doc_id", "left").select(
+    # The drops grow with the corpus and are never broadcast. Hashing them spares the texts a sort.
+    return texts.join(drops.hint("shuffle_hash"), "doc_id", "left").select(
         "doc_id",
         text.alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
