@@ -12,7 +12,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +21,19 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from firmroll.llm.byte_pairs import rank_encoder
+
 _SPACE, _PIECE_SPACE = ord(" "), "▁"
 # No character that starts with one of these bytes is white space, in ASCII or beyond.
 _STARTS_VISIBLE = np.array([b > _SPACE and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
+# A word that can stand next to any other, made of alphabets and punctuation so long established
+# that no two libraries disagree on which of its characters are letters.
+_ESTABLISHED = r"!-~\x{A1}-\x{52F}\x{2010}-\x{2027}"
+_ORDINARY = rf"^ [{_ESTABLISHED}][\n{_ESTABLISHED}]*$"
+
 _WORDS_REMEMBERED = 1 << 20
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 32
 _IDS = pa.list_(pa.int32())
 
 
@@ -43,7 +50,7 @@ class Tokens:
     firsts: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class TokenizerPair:
     """A, a byte-level BPE of the tokenizers library, and B, a SentencePiece model: their files."""
 
@@ -77,7 +84,9 @@ class PairEncoder:
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pair.piece_model)
         entries = [self._a.id_to_token(token) for token in range(self._a.get_vocab_size())]
         pieces = self._b.id_to_piece(list(range(self._b.get_piece_size())))
-        _require_word_boundaries(json.loads(pair.byte_level), entries, pieces)
+        settings = json.loads(pair.byte_level)
+        _require_word_boundaries(settings, entries, pieces)
+        self._a_by_ranks = rank_encoder(_ranks(settings["model"]))
         self.vocabulary = max(len(entries), len(pieces))
         self._b_bytes = pa.array(map(_piece_bytes, pieces), pa.binary())
         # A byte-level entry has one character for each of its bytes.
@@ -103,7 +112,8 @@ class PairEncoder:
         def tokens(side: str) -> Tokens:
             lists = found[side].combine_chunks().take(index)
             ids = lists.flatten().to_numpy()
-            return Tokens(ids, np.cumsum(self._lengths[side][ids]), lists.offsets.to_numpy())
+            ends = np.cumsum(self._lengths[side].take(ids), dtype=np.int32)
+            return Tokens(ids, ends, lists.offsets.to_numpy())
 
         return tokens("a"), tokens("b"), counts
 
@@ -114,27 +124,38 @@ class PairEncoder:
         wanted = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        if len(new := np.flatnonzero(rows < 0)):
-            rows[new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_tables([self._known, self._tokenize(words.take(new))])
+        new = np.flatnonzero(rows < 0)
+        ordinary = np.array(pc.match_substring_regex(words.take(new).cast(pa.string()), _ORDINARY))
+        for some, tokenize in ((new[ordinary], self._in_runs), (new[~ordinary], self._singly)):
+            if len(some):
+                rows[some] = len(self._known) + np.arange(len(some))
+                self._known = pa.concat_tables([self._known, tokenize(words.take(some))])
         return self._known.select(["a", "b"]).take(rows)
 
-    def _tokenize(self, words: pa.Array) -> pa.Table:
+    def _singly(self, words: pa.Array) -> pa.Table:
         """Each ``word`` with its ids by ``a`` and by ``b``; the latter null if they misspell it."""
         texts = words.cast(pa.string()).to_pylist()
+        a = [word.ids for word in self._a.encode_batch_fast(texts, add_special_tokens=False)]
         b = pa.array(self._b.encode([text[1:] for text in texts], num_threads=1), _IDS)
         spelled = pa.ListArray.from_arrays(b.offsets, self._b_bytes.take(b.values))
         b = pc.if_else(pc.equal(pc.binary_join(spelled, b""), words), b, None)
+        return pa.table({"word": words, "a": pa.array(a, _IDS), "b": b})
+
+    def _in_runs(self, words: pa.Array) -> pa.Table:
+        """The same for ordinary words, many to a call, and with A as a quicker table of ranks."""
+        offsets, data = np.r_[0, np.cumsum(pc.binary_length(words).to_numpy())], words.buffers()[2]
+        borders = np.r_[offsets[:-1:_WORDS_PER_CALL], offsets[-1]]
+        runs = _cut(data, borders).cast(pa.string()).to_pylist()
+        sides = map(self._a_by_ranks, runs), self._b.encode([r[1:] for r in runs], num_threads=1)
+        a, b = (np.fromiter(chain.from_iterable(side), np.int32) for side in sides)
+        if self._b_bytes.take(b).buffers()[2] != data:
+            return self._singly(words)
 
-        # Many words go into one call, except that each which starts with white space begins one.
-        offsets = np.r_[0, np.cumsum(pc.binary_length(words).to_numpy())]
-        begins = ~_STARTS_VISIBLE[np.frombuffer(words.buffers()[2], np.uint8)[offsets[:-1] + 1]]
-        begins[::_WORDS_PER_CALL] = True
-        runs = _cut(words.buffers()[2], offsets[np.r_[begins, True]]).cast(pa.string()).to_pylist()
-        encoded = (self._a.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
-        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
-        firsts = np.searchsorted(np.cumsum(self._lengths["a"][ids]), offsets, side="right")
-        return pa.table({"word": words, "a": pa.ListArray.from_arrays(firsts, ids), "b": b})
+        def per_word(side: str, ids: np.ndarray) -> pa.Array:
+            ends = np.cumsum(self._lengths[side][ids])
+            return pa.ListArray.from_arrays(np.searchsorted(ends, offsets, side="right"), ids)
+
+        return pa.table({"word": words, "a": per_word("a", a), "b": per_word("b", b)})
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -154,6 +175,18 @@ def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _ranks(model: dict) -> dict[bytes, int]:
+    """The id of each byte and of each merge's result. Those must rise from merge to merge."""
+    # In a byte-level entry, a visible byte stands for itself and the others count on from U+0100.
+    hidden = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
+    to_latin_1 = dict(enumerate(hidden, 0x100))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if any(model["vocab"][one] >= model["vocab"][other] for one, other in pairwise(merged)):
+        raise ValueError("the ids of A must be in the order of its merges")
+    entries = tokenizers.pre_tokenizers.ByteLevel.alphabet() + merged
+    return {e.translate(to_latin_1).encode("latin-1"): model["vocab"][e] for e in entries}
+
+
 def _piece_bytes(piece: str) -> bytes:
     if byte := re.fullmatch("<0x([0-9A-F]{2})>", piece):
         return bytes.fromhex(byte[1])

@@ -50,6 +50,14 @@ def test_any_batch_gets_the_tokens_and_links_of_its_whole_texts(pair, plain, bat
     assert list(zip(aligned.link_a, aligned.link_b, aligned.is_cut)) == links
 
 
+def test_the_table_of_ranks_agrees_on_every_entry_and_every_ordinary_character(pair, plain):
+    entries = plain.a.decode_batch([[token] for token in range(50_256)])
+    signs = [f"a{c}'s 1{c}1" for c in map(chr, [*range(0x21, 0x600), *range(0x2000, 0x2030)])]
+    text = " ".join([*entries, *(f"1{entry}" for entry in entries), *signs]).replace("▁", "")
+    a, _, _ = pair.encoder.encode(pa.array([text]))
+    assert a.ids.tolist() == plain.a.encode(f" {text}", add_special_tokens=False).ids
+
+
 def test_forgetting_words_changes_no_token(pair, plain, monkeypatch):
     monkeypatch.setattr(token_pairs, "_WORDS_REMEMBERED", 50)
     encoder = token_pairs.PairEncoder(pair)
