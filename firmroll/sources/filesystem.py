@@ -64,6 +64,12 @@ class Location:
         if not self._fs.rename(self._path, self._new_path(self._path.getParent(), name)):
             raise OSError(f"cannot rename {self.uri} to {name}")
 
+    def move_to(self, path: str) -> None:
+        """Move this file or folder to a new path on the same file system."""
+        target = self._new_path(path)
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path, target)):
+            raise OSError(f"cannot move {self.uri} to {path}")
+
     def remove(self) -> None:
         """Delete this folder with all that it holds. Only for scratch folders of this run."""
         self._fs.delete(self._path, True)

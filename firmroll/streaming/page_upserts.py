@@ -22,9 +22,10 @@ from firmroll.plans.inputs import archive, company_view
 from firmroll.runtime import materialize, new_folder, run_together, scratch_space
 from firmroll.schemas import JSON_SOURCE, VALUE_FIELDS
 from firmroll.sources import json_pages
-from firmroll.sources.folders import unpack
+from firmroll.sources.filesystem import Location
+from firmroll.sources.folders import Delivery, unpack
 from firmroll.sources.store import Store, Transaction, open_tables
-from firmroll.streaming.runner import catch_up, into_store, periods
+from firmroll.streaming.runner import catch_up, into_store, period_of
 
 # Which page each company's values were taken from. It only grows; the greatest version counts.
 VERSIONS = "page_versions"
@@ -66,9 +67,11 @@ def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = open_tables(spark, folder), Store.at(spark, None, "replay")
     staging.prepare_store(store, tables)
     inbox, fetch_log = new_folder(spark, "inbox"), tables["page_files"].drop("body")
-    for period in periods(fetch_log, "fetched_at"):
-        delivery = unpack(archive(tables, "page_files").where(period), inbox)
-        work_off(store, delivery.arrivals(), fetch_log)
+    pages = archive(tables, "page_files").withColumn("period", period_of(fetch_log, "fetched_at"))
+    due = Location(spark, unpack(pages, f"{inbox}-due", subfolder="period").folder)
+    for period, files in enumerate(due.find("*")):
+        Location(spark, files).move_to(f"{inbox}/{period}")
+        work_off(store, Delivery(spark, f"{inbox}/*", escaped=True).arrivals(), fetch_log)
     return company_view(store.snapshot()).drop("created_at", "updated_at")
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
-from itertools import pairwise
-from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from firmroll.plans.staging import prepare_store
 from firmroll.runtime import new_folder, scratch_space
 from firmroll.schemas import TABLES
 from firmroll.settings import BATCH_BYTES
+from firmroll.sources.filesystem import Location
 from firmroll.sources.folders import stream_options
 from firmroll.sources.store import Snapshot, Store, Transaction
 from firmroll.sources.tables import Tables
@@ -23,7 +22,7 @@ from firmroll.sources.tables import Tables
 # What every stream offers: given a store and the arriving rows, a writer that is ready to start.
 Follower = Callable[[Store, DataFrame], DataStreamWriter]
 
-_LEAST_PERIODS = 3
+LEAST_PERIODS = 3
 
 
 def feed_arrivals(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
@@ -67,12 +66,20 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def periods(rows: DataFrame, clock: str, count: int = _LEAST_PERIODS) -> list[Column]:
-    """Conditions that cut ``rows`` into consecutive periods of about equally many rows."""
+def period_of(rows: DataFrame, clock: str, count: int = LEAST_PERIODS) -> Column:
+    """A row's number, from 0, among ``count`` consecutive periods of about equally many rows."""
     time = F.unix_micros(clock)
     shares = [index / count for index in range(1, count)]
-    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
-    return [(time > since) & (time <= until) for since, until in pairwise([-inf, *cuts, inf])]
+    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.03 / count)
+
+    def bisected(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        earlier = F.when(time <= cuts[middle], bisected(first, middle))
+        return earlier.otherwise(bisected(middle + 1, last))
+
+    return bisected(0, len(cuts))
 
 
 def replay_feed(tables: Tables, follow: Follower) -> Snapshot:
@@ -80,13 +87,19 @@ def replay_feed(tables: Tables, follow: Follower) -> Snapshot:
 
     The stream works on a new copy of the directory. It is stopped after each period and resumed
     from its checkpoint, just as a scheduler would run it. A period's files are not in the order of
-    arrival, so each period is one batch, and a larger archive is cut into more of them.
+    arrival, so each period is one batch, and a larger archive is cut into more of them. One pass
+    writes them all, and a period arrives by being moved into the inbox.
     """
     spark = tables.spark
     store, inbox = Store.at(spark, None, "replay"), new_folder(spark, "inbox")
     prepare_store(store, tables)
-    count = _LEAST_PERIODS + tables.size("export_rows") // BATCH_BYTES.of(spark)
-    for period in periods(tables["export_rows"], "received_at", count):
-        feed(tables).where(period).write.mode("append").parquet(inbox)
-        catch_up(follow(store, feed_arrivals(spark, inbox, maxBytesPerTrigger=sys.maxsize)))
+    count = LEAST_PERIODS + tables.size("export_rows") // BATCH_BYTES.of(spark)
+    number = period_of(tables["export_rows"], "received_at", count)
+    feed(tables).withColumn("period", number).write.partitionBy("period").parquet(f"{inbox}-due")
+    for period in range(count):
+        if (due := Location(spark, f"{inbox}-due/period={period}")).exists():
+            due.move_to(f"{inbox}/{period}")
+        else:
+            tables["export_rows"].limit(0).write.parquet(f"{inbox}/{period}")
+        catch_up(follow(store, feed_arrivals(spark, f"{inbox}/*", maxBytesPerTrigger=sys.maxsize)))
     return store.snapshot()
