@@ -208,6 +208,20 @@ def check_csv_quotes(data):
                 yield file["file_name"], row_no, "RAGGED_SPAN", *shape
 
 
+def audit_corrections(data):
+    for fix in data["load_fixes"]:
+        field, shown = fix["field"], pick(fix, "id", "external_id", "field", "fix_code")
+        if fix["old_value"] is None or field not in set(FIELDS) - {"reviews_count"}:
+            yield *shown, None, False, "UNCHECKABLE"
+            continue
+        row = r.clean({**dict.fromkeys(FIELDS), field: fix["old_value"]}, data.aliases)
+        company = data.by_id.get(fix["external_id"])
+        state = company and ("CURRENT" if company[field] == row[field] else "DIFFERENT")
+        reproduced = pick(fix, "field", "fix_code", "old_value", "new_value") in row["fixes"]
+        value = None if row[field] is None else str(row[field])
+        yield *shown, value, reproduced, state or "NO_COMPANY"
+
+
 def check_directory_integrity(data):
     def repeated(table, column):
         counts = Counter(row[column] for row in data[table])
