@@ -14,7 +14,7 @@ on a requested page, however large the directory and however many the matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ _FILTERS = ["city", "category"]
 _SEARCH = ["text", *_FILTERS]
 # Requests that agree in all of these get the same answer.
 _WISH = [*_SEARCH, "wished_page", "per_page"]
+_MATCH = [*_SEARCH, "node", "step", "position"]
 
 _OPEN = "span > 1"
 _NODE_BYTES = "octet_length(text) + octet_length(city) + octet_length(category) + 96"
@@ -45,12 +46,14 @@ _NODE_BYTES = "octet_length(text) + octet_length(city) + octet_length(category)
 def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Per ``request_id`` the paging figures and the ``items`` of the page it asks for."""
     texts = requests.withColumn("text", F.lower(trim(F.col("q")))).fillna("", _SEARCH)
-    (listing, size), asked = run_together(
-        view.sparkSession,
-        lambda: number_rows(view.select(*RECORD_FIELDS), listing_order()),
-        lambda: gathered(spool(with_wished_page(texts).select("request_id", *_WISH).distinct())),
-    )
-    nodes = reduce(DataFrame.union, select_ranks(asked.select(_WISH).distinct(), listing, size))
+
+    def read_log() -> tuple[DataFrame, DataFrame]:
+        asked = gathered(spool(with_wished_page(texts).select("request_id", *_WISH).distinct()))
+        return asked, gathered(spool(with_anchors(asked.select(_WISH).distinct())))
+
+    rank = partial(number_rows, view.select(*RECORD_FIELDS), listing_order())
+    (listing, size), (asked, wishes) = run_together(view.sparkSession, rank, read_log)
+    nodes = reduce(DataFrame.union, select_ranks(wishes, listing, size))
     items = listing.selectExpr("position AS node", f"struct({', '.join(RECORD_FIELDS)}) AS item")
     pages = (
         nodes.where(f"NOT {_OPEN}")
@@ -69,7 +72,7 @@ def answer_as_json() -> Column:
 
 
 def select_ranks(wishes: DataFrame, listing: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Level by level, the stored nodes that hold a part of a wished page.
+    """For wishes :func:`with_anchors`, level by level, the stored nodes that hold their pages.
 
     A row is a wish with the ``total`` of its matches, and a ``node``: the positions whose quotient
     by ``span`` that is. It has ``size`` matches, and so many come ``before`` it. With a span of 1,
@@ -83,16 +86,21 @@ def select_ranks(wishes: DataFrame, listing: DataFrame, size: int) -> Iterator[D
     while span <= size:
         span *= fan_out
     root = "bigint(NULL) AS total", "0L AS node", f"{span}L AS span", "0L AS before"
-    nodes, weights = _stored(_with_anchors(wishes).selectExpr("*", *root, f"{size}L AS size"))
+    nodes, weights = _stored(wishes.selectExpr("*", *root, f"{size}L AS size"))
     while True:
-        parents = nodes.where(_OPEN)
+        parents, are_few = nodes.where(_OPEN), sum(weights.values()) <= limit
         # A node with few matches is resolved at once, however wide it is.
         step = F.expr(f"if(size <= {fan_out}, 1L, {span // fan_out}L) AS step")
         wanted = parents.select(*_SEARCH, "anchor", "node", step).distinct()
-        placed = _sifted(listing.withColumn("node", F.expr(f"position div {span}")), wanted, "node")
-        by_name = _name_matches(placed, wanted.where("text <> ''"), weights["by_name"] <= limit)
-        by_place = _place_matches(placed, wanted.where("text = ''"), weights["by_place"] <= limit)
-        nodes, weights = _stored(_descend(parents, by_name.union(by_place)))
+        placed = listing.withColumn("node", F.expr(f"position div {span}"))
+        if span == fan_out:
+            matches = _nearby_matches(placed, wanted, are_few)
+        else:
+            placed = placed if span > size else _sifted(placed, wanted, "node")
+            by_name = _name_matches(placed, wanted.where("text <> ''"), weights["name"] <= limit)
+            by_place = _place_matches(placed, wanted.where("text = ''"), weights["place"] <= limit)
+            matches = by_name.union(by_place)
+        nodes, weights = _stored(_descend(parents, matches, are_few))
         yield nodes
         if not any(weights.values()):
             return
@@ -102,35 +110,52 @@ def select_ranks(wishes: DataFrame, listing: DataFrame, size: int) -> Iterator[D
 def _stored(nodes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The nodes as a scratch table, and the bytes of the open ones with and without a text."""
     weight = f"coalesce(sum(if({_OPEN} AND text {{}} '', {_NODE_BYTES}, 0)), 0)"
-    tally = Tally(by_name=weight.format("<>"), by_place=weight.format("="))
+    tally = Tally(name=weight.format("<>"), place=weight.format("="))
     return gathered(spool(tally.of(nodes))), tally.figures()
 
 
-def _descend(parents: DataFrame, matches: DataFrame) -> DataFrame:
+def _descend(parents: DataFrame, matches: DataFrame, are_few: bool) -> DataFrame:
     """Count the ``matches`` per child node, and keep for each wish the children on its page.
 
     Matches are summed where they arise, and a window sees only the children of one node.
     """
-    siblings = Window.partitionBy(*_SEARCH, "node")
+    up_to = Window.partitionBy(*_SEARCH, "node").orderBy("child")
+    whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"in_parent": F.sum("count").over(whole), "so_far": F.sum("count").over(up_to)}
     children = (
         matches.groupBy(*_SEARCH, "node", "step", F.expr("position div step AS child"))
         .count()
-        .withColumn("in_parent", F.sum("count").over(siblings))
-        .withColumn("earlier", F.sum("count").over(siblings.orderBy("child")) - F.col("count"))
+        .withColumns(sums)
     )
-    candidates = parents.join(skew.splittable(children), [*_SEARCH, "node"]).selectExpr(
+    if are_few:
+        parents = F.broadcast(parents)
+    else:
+        children = skew.splittable(children)
+    candidates = children.join(parents, [*_SEARCH, "node"]).selectExpr(
         *_WISH,
         "anchor",
         "coalesce(total, in_parent) AS total",
         "child AS node",
         "step AS span",
-        "before + earlier AS before",
+        "before + so_far - count AS before",
         "count AS size",
     )
     on_page = "before < page * per_page AND before + size > (page - 1) * per_page"
     return with_paging(candidates).where(on_page).select(candidates.columns)
 
 
+def _nearby_matches(placed: DataFrame, wanted: DataFrame, are_few: bool) -> DataFrame:
+    """The matches within ``wanted`` nodes of the last level, by trying their few companies."""
+    companies = placed.selectExpr(
+        "node", "position", "lower(name) AS name", "city AS own_city", "category AS own_category"
+    )
+    return (
+        companies.join(_joinable(wanted, are_few), "node")
+        .where("city IN ('', own_city) AND category IN ('', own_category) AND contains(name, text)")
+        .select(_MATCH)
+    )
+
+
 def _name_matches(placed: DataFrame, wanted: DataFrame, are_few: bool) -> DataFrame:
     """The matches within the ``wanted`` nodes of searches for a text.
 
@@ -143,21 +168,17 @@ def _name_matches(placed: DataFrame, wanted: DataFrame, are_few: bool) -> DataFr
     substrings = F.concat(*(ngrams(F.col("name"), n) for n in _ANCHOR_LENGTHS))
     names = placed.withColumn("name", F.lower("name"))
     offers = names.withColumn("anchor", F.explode_outer(substrings))
-    if are_few:
-        texts, wanted = F.broadcast(texts), F.broadcast(wanted)
-    else:
+    if not are_few:
         offers = _sifted(offers, wanted, "anchor", "node")
-        texts, wanted = skew.splittable(texts), skew.splittable(wanted)
-    hits = offers.join(texts, ["anchor", "node"]).where("contains(name, text)")
-    return _filtered(hits, wanted, ["text", "node"])
+    hits = offers.join(_joinable(texts, are_few), ["anchor", "node"]).where("contains(name, text)")
+    return _filtered(hits, _joinable(wanted, are_few), ["text", "node"])
 
 
 def _place_matches(placed: DataFrame, wanted: DataFrame, are_few: bool) -> DataFrame:
     """The matches within the ``wanted`` nodes of searches without a text, which need no names."""
     any_filters = F.expr("array((false, false), (false, true), (true, false), (true, true))")
     filters = any_filters.cast("array<struct<city: boolean, category: boolean>>")
-    wanted = F.broadcast(wanted) if are_few else skew.splittable(wanted)
-    return _filtered(placed.withColumn("filters", filters), wanted, ["node"])
+    return _filtered(placed.withColumn("filters", filters), _joinable(wanted, are_few), ["node"])
 
 
 def _filtered(hits: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -167,10 +188,14 @@ def _filtered(hits: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
         hits.withColumn("filter", F.explode("filters"))
         .withColumns(blanked)
         .join(wanted, [*keys, *_FILTERS])
-        .select(*_SEARCH, "node", "step", "position")
+        .select(_MATCH)
     )
 
 
+def _joinable(nodes: DataFrame, are_few: bool) -> DataFrame:
+    return F.broadcast(nodes) if are_few else skew.splittable(nodes)
+
+
 def _sifted(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """At least those rows whose ``keys`` are wanted, found without shuffling them."""
     hashed = F.pmod(F.hash(*keys), F.lit(_SIEVE_HASHES))
@@ -178,7 +203,7 @@ def _sifted(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(hashes, hashed == F.col("hash"), "semi")
 
 
-def _with_anchors(wishes: DataFrame) -> DataFrame:
+def with_anchors(wishes: DataFrame) -> DataFrame:
     """Add to each ``text`` its ``anchor``: the substring that the fewest other texts have.
 
     That keeps false leads few. An empty text is its own anchor.

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from firmroll.operators.batch_search import select_ranks
+from firmroll.operators.batch_search import select_ranks, with_anchors
 from firmroll.operators.directory import full_view
 from firmroll.operators.search import search
 from firmroll.plans.inputs import company_view
@@ -109,6 +109,7 @@ def test_what_is_stored_for_a_page_grows_with_the_logarithm_of_the_directory(spa
     configure({SEARCH_FAN_OUT: 64})
     wish = "'' AS city", "'' AS category", "7L AS wished_page", "10 AS per_page"
     wishes = spark.range(1).selectExpr("explode(array('', 'a')) AS text", *wish)
+    wishes = with_anchors(wishes)
 
     def stored(size):
         row = "id + 1 AS position", "'a' AS name", "'x' AS city", "'y' AS category"
