@@ -5,8 +5,8 @@ minimum per id. Among those that remain, the first to bear an entity key is alwa
 is a minimum per key. Both minima are combined before their shuffles, and verdicts return to the
 records by position, which is unique. No id or key, however common, gathers in one task.
 
-The cleaned records are kept as Parquet. Verdicts are decided on a few of their columns, and the
-duplicates are joined back once, for all the tables that a load goes on to write.
+The cleaned records are kept as Parquet. Verdicts are decided on a few of their columns, and only
+the duplicates are joined back.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from firmroll.functions.whitespace import trim
 from firmroll.operators import cleaning, skew
 from firmroll.operators.directory import MATCH_KEYS, by_contact, company_contacts, with_match_keys
 from firmroll.operators.ordering import with_previous
-from firmroll.runtime import gathered, materialize, run_together, spool
+from firmroll.runtime import gathered, is_tiny, materialize, run_together, spool
 from firmroll.schemas import POSITION, RECORD_FIELDS
 
 ACCEPTED = "ACCEPTED"
@@ -217,8 +217,19 @@ def _repeated_entities(
 
 
 def _with_verdicts(cleaned: DataFrame, order: Sequence[str], *duplicates: DataFrame) -> DataFrame:
-    """All records with their verdicts: that among the ``duplicates``, else their own error."""
+    """All records with their verdicts: that among the ``duplicates``, else their own error.
+
+    Several writes read the result. A few duplicates among many records are joined anew each time,
+    by a broadcast. Otherwise the join is stored, so that its shuffle or its jobs are paid once.
+    """
+
+    def judged(found: DataFrame) -> DataFrame:
+        verdict = F.coalesce("verdict", "error", F.lit(ACCEPTED))
+        return cleaned.join(found, list(order), "left").withColumn("verdict", verdict).drop("error")
+
     found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), duplicates)
-    judged = cleaned.join(found, list(order), "left")
-    verdict = F.coalesce("verdict", "error", F.lit(ACCEPTED))
-    return gathered(spool(judged.withColumn("verdict", verdict).drop("error")))
+    if not is_tiny(cleaned):
+        found = spool(found)
+        if is_tiny(found):
+            return judged(found)
+    return gathered(spool(judged(found)))
