@@ -9,19 +9,17 @@ from __future__ import annotations
 import base64
 import math
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.llm.byte_pairs import rank_encoder
 from firmroll.llm.corpus import spool_scan, texts_of
 from firmroll.llm.words import in_slices
 from firmroll.operators.skew import scatter
@@ -30,17 +28,12 @@ from firmroll.operators.skew import scatter
 # which grows with the square of the length.
 COSTS = {length: 64 + length + length**2 / 49_152 for length in (512, 1024, 2048, 4096, 8192)}
 
-# How byte-level BPE vocabularies of the GPT-2 family cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONGEST_RUN = 1024
-
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A byte-level BPE vocabulary: the content of a file of base64 tokens and their ranks."""
 
     rank_file: bytes
-    split_pattern: str = SPLIT_PATTERN
 
     @staticmethod
     def load(path: str | None = None) -> Tokenizer:
@@ -49,27 +42,11 @@ class Tokenizer:
         return Tokenizer(Path(path).read_bytes())
 
     def encoder(self) -> Callable[[str], list[int]]:
-        """A function from a text to its tokens, followed by the first unused id as end of text.
-
-        Merging takes quadratic time in an unbroken run, so runs of thousands of characters are cut.
-        """
+        """A function from a text to its tokens, followed by the first unused id as end of text."""
         lines = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-        long_run = re.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
-
-        def encode(text: str) -> list[int]:
-            probes = range(_LONGEST_RUN, len(text), _LONGEST_RUN)
-            cuts = [at for at in probes if long_run.match(text, at)]
-            tokens = []
-            for start, end in pairwise([0, *cuts, len(text)]):
-                tokens += encoding.encode_ordinary(text[start:end])
-            tokens.append(encoding.n_vocab)
-            return tokens
-
-        return encode
+        encode, end_of_text = rank_encoder(ranks), max(ranks.values()) + 1
+        return lambda text: [*encode(text), end_of_text]
 
 
 def pack_documents(

@@ -1,10 +1,14 @@
 """Best fit with several capacities, and the sequences that result."""
 
+import base64
+import json
+import os
 import random
 from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from firmroll.llm import packing
 from tests.llm.corpora import documents, prose
@@ -23,6 +27,28 @@ def test_items_abut_and_every_bin_is_the_cheapest_that_holds_them(sizes):
     assert capacities == [min(c for c in COSTS if c >= filled[at]) for at in range(len(filled))]
 
 
+@given(st.lists(st.integers(1, 16)), st.dictionaries(st.integers(1, 30), st.integers(1, 40)))
+def test_bins_are_chosen_as_by_looking_at_all_of_them(sizes, costs):
+    sizes, costs, rooms, chosen = sorted(sizes, reverse=True), {16: 20, **costs}, [], []
+    for at, size in enumerate(sizes):
+        if max(rooms, default=0) < size:
+            large_enough = sorted(capacity for capacity in costs if capacity >= size)
+            rooms.append(min(large_enough, key=lambda c: costs[c] / min(c, sum(sizes[at:]))))
+        chosen.append(rooms.index(min(room for room in rooms if room >= size)))
+        rooms[chosen[-1]] -= size
+    assert packing.best_fit(sizes, costs)[0] == chosen
+
+
+def test_long_runs_get_the_tokens_that_another_library_gives_them():
+    other = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    minified = json.dumps([{"id": n, "name": "item"} for n in range(500)], separators=(",", ":"))
+    encoded = base64.b64encode(random.Random(0).randbytes(9000)).decode()
+    blank = "a" + "\n" * 1_100_000 + "'s" + " \n" * 30_000 + "\x1c" + "\n" * 60_001
+    encode = packing.Tokenizer.load().encoder()
+    for text in (minified, encoded, "ab" * 5001 + "7" * 3001, blank):
+        assert encode(text)[:-1] == other.encode(text).ids
+
+
 def test_the_tightest_bin_is_taken_and_the_cheapest_opened():
     # 10 needs the largest bin. 7 opens the one that is cheapest per token, which 1 fills.
     assert packing.best_fit([10, 7, 3, 1], COSTS) == ([0, 1, 0, 1], [0, 0, 10, 7], [16, 8])
