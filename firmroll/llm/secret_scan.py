@@ -31,12 +31,14 @@ class Detector:
     """A ``pattern`` whose group ``value`` is a candidate if it has at least ``least`` characters.
 
     A text is searched only if, in lower case, it has one of the ``clues``, or if there are none.
+    A pattern that fits harmless things too ``needs_cue``: a word for a credential just before it.
     """
 
     kind: str
     pattern: str
     least: int
     clues: tuple[str, ...] = ()
+    needs_cue: bool = False
 
 
 BASE_DETECTORS = (
@@ -48,7 +50,7 @@ BASE_DETECTORS = (
         (":", "="),
     ),
     Detector("access", r"(?P<value>AKIA[A-Z0-9]+)", 18),
-    Detector("hex", r"(?P<value>[0-9a-f][0-9a-f]{15,})", 16),
+    Detector("hex", r"(?P<value>[0-9a-f][0-9a-f]{15,})", 16, needs_cue=True),
 )
 DETECTORS = (
     *BASE_DETECTORS,
@@ -73,6 +75,13 @@ DETECTORS = (
 # What people write where a real credential is to go.
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxxx|12345678")
 _LEAST_BITS_PER_CHARACTER = 2.0
+# Words that announce a credential, also as the last part of a name such as apiKey or AUTH_TOKEN.
+_CUE = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?i:(?:api)?key|auth(?:orization)?|bearer|credential|pass(?:word|wd|phrase)|pwd|secret|token)"
+    r"s?(?![A-Za-z])"
+)
+_CUE_REACH = 40
 _CANDIDATES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -83,6 +92,7 @@ _CANDIDATES = pa.schema(
         "end": pa.int32(),
         "fingerprint": pa.string(),
         "looks_real": pa.bool_(),
+        "lacks_cue": pa.bool_(),
     }
 )
 
@@ -99,9 +109,10 @@ def scan_secrets(
     ``owner`` and ``repository`` name columns of the documents. A span is the whole match, in code
     points, and spans of different kinds may overlap. Equal values share a ``fingerprint``, whose
     distinct ``owners`` and ``repositories`` are counted exactly over the whole corpus. The
-    ``verdict`` is ``placeholder`` for a value that is plainly made up, ``example`` for one with at
-    least the given numbers of owners and repositories, ``live`` for one with a single owner, and
-    ``shared`` in between. The last two are ``sensitive``.
+    ``verdict`` is ``identifier`` for a run of decimal or hexadecimal digits that nothing announces
+    as a credential, such as an order number or a commit hash, ``placeholder`` for a value that is
+    plainly made up, ``example`` for one with at least the given numbers of owners and repositories,
+    ``live`` for one with a single owner, and ``shared`` in between. The last two are ``sensitive``.
 
     All null owners count as one, and so do an owner's null repositories. A null or empty text has
     no candidates. Rows without an id, repeated rows, other columns and empty tables are treated as
@@ -119,7 +130,8 @@ def scan_secrets(
     )
     owners, repositories = F.col("owners"), F.col("repositories")
     verdict = (
-        F.when(~F.col("looks_real"), "placeholder")
+        F.when(F.col("lacks_cue"), "identifier")
+        .when(~F.col("looks_real"), "placeholder")
         .when((owners >= example_owners) & (repositories >= example_repositories), "example")
         .when(owners == 1, "live")
         .otherwise("shared")
@@ -127,13 +139,13 @@ def scan_secrets(
     return (
         candidates.join(splittable(spread), "fingerprint")
         .withColumns({"verdict": verdict, "sensitive": verdict.isin("live", "shared")})
-        .drop("looks_real")
+        .drop("looks_real", "lacks_cue")
     )
 
 
-def mask_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents with their sensitive findings masked. Examples and placeholders stay."""
-    return mask_spans(documents, findings.where("sensitive"), MASK)
+def mask_secrets(documents: DataFrame, findings: DataFrame, length: str | None = None) -> DataFrame:
+    """The documents with only their sensitive findings masked, and their ``length`` corrected."""
+    return mask_spans(documents, findings.where("sensitive"), MASK, length)
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,20 +159,22 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 if detector.clues and not any(clue in lowered for clue in detector.clues):
                     continue
                 found += [
-                    {**document, **_describe(match), "kind": detector.kind}
+                    {**document, **_describe(detector, match)}
                     for match in pattern.finditer(text)
                     if len(match["value"]) >= detector.least
                 ]
         yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
 
 
-def _describe(match: re.Match) -> dict:
-    value = match["value"]
+def _describe(detector: Detector, match: re.Match) -> dict:
+    value, before = match["value"], (max(match.start() - _CUE_REACH, 0), match.start())
     shares = [count / len(value) for count in Counter(value).values()]
     bits = -sum(share * math.log2(share) for share in shares)
     return {
+        "kind": detector.kind,
         "start": match.start(),
         "end": match.end(),
         "fingerprint": hashlib.sha256(value.encode()).hexdigest(),
         "looks_real": bits >= _LEAST_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value),
+        "lacks_cue": detector.needs_cue and not _CUE.search(match.string, *before),
     }

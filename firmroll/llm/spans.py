@@ -12,11 +12,14 @@ from firmroll.llm.corpus import one_row_per_id
 from firmroll.runtime import spool
 
 
-def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
+def mask_spans(
+    documents: DataFrame, spans: DataFrame, mask: str, length: str | None = None
+) -> DataFrame:
     """The documents with each span (``doc_id``, ``start``, ``end``) replaced by ``mask``.
 
-    Spans that overlap or touch become one mask. Other texts, null ones included, and all other
-    columns stay as they are. Rows without an id go, and a repeated id gives one row.
+    Spans that overlap or touch become one mask. The column named by ``length`` gets the new length
+    of a masked text. Other texts, null ones included, and all other columns stay as they are. Rows
+    without an id go, and a repeated id gives one row.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -41,4 +44,9 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     masked = F.when(F.isnull("cuts.rest"), text).otherwise(let(F.encode(text, "UTF-32"), rebuilt))
     joined = one_row_per_id(documents).alias("documents").join(cuts, "doc_id", "left")
     row = F.struct("documents.*").withField("text", masked)
-    return joined.select(row.alias("row")).select("row.*")
+    rows = joined.select(row.alias("row"), "cuts.rest")
+    if length:
+        measured = F.length("row.text").cast(documents.schema[length].dataType)
+        corrected = F.when(F.isnull("rest"), F.col("row")[length]).otherwise(measured)
+        rows = rows.withColumn("row", F.col("row").withField(length, corrected))
+    return rows.select("row.*")

@@ -5,7 +5,7 @@ import random
 from firmroll.llm.secret_scan import mask_secrets, scan_secrets
 from firmroll.llm.spans import mask_spans
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose
 
 RANDOM_PART = "Zq8Lw3Rt6Yp1Nv5Ks9Hm2Gx7Jd4Tb0Wc"
 
@@ -49,6 +49,35 @@ def test_the_spread_over_owners_tells_examples_from_live_credentials(spark):
         assert masked[row["doc_id"]].text == (row["text"] if stays else "set [SECRET] now")
 
 
+def test_planted_credentials_are_masked_and_plain_numbers_stay(spark):
+    secret = ["token={}", "the API key is {}", "X-Auth: {}", "SECRET_KEY = '{}'", "myKey({})"]
+    harmless = ["order {} has shipped", "commit {}", "sha256:{}", "the monkey {}", "author {}"]
+    pick = random.Random(0)
+    forms = pick.choices(secret + harmless, k=400)
+    values = [pick.choice([pick.randbytes(20).hex(), pick.getrandbits(70)]) for _ in forms]
+    texts = [f"{prose(n, 9)} {form.format(values[n])} etc." for n, form in enumerate(forms)]
+    corpus = documents(spark, texts)
+    after = by_id(mask_secrets(corpus, scan_secrets(corpus)))
+    masked = {n for n, text in enumerate(texts) if after[n].text != text}
+    planted = {n for n, form in enumerate(forms) if form in secret}
+    precision, recall = (len(masked & planted) / len(whole) for whole in (masked, planted))
+    assert (precision, recall) == (1, 1)
+
+
+def test_owners_and_repositories_equal_a_plain_count(spark):
+    pick = random.Random(0)
+    held = [(int(30 ** pick.random()), *pick.choices([None, *"abcdef"], k=2)) for _ in range(500)]
+    rows = [
+        {"doc_id": n, "text": f"token={RANDOM_PART}{value} " * 2, "source": owner, "lang": place}
+        for n, (value, owner, place) in enumerate(held)
+    ]
+    found = scan_secrets(documents(spark, rows), repository="lang").collect()
+    assert len(found) == 2 * len(rows)
+    for row in found:
+        places = {(owner, place) for value, owner, place in held if value == held[row.doc_id][0]}
+        assert (row.owners, row.repositories) == (len(dict(places)), len(places))
+
+
 def test_further_kinds_are_found(spark):
     texts = {
         "provider": "ghp" + f"_{RANDOM_PART}",
