@@ -9,6 +9,7 @@ empty.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,24 @@ from firmroll.llm.decontamination import find_contamination
 from firmroll.llm.language_id import identify_languages, train_identifier
 from firmroll.llm.near_duplicates import near_duplicate_groups
 from firmroll.llm.packing import Tokenizer, pack_documents
-from firmroll.llm.secret_scan import MASK, mask_secrets, scan_secrets
+from firmroll.llm.secret_scan import mask_secrets, scan_secrets
 from firmroll.runtime import new_folder, scratch_space, spool
 from firmroll.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the languages learned from their ``lang`` labels.
 
-    A document needs no label of its own to stay. Null texts and those without a letter go.
+    A document needs no label of its own to stay. Null texts and those without a letter go. If there
+    is no label to learn from, nothing can be judged: all documents stay, and a warning says so.
     """
-    return _without(docs, identify_languages(docs, train_identifier(docs)).where("NOT accepted"))
+    identifier = train_identifier(docs)
+    if not identifier.models:
+        log.warning("no document has both a lang and a letter, so none is dropped for its language")
+        return one_row_per_id(docs)
+    return _without(docs, identify_languages(docs, identifier).where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +54,7 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every document stays, and those without such a credential, null texts included, are unchanged.
     """
-    masked = mask_secrets(docs, scan_secrets(docs))
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    corrected = F.when(F.col("text").contains(MASK), length).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", corrected)
+    return mask_secrets(docs, scan_secrets(docs), length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
