@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import most_frequent, spool_scan, texts_of
+from firmroll.llm.corpus import most_frequent, send_to_executors, spool_scan, texts_of
 from firmroll.llm.token_pairs import TokenizerPair, Tokens
 from firmroll.llm.words import in_slices, ranks_within, run_starts
 
@@ -129,7 +129,8 @@ def align_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     ids = "doc_id long, a_ids array<int>, b_ids array<int>"
     schema = f"{ids}, links array<struct<a: int, b: int, is_cut: boolean>>"
-    return _map_aligned(texts_of(documents), _shared(documents, pair), listed, schema)
+    shared = send_to_executors(documents.sparkSession, pair)
+    return _map_aligned(texts_of(documents), shared, listed, schema)
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,7 @@ def align_corpus(
     all figures are 0. Every task holds the counts of up to ``held_pairs`` frequent pairs. The
     others, among which is no hot one, are found by a join, so that bound never changes a result.
     """
-    texts, shared = texts_of(documents), _shared(documents, pair)
+    texts, shared = texts_of(documents), send_to_executors(documents.sparkSession, pair)
     # The window sees at most one row for each id of B.
     highest = F.max("count").over(Window.partitionBy("a_id"))
     pairs = spool_scan(
@@ -170,7 +171,7 @@ def align_corpus(
         .withColumn("is_best", F.col("count") == highest)
     )
     frequent = most_frequent(pairs, [], held_pairs).selectExpr(_PAIR, "count", "is_best").toArrow()
-    held = _shared(documents, frequent.sort_by("pair"))
+    held = send_to_executors(documents.sparkSession, frequent.sort_by("pair"))
 
     def describe(alignments: Iterator[Alignment]) -> Iterator[pa.RecordBatch]:
         ids = range(shared.value.encoder.vocabulary)
@@ -195,10 +196,6 @@ def align_corpus(
     return CorpusAlignment(pairs, completed.select(*figures, "groups"))
 
 
-def _shared(documents: DataFrame, value: object) -> Broadcast:
-    return documents.sparkSession.sparkContext.broadcast(value)
-
-
 def _map_aligned(
     texts: DataFrame,
     pair: Broadcast,

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from firmroll.operators.skew import splittable
 from firmroll.runtime import spool, with_settings
+from firmroll.settings import FEW_ROWS
 from firmroll.sources.filesystem import Location
 
 _LEAST_BYTES_PER_CORE = 2 << 20
@@ -35,14 +38,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that have a ``key``, and of those that share one, that with the greatest ``text``.
 
-    The keys alone are checked first, so that a sound table never has its texts shuffled.
+    The keys alone are checked first. Only the rows of repeated ones are shuffled, and only once.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").isEmpty():
+    repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").select(key)
+    if repeated.isEmpty():
         return rows
+    repeated = spool(repeated)
+    if repeated.count() <= FEW_ROWS.of(rows.sparkSession):
+        repeated = F.broadcast(repeated)
+    columns = list(map(_quoted, rows.columns))
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    chosen = F.max_by(F.struct("*"), F.struct(text, F.xxhash64(*map(_quoted, plain))))
-    return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
+    chosen = F.max_by(F.struct(*columns), F.struct(text, F.xxhash64(*map(_quoted, plain))))
+    resolved = rows.join(repeated, key, "semi").groupBy(key).agg(chosen.alias("chosen"))
+    single = rows.join(repeated, key, "anti").select(*columns)
+    return single.union(spool(resolved.select("chosen.*")))
 
 
 def texts_of(documents: DataFrame, **columns: str) -> DataFrame:
@@ -68,6 +78,16 @@ def spool_scan(rows: DataFrame) -> DataFrame:
         return spool(rows)
 
 
+def send_to_executors(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, together with the code of its classes."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def with_totals(
     rows: DataFrame, keys: Sequence[str], *aggregates: str, having: str = "true"
 ) -> DataFrame:

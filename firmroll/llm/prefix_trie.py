@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmroll.llm.corpus import send_to_executors
 from firmroll.llm.count_min import CountMin, sketch_digests
 from firmroll.operators import skew
 from firmroll.operators.ordering import number_within
@@ -133,7 +134,7 @@ def screen(prefixes: DataFrame, sketch: CountMin) -> DataFrame:
 
     A proof also holds for the longer prefixes that directly follow in the same batch.
     """
-    shared = prefixes.sparkSession.sparkContext.broadcast(sketch)
+    shared = send_to_executors(prefixes.sparkSession, sketch)
 
     def screen_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

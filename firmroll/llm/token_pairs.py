@@ -11,7 +11,6 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -64,10 +63,12 @@ class TokenizerPair:
         piece_model = piece_model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
         return TokenizerPair(Path(byte_level).read_text("utf-8"), Path(piece_model).read_bytes())
 
-    @cached_property
+    @property
     def encoder(self) -> PairEncoder:
         """The encoder of this process, which all tasks that it runs go on using."""
-        return PairEncoder(self)
+        if "_encoder" not in vars(self):
+            vars(self)["_encoder"] = PairEncoder(self)
+        return self._encoder
 
     def __reduce__(self) -> tuple:
         return type(self), (self.byte_level, self.piece_model)
