@@ -1,6 +1,6 @@
 """Language identification by Kneser-Ney character models, with calibrated rejection.
 
-Spark counts the character n-grams of all labelled text. Each language gets a model in sorted hash
+Spark counts the character n-grams of labelled texts. Each language gets a model in sorted hash
 arrays, and a text belongs to the language whose model gives it the lowest cross-entropy per
 character. How far that may lie above the language's usual value is calibrated on held-out texts.
 """
@@ -20,11 +20,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import most_frequent, spool_scan, texts_of
+from firmroll.llm.corpus import send_to_executors, spool_scan, texts_of
 from firmroll.llm.kneser_ney import estimate_discounts
 from firmroll.llm.words import GOLDEN, in_slices, scramble
 from firmroll.operators.skew import splittable
-from firmroll.runtime import scratch_space, spool
+from firmroll.runtime import materialize, scratch_space, spool
 
 UNDETERMINED = "und"
 
@@ -53,7 +53,7 @@ class CharacterModel:
     def from_shares(orders: Sequence[tuple[np.ndarray, np.ndarray]]) -> CharacterModel:
         """A model from each order's n-grams, as rows of code points, and their discounted shares.
 
-        All that the shares leave of a context is its backoff weight, pruned shares included.
+        All that the shares leave of a context is its backoff weight.
         """
         entries = []
         for grams, shares in orders:
@@ -87,32 +87,29 @@ def train_identifier(
     documents: DataFrame,
     order: int = 4,
     false_rejection: float = 0.002,
-    most_grams: int = 2_000_000,
+    most_texts: int = 20_000,
     most_languages: int = 1_000,
 ) -> LanguageIdentifier:
-    """Learn from the whole ``text`` of every document that has a ``lang`` and a letter.
+    """Learn from the whole ``text`` of up to ``most_texts`` documents that have a ``lang``.
 
-    The models are estimated from all counts. Every task holds them, so together they then keep no
-    more than ``most_grams`` n-grams of an order: in each language the most frequent. The
-    probability of the others goes to the order below, and single characters are all kept.
+    Every task holds the models, and this bound keeps them small: no n-gram of those texts is
+    pruned. If there are more labelled documents, they are chosen by a hash of their ids, about
+    equally many of each language.
 
     A tenth of the texts is first held out to find the tolerance at which a share of
     ``false_rejection`` of genuine texts is rejected. A language of which no text was held out
     rejects nothing, and so do all if fewer than ten were.
     """
-    texts = texts_of(documents, lang="lang").where("lang IS NOT NULL")
+    labelled = texts_of(documents, lang="lang").where("lang IS NOT NULL")
+    texts = _training_sample(labelled, most_texts, most_languages)
     texts = texts.withColumn("held_out", F.expr(f"pmod(xxhash64(text), {_HELD_OUT_EVERY}) = 0"))
     with scratch_space():
         counts = spool_scan(_count_grams(texts, order))
-        languages = counts.select("lang").distinct().count()
-        if languages > most_languages:
-            raise ValueError(f"{languages} values of lang are more than {most_languages} languages")
-        limit = most_grams // max(languages, 1)
-        trial = LanguageIdentifier(order, _estimate(counts.where("NOT held_out"), order, limit))
+        trial = LanguageIdentifier(order, _estimate(counts.where("NOT held_out"), order))
         scored = spool_scan(_best_languages(texts.where("held_out"), trial).dropna())
         usual, tolerance = _calibrate(scored, false_rejection)
         all_counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-        return LanguageIdentifier(order, _estimate(all_counts, order, limit), usual, tolerance)
+        return LanguageIdentifier(order, _estimate(all_counts, order), usual, tolerance)
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -148,6 +145,21 @@ def log_probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> It
         yield np.log(probabilities)
 
 
+def _training_sample(labelled: DataFrame, most_texts: int, most_languages: int) -> DataFrame:
+    """The ``most_texts`` rows that draw the lowest lots. A lot grows with its language's size."""
+    sizes = dict(labelled.groupBy("lang").count().take(most_languages + 1))
+    if len(sizes) > most_languages:
+        raise ValueError(f"lang has more values than {most_languages} languages")
+    if sum(sizes.values()) <= most_texts:
+        return labelled
+    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 * size
+    # A lot is about a row's rank in its language, so rows far beyond the bound need not compete.
+    hopeful = labelled.where(lot <= 2 * most_texts + 100)
+    chosen = materialize(hopeful.orderBy(lot, "doc_id").select("doc_id").limit(most_texts))
+    return labelled.join(F.broadcast(chosen), "doc_id", "semi")
+
+
 def _hash_rows(characters: np.ndarray) -> np.ndarray:
     hashes = np.full(len(characters), scramble(np.array([1 + characters.shape[1]], np.uint64))[0])
     for column in characters.T:
@@ -213,15 +225,13 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, order: int, limit: int) -> dict[str, CharacterModel]:
-    """Each language's model of all ``counts``, then pruned to ``limit`` n-grams of each order."""
+def _estimate(counts: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """Each language's model of all its ``counts``."""
     grams, keys = spool(_all_orders(counts, order)), ["lang", "width"]
     tallies = (F.expr(f"count_if(weight = {times})") for times in (1, 2, 3, 4))
     seen = {row[:2]: row[2:] for row in grams.groupBy(*keys).agg(*tallies).collect()}
     totals = splittable(grams.groupBy("lang", "context").agg(F.sum("weight").alias("total")))
-    kept = most_frequent(grams.where("width > 1"), keys, limit)
-    kept = kept.unionByName(grams.where("width = 1"))
-    table = kept.join(totals, ["lang", "context"]).drop("context", "count").toArrow()
+    table = grams.join(totals, ["lang", "context"]).drop("context").toArrow()
 
     def shares(lang: str, width: int) -> tuple[np.ndarray, np.ndarray]:
         own = table.filter((pc.field("lang") == lang) & (pc.field("width") == width))
@@ -238,12 +248,12 @@ def _estimate(counts: DataFrame, order: int, limit: int) -> dict[str, CharacterM
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Each ``gram`` of any ``width``, with its ``context``, ``count`` and Kneser-Ney ``weight``."""
-    orders = [counts.selectExpr("lang", "gram", "count", "count AS weight")]
+    """Each ``gram`` of any ``width``, with its ``context`` and Kneser-Ney ``weight``."""
+    orders = [counts.selectExpr("lang", "gram", "count AS weight")]
     for _ in range(order - 1):
         # A shorter n-gram weighs one for each character that was seen before it.
         endings = orders[-1].groupBy("lang", F.expr("substring(gram, 2) AS gram"))
-        orders.append(endings.agg(F.sum("count").alias("count"), F.count("*").alias("weight")))
+        orders.append(endings.agg(F.count("*").alias("weight")))
     return reduce(DataFrame.union, orders).selectExpr(
         "*", "length(gram) AS width", "left(gram, length(gram) - 1) AS context"
     )
@@ -252,11 +262,12 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
 def _best_languages(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """``lang_pred`` and ``score``, with its ``cross_entropy`` in nats over ``n_symbols``."""
     names = np.array([*identifier.models, UNDETERMINED], object)
+    shared = send_to_executors(texts.sparkSession, identifier)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 4 * _CHARACTERS_PER_STEP):
-            costs, sizes = _costs(batch["text"], identifier)
-            unknown = (sizes == 0) | (not identifier.models)
+            costs, sizes = _costs(batch["text"], shared.value)
+            unknown = (sizes == 0) | (not shared.value.models)
             entropies = costs / np.maximum(sizes, 1)
             lowest = entropies.min(axis=0)
             # Characters are far from independent, so evidence counts by the root of their number.

@@ -1,7 +1,5 @@
 """Character models equal the textbook ones, tell languages apart and reject unknown ones."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -55,36 +53,31 @@ def test_unknown_languages_and_noise_get_a_guess_but_are_rejected(spark, identif
     assert [found[doc_id].lang_pred in LANGUAGES for doc_id in range(5)] == [1, 1, 1, 0, 0]
 
 
-def test_few_texts_suffice_to_reject_a_foreign_script_and_models_keep_their_bound(spark):
-    small = train_identifier(documents(spark, samples(range(100))), most_grams=900)
+def test_few_texts_suffice_to_reject_a_foreign_script(spark):
+    small = train_identifier(documents(spark, samples(range(400))), most_texts=300)
     texts = [prose(seed, lang=lang) for lang in (*LANGUAGES, "ru") for seed in (500, 501)]
     found = by_id(identify_languages(documents(spark, texts), small))
     assert [found[doc_id].accepted for doc_id in range(8)] == [True] * 6 + [False] * 2
-    assert all(len(model.hashes) < 900 for model in small.models.values())
-
-
-@pytest.mark.parametrize("most_grams", [0, 60])
-def test_pruning_follows_the_estimate_and_loses_no_probability(spark, most_grams):
-    texts = [prose(seed, 10, "fr") for seed in range(30)] + ["ζ"]
-    counts = Counter(gram for text in texts for gram in grams(text))
-    textbook = brute_force.KneserNey(counts.elements(), 140_000)
-    frequent = {gram[-1] for gram in counts}
-    for width in (2, 3, 4):
-        ranked = Counter(gram[-width:] for gram in counts.elements()).most_common()
-        frequent |= {gram for gram, count in ranked if count > ranked[most_grams][1]}
-
-    def probability(gram):
-        if not gram:
-            return 1 / 140_000
-        (after, discounts), context = textbook.orders[len(gram)], gram[:-1]
-        own = {context + last: n - discounts[min(n, 3)] for last, n in after[context].items()}
-        kept, total = {key: own[key] for key in frequent & {*own}}, sum(after[context].values())
-        return (kept.get(gram, 0) + (total - sum(kept.values())) * probability(gram[1:])) / total
-
-    pruned = train_identifier(documents(spark, numbered(texts, lang="fr")), most_grams=most_grams)
-    asked = np.array([[*map(ord, gram)] for gram in counts], np.uint32)
-    (found,) = language_id.log_probabilities([pruned.models["fr"]], asked)
-    assert np.exp(found) == pytest.approx([*map(probability, counts)], rel=1e-5)
+
+
+def test_the_sample_is_bounded_and_even_and_keeps_all_its_n_grams(spark):
+    # Each text has a letter of its own, which tells whether it was learned from.
+    texts = [f"{chr(0x4E00 + n)} {prose(n, 10, 'fr')}" for n in range(1060)]
+    rows = numbered(texts[:1000], lang="common") + numbered(texts[1000:], 1000, lang="rare")
+    sizes = []
+    for model in train_identifier(documents(spark, rows), most_texts=60).models.values():
+
+        def logs(asked, model=model):
+            points = np.array([[*map(ord, gram)] for gram in asked], np.uint32)
+            return next(language_id.log_probabilities([model], points))
+
+        learned = [text for text in texts if logs([f"^^^{text[0]}"]) > logs(["^^^ζ"])]
+        textbook = brute_force.KneserNey([gram for t in learned for gram in grams(t)], 140_000)
+        for text in (*learned, texts[0]):
+            expected = textbook.log_probability(grams(text))
+            assert logs(grams(text)).sum() == pytest.approx(expected, rel=1e-5)
+        sizes.append(len(learned))
+    assert sum(sizes) == 60 and min(sizes) >= 20
 
 
 def test_ties_go_to_the_first_name_and_without_labels_nothing_is_identified(spark):
