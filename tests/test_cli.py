@@ -46,6 +46,17 @@ def test_from_deliveries_to_answers(spark, tmp_path, capsys):
     assert "hourly_quality" in run("init", store)
 
 
+def test_daily_loads_upkeep_and_an_export(spark, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    write_files(tmp_path / "days/2026-02-03", {"page_1.json": json.dumps({"items": [record(1)]})})
+    main(["load-daily", store, str(tmp_path / "days")])
+    assert "2026-02-03" in capsys.readouterr().out
+    main(["rewrite", store, "companies"])
+    main(["export", store])
+    folders = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+    assert ["c_000001" in next(folder.iterdir()).read_text() for folder in folders] == [True, True]
+
+
 def test_jobs_are_listed_and_unknown_ones_refused(capsys):
     main(["jobs"])
     assert "golden_records" in capsys.readouterr().out

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from firmroll.operators import journals, screening
+from firmroll.operators import screening
+from firmroll.plans.staging import stage_journal
 from firmroll.sources import json_pages
+from firmroll.sources.store import Store
 from tests.helpers import at, company, feed, frame, page, record
 
 PHONE = "+7 (000) 111-22-33"
@@ -86,8 +88,9 @@ def test_shared_phones_chain_from_the_greatest_published_holder(export, companie
 
 
 def test_quarantine_keeps_the_raw_record_a_reason_and_the_order(spark, export):
-    stored = frame(spark, "staging_rejects", [{"id": 41}])
-    rows = sorted(journals.quarantine_rows(export, stored, at(0)).collect())
+    change = Store.at(spark, None, "quarantine").begin()
+    change.replace("staging_rejects", frame(spark, "staging_rejects", [{"id": 41}]))
+    rows = sorted(stage_journal(change, "staging_rejects", export, at(0), None).rows.collect())
     assert rows[0].id == 42
     assert [row.row_no for row in rows] == [2, 3, 4, 6, 7, 10, 11, 12]
     for row in rows:
