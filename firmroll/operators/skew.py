@@ -62,12 +62,24 @@ class KeyCounts:
         return table.join(wanted, F.expr(f"_key = {_fingerprint(keys)}"), "semi")
 
     def join(
-        self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        strategy: str | None = None,
     ) -> DataFrame:
-        """Join the counted rows, or rows made from them, with a table that has few rows per key."""
+        """Join the counted rows, or rows made from them, with a table that has few rows per key.
+
+        ``strategy`` is a join hint, for a table whose size Spark would misjudge.
+        """
+
+        def hinted(side: DataFrame) -> DataFrame:
+            return side.hint(strategy) if strategy else side
+
         hot = self._salts[tuple(keys)]
         if not hot:
-            return rows.join(table, list(keys), how)
+            return rows.join(hinted(table), list(keys), how)
 
         listed = ", ".join(f"(bigint('{key}'), {salts})" for key, salts in hot.items())
         salts = F.broadcast(self._spark.sql(f"VALUES {listed} AS hot(_key, _salts)"))
@@ -78,7 +90,7 @@ class KeyCounts:
 
         dealt = salted(rows, f"pmod(hash({', '.join(self._unique)}), coalesce(_salts, 1))")
         copied = salted(table, "explode_outer(sequence(0, coalesce(_salts, 1) - 1))")
-        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+        return dealt.join(hinted(copied), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,10 @@ from firmroll.sources.filesystem import Location, listed_bytes
 
 _spooled: ContextVar[list[Location] | None] = ContextVar("spooled", default=None)
 
+# Per session and setting: how many blocks have it applied, and the value to put back after the last.
+_applied: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_applying = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -56,13 +61,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def spool(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: far smaller, and readers skip unused columns.
 
-    The files go to a new ``folder``, by default a :func:`scratch_folder`.
+    The files go to a new ``folder``, by default a :func:`scratch_folder`. The ``options`` are those
+    of Spark's Parquet writer.
     """
     folder = folder or scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -91,18 +97,29 @@ def scratch_space() -> Iterator[None]:
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings within this block, and then put back what was there before."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply session settings within this block, and then put back what was there before.
+
+    Where blocks overlap, as those of two threads can, the last one to end puts the value back.
+    Other jobs of the session see it meanwhile, so this suits only settings that change no result.
+    """
+    with _applying:
+        for key in settings:
+            blocks, before = _applied.get((spark, key), (0, spark.conf.get(key, None)))
+            _applied[spark, key] = blocks + 1, before
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _applying:
+            for key in settings:
+                blocks, before = _applied.pop((spark, key))
+                if blocks > 1:
+                    _applied[spark, key] = blocks - 1, before
+                elif before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
 class Tally:
