@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -62,35 +66,63 @@ def pair_features(pairs: DataFrame, companies: DataFrame, streets: bool = False)
             signals[name] = F.when(~signals["other_street"], signals[name])
     # Branches share a name and tenants an address; it takes two signals together to tell.
     together = ("address_likeness", "same_door", "same_phone", "no_address")
-    features = ", ".join([*signals, *(f"name_likeness * {signal}" for signal in together)])
+    features = [*signals, *(f"name_likeness * {signal}" for signal in together)]
     return (
         pairs.withColumns({name: signal.cast("double") for name, signal in signals.items()})
         .fillna(0.0, list(signals))
-        .withColumn("features", F.expr(f"array({features})"))
+        .withColumn("features", F.array(*map(F.expr, features)))
+        .withMetadata("features", {"names": features})
         .drop("left", "right", *signals)
     )
 
 
-def score_pairs(training: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted_same`` by a logistic regression on ``same_company`` verdicts.
+@dataclass(frozen=True)
+class Matcher:
+    """A logistic regression on the ``features`` of pairs, with its ``weights`` by their names."""
 
-    Without verdicts of both kinds there is nothing to tell apart, and every pair gets the share of
-    duplicates seen, drawn slightly towards "different". Scores are rounded so that the order in
-    which tasks add up their sums cannot show in them.
-    """
-    same, seen = training.selectExpr("count_if(same_company)", "count(*)").first()
-    if same in (0, seen):
-        score = F.lit((same + 1) / (seen + 3))
-    else:
+    weights: Mapping[str, float]
+    intercept: float
+
+    @staticmethod
+    def fit(training: DataFrame) -> Matcher:
+        """Learn from ``same_company`` verdicts on rows made by :func:`pair_features`.
+
+        Without verdicts of both kinds there is nothing to tell apart, and every pair gets the share
+        of duplicates seen, drawn slightly towards "different".
+        """
+        same, seen = training.selectExpr("count_if(same_company)", "count(*)").first()
+        if same in (0, seen):
+            return Matcher({}, math.log((same + 1) / (seen - same + 2)))
         examples = training.select(
             array_to_vector(F.col("features")).alias("features"),
             F.expr("double(same_company) AS label"),
         )
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        # The model is applied as an expression, which keeps scoring inside generated code.
-        terms = (f"features[{at}] * {weight:.8f}D" for at, weight in enumerate(model.coefficients))
-        score = F.expr(f"round(1 / (1 + exp(-({' + '.join(terms)} + {model.intercept:.8f}D))), 6)")
-    return pairs.withColumn("score", score).withColumn("predicted_same", F.expr("score >= 0.5"))
+        names = training.schema["features"].metadata["names"]
+        return Matcher(dict(zip(names, model.coefficients, strict=True)), model.intercept)
+
+    def score(self) -> Column:
+        """The chance that a pair is one company, as an expression that stays in generated code.
+
+        It is rounded, so that the order in which tasks added up their sums cannot show in it.
+        """
+        terms = [f"features[{at}] * {w:.8f}D" for at, w in enumerate(self.weights.values())]
+        log_odds = " + ".join([*terms, f"{self.intercept:.8f}D"])
+        return F.expr(f"round(1 / (1 + exp(-({log_odds}))), 6)")
+
+    def best_score(self, **signals: float) -> float:
+        """A score that no pair with these signals exceeds, as all others lie between 0 and 1."""
+        log_odds = self.intercept
+        for name, weight in self.weights.items():
+            most_helpful = float(weight > 0)
+            log_odds += weight * math.prod(signals.get(s, most_helpful) for s in name.split(" * "))
+        return 1 / (1 + math.exp(-log_odds)) + 1e-6
+
+
+def score_pairs(training: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``score`` and ``predicted_same`` by a :class:`Matcher` learned from ``training``."""
+    scored = pairs.withColumn("score", Matcher.fit(training).score())
+    return scored.withColumn("predicted_same", F.expr("score >= 0.5"))
 
 
 def pair_quality(scored: DataFrame) -> DataFrame:
@@ -174,12 +206,14 @@ def category_quality(predicted: DataFrame) -> DataFrame:
     )
 
 
+def street_words(address: Column) -> Column:
+    """The words of an address that name its street."""
+    return F.array_remove(F.regexp_extract_all(fold(address), F.lit(_STREET_WORD), 1), "")
+
+
 def _in_other_streets(left: Column, right: Column) -> Column:
     """Whether both addresses name a street, and no word of them agrees up to a typing error."""
 
-    def street_words(address: Column) -> Column:
-        return F.array_remove(F.regexp_extract_all(fold(address), F.lit(_STREET_WORD), 1), "")
-
     def agree(one: Column, other: Column) -> Column:
         swapped = F.exists(
             F.sequence(F.lit(1), F.length(one) - 1),

@@ -10,7 +10,7 @@ from firmroll.functions.identity import LEGAL_FORMS, name_key, words
 from firmroll.functions.text import empty_to_null
 from firmroll.operators import learning, skew
 from firmroll.operators.graphs import connected_components
-from firmroll.operators.similarity import similar_members
+from firmroll.operators.similarity import similar_members, similar_to_sought_members
 from firmroll.runtime import materialize
 
 # A single wrong link merges two whole businesses, so a pair needs more than even odds.
@@ -20,14 +20,26 @@ LEAST_NAME_LIKENESS = 0.3
 
 # All that the matcher sees of a listing.
 _COMPARED = "name address city_id category_id rating reviews_count phone_norm site_key".split()
-
-
-def candidate_pairs(companies: DataFrame) -> DataFrame:
+# The signals of mere namesakes: in different streets, and with no phone or site in common.
+_NAMESAKES = {
+    "other_street": 1,
+    "no_address": 0,
+    "address_likeness": 0,
+    "same_door": 0,
+    "same_phone": 0,
+    "same_site": 0,
+}
+
+
+def candidate_pairs(companies: DataFrame, namesakes: bool = True) -> DataFrame:
     """``left_id`` and ``right_id`` of all listings with alike names and something else in common.
 
     That is a city, a phone, a site or the words of the name. The join on the names is exact, so no
     pair is lost however large its city or common its name. Of copies that their entity key links
     and that the matcher cannot tell apart, the first stands for all.
+
+    Most pairs of a common name are mere ``namesakes``. Without those, a city or the name's words
+    count only together with a street, or where a listing names no street.
     """
     listings = (
         companies.where("dedup_key IS NOT NULL")
@@ -37,32 +49,84 @@ def candidate_pairs(companies: DataFrame) -> DataFrame:
         .where("length(text) >= 2")
     )
     name = F.array_except(words(F.col("name")), F.lit(list(LEGAL_FORMS)))
-    shared = F.array(
-        F.expr("string(city_id)"),
-        F.expr("right(phone_norm, 10)"),
-        F.col("site_key"),
-        empty_to_null(F.array_join(F.sort_array(name), "")),
+    shared = F.create_map(
+        *(F.lit("city"), F.expr("string(city_id)")),
+        *(F.lit("phone"), F.expr("right(phone_norm, 10)")),
+        *(F.lit("site"), F.col("site_key")),
+        *(F.lit("words"), empty_to_null(F.array_join(F.sort_array(name), ""))),
     )
     members = materialize(
-        listings.select("id", "text", F.posexplode(shared).alias("kind", "shared"))
+        listings.withColumn("streets", learning.street_words(F.col("address")))
+        .select("*", F.explode(shared).alias("kind", "shared"))
         .where("shared IS NOT NULL")
-        .selectExpr("id", "text", "xxhash64(kind, shared) AS block")
+        .selectExpr(
+            *("id", "text", "streets"),
+            "xxhash64(kind, shared) AS block",
+            "kind IN ('city', 'words') AS broad",
+        )
     )
-    pairs = similar_members(members, "block", LEAST_NAME_LIKENESS, width=2)
+    if namesakes:
+        pairs = similar_members(members, "block", LEAST_NAME_LIKENESS, width=2)
+    else:
+        pairs = _pairs_beyond_namesakes(members)
     return skew.scatter(pairs.select("left_id", "right_id"), "left_id", "right_id").distinct()
 
 
+def _pairs_beyond_namesakes(members: DataFrame) -> DataFrame:
+    """The alike pairs of each block, after the ``broad`` ones are cut by street.
+
+    A listing without a street could be in any, so it still meets all of its block.
+    """
+    broad = members.where("broad").withColumn("sought", F.expr("get(streets, 0) IS NULL"))
+    named = broad.selectExpr("id", "text", "block", "explode(streets) AS word")
+    spelt = named.withColumn("spelling", F.xxhash64("word"))
+    in_streets = skew.lookup(spelt, _street_numbers(named), ["spelling"], ["id"], "inner")
+    narrow = materialize(
+        members.where("NOT broad")
+        .select("id", "text", "block")
+        .union(in_streets.selectExpr("id", "text", "xxhash64(block, street)").distinct())
+        .union(broad.where("sought").select("id", "text", "block"))
+    )
+    anywhere = similar_to_sought_members(broad, LEAST_NAME_LIKENESS, width=2)
+    return similar_members(narrow, "block", LEAST_NAME_LIKENESS, width=2).union(anywhere)
+
+
+def _street_numbers(named: DataFrame) -> DataFrame:
+    """Each ``word`` with a few ``street`` numbers, one of which any word a typing error away has.
+
+    Two such words become equal when at most one letter is struck from each. Each such form stands
+    for the commonest word that has it, so a soundly spelt street keeps a single number. The window
+    sees only the words that one more letter makes of a form.
+    """
+    forms = (
+        named.groupBy("word")
+        .count()
+        .selectExpr("*", "explode(sequence(1, length(word) + 1)) AS at")
+        .selectExpr(
+            "xxhash64(word) AS spelling",
+            "count",
+            "xxhash64(overlay(word PLACING '' FROM at FOR 1)) AS form",
+        )
+    )
+    commonest = "max(struct(count, spelling)) OVER (PARTITION BY form) AS commonest"
+    numbers = forms.selectExpr("spelling", commonest)
+    return numbers.selectExpr("spelling", "commonest.spelling AS street").distinct()
+
+
 def resolve_entities(companies: DataFrame, training: DataFrame) -> DataFrame:
     """Each company's ``entity_id``, the least id of its business, and that ``entity_size``.
 
     ``companies`` carry their match keys, and ``training`` holds decided reviews. Equal entity keys
     always link, and candidate pairs do if the matcher that is learned from the reviews says so.
+    Mere namesakes are paired up only if its weights could give one of them a sufficient score.
     """
     # All branches of a chain meet here, and many share a house number: only the street parts them.
     examples = materialize(learning.pair_features(training, companies, streets=True))
-    pairs = learning.pair_features(materialize(candidate_pairs(companies)), companies, streets=True)
+    matcher = learning.Matcher.fit(examples)
+    candidates = candidate_pairs(companies, matcher.best_score(**_NAMESAKES) >= LEAST_SCORE)
+    pairs = learning.pair_features(materialize(candidates), companies, streets=True)
     alike = pairs.withColumn("features", once(F.col("features")))
-    matched = learning.score_pairs(examples, alike).where(F.col("score") >= LEAST_SCORE)
+    matched = alike.where(matcher.score() >= LEAST_SCORE)
     keyed = companies.select("id", "dedup_key").where("dedup_key IS NOT NULL")
     repeats = skew.in_shared_groups(keyed, ["dedup_key"], ["id"], F.expr("min(id) AS first"))
     edges = matched.select("left_id", "right_id").union(repeats.select("id", "first"))

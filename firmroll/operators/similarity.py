@@ -35,14 +35,18 @@ def similar_members(members: DataFrame, block: str, threshold: float, width: int
     ``members`` is read twice. It has one row per ``id`` and block, with a compacted ``text`` of at
     least ``width`` characters, the length of the n-grams that are compared.
     """
-    texts = _numbered(
-        members.groupBy(block, "text").agg(
-            F.expr("count(*) AS copies"), F.expr("min(id) AS first_id")
-        )
-    )
+    keys = [block, "text"]
+    texts = _texts_of(members, keys)
     similar = similar_within(texts.withColumnRenamed(block, "block"), threshold, width)
     repeated = texts.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    return _pair_members(similar.union(repeated), texts, members, block)
+    return _pair_members(similar.union(repeated), texts, members, keys)
+
+
+def similar_to_sought_members(members: DataFrame, threshold: float, width: int = 3) -> DataFrame:
+    """Like :func:`similar_members`, but only pairs of which just one is ``sought``."""
+    keys = ["block", "text", "sought"]
+    texts = _texts_of(members, keys)
+    return _pair_members(similar_to_sought(texts, threshold, width), texts, members, keys)
 
 
 def similar_names(
@@ -123,14 +127,19 @@ def _numbered(texts: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("set_id", F.monotonically_increasing_id()))
 
 
+def _texts_of(members: DataFrame, keys: list[str]) -> DataFrame:
+    totals = F.expr("count(*) AS copies"), F.expr("min(id) AS first_id")
+    return _numbered(members.groupBy(*keys).agg(*totals))
+
+
 def _pair_members(
-    similar: DataFrame, texts: DataFrame, members: DataFrame, block: str
+    similar: DataFrame, texts: DataFrame, members: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Turn pairs of texts into the pairs of their companies, in tiles of bounded size."""
     band_count = f"ceil(copies / {TILE_ROWS.of(texts.sparkSession)})"
     repeated = texts.where("copies > 1").hint("merge")
     bands = materialize(
-        skew.lookup(members, repeated, [block, "text"], ["id"], "inner")
+        skew.lookup(members, repeated, keys, ["id"], "inner")
         .groupBy("set_id", F.expr(f"pmod(hash(id), {band_count}) AS band"))
         .agg(F.expr("collect_list(id) AS ids"))
         .union(texts.where("copies = 1").selectExpr("set_id", "0L", "array(first_id)"))

@@ -47,9 +47,9 @@ def similar_within(texts: DataFrame, threshold: float, width: int = 3) -> DataFr
     )
 
 
-def similar_to_sought(texts: DataFrame, threshold: float) -> DataFrame:
+def similar_to_sought(texts: DataFrame, threshold: float, width: int = 3) -> DataFrame:
     """Like :func:`similar_within`, but only pairs of a ``sought`` text a and another text b."""
-    return _join(texts, threshold, is_a="sought", is_b="NOT sought", in_order="true")
+    return _join(texts, threshold, is_a="sought", is_b="NOT sought", in_order="true", width=width)
 
 
 def _enough(shared: str, both_sizes: str, threshold: float) -> str:

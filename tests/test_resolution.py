@@ -6,6 +6,7 @@ from itertools import combinations, permutations
 import pyarrow.parquet as pq
 
 from firmroll.operators.directory import with_match_keys
+from firmroll.operators.learning import Matcher, pair_features
 from firmroll.operators.resolution import LEAST_NAME_LIKENESS, candidate_pairs
 from firmroll.plans.learning import resolve_entities
 from firmroll.settings import TILE_ROWS
@@ -42,6 +43,47 @@ def test_candidates_are_all_pairs_with_alike_names_and_something_in_common(spark
     assert_same_rows(found, expected)
 
 
+def test_leaving_out_namesakes_loses_no_other_pair(spark):
+    pick = random.Random(4)
+    streets = ["".join(pick.choices(SYLLABLES, k=3)) for _ in range(40)]
+
+    def address():
+        word, at = pick.choice(streets), pick.randrange(5)
+        errors = word[at + 1], word[at + 1] + word[at], "я" + word[at + 1], "я" + word[at : at + 2]
+        misspelt = word[:at] + pick.choice(errors) + word[at + 2 :]
+        forms = [f"ул. {word}, д. 1", f"{misspelt}, 2", f"{word} / {streets[0]}", "д. 5", None]
+        return pick.choices(forms, [20, 20, 2, 1, 1])[0]
+
+    rows = [
+        company(
+            number,
+            name=pick.choice(["Бавеги", "Бавегидо", "Дожуза"]),
+            address=address(),
+            city_id=pick.choice([None, 1, 1]),
+            phone=f"+7 (000) 111-11-{pick.randrange(100):02d}",
+        )
+        for number in range(130)
+    ]
+    cities = frame(spark, "cities", [{"id": 1, "name": "Бавеги"}])
+    companies = with_match_keys(frame(spark, "companies", rows), cities).checkpoint()
+    every = pair_features(candidate_pairs(companies).checkpoint(), companies, streets=True)
+    names, wanted, pairs = every.schema["features"].metadata["names"], set(), set()
+    for row in every.collect():
+        signals, pair = dict(zip(names, row.features)), (row.left_id, row.right_id)
+        pairs.add(pair)
+        if not signals["other_street"] or signals["same_phone"]:
+            wanted.add(pair)
+    found = set(map(tuple, candidate_pairs(companies, namesakes=False).collect()))
+    assert wanted <= found <= pairs and len(found) < len(pairs) / 4
+
+
+def test_the_best_score_is_that_of_the_most_helpful_signals(spark):
+    matcher = Matcher({"a": 2.0, "b": -1.0, "c": 3.0, "d": -0.5, "a * c": 4.0}, -1.0)
+    grid = [([a, b, 0.0, 1.0, 0.0],) for a in (0.0, 0.5, 1.0) for b in (0.0, 0.5, 1.0)]
+    scores = spark.createDataFrame(grid, "features array<double>").select(matcher.score())
+    assert 0 <= matcher.best_score(c=0, d=1) - max(scores.collect())[0] < 1e-5
+
+
 def test_each_branch_of_a_large_chain_is_one_business(spark, tmp_path):
     tables = {
         name: pq.read_table(f"{sample_folder('sf0.01')}/{name}.parquet").to_pylist()
