@@ -1,5 +1,6 @@
 """Spans of personal data. All names, numbers and addresses are made up for the test."""
 
+import math
 import random
 from collections import Counter
 
@@ -72,3 +73,51 @@ def test_reliabilities_are_recovered_and_beat_the_majority():
     predicted = np.sign(features @ fit_classifier(features, counts, model.posteriors))[index]
     majority = np.where(votes.sum(axis=1) > 0, 1, -1)
     assert np.mean(predicted == truth) > 0.93 > 0.9 > np.mean(majority == truth)
+
+
+def test_fitting_on_pattern_counts_equals_plain_steps_over_every_candidate():
+    pick, trust = random.Random(5), [0.9, 0.7, 0.6]
+    truths = pick.choices([1, -1], k=300)
+    votes = [[truth * pick.choice([1, 1, 1, 0, -1]) for _ in trust] for truth in truths]
+
+    def likelihood(row, truth):
+        return math.prod(r if v == truth else 1 - r for v, r in zip(row, reliabilities) if v)
+
+    def posterior(row):
+        yes, no = share * likelihood(row, 1), (1 - share) * likelihood(row, -1)
+        return yes / (yes + no) if 1 in row else 0
+
+    reliabilities, share = list(trust), 0.5
+    for _ in range(300):
+        chances = [posterior(row) for row in votes]
+        for at, assumed in enumerate(trust):
+            right = [p if row[at] > 0 else 1 - p for row, p in zip(votes, chances) if row[at]]
+            reliabilities[at] = max((sum(right) + 20 * assumed) / (len(right) + 20), 0.5)
+        share = (sum(chances) + 10) / (sum(map(any, votes)) + 20)
+
+    patterns, index, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    model = fit_label_model(patterns, counts, np.array(trust))
+    assert model.reliabilities == pytest.approx(reliabilities, abs=1e-6)
+    assert model.posteriors[index] == pytest.approx(chances, abs=1e-6)
+
+    features, weights = np.column_stack([np.ones(len(patterns)), patterns]), np.zeros(4)
+    for _ in range(5000):
+        errors = 1 / (1 + np.exp(-features[index] @ weights)) - chances
+        weights -= (errors @ features[index] + 0.01 * weights) / len(votes)
+    assert fit_classifier(features, counts, model.posteriors) == pytest.approx(weights, abs=1e-5)
+
+
+def test_planted_names_outside_the_gazetteers_are_found_by_their_context(spark):
+    pick, texts, planted = random.Random(6), [], set()
+    syllables = "zu ko ra vi mel dor qua xen".split()
+    for doc_id in range(300):
+        name = " ".join("".join(pick.choices(syllables, k=3)).title() for _ in range(2))
+        cue = pick.choice(["Dr.", "Mrs.", "dear", "my name is"] if doc_id % 2 else ["the", "near"])
+        before = f"{prose(doc_id, 15)} {cue} "
+        texts.append(f"{before}{name} {prose(-doc_id, 15)}")
+        if doc_id % 2:
+            planted.add((doc_id, "person", len(before), len(before) + len(name)))
+    spans = find_personal_data(documents(spark, texts)).spans
+    found = set(map(tuple, spans.select("doc_id", "kind", "start", "end").collect()))
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found & planted) >= 0.9 * len(found)

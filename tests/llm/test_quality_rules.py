@@ -82,3 +82,31 @@ def test_copies_of_one_text_are_no_evidence(spark):
     labels = spark.range(300).selectExpr("id AS doc_id", "1 AS quality")
     screening = quality_rules.screen_by_rules(documents(spark, [prose(0)] * 300), labels)
     assert screening.cutoffs.isEmpty() and screening.verdicts.where("kept").count() == 300
+
+
+def test_the_chosen_level_is_the_best_of_all_that_a_plain_test_certifies(spark):
+    pick, rows = random.Random(3), []
+    for stratum, count, typical in (("a", 400, 100), ("b", 300, 350), ("few", 30, 100)):
+        for good in pick.choices([1, 0], [3, 1], k=count):
+            symbols = int(typical + pick.expovariate(1 / (40 if good else 250)))
+            rows.append((len(rows), stratum, symbols, good))
+    table = spark.createDataFrame(rows, "doc_id long, stratum string, n_symbols long, quality int")
+    harmless = dict(n_words=1009, word_chars=5000, n_lines=1, base_failed=False)
+    harmless |= dict.fromkeys(("n_dup_lines", "n_repeat_words", "n_capitals"), 0)
+    measured = table.withColumns({name: F.lit(value) for name, value in harmless.items()})
+
+    expected = {}
+    for stratum in ("a", "b", "few"):
+        own, certified = [row[2:] for row in rows if row[1] == stratum], []
+        for level in range(1, 41):
+            failed = [good for symbols, good in own if symbols / 1009 > 1 - 0.9 * (level - 1) / 39]
+            lost, caught = failed.count(1), failed.count(0)
+            if exact_cdf(lost, sum(good for _, good in own), Fraction(1, 20)) <= 0.05 / 3:
+                certified.append((caught - lost, level, lost, caught))
+        if certified:
+            expected[stratum] = max(certified)[1:]
+
+    measured = measured.withColumn("text_hash", F.col("doc_id"))
+    found = quality_rules.certify_cutoffs(measured, table, 0.05, 0.95).collect()
+    assert {row.stratum: (row.level, row.lost, row.caught) for row in found} == expected
+    assert set(expected) == {"a", "b"}

@@ -2,9 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import permutations, product
 
 import pytest
+from pyspark.sql import Row
 
+from firmroll.llm import sharding
 from firmroll.llm.sharding import shard_documents
 from tests.llm.corpora import by_id, documents, prose
 
@@ -48,3 +51,41 @@ def test_copies_share_a_shard_unless_they_outgrow_it(spark):
 def test_the_number_of_shards_is_checked(spark):
     with pytest.raises(ValueError, match="number of shards"):
         shard_documents(documents(spark, []), shards=0)
+
+
+@pytest.mark.parametrize("sweep", [0, 1])
+def test_a_sweep_equals_a_plain_count_of_neighbours(spark, sweep):
+    pick = random.Random(sweep)
+    home = [pick.randrange(4) for _ in range(150)]
+    links = [pick.sample(range(150), 2) for _ in range(300)]
+    arcs = {arc for a, b in links for arc in ((a, b), (b, a))}
+    placed = [Row(doc_id=doc_id, size=9, shard=shard) for doc_id, shard in enumerate(home)]
+    graph = spark.createDataFrame([*arcs], "doc_id long, neighbour long")
+    wishes = by_id(sharding._wishes(spark.createDataFrame(placed), graph, sweep))
+
+    for doc_id, here in enumerate(home):
+        votes, wish = Counter(home[b] for a, b in arcs if a == doc_id), wishes[doc_id]
+        best = {to for to in {here, *votes} if votes[to] == max(votes.values(), default=0)}
+        reachable = {to for to in best - {here} if (to > here) == ((here + to + sweep) % 2 == 0)}
+        assert wish.target in (reachable or best)
+        assert wish.gain == (votes[wish.target] - votes[here] if reachable else None)
+        assert (wish.shard, wish.cut) == (here, votes.total() - votes[here])
+
+
+def test_quotas_admit_the_most_that_an_exhaustive_search_finds_room_for():
+    for seed in range(200):
+        pick = random.Random(seed)
+        routes = pick.sample([*product(range(3), permutations(range(3), 2))], 8)
+        lots = [Row(lot=n, shard=a, target=b, size=pick.randint(1, 9)) for n, (a, b) in routes]
+        loads, capacity = [pick.randint(55, 63) for _ in range(3)], 61
+        queues = [sorted(lot for lot in lots if lot.target == shard) for shard in range(3)]
+        feasible = []
+        for lengths in product(*(range(len(queue) + 1) for queue in queues)):
+            moved = [lot for queue, length in zip(queues, lengths) for lot in queue[:length]]
+            growth = Counter()
+            for lot in moved:
+                growth.update({lot.target: lot.size, lot.shard: -lot.size})
+            if all(growth[shard] <= max(capacity - load, 0) for shard, load in enumerate(loads)):
+                feasible.append(moved)
+        expected = {(lot.shard, lot.target): lot.lot for lot in max(feasible, key=len)}
+        assert sharding._quotas(lots, loads, capacity) == expected
