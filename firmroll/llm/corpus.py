@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from firmroll.operators.skew import splittable
 from firmroll.runtime import spool, with_settings
-from firmroll.settings import FEW_ROWS
+from firmroll.settings import FEW_ROWS, SHUFFLE_PARTITIONS
 from firmroll.sources.filesystem import Location
 
 _LEAST_BYTES_PER_CORE = 2 << 20
@@ -66,7 +66,7 @@ def texts_of(documents: DataFrame, **columns: str) -> DataFrame:
     )
 
 
-def spool_scan(rows: DataFrame) -> DataFrame:
+def spool_scan(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Run a pass that hands all texts to Python, and keep its result as a scratch table.
 
     A batch exists several times over, in the JVM and in Python. Unless the session has chosen a
@@ -75,7 +75,7 @@ def spool_scan(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     size = spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     with with_settings(spark, {_BATCH_BYTES_SETTING: size}):
-        return spool(rows)
+        return spool(rows, folder, **options)
 
 
 def send_to_executors(spark: SparkSession, value: object) -> Broadcast:
@@ -100,6 +100,21 @@ def with_totals(
     return rows.join(splittable(totals), list(keys))
 
 
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, unique: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a table of one row per ``key``, dealing every key over many tasks.
+
+    Each row draws a salt from its ``unique`` column, and a key's row of the table is copied only
+    for the salts that were drawn. So hot keys need not be known, and a rare key costs few copies.
+    ``rows`` is read twice.
+    """
+    salts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Per group of ``keys``, at most ``limit`` rows: those with the highest ``count``.
 

@@ -28,8 +28,8 @@ def classify_by_perplexity(
     So no text, nor a copy of it, meets a model that has seen it, and all scores are comparable.
     The ``threshold`` of a language is the ``quantile`` of its trusted documents' perplexities, so
     that this share of good text is ``kept`` whatever the share of junk. A language with fewer than
-    ``least_trusted`` of them gets the highest threshold of all, and if nothing is trusted, the
-    threshold is null and rejects nothing. ``passes`` only bounds the scratch space.
+    ``least_trusted`` of them gets the highest quantile of all, its own included. If nothing is
+    trusted, the threshold is null and rejects nothing. ``passes`` only bounds the scratch space.
 
     A null ``lang`` is a language of its own. Ties with the threshold are kept. A text that is null
     or has no word has no perplexity and is not kept. Rows without an id, repeated rows, other

@@ -9,6 +9,7 @@ training text. With g for a context's backoff weight, P(w | u v) is the product
 Each factor but the first depends on a single n-gram, and is 1 unless that was seen. So a text's
 log-probability is that of as many unseen words, plus a gain for each n-gram in it that the model
 knows. A bounded number of frequent n-grams goes to every task, and all others are found by a join.
+A bounded Bloom filter keeps most unseen n-grams, which gain nothing, out of that join.
 """
 
 from __future__ import annotations
@@ -21,13 +22,24 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import spool_scan
+from firmroll.llm.bloom import KeyFilter
+from firmroll.llm.corpus import send_to_executors, spool_scan
 from firmroll.llm.kneser_ney import estimate_discounts
 from firmroll.llm.words import Words, in_slices, scramble
-from firmroll.runtime import materialize, scratch_folder, scratch_space, spool, with_settings
+from firmroll.operators.skew import KeyCounts
+from firmroll.runtime import (
+    is_tiny,
+    materialize,
+    scratch_folder,
+    scratch_space,
+    spool,
+    with_settings,
+)
+from firmroll.sources.filesystem import Location
 
 # A word that was never seen is one of this many, or of one more than were seen if that is more.
 LEAST_ALPHABET = 1 << 21
@@ -35,10 +47,13 @@ LEAST_ALPHABET = 1 << 21
 _START, _END = scramble(np.array([1, 2], np.uint64))
 # Log-probabilities are summed as whole multiples of this, so that no sum depends on its order.
 _NATS_PER_UNIT = 2.0**-16
-_SPARE_DISK = {
+# Shuffle files go as soon as their step is stored, and partitions that are measured to be small are
+# joined by hash. Spark offers neither per query.
+_LEAN_SHUFFLES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -46,44 +61,49 @@ class TrigramModel:
     """A trained model, in which each unknown word of the ``alphabet`` has probability ``unseen``.
 
     ``entries`` has the ``order``, ``key`` and ``gain`` of every n-gram, and the ``probability`` of
-    single words. ``frequent`` repeats the gains of the commonest of each order, by key.
+    single words. ``frequent`` repeats the gains of the commonest of each order, by key, and
+    ``known`` is a filter of all keys.
     """
 
     entries: DataFrame
     frequent: Sequence[pd.Series]
+    known: KeyFilter
     alphabet: int
     unseen: float
 
 
-def train(texts: DataFrame, frequent_grams: int = 1 << 18) -> TrigramModel:
+def train(texts: DataFrame, frequent_grams: int = 1 << 18, shards: int = 4) -> TrigramModel:
     """Estimate a model from all of a non-null ``text``. No word or trigram is pruned or merged.
 
     Up to ``frequent_grams`` n-grams of each order are held by every task, which spares them the
-    join and never changes a result. Without any text the model is uniform.
+    join. The n-grams are estimated in ``shards``, one after the other, which divides the scratch
+    space of their joins. Neither number changes a result. Without any text the model is uniform.
     """
     spark = texts.sparkSession
     # The model outlives the scratch tables from which it is made.
     folder = scratch_folder(spark)
-    with with_settings(spark, _SPARE_DISK), scratch_space():
-        trigrams = _discounted(spool_scan(_count_trigrams(texts)))
-        bigrams = _discounted(spool(_shortened(trigrams, "uvw")))
-        words = _discounted(spool(_shortened(bigrams, "vw")))
+    with with_settings(spark, _LEAN_SHUFFLES), scratch_space():
+        trigram_counts = _Counts(_count_trigrams(texts), "uvw", shards)
+        bigram_counts = _Counts(trigram_counts.shortened(), "vw", shards)
+        words = spool(bigram_counts.shortened(), compression=_CODEC)
+        words = words.withColumn("discount", _discount(words))
         sums = words.selectExpr("count_if(count > 0)", "sum(count)", "double(sum(discount))")
         known, total, spare = sums.first()
         alphabet, total, spare = max(LEAST_ALPHABET, known + 1), total or 1, spare or 1.0
         below = {"context_total": total, "context_spare": spare, "lower": 1 / alphabet}
-        words = spool(_estimated(words.withColumns({k: F.lit(v) for k, v in below.items()})))
-        bigrams = spool(_estimated(_with_order_below(bigrams, "vw", words), "vw"))
-        trigrams = _estimated(_with_order_below(trigrams, "uvw", bigrams), "uvw")
-        stored = ("key", "gain", "greatest(count, total) AS uses")
-        orders = (
-            words.selectExpr("1 AS order", *stored, "probability"),
-            bigrams.selectExpr("2", *stored, "NULL"),
-            trigrams.selectExpr("3", *stored, "NULL"),
-        )
-        entries = spool(reduce(DataFrame.union, orders), folder)
-    frequent = [_frequent_gains(entries, order, frequent_grams) for order in (1, 2, 3)]
-    return TrigramModel(entries, frequent, alphabet, spare / total / alphabet)
+        words = _estimated(words.withColumns({k: F.lit(v) for k, v in below.items()}), "w")
+        words = spool(words, f"{folder}/words", compression=_CODEC)
+        bigrams = bigram_counts.estimate(words, f"{folder}/bigrams", "*")
+        trigrams = trigram_counts.estimate(bigrams, f"{folder}/trigrams", *_entry("uvw"))
+    orders = (
+        words.select(F.lit(1).alias("order"), *_entry("w"), "probability"),
+        bigrams.select(F.lit(2), *_entry("vw"), F.lit(None)),
+        trigrams.select(F.lit(3), "*", F.lit(None)),
+    )
+    entries = reduce(DataFrame.union, orders)
+    frequent = [_frequent_gains(order, frequent_grams) for order in orders]
+    unseen = spare / total / alphabet
+    return TrigramModel(entries, frequent, KeyFilter.of(entries), alphabet, unseen)
 
 
 def score(texts: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
@@ -92,14 +112,65 @@ def score(texts: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
     Each of the ``passes`` reads the texts and joins them with its part of the model. More passes
     need less scratch space for the shuffle and never change the result.
     """
-    texts = texts.select("doc_id", "text")
-    with with_settings(texts.sparkSession, _SPARE_DISK), scratch_space():
-        parts = [_held_gains(texts, model.frequent)]
-        parts += [_joined_gains(texts, model, number, passes) for number in range(passes)]
+    spark, texts = texts.sparkSession, texts.select("doc_id", "text")
+    held = send_to_executors(spark, (model.frequent, model.known))
+    with with_settings(spark, _LEAN_SHUFFLES), scratch_space():
+        parts = [_gains(texts, model.entries, held, number, passes) for number in range(passes)]
         sums = reduce(DataFrame.union, map(spool_scan, parts)).groupBy("doc_id")
         as_unseen = (F.sum("n_words") + 1) * math.log(model.unseen)
         log_probability = (as_unseen + F.sum("gain") * _NATS_PER_UNIT).alias("log_probability")
-        return materialize(sums.agg(F.sum("n_words").alias("n_words"), log_probability))
+        scores = materialize(sums.agg(F.sum("n_words").alias("n_words"), log_probability))
+    held.destroy()
+    return scores
+
+
+class _Counts:
+    """The counts of one order, in the columns ``words``, stored in shards by the word ``v``.
+
+    An n-gram's context ends in that word and a trigram's ending begins with it, so a shard needs
+    only its own share of the order below.
+    """
+
+    def __init__(self, grams: DataFrame, words: str, shards: int) -> None:
+        self._words, self._shards = words, shards
+        self._folder = scratch_folder(grams.sparkSession)
+        grams = grams.withColumn("shard", F.pmod("v", F.lit(shards)))
+        self._grams = spool_scan(grams, self._folder, partitionBy="shard", compression=_CODEC)
+        self._discount = _discount(self._grams)
+
+    def shortened(self) -> DataFrame:
+        """The n-grams of the order below, in the columns ``words[1:]``.
+
+        The ``count`` of each is how many different words were seen before it. As a context, it has
+        the ``total`` count of what followed it, and the sum of those discounts to ``spare``.
+        """
+        words, seen = self._words, self._grams.where("count > 0")
+        endings = seen.selectExpr(*words[1:], "1L AS count", "NULL AS total", "NULL AS spare")
+        contexts = seen.select(*words[:-1], F.lit(0), "count", self._discount)
+        sums = "sum(count) AS count", "sum(total) AS total", "double(sum(spare)) AS spare"
+        return endings.union(contexts).groupBy(*words[1:]).agg(*map(F.expr, sums))
+
+    def estimate(self, below: DataFrame, folder: str, *columns: Column | str) -> DataFrame:
+        """Store these ``columns`` of the estimates, given those of the order ``below``.
+
+        Hot contexts and endings are salted. Each shard of counts is removed once it has been used.
+        """
+        context, ending = [*self._words[:-1]], [*self._words[1:]]
+        sizes = KeyCounts(self._grams, self._words, context, ending)
+        contexts = below.where("total IS NOT NULL").select(*ending, "total", "spare")
+        contexts = contexts.toDF(*context, "context_total", "context_spare")
+        endings = below.selectExpr(*ending, "probability AS lower")
+        # Tiny counts need no room, and one step is quicker than many.
+        parts, steps = [], 1 if is_tiny(self._grams) else self._shards
+        for step in range(steps):
+            grams = self._grams.where(f"shard % {steps} = {step}")
+            for keys, table in ((context, contexts), (ending, endings)):
+                share = table.where(f"pmod(v, {steps}) = {step}") if "v" in keys else table
+                grams = sizes.join(grams, share, keys, "inner", strategy="merge")
+            estimates = _estimated(grams.withColumn("discount", self._discount), self._words)
+            parts.append(spool(estimates.select(*columns), f"{folder}/{step}", compression=_CODEC))
+            Location(below.sparkSession, f"{self._folder}/shard={step}").remove()
+        return reduce(DataFrame.union, parts)
 
 
 def _key(words: Sequence[str]) -> Column:
@@ -147,53 +218,31 @@ def _count_trigrams(texts: DataFrame) -> DataFrame:
     return seen.groupBy(*"uvw").count().selectExpr("*", *as_context)
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    """Add each ``discount``, as a decimal so that its sums do not depend on their order."""
+def _discount(grams: DataFrame) -> Column:
+    """The discount for each ``count``, as a decimal so that no sum depends on its order."""
     seen = grams.selectExpr(*(f"count_if(count = {times})" for times in (1, 2, 3, 4))).first()
     discounts = ", ".join(f"{discount:.7f}BD" for discount in estimate_discounts(seen))
-    return grams.withColumn("discount", F.expr(f"array({discounts})[int(least(count, 3))]"))
-
-
-def _shortened(grams: DataFrame, words: Sequence[str]) -> DataFrame:
-    """The n-grams of the order below, in the columns ``words[1:]``.
-
-    The ``count`` of each is how many different words were seen before it. As a context, it has the
-    ``total`` count of what followed it, and the sum of those discounts to ``spare``.
-    """
-    seen = grams.where("count > 0")
-    endings = seen.selectExpr(*words[1:], "1L AS count", "NULL AS total", "NULL AS spare")
-    contexts = seen.selectExpr(*words[:-1], "0L", "count", "discount")
-    sums = "sum(count) AS count", "sum(total) AS total", "double(sum(spare)) AS spare"
-    return endings.union(contexts).groupBy(*words[1:]).agg(*map(F.expr, sums))
-
-
-def _with_order_below(grams: DataFrame, words: Sequence[str], below: DataFrame) -> DataFrame:
-    """Add the sums of each n-gram's context, and the ``lower`` probability of its ending.
-
-    Both sides of each join come straight from a shuffle, so adaptive execution splits a hot key.
-    """
-    contexts = below.where("total IS NOT NULL").selectExpr(
-        "key AS context", "total AS context_total", "spare AS context_spare"
-    )
-    endings = below.selectExpr("key AS ending", "probability AS lower")
-    in_context = grams.join(contexts.hint("merge"), _key(words[:-1]) == F.col("context"))
-    return in_context.join(endings.hint("merge"), _key(words[1:]) == F.col("ending"))
+    return F.expr(f"array({discounts})[int(least(count, 3))]")
 
 
-def _estimated(grams: DataFrame, words: Sequence[str] = "w") -> DataFrame:
-    """Each n-gram's ``key``, the ``probability`` of its last word, and its ``gain`` in units."""
+def _estimated(grams: DataFrame, words: str) -> DataFrame:
+    """For each n-gram, the ``probability`` of its last word and its ``gain`` in units."""
     own, inherited = "(count - double(discount))", "(context_spare * lower)"
     nats = f"log1p({own} / {inherited}) + coalesce(ln(spare / total), 0)"
-    return grams.withColumn("key", _key(words)).selectExpr(
-        *("key", "count", "total", "spare"),
+    return grams.selectExpr(
+        *(*words, "count", "total", "spare"),
         f"({own} + {inherited}) / context_total AS probability",
         f"int(rint(({nats}) / {_NATS_PER_UNIT}D)) AS gain",
     )
 
 
-def _frequent_gains(entries: DataFrame, order: int, limit: int) -> pd.Series:
+def _entry(words: str) -> tuple[Column, ...]:
+    """What scoring needs of an estimate: its ``key``, its ``gain`` and the number of ``uses``."""
+    return _key(words).alias("key"), F.col("gain"), F.greatest("count", "total").alias("uses")
+
+
+def _frequent_gains(entries: DataFrame, limit: int) -> pd.Series:
     """The gains of up to ``limit`` most used n-grams. Equally used ones stay or go together."""
-    entries = entries.where(F.col("order") == order)
     histogram = sorted(entries.groupBy("uses").count().collect(), reverse=True)
     uses, sizes = np.array(histogram, np.int64).reshape(-1, 2).T
     too_rare = uses[np.cumsum(sizes) > limit].max(initial=0)
@@ -201,36 +250,44 @@ def _frequent_gains(entries: DataFrame, order: int, limit: int) -> pd.Series:
     return pd.Series(held["gain"].to_numpy(), held["key"].to_numpy())
 
 
-def _held_gains(texts: DataFrame, frequent: Sequence[pd.Series]) -> DataFrame:
-    """Per document, the ``gain`` of its frequent n-grams, and ``n_words``."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last value is what a key that is not found, at index -1, gets.
-        tables = [(held.index, np.append(held.to_numpy(np.int64), 0)) for held in frequent]
-        for batch in in_slices(batches):
-            padded, counts = _padded(batch["text"])
-            gain = sum(
-                np.add.reduceat(gains[index.get_indexer(keys)], np.cumsum(sizes) - sizes)
-                for (index, gains), (keys, sizes) in zip(tables, _keys(padded, counts))
-            )
-            yield pa.record_batch({"doc_id": batch["doc_id"], "gain": gain, "n_words": counts})
-
-    return texts.mapInArrow(add_up, "doc_id long, gain long, n_words long")
+def _gains(
+    texts: DataFrame, entries: DataFrame, held: Broadcast, number: int, passes: int
+) -> DataFrame:
+    """Per document, the ``gain`` of the n-grams that fall to this pass, and once its ``n_words``.
 
+    A task asks the join for each key that it does not hold and that the model may know, once per
+    document and with the ``times`` it occurs. One more row carries what the task added up itself.
+    """
 
-def _joined_gains(texts: DataFrame, model: TrigramModel, number: int, passes: int) -> DataFrame:
-    """Per document, the ``gain`` of those other n-grams that fall to this pass."""
-    frequent = [held.index for held in model.frequent]
-
-    def wanted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, known = held.value
         for batch in in_slices(batches):
-            for index, (keys, sizes) in zip(frequent, _keys(*_padded(batch["text"]))):
-                wanted = np.flatnonzero(keys % passes == number)
-                wanted = wanted[index.get_indexer(keys[wanted]) < 0]
-                doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
-                yield pa.record_batch({"doc_id": doc_ids[wanted], "key": keys[wanted]})
-
-    entries = model.entries.where(f"pmod(key, {passes}) = {number}").hint("merge")
-    # Most hot keys are frequent ones and never get here. Adaptive execution splits any other.
-    found = texts.mapInArrow(wanted_keys, "doc_id long, key long").join(entries, "key")
-    return found.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.lit(0).alias("n_words"))
+            doc_ids, settled = batch["doc_id"].to_numpy(), np.zeros(len(batch), np.int64)
+            padded, counts = _padded(batch["text"])
+            for gains, (keys, sizes) in zip(frequent, _keys(padded, counts)):
+                chosen = np.flatnonzero(keys % passes == number)
+                chosen = chosen[known.may_hold(keys[chosen])]
+                rows, keys = np.repeat(np.arange(len(batch)), sizes)[chosen], keys[chosen]
+                places = gains.index.get_indexer(keys)
+                found = places >= 0
+                np.add.at(settled, rows[found], gains.to_numpy()[places[found]].astype(np.int64))
+                rows, keys, times = _tallied(rows[~found], keys[~found])
+                zeros = np.zeros_like(keys)
+                yield pa.record_batch([doc_ids[rows], keys, times, zeros, zeros], names)
+            zeros = np.zeros_like(settled)
+            n_words = counts if number == 0 else zeros
+            yield pa.record_batch([doc_ids, doc_ids, zeros, settled, n_words], names)
+
+    names = ["doc_id", "key", "times", "settled", "n_words"]
+    wanted = texts.mapInArrow(requests, ", ".join(f"{name} long" for name in names))
+    entries = entries.where(f"pmod(key, {passes}) = {number}").hint("merge")
+    # Most hot keys are frequent or unseen and never get here. Adaptive execution splits any other.
+    sums = "sum(settled + times * coalesce(gain, 0)) AS gain", "sum(n_words) AS n_words"
+    return wanted.join(entries, "key", "left").groupBy("doc_id").agg(*map(F.expr, sums))
+
+
+def _tallied(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of a row and a key, and how often each occurs."""
+    pairs = pa.table({"row": rows, "key": keys}).group_by(["row", "key"], use_threads=False)
+    counted = pairs.aggregate([([], "count_all")])
+    return [counted[name].to_numpy() for name in ("row", "key", "count_all")]

@@ -1,10 +1,13 @@
 """The sharded trigram model equals the textbook one, and its thresholds separate junk."""
 
+import math
+
 import numpy as np
 import pytest
 
 from firmroll.llm import trigram_model
 from firmroll.llm.perplexity import classify_by_perplexity
+from firmroll.settings import HOT_KEY_ROWS, ONE_TASK_BYTES
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, numbered, prose
 
@@ -19,7 +22,9 @@ def total_word_probability(model):
     return total + (model.alphabet - words) * model.unseen
 
 
-def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, like_a_cluster):
+def test_scores_equal_the_recursive_definition_in_any_number_of_passes(
+    spark, like_a_cluster, configure
+):
     training = [prose(seed % 150, 40 + seed % 7) for seed in range(180)] + ["", "a", *["b c d"] * 4]
     # One word pair is far hotter than all others.
     texts = [prose(seed, 30) for seed in range(140, 160)] + ["", "a", "unseen words"]
@@ -34,7 +39,9 @@ def test_scores_equal_the_recursive_definition_in_any_number_of_passes(spark, li
         assert scores[doc_id].log_probability == pytest.approx(expected[text], abs=1e-3)
     assert by_id(trigram_model.score(documents(spark, texts), model, passes=1)) == scores
     assert total_word_probability(model) == pytest.approx(1)
-    mostly_joined = trigram_model.train(documents(spark, training), frequent_grams=50)
+    # This model is also estimated shard by shard, with salted keys.
+    configure({ONE_TASK_BYTES: 0, HOT_KEY_ROWS: 20})
+    mostly_joined = trigram_model.train(documents(spark, training), frequent_grams=50, shards=2)
     assert by_id(trigram_model.score(documents(spark, texts), mostly_joined, passes=3)) == scores
 
 
@@ -81,6 +88,34 @@ def test_each_language_keeps_its_good_text_and_loses_its_junk(spark):
         assert typical[0] == pytest.approx(typical[1], rel=0.15)
 
 
+def test_halves_and_thresholds_equal_plain_ones(spark):
+    rows = numbered([prose(seed % 70, 20) for seed in range(80)], lang="en")
+    rows += numbered([prose(seed, 20, "de") for seed in range(50)], 100, lang="de")
+    rows += numbered([prose(seed, 20, "fr") for seed in range(9)], 200, lang="fr")
+    corpus, trusted = documents(spark, rows), spark.range(300).where("id % 4 > 0").toDF("doc_id")
+    half = dict(corpus.selectExpr("text", "xxhash64(text) < 0").collect())
+    good = [row for row in rows if row["doc_id"] % 4]
+
+    def model_without(own_half):
+        texts = [row["text"] for row in good if half[row["text"]] != own_half]
+        return brute_force.KneserNey([gram for text in texts for gram in trigrams(text)], 1 << 21)
+
+    models = {own_half: model_without(own_half) for own_half in (False, True)}
+    nats = {text: -models[half[text]].log_probability(trigrams(text)) / 21 for text in half}
+    limits = {}
+    for lang in ("en", "de", "fr"):
+        ordered = sorted(nats[row["text"]] for row in good if row["lang"] == lang)
+        limits[lang] = math.ceil(1000 * ordered[math.ceil(0.75 * len(ordered)) - 1]) / 1000
+    limits["fr"] = max(limits.values())
+
+    judged = by_id(classify_by_perplexity(corpus, trusted, quantile=0.75, passes=1))
+    for row in rows:
+        found, own, limit = judged[row["doc_id"]], nats[row["text"]], limits[row["lang"]]
+        assert math.log(found.perplexity) == pytest.approx(own, abs=1e-4)
+        assert math.log(found.threshold) == pytest.approx(limit)
+        assert found.kept == (own <= limit)
+
+
 def test_tasks_hand_spark_plain_numbers_that_it_can_spill_and_split(spark, monkeypatch):
     texts, types = documents(spark, ["a b c", "a b d"]), set()
     map_in_arrow = type(texts).mapInArrow
