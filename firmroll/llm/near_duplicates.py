@@ -28,10 +28,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.llm.corpus import spool_scan, texts_of, with_totals
+from firmroll.llm.bloom import split_by_ids
+from firmroll.llm.corpus import spool_scan, spread_join, texts_of
 from firmroll.llm.words import Words, in_slices, run_starts, scramble, window_hashes
+from firmroll.operators import skew
 from firmroll.operators.graphs import connected_components
-from firmroll.operators.skew import splittable
 from firmroll.runtime import materialize, spool
 from firmroll.settings import SHUFFLE_PARTITIONS
 
@@ -116,12 +117,13 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
         .select("fingerprint", "first.*")
     )
     components = connected_components(_links(texts, originals, method))
-    least = with_totals(components, ["component"], "min(node) AS least")
+    firsts = components.groupBy("component").agg(F.min("node").alias("least"))
+    least = spread_join(components, firsts, "component", "node")
     classes = originals.join(least, F.expr("doc_id = node"), "left").selectExpr(
         "fingerprint", "coalesce(least, doc_id) AS least"
     )
     return (
-        sketches.join(classes, "fingerprint", "left")
+        skew.lookup(sketches, classes, ["fingerprint"], ["doc_id"])
         .selectExpr("doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id = component_id"))
     )
@@ -164,7 +166,8 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
     """Edges ``(a, b)`` that connect just what the confirmed links connect."""
     members = spool(_neighbourhoods(originals))
     candidates = originals.select("doc_id", "signature").join(members, "doc_id", "semi")
-    candidates = spool(texts.join(candidates, "doc_id"))
+    flagged, _ = split_by_ids(texts, members)
+    candidates = spool(flagged.join(candidates, "doc_id"))
     crowded = members.where(F.col("load") > method.tile)
     roomy = members.where(F.col("load") <= method.tile).withColumn("open", F.lit(True))
     if crowded.isEmpty():
@@ -175,7 +178,7 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
     while not crowds.isEmpty():
         # A crowd is mostly variants of one text. Those linked with its most typical member need
         # not be compared with each other, which leaves few rows of the square.
-        pivoted = with_totals(crowds, ["leader"], "min(struct(oddness, doc_id)).doc_id AS pivot")
+        pivoted = _with_crowd_totals(crowds, "min(struct(oddness, doc_id)).doc_id AS pivot")
         pivoted = materialize(pivoted.withColumn("open", F.expr("doc_id = pivot")))
         edges.append(materialize(_compare(pivoted, candidates, method)))
         near, far = _split_crowds(_open_unless_connected(pivoted, edges[-1]), candidates, method)
@@ -186,15 +189,19 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """Who shares a bucket with which ``leader``, through which ``bands``, under what ``load``."""
     entries = originals.selectExpr("doc_id", "n_shingles", "posexplode(bands) AS (band, bucket)")
-    shared = with_totals(
-        entries, ["bucket"], "min(doc_id) AS leader", "count(*) AS size", having="size > 1"
-    )
+    shared = skew.in_shared_groups(entries, ["bucket"], ["doc_id"], F.min("doc_id").alias("leader"))
     members = materialize(
         shared.groupBy("leader", "doc_id", "n_shingles")
         .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"))
         .withColumn("weight", F.expr(f"1 + n_shingles div {_SHINGLES_PER_DOCUMENT}"))
     )
-    return with_totals(members, ["leader"], "sum(weight) AS load", "min(n_shingles) AS smallest")
+    return _with_crowd_totals(members, "sum(weight) AS load", "min(n_shingles) AS smallest")
+
+
+def _with_crowd_totals(members: DataFrame, *aggregates: str, having: str = "true") -> DataFrame:
+    """Add SQL ``aggregates`` per ``leader``, without bringing a leader's members to one task."""
+    totals = members.groupBy("leader").agg(*map(F.expr, aggregates)).where(having)
+    return spread_join(members, totals, "leader", "doc_id")
 
 
 def _hopeful(crowded: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
@@ -248,7 +255,7 @@ def _open_unless_connected(members: DataFrame, to_pivot: DataFrame) -> DataFrame
     anchored = materialize(members.join(anchors, "doc_id", "left"))
     of_pivot = "max(if(doc_id = pivot, anchor, NULL)) AS pivot_anchor"
     connected = F.expr("anchor IN (pivot, pivot_anchor)").eqNullSafe(True)
-    return with_totals(anchored, ["leader"], of_pivot).withColumn("open", ~connected)
+    return _with_crowd_totals(anchored, of_pivot).withColumn("open", ~connected)
 
 
 def _split_crowds(
@@ -260,7 +267,7 @@ def _split_crowds(
     differ by more than a link can span are not linked. Each crowd is cut where that spares the most
     pairs, and the members within one such span beyond the cut are in both parts.
     """
-    members = materialize(with_totals(members, ["leader"], "sum(if(open, weight, 0)) AS open_load"))
+    members = materialize(_with_crowd_totals(members, "sum(if(open, weight, 0)) AS open_load"))
     heavy = members.where(F.col("open_load") > _ROWS_WORTH_SPLITTING * method.tile)
     if heavy.isEmpty():
         return members, heavy
@@ -284,16 +291,15 @@ def _split_crowds(
         .groupBy("leader")
         .agg(F.expr("max(struct(double(inner_load) * outer_load, distance)).distance AS cut"))
     )
-    placed = materialize(measured.join(splittable(cuts), "leader", "left"))
+    placed = materialize(spread_join(measured, cuts, "leader", "doc_id", "left"))
     far = placed.where("distance > cut").withColumn("leader", F.xxhash64("leader"))
     return placed.where(f"cut IS NULL OR distance <= cut + {span}"), far
 
 
 def _tiles(members: DataFrame, tile: int) -> DataFrame:
     """Copy members into tiles, so that each ``open`` one meets every other in just one tile."""
-    sliced = with_totals(
+    sliced = _with_crowd_totals(
         members.select(*_MEMBER),
-        ["leader"],
         f"ceil(sum(if(open, weight, 0)) / {tile}) AS open_slices",
         f"ceil(sum(if(open, 0, weight)) / {tile}) AS closed_slices",
         having="open_slices > 0",

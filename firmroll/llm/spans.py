@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import codecs
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.binding import let
+from firmroll.llm.bloom import amend_by_id
 from firmroll.llm.corpus import one_row_per_id
 from firmroll.runtime import spool
 
@@ -24,12 +26,16 @@ def mask_spans(
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = "if(start <= reach, NULL, struct(coalesce(reach, 0) AS start, start AS end))"
-    # Once stored, the cuts have a known size, and few of them are joined without shuffling a text.
     cuts = spool(
         spans.withColumn("reach", reach)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.expr(gap))).alias("gaps"), F.max("end").alias("rest"))
-    ).alias("cuts")
+    )
+    return amend_by_id(one_row_per_id(documents), cuts, partial(_masked, mask, length))
+
+
+def _masked(mask: str, length: str | None, documents: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Rebuild each text from the ``gaps`` between its spans and the ``rest`` after the last."""
 
     def rebuilt(encoded: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -42,7 +48,8 @@ def mask_spans(
     # A substring of UTF-8 is found by counting from the start, one of UTF-32 at once.
     text = F.col("documents.text")
     masked = F.when(F.isnull("cuts.rest"), text).otherwise(let(F.encode(text, "UTF-32"), rebuilt))
-    joined = one_row_per_id(documents).alias("documents").join(cuts, "doc_id", "left")
+    same_id = F.expr("documents.doc_id = cuts.doc_id")
+    joined = documents.alias("documents").join(cuts.alias("cuts"), same_id, "left")
     row = F.struct("documents.*").withField("text", masked)
     rows = joined.select(row.alias("row"), "cuts.rest")
     if length:
