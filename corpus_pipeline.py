@@ -14,13 +14,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.llm.bloom import without_ids
 from firmroll.llm.corpus import one_row_per_id, read_documents, read_table
 from firmroll.llm.decontamination import find_contamination
 from firmroll.llm.language_id import identify_languages, train_identifier
 from firmroll.llm.near_duplicates import near_duplicate_groups
 from firmroll.llm.packing import Tokenizer, pack_documents
 from firmroll.llm.secret_scan import mask_secrets, scan_secrets
-from firmroll.runtime import new_folder, scratch_space, spool
+from firmroll.runtime import new_folder, scratch_space
 from firmroll.session import build_session
 
 log = logging.getLogger(__name__)
@@ -87,14 +88,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents that are not ``dropped``.
-
-    The ids are stored first, so that Spark knows their true size. Below its broadcast threshold no
-    text is shuffled; beyond it, this is an ordinary join.
-    """
-    ids = spool(dropped.select("doc_id")).alias("dropped")
-    same_id = F.expr("docs.doc_id = dropped.doc_id")
-    return one_row_per_id(docs).alias("docs").join(ids, same_id, "anti")
+    return without_ids(one_row_per_id(docs), dropped)
 
 
 if __name__ == "__main__":
