@@ -52,21 +52,23 @@ def screen_page_items(
     checks.update(
         {code: rules[code] for code in ("MISSING_NAME", "BAD_RATING", "BAD_REVIEWS_COUNT")}
     )
+    # Two versions of one page have the same positions, and only their scope tells them apart.
+    order = list(dict.fromkeys([*POSITION, *scope]))
     cleaned = _hold(
         cleaning.clean_records(items, city_aliases),
-        [*POSITION, *scope],
+        order,
         error=cleaning.first_broken(checks),
         raw=F.col("item"),
     )
     claimants = cleaned.where("error IS NULL")
     claims, counts = run_together(
         items.sparkSession,
-        lambda: materialize(_first_claims(claimants, POSITION, scope)),
+        lambda: materialize(_first_claims(claimants, order, scope)),
         lambda: skew.KeyCounts(cleaned, ["id"], [*scope, "dedup_key"]),
     )
     twins = _repeated_entities(claims, counts, None, scope)
-    repeats = _repeated_ids(claimants, claims, POSITION, "DUPLICATE_ID_IN_SOURCE")
-    return _with_verdicts(cleaned, POSITION, twins, repeats)
+    repeats = _repeated_ids(claimants, claims, order, "DUPLICATE_ID_IN_SOURCE")
+    return _with_verdicts(cleaned, order, twins, repeats)
 
 
 def screen_export(

@@ -25,7 +25,7 @@ def read_lines(delivery: Delivery) -> DataFrame:
     The numbers rise within a block. They and the blocks depend on the scan, so store the rows first
     to use them twice. ``bytes`` is the length of the line on disk, if it has a line end.
     """
-    scan = delivery.spark.read.text(delivery.folder, lineSep="\n")
+    scan = delivery.spark.read.text(delivery.patterns, lineSep="\n")
     return scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(delivery.spark)).select(
         delivery.file_name().alias("file_name"),
         F.col("_metadata.file_size").alias("file_bytes"),

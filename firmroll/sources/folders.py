@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.settings import BATCH_BYTES, WHOLE_FILE_BYTES
-from firmroll.sources.filesystem import Location, count_files, listed_files
+from firmroll.sources.filesystem import Location, count_files, listed_bytes, listed_files
 
 _SMALL_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 32 << 20
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_SIGN = re.compile(r"[\\*?{}\[\]]")
 
 
 def stream_options(spark: SparkSession) -> dict[str, str | int]:
@@ -35,16 +37,29 @@ class Delivery:
     """A folder of delivered UTF-8 files.
 
     ``escaped`` tells that the names on disk are percent-encoded, as :func:`unpack` writes them.
+    If some paths are ``chosen``, the delivery consists of those files alone.
     """
 
     spark: SparkSession
     folder: str
     escaped: bool = False
+    chosen: tuple[str, ...] = ()
+
+    @staticmethod
+    def of_files(spark: SparkSession, paths: Sequence[str]) -> Delivery:
+        """The delivery of one or more files with different names, wherever they lie."""
+        folder = posixpath.dirname(posixpath.commonprefix(paths))
+        return Delivery(spark, folder, chosen=tuple(paths))
+
+    @property
+    def patterns(self) -> list[str]:
+        """What to give to Spark's readers, which take every path for a glob pattern."""
+        return [_GLOB_SIGN.sub(r"\\\g<0>", path) for path in self.chosen] or [self.folder]
 
     @cached_property
     def size(self) -> int:
         """The bytes of all files together."""
-        return Location(self.spark, self.folder).size()
+        return listed_bytes(self._scan) if self.chosen else Location(self.spark, self.folder).size()
 
     def files(self) -> DataFrame:
         """One row per file that is not empty: ``file_name``, ``body``, ``length``, ``saved_at``."""
@@ -71,9 +86,17 @@ class Delivery:
         return self.size > WHOLE_FILE_BYTES.of(self.spark) and self.large_names().count() > 0
 
     def arrivals(self) -> DataFrame:
-        """:meth:`files` as a stream, for a folder in which whole files keep appearing."""
+        """:meth:`files` with their ``path``, as a stream of the whole files that keep appearing.
+
+        A file that is too large for one task is only announced: it is not opened, and its ``body``
+        is null.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._decoded(reader.options(**stream_options(self.spark)).load(self.folder))
+        scan = reader.options(**stream_options(self.spark)).load(self.folder)
+        files = self._decoded(scan, "path")
+        is_large = F.col("length") > WHOLE_FILE_BYTES.of(self.spark)
+        announced = files.where(is_large).withColumn("body", F.lit(None).cast("string"))
+        return files.where(~is_large).union(announced)
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, including the empty ones that scans pass over."""
@@ -89,17 +112,18 @@ class Delivery:
         name = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
         return F.url_decode(name) if self.escaped else name
 
-    def _decoded(self, scan: DataFrame) -> DataFrame:
+    def _decoded(self, scan: DataFrame, *more: str) -> DataFrame:
         return scan.select(
             self.file_name().alias("file_name"),
             F.expr("make_valid_utf8(string(content)) AS body"),
             "length",
             F.col("modificationTime").alias("saved_at"),
+            *more,
         )
 
     @cached_property
     def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.folder)
+        return self.spark.read.format("binaryFile").load(self.patterns)
 
 
 def dated_deliveries(spark: SparkSession, inbox: str, escaped: bool = False) -> dict[str, Delivery]:

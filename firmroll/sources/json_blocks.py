@@ -89,7 +89,7 @@ def _read_blocks(delivery: Delivery) -> DataFrame:
     middle of a character or an escape.
     """
     spark = delivery.spark
-    scan = spark.read.text(delivery.folder, lineSep=",", pathGlobFilter="page_*.json")
+    scan = spark.read.text(delivery.patterns, lineSep=",", pathGlobFilter="page_*.json")
     pieces = scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)).selectExpr(
         "_metadata.file_name AS file",
         "_metadata.file_size AS file_bytes",

@@ -11,8 +11,9 @@ is completed to a small page of its own and goes through the same parser, so the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import groupby, zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,6 +123,21 @@ def page_items(
     return _with_fields(items, members, fields).withColumn("item", _as_json(item))
 
 
+def announced_items(files: DataFrame, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """:func:`page_items` of the large pages that a batch of a stream names by their ``path``.
+
+    Only those paths reach the driver. A batch has a bounded size and each of these files a least
+    one, so they are few. Pages of one name in several folders come in separate tables.
+    """
+    listed = sorted(files.select("file_name", "path").collect())
+    namesakes = [list(same) for _, same in groupby(listed, lambda file: file.file_name)]
+    for together in zip_longest(*namesakes):
+        paths = [file.path for file in together if file]
+        items = page_items(read_pages(Delivery.of_files(files.sparkSession, paths)))
+        kept = files.where(F.col("path").isin(paths)).selectExpr("file_name AS source_file", *keep)
+        yield items.join(F.broadcast(kept), "source_file")
+
+
 def records_from_json(rows: DataFrame, column: str) -> DataFrame:
     """Add the nine fields of the JSON object in ``column``; any other text gives nine nulls."""
     members = _whole_object(_marked(F.col(column)), _strings(RECORD_FIELDS))

@@ -2,7 +2,8 @@
 
 The ids of a batch may lie in every bucket of the directory, and then an upsert rewrites all of it.
 So a batch only appends its accepted items to a table of pending ones, at a cost that depends on the
-batch alone, and one merge applies the items of several batches.
+batch alone, and one merge applies the items of several batches. A page that is too large for one
+task is read in blocks by many, as in a load.
 """
 
 from __future__ import annotations
@@ -79,12 +80,18 @@ def _apply(
     fetch_log: DataFrame | None, merge_every: int, change: Transaction, files: DataFrame
 ) -> None:
     files = files.repartition(change.spark.sparkContext.defaultParallelism, "file_name")
+    # Spark repeats a batch's files for each of its paths that looks like a pattern, as "a [1]" does.
+    files = files.dropDuplicates(["file_name", "path"])
     if fetch_log is None:
         files = files.withColumn("fetched_at", F.col("saved_at"))
     else:
         logged = files.join(fetch_log, "file_name", "left")
         files = logged.withColumn("fetched_at", F.coalesce("fetched_at", "saved_at"))
+    files = files.where(json_pages.is_page(F.col("file_name")))
+    listed = materialize(files.withColumn("announced", F.isnull("body")).drop("body"))
     items = json_pages.page_items(json_pages.parse_pages(files), keep=["fetched_at"])
+    for more in json_pages.announced_items(listed.where("announced"), keep=["fetched_at"]):
+        items = items.unionByName(more)
     screened = screening.screen_page_items(items, change["city_aliases"], scope=_PAGE)
 
     def stage_items() -> None:
@@ -95,8 +102,7 @@ def _apply(
             _merge(change)
 
     def stage_journals() -> None:
-        names = materialize(files.select("file_name").where(json_pages.is_page(F.col("file_name"))))
-        staging.stage_journals(change, screened, datetime.now(UTC), names)
+        staging.stage_journals(change, screened, datetime.now(UTC), listed.select("file_name"))
 
     run_together(change.spark, stage_items, stage_journals)
 
