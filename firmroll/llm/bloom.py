@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.llm.words import scramble
-from firmroll.runtime import spool
+from firmroll.runtime import scratch_space, spool
 from firmroll.settings import FEW_ROWS
 from firmroll.sources.filesystem import listed_bytes
 
@@ -25,7 +25,7 @@ from firmroll.sources.filesystem import listed_bytes
 _BIT_SHIFTS = (40, 46, 52, 58)
 # With more keys than this per slot, nearly everything passes and a filter is not worth building.
 _MOST_KEYS_PER_SLOT = 64
-_SLOTS_PER_BLOCK = 1 << 16
+_SLOTS_PER_BLOCK = 1 << 19
 _KEYS_PER_TASK = 1 << 24
 _MOST_BROADCAST_BYTES = 8 << 20
 
@@ -49,20 +49,20 @@ class KeyFilter:
             for batch in batches:
                 np.bitwise_or.at(own.slots, *own._places(batch["key"].to_numpy()))
             for start in range(0, size, _SLOTS_PER_BLOCK):
-                block = own.slots[start : start + _SLOTS_PER_BLOCK]
-                yield pa.record_batch({"start": [start], "slots": [block.tobytes()]})
-
-        def merge(blocks: pa.Table) -> pa.Table:
-            slots = (np.frombuffer(block.as_py(), np.uint64) for block in blocks["slots"])
-            merged = reduce(np.bitwise_or, slots)
-            return pa.table({"start": blocks["start"][:1], "slots": [merged.tobytes()]})
+                used = start + np.flatnonzero(own.slots[start : start + _SLOTS_PER_BLOCK])
+                yield pa.record_batch({"slot": used, "bits": own.slots[used].view(np.int64)})
 
         # Every task hands on a whole filter, so each takes enough keys to be worth that.
         shares = keys.select("key").coalesce(count // _KEYS_PER_TASK + 1)
-        schema = "start long, slots binary"
-        blocks = shares.mapInArrow(fill, schema).groupBy("start").applyInArrow(merge, schema)
-        whole = b"".join(block.slots for block in sorted(blocks.collect()))
-        return KeyFilter(np.frombuffer(whole, np.uint64))
+        filled = shares.mapInArrow(fill, "slot long, bits long")
+        slots = np.zeros(size, np.int64)
+        with scratch_space():
+            merged = spool(filled.groupBy("slot").agg(F.bit_or("bits").alias("bits")))
+            for start in range(0, size, _SLOTS_PER_BLOCK):
+                in_block = F.col("slot").between(start, start + _SLOTS_PER_BLOCK - 1)
+                block = merged.where(in_block).toArrow()
+                slots[block["slot"].to_numpy()] = block["bits"].to_numpy()
+        return KeyFilter(slots.view(np.uint64))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """For each key, false only if it is certainly not among the stored ones."""
