@@ -1,13 +1,15 @@
 """Keeping a large directory current through many small deliveries of pages, each loaded once.
 
-What a delivery costs follows from its own size. It is read from its own folder, it rewrites only
-the buckets of its ids and file names, and new ids come from the store's notes, not from a scan.
+What a delivery writes and shuffles follows from its own size. It is read from its own folder, its
+rows are appended to the buckets of its ids and file names, which are rewritten only once many of
+their rows are superseded, and new ids come from the store's notes, not from a scan.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,11 @@ def load_daily_deliveries(spark: SparkSession, folder: str, output: str | None =
 def _growth(change: Transaction, name: str) -> int:
     """How many rows a table has gained. Only the folders that came or went are counted."""
     before, after = change.base.files[name], change.files[name]
-    came, went = (change.read(files) for files in (after.without(before), before.without(after)))
-    gained, lost = run_together(change.spark, gathered(came).count, gathered(went).count)
-    return gained - lost
+    came, went = after.without(before), before.without(after)
+
+    def count(files: TableFiles | None) -> int:
+        return gathered(change.read(files)).count() if files and files.paths else 0
+
+    counts = (partial(count, files) for files in (came.as_written, went, came.superseded))
+    gained, lost, superseded = run_together(change.spark, *counts)
+    return gained - lost - superseded
