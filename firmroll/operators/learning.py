@@ -17,6 +17,7 @@ from firmroll.functions.text import fold, jaccard, ngrams
 from firmroll.operators import skew
 from firmroll.operators.directory import with_contact_keys
 from firmroll.runtime import materialize
+from firmroll.sieve import Sieve
 
 # The words of an address that name its street: all but abbreviations and kinds of street or room.
 _STREET_WORD = (
@@ -34,8 +35,10 @@ def pair_features(pairs: DataFrame, companies: DataFrame, streets: bool = False)
     """
     unique = pairs.columns
     compared = "name, address, city_id, category_id, rating, reviews_count, phone_norm, site_key"
+    ids = pairs.selectExpr("explode(array(left_id, right_id)) AS id")
+    paired = Sieve.of(ids, 2 * pairs.count()).stored().passing(companies)
     for side in ("left", "right"):
-        table = with_contact_keys(companies).selectExpr(
+        table = with_contact_keys(paired).selectExpr(
             f"id AS {side}_id", f"struct({compared}) AS {side}"
         )
         pairs = skew.lookup(pairs, table, [f"{side}_id"], unique, "inner")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from firmroll.functions.binding import once
 from firmroll.functions.identity import LEGAL_FORMS, name_key, words
 from firmroll.functions.text import empty_to_null
 from firmroll.operators import learning, skew
+from firmroll.operators.bigram_join import alike_members, with_masks
 from firmroll.operators.graphs import connected_components
-from firmroll.operators.similarity import similar_members, similar_to_sought_members
-from firmroll.runtime import materialize
+from firmroll.runtime import COMPACT, materialize, scratch_space, spool
 
 # A single wrong link merges two whole businesses, so a pair needs more than even odds.
 LEAST_SCORE = 0.6
@@ -20,18 +22,29 @@ LEAST_NAME_LIKENESS = 0.3
 
 # All that the matcher sees of a listing.
 _COMPARED = "name address city_id category_id rating reviews_count phone_norm site_key".split()
-# The signals of mere namesakes: in different streets, and with no phone or site in common.
-_NAMESAKES = {
-    "other_street": 1,
-    "no_address": 0,
-    "address_likeness": 0,
-    "same_door": 0,
-    "same_phone": 0,
-    "same_site": 0,
+
+# What two listings can have in common, with the signals of the pairs that no later kind covers.
+_NO_CONTACT = {"same_phone": 0, "same_site": 0}
+_KINDS = {
+    "city": _NO_CONTACT,
+    "words": _NO_CONTACT,
+    "phone": {"same_phone": 1, "same_site": 0},
+    "site": {"same_phone": 0, "same_site": 1},
+    "contacts": {"same_phone": 1, "same_site": 1},
 }
+# The signals of two addresses: in different streets, in what may be one, or with either missing.
+_APART = {"other_street": 1, "no_address": 0, "address_likeness": 0, "same_door": 0}
+_NEAR = {"other_street": 0, "no_address": 0}
+_UNKNOWN = {"other_street": 0, "no_address": 1, "address_likeness": 0, "same_door": 0}
+# The signals of mere namesakes: in different streets, and with no phone or site in common.
+_NAMESAKES = {**_APART, **_NO_CONTACT}
+# In hundredths, a likeness that not even equal names have.
+_OUT_OF_REACH = 101
 
 
-def candidate_pairs(companies: DataFrame, namesakes: bool = True) -> DataFrame:
+def candidate_pairs(
+    companies: DataFrame, namesakes: bool = True, matcher: learning.Matcher | None = None
+) -> DataFrame:
     """``left_id`` and ``right_id`` of all listings with alike names and something else in common.
 
     That is a city, a phone, a site or the words of the name. The join on the names is exact, so no
@@ -39,56 +52,91 @@ def candidate_pairs(companies: DataFrame, namesakes: bool = True) -> DataFrame:
     and that the matcher cannot tell apart, the first stands for all.
 
     Most pairs of a common name are mere ``namesakes``. Without those, a city or the name's words
-    count only together with a street, or where a listing names no street.
+    count only together with a street, or where a listing names no street. With a ``matcher``, names
+    must also be so alike that its weights could link them, given what else the two have in common.
+    """
+    listings = spool(_listings(companies), **COMPACT)
+    spelt = listings.withColumn("word", F.explode("streets"))
+    numbers = spool(_street_numbers(spelt))
+    spelt = spelt.withColumn("spelling", F.xxhash64("word"))
+    in_streets = skew.lookup(spelt, numbers, ["spelling"], ["id"], "inner")
+
+    def members(rows: DataFrame, place: str, sought: str, known: Mapping[str, int]) -> DataFrame:
+        def least(**more: int) -> Column:
+            cases = ({**known, **contacts, **more} for contacts in _KINDS.values())
+            limits = [_least_likeness(matcher, namesakes, signals) for signals in cases]
+            return F.get(F.lit(limits), "kind")
+
+        return (
+            rows.select("*", F.posexplode("shared").alias("kind", "value"))
+            .withColumns({"least": least(), "least_if_unlike": least(other_category=1)})
+            .where(f"value IS NOT NULL AND least < {_OUT_OF_REACH}")
+            .selectExpr(
+                *listings.drop("streets", "shared").columns,
+                *("category_id AS trait", "least", "least_if_unlike", f"{sought} AS sought"),
+                f"xxhash64(kind, value, {place}) AS block",
+            )
+        )
+
+    # Two listings without a street in common meet in one of these, where at least one is sought.
+    elsewhere = [
+        (listings.where("array_size(streets) > 0"), "'apart'", "true", _APART),
+        (listings.where("streets IS NOT NULL"), "'no street'", "array_size(streets) = 0", _NEAR),
+        (listings, "'no address'", "streets IS NULL", _UNKNOWN),
+    ]
+    met = members(in_streets, "street", "true", _NEAR)
+    for rows, place, sought, address in elsewhere:
+        # Few of these pairs have equal review counts, and all others need far more alike names.
+        for same, block in enumerate([place, f"{place}, true, reviews_count"]):
+            met = met.union(members(rows, block, sought, {**address, "same_reviews": same}))
+    return skew.scatter(alike_members(met, listings), "left_id", "right_id").distinct()
+
+
+def _listings(companies: DataFrame) -> DataFrame:
+    """Per distinct listing its name's ``text``, its ``streets``, and what it may have ``shared``.
+
+    That is a hash, or null, for each of the ``_KINDS``. Without an address, the streets are null.
     """
-    listings = (
+    name = F.array_except(words(F.col("name")), F.lit(list(LEGAL_FORMS)))
+    values = {
+        "city": F.expr("string(city_id)"),
+        "words": empty_to_null(F.array_join(F.sort_array(name), "")),
+        "phone": F.expr("right(phone_norm, 10)"),
+        "site": F.col("site_key"),
+        "contacts": F.expr("concat(right(phone_norm, 10), ' ', site_key)"),
+    }
+    shared = F.transform(
+        F.array(*(values[kind] for kind in _KINDS)),
+        lambda value: F.when(value.isNotNull(), F.xxhash64(value)),
+    )
+    return with_masks(
         companies.where("dedup_key IS NOT NULL")
         .groupBy("dedup_key", *_COMPARED)
         .agg(F.min("id").alias("id"))
         .withColumn("text", once(name_key(F.col("name"))))
         .where("length(text) >= 2")
+        .withColumns({"streets": learning.street_words(F.col("address")), "shared": shared})
+        .select("id", "text", "category_id", "reviews_count", "streets", "shared")
     )
-    name = F.array_except(words(F.col("name")), F.lit(list(LEGAL_FORMS)))
-    shared = F.create_map(
-        *(F.lit("city"), F.expr("string(city_id)")),
-        *(F.lit("phone"), F.expr("right(phone_norm, 10)")),
-        *(F.lit("site"), F.col("site_key")),
-        *(F.lit("words"), empty_to_null(F.array_join(F.sort_array(name), ""))),
-    )
-    members = materialize(
-        listings.withColumn("streets", learning.street_words(F.col("address")))
-        .select("*", F.explode(shared).alias("kind", "shared"))
-        .where("shared IS NOT NULL")
-        .selectExpr(
-            *("id", "text", "streets"),
-            "xxhash64(kind, shared) AS block",
-            "kind IN ('city', 'words') AS broad",
-        )
-    )
-    if namesakes:
-        pairs = similar_members(members, "block", LEAST_NAME_LIKENESS, width=2)
-    else:
-        pairs = _pairs_beyond_namesakes(members)
-    return skew.scatter(pairs.select("left_id", "right_id"), "left_id", "right_id").distinct()
 
 
-def _pairs_beyond_namesakes(members: DataFrame) -> DataFrame:
-    """The alike pairs of each block, after the ``broad`` ones are cut by street.
+def _least_likeness(
+    matcher: learning.Matcher | None, namesakes: bool, signals: Mapping[str, int]
+) -> int:
+    """In hundredths, a likeness of names below which no pair with these signals can be linked.
 
-    A listing without a street could be in any, so it still meets all of its block.
+    The best score only rises or only falls with the likeness, so within each hundredth it is
+    greatest at one of the ends.
     """
-    broad = members.where("broad").withColumn("sought", F.expr("get(streets, 0) IS NULL"))
-    named = broad.selectExpr("id", "text", "block", "explode(streets) AS word")
-    spelt = named.withColumn("spelling", F.xxhash64("word"))
-    in_streets = skew.lookup(spelt, _street_numbers(named), ["spelling"], ["id"], "inner")
-    narrow = materialize(
-        members.where("NOT broad")
-        .select("id", "text", "block")
-        .union(in_streets.selectExpr("id", "text", "xxhash64(block, street)").distinct())
-        .union(broad.where("sought").select("id", "text", "block"))
-    )
-    anywhere = similar_to_sought_members(broad, LEAST_NAME_LIKENESS, width=2)
-    return similar_members(narrow, "block", LEAST_NAME_LIKENESS, width=2).union(anywhere)
+    if not namesakes and _NAMESAKES.items() <= signals.items():
+        return _OUT_OF_REACH
+    for step in range(round(100 * LEAST_NAME_LIKENESS), 100):
+        if matcher is None or any(
+            matcher.best_score(name_likeness=end / 100, **signals) >= LEAST_SCORE
+            for end in (step, step + 1)
+        ):
+            return step
+    return _OUT_OF_REACH
 
 
 def _street_numbers(named: DataFrame) -> DataFrame:
@@ -118,13 +166,15 @@ def resolve_entities(companies: DataFrame, training: DataFrame) -> DataFrame:
 
     ``companies`` carry their match keys, and ``training`` holds decided reviews. Equal entity keys
     always link, and candidate pairs do if the matcher that is learned from the reviews says so.
-    Mere namesakes are paired up only if its weights could give one of them a sufficient score.
+    Listings are paired up only if its weights could give them a sufficient score.
     """
     # All branches of a chain meet here, and many share a house number: only the street parts them.
     examples = materialize(learning.pair_features(training, companies, streets=True))
     matcher = learning.Matcher.fit(examples)
-    candidates = candidate_pairs(companies, matcher.best_score(**_NAMESAKES) >= LEAST_SCORE)
-    pairs = learning.pair_features(materialize(candidates), companies, streets=True)
+    namesakes = matcher.best_score(**_NAMESAKES) >= LEAST_SCORE
+    with scratch_space():
+        candidates = materialize(candidate_pairs(companies, namesakes, matcher))
+    pairs = learning.pair_features(candidates, companies, streets=True)
     alike = pairs.withColumn("features", once(F.col("features")))
     matched = alike.where(matcher.score() >= LEAST_SCORE)
     keyed = companies.select("id", "dedup_key").where("dedup_key IS NOT NULL")

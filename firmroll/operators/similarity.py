@@ -42,13 +42,6 @@ def similar_members(members: DataFrame, block: str, threshold: float, width: int
     return _pair_members(similar.union(repeated), texts, members, keys)
 
 
-def similar_to_sought_members(members: DataFrame, threshold: float, width: int = 3) -> DataFrame:
-    """Like :func:`similar_members`, but only pairs of which just one is ``sought``."""
-    keys = ["block", "text", "sought"]
-    texts = _texts_of(members, keys)
-    return _pair_members(similar_to_sought(texts, threshold, width), texts, members, keys)
-
-
 def similar_names(
     queries: DataFrame, companies: DataFrame, threshold: float = 0.5, count: int = 10
 ) -> DataFrame:

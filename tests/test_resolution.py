@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from firmroll.operators.directory import with_match_keys
 from firmroll.operators.learning import Matcher, pair_features
-from firmroll.operators.resolution import LEAST_NAME_LIKENESS, candidate_pairs
+from firmroll.operators.resolution import LEAST_NAME_LIKENESS, LEAST_SCORE, candidate_pairs
 from firmroll.plans.learning import resolve_entities
 from firmroll.settings import TILE_ROWS
 from tests.helpers import assert_same_rows, company, frame, sample_folder, write_tables
@@ -118,3 +118,31 @@ def test_each_branch_of_a_large_chain_is_one_business(spark, tmp_path):
     entities = resolve_entities(spark, write_tables(tmp_path, **tables)).collect()
     found = {row.id: row.entity_id for row in entities if row.id in branch_of}
     assert found == {listing: f"c_{8_000_000 + branch}" for listing, branch in branch_of.items()}
+
+
+def test_a_matcher_rules_out_most_pairs_of_a_crowd_and_none_that_it_would_link(spark, configure):
+    configure({TILE_ROWS: 16})
+    pick = random.Random(5)
+    streets = [f"ул. {''.join(pick.choices(SYLLABLES, k=4))}, д. 1" for _ in range(20)]
+    rows = [
+        company(
+            number,
+            name="".join(pick.choices(SYLLABLES[:4], k=pick.randint(2, 5))),
+            address=pick.choice([*streets, "д. 1", None, None, None]),
+            city_id=1,
+            phone=pick.choice([None, "+7 (000) 111-11-11"]),
+            site=pick.choice([None, None, None, "https://chain.example"]),
+        )
+        for number in range(120)
+    ]
+    cities = frame(spark, "cities", [{"id": 1, "name": "Бавеги"}])
+    companies = with_match_keys(frame(spark, "companies", rows), cities).checkpoint()
+    every = pair_features(candidate_pairs(companies).checkpoint(), companies, streets=True)
+    weights = dict.fromkeys(every.schema["features"].metadata["names"], 0.0)
+    weights.update(name_likeness=8, address_likeness=4, same_phone=1, same_site=2, other_street=-1)
+    matcher = Matcher(weights, -6.0)
+    scored = every.select("left_id", "right_id", matcher.score()).collect()
+    scores = {(left, right): score for left, right, score in scored}
+    linked = {pair for pair, score in scores.items() if score >= LEAST_SCORE}
+    found = set(map(tuple, candidate_pairs(companies, matcher=matcher).collect()))
+    assert linked and linked <= found <= scores.keys() and len(found) < len(scores) / 2
