@@ -59,17 +59,17 @@ class Delivery:
     @cached_property
     def size(self) -> int:
         """The bytes of all files together."""
-        return listed_bytes(self._scan) if self.chosen else Location(self.spark, self.folder).size()
+        return listed_bytes(self._scan)
 
     def files(self) -> DataFrame:
         """One row per file that is not empty: ``file_name``, ``body``, ``length``, ``saved_at``."""
-        files = self._decoded(self._scan)
-        if self.size >= count_files(self._scan) * _SMALL_FILE_BYTES:
-            return files
-        # Spark reckons 4 MB for opening a file, so a scan task gets just 32 small files, and the
-        # largest ones together. Dealing them out anew costs far less than cleaning them unevenly.
-        tasks = max(self.spark.sparkContext.defaultParallelism, self.size // _BYTES_PER_TASK)
-        return files.repartition(tasks, "file_name")
+        if not self._has_small_files:
+            return self._decoded(self._scan)
+        # The scan puts the largest files together. Dealing them out anew costs far less than
+        # cleaning them unevenly, and in whole waves of tasks no core waits for the last ones.
+        cores = self.spark.sparkContext.defaultParallelism
+        waves = self.size // (cores * _BYTES_PER_TASK) + 1
+        return self._decoded(self._packed_scan).repartition(waves * cores, "file_name")
 
     def small_files(self) -> DataFrame:
         """Those :meth:`files` that one task may hold. The others are not even opened."""
@@ -77,7 +77,7 @@ class Delivery:
 
     def large_names(self) -> DataFrame:
         """The ``file_name`` of each file that :meth:`small_files` leaves out."""
-        large = self._scan.where(F.col("length") > WHOLE_FILE_BYTES.of(self.spark))
+        large = self._packed_scan.where(F.col("length") > WHOLE_FILE_BYTES.of(self.spark))
         return large.select(self.file_name().alias("file_name"))
 
     @cached_property
@@ -125,6 +125,19 @@ class Delivery:
     def _scan(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.patterns)
 
+    @cached_property
+    def _has_small_files(self) -> bool:
+        return self.size < count_files(self._scan) * _SMALL_FILE_BYTES
+
+    @cached_property
+    def _packed_scan(self) -> DataFrame:
+        """The scan in as many tasks as its bytes call for.
+
+        Spark reckons 4 MB for opening a file, and would start a task for every 32 small ones.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return self._scan.coalesce(max(cores, self.size // _BYTES_PER_TASK))
+
 
 def dated_deliveries(spark: SparkSession, inbox: str, escaped: bool = False) -> dict[str, Delivery]:
     """By date, the deliveries in those folders of ``inbox`` that are named like 2026-01-31."""
