@@ -88,13 +88,13 @@ class Delivery:
     def arrivals(self) -> DataFrame:
         """:meth:`files` with their ``path``, as a stream of the whole files that keep appearing.
 
-        A file that is too large for one task is only announced: it is not opened, and its ``body``
-        is null.
+        A file that is too large for one task is only ``announced``: it is not opened, and its
+        ``body`` is null.
         """
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         scan = reader.options(**stream_options(self.spark)).load(self.folder)
-        files = self._decoded(scan, "path")
         is_large = F.col("length") > WHOLE_FILE_BYTES.of(self.spark)
+        files = self._decoded(scan, "path").withColumn("announced", is_large)
         announced = files.where(is_large).withColumn("body", F.lit(None).cast("string"))
         return files.where(~is_large).union(announced)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from firmroll.functions.binding import once
 from firmroll.operators import publishing, screening
 from firmroll.operators.directory import MATCH_KEYS
 from firmroll.operators.skew import KeyCounts
@@ -79,17 +80,12 @@ def stream_page_upserts(spark: SparkSession, folder: str) -> DataFrame:
 def _apply(
     fetch_log: DataFrame | None, merge_every: int, change: Transaction, files: DataFrame
 ) -> None:
-    files = files.repartition(change.spark.sparkContext.defaultParallelism, "file_name")
-    # Spark repeats a batch's files for each of its paths that looks like a pattern, as "a [1]" does.
-    files = files.dropDuplicates(["file_name", "path"])
-    if fetch_log is None:
-        files = files.withColumn("fetched_at", F.col("saved_at"))
-    else:
-        logged = files.join(fetch_log, "file_name", "left")
-        files = logged.withColumn("fetched_at", F.coalesce("fetched_at", "saved_at"))
-    files = files.where(json_pages.is_page(F.col("file_name")))
-    listed = materialize(files.withColumn("announced", F.isnull("body")).drop("body"))
-    items = json_pages.page_items(json_pages.parse_pages(files), keep=["fetched_at"])
+    pages = files.where(json_pages.is_page(F.col("file_name")))
+    cores = change.spark.sparkContext.defaultParallelism
+    # Listing the pages opens none of them.
+    listed = materialize(_fetched(pages.drop("body"), fetch_log, cores))
+    small = _fetched(pages.where("NOT announced"), fetch_log, cores)
+    items = json_pages.page_items(json_pages.parse_pages(small), keep=["fetched_at"])
     for more in json_pages.announced_items(listed.where("announced"), keep=["fetched_at"]):
         items = items.unionByName(more)
     screened = screening.screen_page_items(items, change["city_aliases"], scope=_PAGE)
@@ -107,6 +103,19 @@ def _apply(
     run_together(change.spark, stage_items, stage_journals)
 
 
+def _fetched(files: DataFrame, fetch_log: DataFrame | None, tasks: int) -> DataFrame:
+    """Each file once, with its ``fetched_at``, dealt to so many tasks."""
+    # The scan would start a task for every 32 small files. Without a step between the two, Catalyst
+    # drops a coalesce that is followed by a shuffle.
+    files = files.coalesce(tasks).withColumn("file_name", once(F.col("file_name")))
+    # Spark repeats a batch's files for each of its paths that looks like a pattern, as "a [1]" does.
+    files = files.repartition(tasks, "file_name").dropDuplicates(["file_name", "path"])
+    if fetch_log is None:
+        return files.withColumn("fetched_at", F.col("saved_at"))
+    logged = files.join(fetch_log, "file_name", "left")
+    return logged.withColumn("fetched_at", F.coalesce("fetched_at", "saved_at"))
+
+
 def _merge(change: Transaction) -> None:
     """Upsert the newest pending item of each id, unless a later page has been applied already."""
     staging.stage_match_keys(change)

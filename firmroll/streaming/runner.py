@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.plans.inputs import feed
 from firmroll.plans.staging import prepare_store
-from firmroll.runtime import new_folder, scratch_space
+from firmroll.runtime import few_listing_tasks, new_folder, scratch_space
 from firmroll.schemas import TABLES
 from firmroll.settings import BATCH_BYTES
 from firmroll.sources.filesystem import Location
@@ -63,7 +63,9 @@ def into_store(
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process what has arrived since the stream last ran, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # Spark looks each file of a batch up again, by default in a task of its own.
+    with few_listing_tasks(writer._spark):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def period_of(rows: DataFrame, clock: str, count: int = LEAST_PERIODS) -> Column:
