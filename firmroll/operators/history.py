@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.operators.ordering import number_within, with_previous
+from firmroll.runtime import COMPACT, materialize, spool
 from firmroll.schemas import VALUE_FIELDS
+from firmroll.settings import HOT_KEY_ROWS
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def versions(valid: DataFrame, view: DataFrame) -> DataFrame:
     """Each id's successive values, with the period from ``valid_from`` to ``valid_to``.
 
     Published companies and valid feed records are observations. Of those made at one moment, the
-    last record counts. A stand-in id can have a third of them, so no window runs over a whole id.
+    last record counts. They pass through one shuffle, to a window over their id. But a stand-in id
+    can have a third of them, so the ids with very many are worked on in slices instead.
     """
     values = f"struct({', '.join(VALUE_FIELDS)}) AS record"
     records = valid.selectExpr(
@@ -53,9 +56,40 @@ def versions(valid: DataFrame, view: DataFrame) -> DataFrame:
     published = view.selectExpr(
         "id", "updated_at", f"struct(false AS delivered, source_file, 0 AS row_no, {values})"
     )
+    observations = spool(records.union(published.where("id IS NOT NULL")), **COMPACT)
+    most = HOT_KEY_ROWS.of(valid.sparkSession)
+    hot = materialize(observations.groupBy("id").count().where(f"count > {most}").select("id"))
+    if hot.isEmpty():
+        return _versions_by_window(observations)
+    usual, many = (observations.join(F.broadcast(hot), "id", how) for how in ("anti", "semi"))
+    return _versions_by_window(usual).union(_versions_in_slices(many))
+
+
+def _versions_by_window(observations: DataFrame) -> DataFrame:
+    """:func:`versions` of ids whose observations one task can hold."""
+    in_time = Window.partitionBy("id").orderBy("valid_from")
+    best_first = Window.partitionBy("id").orderBy("valid_from", F.desc("seen"))
+    # In a struct, an unknown time differs from no observation at all.
+    moment = F.struct("valid_from")
+    return (
+        observations.withColumn("outdone", F.lag(moment).over(best_first).eqNullSafe(moment))
+        .where("NOT outdone")
+        .select("id", "valid_from", "seen.source_file", "seen.record")
+        .withColumn("previous", F.lag("record").over(in_time))
+        .where("NOT (record <=> previous)")
+        .select(
+            "id",
+            F.row_number().over(in_time).alias("version"),
+            *("record.*", "source_file", "valid_from"),
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+        )
+    )
+
+
+def _versions_in_slices(observations: DataFrame) -> DataFrame:
+    """:func:`versions` without any window over a whole id."""
     observations = (
-        records.union(published)
-        .groupBy("id", "valid_from")
+        observations.groupBy("id", "valid_from")
         .agg(F.max("seen").alias("seen"))
         .select("id", "valid_from", "seen.source_file", "seen.record")
     )
