@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from firmroll.plans.inputs import feed
 from firmroll.plans.staging import prepare_store
-from firmroll.runtime import few_listing_tasks, new_folder, scratch_space
+from firmroll.runtime import COMPACT, few_listing_tasks, new_folder, scratch_space
 from firmroll.schemas import TABLES
 from firmroll.settings import BATCH_BYTES
 from firmroll.sources.filesystem import Location
@@ -97,7 +97,8 @@ def replay_feed(tables: Tables, follow: Follower) -> Snapshot:
     prepare_store(store, tables)
     count = LEAST_PERIODS + tables.size("export_rows") // BATCH_BYTES.of(spark)
     number = period_of(tables["export_rows"], "received_at", count)
-    feed(tables).withColumn("period", number).write.partitionBy("period").parquet(f"{inbox}-due")
+    periods = feed(tables).withColumn("period", number)
+    periods.write.partitionBy("period").parquet(f"{inbox}-due", **COMPACT)
     for period in range(count):
         if (due := Location(spark, f"{inbox}-due/period={period}")).exists():
             due.move_to(f"{inbox}/{period}")
