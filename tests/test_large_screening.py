@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 
 from firmroll import runtime
 from firmroll.plans import inputs
+from firmroll.plans.screening import explain_rejections
 from firmroll.settings import ONE_TASK_BYTES
+from firmroll.sources.filesystem import Location
 from firmroll.sources.store import open_tables
 from tests.helpers import assert_same_rows, company, feed, record, write_tables
 
@@ -36,3 +38,15 @@ def test_accepted_records_are_stored_once(spark, configure, monkeypatch, tmp_pat
         + [("c_000300", "DUPLICATE_COMPANY", "c_000002"), ("c_000500", "BAD_RATING", None)],
     )
     assert whole_records_stored(tmp_path) == len(SOUND) + 2 * len(FAULTY)
+
+
+def test_a_repair_list_stores_no_accepted_record_twice(spark, configure, monkeypatch, tmp_path):
+    # The scratch tables stay, so that their rows can be counted.
+    monkeypatch.setattr(Location, "remove", lambda _: None)
+    repairs = explain_rejections(spark, prepare(configure, monkeypatch, tmp_path))
+    assert_same_rows(
+        repairs.select("row_no", "cause", "value", "first_row_no"),
+        [(202, "DUPLICATE_ID_IN_FILE", "c_000001", 2), (203, "DUPLICATE_COMPANY", "c_000002", 3)]
+        + [(204, "ALREADY_IN_DB", "c_000400", None), (205, "OUT_OF_RANGE", "9", None)],
+    )
+    assert whole_records_stored(tmp_path) == len(SOUND) + 2 * len(FAULTY)
