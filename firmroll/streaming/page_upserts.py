@@ -118,7 +118,6 @@ def _fetched(files: DataFrame, fetch_log: DataFrame | None, tasks: int) -> DataF
 
 def _merge(change: Transaction) -> None:
     """Upsert the newest pending item of each id, unless a later page has been applied already."""
-    staging.stage_match_keys(change)
     pending = change[PENDING]
     newest = publishing.latest_per_id(pending, _PAGE, "source_file", *VALUE_FIELDS, *MATCH_KEYS)
     if VERSIONS in change:
