@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from firmroll.llm import trigram_model
+from firmroll.llm import ngram_counts, trigram_model
 from firmroll.llm.perplexity import classify_by_perplexity
 from firmroll.settings import HOT_KEY_ROWS, ONE_TASK_BYTES
 from tests.llm import brute_force
@@ -128,3 +128,41 @@ def test_tasks_hand_spark_plain_numbers_that_it_can_spill_and_split(spark, monke
     monkeypatch.setattr(type(texts), "mapInArrow", recording)
     assert trigram_model.score(texts, trigram_model.train(texts), 1).count() == 2
     assert types == {"bigint"}
+
+
+def test_training_sends_no_ngram_through_a_join(spark, monkeypatch):
+    texts = documents(spark, ["a b c", "a b d"])
+    monkeypatch.setattr(type(texts), "join", lambda *_, **__: pytest.fail("n-grams were joined"))
+    sizes = trigram_model.train(texts).entries.groupBy("order").count()
+    assert dict(sizes.collect()) == {1: 6, 2: 7, 3: 6}
+
+
+def test_hot_keys_large_figures_and_small_blocks_change_no_entry(spark, configure, monkeypatch):
+    texts = documents(spark, [prose(seed % 30, 40) for seed in range(40)] + ["p q r s", ""] * 12)
+
+    def entries():
+        found = trigram_model.train(texts).entries
+        return sorted(found.select("order", "key", "gain", "uses").collect())
+
+    expected = entries()
+    monkeypatch.setattr(ngram_counts, "_BITS", 3)
+    monkeypatch.setattr(ngram_counts, "_BLOCK_ROWS", 20)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert entries() == expected
+    configure({HOT_KEY_ROWS: 3})
+    assert entries() == expected
+
+
+def test_no_word_pair_or_trigram_gathers_in_one_group(spark, configure, monkeypatch):
+    configure({HOT_KEY_ROWS: 20})
+    map_groups, largest = ngram_counts.map_groups, []
+
+    def recording(rows, group, *arguments):
+        sizes = rows.selectExpr(f"{group} AS key").groupBy("key").count()
+        largest.append(sizes.selectExpr("max(count)").first()[0])
+        return map_groups(rows, group, *arguments)
+
+    for module in (ngram_counts, trigram_model):
+        monkeypatch.setattr(module, "map_groups", recording)
+    trigram_model.train(documents(spark, [f"a{n} one of the b{n} the" for n in range(300)]))
+    assert len(largest) == 2 and max(largest) <= 20
