@@ -81,6 +81,7 @@ def screen_export(
     order: Sequence[str] = POSITION,
     seen_ids: DataFrame | None = None,
     keep: Sequence[str] = (),
+    unread: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the records of a CSV export and give each its ``verdict`` and ``twin_id``.
 
@@ -88,12 +89,14 @@ def screen_export(
     of the published ``companies``. Any record with a well-formed id claims it, even if it is then
     rejected, and so do ``seen_ids`` from earlier parts of the same export. ``order`` names the
     unique, non-null columns that say which record is earlier; those in ``keep`` pass through.
+    Spark cannot prune the columns of a stored table, so callers may name those left ``unread``.
     """
     cleaned = _hold(
         cleaning.clean_records(records, city_aliases),
         [*order, *keep],
         error=F.col("first_error"),
         raw=F.expr(_ALTERED_CELLS),
+        unread=unread,
     )
     claimants = cleaned.where("error IS NULL OR error NOT IN ('EMPTY_ROW', 'MISSING_ID', 'BAD_ID')")
     claims, counts = run_together(
@@ -171,7 +174,9 @@ def contact_warnings(screened: DataFrame, companies: DataFrame) -> DataFrame:
     return shared.unionByName(faults, allowMissingColumns=True)
 
 
-def _hold(cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column) -> DataFrame:
+def _hold(
+    cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column, unread: Sequence[str] = ()
+) -> DataFrame:
     """Store what verdicts, journals and companies need, so that every record is cleaned once."""
     bad_cell = "nvl2(rating_error, rating_raw, nvl2(reviews_count_error, reviews_count_raw, NULL))"
     added = {
@@ -182,7 +187,7 @@ def _hold(cleaned: DataFrame, keep: Sequence[str], error: Column, raw: Column) -
         "fixes": cleaning.fixes(),
     }
     columns = dict.fromkeys([*keep, *RECORD_FIELDS, *MATCH_KEYS, "refused_site", *added])
-    return gathered(spool(cleaned.withColumns(added).selectExpr(*columns), **COMPACT))
+    return gathered(spool(cleaned.withColumns(added).selectExpr(*columns).drop(*unread), **COMPACT))
 
 
 def _first_claims(claimants: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ a large one by many tasks (:mod:`firmroll.sources.csv_lines`). Both give the sam
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,17 +151,22 @@ def as_files(numbered: DataFrame, per_file: int) -> DataFrame:
     return numbered.groupBy(name.alias("file_name")).agg(body.alias("body"))
 
 
-def write_per_source_file(records: DataFrame, folder: str) -> None:
+def write_per_source_file(
+    records: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Write records as CSV in their order, with a folder ``feed=<name>`` for each ``source_file``.
 
-    A name that is no safe folder name is simplified and gets its hash appended.
+    A name that is no safe folder name is simplified and gets its hash appended. Sorting reads its
+    input twice, so costly columns are best added by ``finish``, which follows the shuffle.
     """
     name = F.col("source_file")
     safe = F.left(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), F.lit(100))
     hashed = F.concat_ws("-", safe, F.hex(F.xxhash64(name)))
     named = records.withColumn("feed", F.when(safe == name, name).otherwise(hashed))
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
-    named.orderBy("feed", "row_no").write.partitionBy("feed").csv(folder, header=True, **verbatim)
+    ranges = named.repartitionByRange("feed", "row_no")
+    ordered = (finish(ranges) if finish else ranges).sortWithinPartitions("feed", "row_no")
+    ordered.write.partitionBy("feed").csv(folder, header=True, **verbatim)
 
 
 def _records(delivery: Delivery, ragged_spans: bool = True) -> DataFrame:

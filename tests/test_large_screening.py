@@ -5,6 +5,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 
 from firmroll import runtime
+from firmroll.operators import journals
 from firmroll.plans import inputs
 from firmroll.plans.screening import explain_rejections
 from firmroll.settings import ONE_TASK_BYTES
@@ -50,3 +51,18 @@ def test_a_repair_list_stores_no_accepted_record_twice(spark, configure, monkeyp
         + [(204, "ALREADY_IN_DB", "c_000400", None), (205, "OUT_OF_RANGE", "9", None)],
     )
     assert whole_records_stored(tmp_path) == len(SOUND) + 2 * len(FAULTY)
+
+
+def test_a_repair_list_stores_no_unread_column(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(Location, "remove", lambda _: None)
+    assert explain_rejections(spark, prepare(configure, monkeypatch, tmp_path)).count() == 4
+    files = (tmp_path / "scratch").rglob("*.parquet")
+    stored = {column for file in files for column in pq.read_schema(file).names}
+    assert "raw" in stored and not stored & {"fixes", "phone_norm", "site_key", "refused_site"}
+
+
+def test_only_ids_that_duplicates_name_are_looked_up(spark, configure, monkeypatch, tmp_path):
+    tables, joined = open_tables(spark, prepare(configure, monkeypatch, tmp_path)), []
+    monkeypatch.setattr(journals, "splittable", lambda firsts: joined.append(firsts) or firsts)
+    assert journals.repair_list(inputs.screened(tables, tables["export_rows"])).count() == 4
+    assert_same_rows(joined[0].select("value"), [("c_000001",), ("c_000002",)])
