@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,8 @@ from firmroll.sources.filesystem import listed_bytes
 
 # A hash gives its slot by its low bits, and a bit of the slot by the six bits from each of these.
 _BIT_SHIFTS = (40, 46, 52, 58)
+# The two bits that any twelve bits of a hash stand for.
+_TWO_BITS = np.array([1 << high | 1 << low for high in range(64) for low in range(64)], np.uint64)
 # With more keys than this per slot, nearly everything passes and a filter is not worth building.
 _MOST_KEYS_PER_SLOT = 64
 _SLOTS_PER_BLOCK = 1 << 19
@@ -70,9 +71,9 @@ class KeyFilter:
         return self.slots[slots] & bits == bits
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = scramble(keys.view(np.uint64))
-        bits = (np.uint64(1) << (hashes >> shift & 63) for shift in _BIT_SHIFTS)
-        return hashes.view(np.int64) & (len(self.slots) - 1), reduce(np.bitwise_or, bits)
+        hashes = scramble(keys.view(np.uint64)).view(np.int64)
+        low, high = (_TWO_BITS.take(hashes >> shift & 4095) for shift in _BIT_SHIFTS[::2])
+        return hashes & (len(self.slots) - 1), low | high
 
 
 def split_by_ids(
