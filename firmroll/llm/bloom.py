@@ -54,11 +54,13 @@ class KeyFilter:
                 yield pa.record_batch({"slot": used, "bits": own.slots[used].view(np.int64)})
 
         # Every task hands on a whole filter, so each takes enough keys to be worth that.
-        shares = keys.select("key").coalesce(count // _KEYS_PER_TASK + 1)
-        filled = shares.mapInArrow(fill, "slot long, bits long")
+        tasks = count // _KEYS_PER_TASK + 1
+        filled = keys.select("key").coalesce(tasks).mapInArrow(fill, "slot long, bits long")
+        if tasks > 1:
+            filled = filled.groupBy("slot").agg(F.bit_or("bits").alias("bits"))
         slots = np.zeros(size, np.int64)
         with scratch_space():
-            merged = spool(filled.groupBy("slot").agg(F.bit_or("bits").alias("bits")))
+            merged = spool(filled)
             for start in range(0, size, _SLOTS_PER_BLOCK):
                 in_block = F.col("slot").between(start, start + _SLOTS_PER_BLOCK - 1)
                 block = merged.where(in_block).toArrow()

@@ -22,14 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.llm.corpus import send_to_executors, spool_scan
+from firmroll.llm.scratch_shards import ScratchShards
 from firmroll.llm.words import Words, in_slices, run_starts, scramble
-from firmroll.runtime import is_tiny, scratch_folder, scratch_space, spool
+from firmroll.runtime import is_tiny, scratch_space, spool
 from firmroll.settings import HOT_KEY_ROWS
+from firmroll.sources.filesystem import listed_bytes
 
 # No trigram begins with an end or ends with a start, so there they stand for no word at all.
 START, END = scramble(np.array([1, 2], np.uint64)).view(np.int64)
-# The options of the Parquet writer for tables of hashes, on which a dictionary is wasted.
-HASHES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# The options of the Parquet writer for hashes, on which dictionaries and statistics are wasted.
+HASHES = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 Arrays = dict[str, np.ndarray]
 
@@ -44,11 +51,14 @@ _PACKED = {
     "followers": ("once", "twice", "more", "leads"),
 }
 _COUNTED = (*"uvw", "count", *_PACKED)
-# Rows that are about no trigram have one of these for a depth.
+# Rows that are about no trigram have one of these for a depth, and a shard of their own.
 _WORD, _SHARE, _SEEN = 4, 5, 6
+_OTHERS = -1
 # A word or pair that is not among this many hottest has a share of the text too small to matter.
 _MOST_HOT_KEYS = 1 << 18
 _BLOCK_ROWS = 1 << 15
+# A task writes a file for every shard, which is not worth it for less stored text than this.
+_LEAST_BYTES_PER_TASK = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -62,11 +72,12 @@ class Counts:
     ``trigrams`` has the ``count`` of occurrences and, once :func:`unpacked`, the ``pair_count`` and
     ``word_count`` of all other endings. One row per pair ``leads`` and has that pair's figures as a
     context; its own count may be 0. ``depth`` is 3 if ``u v`` is hot, 2 if only ``v`` is, else 1.
+    They come once, in shards by the remainder of ``v``. Moving on from a shard removes its files.
 
     ``seen`` tells for each order how many of its n-grams have a count of 1, 2, 3 and 4.
     """
 
-    trigrams: DataFrame
+    trigrams: Iterator[DataFrame]
     words: DataFrame
     hot_pairs: DataFrame
     hot_words: DataFrame
@@ -76,19 +87,21 @@ class Counts:
 def count_ngrams(texts: DataFrame, shards: int) -> Counts:
     """Count all of a non-null ``text``, in so many ``shards`` one after the other."""
     spark = texts.sparkSession
-    folder = scratch_folder(spark)
+    stored = ScratchShards(spark, longs(_COUNTED), **HASHES)
     with scratch_space():
         texts = spool(texts.select("text"))
         hot = send_to_executors(spark, _find_hot_keys(texts))
         # Tiny texts need no room, and one step is quicker than many.
-        parts, steps = [], 1 if is_tiny(texts) else shards
+        size, steps = listed_bytes(texts), 1 if is_tiny(texts) else shards
         group = "CASE width WHEN 1 THEN w WHEN 2 THEN xxhash64(v, w) ELSE xxhash64(u, v, w, x) END"
+        shard = f"if({figure('depth')} < {_WORD}, pmod(v, {steps}), {_OTHERS}) AS shard"
+        tasks = max(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
         for step in range(steps):
             windows = _windows(texts, hot, step, steps)
-            counted = map_groups(windows, group, partial(_count, hot), _COUNTED)
-            parts.append(spool_scan(counted, f"{folder}/{step}", **HASHES))
+            counted = map_groups(windows, group, partial(_count, hot, steps), _COUNTED)
+            stored.add(counted.selectExpr("*", shard).coalesce(tasks))
         hot.destroy()
-    return _completed(reduce(DataFrame.union, parts))
+    return _completed(stored, steps)
 
 
 def padded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,9 +218,10 @@ def _find_hot_keys(texts: DataFrame) -> _HotKeys:
 
 
 def _windows(texts: DataFrame, hot: Broadcast, step: int, steps: int) -> DataFrame:
-    """This step's windows, the ``times`` that each stands for, and the ``width`` of its group.
+    """This step's windows, each with the ``width`` of its group.
 
     The window of a hot pair is cut into its two trigrams, which are tallied before the shuffle.
+    Every repeat adds one to their width of 3, which spares all other windows a column.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,21 +231,21 @@ def _windows(texts: DataFrame, hot: Broadcast, step: int, steps: int) -> DataFra
             u, v, w, x = (padded.take(places + shift, mode="wrap") for shift in (-2, -1, 0, 1))
             width = hot.value.words_to_group_by(w, extended(v, w))
             whole, cut = np.flatnonzero(width < 3), np.flatnonzero(width == 3)
-            columns = u, v, w, x, width, np.ones_like(w)
-            yield pa.record_batch([column[whole] for column in columns], names)
-            u, v, w, x, width = u[cut], v[cut], w[cut], x[cut], width[cut]
+            yield pa.record_batch([column[whole] for column in (u, v, w, x, width)], names)
+            u, v, w, x = u[cut], v[cut], w[cut], x[cut]
             for half in ((u, v, w, np.full_like(x, START)), (np.full_like(u, END), v, w, x)):
                 equal = Groups(reduce(extended, half))
-                distinct = (column[equal.row] for column in (*half, width))
-                yield pa.record_batch([*distinct, equal.sum(np.ones_like(w))], names)
+                distinct = (column[equal.row] for column in half)
+                yield pa.record_batch([*distinct, 2 + equal.sum(np.ones_like(w))], names)
 
-    names = [*"uvwx", "width", "times"]
+    names = [*"uvwx", "width"]
     return texts.mapInArrow(windows, longs(names))
 
 
-def _count(hot: Broadcast, windows: Arrays) -> Iterator[Arrays]:
+def _count(hot: Broadcast, shards: int, windows: Arrays) -> Iterator[Arrays]:
     """The trigrams and words of some groups of windows, and their shares of the figures of all."""
-    u, v, w, x, width, times = (windows[name] for name in (*"uvwx", "width", "times"))
+    u, v, w, x = (windows[name] for name in "uvwx")
+    width, times = np.minimum(windows["width"], 3), np.maximum(windows["width"] - 2, 1)
     context, ending = extended(u, v), extended(v, w)
     depth = hot.value.words_to_group_by(v, context)
     trigrams, pairs, words = Groups(extended(context, w)), Groups(ending), Groups(w)
@@ -252,6 +266,8 @@ def _count(hot: Broadcast, windows: Arrays) -> Iterator[Arrays]:
     leads = np.zeros(len(count), np.int64)
     leads[trigrams.number[pairs.row[small_pair]]] = 1
     stored = np.flatnonzero(count + leads)
+    # The writer is quickest if the rows of a shard follow each other.
+    stored = stored[np.argsort((v[trigrams.row[stored]] % shards).astype(np.int16), kind="stable")]
     rows, leads = trigrams.row[stored], leads[stored]
     pair = pairs.number[rows]
     yield _rows(
@@ -302,10 +318,11 @@ def _shares(v: np.ndarray, w: np.ndarray, figures: Arrays, chosen: np.ndarray) -
     return _rows(values[kinds, keys], u=numbers, v=v[chosen][keys], w=w[chosen][keys], depth=_SHARE)
 
 
-def _completed(counted: DataFrame) -> Counts:
+def _completed(stored: ScratchShards, shards: int) -> Counts:
     """Add up the figures that many groups have shared."""
-    depth = figure("depth")
-    others = spool(counted.where(f"{depth} >= {_WORD}"), **HASHES)
+    depth, others = figure("depth"), stored.read(_OTHERS)
+    parts = [stored.read(shard) for shard in range(shards)]
+    counted = reduce(DataFrame.union, parts)
     summed = (f"sum(if(u = {number}, count, 0)) AS {name}" for number, name in enumerate(_SUMMED))
     shares = spool(others.where(f"{depth} = {_SHARE}").groupBy("v", "w").agg(*map(F.expr, summed)))
     hot_pairs, shared_words = shares.where(f"v <> {END}L"), shares.where(f"v = {END}L")
@@ -340,5 +357,10 @@ def _completed(counted: DataFrame) -> Counts:
     leading = hot_pairs.selectExpr(
         f"{END}L", "v", "w", "0L", f"if(after_hot > 0, 2, 1) * {last_place}", last_place
     )
-    trigrams = counted.where(f"{depth} < {_WORD}").union(leading)
-    return Counts(trigrams, words, hot_pairs.select("v", "w", *_FIGURES), hot_words, seen.tolist())
+
+    def trigrams() -> Iterator[DataFrame]:
+        for shard, part in enumerate(parts):
+            yield part.union(leading.where(f"pmod(v, {shards}) = {shard}"))
+            stored.remove(shard)
+
+    return Counts(trigrams(), words, hot_pairs.select(*"vw", *_FIGURES), hot_words, seen.tolist())

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from firmroll import runtime
 from firmroll.llm import ngram_counts, trigram_model
 from firmroll.llm.perplexity import classify_by_perplexity
 from firmroll.settings import HOT_KEY_ROWS, ONE_TASK_BYTES
@@ -166,3 +168,59 @@ def test_no_word_pair_or_trigram_gathers_in_one_group(spark, configure, monkeypa
         monkeypatch.setattr(module, "map_groups", recording)
     trigram_model.train(documents(spark, [f"a{n} one of the b{n} the" for n in range(300)]))
     assert len(largest) == 2 and max(largest) <= 20
+
+
+def test_counts_leave_the_disk_as_their_entries_arrive(spark, configure, monkeypatch, tmp_path):
+    configure({ONE_TASK_BYTES: 0})
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    on_disk, needed = [], []
+
+    def recording(rows, *arguments):
+        files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+        on_disk.append(sum(file.num_rows for file in files if "followers" in file.schema.names))
+        needed.append(rows.count())
+        return ngram_counts.map_groups(rows, *arguments)
+
+    monkeypatch.setattr(trigram_model, "map_groups", recording)
+    trigram_model.train(documents(spark, [prose(seed, 40) for seed in range(40)]), shards=3)
+    assert len(needed) == 3 and min(needed) > 0
+    assert list(-np.diff(on_disk)) == needed[:-1]
+
+
+@pytest.fixture
+def joined_rows(spark, monkeypatch):
+    """The numbers of rows on the left and on the right of every join that is made."""
+    frame, sizes = type(spark.range(0)), []
+    join = frame.join
+
+    def recording(left, right, *arguments):
+        sizes.append((left.count(), right.count()))
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(frame, "join", recording)
+    return sizes
+
+
+def test_even_a_single_pass_joins_the_model_shard_by_shard(spark, configure, joined_rows):
+    configure({ONE_TASK_BYTES: 0})
+    texts = documents(spark, [prose(seed, 40) for seed in range(40)])
+    model = trigram_model.train(texts, frequent_grams=10)
+    assert trigram_model.score(texts, model, passes=1).count() == 40
+    requests, entries = zip(*joined_rows)
+    assert sum(entries) == model.entries.count()
+    assert max(entries) < 0.4 * sum(entries) and max(requests) < 0.4 * sum(requests)
+
+
+def test_a_model_that_outgrew_its_filters_takes_the_texts_in_lots(
+    spark, configure, monkeypatch, joined_rows
+):
+    training = documents(spark, [prose(seed, 40) for seed in range(30)])
+    texts = documents(spark, [prose(seed, 20) for seed in range(200)] + [""])
+    expected = by_id(trigram_model.score(texts, trigram_model.train(training)))
+    joined_rows.clear()
+    configure({ONE_TASK_BYTES: 0})
+    monkeypatch.setattr(trigram_model, "_FILTER_SLOTS", 2)
+    model = trigram_model.train(training, frequent_grams=10, shards=1)
+    assert by_id(trigram_model.score(texts, model)) == expected
+    requests = [left for left, _ in joined_rows]
+    assert max(requests) < 0.3 * sum(requests)
